@@ -1,0 +1,161 @@
+"""Supervised models that Spark ML trains: trees, forests, boosting and the iterative linear models."""
+
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, classification, regression
+from pyspark.ml import Model as FittedEstimator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorloom.functions.vectors import position_of_largest
+from sensorloom.models.base import PREDICTION, Model, training_set
+from sensorloom.models.linear import LinearModel
+from sensorloom.persistence import persistent
+from sensorloom.preparation import FEATURES, LABEL
+
+DEEPEST = 30
+
+_VECTOR, _RAW, _CHANCES = "_vector", "_raw", "_chances"
+_COLUMNS = {
+    "featuresCol": _VECTOR,
+    "labelCol": LABEL,
+    "predictionCol": PREDICTION,
+    "rawPredictionCol": _RAW,
+    "probabilityCol": _CHANCES,
+}
+
+
+@persistent
+@dataclass(frozen=True)
+class SparkModel(Model):
+    """Classifiers of two classes also give the ``probability`` of the second, or its ``margin``; trees the ``leaf``."""
+
+    fitted: FittedEstimator
+
+    @classmethod
+    def fit(cls, estimator: Estimator, examples: DataFrame) -> "SparkModel":
+        names = {estimator.getParam(name): value for name, value in _COLUMNS.items() if estimator.hasParam(name)}
+        return cls(estimator.fit(examples, names))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        scored = self.fitted.transform(rows.drop(PREDICTION, "leaf").withColumn(_VECTOR, array_to_vector(FEATURES)))
+        if _RAW in scored.columns and self.fitted.numClasses <= 2:
+            name, source = ("probability", _CHANCES) if _CHANCES in scored.columns else ("margin", _RAW)
+            scored = scored.withColumn(name, F.coalesce(F.get(vector_to_array(source), 1), F.lit(0.0)))
+        return scored.drop(_VECTOR, _RAW, _CHANCES)
+
+    def importances(self) -> list[float] | None:
+        shares = getattr(self.fitted, "featureImportances", None)
+        return None if shares is None else shares.toArray().tolist()
+
+
+@persistent
+@dataclass(frozen=True)
+class OneAgainstRest(Model):
+    """One two-class model per class; the most confident one wins."""
+
+    per_class: Sequence[SparkModel]
+    confidence: str
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        names = [f"_class_{number}" for number in range(len(self.per_class))]
+        for name, model in zip(names, self.per_class):
+            rows = model.predict(rows).withColumnRenamed(self.confidence, name)
+        return rows.withColumn(PREDICTION, position_of_largest(F.array(*names))).drop(*names)
+
+
+def _examples(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    return training_set(rows, array_to_vector(FEATURES).alias(_VECTOR), LABEL)
+
+
+def _fit(estimator: Estimator, rows: DataFrame) -> SparkModel:
+    with _examples(rows) as examples:
+        return SparkModel.fit(estimator, examples)
+
+
+def _fit_two_class(estimator: Estimator, examples: DataFrame, confidence: str) -> Model:
+    classes = int(examples.agg(F.max(LABEL)).first()[0]) + 1
+    if classes <= 2:
+        return SparkModel.fit(estimator, examples)
+    problems = [examples.withColumn(LABEL, (F.col(LABEL) == number).cast("double")) for number in range(classes)]
+    return OneAgainstRest([SparkModel.fit(estimator, problem) for problem in problems], confidence)
+
+
+def _growth(max_depth: int | None, min_samples_leaf: int, max_bins: int, seed: int) -> dict:
+    depth = max_depth if max_depth and 0 < max_depth < DEEPEST else DEEPEST
+    return {"maxDepth": depth, "minInstancesPerNode": min_samples_leaf, "maxBins": max_bins, "seed": seed}
+
+
+def decision_tree_classifier(rows, max_depth=10, min_samples_leaf=1, criterion="gini", max_bins=128, seed=42) -> Model:
+    growth = _growth(max_depth, min_samples_leaf, max_bins, seed)
+    return _fit(classification.DecisionTreeClassifier(impurity=criterion, leafCol="leaf", **growth), rows)
+
+
+def decision_tree_regressor(rows, max_depth=10, min_samples_leaf=1, max_bins=128, seed=42) -> Model:
+    growth = _growth(max_depth, min_samples_leaf, max_bins, seed)
+    return _fit(regression.DecisionTreeRegressor(leafCol="leaf", **growth), rows)
+
+
+def random_forest_classifier(
+    rows, n_estimators=100, max_depth=10, min_samples_leaf=1, max_features="sqrt", bootstrap=True, max_bins=64, seed=42
+) -> Model:
+    growth = _growth(max_depth, min_samples_leaf, max_bins, seed)
+    forest = {"numTrees": n_estimators, "featureSubsetStrategy": str(max_features or "all"), "bootstrap": bootstrap}
+    return _fit(classification.RandomForestClassifier(**forest, **growth), rows)
+
+
+def randomized_trees_classifier(
+    rows, n_estimators=100, max_depth=10, min_samples_leaf=1, max_features="sqrt", max_bins=32, seed=42
+) -> Model:
+    """Every tree sees all rows, and each split is the best among randomly drawn features at quantile thresholds."""
+    return random_forest_classifier(
+        rows, n_estimators, max_depth, min_samples_leaf, max_features, bootstrap=False, max_bins=max_bins, seed=seed
+    )
+
+
+def random_forest_regressor(
+    rows, n_estimators=100, max_depth=10, min_samples_leaf=1, max_features="all", bootstrap=True, max_bins=64, seed=42
+) -> Model:
+    growth = _growth(max_depth, min_samples_leaf, max_bins, seed)
+    forest = {"numTrees": n_estimators, "featureSubsetStrategy": str(max_features or "all"), "bootstrap": bootstrap}
+    return _fit(regression.RandomForestRegressor(**forest, **growth), rows)
+
+
+def boosted_trees_classifier(
+    rows, n_estimators=100, learning_rate=0.1, max_depth=3, min_samples_leaf=1, subsample=1.0, max_bins=64, seed=42
+) -> Model:
+    growth = _growth(max_depth, min_samples_leaf, max_bins, seed)
+    boosting = {"maxIter": n_estimators, "stepSize": learning_rate, "subsamplingRate": subsample}
+    with _examples(rows) as examples:
+        return _fit_two_class(classification.GBTClassifier(**boosting, **growth), examples, "probability")
+
+
+def boosted_trees_regressor(
+    rows, n_estimators=100, learning_rate=0.1, max_depth=3, min_samples_leaf=1, subsample=1.0, max_bins=64, seed=42
+) -> Model:
+    growth = _growth(max_depth, min_samples_leaf, max_bins, seed)
+    boosting = {"maxIter": n_estimators, "stepSize": learning_rate, "subsamplingRate": subsample}
+    return _fit(regression.GBTRegressor(**boosting, **growth), rows)
+
+
+def logistic(rows, C=1.0, max_iter=200, tol=1e-9) -> Model:
+    """Minimizes ``C`` times the summed logistic loss plus half the squared length of the weights."""
+    with _examples(rows) as examples:
+        solver = {"regParam": 1 / (C * examples.count()), "standardization": False, "maxIter": max_iter, "tol": tol}
+        return SparkModel.fit(classification.LogisticRegression(**solver), examples)
+
+
+def linear_svc(rows, C=1.0, max_iter=100, tol=1e-4) -> Model:
+    """Minimizes ``C`` times the summed hinge loss plus half the squared length of the weights. There are no kernels."""
+    with _examples(rows) as examples:
+        solver = {"regParam": 1 / (C * examples.count()), "standardization": False, "maxIter": max_iter, "tol": tol}
+        return _fit_two_class(classification.LinearSVC(**solver), examples, "margin")
+
+
+def robust_linear(rows, transition=1.35, max_iter=100, tol=1e-5) -> Model:
+    """A linear model under Huber's loss, which grows linearly beyond ``transition`` times the errors' own scale."""
+    fitted = _fit(regression.LinearRegression(loss="huber", epsilon=transition, maxIter=max_iter, tol=tol), rows).fitted
+    return LinearModel(fitted.coefficients.toArray(), fitted.intercept)

@@ -1,0 +1,79 @@
+"""A k-d tree. One built on a sample divides space among Spark tasks, and each task builds one over its own points."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+_LEAF = -1
+
+
+def _choose_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:
+    """A cut near the median of the widest axis that leaves at least ``least`` points on both sides."""
+    for axis in np.argsort(-points.var(axis=0), kind="stable"):
+        values = points[:, axis]
+        middle = np.partition(values, len(values) // 2)[len(values) // 2]
+        smaller_side = {}
+        for cut in (middle, np.nextafter(middle, -np.inf)):
+            left = np.count_nonzero(values <= cut)
+            smaller_side[cut] = min(left, len(values) - left)
+        best = max(smaller_side, key=smaller_side.get)
+        if smaller_side[best] >= least:
+            return axis, best
+    return None
+
+
+@dataclass(frozen=True)
+class SplitTree:
+    """Node i sends values up to ``cut[i]`` to node ``link[i]`` and the others to the node after that one.
+
+    In a leaf, ``link`` is the leaf's number.
+    """
+
+    axis: np.ndarray
+    cut: np.ndarray
+    link: np.ndarray
+    leaves: int
+
+    @classmethod
+    def build(cls, points: np.ndarray, leaf_points: int, least: int = 1) -> "SplitTree":
+        pending, nodes, leaves = [points], [], 0
+        while len(nodes) < len(pending):
+            held, pending[len(nodes)] = pending[len(nodes)], None
+            split = _choose_cut(held, least) if len(held) > leaf_points else None
+            if split is None:
+                nodes.append((_LEAF, 0.0, leaves))
+                leaves += 1
+            else:
+                goes_left = held[:, split[0]] <= split[1]
+                nodes.append((*split, len(pending)))
+                pending += [held[goes_left], held[~goes_left]]
+        return cls(*map(np.array, zip(*nodes)), leaves)
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that holds each point."""
+        node = np.zeros(len(points), dtype=np.int64)
+        while len(moving := np.flatnonzero(self.axis[node] != _LEAF)):
+            at = node[moving]
+            node[moving] = self.link[at] + (points[moving, self.axis[at]] > self.cut[at])
+        return self.link[node]
+
+    def reach(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the positions of the points whose ball touches its box."""
+        unbounded = np.full(points.shape[1], np.inf)
+        stack = [(0, -unbounded, unbounded, np.arange(len(points)), radii**2 * (1 + 1e-12))]
+        while stack:
+            node, low, high, visitors, allowance = stack.pop()
+            axis = self.axis[node]
+            if axis == _LEAF:
+                yield self.link[node], visitors
+                continue
+            values = points[visitors, axis]
+            allowance = allowance + (values - values.clip(low[axis], high[axis])) ** 2
+            for side in (0, 1):
+                box = [low.copy(), high.copy()]
+                box[1 - side][axis] = self.cut[node]
+                remaining = allowance - (values - values.clip(box[0][axis], box[1][axis])) ** 2
+                touching = remaining >= 0
+                if touching.any():
+                    stack.append((self.link[node] + side, *box, visitors[touching], remaining[touching]))
