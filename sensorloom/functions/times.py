@@ -17,7 +17,9 @@ GRAINS = ("hour", "day", "week", "month")
 
 # Epoch numbers above this are milliseconds, the others seconds.
 EPOCH_MILLIS_ABOVE = 30_000_000_000
-_YEAR_10000_MILLIS = 253_402_300_800_000
+EPOCH_UNITS = {"s": SECOND, "ms": 1000}
+
+_YEAR_10000 = 253_402_300_800 * SECOND
 _FIRST_MONDAY = 4 * DAY
 _ISO_CLOCK = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 
@@ -79,13 +81,13 @@ def iso_text(time: str | Column, milliseconds: bool = False) -> Column:
     return F.concat(_clock_text(time, "T", 4 if milliseconds else 3), F.lit("Z"))
 
 
-def from_epoch(number: Column) -> Column:
-    """The time of positive epoch seconds or milliseconds, told apart by size; null from the year 10000 on."""
+def from_epoch(number: Column, unit: str | None = None) -> Column:
+    """The time of an epoch number in the ``unit`` 's' or 'ms', by default told by its size; null beyond year 9999."""
     value = number.cast("double")
-    unit = F.when(value > EPOCH_MILLIS_ABOVE, 1000).otherwise(SECOND)
+    factor = F.lit(EPOCH_UNITS[unit]) if unit else F.when(value > EPOCH_MILLIS_ABOVE, 1000).otherwise(SECOND)
     whole = F.floor(value)
-    micros = whole * unit + F.rint((value - whole) * unit).cast("long")
-    return F.when((value > 0) & (value < _YEAR_10000_MILLIS), F.timestamp_micros(micros))
+    micros = whole * factor + F.rint((value - whole) * factor).cast("long")
+    return F.when(F.abs(value * factor) < _YEAR_10000, F.timestamp_micros(micros))
 
 
 def from_iso(text: Column) -> Column:
@@ -97,7 +99,7 @@ def from_iso(text: Column) -> Column:
     return zoned.when(text.rlike(_ISO_CLOCK + r"\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
-def as_time(rows: DataFrame, name: str) -> Column:
+def as_time(rows: DataFrame, name: str, epoch_unit: str | None = None) -> Column:
     """A column of ``rows`` as a timestamp, whether it holds timestamps, dates, epoch numbers or ISO text."""
     value, data_type = column(name), rows.schema[name].dataType
     if isinstance(data_type, T.TimestampType):
@@ -107,7 +109,7 @@ def as_time(rows: DataFrame, name: str) -> Column:
     if isinstance(data_type, T.DateType):
         return day_start(value)
     if isinstance(data_type, T.NumericType):
-        return from_epoch(value)
+        return from_epoch(value, epoch_unit)
     if isinstance(data_type, T.StringType):
         return from_iso(F.when(F.length(value) == 10, F.concat(value, F.lit("T00:00:00"))).otherwise(value))
     raise ValueError(f"No usable time column: {name!r} holds {data_type.simpleString()}")

@@ -7,16 +7,18 @@ as ``OBJECT<a: BIGINT, b: OBJECT<c: STRING>>``, and counts equal shapes; only di
 import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom.functions import json_values
 from sensorloom.functions.columns import column, columns
+from sensorloom.operators.ordering import last_per_key
 from sensorloom.operators.partitioning import collect_small, spread
 from sensorloom.persistence import persistent
+from sensorloom.storage import materialize
 
 MAX_FIELDS = 10_000
 
@@ -87,15 +89,19 @@ def discover_fields(
 @persistent
 @dataclass(frozen=True)
 class JsonField:
-    """A leaf of a JSON column and the kind, one of ``READERS``, as which it is read."""
+    """A leaf of a JSON column and the kind, one of ``READERS``, as which it is read.
+
+    A ``suffix`` tells apart leaves whose columns would have the same name, such as 'PM10' and 'pm10'.
+    """
 
     source: str
     path: Sequence[str | int]
     kind: str
+    suffix: str = ""
 
     @property
     def name(self) -> str:
-        return "_".join([self.source, *map(str, self.path)])
+        return "_".join([self.source, *map(str, self.path)]) + self.suffix
 
     def read(self, document: Column) -> Column:
         return READERS[self.kind](json_values.member(document, *self.path))
@@ -117,41 +123,41 @@ def _positions_as_keys(document: Column) -> Column:
     return F.coalesce(F.concat(F.lit("OBJECT<"), F.array_join(parts, ", "), F.lit(">")), F.schema_of_variant(document))
 
 
+def _count_leaves(rows: DataFrame, texts: Sequence[str]) -> list[Row]:
+    """How often each ``path`` holds each ``kind``, in those text columns whose commonest ``opener`` starts JSON."""
+    cells = spread(rows.select(*columns(texts))).select(F.posexplode(F.array(*columns(texts))).alias("source", "text"))
+    opener = F.regexp_extract("text", r"\A\s*([{\[])", 1)
+    parsed = cells.dropna().select("source", opener.alias("opener"), F.when(opener != "", json_values.parse("text")))
+    shape = F.coalesce(_positions_as_keys(F.col("document")), F.lit("")).alias("shape")
+    shapes = materialize(parsed.toDF("source", "opener", "document").groupBy("source", "opener", shape).count())
+    openers = shapes.groupBy("source", "opener").agg(F.sum("count").alias("cells"))
+    usual = last_per_key(openers, ["source"], ["cells", "opener"])
+    leaves = shapes.join(usual, ["source", "opener"], "left_semi").select("*", _each_leaf("shape"))
+    counted = leaves.where(F.col("kind") != "null").groupBy("source", "opener", "path", "kind").sum("count")
+    return sorted(collect_small(counted, MAX_FIELDS, "JSON fields"))
+
+
 def detect_json_fields(rows: DataFrame, declared: Sequence[JsonField] = ()) -> list[JsonField]:
     """The leaves of every text column that mostly holds JSON objects, or mostly lists, each with its commonest kind.
 
     ``declared`` fields come first and keep their kind whatever the data holds, which keeps a table's schema stable.
     """
     texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
-    if not texts:
-        return list(declared)
-    cells = spread(rows.select(*columns(texts))).select(F.posexplode(F.array(*columns(texts))).alias("source", "text"))
-    opener = F.substring(F.btrim("text", F.lit(" \t\r\n")), 1, 1)
-    parsed = cells.dropna().select(
-        "source",
-        F.when(opener.isin("{", "["), opener).alias("opener"),
-        F.when(opener.isin("{", "["), json_values.parse("text")).alias("document"),
-    )
-    shape = F.coalesce(_positions_as_keys(F.col("document")), F.lit("")).alias("shape")
-    shapes = parsed.groupBy("source", "opener", shape).count()
-    # A made-up leaf with an empty path stands for the cell itself, so that one result also counts the cells.
-    with_cell = shapes.withColumn("shape", F.concat(F.lit("VOID "), F.col("shape")))
-    leaves = with_cell.select("*", _each_leaf("shape")).groupBy("source", "opener", "path", "kind").sum("count")
-
-    openers, kinds = defaultdict(Counter), defaultdict(Counter)
-    for source, opened_by, path, kind, count in sorted(collect_small(leaves, MAX_FIELDS, "JSON fields"), key=str):
-        if not path:
-            openers[source][opened_by] += count
-        elif kind != "null":
-            kinds[source, opened_by, tuple(path)][kind] += count
-
-    fields = {field.name: field for field in declared}
-    for (source, opened_by, path), counts in kinds.items():
-        if openers[source].most_common(1)[0][0] == opened_by:
-            steps = [int(path[0]), *path[1:]] if opened_by == "[" else list(path)
-            field = JsonField(texts[source], steps, counts.most_common(1)[0][0])
-            fields.setdefault(field.name, field)
-    return list(fields.values())
+    kinds = defaultdict(Counter)
+    for source, opener, (first, *rest), kind, count in _count_leaves(rows, texts) if texts else ():
+        kinds[texts[source], (int(first) if opener == "[" else first, *rest)][kind] += count
+
+    fields, known = list(declared), {(field.source, tuple(field.path)) for field in declared}
+    taken = {name.lower() for name in [*rows.columns, *(field.name for field in declared)]}
+    taken |= {f"{name}_parsed".lower() for name in texts}
+    for (source, path), counts in kinds.items():
+        if (source, path) not in known:
+            field = JsonField(source, list(path), counts.most_common(1)[0][0])
+            while field.name.lower() in taken:
+                field = replace(field, suffix=field.suffix + "_")
+            taken.add(field.name.lower())
+            fields.append(field)
+    return fields
 
 
 def with_json_fields(rows: DataFrame, fields: Sequence[JsonField], flag_objects: bool = False) -> DataFrame:

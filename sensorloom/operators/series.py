@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorloom.functions.columns import column, columns, require_columns
 from sensorloom.functions.horizons import parse_horizons
@@ -13,22 +14,35 @@ from sensorloom.functions.times import HOUR, as_time
 from sensorloom.operators.ordering import CHUNK_ROWS, INDEX, chunk_of, series_facts, with_index, with_series_facts
 from sensorloom.storage import materialize
 
-MICROS = "_micros"
-
 
 @dataclass(frozen=True)
 class Series:
-    """How the rows of a table form series: by which keys (none for one long series), time and tie-breaker."""
+    """How the rows of a table form series: by which keys (none for one long series), time and tie-breaker.
+
+    ``epoch_unit`` says whether a numeric time counts seconds ('s') or milliseconds ('ms'); by default its size does.
+    """
 
     time: str
     by: Sequence[str] = ()
     tie_break: Sequence[str] = ()
+    epoch_unit: str | None = None
+
+    def clock(self, rows: DataFrame) -> Column:
+        """A number that sorts rows by time, null for those without one. Epoch numbers sort as they are stored."""
+        data_type = rows.schema[self.time].dataType
+        if isinstance(data_type, T.NumericType):
+            return column(self.time) if isinstance(data_type, T.IntegralType) else finite(self.time)
+        return F.unix_micros(as_time(rows, self.time))
+
+    def gap_micros(self, rows: DataFrame, window: WindowSpec) -> Column:
+        micros = F.unix_micros(as_time(rows, self.time, self.epoch_unit))
+        return micros - F.lag(micros).over(window)
 
     def indexed(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a time, with ``MICROS`` and an ``INDEX`` that runs through one series after another."""
+        """The rows that have a time, with an ``INDEX`` that runs through one series after another."""
         require_columns(rows, [self.time, *self.by, *self.tie_break], "series columns")
-        timed = rows.withColumn(MICROS, F.unix_micros(as_time(rows, self.time))).where(F.col(MICROS).isNotNull())
-        return with_index(timed, [*self.by, MICROS, *self.tie_break])
+        clock = self.clock(rows)
+        return with_index(rows.where(clock.isNotNull()), [*self.by, clock, *self.tie_break])
 
 
 def look_back(
@@ -46,10 +60,6 @@ def look_back(
     return lent.withColumns(dict(features(window))).where(F.col("_chunk") == home).drop("_chunk")
 
 
-def _gap_micros(window: WindowSpec) -> Column:
-    return F.col(MICROS) - F.lag(MICROS).over(window)
-
-
 def with_lags(rows: DataFrame, series: Series, value: str, lags: Sequence[int]) -> DataFrame:
     """Add ``lag_<n>`` for each lag, the ``change`` since the previous row and the whole ``gap_ms`` to it."""
 
@@ -57,10 +67,10 @@ def with_lags(rows: DataFrame, series: Series, value: str, lags: Sequence[int])
         return {
             **{f"lag_{lag}": F.lag(column(value), lag).over(window) for lag in lags},
             "change": column(value) - F.lag(column(value)).over(window),
-            "gap_ms": F.call_function("div", _gap_micros(window), F.lit(1000)),
+            "gap_ms": F.call_function("div", series.gap_micros(rows, window), F.lit(1000)),
         }
 
-    return look_back(series.indexed(rows), series.by, max([1, *lags]), features).drop(INDEX, MICROS)
+    return look_back(series.indexed(rows), series.by, max([1, *lags]), features).drop(INDEX)
 
 
 def with_moving_average(rows: DataFrame, series: Series, value: str, points: int) -> DataFrame:
@@ -73,18 +83,18 @@ def with_moving_average(rows: DataFrame, series: Series, value: str, points: int
             f"ma{points}": F.avg(finite(value)).over(frame),
         }
 
-    return look_back(series.indexed(rows), series.by, points - 1, features).drop(INDEX, MICROS)
+    return look_back(series.indexed(rows), series.by, points - 1, features).drop(INDEX)
 
 
-def _with_gaps(indexed: DataFrame, by: Sequence[str]) -> DataFrame:
-    times = indexed.select(*columns(by), MICROS, INDEX)
-    return look_back(times, by, 1, lambda window: {"gap_ms": _gap_micros(window) / 1000})
+def _with_gaps(indexed: DataFrame, series: Series) -> DataFrame:
+    times = indexed.select(*columns([*series.by, series.time]), INDEX)
+    return look_back(times, series.by, 1, lambda window: {"gap_ms": series.gap_micros(times, window) / 1000})
 
 
 def gaps(rows: DataFrame, series: Series) -> DataFrame:
     """The series keys of every timed row and ``gap_ms`` to the row before it, null for the first."""
-    times = Series(series.time, series.by).indexed(rows.select(*columns([*series.by, series.time])))
-    return _with_gaps(times, series.by).drop(INDEX, MICROS)
+    indexed = series.indexed(rows.select(*columns([*series.by, series.time, *series.tie_break])))
+    return _with_gaps(indexed, series).select(*columns(series.by), "gap_ms")
 
 
 def sampling_steps(rows: DataFrame, series: Series) -> DataFrame:
@@ -114,16 +124,14 @@ def with_forecast_targets(rows: DataFrame, series: Series, value: str, horizons:
     median = F.median("gap_ms")
     step = F.when(median > 0, median).otherwise(HOUR / 1000)
     shifts = {f"shift_{h.name}": F.greatest(F.floor(h.hours * HOUR / 1000 / step), F.lit(1)) for h in parsed}
-    summary = series_facts(_with_gaps(indexed, series.by), series.by, **shifts)
+    summary = series_facts(_with_gaps(indexed, series), series.by, **shifts)
     placed = with_series_facts(indexed, materialize(summary), series.by)
 
     # Each value is sent back to the rows whose target it is. Indexes are unique, so this shuffle cannot be skewed.
-    sent = placed.select(INDEX, "_position", column(value).alias("_value"), F.posexplode(F.array(*shifts)))
-    targets = (
-        sent.where(F.col("_position") >= F.col("col"))
-        .groupBy((F.col(INDEX) - F.col("col")).alias(INDEX))
-        .agg(*[F.max(F.when(F.col("pos") == i, F.col("_value"))).alias(f"target_{h.name}") for i, h in enumerate(parsed)])
-    )
+    by_horizon = F.posexplode(F.array(*shifts)).alias("horizon", "shift")
+    sent = placed.select(INDEX, "_position", column(value).alias("value"), by_horizon).where("_position >= shift")
+    received = [F.expr(f"max(value) FILTER (WHERE horizon = {i}) AS target_{h.name}") for i, h in enumerate(parsed)]
+    targets = sent.groupBy((F.col(INDEX) - F.col("shift")).alias(INDEX)).agg(*received)
     n_complete = F.greatest(F.col("_length") - F.greatest(F.lit(1), *shifts), F.lit(0))
     flags = {"row_index": F.col("_position"), "n_complete": n_complete, "is_latest": F.col("_position") >= n_complete}
-    return placed.join(targets, INDEX, "left").withColumns(flags).drop(INDEX, MICROS, "_position", "_length")
+    return placed.join(targets, INDEX, "left").withColumns(flags).drop(INDEX, "_position", "_length")

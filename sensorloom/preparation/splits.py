@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import column
-from sensorloom.functions.times import as_time
 from sensorloom.operators.ordering import INDEX, key_at_rank, series_facts, with_series_facts
 from sensorloom.operators.partitioning import uniform
-from sensorloom.operators.series import MICROS, Series
+from sensorloom.operators.series import Series
 from sensorloom.preparation import ROW_ID, SPLIT
 
 TRAIN, TEST, LATEST = "train", "test", "latest"
@@ -53,11 +52,11 @@ def split_in_order(rows: DataFrame, series: Series, share: float) -> DataFrame:
         indexed = series.indexed(rows)
         placed = with_series_facts(indexed, series_facts(indexed, series.by), series.by)
         split = split_by_place(F.col("_position"), F.col("_length"), share)
-        return placed.withColumn(SPLIT, split).drop(INDEX, MICROS, "_position", "_length")
+        return placed.withColumn(SPLIT, split).drop(INDEX, "_position", "_length")
 
-    time = as_time(rows, series.time)
-    timed = rows.where(time.isNotNull())
-    key = {"time": F.unix_micros(time), **{f"tie_{i}": column(name) for i, name in enumerate(series.tie_break)}}
+    clock = series.clock(rows)
+    timed = rows.where(clock.isNotNull())
+    key = {"time": clock, **{f"tie_{i}": column(name) for i, name in enumerate(series.tie_break)}}
     first_held_out = key_at_rank(timed, key, F.col(ROW_ID), lambda size: size - math.ceil(size * _exact(share)))
     held_out = F.lit(first_held_out is not None)
     for part, value in reversed(list(zip(key.values(), first_held_out or ()))):

@@ -45,7 +45,7 @@ def forecast_targets_single_series(spark: SparkSession, folder: str) -> DataFram
     """Temperature targets for a table that is one long series, with no key to divide it by."""
     readings = read(spark, folder, "smoke_readings").where(is_finite("temperature_c"))
     once = readings.select("serial_number", "utc", "temperature_c").distinct()
-    timeline = series.Series("utc", tie_break=["serial_number"])
+    timeline = series.Series("utc", tie_break=["serial_number"], epoch_unit="s")
     shifted = series.with_forecast_targets(once, timeline, "temperature_c", ["1h", "6h"])
     return shifted.select("serial_number", "row_index", "temperature_c", "shift_1h", "shift_6h", "target_1h", "target_6h")
 

@@ -1,4 +1,7 @@
--- The device attributes as typed columns.
+-- The device attributes as typed columns. Patching an empty object makes the last of a repeated key count.
+WITH documents AS (
+    SELECT reading_id, CASE WHEN json_valid(attrs) THEN json_merge_patch('{}', attrs) END AS doc FROM air_readings
+)
 SELECT reading_id, coalesce(json_type(doc) = 'OBJECT', false) AS parsed,
        CASE WHEN json_type(doc, '$.battery') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN (doc ->> '$.battery')::DOUBLE END AS attrs_battery,
@@ -11,4 +14,4 @@ SELECT reading_id, coalesce(json_type(doc) = 'OBJECT', false) AS parsed,
        CASE WHEN json_type(doc, '$.calibration.pm.gain') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN (doc ->> '$.calibration.pm.gain')::DOUBLE END AS attrs_calibration_pm_gain,
        CASE WHEN json_type(doc, '$.diag') = 'VARCHAR' THEN doc ->> '$.diag' END AS attrs_diag
-FROM (SELECT reading_id, CASE WHEN json_valid(attrs) THEN attrs::JSON END AS doc FROM air_readings)
+FROM documents

@@ -26,8 +26,9 @@ _ORDERINGS = {"$gt": operator.gt, "$gte": operator.ge, "$lt": operator.lt, "$lte
 
 
 def document_time(value: Column) -> Column:
-    """The time in a JSON value that is an epoch number or ISO text, else null."""
-    return F.coalesce(from_epoch(json_values.number(value)), from_iso(json_values.string(value)))
+    """The time in a JSON value that is a positive epoch number or ISO text, else null."""
+    epoch = json_values.number(value)
+    return F.when(epoch > 0, from_epoch(epoch)).otherwise(from_iso(json_values.string(value)))
 
 
 def _compare(value: Column, comparison: str, wanted: Any) -> Column:
@@ -104,7 +105,8 @@ class DocumentStore(VersionedStore):
     def query(self, query: str | Filter) -> DataFrame:
         """The matching documents as a table with one typed column per leaf, named by its keys joined with '_'."""
         found = self.find(*_request(query))
-        leaves = [field.read(F.col("document")).alias("_".join(field.path)) for field in detect_json_fields(found)]
+        fields = detect_json_fields(found)
+        leaves = [field.read(F.col("document")).alias(field.name.removeprefix("value_")) for field in fields]
         return found.select(json_values.parse("value").alias("document")).select(*leaves)
 
     def read(self, table: str) -> DataFrame:

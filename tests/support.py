@@ -117,3 +117,12 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def frame_of(result: DataFrame, *order: str) -> pd.DataFrame:
+    """The result in pandas, sorted by the named columns or else by its first."""
+    return result.toArrow().to_pandas().sort_values(list(order or result.columns[:1]), ignore_index=True)
+
+
+def assert_close(found, expected, tolerance: float = 1e-7) -> None:
+    np.testing.assert_allclose(np.asarray(found, float), np.asarray(expected, float), rtol=tolerance, atol=tolerance)
