@@ -3,131 +3,176 @@
 import argparse
 import importlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom import queries
 from sensorloom.models.rules import RuleClassifier
+from sensorloom.operators.charts import load_charts
+from sensorloom.operators.display import preview
 from sensorloom.plans.alerts import append_new_alerts
-from sensorloom.plans.job import Settings, load_settings, run_job
-from sensorloom.plans.reports import export_analysis
+from sensorloom.plans.job import load_step, run_job
+from sensorloom.plans.reports import export_analysis, refresh_dashboards
 from sensorloom.plans.scoring import RequestLayout, Scorer, score_requests, score_table
+from sensorloom.plans.settings import Settings, load_settings, section
+from sensorloom.plans.streams import start_stream
 from sensorloom.plans.training import train_from_settings
+from sensorloom.preparation.prepared import Prepared
 from sensorloom.session import get_session
 from sensorloom.sources.connect import open_store, read_source
-from sensorloom.sources.store import required
 from sensorloom.sources.versioned import VersionedTable
 from sensorloom.tracking import RunHistory
+from sensorloom.validation import one_of, required
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 200
 
 
-def _section(settings: Settings, name: str) -> Settings:
-    return required(settings.get(name), f"{name} section")
-
-
 def _source(spark: SparkSession, settings: Settings) -> DataFrame:
-    return read_source(spark, **_section(settings, "source"))
+    return read_source(spark, **section(settings, "source"))
 
 
-def _scorer(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> Scorer:
-    return Scorer.load(RunHistory(spark, settings.get("history")), settings.get("experiment"), arguments.run_id)
+def _scorer(spark: SparkSession, settings: Settings, run_id: str | None) -> Scorer:
+    return Scorer.load(RunHistory(spark, settings.get("history")), settings.get("experiment"), run_id)
 
 
-def _run(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+def _run(spark: SparkSession, settings: Settings, start_at: int | None, stop_after: int | None) -> None:
     """Run the listed steps, or continue after the last stored one."""
-    job = run_job(spark, settings, start_at=arguments.start_at, stop_after=arguments.stop_after)
-    log.info("Recorded run %s", job.run.run_id)
+    log.info("Recorded run %s", run_job(spark, settings, start_at=start_at, stop_after=stop_after).run.run_id)
+
 
+def _preview(spark: SparkSession, settings: Settings, step: int, order: Sequence[str]) -> None:
+    """Show the first rows that a step has stored."""
+    outputs = load_step(spark, settings, step).values()
+    tables = [output.rows if isinstance(output, Prepared) else output for output in outputs]
+    rows = required([table for table in tables if isinstance(table, DataFrame)], f"table of step {step}")[0]
+    preview(rows, order or rows.columns[:1], SHOWN_ROWS).show(SHOWN_ROWS)
 
-def _train(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+
+def _train(spark: SparkSession, settings: Settings) -> None:
     """Train a model and record it as a new run."""
     log.info("Recorded run %s", train_from_settings(spark, settings).run.run_id)
 
 
-def _retrain(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+def _retrain(spark: SparkSession, settings: Settings) -> None:
     """Check new data for drift, then train again."""
     log.info("Recorded run %s", train_from_settings(spark, settings, check_drift=True).run.run_id)
 
 
-def _score(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+def _score(spark: SparkSession, settings: Settings, run_id: str | None) -> None:
     """Score a table with a saved model and append the predictions."""
-    output = _section(settings, "output")
+    output = section(settings, "output")
     store = open_store(spark, output.get("store"))
-    score_table(_scorer(spark, settings, arguments), _source(spark, settings), store, output.get("table"))
+    score_table(_scorer(spark, settings, run_id), _source(spark, settings), store, output.get("table"))
 
 
-def _score_requests(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+def _score_requests(spark: SparkSession, settings: Settings, run_id: str | None) -> None:
     """Score a table of JSON requests and set the invalid ones aside."""
-    output, layout = _section(settings, "output"), RequestLayout(**_section(settings, "requests"))
+    output, layout = section(settings, "output"), RequestLayout(**section(settings, "requests"))
     store, tables = open_store(spark, output.get("store")), (output.get("table"), output.get("rejected_table"))
-    score_requests(_scorer(spark, settings, arguments), _source(spark, settings), layout, store, *tables)
+    score_requests(_scorer(spark, settings, run_id), _source(spark, settings), layout, store, *tables)
 
 
-def _alerts(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+def _alerts(spark: SparkSession, settings: Settings, until: str | None) -> None:
     """Label the readings that arrived since the last run by threshold rules."""
-    alerts = _section(settings, "alerts")
-    rules, table = RuleClassifier(required(alerts.get("rules"), "set of rules")), VersionedTable(spark, alerts.get("path"))
+    alerts = section(settings, "alerts")
+    rules = RuleClassifier(required(alerts.get("rules"), "set of rules"))
     arrival = required(alerts.get("arrival"), "arrival column")
-    append_new_alerts(_source(spark, settings), arrival, rules, table, arguments.until)
+    append_new_alerts(_source(spark, settings), arrival, rules, VersionedTable(spark, alerts.get("path")), until)
+
 
+def _stream(spark: SparkSession, settings: Settings) -> None:
+    """Run a streaming job, or continue it from its checkpoint."""
+    start_stream(spark, settings).awaitTermination()
 
-def _explore(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+
+def _explore(spark: SparkSession, settings: Settings) -> None:
     """Filter, average by time grain and export as CSV."""
-    export_analysis(_source(spark, settings), **_section(settings, "explore"))
+    export_analysis(_source(spark, settings), **section(settings, "explore"))
+
+
+def _dashboards(spark: SparkSession, settings: Settings) -> None:
+    """Refresh the snapshots of all saved time charts."""
+    arguments = dict(section(settings, "dashboards"))
+    charts = load_charts(read_source(spark, **section(settings, "charts")))
+    snapshots = VersionedTable(spark, arguments.pop("path", None))
+    refresh_dashboards(_source(spark, settings), charts, snapshots=snapshots, **arguments)
 
 
-def _inventory(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+def _inventory(spark: SparkSession, settings: Settings) -> None:
     """Show the source's tables, columns and row counts."""
-    open_store(spark, _section(settings, "source").get("store")).inventory().show(SHOWN_ROWS, truncate=False)
+    open_store(spark, section(settings, "source").get("store")).inventory().show(SHOWN_ROWS, truncate=False)
 
 
-def _runs(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+def _runs(spark: SparkSession, settings: Settings, metrics: Sequence[str]) -> None:
     """Show the experiment's runs, newest first, with their metrics."""
     history = RunHistory(spark, settings.get("history"))
-    compared = history.compare(required(settings.get("experiment"), "experiment's name"), arguments.metrics)
+    compared = history.compare(required(settings.get("experiment"), "experiment's name"), metrics)
     compared.drop("steps").orderBy("recency").show(SHOWN_ROWS, truncate=False)
 
 
+def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> None:
+    """Run a ready-made query over a folder of the network's tables."""
+    known = queries.ready_made()
+    result = known[one_of(name, known, "query")](spark, folder)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorloom")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., None], has_settings: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        added.add_argument("settings", help="a YAML or JSON settings file")
-        added.add_argument("--plugin", action="append", default=[], help="a module that registers models or preparations")
-        added.set_defaults(action=action)
+        added.set_defaults(action=action, plugins=[])
+        if has_settings:
+            added.add_argument("settings", help="a YAML or JSON settings file")
+            added.add_argument("--plugins", nargs="+", help="modules that register models or preparations")
         return added
 
     run = command("run", _run)
     run.add_argument("--start-at", type=int, help="the step to start at; earlier outputs must be stored")
     run.add_argument("--stop-after", type=int, help="the last step to run")
+    shown = command("preview", _preview)
+    shown.add_argument("--step", type=int, default=1, help="the step's number, from 1")
+    shown.add_argument("--order", nargs="+", help="the columns to sort by; by default the first")
     command("train", _train)
     command("retrain", _retrain)
     for scoring in (command("score", _score), command("score-requests", _score_requests)):
         scoring.add_argument("--run-id", help="by default the experiment's newest run")
     command("alerts", _alerts).add_argument("--until", help="an ISO time; by default everything that has arrived")
+    command("stream", _stream)
     command("explore", _explore)
+    command("dashboards", _dashboards)
     command("inventory", _inventory)
     command("runs", _runs).add_argument("--metrics", nargs="+", default=["test_accuracy", "test_rmse", "test_r2_score"])
+    query = command("query", _query, has_settings=False)
+    query.add_argument("name", help="such as time_grain_averages")
+    query.add_argument("folder", help="the folder with the Parquet tables")
+    query.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Returns the exit status: 0 on success and 1 on failure."""
-    arguments = _parser().parse_args(argv)
+    arguments = vars(_parser().parse_args(argv))
+    name, action, plugins = (arguments.pop(key) for key in ("command", "action", "plugins"))
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("sensorloom").setLevel(logging.INFO)
-        spark = get_session(f"sensorloom {arguments.command}")
+        spark = get_session(f"sensorloom {name}")
     try:
-        for module in arguments.plugin:
+        for module in plugins:
             importlib.import_module(module)
-        arguments.action(spark, load_settings(spark, arguments.settings), arguments)
+        if "settings" in arguments:
+            arguments["settings"] = load_settings(spark, arguments["settings"])
+        action(spark, **arguments)
     except Exception:
-        log.exception("The %s command failed", arguments.command)
+        log.exception("The %s command failed", name)
         return 1
     return 0

@@ -19,7 +19,7 @@ def quoted(name: str) -> str:
 
 def column(value: str | Column) -> Column:
     """The top-level column with exactly this name, dots included; a Column passes through."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def columns(names: Iterable[str | Column]) -> list[Column]:

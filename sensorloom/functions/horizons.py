@@ -31,8 +31,8 @@ def parse_horizons(horizons: str | int | Iterable[str | int]) -> list[Horizon]:
 
 
 def horizon_entries(text: str | Column) -> Column:
-    """A typed comma list as trimmed, lower-cased entries. Empty and invalid entries keep their position."""
-    return F.transform(F.split(F.lower(column(text)), ","), lambda entry: F.trim(entry))
+    """A typed comma list as trimmed entries with lower-case units. Empty and invalid entries keep their position."""
+    return F.transform(F.split(F.translate(column(text), "HD", "hd"), ","), lambda entry: F.trim(entry))
 
 
 def horizon_hours(entry: Column) -> Column:

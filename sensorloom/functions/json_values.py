@@ -16,7 +16,8 @@ def parse(text: str | Column) -> Column:
     """The variant of well-formed JSON text, else null. If a key repeats in an object, the last one counts.
 
     Spark's parser stops after the first complete value and ignores the rest. The text is therefore parsed as the
-    first element of a list, and accepted only if an end mark follows it directly.
+    first element of a list, and accepted only if an end mark follows it directly. Repeated keys can be allowed only
+    for a whole session, so this switches that setting on.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')))

@@ -13,6 +13,11 @@ NEGLIGIBLE = 1e-9
 _TIE_NUDGE = 1e-7
 
 
+def sql_double(value: float) -> str:
+    """SQL text for exactly this number."""
+    return f"double('{float(value)!r}')"
+
+
 def is_finite(value: str | Column) -> Column:
     """False for NaN and infinities, null for null. Spark orders NaN above every number, so one comparison does."""
     return F.abs(column(value).cast("double")) <= sys.float_info.max
@@ -25,6 +30,7 @@ def finite(value: str | Column) -> Column:
 
 
 def finite_or_zero(value: str | Column) -> Column:
+    """The value as a double, with gaps and infinities as 0."""
     return finite(value).otherwise(0.0)
 
 
@@ -37,10 +43,12 @@ def measured(value: str | Column) -> Column:
 def round_half_up(value: Column, decimals: int = 3) -> Column:
     """Round ties towards positive infinity, the same way however the value was summed."""
     factor = 10.0**decimals
-    return F.rint(value * factor + _TIE_NUDGE) / factor + 0.0
+    has_those_decimals = F.abs(value) < 2**52 / factor
+    return F.when(has_those_decimals, F.rint(value * factor + _TIE_NUDGE) / factor + 0.0).otherwise(value)
 
 
 def zero_if_negligible(value: Column) -> Column:
+    """Exactly 0 for a result that is only rounding noise."""
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 

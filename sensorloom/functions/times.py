@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom.functions.columns import column
+from sensorloom.validation import one_of
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -19,6 +20,8 @@ GRAINS = ("hour", "day", "week", "month")
 EPOCH_MILLIS_ABOVE = 30_000_000_000
 EPOCH_UNITS = {"s": SECOND, "ms": 1000}
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+_GRAIN_LENGTHS = {"minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
 _YEAR_10000 = 253_402_300_800 * SECOND
 _FIRST_MONDAY = 4 * DAY
 _ISO_CLOCK = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
@@ -30,6 +33,16 @@ def instant(moment: str | dt.datetime) -> dt.datetime:
     return parsed.replace(tzinfo=dt.UTC) if parsed.tzinfo is None else parsed.astimezone(dt.UTC)
 
 
+def epoch_micros(moment: str | dt.datetime) -> int:
+    return (instant(moment) - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def newest_time(rows: DataFrame, name: str) -> dt.datetime | None:
+    """The latest time in a column, in UTC; None if it holds no time."""
+    micros = rows.agg(F.unix_micros(F.max(as_time(rows, name)))).first()[0]
+    return None if micros is None else _EPOCH + dt.timedelta(microseconds=micros)
+
+
 def _floor(micros: Column, length: int, origin: int = 0) -> Column:
     return micros - F.pmod(micros - origin if origin else micros, F.lit(length))
 
@@ -45,13 +58,18 @@ def day_start(date: Column) -> Column:
 
 def bucket_start(time: str | Column, grain: str) -> Column:
     """The first instant of the UTC minute, hour, day, week (from Monday) or month that holds ``time``."""
-    if grain == "month":
+    if one_of(grain, [*_GRAIN_LENGTHS, "month"], "time grain") == "month":
         return day_start(F.trunc(utc_date(time), "month"))
-    lengths = {"minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
-    if grain not in lengths:
-        raise ValueError(f"Unknown time grain {grain!r}; choose from {', '.join([*lengths, 'month'])}")
     origin = _FIRST_MONDAY if grain == "week" else 0
-    return F.timestamp_micros(_floor(F.unix_micros(column(time)), lengths[grain], origin))
+    return F.timestamp_micros(_floor(F.unix_micros(column(time)), _GRAIN_LENGTHS[grain], origin))
+
+
+def buckets_later(time: str | Column, grain: str, count: Column) -> Column:
+    """The start of the bucket that comes ``count`` buckets after the one that holds ``time``."""
+    start = bucket_start(time, grain)
+    if grain == "month":
+        return day_start(F.add_months(utc_date(start), count))
+    return F.timestamp_micros(F.unix_micros(start) + count.cast("long") * _GRAIN_LENGTHS[grain])
 
 
 def add_hours(time: str | Column, hours: int | Column) -> Column:
@@ -63,6 +81,7 @@ def hours_between(earlier: Column, later: Column) -> Column:
 
 
 def _clock_text(time: str | Column, separator: str, parts: int) -> Column:
+    """The UTC date followed by the first ``parts`` of hour, minute, second and millisecond."""
     micros = F.pmod(F.unix_micros(column(time)), F.lit(DAY))
     pieces = [utc_date(time).cast("string")]
     layout = [(separator, HOUR, 24, 2), (":", MINUTE, 60, 2), (":", SECOND, 60, 2), (".", 1000, 1000, 3)]

@@ -6,10 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import quoted
-
-
-def _number(value: float) -> str:
-    return f"({float(value)!r}D)"
+from sensorloom.functions.numeric import sql_double
 
 
 def _sum(terms: Sequence[str]) -> str:
@@ -21,18 +18,24 @@ def _sum(terms: Sequence[str]) -> str:
 
 
 def weighted_sum(vector: str, weights: Sequence[float], constant: float = 0.0) -> Column:
-    terms = [f"{quoted(vector)}[{i}] * {_number(weight)}" for i, weight in enumerate(weights)]
-    return F.expr(_sum([*terms, _number(constant)]))
+    """The dot product with ``weights``, plus a constant."""
+    terms = [f"{quoted(vector)}[{i}] * {sql_double(weight)}" for i, weight in enumerate(weights)]
+    return F.expr(_sum([*terms, sql_double(constant)]))
 
 
 def squared_distance(vector: str, centre: Sequence[float], weights: Sequence[float] | None = None) -> Column:
     """The sum of squared differences from ``centre``, each times its weight if weights are given."""
-    terms = [f"pow({quoted(vector)}[{i}] - {_number(value)}, 2)" for i, value in enumerate(centre)]
+    terms = [f"pow({quoted(vector)}[{i}] - {sql_double(value)}, 2)" for i, value in enumerate(centre)]
     if weights is not None:
-        terms = [f"{term} * {_number(weight)}" for term, weight in zip(terms, weights)]
+        terms = [f"{term} * {sql_double(weight)}" for term, weight in zip(terms, weights)]
     return F.expr(_sum(terms))
 
 
+def grid_cell(vector: str, width: int, side: float) -> Column:
+    """The coordinates of the cube with the given ``side`` that holds a vector of ``width`` entries."""
+    return F.array(*[F.expr(f"floor({quoted(vector)}[{axis}] / {sql_double(side)})") for axis in range(width)])
+
+
 def position_of_largest(values: str | Column) -> Column:
     """From 0; the first on a tie."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

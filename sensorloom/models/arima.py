@@ -19,6 +19,7 @@ from sensorloom.models.seasonal import bucket_means
 from sensorloom.operators.partitioning import lookup
 from sensorloom.persistence import persistent
 from sensorloom.preparation import SERIES, TIME
+from sensorloom.preparation.prepared import Examples
 from sensorloom.storage import materialize
 
 # Partial correlations stay inside this bound, which keeps every fit stationary and invertible.
@@ -77,6 +78,7 @@ def _last(values: np.ndarray, count: int, padding: float) -> np.ndarray:
 
 
 def _forecast(fit: pa.Table, wanted: pa.Table) -> pa.Table:
+    """Run one series' recurrence forward, one step per wanted bucket, with future shocks of zero."""
     wanted = wanted.sort_by("_bucket")
     forecasts = np.empty(wanted.num_rows)
     if wanted.num_rows:
@@ -112,7 +114,10 @@ class Arima(Model):
 
 
 def arima(
-    rows: DataFrame, order: Sequence[int] = (1, 1, 1), seasonal_order: Sequence[int] | None = None, grain: str = "hour"
+    examples: Examples,
+    order: Sequence[int] = (1, 1, 1),
+    seasonal_order: Sequence[int] | None = None,
+    grain: str = "hour",
 ) -> Arima:
     """``order`` is (p, d, q) and ``seasonal_order`` is (P, D, Q, period)."""
     (p, d, q), (seasonal_p, seasonal_d, seasonal_q, period) = order, seasonal_order or (0, 0, 0, 1)
@@ -136,5 +141,5 @@ def arima(
         return pa.table({SERIES: [key[0]], "end": [series["bucket"][-1]], **state})
 
     lists = ", ".join(f"{name} array<double>" for name in ("ar", "ma", "carry", "history", "shocks"))
-    fits = bucket_means(rows, grain).groupBy(SERIES).applyInArrow(fit, f"{SERIES} string, end bigint, {lists}")
+    fits = bucket_means(examples.rows, grain).groupBy(SERIES).applyInArrow(fit, f"{SERIES} string, end bigint, {lists}")
     return Arima(materialize(fits), grain)

@@ -1,26 +1,24 @@
 """What all models have in common."""
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.preparation import FEATURES, ROW_ID
+from sensorloom.operators.small_tables import collect_small
+from sensorloom.preparation import FEATURES, LABEL, ROW_ID
+from sensorloom.preparation.targets import MAX_CLASSES
 
 PREDICTION = "prediction"
 ANOMALY, NORMAL = -1, 1
 
-_LEAST_PARTITION_ROWS = 8192
-_MOST_PARTITION_ROWS = 2_000_000
-
 
 class Model(ABC):
     """A fitted model. Subclasses are ``@persistent`` dataclasses, so that they can be saved with a run."""
 
-    predicts_raw_labels = False
+    predicts_raw_labels: ClassVar[bool] = False
 
     @abstractmethod
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -35,33 +33,16 @@ def flag_above(score: Column, threshold: float) -> Column:
     return F.when(score > threshold, ANOMALY).otherwise(NORMAL)
 
 
-def feature_count(rows: DataFrame) -> int:
-    first = rows.select(F.size(FEATURES)).first()
-    if first is None:
-        raise ValueError("There are no rows to fit")
-    return first[0]
-
-
 def as_points(rows: DataFrame, *more: str | Column) -> DataFrame:
     """Prepared rows in the form that the neighbour and cluster operators take."""
     return rows.select(F.col(ROW_ID).alias("id"), F.col(FEATURES).alias("vector"), *more)
 
 
-@contextmanager
-def training_set(rows: DataFrame, *selected: str | Column) -> Iterator[DataFrame]:
-    """The selected columns, cached for many passes, in even partitions and an order that depends only on row ids.
-
-    Seeded algorithms therefore give the same model however the input files are laid out, also when a lost
-    partition has to be computed again.
-    """
-    size = rows.count()
-    if not size:
-        raise ValueError("There are no rows to fit")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(size / _LEAST_PARTITION_ROWS)), math.ceil(size / _MOST_PARTITION_ROWS))
-    shuffled = rows.repartition(partitions, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID), ROW_ID)
-    cached = shuffled.select(*selected).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+def class_label(label: Column, n_classes: int) -> Column:
+    """``LABEL`` with its number of classes attached, which saves Spark ML the pass that would find it out."""
+    return label.cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}})
+
+
+def seen_classes(labelled: DataFrame) -> list[float]:
+    """The labels that occur in the rows, in ascending order."""
+    return sorted(label for (label,) in collect_small(labelled.select(LABEL).distinct(), MAX_CLASSES, "classes"))

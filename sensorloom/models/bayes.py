@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.vectors import position_of_largest, squared_distance
-from sensorloom.models.base import PREDICTION, Model, feature_count
-from sensorloom.operators.partitioning import collect_small
+from sensorloom.models.base import PREDICTION, Model
+from sensorloom.operators.small_tables import collect_small
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES, LABEL
+from sensorloom.preparation.prepared import Examples
 from sensorloom.preparation.targets import MAX_CLASSES
 
 
@@ -35,10 +36,12 @@ class NaiveBayes(Model):
         return scored.withColumns({PREDICTION: winner, "log_joint": F.array_max("_joints")}).drop("_joints")
 
 
-def naive_bayes(rows: DataFrame, var_smoothing: float = 1e-9) -> NaiveBayes:
+def naive_bayes(examples: Examples, var_smoothing: float = 1e-9) -> NaiveBayes:
     """Every variance is raised by ``var_smoothing`` times the largest variance of any feature over all rows."""
-    values = [F.col(FEATURES)[i] for i in range(feature_count(rows))]
-    per_class = rows.groupBy(LABEL).agg(F.count("*"), F.array(*map(F.avg, values)), F.array(*map(F.var_pop, values)))
+    examples.require_rows()
+    values = [F.expr(f"{FEATURES}[{axis}]") for axis in range(examples.width)]
+    statistics = F.count("*"), F.array(*map(F.avg, values)), F.array(*map(F.var_pop, values))
+    per_class = examples.rows.groupBy(LABEL).agg(*statistics)
     classes, sizes, means, variances = map(np.array, zip(*sorted(collect_small(per_class, MAX_CLASSES, "classes"))))
     priors = sizes / sizes.sum()
     overall = priors @ (variances + (means - priors @ means) ** 2)

@@ -9,11 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.models.base import PREDICTION, Model, feature_count, training_set
+from sensorloom.functions.vectors import grid_cell
+from sensorloom.models.base import PREDICTION, Model
 from sensorloom.operators.matrices import map_vectors, sum_over_batches
 from sensorloom.operators.partitioning import lookup
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES, ROW_ID
+from sensorloom.preparation.prepared import Examples
 from sensorloom.storage import materialize
 
 
@@ -53,20 +55,29 @@ def _cluster_sums(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.
     return sums[:, 0], sums[:, 1:]
 
 
-def best_centres(examples: DataFrame, n_clusters: int, n_init: int, max_iter: int, tol: float, seed: int) -> np.ndarray:
+def best_centres(
+    points: DataFrame, n_clusters: int, max_iter: int, tol: float, seed: int, n_init: int = 1
+) -> np.ndarray:
     """The cheapest of ``n_init`` k-means fits. Rows count as often as a ``size`` column says, if there is one."""
-    vectors = examples.withColumn(FEATURES, array_to_vector(FEATURES))
+    vectors = points.withColumn(FEATURES, array_to_vector(FEATURES))
     estimator = KMeans(featuresCol=FEATURES, k=n_clusters, maxIter=max_iter, tol=math.sqrt(tol))
-    if "size" in examples.columns:
+    if "size" in points.columns:
         estimator.setWeightCol("size")
-    fits = [estimator.setSeed(seed + attempt).fit(vectors) for attempt in range(1 if n_init == "auto" else n_init)]
+    fits = [estimator.setSeed(seed + attempt).fit(vectors) for attempt in range(n_init)]
     return np.array(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters())
 
 
-def kmeans(rows: DataFrame, n_clusters=8, n_init=1, max_iter=300, tol=1e-4, seed=42) -> Centres:
-    """Stops when no centre moves by a squared distance above ``tol``."""
-    with training_set(rows, FEATURES) as examples:
-        return Centres(best_centres(examples, n_clusters, n_init, max_iter, tol, seed))
+def kmeans(
+    examples: Examples,
+    n_clusters: int = 8,
+    n_init: int | str = "auto",
+    max_iter: int = 300,
+    tol: float = 1e-4,
+    seed: int = 42,
+) -> Centres:
+    """Stops when no centre moves by a squared distance above ``tol``. 'auto' starts once."""
+    with examples.cached(FEATURES) as points:
+        return Centres(best_centres(points, n_clusters, max_iter, tol, seed, 1 if n_init == "auto" else n_init))
 
 
 def _ward_levels(sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -101,48 +112,48 @@ class Hierarchy(Model):
         return placed.withColumn(PREDICTION, self.cut(self.n_clusters))
 
 
-def hierarchical(rows: DataFrame, n_clusters=2, n_twigs=48, max_iter=10, seed=42) -> Hierarchy:
+def hierarchical(
+    examples: Examples, n_clusters: int = 2, n_twigs: int = 48, max_iter: int = 10, seed: int = 42
+) -> Hierarchy:
     """Ward's method, started from ``n_twigs`` small k-means clusters instead of single rows, which needs all pairs."""
-    with training_set(rows, FEATURES) as examples:
-        twigs = best_centres(examples, max(n_twigs, n_clusters), 1, max_iter, 1e-4, seed)
-        sizes, sums = _cluster_sums(examples, twigs)
+    with examples.cached(FEATURES) as points:
+        twigs = best_centres(points, max(n_twigs, n_clusters), max_iter, tol=1e-4, seed=seed)
+        sizes, sums = _cluster_sums(points, twigs)
     used = sizes > 0
     return Hierarchy(Centres(twigs[used]), _ward_levels(sizes[used], sums[used] / sizes[used, None]), n_clusters)
 
 
-def _grid_cell(side: float) -> Column:
-    return F.transform(FEATURES, lambda value: F.floor(value / side))
-
-
 @persistent
 @dataclass(frozen=True)
 class SummaryClusters(Model):
-    """Gives each row its ``subcluster`` and ``subcluster_size``; a row outside all of them takes its nearest centre."""
+    """Also gives each row's ``subcluster`` and ``subcluster_size``.
+
+    A row takes the cluster of its subcluster's mean, or, if it lies outside all subclusters, of its own position.
+    """
 
     side: float
     subclusters: DataFrame
     centres: Centres
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        placed = lookup(rows.withColumn("_cell", _grid_cell(self.side)), self.subclusters, ["_cell"])
+        celled = rows.withColumn("_cell", grid_cell(FEATURES, self.centres.centres.shape[1], self.side))
+        placed = lookup(celled.drop("subcluster", "subcluster_size"), self.subclusters, ["_cell"])
         standing_in = placed.withColumns({"_own": F.col(FEATURES), FEATURES: F.coalesce("_mean", FEATURES)})
         assigned = self.centres.predict(standing_in).withColumn(FEATURES, F.col("_own"))
         return assigned.drop("_cell", "_mean", "_own", "distance")
 
 
-def summary_clusters(rows: DataFrame, n_clusters=3, threshold=0.5, n_init=1, seed=42) -> SummaryClusters:
+def summary_clusters(
+    examples: Examples, n_clusters: int = 3, threshold: float = 0.5, seed: int = 42
+) -> SummaryClusters:
     """Compress rows into subclusters with a radius of at most ``threshold``, then run weighted k-means on those.
 
     Subclusters are the cells of a grid whose half diagonal is the threshold, so one aggregate finds them.
     """
-    width = feature_count(rows)
-    side = 2 * threshold / math.sqrt(width)
-    mean = F.array(*[F.avg(F.col(FEATURES)[i]) for i in range(width)])
-    cells = materialize(
-        rows.groupBy(_grid_cell(side).alias("_cell")).agg(
-            F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("size"), mean.alias(FEATURES)
-        )
-    )
-    with training_set(cells, FEATURES, "size") as examples:
-        centres = Centres(best_centres(examples, n_clusters, n_init, 100, 1e-4, seed))
+    side = 2 * threshold / math.sqrt(examples.width)
+    mean = F.array(*[F.expr(f"avg({FEATURES}[{axis}])") for axis in range(examples.width)])
+    per_cell = examples.rows.groupBy(grid_cell(FEATURES, examples.width, side).alias("_cell"))
+    cells = materialize(per_cell.agg(F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("size"), mean.alias(FEATURES)))
+    with Examples(cells, cells.count(), examples.width).cached(FEATURES, "size") as summaries:
+        centres = Centres(best_centres(summaries, n_clusters, max_iter=100, tol=1e-4, seed=seed))
     return SummaryClusters(side, cells.toDF("_cell", "subcluster", "subcluster_size", "_mean"), centres)

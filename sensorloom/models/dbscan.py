@@ -11,13 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.models.base import PREDICTION, Model, as_points, feature_count
+from sensorloom.functions.numeric import sql_double
+from sensorloom.functions.vectors import grid_cell
+from sensorloom.models.base import PREDICTION, Model, as_points
 from sensorloom.models.neighbours import as_queries, with_answers
 from sensorloom.operators.components import connected_components
 from sensorloom.operators.neighbours import nearest, within
 from sensorloom.operators.ordering import INDEX, with_index
 from sensorloom.operators.partitioning import lookup
 from sensorloom.persistence import persistent
+from sensorloom.preparation.prepared import Examples
 from sensorloom.storage import materialize
 
 NOISE = -1
@@ -28,6 +31,7 @@ def _length(differences: list[str]) -> str:
 
 
 def _box_gap(low: str, high: str, other_low: str, other_high: str, width: int) -> Column:
+    """The distance between two boxes, each given by the columns with its lowest and highest corner."""
     gaps = [f"greatest({other_low}[{i}] - {high}[{i}], {low}[{i}] - {other_high}[{i}], 0D)" for i in range(width)]
     return F.expr(_length(gaps))
 
@@ -52,7 +56,7 @@ def _nearby_cells(cells: DataFrame, radius: float, width: int) -> DataFrame:
         cells.select(F.col("id").alias("neighbour_id"), F.struct("*").alias("b")), "neighbour_id"
     )
     apart = _length([f"p[{i}] - q[{i}]" for i in range(width)])
-    linked = F.expr(f"exists(a.outposts, p -> exists(b.outposts, q -> {apart} <= {radius!r}D))")
+    linked = F.expr(f"exists(a.outposts, p -> exists(b.outposts, q -> {apart} <= {sql_double(radius)}))")
     close = described.where(_box_gap("a.low", "a.high", "b.low", "b.high", width) <= radius)
     return close.select(*[F.col(name).dropFields("outposts").alias(name) for name in "ab"], linked.alias("linked"))
 
@@ -94,7 +98,7 @@ def _number_clusters(cells: DataFrame, components: DataFrame) -> DataFrame:
     grouped = cells.join(components.withColumnRenamed("node", "id"), "id", "left")
     grouped = grouped.select("cell", "id", F.coalesce("component", "id").alias("component"))
     numbers = with_index(grouped.groupBy("component").agg(F.min("id").alias("first")), ["first"])
-    return materialize(lookup(grouped, numbers, ["component"]).select("cell", F.col(INDEX).cast("int").alias("cluster")))
+    return materialize(lookup(grouped, numbers, ["component"]).selectExpr("cell", f"int({INDEX}) AS cluster"))
 
 
 def density_clusters(points: DataFrame, width: int, radius: float, min_points: int) -> DataFrame:
@@ -104,7 +108,7 @@ def density_clusters(points: DataFrame, width: int, radius: float, min_points: i
     the core points within its reach, and noise is -1.
     """
     side = radius / math.sqrt(width) * (1 - 1e-9)
-    placed = points.withColumn("cell", F.transform("vector", lambda value: F.floor(value / side)))
+    placed = points.withColumn("cell", grid_cell("vector", width, side))
     sparse_cells = materialize(placed.groupBy("cell").count().where(F.col("count") < min_points))
     sparse = lookup(placed, sparse_cells, ["cell"], "left_semi")
     # A point that is not core has fewer than min_points neighbours, so this lists all of them.
@@ -140,7 +144,8 @@ class DensityClusters(Model):
         return with_answers(numbered, answers).withColumn(PREDICTION, F.coalesce(PREDICTION, F.lit(NOISE)))
 
 
-def dbscan(rows: DataFrame, eps: float = 0.5, min_samples: int = 5) -> DensityClusters:
-    points = with_index(as_points(rows), ["id"]).select(F.col(INDEX).alias("id"), "vector")
-    core = density_clusters(points, feature_count(rows), float(eps), min_samples).where("point_role = 'core'")
+def dbscan(examples: Examples, eps: float = 0.5, min_samples: int = 5) -> DensityClusters:
+    """A row with at least ``min_samples`` rows within ``eps``, itself included, is a core point."""
+    points = with_index(as_points(examples.rows), ["id"]).select(F.col(INDEX).alias("id"), "vector")
+    core = density_clusters(points, examples.width, float(eps), min_samples).where("point_role = 'core'")
     return DensityClusters(materialize(core.select("id", "vector", F.col("cluster").alias("payload"))), eps)

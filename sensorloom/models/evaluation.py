@@ -9,27 +9,46 @@ from sensorloom.functions.columns import column
 from sensorloom.models.base import ANOMALY, PREDICTION, as_points
 from sensorloom.models.predictor import Predictor
 from sensorloom.operators.cluster_quality import estimate_silhouette, separation
-from sensorloom.operators.metrics import class_scores, overall_scores, regression_errors
-from sensorloom.operators.partitioning import collect_small
+from sensorloom.operators.metrics import classification_report, regression_errors
+from sensorloom.operators.small_tables import collect_small
 from sensorloom.preparation.targets import MAX_CLASSES
-from sensorloom.storage import materialize
 
 log = logging.getLogger(__name__)
 
+# Separation scores compare every cluster with every other, so a run with more clusters goes without them.
+MAX_SCORED_CLUSTERS = 1000
+
 Metrics = dict[str, float | None]
 
 
+def evaluate(predictor: Predictor, scored: DataFrame) -> Metrics:
+    """Metrics of predicted test rows. Several horizons each have their own, and the plain names hold their means."""
+    if predictor.task in ("clustering", "anomaly_detection"):
+        return _grouping(scored, predictor.task, len(predictor.preparation.encoder.names))
+    if predictor.targets[0] is None:
+        return {}
+    measure = _classification if predictor.task == "classification" else _regression
+    per_target = [measure(scored, target.name, output) for target, output in zip(predictor.targets, predictor.outputs)]
+    if len(per_target) == 1:
+        return per_target[0]
+    metrics = {}
+    for name in per_target[0]:
+        values = [scores[name] for scores in per_target]
+        metrics[name] = None if None in values else sum(values) / len(values)
+        metrics |= {f"{name}_{horizon}": value for horizon, value in zip(predictor.horizons, values)}
+    return metrics
+
+
 def _classification(rows: DataFrame, truth: str, predicted: str) -> Metrics:
-    per_class = materialize(class_scores(rows, truth, column(predicted).try_cast(rows.schema[truth].dataType)))
-    counts = dict(collect_small(per_class.select("class_label", "n_predicted"), 2 * MAX_CLASSES, "classes"))
-    log.info("Test rows per predicted label: %s", counts)
-    overall = overall_scores(per_class).first()
+    report = classification_report(rows, truth, column(predicted).try_cast(rows.schema[truth].dataType))
+    classes = collect_small(report, 2 * MAX_CLASSES, "classes")
+    log.info("Test rows per predicted label: %s", {row.class_label: row.n_predicted for row in classes})
     return {
-        "n_correct": overall.n_right or 0,
-        "test_accuracy": overall.accuracy,
-        "test_precision_weighted": overall.weighted_precision,
-        "test_recall_weighted": overall.weighted_recall,
-        "test_f1_weighted": overall.weighted_f1,
+        "n_correct": sum(row.n_correct for row in classes),
+        "test_accuracy": classes[0].accuracy,
+        "test_precision_weighted": classes[0].weighted_precision,
+        "test_recall_weighted": classes[0].weighted_recall,
+        "test_f1_weighted": classes[0].weighted_f1,
     }
 
 
@@ -39,33 +58,22 @@ def _regression(rows: DataFrame, truth: str, predicted: str) -> Metrics:
 
 
 def _grouping(rows: DataFrame, task: str, width: int) -> Metrics:
-    points = as_points(rows, F.col(PREDICTION).alias("cluster"))
-    scores = separation(points, width)
-    outside = rows.where(F.col(PREDICTION) == ANOMALY).count()
+    """Counts and separation scores. The label -1 marks an anomaly, or noise, which is no cluster."""
+    is_outside = F.col(PREDICTION) == ANOMALY
+    n_rows, n_labels, n_outside = rows.agg(F.count("*"), F.count_distinct(PREDICTION), F.count_if(is_outside)).first()
     if task == "anomaly_detection":
-        counts = {"n_anomalous": outside, "n_normal": scores.n_points - outside}
+        counts = {"n_anomalous": n_outside, "n_normal": n_rows - n_outside}
     else:
-        counts = {"n_clusters": scores.n_clusters - bool(outside)}
+        counts = {"n_clusters": n_labels - bool(n_outside)}
+    if not 1 < n_labels <= MAX_SCORED_CLUSTERS:
+        log.warning("The test rows fall into %d groups, so their separation is not scored", n_labels)
+        return counts
+
+    points = as_points(rows, F.col(PREDICTION).alias("cluster"))
+    scores = separation(points, width)
     return {
         **counts,
-        "silhouette_score": estimate_silhouette(points) if scores.n_clusters > 1 else None,
+        "silhouette_score": estimate_silhouette(points),
         "davies_bouldin_score": scores.davies_bouldin,
         "calinski_harabasz_score": scores.calinski_harabasz,
     }
-
-
-def evaluate(predictor: Predictor, scored: DataFrame) -> Metrics:
-    """Metrics of predicted test rows. With several horizons, each has its own, and the plain names hold their means."""
-    if predictor.task in ("clustering", "anomaly_detection"):
-        return _grouping(scored, predictor.task, len(predictor.preparation.encoder.names))
-    if predictor.targets[0] is None:
-        return {}
-    measure = _classification if predictor.task == "classification" else _regression
-    found = [measure(scored, target.name, output) for target, output in zip(predictor.targets, predictor.outputs)]
-    metrics = {}
-    for name in found[0]:
-        values = [scores[name] for scores in found]
-        metrics[name] = None if None in values else sum(values) / len(values)
-        if len(found) > 1:
-            metrics |= {f"{name}_{horizon}": value for horizon, value in zip(predictor.horizons, values)}
-    return metrics

@@ -1,19 +1,20 @@
-"""Least squares, with or without penalties. One pass gathers the moments; the fit itself needs no more data."""
+"""Linear regression. Least squares, with or without penalties, is solved from the moments that one pass gathers."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.vectors import weighted_sum
 from sensorloom.models.base import PREDICTION, Model
-from sensorloom.operators.matrices import Moments, moments
+from sensorloom.operators.matrices import SINGULAR_BELOW, Moments, moments
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES, LABEL
-
-# Directions with less than this share of the largest variance are rounding noise.
-SINGULAR_BELOW = 1e-12
+from sensorloom.preparation.prepared import Examples
 
 _MAX_SWEEPS = 100_000
 
@@ -21,6 +22,8 @@ _MAX_SWEEPS = 100_000
 @persistent
 @dataclass(frozen=True)
 class LinearModel(Model):
+    """A weighted sum of the features plus a constant."""
+
     weights: np.ndarray
     intercept: float
 
@@ -38,8 +41,8 @@ class NormalEquations:
     moments: Moments
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "NormalEquations":
-        return cls(moments(rows, F.concat(FEATURES, F.array(LABEL))))
+    def of(cls, examples: Examples) -> Self:
+        return cls(moments(examples.rows, F.concat(FEATURES, F.array(LABEL))))
 
     def ridge(self, alpha: float = 1.0) -> LinearModel:
         """Minimizes the summed squared error plus ``alpha`` times the summed squared weights."""
@@ -49,7 +52,7 @@ class NormalEquations:
         return self.solve(alpha * l1_ratio, alpha * (1 - l1_ratio))
 
     def solve(self, l1: float = 0.0, l2: float = 0.0) -> LinearModel:
-        """Minimizes half the mean squared error + l1 * sum(|w|) + l2 / 2 * sum(w^2), with the smallest such weights."""
+        """The smallest weights that minimize half the mean squared error + l1 * sum(|w|) + l2 / 2 * sum(w^2)."""
         mean, covariance = self.moments.mean, self.moments.covariance
         gram, wanted = covariance[:-1, :-1] + l2 * np.eye(len(mean) - 1), covariance[:-1, -1]
         weights = _descend(gram, wanted, l1) if l1 else np.linalg.pinv(gram, SINGULAR_BELOW, hermitian=True) @ wanted
@@ -69,17 +72,25 @@ def _descend(gram: np.ndarray, wanted: np.ndarray, l1: float) -> np.ndarray:
     raise RuntimeError("The penalized fit did not converge")
 
 
-def least_squares(rows: DataFrame) -> LinearModel:
-    return NormalEquations.of(rows).solve()
+def least_squares(examples: Examples) -> LinearModel:
+    return NormalEquations.of(examples).solve()
+
+
+def ridge(examples: Examples, alpha: float = 1.0) -> LinearModel:
+    return NormalEquations.of(examples).ridge(alpha)
 
 
-def ridge(rows: DataFrame, alpha: float = 1.0) -> LinearModel:
-    return NormalEquations.of(rows).ridge(alpha)
+def lasso(examples: Examples, alpha: float = 1.0) -> LinearModel:
+    return NormalEquations.of(examples).elastic_net(alpha, l1_ratio=1.0)
 
 
-def lasso(rows: DataFrame, alpha: float = 1.0) -> LinearModel:
-    return NormalEquations.of(rows).elastic_net(alpha, 1.0)
+def elastic_net(examples: Examples, alpha: float = 1.0, l1_ratio: float = 0.5) -> LinearModel:
+    return NormalEquations.of(examples).elastic_net(alpha, l1_ratio)
 
 
-def elastic_net(rows: DataFrame, alpha: float = 1.0, l1_ratio: float = 0.5) -> LinearModel:
-    return NormalEquations.of(rows).elastic_net(alpha, l1_ratio)
+def robust_linear(examples: Examples, transition: float = 1.35, max_iter: int = 100, tol: float = 1e-5) -> LinearModel:
+    """A linear model under Huber's loss, which grows linearly beyond ``transition`` times the errors' own scale."""
+    solver = LinearRegression(labelCol=LABEL, loss="huber", epsilon=transition, maxIter=max_iter, tol=tol)
+    with examples.cached(array_to_vector(FEATURES).alias("features"), LABEL) as vectors:
+        fitted = solver.fit(vectors)
+    return LinearModel(fitted.coefficients.toArray(), fitted.intercept)

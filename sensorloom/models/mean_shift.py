@@ -4,47 +4,60 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.models.base import training_set
 from sensorloom.models.clustering import Centres
 from sensorloom.operators.matrices import squared_distances, sum_over_batches
-from sensorloom.operators.partitioning import collect_small
+from sensorloom.operators.small_tables import collect_small
 from sensorloom.preparation import FEATURES
+from sensorloom.preparation.prepared import Examples
 
 MAX_SEEDS = 200_000
 
 
-def _window_sums(examples: DataFrame, positions: np.ndarray, bandwidth: float) -> np.ndarray:
+def mean_shift(examples: Examples, bandwidth: float = 1.0, max_iter: int = 300) -> Centres:
+    """Seeds on a grid of the bandwidth climb to the mean of the points around them; one pass moves all of them."""
+    with examples.cached(FEATURES) as points:
+        ends = _climb(points, _seeds(points, bandwidth), bandwidth, max_iter)
+        support = _window_sums(points, ends, bandwidth)[:, 0]
+    if not support.any():
+        raise ValueError("No point lies within the bandwidth of any seed; raise the bandwidth")
+    return Centres(_distinct_modes(ends[support > 0], support[support > 0], bandwidth))
+
+
+def _seeds(points: DataFrame, bandwidth: float) -> np.ndarray:
+    """The grid positions nearest to some point. Their number grows with the data's extent, not with its size."""
+    grid = points.select(F.transform(FEATURES, lambda value: F.rint(value / bandwidth) * bandwidth + 0.0))
+    return np.array(sorted(seed for (seed,) in collect_small(grid.distinct(), MAX_SEEDS, "seeds; raise the bandwidth")))
+
+
+def _climb(points: DataFrame, seeds: np.ndarray, bandwidth: float, max_iter: int) -> np.ndarray:
+    positions, moving = seeds.copy(), np.arange(len(seeds))
+    for _ in range(max_iter):
+        sums = _window_sums(points, positions[moving], bandwidth)
+        counts, totals = sums[:, :1], sums[:, 1:]
+        means = np.where(counts > 0, totals / np.maximum(counts, 1), positions[moving])
+        steps = np.linalg.norm(means - positions[moving], axis=1)
+        positions[moving] = means
+        moving = moving[steps >= 1e-3 * bandwidth]
+        if not len(moving):
+            break
+    return positions
+
+
+def _window_sums(points: DataFrame, positions: np.ndarray, bandwidth: float) -> np.ndarray:
     """For each position, the number of points within the bandwidth followed by the sum of their coordinates."""
 
-    def add_up(points: np.ndarray) -> np.ndarray:
-        extended = np.column_stack([np.ones(len(points)), points])
+    def add_up(batch: np.ndarray) -> np.ndarray:
+        extended = np.column_stack([np.ones(len(batch)), batch])
         chunks = np.array_split(positions, len(positions) // 64 + 1)
-        return np.vstack([(squared_distances(chunk, points) <= bandwidth**2) @ extended for chunk in chunks])
+        return np.vstack([(squared_distances(chunk, batch) <= bandwidth**2) @ extended for chunk in chunks])
 
-    return sum_over_batches(examples, FEATURES, add_up).reshape(len(positions), -1)
+    return sum_over_batches(points, FEATURES, add_up).reshape(len(positions), -1)
 
 
-def mean_shift(rows: DataFrame, bandwidth: float = 1.0, max_iter: int = 300) -> Centres:
-    """Seeds on a grid of the bandwidth climb to the mean of the points around them; one pass moves all of them."""
-    with training_set(rows, FEATURES) as examples:
-        grid = examples.select(F.transform(FEATURES, lambda value: F.rint(value / bandwidth) * bandwidth + 0.0))
-        seeds = collect_small(grid.distinct(), MAX_SEEDS, "seeds; raise the bandwidth")
-        positions = np.array(sorted(seed for (seed,) in seeds))
-        moving = np.arange(len(positions))
-        for _ in range(max_iter):
-            sums = _window_sums(examples, positions[moving], bandwidth)
-            means = np.where(sums[:, :1] > 0, sums[:, 1:] / np.maximum(sums[:, :1], 1), positions[moving])
-            moved = np.linalg.norm(means - positions[moving], axis=1)
-            positions[moving] = means
-            moving = moving[moved >= 1e-3 * bandwidth]
-            if not len(moving):
-                break
-        support = _window_sums(examples, positions, bandwidth)[:, 0]
-
-    modes = np.empty((0, positions.shape[1]))
-    for place in np.argsort(-support, kind="stable"):
-        if support[place] and not (np.linalg.norm(modes - positions[place], axis=1) <= bandwidth).any():
-            modes = np.vstack([modes, positions[place]])
-    if not len(modes):
-        raise ValueError("No point lies within the bandwidth of any seed; raise the bandwidth")
-    return Centres(modes)
+def _distinct_modes(ends: np.ndarray, support: np.ndarray, bandwidth: float) -> np.ndarray:
+    """The end positions, best supported first, without those that lie within the bandwidth of an earlier one."""
+    modes = np.empty((0, ends.shape[1]))
+    for end in ends[np.argsort(-support, kind="stable")]:
+        if (np.linalg.norm(modes - end, axis=1) > bandwidth).all():
+            modes = np.vstack([modes, end])
+    return modes

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.vectors import position_of_largest
-from sensorloom.models.base import PREDICTION, Model, training_set
+from sensorloom.models.base import PREDICTION, Model
 from sensorloom.models.clustering import best_centres, nearest_centre
 from sensorloom.operators.matrices import map_vectors, sum_over_batches
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES
+from sensorloom.preparation.prepared import Examples
 
 
 @persistent
@@ -45,15 +46,17 @@ class GaussianMixture(Model):
         return scored.withColumns(answers).drop("_posterior")
 
 
-def _refit(examples: DataFrame, posterior: Callable, ridge: np.ndarray) -> tuple[GaussianMixture, float]:
+def _refit(
+    points: DataFrame, posterior: Callable[[np.ndarray], np.ndarray], ridge: np.ndarray
+) -> tuple[GaussianMixture, float]:
     """One pass: the mixture that best fits the given memberships, and the mean log density that came with them."""
 
-    def add_up(points: np.ndarray) -> np.ndarray:
-        density, *shares = posterior(points).T
-        extended = np.column_stack([np.ones(len(points)), points])
+    def add_up(batch: np.ndarray) -> np.ndarray:
+        density, *shares = posterior(batch).T
+        extended = np.column_stack([np.ones(len(batch)), batch])
         return np.append([(extended.T * share) @ extended for share in shares], density.sum())
 
-    sums = sum_over_batches(examples, FEATURES, add_up)
+    sums = sum_over_batches(points, FEATURES, add_up)
     products = sums[:-1].reshape(-1, len(ridge) + 1, len(ridge) + 1)
     sizes = products[:, 0, 0] + 1e-15
     means = products[:, 0, 1:] / sizes[:, None]
@@ -61,19 +64,26 @@ def _refit(examples: DataFrame, posterior: Callable, ridge: np.ndarray) -> tuple
     return GaussianMixture(sizes / sizes.sum(), means, spreads + ridge), sums[-1] / sizes.sum()
 
 
-def gaussian_mixture(rows: DataFrame, n_components=1, max_iter=100, tol=1e-3, reg_covar=1e-6, seed=42) -> Model:
+def gaussian_mixture(
+    examples: Examples,
+    n_components: int = 1,
+    max_iter: int = 100,
+    tol: float = 1e-3,
+    reg_covar: float = 1e-6,
+    seed: int = 42,
+) -> GaussianMixture:
     """Expectation-maximization. Starting from k-means, not from random rows, takes fewer passes to a better fit."""
+    ridge = reg_covar * np.eye(examples.width)
+    with examples.cached(FEATURES) as points:
+        centres = best_centres(points, max(n_components, 2), max_iter=20, tol=1e-3, seed=seed)[:n_components]
 
-    def hard_start(points: np.ndarray) -> np.ndarray:
-        nearest = nearest_centre(points, centres)[:, 0]
-        return np.column_stack([np.full(len(points), -np.inf), nearest[:, None] == np.arange(n_components)])
+        def hard_memberships(batch: np.ndarray) -> np.ndarray:
+            nearest = nearest_centre(batch, centres)[:, :1]
+            return np.column_stack([np.full(len(batch), -np.inf), nearest == np.arange(n_components)])
 
-    with training_set(rows, FEATURES) as examples:
-        centres = best_centres(examples, max(n_components, 2), 1, 20, 1e-3, seed)[:n_components]
-        ridge = reg_covar * np.eye(centres.shape[1])
-        mixture, previous = _refit(examples, hard_start, ridge)
+        mixture, previous = _refit(points, hard_memberships, ridge)
         for _ in range(max_iter):
-            mixture, likelihood = _refit(examples, mixture.posterior, ridge)
+            mixture, likelihood = _refit(points, mixture.posterior, ridge)
             if likelihood - previous < tol:
                 break
             previous = likelihood

@@ -11,6 +11,7 @@ from sensorloom.operators.neighbours import nearest
 from sensorloom.operators.partitioning import lookup
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES, LABEL
+from sensorloom.preparation.prepared import Examples
 from sensorloom.storage import materialize
 
 # A local outlier factor above this marks an anomaly unless a contamination is given.
@@ -49,6 +50,8 @@ class NeighbourVote(Model):
 @persistent
 @dataclass(frozen=True)
 class NeighbourMean(Model):
+    """The mean label of the nearest training rows."""
+
     points: DataFrame
     k: int
 
@@ -58,12 +61,12 @@ class NeighbourMean(Model):
         return with_answers(numbered, means)
 
 
-def knn_classifier(rows: DataFrame, n_neighbors: int = 5) -> NeighbourVote:
-    return NeighbourVote(as_points(rows, F.col(LABEL).alias("payload")), n_neighbors)
+def knn_classifier(examples: Examples, n_neighbors: int = 5) -> NeighbourVote:
+    return NeighbourVote(as_points(examples.rows, F.col(LABEL).alias("payload")), n_neighbors)
 
 
-def knn_regressor(rows: DataFrame, n_neighbors: int = 5) -> NeighbourMean:
-    return NeighbourMean(as_points(rows, F.col(LABEL).alias("payload")), n_neighbors)
+def knn_regressor(examples: Examples, n_neighbors: int = 5) -> NeighbourMean:
+    return NeighbourMean(as_points(examples.rows, F.col(LABEL).alias("payload")), n_neighbors)
 
 
 def _with_neighbour_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -71,6 +74,7 @@ def _with_neighbour_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _density() -> Column:
+    """Aggregate: 1 over a point's mean reach, where no neighbour counts as nearer than that one's own k-th is to it."""
     return 1 / (F.avg(F.greatest("distance", "k_distance")) + 1e-10)
 
 
@@ -94,13 +98,17 @@ class LocalOutlierFactor(Model):
         return with_answers(numbered, factors).withColumn(PREDICTION, flag_above(F.col("lof"), self.threshold))
 
 
-def local_outlier_factor(rows: DataFrame, n_neighbors: int = 20, contamination: float | str = "auto") -> Model:
-    points = materialize(as_points(rows).dropDuplicates(["id"]))
+def local_outlier_factor(
+    examples: Examples, n_neighbors: int = 20, contamination: float | str = "auto"
+) -> LocalOutlierFactor:
+    """Stores the density around every training row. New rows are compared with these, and are never neighbours."""
+    points = materialize(as_points(examples.rows).dropDuplicates(["id"]))
     pairs = materialize(nearest(points, points, n_neighbors, exclude_self=True))
     k_distance = F.max_by("distance", "rank").alias("k_distance")
-    reach = materialize(pairs.groupBy("id").agg(k_distance))
-    own = _with_neighbour_facts(pairs, reach).groupBy("id").agg(k_distance, _density().alias("density"))
-    densities, threshold = materialize(own), OUTLIER_FACTOR_ABOVE
+    reached = _with_neighbour_facts(pairs, materialize(pairs.groupBy("id").agg(k_distance)))
+    densities = materialize(reached.groupBy("id").agg(k_distance, _density().alias("density")))
+    threshold = OUTLIER_FACTOR_ABOVE
     if contamination != "auto":
-        threshold = upper_quantile(materialize(_factors(pairs, densities)), "lof", "id", contamination)
+        factors = materialize(_factors(pairs, densities).toDF("id", "score"))
+        threshold = upper_quantile(factors, factors.count(), contamination)
     return LocalOutlierFactor(points, densities, n_neighbors, threshold)

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.vectors import position_of_largest
-from sensorloom.models.base import PREDICTION, Model, feature_count, training_set
+from sensorloom.models.base import PREDICTION, Model, seen_classes
 from sensorloom.operators.matrices import map_vectors, sum_over_partitions
-from sensorloom.operators.partitioning import collect_small, spread
+from sensorloom.operators.partitioning import spread
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES, LABEL
-from sensorloom.preparation.targets import MAX_CLASSES
+from sensorloom.preparation.prepared import Examples
+from sensorloom.validation import one_of
 
+# An activation gives its output and the function that carries a slope back from that output to its input.
 Backward = Callable[[np.ndarray], np.ndarray]
 Layer = tuple[int, int, str]
 
@@ -56,7 +58,8 @@ def _memory_cell(sums: np.ndarray) -> tuple[np.ndarray, Backward]:
     return outlet * memory, backward
 
 
-ACTIVATIONS = {"linear": _linear, "relu": _rectified, "tanh": _tanh, "sigmoid": _sigmoid, "lstm": _memory_cell}
+DENSE_ACTIVATIONS = {"linear": _linear, "relu": _rectified, "tanh": _tanh, "sigmoid": _sigmoid}
+ACTIVATIONS = {**DENSE_ACTIVATIONS, "lstm": _memory_cell}
 
 
 def _softmax(sums: np.ndarray) -> np.ndarray:
@@ -82,7 +85,9 @@ class Network(Model):
         ends = np.cumsum([(inputs + 1) * sums for inputs, sums, _ in self.layers])
         return [part.reshape(-1, sums) for part, (_, sums, _) in zip(np.split(flat, ends), self.layers)]
 
-    def forward(self, matrices: Sequence[np.ndarray], points: np.ndarray, multiply=np.matmul) -> tuple:
+    def forward(
+        self, matrices: Sequence[np.ndarray], points: np.ndarray, multiply: Callable = np.matmul
+    ) -> tuple[np.ndarray, list]:
         """The outputs, and what the backward pass needs to know about each layer."""
         values, trace = points, []
         if self.layers[0][0] < points.shape[1]:
@@ -132,50 +137,69 @@ class Network(Model):
         return scored.withColumns(answers).drop("_output")
 
 
-def _train(
-    rows: DataFrame, layers: list[Layer], classes: Sequence[float], epochs: int, batch_size: int, rate: float, seed: int
-) -> Network:
-    random = np.random.default_rng(seed)
-    start = [
-        np.append(random.uniform(-1, 1, inputs * sums) * math.sqrt(6 / (inputs + sums)), np.zeros(sums))
-        for inputs, sums, _ in layers
-    ]
-    network = Network(layers, np.concatenate(start), classes)
-    with training_set(rows, F.concat(FEATURES, F.array(LABEL)).alias("example")) as examples:
+def _untrained(layers: Sequence[Layer], seed: int, classes: Sequence[float] = ()) -> Network:
+    """Glorot's uniform weights and biases of zero."""
+    random, parts = np.random.default_rng(seed), []
+    for inputs, sums, _ in layers:
+        parts += [random.uniform(-1, 1, inputs * sums) * math.sqrt(6 / (inputs + sums)), np.zeros(sums)]
+    return Network(layers, np.concatenate(parts), classes)
+
+
+def _train(network: Network, examples: Examples, epochs: int, batch_size: int, rate: float, seed: int) -> Network:
+    """The learning rate falls from epoch to epoch, so that the partitions' weights end up close together."""
+    with examples.cached(F.concat(FEATURES, F.array(LABEL)).alias("example")) as batches:
         for epoch in range(epochs):
             pace = {"batch_size": batch_size, "rate": rate * (1 - epoch / epochs), "seed": [seed, epoch]}
-            total = sum_over_partitions(examples, "example", partial(network.descend, **pace))
+            total = sum_over_partitions(batches, "example", partial(network.descend, **pace))
             network = replace(network, weights=total[:-1] / total[-1])
     return network
 
 
 def _dense_layers(inputs: int, hidden: Sequence[int], activation: str, outputs: int) -> list[Layer]:
-    if activation not in ACTIVATIONS or activation == "lstm":
-        raise ValueError(f"Unknown activation {activation!r}")
+    one_of(activation, DENSE_ACTIVATIONS, "activation")
     sizes = [inputs, *hidden]
     return [*[(before, after, activation) for before, after in zip(sizes, hidden)], (sizes[-1], outputs, "linear")]
 
 
-def dense_regressor(rows, layers=(64, 32), activation="relu", epochs=10, batch_size=32, learning_rate=0.005, seed=42):
-    stack = _dense_layers(feature_count(rows), layers, activation, 1)
-    return _train(rows, stack, (), epochs, batch_size, learning_rate, seed)
-
-
-def dense_classifier(rows, layers=(64, 32), activation="relu", epochs=10, batch_size=32, learning_rate=0.005, seed=42):
-    classes = sorted(label for (label,) in collect_small(rows.select(LABEL).distinct(), MAX_CLASSES, "classes"))
-    stack = _dense_layers(feature_count(rows), layers, activation, len(classes))
-    return _train(rows, stack, classes, epochs, batch_size, learning_rate, seed)
-
-
-def lstm_regressor(rows, units=50, epochs=10, batch_size=32, learning_rate=0.005, seed=42):
+def dense_network(
+    examples: Examples,
+    layers: Sequence[int] = (64, 32),
+    activation: str = "relu",
+    epochs: int = 10,
+    batch_size: int = 32,
+    learning_rate: float = 0.005,
+    seed: int = 42,
+) -> Network:
+    """Fully connected hidden ``layers``, then one output per class seen in training, or one for a number."""
+    classes = seen_classes(examples.rows) if examples.n_classes else []
+    stack = _dense_layers(examples.width, layers, activation, outputs=len(classes) or 1)
+    return _train(_untrained(stack, seed, classes), examples, epochs, batch_size, learning_rate, seed)
+
+
+def lstm_network(
+    examples: Examples,
+    units: int = 50,
+    epochs: int = 10,
+    batch_size: int = 32,
+    learning_rate: float = 0.005,
+    seed: int = 42,
+) -> Network:
     """Each row is a sequence of one step; give it history through lag features."""
-    stack = [(feature_count(rows), 3 * units, "lstm"), (units, 1, "linear")]
-    return _train(rows, stack, (), epochs, batch_size, learning_rate, seed)
-
-
-def convolutional_regressor(rows, filters=32, kernel_size=3, epochs=10, batch_size=32, learning_rate=0.005, seed=42):
+    stack = [(examples.width, 3 * units, "lstm"), (units, 1, "linear")]
+    return _train(_untrained(stack, seed), examples, epochs, batch_size, learning_rate, seed)
+
+
+def convolutional_network(
+    examples: Examples,
+    filters: int = 32,
+    kernel_size: int = 3,
+    epochs: int = 10,
+    batch_size: int = 32,
+    learning_rate: float = 0.005,
+    seed: int = 42,
+) -> Network:
     """Filters slide along neighbouring features, followed by a dense layer of 64 units."""
-    width = feature_count(rows)
-    kernel = min(kernel_size, width)
-    stack = [(kernel, filters, "relu"), *_dense_layers((width - kernel + 1) * filters, [64], "relu", 1)]
-    return _train(rows, stack, (), epochs, batch_size, learning_rate, seed)
+    kernel = min(kernel_size, examples.width)
+    n_filtered = (examples.width - kernel + 1) * filters
+    stack = [(kernel, filters, "relu"), *_dense_layers(n_filtered, [64], "relu", outputs=1)]
+    return _train(_untrained(stack, seed), examples, epochs, batch_size, learning_rate, seed)

@@ -4,46 +4,49 @@ import math
 from abc import abstractmethod
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from typing import Self
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.functions.hashing import uniform
 from sensorloom.models.base import PREDICTION, Model, flag_above
-from sensorloom.models.linear import SINGULAR_BELOW
 from sensorloom.operators.matrices import map_vectors, moments, to_lists, to_matrix
 from sensorloom.operators.ordering import first_per_group, key_at_rank
-from sensorloom.operators.partitioning import spread, uniform
+from sensorloom.operators.partitioning import spread
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES, ROW_ID
+from sensorloom.preparation.prepared import Examples
 from sensorloom.storage import materialize
 
 
-def upper_quantile(rows: DataFrame, score: str, row_id: str, share: float) -> float:
-    """The smallest score that at most ``share`` of the scores exceed, exactly."""
-    kept = 1 - Fraction(share).limit_denominator(1_000_000)
-    found = key_at_rank(rows, {"score": F.col(score)}, F.col(row_id), lambda size: max(math.ceil(size * kept) - 1, 0))
-    if found is None:
-        raise ValueError("There are no rows to fit")
-    return found[0]
+def upper_quantile(scores: DataFrame, size: int, share: float) -> float:
+    """Among ``size`` rows of ``id`` and ``score``, exactly the smallest score that at most ``share`` of them exceed."""
+    if not 0 <= share < 1:
+        raise ValueError(f"The contamination must be at least 0 and below 1, not {share}")
+    rank = math.ceil(size * (1 - Fraction(share).limit_denominator(1_000_000))) - 1
+    return key_at_rank(scores, ["score"], "id", rank, size)[0]
 
 
 class ThresholdModel(Model):
     threshold: float
 
+    is_costly: ClassVar[bool] = True
+
     @abstractmethod
     def score(self) -> Column:
         """Higher for stranger rows."""
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("score", self.score()).withColumn(PREDICTION, flag_above(F.col("score"), self.threshold))
+        scored = (spread(rows) if self.is_costly else rows).withColumn("score", self.score())
+        return scored.withColumn(PREDICTION, flag_above(F.col("score"), self.threshold))
 
-    def calibrated(self, rows: DataFrame, contamination: float) -> Self:
-        """The same model with the threshold that flags ``contamination`` of these rows."""
-        scores = materialize(rows.select(ROW_ID, self.score().alias("score")))
-        return replace(self, threshold=upper_quantile(scores, "score", ROW_ID, contamination))
+    def calibrated(self, examples: Examples, contamination: float) -> Self:
+        """The same model with the threshold that flags ``contamination`` of the examples."""
+        scores = materialize(self.predict(examples.rows).select(F.col(ROW_ID).alias("id"), "score"))
+        return replace(self, threshold=upper_quantile(scores, examples.size, contamination))
 
 
 @persistent
@@ -55,6 +58,8 @@ class EllipticBoundary(ThresholdModel):
     whitening: np.ndarray
     threshold: float = math.inf
 
+    is_costly = False
+
     def score(self) -> Column:
         mean, whitening = self.mean, np.ascontiguousarray(self.whitening)
 
@@ -64,38 +69,41 @@ class EllipticBoundary(ThresholdModel):
         return map_vectors(FEATURES, score_batch, "double")
 
 
-def elliptic_boundary(rows: DataFrame, contamination: float = 0.05) -> EllipticBoundary:
+def elliptic_boundary(examples: Examples, contamination: float = 0.05) -> EllipticBoundary:
     """An ellipse around the training rows. Directions in which they do not vary at all are ignored."""
-    fitted = moments(rows, FEATURES)
-    variances, axes = np.linalg.eigh(fitted.covariance)
-    kept = variances > SINGULAR_BELOW * variances.max()
-    return EllipticBoundary(fitted.mean, (axes[:, kept] / np.sqrt(variances[kept])).T).calibrated(rows, contamination)
+    fitted = moments(examples.rows, FEATURES)
+    variances, axes = fitted.principal_axes()
+    return EllipticBoundary(fitted.mean, axes / np.sqrt(variances)[:, None]).calibrated(examples, contamination)
 
 
 def _expected_depth(size: int) -> float:
     """The mean number of random cuts that it takes to isolate one of ``size`` points."""
-    return max(size - 1, 0) if size <= 2 else 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
+    if size <= 2:
+        return max(size - 1, 0)
+    return 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
 
 
 def _grow_isolation_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> dict[str, np.ndarray]:
     """A complete binary tree as arrays: node i has the children 2i + 1 and 2i + 2.
 
-    Below a node that is not cut, the cut stays infinite, so a point slides down the left edge to that node's depth.
+    Below a node that is not cut, the cuts stay infinite, so a point slides down the left edge to the leaf that
+    holds that node's path length.
     """
-    inner = 2**depth - 1
-    axis, cut, path = np.zeros(inner), np.full(inner, np.inf), np.zeros(inner + 1)
+    n_inner = 2**depth - 1
+    axis, cut, path = np.zeros(n_inner), np.full(n_inner, np.inf), np.zeros(n_inner + 1)
     pending = [(0, 0, points)]
     while pending:
         node, level, held = pending.pop()
         low, high = held.min(axis=0, initial=np.inf), held.max(axis=0, initial=-np.inf)
         varying = np.flatnonzero(low < high)
         if level == depth or not len(varying):
-            path[((node + 1) << (depth - level)) - 1 - inner] = level + _expected_depth(len(held))
+            leftmost_leaf = (node + 1) * 2 ** (depth - level) - 1
+            path[leftmost_leaf - n_inner] = level + _expected_depth(len(held))
             continue
         chosen = varying[random.integers(len(varying))]
         axis[node], cut[node] = chosen, random.uniform(low[chosen], high[chosen])
-        left = held[:, chosen] <= cut[node]
-        pending += [(2 * node + 1, level + 1, held[left]), (2 * node + 2, level + 1, held[~left])]
+        goes_left = held[:, chosen] <= cut[node]
+        pending += [(2 * node + 1, level + 1, held[goes_left]), (2 * node + 2, level + 1, held[~goes_left])]
     return {"axes": axis, "cuts": cut, "paths": path}
 
 
@@ -111,30 +119,43 @@ class IsolationForest(ThresholdModel):
     threshold: float = 0.5
 
     def score(self) -> Column:
-        axes, cuts, paths, usual = self.axes, self.cuts, self.paths, _expected_depth(self.sample_rows) or 1.0
+        trees, usual_path = list(zip(self.axes, self.cuts, self.paths)), _expected_depth(self.sample_rows) or 1.0
 
         def score_batch(points: np.ndarray) -> np.ndarray:
             flat, row_start = points.ravel(), np.arange(len(points)) * points.shape[1]
-            total = np.zeros(len(points))
-            for axis, cut, path in zip(axes, cuts, paths):
+            total_path = np.zeros(len(points))
+            for axis, cut, path in trees:
                 node = np.zeros(len(points), dtype=np.int64)
                 for _ in range(len(cut).bit_length()):
                     node = 2 * node + 1 + (flat.take(row_start + axis.take(node)) > cut.take(node))
-                total += path.take(node - len(cut))
-            return 2 ** (-total / len(paths) / usual)
+                total_path += path.take(node - len(cut))
+            return 2 ** (-total_path / len(trees) / usual_path)
 
         return map_vectors(FEATURES, score_batch, "double")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        return super().predict(spread(rows))
 
+def _tree_samples(examples: Examples, n_trees: int, sample_rows: int, seed: int) -> DataFrame:
+    """``sample_rows`` rows for each ``tree``, drawn by hashing row ids.
 
-def isolation_forest(rows: DataFrame, n_estimators=100, max_samples=256, contamination="auto", seed=42) -> Model:
-    """Trees are grown in parallel, each on its own ``max_samples`` rows, drawn by hashing row ids."""
-    size = rows.count()
-    if not size:
-        raise ValueError("There are no rows to fit")
-    sample_rows = min(size, 256 if max_samples == "auto" else max_samples)
+    A pool a little larger than all samples together is drawn first, so that only the pool is offered to every tree.
+    """
+    pool_rows = min(examples.size, (n_trees + 2) * sample_rows + 64)
+    pool = examples.rows.where(uniform(ROW_ID, seed=seed + 1) < pool_rows / examples.size)
+    offered = pool.select(ROW_ID, FEATURES, F.explode(F.sequence(F.lit(1), F.lit(n_trees))).alias("tree"))
+    draw, surely_enough = uniform(ROW_ID, "tree", seed=seed + 2), sample_rows + 8 * math.sqrt(sample_rows) + 16
+    return first_per_group(offered.where(draw < surely_enough / pool_rows), ["tree"], [draw], sample_rows, "place")
+
+
+def isolation_forest(
+    examples: Examples,
+    n_estimators: int = 100,
+    max_samples: int | str = "auto",
+    contamination: float | str = "auto",
+    seed: int = 42,
+) -> IsolationForest:
+    """Trees are grown in parallel, each on its own ``max_samples`` rows, by default 256."""
+    examples.require_rows()
+    sample_rows = min(examples.size, 256 if max_samples == "auto" else max_samples)
     depth = max(1, math.ceil(math.log2(sample_rows)))
 
     def grow(key: tuple, sample: pa.Table) -> pa.Table:
@@ -142,15 +163,9 @@ def isolation_forest(rows: DataFrame, n_estimators=100, max_samples=256, contami
         tree = _grow_isolation_tree(to_matrix(sample[FEATURES]), depth, random)
         return pa.table({"tree": [key[0]], **{name: to_lists(values[None, :]) for name, values in tree.items()}})
 
-    # A pool a little larger than all samples together is drawn first, so that the table is scanned only once.
-    pool_rows = min(size, (n_estimators + 2) * sample_rows)
-    pool = rows.where(uniform(F.col(ROW_ID), seed=seed + 1) < pool_rows / size)
-    offered = pool.select(ROW_ID, FEATURES, F.explode(F.sequence(F.lit(1), F.lit(n_estimators))).alias("tree"))
-    draw = uniform(F.col(ROW_ID), F.col("tree"), seed=seed + 2)
-    likely = offered.where(draw < (sample_rows + 8 * math.sqrt(sample_rows) + 16) / pool_rows)
-    samples = first_per_group(likely, ["tree"], [draw], sample_rows, "place")
+    samples = _tree_samples(examples, n_estimators, sample_rows, seed)
     schema = "tree int, axes array<double>, cuts array<double>, paths array<double>"
     trees = samples.groupBy("tree").applyInArrow(grow, schema).toArrow().sort_by("tree")
     axes, cuts, paths = (to_matrix(trees[name]) for name in ("axes", "cuts", "paths"))
     forest = IsolationForest(axes.astype(np.int64), cuts, paths, sample_rows)
-    return forest if contamination == "auto" else forest.calibrated(spread(rows), contamination)
+    return forest if contamination == "auto" else forest.calibrated(examples, contamination)

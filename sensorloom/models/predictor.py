@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import columns
 from sensorloom.models.base import PREDICTION, Model
-from sensorloom.models.registry import UNSUPERVISED_TASKS, choose_model
+from sensorloom.models.registry import UNSUPERVISED_TASKS, ModelChoice, choose_model
 from sensorloom.persistence import persistent
-from sensorloom.preparation.recipes import FittedPreparation, Prepared
+from sensorloom.preparation.prepared import FittedPreparation, Prepared
 from sensorloom.preparation.targets import ClassTarget, Target
+from sensorloom.session import side_by_side
 
 
 @persistent
@@ -36,7 +37,7 @@ class Predictor:
         return [f"{PREDICTION}_{horizon}" for horizon in self.horizons] or [PREDICTION]
 
     def predict(self, prepared_rows: DataFrame) -> DataFrame:
-        """Add the ``outputs``, and a single model's explaining columns unless the rows have columns of those names."""
+        """Add the ``outputs``, and a single model's explaining columns where the rows have none of those names."""
         kept = [name for name in prepared_rows.columns if name not in self.outputs]
         rows = prepared_rows.withColumn("_input", F.struct(*columns(kept)))
         for model, target, output in zip(self.models, self.targets, self.outputs):
@@ -61,19 +62,31 @@ class Predictor:
         return dict(sorted(means.items(), key=lambda item: (-item[1], item[0])))
 
 
-def train(prepared: Prepared, model: str, params: Mapping[str, Any] | None = None, task: str | None = None) -> Predictor:
+def train(
+    prepared: Prepared, model: str, params: Mapping[str, Any] | None = None, task: str | None = None
+) -> Predictor:
     """Fit the named model to the training rows. Without a ``task``, the prepared target decides it."""
-    targets = list(prepared.fitted.targets)
-    has_classes = any(isinstance(target, ClassTarget) for target in targets)
-    implied = "classification" if has_classes else "regression" if targets else "unsupervised"
-    choice = choose_model(task or implied, model, params)
+    choice = choose_model(task or _implied_task(prepared), model, params)
+    targets = _targets_for(choice, prepared)
+    models = side_by_side(prepared.rows.sparkSession, choice.fit, [prepared.examples(target) for target in targets])
+    return Predictor(prepared.fitted, choice.task, choice.name, models, targets)
+
+
+def _implied_task(prepared: Prepared) -> str:
+    if not prepared.fitted.targets:
+        return "unsupervised"
+    return "classification" if isinstance(prepared.fitted.targets[0], ClassTarget) else "regression"
+
+
+def _targets_for(choice: ModelChoice, prepared: Prepared) -> list[Target | None]:
+    """What the chosen model learns. A numeric target can be learned as classes, but not the other way about."""
+    targets, implied = list(prepared.fitted.targets), _implied_task(prepared)
     if choice.task in UNSUPERVISED_TASKS or (choice.name == "rules" and not targets):
-        targets = [None]
-    elif not targets:
+        return [None]
+    if not targets:
         raise ValueError(f"The task {choice.task} needs a target column, and the prepared rows have none")
-    elif has_classes and choice.task != "classification":
+    if implied == "classification" and choice.task != implied:
         raise ValueError(f"The task {choice.task} needs a numeric target, but {prepared.fitted.target} holds classes")
-    elif choice.task == "classification" and not has_classes:
-        targets = [ClassTarget.fit(prepared.rows, target.name, target.horizon) for target in targets]
-    models = [choice.fit(prepared.examples(target)) for target in targets]
-    return Predictor(prepared.fitted, choice.task, choice.name, models, targets)
+    if implied == "regression" and choice.task == "classification":
+        return [ClassTarget.fit(prepared.rows, target.name, target.horizon) for target in targets]
+    return targets

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from sensorloom.functions.columns import column
 from sensorloom.functions.text import words
 from sensorloom.functions.vectors import position_of_largest, weighted_sum
-from sensorloom.models.base import PREDICTION, Model, training_set
+from sensorloom.models.base import PREDICTION, Model
 from sensorloom.operators.matrices import moments
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES
+from sensorloom.preparation.prepared import Examples
 from sensorloom.session import shuffle_partitions
 from sensorloom.storage import materialize
 
@@ -36,8 +37,9 @@ class PrincipalComponents(Model):
         return rows.withColumn(PREDICTION, F.array(*projections))
 
 
-def pca(rows: DataFrame, n_components: int = 2) -> PrincipalComponents:
-    fitted = moments(rows, FEATURES)
+def pca(examples: Examples, n_components: int = 2) -> PrincipalComponents:
+    """One pass gathers the covariance matrix, whose size depends only on the number of features."""
+    fitted = moments(examples.rows, FEATURES)
     variances, axes = np.linalg.eigh(fitted.covariance)
     variances, axes = np.maximum(variances[::-1], 0.0), axes.T[::-1][:n_components]
     signs = np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])
@@ -64,12 +66,15 @@ def _fit_topics(counted: DataFrame, n_components: int, max_iter: int, batch_shar
     return Topics(LDA(featuresCol=_COUNTS, topicDistributionCol="_topics", seed=seed, **settings).fit(counted))
 
 
-def lda(rows: DataFrame, n_components=10, max_iter=10, batch_share=1.0, seed=42) -> Topics:
+def lda(
+    examples: Examples, n_components: int = 10, max_iter: int = 10, batch_share: float = 1.0, seed: int = 42
+) -> Topics:
     """Latent Dirichlet allocation over features that are counts, so they must be prepared without scaling."""
-    if not rows.where(F.array_min(FEATURES) < 0).isEmpty():
-        raise ValueError("Topic models need counts; prepare the features with scale_on: null")
-    with training_set(rows, array_to_vector(FEATURES).alias(_COUNTS)) as examples:
-        return _fit_topics(examples, n_components, max_iter, batch_share, seed)
+    with examples.cached(FEATURES) as counts:
+        if not counts.where(F.array_min(FEATURES) < 0).isEmpty():
+            raise ValueError("Topic models need counts; prepare the features with scale_on: null")
+        counted = counts.select(array_to_vector(FEATURES).alias(_COUNTS))
+        return _fit_topics(counted, n_components, max_iter, batch_share, seed)
 
 
 def text_topics(

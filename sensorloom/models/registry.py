@@ -6,17 +6,27 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
-
-from sensorloom.models import clustering, linear, neighbours, neural, outliers, reduction, spark_ml
-from sensorloom.models.arima import arima
+from sensorloom.models import (
+    arima,
+    bayes,
+    clustering,
+    dbscan,
+    kernels,
+    linear,
+    linear_classifiers,
+    mean_shift,
+    mixture,
+    neighbours,
+    neural,
+    outliers,
+    reduction,
+    rules,
+    seasonal,
+    trees,
+)
 from sensorloom.models.base import Model
-from sensorloom.models.bayes import naive_bayes
-from sensorloom.models.dbscan import dbscan
-from sensorloom.models.mean_shift import mean_shift
-from sensorloom.models.mixture import gaussian_mixture
-from sensorloom.models.rules import rule_classifier
-from sensorloom.models.seasonal import trend_season
+from sensorloom.preparation.prepared import Examples
+from sensorloom.validation import one_of
 
 log = logging.getLogger(__name__)
 
@@ -26,47 +36,56 @@ UNSUPERVISED_TASKS = ("clustering", "dimensionality_reduction", "anomaly_detecti
 
 _MODELS: dict[str, dict[str, Trainer]] = {
     "classification": {
-        "logistic": spark_ml.logistic,
-        "linear_svc": spark_ml.linear_svc,
-        "decision_tree": spark_ml.decision_tree_classifier,
-        "random_forest": spark_ml.random_forest_classifier,
-        "randomized_trees": spark_ml.randomized_trees_classifier,
-        "boosted_trees": spark_ml.boosted_trees_classifier,
-        "naive_bayes": naive_bayes,
+        "logistic": linear_classifiers.logistic,
+        "linear_svc": linear_classifiers.linear_svc,
+        "kernel_svc": kernels.kernel_svc,
+        "decision_tree": trees.decision_tree,
+        "random_forest": trees.random_forest,
+        "randomized_trees": trees.randomized_trees,
+        "boosted_trees": trees.boosted_trees,
+        "naive_bayes": bayes.naive_bayes,
         "knn": neighbours.knn_classifier,
-        "dense_network": neural.dense_classifier,
-        "rules": rule_classifier,
+        "dense_network": neural.dense_network,
+        "rules": rules.rule_classifier,
     },
     "regression": {
         "linear": linear.least_squares,
         "ridge": linear.ridge,
         "lasso": linear.lasso,
         "elastic_net": linear.elastic_net,
-        "robust_linear": spark_ml.robust_linear,
-        "decision_tree": spark_ml.decision_tree_regressor,
-        "random_forest": spark_ml.random_forest_regressor,
-        "boosted_trees": spark_ml.boosted_trees_regressor,
+        "robust_linear": linear.robust_linear,
+        "kernel_svr": kernels.kernel_svr,
+        "decision_tree": trees.decision_tree,
+        "random_forest": trees.random_forest,
+        "boosted_trees": trees.boosted_trees,
         "knn": neighbours.knn_regressor,
-        "dense_network": neural.dense_regressor,
+        "dense_network": neural.dense_network,
     },
     "deep_learning": {
-        "dense_network": neural.dense_regressor,
-        "lstm": neural.lstm_regressor,
-        "cnn": neural.convolutional_regressor,
+        "dense_network": neural.dense_network,
+        "lstm": neural.lstm_network,
+        "cnn": neural.convolutional_network,
+    },
+    "time_series": {
+        "trend_season": seasonal.trend_season,
+        "arima": arima.arima,
     },
-    "time_series": {"trend_season": trend_season, "arima": arima},
     "clustering": {
         "kmeans": clustering.kmeans,
         "hierarchical": clustering.hierarchical,
         "summary_clusters": clustering.summary_clusters,
-        "gaussian_mixture": gaussian_mixture,
-        "mean_shift": mean_shift,
-        "dbscan": dbscan,
+        "gaussian_mixture": mixture.gaussian_mixture,
+        "mean_shift": mean_shift.mean_shift,
+        "dbscan": dbscan.dbscan,
+    },
+    "dimensionality_reduction": {
+        "pca": reduction.pca,
+        "lda": reduction.lda,
     },
-    "dimensionality_reduction": {"pca": reduction.pca, "lda": reduction.lda},
     "anomaly_detection": {
         "isolation_forest": outliers.isolation_forest,
         "elliptic": outliers.elliptic_boundary,
+        "one_class_svm": kernels.one_class_svm,
         "local_outlier_factor": neighbours.local_outlier_factor,
     },
 }
@@ -74,6 +93,7 @@ _MODELS: dict[str, dict[str, Trainer]] = {
 # Customary class names of the same methods in single-machine libraries, so that existing settings keep working.
 SYNONYMS = {
     "logistic": ["LogisticRegression"],
+    "kernel_svc": ["SVC"],
     "decision_tree": ["DecisionTreeClassifier", "DecisionTreeRegressor"],
     "random_forest": ["RandomForestClassifier", "RandomForestRegressor"],
     "boosted_trees": ["GradientBoostingClassifier", "GradientBoostingRegressor"],
@@ -81,12 +101,12 @@ SYNONYMS = {
     "dense_network": ["MLPClassifier", "MLPRegressor", "DNN (MLP)"],
     "rules": ["SimpleRuleClassifier"],
     "linear": ["LinearRegression"],
+    "kernel_svr": ["SVR"],
     "arima": ["SARIMA"],
 }
 
 # Methods that are served by a different one with the same purpose. Choosing them logs a warning.
 STAND_INS = {
-    "linear_svc": ["SVC"],
     "randomized_trees": ["ExtraTreesClassifier"],
     "boosted_trees": [
         "XGBClassifier",
@@ -96,72 +116,84 @@ STAND_INS = {
         "CatBoostClassifier",
         "CatBoostRegressor",
     ],
-    "robust_linear": ["SVR"],
     "trend_season": ["Prophet"],
     "hierarchical": ["AgglomerativeClustering"],
     "summary_clusters": ["Birch"],
     "dbscan": ["OPTICS"],
-    "elliptic": ["OneClassSVM"],
 }
 
+# Customary parameter names, and what they mean for a model that has no parameter of that name.
 PARAMETER_SYNONYMS = {
     "random_state": "seed",
     "hidden_layer_sizes": "layers",
     "learning_rate_init": "learning_rate",
     "iterations": "n_estimators",
     "max_eps": "eps",
-    "nu": "contamination",
+    "contamination": "nu",
 }
 
 
-def _plain(name: str) -> str:
-    return "".join(filter(str.isalnum, str(name).lower()))
+@dataclass(frozen=True)
+class ModelChoice:
+    """A registered model under its own name, with the parameters that it accepts."""
 
+    task: str
+    name: str
+    params: Mapping[str, Any]
 
-def _task_name(task: str) -> str:
-    return str(task).strip().lower().replace(" ", "_")
+    def fit(self, examples: Examples) -> Model:
+        return _MODELS[self.task][self.name](examples, **self.params)
 
 
 def register_model(task: str, name: str, trainer: Trainer) -> None:
-    """Add a model of one's own. ``trainer`` takes the prepared training rows and keyword parameters."""
-    if _task_name(task) not in _MODELS:
-        raise ValueError(f"Unknown task {task!r}; choose from {', '.join(_MODELS)}")
-    _MODELS[_task_name(task)][name] = trainer
+    """Add a model of one's own. ``trainer`` takes the training ``Examples`` and keyword parameters."""
+    _MODELS[one_of(_task_name(task), _MODELS, "task")][name] = trainer
 
 
 def available_models() -> dict[str, list[str]]:
+    """The names of all models, by task."""
     return {task: list(models) for task, models in _MODELS.items()}
 
 
-@dataclass(frozen=True)
-class ModelChoice:
-    task: str
-    name: str
-    params: Mapping[str, Any]
-
-    def fit(self, rows: DataFrame) -> Model:
-        return _MODELS[self.task][self.name](rows, **self.params)
-
-
 def choose_model(task: str, name: str, params: Mapping[str, Any] | None = None) -> ModelChoice:
     """Look a model up. An unknown task or name is an error; parameters that the model lacks are ignored with a warning.
 
     The task 'unsupervised' stands for whichever of ``UNSUPERVISED_TASKS`` has the model.
     """
-    tasks = UNSUPERVISED_TASKS if _task_name(task) == "unsupervised" else (_task_name(task),)
-    if tasks[0] not in _MODELS:
-        raise ValueError(f"Unknown task {task!r}; choose from {', '.join(_MODELS)}")
-    offered = [(candidate, own) for candidate in tasks for own in _MODELS[candidate]]
-    for names in ({own: [own] for _, own in offered}, SYNONYMS, STAND_INS):
-        for candidate, own in offered:
-            if _plain(name) in map(_plain, names.get(own, ())):
-                if names is STAND_INS:
-                    log.warning("%s is served by %s, a different method with the same purpose", name, own)
-                return ModelChoice(candidate, own, _accepted(own, _MODELS[candidate][own], params or {}))
-    raise ValueError(f"Unknown model {name!r} for task {task!r}; choose from {', '.join(own for _, own in offered)}")
-
-
-def _accepted(name: str, trainer: Trainer, params: Mapping[str, Any]) -> dict[str, Any]:
+    wanted = one_of(_task_name(task), [*_MODELS, "unsupervised"], "task")
+    tasks = UNSUPERVISED_TASKS if wanted == "unsupervised" else [wanted]
+    task_of = {own_name: own_task for own_task in tasks for own_name in _MODELS[own_task]}
+    own_name = _own_name(name, list(task_of))
+    if own_name is None:
+        raise ValueError(f"Unknown model {name!r} for task {task!r}; choose from {', '.join(task_of)}")
+    trainer = _MODELS[task_of[own_name]][own_name]
+    return ModelChoice(task_of[own_name], own_name, _accepted_params(own_name, trainer, params or {}))
+
+
+def _task_name(task: str) -> str:
+    return str(task).strip().lower().replace(" ", "_")
+
+
+def _own_name(name: str, offered: list[str]) -> str | None:
+    """Which of the offered models a name means, whatever its case and punctuation."""
+
+    def is_among(spellings: list[str]) -> bool:
+        wanted, *known = ("".join(filter(str.isalnum, text.lower())) for text in [str(name), *spellings])
+        return wanted in known
+
+    if name in offered:
+        return name
+    for own_name in offered:
+        if is_among([own_name, *SYNONYMS.get(own_name, [])]):
+            return own_name
+    for own_name in offered:
+        if is_among(STAND_INS.get(own_name, [])):
+            log.warning("%s is served by %s, a different method with the same purpose", name, own_name)
+            return own_name
+    return None
+
+
+def _accepted_params(name: str, trainer: Trainer, params: Mapping[str, Any]) -> dict[str, Any]:
     _, *declared = inspect.signature(trainer).parameters.values()
     if any(parameter.kind is parameter.VAR_KEYWORD for parameter in declared):
         return dict(params)

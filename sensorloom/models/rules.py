@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from sensorloom.functions.rules import rule_label, rules_from_settings, usable_rules
 from sensorloom.models.base import PREDICTION, Model
 from sensorloom.persistence import persistent
+from sensorloom.preparation.prepared import Examples
 
 
 @persistent
@@ -25,5 +26,6 @@ class RuleClassifier(Model):
         return rows.withColumn(PREDICTION, rule_label(rules, self.default_label))
 
 
-def rule_classifier(rows: DataFrame, rules: Mapping | Sequence = (), default_label: int | str = 0) -> RuleClassifier:
+def rule_classifier(examples: Examples, rules: Mapping | Sequence = (), default_label: int | str = 0) -> RuleClassifier:
+    """The rules are given, so nothing is learned from the examples."""
     return RuleClassifier(rules, default_label)

@@ -13,6 +13,7 @@ from sensorloom.models.base import PREDICTION, Model
 from sensorloom.operators.partitioning import lookup
 from sensorloom.persistence import persistent
 from sensorloom.preparation import LABEL, SERIES, TIME
+from sensorloom.preparation.prepared import Examples
 from sensorloom.session import shuffle_partitions
 from sensorloom.storage import materialize
 
@@ -66,7 +67,7 @@ def _robust_ridge(design: np.ndarray, values: np.ndarray, penalties: list[float]
 
 
 def trend_season(
-    rows: DataFrame,
+    examples: Examples,
     n_changepoints: int = 8,
     trend_stiffness: float = 0.05,
     daily_harmonics: int = 6,
@@ -88,7 +89,8 @@ def trend_season(
         slopes = np.column_stack([hours - hours[-1], np.maximum(hours[:, None] - knots, 0)]) / span
         angles = np.outer(hours % WEEK_HOURS * (2 * math.pi / WEEK_HOURS), cycles)
         seen_twice = span >= 2 * np.where(cycles % 7, WEEK_HOURS, DAY_HOURS)
-        design = np.column_stack([np.ones(len(hours)), slopes, np.sin(angles) * seen_twice, np.cos(angles) * seen_twice])
+        seasons = [wave(angles) * seen_twice for wave in (np.sin, np.cos)]
+        design = np.column_stack([np.ones(len(hours)), slopes, *seasons])
         penalties = [0.0, *[trend_stiffness * len(hours) + 1e-9] * slopes.shape[1], *[0.5] * 2 * len(cycles)]
         level, slope, bends, waves = np.split(_robust_ridge(design, values, penalties), [1, 2, 2 + n_changepoints])
         trend = {"end": hours[-1:], "level": level, "slope": slope / span, "knots": [knots], "bends": [bends / span]}
@@ -96,5 +98,5 @@ def trend_season(
 
     lists = ", ".join(f"{name} array<double>" for name in ("knots", "bends", "waves"))
     schema = f"{SERIES} string, end double, level double, slope double, {lists}"
-    fits = bucket_means(rows, grain).groupBy(SERIES).applyInArrow(fit, schema)
+    fits = bucket_means(examples.rows, grain).groupBy(SERIES).applyInArrow(fit, schema)
     return TrendAndSeason(materialize(fits), cycles.tolist())

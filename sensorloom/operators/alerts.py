@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import column, columns
 from sensorloom.functions.rules import Rule, last_match, rule_label, usable_rules
-from sensorloom.operators.partitioning import collect_small
+from sensorloom.operators.small_tables import collect_small
 
 MAX_RULES = 10_000
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from sensorloom.functions.columns import column, columns
 from sensorloom.functions.numeric import finite_or_zero
 from sensorloom.functions.text import cell_text
-from sensorloom.functions.times import GRAINS, bucket_start, instant
+from sensorloom.functions.times import GRAINS, bucket_start, instant, newest_time
 from sensorloom.operators.explore import GrainAverage, TextFilter, passes_filters, within_dates
-from sensorloom.operators.partitioning import collect_small
+from sensorloom.operators.small_tables import collect_small
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,8 @@ EXTEND_AFTER = dt.timedelta(seconds=60)
 
 @dataclass(frozen=True)
 class DateRange:
+    """The days that a chart shows. ``origin`` is 'default', 'saved' or 'extended', and a missing bound is open."""
+
     origin: str
     start: dt.date | None
     end: dt.date | None
@@ -36,6 +38,8 @@ class DateRange:
 
 @dataclass(frozen=True)
 class Chart:
+    """A chart's saved settings, as typed by its author. They may name columns that do not exist."""
+
     chart_id: int
     dashboard_id: int
     chart_type: str
@@ -47,6 +51,7 @@ class Chart:
     grain: str | None = None
 
     def passes(self, filter_columns: Sequence[str]) -> Column:
+        """Whether a row passes the chart's filters on these columns. Its other filters are ignored."""
         return passes_filters((name, text) for name, text in self.filters if name in filter_columns)
 
     def live_range(self, newest: dt.datetime | None) -> DateRange:
@@ -81,11 +86,6 @@ def load_charts(saved: DataFrame) -> list[Chart]:
     ]
 
 
-def _newest_time(readings: DataFrame, time: str) -> dt.datetime | None:
-    micros = readings.agg(F.unix_micros(F.max(column(time)))).first()[0]
-    return None if micros is None else instant("1970-01-01") + dt.timedelta(microseconds=micros)
-
-
 def _per_chart(entries: Sequence[Column], fields: str) -> Column:
     """One row for every entry that is not null."""
     return F.inline(F.array_compact(F.array(*entries).cast(f"array<struct<{fields}>>")))
@@ -93,7 +93,7 @@ def _per_chart(entries: Sequence[Column], fields: str) -> Column:
 
 def chart_ranges(readings: DataFrame, charts: Sequence[Chart], time: str) -> DataFrame:
     """For every chart over ``time``: its live date range, where that came from, and the readings inside it."""
-    newest = _newest_time(readings, time)
+    newest = newest_time(readings, time)
     ranges = {chart.chart_id: chart.live_range(newest) for chart in charts if chart.x_axis == time}
     days = readings.groupBy(bucket_start(time, "day").alias("day")).count()
 
@@ -121,7 +121,7 @@ def time_chart_rows(
     """One ``mean_value`` per chart, bucket and measure. Dashboards follow new data, so a range's end never cuts."""
     charts = time_charts(charts, time)
     average = GrainAverage([name for name in measures if any(name in chart.y_axes for chart in charts)])
-    newest = _newest_time(readings, time)
+    newest = newest_time(readings, time)
 
     def entry(chart: Chart) -> Column:
         shown = chart.passes(filter_columns) & within_dates(F.col("bucket_start"), chart.live_range(newest).start)

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from sensorloom.functions.hashing import uniform
 from sensorloom.operators.matrices import squared_distances, to_matrix
-from sensorloom.operators.partitioning import collect_small, lookup, uniform
+from sensorloom.operators.partitioning import lookup
+from sensorloom.operators.small_tables import collect_small
 from sensorloom.session import shuffle_partitions
 from sensorloom.storage import materialize
 
@@ -27,26 +29,35 @@ class Separation:
 
 def separation(points: DataFrame, width: int) -> Separation:
     """The Davies-Bouldin and Calinski-Harabasz scores of vectors with ``width`` entries; none for one cluster."""
-    vector, centroid = F.col("vector"), F.col("centroid")
-    means = F.array(*[F.avg(vector[i]) for i in range(width)]).alias("centroid")
-    centroids = materialize(points.groupBy("cluster").agg(means))
-    square = sum(((vector[i] - centroid[i]) ** 2 for i in range(width)), F.lit(0.0))
-    scatter = lookup(points, centroids, ["cluster"], "inner").groupBy("cluster").agg(
-        F.count("*").alias("size"), F.avg(F.sqrt(square)).alias("spread"), F.sum(square).alias("within")
-    )
+    means = ", ".join(f"avg(vector[{axis}])" for axis in range(width))
+    square = F.expr(" + ".join(f"pow(vector[{axis}] - centroid[{axis}], 2)" for axis in range(width)))
+    centroids = materialize(points.groupBy("cluster").agg(F.expr(f"array({means}) AS centroid")))
+    members = lookup(points, centroids, ["cluster"], "inner").groupBy("cluster")
+    scatter = members.agg(F.count("*").alias("size"), F.avg(F.sqrt(square)).alias("spread"), F.sum(square))
     clusters = collect_small(scatter.join(centroids, "cluster").drop("cluster"), MAX_CLUSTERS, "clusters")
     if len(clusters) < 2:
         return Separation(sum(cluster.size for cluster in clusters), len(clusters))
 
-    sizes, spreads, within, centres = map(np.array, zip(*clusters))
-    n, k = int(sizes.sum()), len(sizes)
+    sizes, spreads, squares, centres = map(np.array, zip(*clusters))
+    scores = _davies_bouldin(centres, spreads), _calinski_harabasz(centres, sizes, squares.sum())
+    return Separation(int(sizes.sum()), len(sizes), *scores)
+
+
+def _davies_bouldin(centres: np.ndarray, spreads: np.ndarray) -> float:
+    """The mean of each cluster's worst ratio of spreads to distance. Coinciding centres have the ratio 0."""
     worst = []
     for centre, spread in zip(centres, spreads):
         distances = np.linalg.norm(centres - centre, axis=1)
         worst.append(((spreads + spread) / np.where(distances > 1e-12, distances, np.inf)).max())
-    between = sizes @ ((centres - sizes @ centres / n) ** 2).sum(axis=1)
-    ratio = between * (n - k) / (within.sum() * (k - 1)) if within.sum() > 1e-24 * n else 1.0
-    return Separation(n, k, float(np.mean(worst)), float(ratio))
+    return float(np.mean(worst))
+
+
+def _calinski_harabasz(centres: np.ndarray, sizes: np.ndarray, within: float) -> float:
+    n_points, n_clusters = sizes.sum(), len(sizes)
+    if within <= 1e-24 * n_points:
+        return 1.0
+    between = sizes @ ((centres - sizes @ centres / n_points) ** 2).sum(axis=1)
+    return float((between / (n_clusters - 1)) / (within / (n_points - n_clusters)))
 
 
 def _sum_distances(scored: pa.Table, others: pa.Table) -> pa.Table:
@@ -68,20 +79,22 @@ def _sum_distances(scored: pa.Table, others: pa.Table) -> pa.Table:
 
 def _silhouettes(scored: DataFrame, others: DataFrame, tile_points: int) -> DataFrame:
     """The silhouette of each scored point against ``others``, which must include the scored points themselves."""
-    strips = {"row": math.ceil(scored.count() / tile_points), "column": math.ceil(others.count() / tile_points)}
-
-    def tiled(rows: DataFrame, own: str, across: str) -> GroupedData:
-        placed = rows.select(
-            F.col("id").alias("id"),
-            F.col("vector").alias("vector"),
-            F.col("cluster").cast("string").alias("cluster"),
-            F.pmod(F.hash("id"), F.lit(max(strips[own], 1))).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(max(strips[across] - 1, 0)))).alias(across),
+    sides = {"row": scored, "column": others}
+    strips = {name: max(1, math.ceil(side.count() / tile_points)) for name, side in sides.items()}
+
+    def tiled(own: str, across: str) -> GroupedData:
+        """Each point of one side lies in one strip of the distance matrix, and is sent to all tiles of that strip."""
+        placed = sides[own].selectExpr(
+            "id AS id",
+            "vector AS vector",
+            "string(cluster) AS cluster",
+            f"pmod(hash(id), {strips[own]}) AS {own}",
+            f"explode(sequence(0, {strips[across] - 1})) AS {across}",
         )
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *strips).groupBy(*strips)
+        return placed.repartition(shuffle_partitions(placed.sparkSession), *strips).groupBy(*strips)
 
-    schema = "id bigint, cluster string, other string, total double, size bigint"
-    partial = tiled(scored, "row", "column").cogroup(tiled(others, "column", "row")).applyInArrow(_sum_distances, schema)
+    tiles = tiled("row", across="column").cogroup(tiled("column", across="row"))
+    partial = tiles.applyInArrow(_sum_distances, "id bigint, cluster string, other string, total double, size bigint")
     sums = partial.groupBy("id", "cluster", "other").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
     means = sums.groupBy("id", "cluster").agg(
         F.expr("max(CASE WHEN other = cluster THEN try_divide(total, size - 1) END) AS a"),
@@ -111,7 +124,7 @@ def estimate_silhouette(points: DataFrame, compared: int = 8192, scored: int = 8
     if not total:
         return None
     draw, size = F.col("draw"), F.col("size")
-    drawn = lookup(points, sizes, ["cluster"], "inner").withColumn("draw", uniform(F.col("id"), seed=seed + 1))
+    drawn = lookup(points, sizes, ["cluster"], "inner").withColumn("draw", uniform("id", seed=seed + 1))
     sample = materialize(drawn.where(draw < compared / size).withColumn("id", F.monotonically_increasing_id()))
     scores = _silhouettes(sample.where(draw < F.greatest(F.lit(scored / total), 64 / size)), sample, TILE_POINTS)
     per_cluster = scores.groupBy("cluster").agg(F.avg("silhouette").alias("mean"))

@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.operators.partitioning import salted_join
+from sensorloom.operators.partitioning import balanced_join
 from sensorloom.storage import materialize
 
 ONE_TASK_EDGES = 1_000_000
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the higher root of every edge onto the lower one and shorten the chains, until all edges agree."""
     ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return
@@ -28,12 +29,23 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by their components. Nodes that are not listed stand for themselves."""
-    joined = salted_join(rows, components.toDF(name, "_component"), [name])
+    joined = balanced_join(rows, components.toDF(name, "_component"), [name])
     return joined.withColumn(name, F.coalesce("_component", name)).select(rows.columns)
 
 
-def _heads(name: str, toss: int) -> Column:
-    return F.xxhash64(F.col(name), F.lit(toss)) % 2 == 0
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _merge_by_coin(edges: DataFrame, toss: int) -> DataFrame:
+    """Each ``node`` with its new ``component``: for tails its lowest neighbour with heads, otherwise itself."""
+
+    def heads(end: str) -> Column:
+        return F.xxhash64(end, F.lit(toss)) % 2 == 0
+
+    leader = F.coalesce(F.min(F.when(~heads("a") & heads("b"), F.col("b"))), F.col("a"))
+    both_ways = edges.union(edges.select("b", "a"))
+    return materialize(both_ways.groupBy("a").agg(leader).toDF("node", "component"))
 
 
 def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
@@ -42,15 +54,10 @@ def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES)
     While the graph is too large for one task it is contracted: every node tosses a coin, and each tails node merges
     into a neighbour with heads. That removes a fixed share of the nodes per step, however long the chains are.
     """
-    merges = []
-    while True:
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.count() <= one_task_edges:
-            break
-        joins = ~_heads("a", len(merges)) & _heads("b", len(merges))
-        leader = F.coalesce(F.min(F.when(joins, F.col("b"))), F.col("a"))
-        merges.append(materialize(edges.union(edges.select("b", "a")).groupBy("a").agg(leader).toDF("node", "component")))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+    merges, edges = [], _distinct_edges(edges)
+    while edges.count() > one_task_edges:
+        merges.append(_merge_by_coin(edges, toss=len(merges)))
+        edges = _distinct_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
 
     components = materialize(edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint"))
     for merged in reversed(merges):

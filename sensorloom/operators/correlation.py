@@ -12,56 +12,62 @@ from sensorloom.functions.numeric import finite, finite_or_zero, pearson, zero_i
 from sensorloom.functions.text import or_unknown
 from sensorloom.functions.times import as_time, bucket_start, minute_text
 from sensorloom.operators.matrices import to_matrix
+from sensorloom.validation import required
 
+# What is gathered for each pair of columns: the count and sums of centred values, and each side's range.
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 _LOWS = ("min_x", "min_y")
 _HIGHS = ("max_x", "max_y")
 
 
-def _pair_statistics(values: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    """For every pair of columns, the ``_SUMS``, ``_LOWS`` and ``_HIGHS`` over the rows where both have a value."""
+def _pair_statistics(values: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``_SUMS``, ``_LOWS`` and ``_HIGHS`` as square matrices, each pair over the rows where both have a value."""
     present = ~np.isnan(values)
     weights, centred = present.astype(float), np.where(present, values - centre, 0.0)
     sums, squares = centred.T @ weights, (centred**2).T @ weights
     lows = np.array([np.fmin.reduce(values[rows], axis=0, initial=np.inf) for rows in present.T])
     highs = np.array([np.fmax.reduce(values[rows], axis=0, initial=-np.inf) for rows in present.T])
-    return np.array(
-        [weights.T @ weights, sums, sums.T, squares, squares.T, centred.T @ centred, lows.T, lows, highs.T, highs]
+    return (
+        np.array([weights.T @ weights, sums, sums.T, squares, squares.T, centred.T @ centred]),
+        np.array([lows.T, lows]),
+        np.array([highs.T, highs]),
     )
 
 
+def _pair_totals(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per ``pair`` number with its statistics. Matrix products in the tasks serve all pairs in one pass."""
+    n_pairs, values = len(names) ** 2, [finite(name) for name in names]
+    centre = np.array([mean or 0.0 for mean in rows.agg(*map(F.avg, values)).first()])
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, lows, highs = _pair_statistics(np.empty((0, len(centre))), centre)
+        for batch in filter(len, batches):
+            more_sums, more_lows, more_highs = _pair_statistics(to_matrix(batch.column(0)), centre)
+            sums, lows, highs = sums + more_sums, np.minimum(lows, more_lows), np.maximum(highs, more_highs)
+        statistics = np.concatenate([sums, lows, highs]).reshape(-1, n_pairs)
+        yield pa.record_batch({"pair": np.arange(n_pairs), **dict(zip(_SUMS + _LOWS + _HIGHS, statistics))})
+
+    schema = ", ".join(["pair bigint", *[f"{name} double" for name in _SUMS + _LOWS + _HIGHS]])
+    partial = rows.select(F.array(*values).alias("values")).mapInArrow(reduce_partition, schema)
+    every_pair = rows.sparkSession.range(n_pairs, numPartitions=1).toDF("pair")
+    reducers = [(F.sum, _SUMS), (F.min, _LOWS), (F.max, _HIGHS)]
+    totals = [reducer(name).alias(name) for reducer, group in reducers for name in group]
+    return partial.unionByName(every_pair, allowMissingColumns=True).groupBy("pair").agg(*totals)
+
+
 def correlation_matrix(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """``col_x``, ``col_y``, ``n_pairs`` and ``r`` for all ordered pairs of columns, by default the numeric ones.
 
     A pair uses the rows where both values are finite, and ``r`` is null if either is constant in them. The first
     pass finds the means, which keep the sums of the second exact enough for values as large as epoch times.
     """
-    names = list(names or numeric_columns(rows))
-    width = len(names)
-    values = [finite(name) for name in names]
-    centre = np.array([mean or 0.0 for mean in rows.agg(*map(F.avg, values)).first()])
-
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = _pair_statistics(np.empty((0, width)), centre)
-        for batch in batches:
-            part = _pair_statistics(to_matrix(batch.column(0)), centre)
-            total[:6] += part[:6]
-            total[6:8] = np.minimum(total[6:8], part[6:8])
-            total[8:] = np.maximum(total[8:], part[8:])
-        statistics = dict(zip(_SUMS + _LOWS + _HIGHS, total.reshape(len(total), -1)))
-        yield pa.record_batch({"id": np.arange(width * width), **statistics})
-
-    schema = ", ".join(["id long", *[f"{name} double" for name in _SUMS + _LOWS + _HIGHS]])
-    partial = rows.select(F.array(*values).alias("values")).mapInArrow(reduce_partition, schema)
-    every_pair = partial.unionByName(rows.sparkSession.range(0, width * width, 1, 1), allowMissingColumns=True)
-    reducers = [(F.sum, _SUMS), (F.min, _LOWS), (F.max, _HIGHS)]
-    totals = every_pair.groupBy("id").agg(*[add(name).alias(name) for add, group in reducers for name in group])
-    r = F.expr("try_divide(xy - x * y / n, sqrt(xx - x * x / n) * sqrt(yy - y * y / n))")
+    names = list(required(names or numeric_columns(rows), "list of numeric columns"))
+    r = F.expr("try_divide(xy - x * y / n, sqrt((xx - x * x / n) * (yy - y * y / n)))")
     bounded = F.when(r > 1, 1.0).when(r < -1, -1.0).otherwise(r)
-    return totals.select(
-        F.lit(names)[(F.col("id") / width).cast("int")].alias("col_x"),
-        F.lit(names)[(F.col("id") % width).cast("int")].alias("col_y"),
-        F.coalesce(F.col("n").cast("bigint"), F.lit(0)).alias("n_pairs"),
+    return _pair_totals(rows, names).select(
+        F.get(F.lit(names), F.expr(f"int(pair div {len(names)})")).alias("col_x"),
+        F.get(F.lit(names), F.expr(f"int(pair % {len(names)})")).alias("col_y"),
+        F.expr("coalesce(bigint(n), 0) AS n_pairs"),
         F.when(F.expr("min_x < max_x AND min_y < max_y"), bounded).alias("r"),
     )
 
@@ -77,16 +83,24 @@ def correlate(rows: DataFrame, base: str, targets: Sequence[str]) -> DataFrame:
     return rows.agg(*_against_base(base, targets))
 
 
+def _grouped(rows: DataFrame, by: str) -> tuple[DataFrame, Column]:
+    """The rows with their ``_group``, and the group's name. Times are formatted once per group, not once per row."""
+    if kind_of(rows.schema[by].dataType) == "time":
+        return rows.withColumn("_group", bucket_start(as_time(rows, by), "minute")), or_unknown(minute_text("_group"))
+    return rows.withColumn("_group", or_unknown(F.nullif(column(by).cast("string"), F.lit("")))), F.col("_group")
+
+
 def correlate_by(rows: DataFrame, base: str, targets: Sequence[str], by: str) -> DataFrame:
     """``correlate`` per ``group_name``. A time column groups by minute; null and empty groups are 'Unknown'."""
-    if kind_of(rows.schema[by].dataType) == "time":
-        group, name = bucket_start(as_time(rows, by), "minute"), or_unknown(minute_text("group_name"))
-    else:
-        group, name = or_unknown(F.nullif(column(by).cast("string"), F.lit(""))), F.col("group_name")
-    return rows.groupBy(group.alias("group_name")).agg(*_against_base(base, targets)).withColumn("group_name", name)
+    grouped, name = _grouped(rows, by)
+    groups = grouped.groupBy("_group").agg(*_against_base(base, targets))
+    return groups.select(name.alias("group_name"), "*").drop("_group")
 
 
 def heatmap(rows: DataFrame, base: str, targets: Sequence[str], by: str) -> DataFrame:
-    """The rows of ``correlate_by``, with ``scope`` naming the column, under a 'Global' row of scope 'all'."""
-    overall = correlate(rows, base, targets).select(F.lit("all").alias("scope"), F.lit("Global").alias("group_name"), "*")
-    return overall.unionByName(correlate_by(rows, base, targets, by).withColumn("scope", F.lit(by)))
+    """In one scan, the rows of ``correlate_by``, whose ``scope`` is the column, and a 'Global' row of scope 'all'."""
+    grouped, name = _grouped(rows, by)
+    groups = grouped.rollup("_group").agg((F.grouping_id() == 1).alias("_overall"), *_against_base(base, targets))
+    scope = F.when(F.col("_overall"), "all").otherwise(by).alias("scope")
+    group_name = F.when(F.col("_overall"), "Global").otherwise(name).alias("group_name")
+    return groups.select(scope, group_name, "*").drop("_group", "_overall")

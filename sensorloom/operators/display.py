@@ -17,6 +17,7 @@ PREVIEW_ROWS = 5_000
 PREDICTION_PREVIEW_ROWS = 20_000
 REPORT_ROWS = 50
 REPORT_COLUMNS = 8
+SNIPPET_ROWS = 5
 
 
 def lead_with(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -38,7 +39,8 @@ def _preview_cell(rows: DataFrame, field: T.StructField) -> Column:
 def preview(rows: DataFrame, order: Sequence[str | Column], count: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``count`` rows, ready for JSON, each with its ``line_number`` and the table's ``total_rows``.
 
-    Gaps become 0, infinities null and times ISO text. Every task keeps only its own first ``count`` rows.
+    Gaps become 0, infinities null and times ISO text. Every task keeps only its own first ``count`` rows, and
+    only the winners among those are numbered together.
     """
     first = rows.orderBy(*columns(order)).limit(count).coalesce(1).sortWithinPartitions(*columns(order))
     return first.select(
@@ -68,7 +70,14 @@ def page(rows: DataFrame, order: Sequence[str | Column], number: int, page_rows:
     return wanted.orderBy("page_row").drop("page_number", "page_row")
 
 
-def head_and_tail(rows: DataFrame, by: Sequence[str], order: Sequence[str], ends: int = 5, whole_up_to: int = 20):
+def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int = SNIPPET_ROWS) -> DataFrame:
+    """The last ``count`` rows of every group, with a ``line_number`` that starts at 1 for the very last."""
+    return first_per_group(rows, by, [key.desc() for key in columns(order)], count, "line_number")
+
+
+def head_and_tail(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], ends: int = SNIPPET_ROWS, whole_up_to: int = 20
+) -> DataFrame:
     """Per group, the first and last ``ends`` rows, or all rows of a group of at most ``whole_up_to``.
 
     Adds ``section`` ('head', 'tail' or 'all'), the row's ``line_number`` in its group and the group's ``n_readings``.
@@ -76,7 +85,7 @@ def head_and_tail(rows: DataFrame, by: Sequence[str], order: Sequence[str], ends
     if whole_up_to < 2 * ends:
         raise ValueError("Head and tail would overlap")
     first = first_per_group(rows, by, [key.asc() for key in columns(order)], whole_up_to, "_place")
-    last = first_per_group(rows, by, [key.desc() for key in columns(order)], ends, "_place")
+    last = last_rows(rows, by, order, ends).withColumnRenamed("line_number", "_place")
     group = F.struct(F.lit(0), *columns(by)).alias("_group")
     sizes = rows.groupBy(group).agg(F.count("*").alias("n_readings"))
     both = first.withColumn("_from_end", F.lit(False)).unionByName(last.withColumn("_from_end", F.lit(True)))

@@ -1,14 +1,17 @@
 """Whether new data still looks like the data a model was trained on."""
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.numeric import finite
+from sensorloom.functions.columns import columns
+from sensorloom.functions.numeric import finite, sql_double
 from sensorloom.functions.times import as_time, bucket_start, instant, utc_date
 from sensorloom.operators.ordering import running_totals
+from sensorloom.operators.small_tables import collect_small, small_table
 from sensorloom.storage import materialize
 
 KS_DRIFT_ABOVE = 0.1
@@ -16,101 +19,127 @@ PSI_DRIFT_ABOVE = 0.2
 PSI_BUCKETS = 10
 PSI_LEAST_SHARE = 0.0001
 
-
-def _observations(
-    rows: DataFrame, time: str, measures: Sequence[str], cutoff: str | dt.datetime, by: Sequence[str] = ()
+Moment = str | dt.datetime
+
+# Walks through the quantiles of both sides in ascending order, and notes how far one side is ahead between values.
+_WIDEST_LEAD = """
+aggregate(
+    sort_array(concat(
+        transform(old.quantiles, value -> struct(value AS value, 1 AS step)),
+        transform(new.quantiles, value -> struct(value AS value, -1 AS step))
+    )),
+    struct(double('-inf') AS value, 0 AS lead, 0 AS widest),
+    (seen, next) -> struct(
+        next.value AS value,
+        seen.lead + next.step AS lead,
+        if(next.value > seen.value, greatest(seen.widest, abs(seen.lead)), seen.widest) AS widest
+    ),
+    seen -> seen.widest
+)"""
+
+
+def _timed_values(
+    rows: DataFrame, time: str, measures: Sequence[str], cutoff: Moment, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per finite value of a timed row: ``measure``, ``value``, ``time`` and whether it ``is_new``."""
+    """The rows that have a ``time``, with whether they are new, and their finite ``values`` in the measures' order."""
     moment = as_time(rows, time)
-    values = F.array(*[F.struct(F.lit(name).alias("measure"), finite(name).alias("value")) for name in measures])
-    timed = rows.where(moment.isNotNull())
-    melted = timed.select(*by, moment.alias("time"), (moment >= instant(cutoff)).alias("is_new"), F.inline(values))
-    return melted.where(F.col("value").isNotNull())
+    is_new = (moment >= instant(cutoff)).alias("is_new")
+    values = F.array(*map(finite, measures)).alias("values")
+    return rows.where(moment.isNotNull()).select(*columns(by), moment.alias("time"), is_new, values)
+
+
+def _observations(rows: DataFrame, time: str, measures: Sequence[str], cutoff: Moment) -> DataFrame:
+    """One row per finite ``value``. Its ``measure`` is a position in the list until ``_named`` is applied."""
+    each_value = F.posexplode("values").alias("measure", "value")
+    return _timed_values(rows, time, measures, cutoff).select("time", "is_new", each_value).dropna(subset="value")
 
 
-def ks_distances(rows: DataFrame, time: str, measures: Sequence[str], cutoff: str | dt.datetime) -> DataFrame:
+def _named(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return rows.withColumn("measure", F.get(F.lit(list(measures)), "measure"))
+
+
+def ks_distances(rows: DataFrame, time: str, measures: Sequence[str], cutoff: Moment) -> DataFrame:
     """Per ``measure``, the exact Kolmogorov-Smirnov distance ``ks`` between the values before and from ``cutoff``.
 
     It is null, and ``drifted`` false, if a side has no values. Only distinct values are sorted.
     """
-    is_new = F.col("is_new")
-    counts = _observations(rows, time, measures, cutoff).groupBy("measure", "value").agg(
-        F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
-    )
+    per_value = _observations(rows, time, measures, cutoff).groupBy("measure", "value")
+    counts = per_value.agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
     steps = running_totals(counts, ["measure"], ["value"], ["old", "new"])
-    gaps = steps.selectExpr("measure", "abs(try_divide(old_so_far, old_total) - try_divide(new_so_far, new_total)) AS ks")
-    listed = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(measures))).alias("measure"))
-    largest = gaps.unionByName(listed, allowMissingColumns=True).groupBy("measure").agg(F.max("ks").alias("ks"))
+    gap = F.abs(F.try_divide("old_so_far", "old_total") - F.try_divide("new_so_far", "new_total"))
+    unmeasured = [(position, None) for position in range(len(measures))]
+    gaps = small_table(rows.sparkSession, unmeasured, "measure int, gap double").union(steps.select("measure", gap))
+    largest = _named(gaps.groupBy("measure").agg(F.max("gap").alias("ks")), measures)
     return largest.withColumn("drifted", F.coalesce(F.col("ks") > KS_DRIFT_ABOVE, F.lit(False)))
 
 
 def approximate_ks_distances(
-    rows: DataFrame, time: str, measures: Sequence[str], cutoff: str | dt.datetime, by: Sequence[str], points: int = 100
+    rows: DataFrame, time: str, measures: Sequence[str], cutoff: Moment, by: Sequence[str], points: int = 100
 ) -> DataFrame:
     """Per group and measure with values on both sides: ``n_old``, ``n_new`` and ``ks``, within 1.2 / ``points``.
 
     Each side is reduced to evenly spaced quantiles by a mergeable sketch, so one pass suffices and a busy group
     shuffles no more than a quiet one.
     """
-    levels = [(step + 0.5) / points for step in range(points)]
-    sides = _observations(rows, time, measures, cutoff, by).groupBy(*by, "measure", "is_new").agg(
-        F.struct(F.count("*").alias("n"), F.percentile_approx("value", levels, 10 * points).alias("at")).alias("side")
+    levels = ", ".join(sql_double((step + 0.5) / points) for step in range(points))
+    sketches = [
+        f"struct(count({value}) AS n, percentile_approx({value}, array({levels}), {10 * points}) AS quantiles)"
+        for value in (f"values[{position}]" for position in range(len(measures)))
+    ]
+    keys = columns(by)
+    sides = (
+        _timed_values(rows, time, measures, cutoff, by)
+        .groupBy(*keys, "is_new")
+        .agg(F.array(*map(F.expr, sketches)).alias("sketches"))
+        .select(*keys, "is_new", F.posexplode("sketches").alias("measure", "sketch"))
     )
-    is_new = F.col("is_new")
-    paired = sides.groupBy(*by, "measure").agg(
-        F.max(F.when(~is_new, F.col("side"))).alias("old"), F.max(F.when(is_new, F.col("side"))).alias("new")
+    paired = sides.groupBy(*keys, "measure").agg(
+        F.expr("max(sketch) FILTER (WHERE NOT is_new) AS old"), F.expr("max(sketch) FILTER (WHERE is_new) AS new")
     )
+    results = ["old.n AS n_old", "new.n AS n_new", f"{_WIDEST_LEAD} / {points} AS ks"]
+    return _named(paired.where("old.n > 0 AND new.n > 0").select(*keys, "measure", *map(F.expr, results)), measures)
 
-    def gap(value: Column) -> Column:
-        old, new = (F.size(F.filter(side, lambda quantile: quantile <= value)) for side in ("old.at", "new.at"))
-        return F.abs(old - new) / points
 
-    return paired.dropna(subset=["old", "new"]).select(
-        *by,
-        "measure",
-        F.col("old.n").alias("n_old"),
-        F.col("new.n").alias("n_new"),
-        F.array_max(F.transform(F.array_union("old.at", "new.at"), gap)).alias("ks"),
-    )
-
-
-def _bucket_number(baseline: DataFrame) -> Column:
-    """How many of its measure's exact baseline deciles lie strictly below ``value``."""
+def _bucket_edges(baseline: DataFrame, n_measures: int) -> dict[int, list[float]]:
+    """Each measure's nine exact deciles. A frequent value can be several of them."""
     counts = baseline.groupBy("measure", "value").agg(F.count("*").alias("n"))
+    reached, reached_before = (
+        f"least(({rank}) * {PSI_BUCKETS} div n_total, {PSI_BUCKETS - 1})" for rank in ("n_so_far", "n_so_far - n")
+    )
     ranked = running_totals(counts, ["measure"], ["value"], ["n"])
+    deciles = ranked.selectExpr("measure", "value", f"{reached} - {reached_before} AS times").where("times > 0")
+    edges = defaultdict(list)
+    for measure, value, times in collect_small(deciles, n_measures * PSI_BUCKETS, "deciles"):
+        edges[measure] += [value] * times
+    return edges
 
-    def edges_through(rank: str) -> Column:
-        return F.least(F.expr(f"({rank}) * {PSI_BUCKETS} div n_total"), F.lit(PSI_BUCKETS - 1))
 
-    reached = edges_through("n_so_far")
-    edges = ranked.where(reached > edges_through("n_so_far - n")).select("measure", "value", reached).collect()
-    bucket = F.when(F.lit(False), 0)
-    for measure in sorted({edge.measure for edge in edges}):
-        passed = F.when(F.lit(False), 0)
-        for _, value, number in sorted((edge for edge in edges if edge.measure == measure), reverse=True):
-            passed = passed.when(F.col("value") > value, number)
-        bucket = bucket.when(F.col("measure") == measure, passed.otherwise(0))
-    return bucket
+def _bucket_number(edges: dict[int, list[float]]) -> Column:
+    """How many of its measure's edges lie strictly below ``value``; null for a measure without a baseline."""
+    cases = []
+    for measure, values in edges.items():
+        below = " + ".join(f"int(value > {sql_double(edge)})" for edge in values)
+        cases.append(f"WHEN {measure} THEN {below}")
+    return F.expr(f"CASE measure {' '.join(cases)} END" if cases else "int(NULL)")
 
 
-def weekly_stability(rows: DataFrame, time: str, measures: Sequence[str], cutoff: str | dt.datetime) -> DataFrame:
+def weekly_stability(rows: DataFrame, time: str, measures: Sequence[str], cutoff: Moment) -> DataFrame:
     """Compare each week from ``cutoff`` on with everything before it, per measure.
 
     Gives count, mean and population deviation of both, and the population stability index ``psi`` over the
     baseline's decile buckets.
     """
     observations = _observations(rows, time, measures, cutoff)
-    bucketed = observations.withColumn("bucket", _bucket_number(observations.where(~F.col("is_new"))))
+    edges = _bucket_edges(observations.where("NOT is_new"), len(measures))
     week = F.when(F.col("is_new"), utc_date(bucket_start("time", "week"))).alias("week_start")
-    shares = [F.count_if(F.col("bucket") == number) / F.count("*") for number in range(PSI_BUCKETS)]
+    least_share = sql_double(PSI_LEAST_SHARE)
+    shares = [f"greatest(count_if(bucket = {number}) / count(*), {least_share})" for number in range(PSI_BUCKETS)]
     periods = materialize(
-        bucketed.groupBy("measure", week).agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_pop("value").alias("std"),
-            F.array(*[F.greatest(share, F.lit(PSI_LEAST_SHARE)) for share in shares]).alias("shares"),
-        )
+        observations.withColumn("bucket", _bucket_number(edges))
+        .groupBy("measure", week)
+        .agg(F.count("*"), F.avg("value"), F.stddev_pop("value"), F.array(*map(F.expr, shares)).alias("shares"))
     )
+
     is_baseline = F.col("week_start").isNull()
     base = periods.where(is_baseline).drop("week_start").toDF("measure", "n_base", "mean_base", "std_base", "p")
     weeks = periods.where(~is_baseline).toDF("measure", "week_start", "n_week", "mean_week", "std_week", "q")
@@ -118,4 +147,4 @@ def weekly_stability(rows: DataFrame, time: str, measures: Sequence[str], cutoff
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     statistics = [f"{name}_{period}" for name in ("n", "mean", "std") for period in ("base", "week")]
     compared = weeks.join(base, "measure").select("measure", "week_start", *statistics, psi.alias("psi"))
-    return compared.withColumn("drifted", F.col("psi") > PSI_DRIFT_ABOVE)
+    return _named(compared, measures).withColumn("drifted", F.col("psi") > PSI_DRIFT_ABOVE)

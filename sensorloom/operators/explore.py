@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import column, columns
-from sensorloom.functions.numeric import finite_or_zero, measured, round_half_up, varies, zero_if_negligible
+from sensorloom.functions.numeric import finite, finite_or_zero, measured, round_half_up, varies, zero_if_negligible
 from sensorloom.functions.text import cell_text, contains_text
 from sensorloom.functions.times import as_time, bucket_start, instant
 
@@ -48,10 +48,12 @@ class GrainAverage:
         """Sums and counts per group and ``bucket_start``. Rows without a time are left out."""
         moment = as_time(rows, time)
         amounts = [F.count("*"), *[add(measured(name)) for name in self.measures for add in (F.sum, F.count)]]
-        buckets = rows.where(moment.isNotNull()).groupBy(*columns(by), bucket_start(moment, grain).alias("bucket_start"))
+        bucket = bucket_start(moment, grain).alias("bucket_start")
+        buckets = rows.where(moment.isNotNull()).groupBy(*columns(by), bucket)
         return buckets.agg(*[amount.alias(name) for amount, name in zip(amounts, self.amounts)])
 
     def merge(self, buckets: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+        """Add up the sums and counts of the buckets that share their ``keys``."""
         return buckets.groupBy(*columns(keys)).agg(*[F.sum(column(name)).alias(name) for name in self.amounts])
 
     def with_means(self, buckets: DataFrame) -> DataFrame:
@@ -64,7 +66,9 @@ class GrainAverage:
         return self.with_means(buckets).drop(*self.amounts[1:])
 
 
-def grain_averages(rows: DataFrame, time: str, measures: Sequence[str], grain: str, by: Sequence[str] = ()):
+def grain_averages(
+    rows: DataFrame, time: str, measures: Sequence[str], grain: str, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per group and bucket that has readings: ``bucket_start``, ``n_readings`` and each measure's mean."""
     average = GrainAverage(measures)
     return average.finish(average.start(rows, time, grain, by))
@@ -98,13 +102,26 @@ def explore(
 
 
 def category_totals(rows: DataFrame, category: str, value: str | None = None) -> DataFrame:
-    """The slices of a pie chart: ``n_readings`` per ``category`` text, and the ``total`` of a column if one is named."""
+    """The slices of a pie chart: ``n_readings`` per ``category`` text, and the ``total`` of ``value``, if given."""
     total = F.sum(finite_or_zero(column(value).try_cast("double"))) if value else F.lit(None).cast("double")
-    return rows.groupBy(cell_text(category).alias("category")).agg(F.count("*").alias("n_readings"), total.alias("total"))
+    slices = rows.groupBy(cell_text(category).alias("category"))
+    return slices.agg(F.count("*").alias("n_readings"), total.alias("total"))
+
+
+def anomaly_timeline(
+    rows: DataFrame, is_anomaly: Column, time: str, value: str, grain: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and time bucket, the count and the mean ``value`` of the normal rows and of the anomalous ones."""
+    moment = as_time(rows, time)
+    kinds = {"normal": ~is_anomaly, "anomalous": is_anomaly}
+    counts = [F.count_if(is_kind).alias(f"n_{kind}") for kind, is_kind in kinds.items()]
+    means = [F.avg(F.when(is_kind, finite(value))).alias(f"mean_{kind}") for kind, is_kind in kinds.items()]
+    buckets = rows.where(moment.isNotNull()).groupBy(*columns(by), bucket_start(moment, grain).alias("bucket_start"))
+    return buckets.agg(*counts, *means)
 
 
 def trend_lines(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the least-squares line of ``y`` on ``x`` (gaps as 0) and its two end points; none if x is constant."""
+    """Per group, the least-squares line of ``y`` on ``x`` (gaps as 0) and its end points; null if x is constant."""
     xs, ys = finite_or_zero(x), finite_or_zero(y)
     fitted = rows.groupBy(*columns(by)).agg(
         F.count("*").alias("n_points"),

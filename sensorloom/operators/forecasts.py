@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sensorloom.functions.columns import column, columns
 from sensorloom.functions.horizons import horizon_entries, horizon_hours, parse_horizons
 from sensorloom.functions.numeric import finite, finite_or_zero, is_finite
-from sensorloom.functions.times import advanced
+from sensorloom.functions.times import advanced, as_time, buckets_later
 from sensorloom.operators.ordering import last_per_key
-from sensorloom.operators.partitioning import salted_join
+from sensorloom.operators.partitioning import balanced_join
 from sensorloom.operators.series import Series
 
 SECONDS_PER_DAY = 86_400
@@ -25,8 +25,8 @@ def expand_horizons(
     target is null, and ``forecast_horizon``, ``is_forecast`` and ``prediction`` are set. ``horizon_index`` is the
     entry's position from 1, and 0 for the original.
     """
-    entries = F.coalesce(horizon_entries(horizons), F.array())
-    repeated = rows.select("*", F.posexplode(F.array_prepend(entries, F.lit(None))).alias("horizon_index", "forecast_horizon"))
+    original_and_copies = F.array_prepend(F.coalesce(horizon_entries(horizons), F.array()), F.lit(None))
+    repeated = rows.select("*", F.posexplode(original_and_copies).alias("horizon_index", "forecast_horizon"))
     is_copy, hours = F.col("horizon_index") > 0, F.col("_hours")
     changes = {
         time: advanced(rows, time, F.when(is_copy, hours).otherwise(0)),
@@ -61,17 +61,26 @@ def days_later(epoch_seconds: Column, days: Column) -> Column:
     return F.try_add(epoch_seconds, days.cast("bigint") * SECONDS_PER_DAY)
 
 
+def _repeat_last_rows(rows: DataFrame, series: Series, times: int, counter: str) -> DataFrame:
+    if times < 1:
+        raise ValueError("At least one future row is needed")
+    last = series.timed(last_per_key(series.timed(rows), series.by, series.order(rows)))
+    return last.withColumn(counter, F.explode(F.sequence(F.lit(1), F.lit(times))))
+
+
 def future_days(rows: DataFrame, series: Series, days: int) -> DataFrame:
     """Model input for the coming days: each series' last row, once per ``day_ahead``, with its epoch seconds moved."""
-    if days < 1:
-        raise ValueError("At least one day is needed")
-    last = last_per_key(rows.where(column(series.time).isNotNull()), series.by, [series.time, *series.tie_break])
-    repeated = last.where(column(series.time).isNotNull()).withColumn(
-        "day_ahead", F.explode(F.sequence(F.lit(1), F.lit(days)))
-    )
+    repeated = _repeat_last_rows(rows, series, days, "day_ahead")
     return repeated.withColumn(series.time, days_later(column(series.time), F.col("day_ahead")))
 
 
+def future_periods(rows: DataFrame, series: Series, periods: int, grain: str) -> DataFrame:
+    """Each series' last row, once per ``period_ahead``, timed at the start of each coming hour, day, week or month."""
+    repeated = _repeat_last_rows(rows, series, periods, "period_ahead")
+    last_time = as_time(rows, series.time, series.epoch_unit)
+    return repeated.withColumn(series.time, buckets_later(last_time, grain, F.col("period_ahead")))
+
+
 def comparison_timeline(
     forecasts: DataFrame, history: DataFrame, series: Series, value: str, prediction: str = "prediction"
 ) -> DataFrame:
@@ -87,9 +96,11 @@ def comparison_timeline(
         return known.withColumns({"_millis": F.unix_millis(column(series.time)), name: finite_or_zero(name)})
 
     predicted, measured = timed(forecasts, prediction, "predicted"), timed(history, value, "actual")
-    last = last_per_key(measured.drop(series.time), key, series.tie_break or ["actual"])
-    matched = salted_join(predicted, last, key)
-    unmatched = salted_join(measured, predicted.select(*columns(key)).distinct(), key, "left_anti")
+    moments = predicted.select(*columns(key)).distinct().withColumn("_has_forecast", F.lit(True))
+    marked = balanced_join(measured, moments, key)
+    awaited = marked.where("_has_forecast").drop("_has_forecast", series.time)
+    matched = balanced_join(predicted, last_per_key(awaited, key, series.tie_break or ["actual"]), key)
+    unmatched = marked.where("_has_forecast IS NULL").drop("_has_forecast")
     merged = matched.unionByName(unmatched, allowMissingColumns=True)
     return merged.withColumn("is_forecast", F.col("actual").isNull()).drop("_millis")
 
@@ -97,9 +108,8 @@ def comparison_timeline(
 def with_actuals(
     forecasts: DataFrame, history: DataFrame, series: Series, value: str, prediction: str = "prediction"
 ) -> DataFrame:
-    """The finite forecasts whose moment was later measured, with the last measurement as ``actual`` if it is finite."""
+    """The finite forecasts whose moment was measured, with the last measurement as ``actual`` if that is finite."""
     key = [*series.by, series.time]
-    timed = column(series.time).isNotNull()
-    last = last_per_key(history.where(timed).select(*columns([*key, *series.tie_break, value])), key, series.tie_break)
+    last = last_per_key(series.timed(history).select(*columns([*series.columns, value])), key, series.tie_break)
     actuals = last.where(is_finite(value)).select(*columns(key), column(value).alias("actual"))
-    return salted_join(forecasts.where(timed & is_finite(prediction)), actuals, key, "inner")
+    return balanced_join(series.timed(forecasts).where(is_finite(prediction)), actuals, key, "inner")

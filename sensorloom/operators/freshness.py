@@ -1,4 +1,4 @@
-"""How old the newest data is. The current time is always a parameter, so results can be repeated and tested."""
+"""How old the newest data is. The current time is a parameter, so results can be repeated; by default the clock's."""
 
 import datetime as dt
 import logging
@@ -14,24 +14,27 @@ log = logging.getLogger(__name__)
 
 STALE_AFTER_HOURS = 2.0
 
+Now = str | dt.datetime | None
 
-def with_staleness(rows: DataFrame, now: str | dt.datetime) -> DataFrame:
+
+def with_staleness(rows: DataFrame, now: Now = None) -> DataFrame:
     """Add ``lag_hours`` from ``latest_time`` to ``now``, and whether that is ``stale``."""
-    lag = hours_between(F.col("latest_time"), F.lit(instant(now)))
+    lag = hours_between(F.col("latest_time"), F.lit(instant(now)) if now else F.current_timestamp())
     return rows.withColumns({"lag_hours": lag, "stale": lag > STALE_AFTER_HOURS})
 
 
-def freshness(rows: DataFrame, time: Column, now: str | dt.datetime, by: Sequence[str] = ()) -> DataFrame:
+def freshness(rows: DataFrame, time: Column, now: Now = None, by: Sequence[str] = ()) -> DataFrame:
     """Per sender: ``n_rows``, ``n_timed`` of them with a usable time, the ``latest_time`` and its staleness."""
-    latest = rows.select(*columns(by), time.alias("_time")).groupBy(*columns(by)).agg(
+    senders = rows.select(*columns(by), time.alias("_time")).groupBy(*columns(by))
+    latest = senders.agg(
         F.count("*").alias("n_rows"), F.count("_time").alias("n_timed"), F.max("_time").alias("latest_time")
     )
     return with_staleness(latest, now)
 
 
-def warn_if_stale(rows: DataFrame, time: str, now: str | dt.datetime | None = None) -> float | None:
+def warn_if_stale(rows: DataFrame, time: str, now: Now = None) -> float | None:
     """Warn when forecasts would start from old data. Returns the age of the newest row in hours."""
-    verdict = freshness(rows, as_time(rows, time), now or dt.datetime.now(dt.UTC)).first()
+    verdict = freshness(rows, as_time(rows, time), now).first()
     if verdict.stale:
         log.warning("The newest row is %.1f hours old, so forecasts start in the past", verdict.lag_hours)
     return verdict.lag_hours

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.numeric import is_finite
-from sensorloom.operators.ordering import last_per_key, with_row_number
+from sensorloom.operators.ordering import last_per_key
+from sensorloom.operators.windows import LENGTH, POSITION, with_places
 
 
 def latest_runs(runs: DataFrame, experiment: str = "experiment_id") -> DataFrame:
@@ -26,9 +27,12 @@ def final_metrics(metrics: DataFrame, shown: Sequence[str]) -> DataFrame:
     return final.groupBy("run_id").agg(F.count("*").alias("n_metrics"), *values)
 
 
-def compare_runs(runs: DataFrame, metrics: DataFrame, shown: Sequence[str], experiment: str = "experiment_id"):
+def compare_runs(
+    runs: DataFrame, metrics: DataFrame, shown: Sequence[str], experiment: str = "experiment_id"
+) -> DataFrame:
     """Every run with its ``recency`` in the experiment (1 is the newest) and its final metrics side by side."""
-    numbered = with_row_number(runs, [experiment], [F.desc("start_time"), "run_id"], "recency")
+    placed = with_places(runs, [experiment], [F.desc("start_time"), "run_id"])
+    numbered = placed.withColumn("recency", F.col(POSITION) + 1).drop(POSITION, LENGTH)
     blanks = {name: "" for name in ("run_name", "model_name") if name in runs.columns}
     return numbered.join(final_metrics(metrics, shown), "run_id", "left").fillna({"n_metrics": 0, **blanks})
 

@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 from sensorloom.functions import json_values
 from sensorloom.functions.columns import column, columns
 from sensorloom.operators.ordering import last_per_key
-from sensorloom.operators.partitioning import collect_small, spread
+from sensorloom.operators.partitioning import spread
+from sensorloom.operators.small_tables import collect_small
 from sensorloom.persistence import persistent
 from sensorloom.storage import materialize
+from sensorloom.validation import one_of
 
 MAX_FIELDS = 10_000
 
@@ -31,6 +33,8 @@ READERS = {
 }
 
 _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+# One part of a shape: an optional key, a type name and an optional opening bracket; or else a closing bracket.
 _SHAPE_PART = re.compile(r"(?:(`(?:[^`]|``)*`|\w+): )?([A-Z]+)(<?)|>")
 
 
@@ -49,9 +53,10 @@ def _leaves(shape: str) -> list[tuple[list[str], str]]:
             path.append(key)
         elif type_name == "ARRAY":
             list_depth = 1
-            found.append(([*path, key][1:], "strings" if shape.startswith(("STRING>", "VOID>"), part.end()) else "list"))
+            holds_text = shape.startswith(("STRING>", "VOID>"), part.end())
+            found.append(([*path[1:], key], "strings" if holds_text else "list"))
         else:
-            found.append(([*path, key][1:], _KINDS.get(type_name, "number")))
+            found.append(([*path[1:], key], _KINDS.get(type_name, "number")))
     return found
 
 
@@ -109,32 +114,32 @@ class JsonField:
 
 def declare_fields(source: str, kinds: Mapping[str, str]) -> list[JsonField]:
     """Fields from dotted paths and their kinds, such as ``{"signal.rssi": "number"}``."""
-    unknown = set(kinds.values()) - set(READERS)
-    if unknown:
-        raise ValueError(f"Unknown JSON field kinds {sorted(unknown)}; choose from {', '.join(READERS)}")
-    return [JsonField(source, path.split("."), kind) for path, kind in kinds.items()]
+    return [JsonField(source, path.split("."), one_of(kind, READERS, "field kind")) for path, kind in kinds.items()]
 
 
-def _positions_as_keys(document: Column) -> Column:
+def _shape_with_positions(document: Column) -> Column:
     """The shape of a document, in which a top-level list looks like an object with the keys 0, 1 and so on."""
-    parts = F.transform(
-        json_values.elements(document), lambda item, i: F.concat(i.cast("string"), F.lit(": "), F.schema_of_variant(item))
-    )
-    return F.coalesce(F.concat(F.lit("OBJECT<"), F.array_join(parts, ", "), F.lit(">")), F.schema_of_variant(document))
+
+    def entry(item: Column, position: Column) -> Column:
+        return F.concat(position.cast("string"), F.lit(": "), F.schema_of_variant(item))
+
+    entries = F.array_join(F.transform(json_values.elements(document), entry), ", ")
+    return F.coalesce(F.concat(F.lit("OBJECT<"), entries, F.lit(">")), F.schema_of_variant(document), F.lit(""))
 
 
 def _count_leaves(rows: DataFrame, texts: Sequence[str]) -> list[Row]:
     """How often each ``path`` holds each ``kind``, in those text columns whose commonest ``opener`` starts JSON."""
     cells = spread(rows.select(*columns(texts))).select(F.posexplode(F.array(*columns(texts))).alias("source", "text"))
-    opener = F.regexp_extract("text", r"\A\s*([{\[])", 1)
-    parsed = cells.dropna().select("source", opener.alias("opener"), F.when(opener != "", json_values.parse("text")))
-    shape = F.coalesce(_positions_as_keys(F.col("document")), F.lit("")).alias("shape")
-    shapes = materialize(parsed.toDF("source", "opener", "document").groupBy("source", "opener", shape).count())
+    opened = cells.dropna().withColumn("opener", F.regexp_extract("text", r"\A\s*([{\[])", 1))
+    parsed = opened.withColumn("document", F.when(F.col("opener") != "", json_values.parse("text")))
+    shapes = materialize(
+        parsed.groupBy("source", "opener", _shape_with_positions(F.col("document")).alias("shape")).count()
+    )
     openers = shapes.groupBy("source", "opener").agg(F.sum("count").alias("cells"))
     usual = last_per_key(openers, ["source"], ["cells", "opener"])
-    leaves = shapes.join(usual, ["source", "opener"], "left_semi").select("*", _each_leaf("shape"))
-    counted = leaves.where(F.col("kind") != "null").groupBy("source", "opener", "path", "kind").sum("count")
-    return sorted(collect_small(counted, MAX_FIELDS, "JSON fields"))
+    leaves = shapes.select("*", _each_leaf("shape")).where(F.col("kind") != "null")
+    counted = leaves.groupBy("source", "opener", "path", "kind").sum("count")
+    return sorted(collect_small(counted.join(usual, ["source", "opener"], "left_semi"), MAX_FIELDS, "JSON fields"))
 
 
 def detect_json_fields(rows: DataFrame, declared: Sequence[JsonField] = ()) -> list[JsonField]:
@@ -162,6 +167,8 @@ def detect_json_fields(rows: DataFrame, declared: Sequence[JsonField] = ()) -> l
 
 def with_json_fields(rows: DataFrame, fields: Sequence[JsonField], flag_objects: bool = False) -> DataFrame:
     """Add one typed column per field. ``flag_objects`` also adds ``<source>_parsed``: is it a well-formed object?"""
+    if not fields:
+        return rows
     documents = {field.source: f"_{field.source}_document" for field in fields}
     leaves = {field.name: field.read(column(documents[field.source])) for field in fields}
     if flag_objects:

@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Directions with less than this share of the largest variance are rounding noise.
+SINGULAR_BELOW = 1e-12
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists of doubles as a matrix. Null entries become NaN."""
@@ -85,11 +88,18 @@ class Moments:
         deviation = np.sqrt(np.where(variance > 0, variance, np.nan))
         return np.clip(self.covariance / np.outer(deviation, deviation), -1.0, 1.0)
 
+    def principal_axes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The directions in which the vectors vary, widest first: their variances, and their unit vectors as rows."""
+        variances, axes = np.linalg.eigh(self.covariance)
+        kept = np.flatnonzero(variances > SINGULAR_BELOW * variances.max())[::-1]
+        return variances[kept], axes.T[kept]
+
 
 def moments(rows: DataFrame, vector: str | Column) -> Moments:
     """One pass over vectors without gaps. They should be standardized, as raw products are summed."""
 
     def products(matrix: np.ndarray) -> np.ndarray:
+        # With a leading column of ones, the same product also holds the count and the sums.
         extended = np.column_stack([np.ones(len(matrix)), matrix])
         return extended.T @ extended
 

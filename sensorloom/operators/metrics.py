@@ -1,4 +1,4 @@
-"""How good predictions are."""
+"""How good predictions are, and how they are distributed."""
 
 from collections.abc import Sequence
 
@@ -7,67 +7,66 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import column, columns
 from sensorloom.functions.numeric import is_finite, varies
+from sensorloom.operators.small_tables import with_totals
 from sensorloom.storage import materialize
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
 def class_scores(rows: DataFrame, truth: str | Column, predicted: str | Column) -> DataFrame:
-    """Counts, precision, recall and F1 per ``class_label`` that occurs on either side. Unlabelled rows are skipped."""
-    labelled = rows.select(column(truth).alias("truth"), column(predicted).alias("predicted")).dropna(subset="truth")
-    confusion = labelled.groupBy("truth", "predicted").count()
-    sides = confusion.select("*", F.posexplode(F.array("truth", "predicted")).alias("side", "class_label"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+    """Counts, precision, recall and F1 per ``class_label`` that occurs on either side. Unlabelled rows are skipped.
 
-    is_truth = F.col("side") == 0
+    The rows are reduced to a confusion table, whose every cell counts once for its true and once for its predicted
+    class. A score that would divide by zero is 0.
+    """
+    labelled = rows.select(column(truth).alias("truth"), column(predicted).alias("predicted")).dropna(subset="truth")
+    confusion = labelled.groupBy("truth", "predicted").agg(F.count("*").alias("n"))
+    sides = confusion.selectExpr("*", "stack(2, true, truth, false, predicted) AS (is_truth, class_label)")
     counts = sides.groupBy("class_label").agg(
-        rows_where(is_truth).alias("n_true"),
-        rows_where(~is_truth).alias("n_predicted"),
-        rows_where(is_truth & (F.col("truth") == F.col("predicted"))).alias("n_correct"),
+        F.expr("sum(if(is_truth, n, 0)) AS n_true"),
+        F.expr("sum(if(is_truth, 0, n)) AS n_predicted"),
+        F.expr("sum(if(is_truth AND truth = predicted, n, 0)) AS n_correct"),
     )
-    n_true, n_predicted, n_correct = columns(["n_true", "n_predicted", "n_correct"])
-    return counts.withColumns(
-        {
-            "class_precision": _share(n_correct, n_predicted),
-            "class_recall": _share(n_correct, n_true),
-            "class_f1": _share(2 * n_correct, n_true + n_predicted),
-        }
+    return counts.selectExpr(
+        "*",
+        "coalesce(try_divide(n_correct, n_predicted), 0) AS class_precision",
+        "coalesce(try_divide(n_correct, n_true), 0) AS class_recall",
+        "2 * n_correct / (n_true + n_predicted) AS class_f1",
     )
 
 
 def overall_scores(per_class: DataFrame) -> DataFrame:
-    """One row from ``class_scores``: row counts, ``accuracy`` and the scores averaged with class sizes as weights."""
-    size = F.sum("n_true")
+    """One row from ``class_scores``: the ``accuracy``, and the scores averaged with class sizes as weights."""
     weighted = [
-        F.try_divide(F.sum(F.col(f"class_{score}") * F.col("n_true")), size).alias(f"weighted_{score}")
+        f"try_divide(sum(class_{score} * n_true), sum(n_true)) AS weighted_{score}"
         for score in ("precision", "recall", "f1")
     ]
-    correct = F.sum("n_correct")
-    return per_class.agg(
-        size.alias("n_rows"), correct.alias("n_right"), F.try_divide(correct, size).alias("accuracy"), *weighted
-    )
+    return per_class.selectExpr("try_divide(sum(n_correct), sum(n_true)) AS accuracy", *weighted)
 
 
 def classification_report(rows: DataFrame, truth: str | Column, predicted: str | Column) -> DataFrame:
     """``class_scores`` with the overall scores repeated in every row."""
     per_class = materialize(class_scores(rows, truth, predicted))
-    overall = overall_scores(per_class).drop("n_rows", "n_right").first().asDict()
-    return per_class.withColumns({name: F.lit(score).cast("double") for name, score in overall.items()})
+    return with_totals(per_class, overall_scores(per_class))
 
 
-def regression_errors(rows: DataFrame, truth: str | Column, predicted: str | Column, by: Sequence[str | Column] = ()):
+def regression_errors(
+    rows: DataFrame, truth: str | Column, predicted: str | Column, by: Sequence[str | Column] = ()
+) -> DataFrame:
     """Per group: ``n_pairs`` of finite values, ``mse``, ``rmse``, ``mae`` and ``r2``, null if the truth is constant."""
     actual = column(truth).cast("double")
     error = column(predicted) - actual
     mse = F.avg(error * error)
-    return rows.where(is_finite(truth) & is_finite(predicted)).groupBy(*columns(by)).agg(
+    pairs = rows.where(is_finite(truth) & is_finite(predicted))
+    return pairs.groupBy(*columns(by)).agg(
         F.count("*").alias("n_pairs"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
         F.when(varies(actual), 1 - F.try_divide(mse, F.var_pop(actual))).alias("r2"),
     )
+
+
+def prediction_distribution(rows: DataFrame, predicted: str | Column = "prediction") -> DataFrame:
+    """For each predicted class or cluster: its ``n_rows`` and their ``share`` of all rows."""
+    counts = materialize(rows.groupBy(column(predicted).alias("prediction")).agg(F.count("*").alias("n_rows")))
+    counted = with_totals(counts, counts.agg(F.sum("n_rows").alias("total")))
+    return counted.selectExpr("prediction", "n_rows", "n_rows / total AS share")

@@ -8,125 +8,106 @@ Points are rows of ``id`` (bigint), ``vector`` (array<double>) and optionally a
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sensorloom.operators.matrices import map_vectors, squared_distances, to_lists, to_matrix
+from sensorloom.functions.hashing import uniform
+from sensorloom.operators.kd_tree import KdTree
+from sensorloom.operators.matrices import map_vectors, to_lists, to_matrix
 from sensorloom.operators.ordering import first_per_group
-from sensorloom.operators.split_tree import SplitTree
+from sensorloom.operators.tile_search import TIE_DECIMALS, TIE_SLACK, match_tile, without_surplus_copies
 from sensorloom.session import shuffle_partitions
 from sensorloom.storage import materialize
 
-TIE_DECIMALS = 9
 TILE_POINTS = 1_000_000
 MAX_CELLS = 16_384
 
-_TIE_SLACK = 2 * 10.0**-TIE_DECIMALS
 _SAMPLE_PER_CELL = 48
-_LEAF_POINTS = 192
-_QUERY_CHUNK = 32_768
+_LEAST_TILE_REQUESTS = 1024
+_STORED = "id bigint, vector array<double>, payload double, block bigint"
 _MATCH = "id bigint, neighbour_id bigint, distance double, payload double"
 _ROUTE = "vector array<double>, bound double, block bigint"
 
 
-def _group_positions(groups: np.ndarray, count: int) -> list[np.ndarray]:
-    return np.split(np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups, minlength=count))[:-1])
-
-
-def _close_pairs(queries: np.ndarray, points: np.ndarray, limits: np.ndarray, k: int | None) -> tuple:
-    """Which pairs lie within the queries' limits, and the limits lowered to the k-th distance where there is one."""
-    squares = squared_distances(queries, points)
-    error = 1e-13 * (squares[:, 0] + np.ptp(points, axis=0).sum() ** 2)
-    close = squares <= (limits**2 + error)[:, None]
-    if k is not None and len(full := np.flatnonzero(np.count_nonzero(close, axis=1) >= k)):
-        kth = np.sqrt(np.partition(squares[full], k - 1, axis=1)[:, k - 1] + error[full]) + _TIE_SLACK
-        limits[full] = np.minimum(limits[full], kth)
-        close[full] &= squares[full] <= (kth**2 + error[full])[:, None]
-    return close, limits
-
-
-def _search(points: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int | None, shrink: float) -> Iterator:
-    """Positions (query, point) of the pairs within the queries' bounds that may be among their ``k`` nearest."""
-    tree = SplitTree.build(points, max(_LEAF_POINTS, 4 * (k or 0)), k or 1)
-    members = _group_positions(tree.home(points), tree.leaves)
-    home, limits = tree.home(queries), bounds + _TIE_SLACK
-
-    def visit(leaf: int, visitors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        close, limits[visitors] = _close_pairs(queries[visitors], points[members[leaf]], limits[visitors], k)
-        query, point = np.divmod(np.flatnonzero(close), close.shape[1])
-        return visitors[query], members[leaf][point]
-
-    for chunk in np.array_split(np.argsort(home, kind="stable"), math.ceil(len(home) / _QUERY_CHUNK)):
-        for leaf, visitors in enumerate(_group_positions(home[chunk], tree.leaves)):
-            if len(visitors):
-                yield visit(leaf, chunk[visitors])
-        for leaf, visitors in tree.reach(queries[chunk], limits[chunk] * shrink):
-            yield visit(leaf, chunk[visitors[home[chunk[visitors]] != leaf]])
-
-
-def _match_tile(requests: pa.Table, stored: pa.Table, k: int | None, shrink: float) -> tuple[pa.Table, np.ndarray]:
-    """One tile's matches, and each request's bound, lowered to its k-th distance where it has ``k`` matches."""
-    bounds = requests["bound"].to_numpy().copy()
-    query = point = np.empty(0, dtype=np.int64)
-    distance = np.empty(0)
-    stored = stored.sort_by("id")
-    if requests.num_rows and stored.num_rows:
-        queries, points = to_matrix(requests["vector"]), to_matrix(stored["vector"])
-        query, point = map(np.concatenate, zip(*_search(points, queries, bounds, k, shrink)))
-        distance = np.sqrt(((queries[query] - points[point]) ** 2).sum(axis=1))
-    if k is not None:
-        order = np.lexsort((point, distance.round(TIE_DECIMALS), query))
-        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        bounds[query[order[rank == k - 1]]] = distance[order[rank == k - 1]]
-        query, point, distance = (values[order[rank < k]] for values in (query, point, distance))
-    found = {"neighbour_id": stored["id"].take(point), "distance": distance, "payload": stored["payload"].take(point)}
-    return pa.table({"id": requests["id"].take(query), **found}), bounds
-
-
-def _route(cells: SplitTree, parts: int, asking: pa.Table, bounds: np.ndarray, shrink: float) -> pa.Table:
-    """A request for every block within each query's bound."""
-    queries = to_matrix(asking["vector"])
-    reached = list(cells.reach(queries, (bounds + _TIE_SLACK) * shrink))
-    query = np.concatenate([visitors for _, visitors in reached]).repeat(parts)
-    cell = np.concatenate([np.full(len(visitors), cell) for cell, visitors in reached])
-    where = {"bound": bounds[query], "block": (cell[:, None] * parts + np.arange(parts)).ravel()}
-    return pa.table({"id": asking["id"].take(query), "vector": to_lists(queries[query]), **where})
-
-
-class _PointIndex:
-    """Stored points by block. A cell is one block, or several if it would hold more than ``tile_points``."""
-
-    def __init__(self, points: DataFrame, tile_points: int):
-        payload = F.col("payload") if "payload" in points.columns else F.lit(None)
-        stored = materialize(points.select("id", "vector", payload.cast("double").alias("payload")))
-        size = stored.count()
-        wanted = min(MAX_CELLS, 2 ** round(math.log2(max(math.sqrt(size) / 24, 1))))
-        every = max(1, size // (wanted * _SAMPLE_PER_CELL))
-        sample = stored.where(F.xxhash64("id", "vector") % every == 0).toArrow().sort_by("id")
-        self.cells = SplitTree.build(to_matrix(sample["vector"]), max(1, 3 * len(sample) // (2 * wanted)))
-        self.parts = max(1, math.ceil(size / wanted / tile_points))
-        self.tile_points = tile_points
-        self.blocks = stored.withColumn("block", self.home_block() + F.pmod(F.hash("id"), F.lit(self.parts)))
-
-    def home_block(self) -> Column:
-        return map_vectors("vector", self.cells.home, "bigint") * self.parts
-
-    def serve(self, requests: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Bring requests and points of a block together. A block in great demand is served by several copies."""
-        demand = dict(requests.groupBy("block").count().collect())
-        share = min(self.tile_points, max(1024, 2 * sum(demand.values()) // (self.cells.leaves * self.parts)))
-        busy = ", ".join(f"{block}L, {math.ceil(count / share)}" for block, count in demand.items() if count > share)
-        copies = F.coalesce(F.expr(f"try_element_at(map({busy}), block)"), F.lit(1)) if busy else F.lit(1)
-        asking = requests.withColumn("copy", F.pmod(F.xxhash64("id"), copies).cast("int"))
-        serving = self.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        # Tiles cost far more than their bytes suggest, so Spark must not merge their tasks by size.
-        tasks = shuffle_partitions(requests.sparkSession)
-        asking, serving = (rows.repartition(tasks, "block", "copy").groupBy("block", "copy") for rows in (asking, serving))
+@dataclass(frozen=True)
+class _Blocks:
+    """How stored points are divided: by the cells of a tree, and each cell into ``parts`` if it is too large."""
+
+    cells: KdTree
+    parts: int
+    tile_points: int
+
+    @classmethod
+    def plan(cls, points: DataFrame, tile_points: int) -> Self:
+        """Cells come from a sample of bounded size. It affects only the balance of the tasks, never the result."""
+        size = points.count()
+        n_cells = min(MAX_CELLS, 2 ** round(math.log2(max(math.sqrt(size) / 24, 1))))
+        sample = np.empty((0, 0))
+        if n_cells > 1:
+            drawn = points.where(uniform("id", seed=0) < n_cells * _SAMPLE_PER_CELL / size)
+            sample = to_matrix(drawn.select("id", "vector").toArrow().sort_by("id")["vector"])
+        cells = KdTree.build(sample, leaf_points=max(1, 3 * len(sample) // (2 * n_cells)))
+        return cls(cells, max(1, math.ceil(size / n_cells / tile_points)), tile_points)
+
+    def store(self, points: DataFrame, k: int | None) -> DataFrame:
+        """The points with their ``block``. Surplus copies are dropped before the shuffle, so they crowd no block."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                kept = without_surplus_copies(pa.table(batch), k)
+                block = self.first_block(to_matrix(kept["vector"])) + kept["part"].to_numpy()
+                yield from kept.drop_columns("part").append_column("block", [block]).to_batches()
+
+        payload = "payload" if "payload" in points.columns else "NULL"
+        parted = points.selectExpr("id", "vector", f"double({payload}) payload", f"pmod(hash(id), {self.parts}) part")
+        return materialize(parted.mapInArrow(place, _STORED))
+
+    def first_block(self, vectors: np.ndarray) -> np.ndarray:
+        """The first block of the cell that holds each vector."""
+        return self.cells.home(vectors) * self.parts
+
+    def route(self, asking: pa.Table, bounds: np.ndarray, shrink: float) -> pa.Table:
+        """A request for every block within each query's bound."""
+        queries = to_matrix(asking["vector"])
+        reached = list(self.cells.reach(queries, (bounds + TIE_SLACK) * shrink))
+        query = np.concatenate([visitors for _, visitors in reached]).repeat(self.parts)
+        cell = np.concatenate([np.full(len(visitors), cell) for cell, visitors in reached])
+        requests = {
+            "id": asking["id"].take(query),
+            "vector": to_lists(queries[query]),
+            "bound": bounds[query],
+            "block": (cell[:, None] * self.parts + np.arange(self.parts)).ravel(),
+        }
+        return pa.table(requests)
+
+    def serve(
+        self, requests: DataFrame, stored: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Bring the requests and points of each block together. A block in great demand is served by several copies."""
+        copies = self._copies_needed(requests)
+
+        def tiles(rows: DataFrame, copy: Column) -> GroupedData:
+            # Tiles cost far more than their bytes suggest, so Spark must not merge their tasks by size.
+            dealt = rows.withColumn("copy", copy).repartition(shuffle_partitions(rows.sparkSession), "block", "copy")
+            return dealt.groupBy("block", "copy")
+
+        asking = tiles(requests, F.pmod(F.xxhash64("id"), copies).cast("int"))
+        serving = tiles(stored, F.explode(F.sequence(F.lit(0), copies - 1)))
         return asking.cogroup(serving).applyInArrow(answer, schema)
 
+    def _copies_needed(self, requests: DataFrame) -> Column:
+        """Per ``block``, enough copies that none has to serve more than twice the average number of requests."""
+        demand = dict(requests.groupBy("block").count().collect())
+        average = sum(demand.values()) // (self.cells.n_leaves * self.parts)
+        most = min(self.tile_points, max(_LEAST_TILE_REQUESTS, 2 * average))
+        busy = ", ".join(f"{block}L, {math.ceil(count / most)}" for block, count in demand.items() if count > most)
+        return F.expr(f"coalesce(try_element_at(map({busy}), block), 1)") if busy else F.lit(1)
+
 
 def nearest(
     queries: DataFrame,
@@ -143,44 +124,47 @@ def nearest(
     region is searched only if it could hold a point ``1 + slack`` times nearer than the k-th found so far, which
     saves most of the work in many dimensions; the k-th distance is at most that factor too large.
     """
+    if k < 1:
+        raise ValueError("At least one neighbour is needed")
     wanted, shrink = k + exclude_self, 1 / (1 + slack)
-    # Of many points in the same place, only those with the lowest ids can ever be chosen.
-    index = _PointIndex(first_per_group(points, ["vector"], [F.col("id")], wanted, "_copy"), tile_points)
-    cells, parts = index.cells, index.parts
+    blocks = _Blocks.plan(points, tile_points)
+    stored = blocks.store(points, wanted)
 
-    def at_home(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        matches, bounds = _match_tile(requests, stored, wanted, shrink)
-        onward = requests.select(["id", "vector", "bound", "block"])
+    def answer_at_home(requests: pa.Table, tile: pa.Table) -> pa.Table:
+        """The matches in the queries' own block, followed by their requests to other blocks."""
+        matches, bounds = match_tile(requests, tile, wanted, shrink)
+        onward = requests.drop_columns("copy")
         if requests.num_rows:
-            onward = _route(cells, parts, requests, bounds, shrink)
+            onward = blocks.route(requests, bounds, shrink)
             onward = onward.filter(onward["block"].to_numpy() != requests["block"][0].as_py())
         return pa.concat_tables([matches, onward], promote_options="default")
 
-    def elsewhere(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        return _match_tile(requests, stored, wanted, shrink)[0]
+    def answer_elsewhere(requests: pa.Table, tile: pa.Table) -> pa.Table:
+        return match_tile(requests, tile, wanted, shrink)[0]
 
-    asked = queries.select("id", "vector", F.lit(float(radius)).alias("bound"), index.home_block().alias("block"))
-    first = materialize(index.serve(materialize(asked), at_home, f"{_MATCH}, {_ROUTE}"))
+    home = map_vectors("vector", blocks.first_block, "bigint").alias("block")
+    asked = materialize(queries.select("id", "vector", F.lit(float(radius)).alias("bound"), home))
+    at_home = materialize(blocks.serve(asked, stored, answer_at_home, f"{_MATCH}, {_ROUTE}"))
     is_request = F.col("block").isNotNull()
-    second = index.serve(first.where(is_request).select(asked.columns), elsewhere, _MATCH)
-    candidates = first.where(~is_request).select(second.columns).union(second).where(F.col("distance") <= radius)
+    elsewhere = blocks.serve(at_home.where(is_request).select(asked.columns), stored, answer_elsewhere, _MATCH)
+
+    candidates = at_home.where(~is_request).select(elsewhere.columns).union(elsewhere)
     if exclude_self:
-        candidates = candidates.where(F.col("id") != F.col("neighbour_id"))
+        candidates = candidates.where("id != neighbour_id")
     closest_first = [F.rint(F.col("distance") * 10.0**TIE_DECIMALS), F.col("neighbour_id")]
-    return first_per_group(candidates, ["id"], closest_first, k, "rank")
+    return first_per_group(candidates.where(F.col("distance") <= radius), ["id"], closest_first, k, "rank")
 
 
 def within(queries: DataFrame, points: DataFrame, radius: float, tile_points: int = TILE_POINTS) -> DataFrame:
-    """All pairs of a query and a point at most ``radius`` apart. Meant for thinned-out points such as grid cells."""
-    index = _PointIndex(points, tile_points)
-    cells, parts = index.cells, index.parts
+    """Every query with every point at most ``radius`` away. Meant for thinned-out points, such as one per grid cell."""
+    blocks = _Blocks.plan(points, tile_points)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield from _route(cells, parts, pa.table(batch), np.full(len(batch), float(radius)), 1.0).to_batches()
+            yield from blocks.route(pa.table(batch), np.full(len(batch), float(radius)), shrink=1.0).to_batches()
 
-    def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        return _match_tile(requests, stored, None, 1.0)[0]
+    def answer(requests: pa.Table, tile: pa.Table) -> pa.Table:
+        return match_tile(requests, tile, k=None, shrink=1.0)[0]
 
     asked = materialize(queries.select("id", "vector").mapInArrow(route, f"id bigint, {_ROUTE}"))
-    return index.serve(asked, answer, _MATCH).where(F.col("distance") <= radius)
+    return blocks.serve(asked, blocks.store(points, k=None), answer, _MATCH).where(F.col("distance") <= radius)

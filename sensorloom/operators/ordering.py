@@ -1,22 +1,18 @@
-"""Positions in a sort order, without ever sorting a whole table or a whole series in one task.
-
-A window partitioned by station gives the busiest station to a single task. Here rows are range-partitioned on
-their complete sort key instead, which cuts long series, and even long runs of one timestamp, into even pieces.
-"""
+"""Places in a sort order, without ever sorting a whole table in one task."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import columns
-from sensorloom.operators.partitioning import uniform
+from sensorloom.functions.hashing import uniform
 from sensorloom.storage import materialize
 
 INDEX = "_index"
-CHUNK_ROWS = 4096
+PROBE_ROWS = 16_384
 
 # monotonically_increasing_id keeps the partition above this bit and the row's place in the partition below it.
 _PARTITION_SHIFT = 33
@@ -25,69 +21,38 @@ _PARTITION_SHIFT = 33
 def with_index(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add ``INDEX``: each row's place in ``order``, from 0 and without gaps.
 
-    Range boundaries are sampled and would differ if the sort ran again, so the sorted rows are checkpointed. Only
-    one count per partition is collected.
+    Rows are range-partitioned on their complete sort key, which cuts even a long run of one timestamp into even
+    pieces. Range boundaries are sampled and would differ if the sort ran again, so the sorted rows are
+    checkpointed. Only one count per partition is collected.
     """
     keys = columns(order)
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     placed = materialize(ranged.withColumn(INDEX, F.monotonically_increasing_id()))
-    partition = F.shiftright(INDEX, _PARTITION_SHIFT).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    partition = f"int(shiftright({INDEX}, {_PARTITION_SHIFT}))"
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     corrections = ", ".join(f"{start - (number << _PARTITION_SHIFT)}L" for number, start in enumerate(starts))
-    return placed.withColumn(INDEX, F.col(INDEX) + F.expr(f"array({corrections})")[partition])
-
-
-def chunk_of(index: Column, chunk_rows: int = CHUNK_ROWS) -> Column:
-    return F.call_function("div", index, F.lit(chunk_rows))
-
-
-def series_facts(indexed: DataFrame, by: Sequence[str], **facts: Column) -> DataFrame:
-    """One row per series: its ``_first`` index, its ``_length`` and the given aggregates."""
-    return indexed.groupBy(*columns(by)).agg(
-        F.min(INDEX).alias("_first"),
-        F.count("*").alias("_length"),
-        *[fact.alias(name) for name, fact in facts.items()],
-    )
+    return placed.withColumn(INDEX, F.expr(f"{INDEX} + array({corrections})[{partition}]"))
 
 
-def with_series_facts(indexed: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every row the ``series_facts`` of its series and its ``_position`` in it, from 0.
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """For each amount add ``<amount>_so_far``, its sum in the group up to this row, and ``<amount>_total``.
 
-    ``indexed`` must be sorted by ``by`` first, so that a series covers one range of indexes. Its facts are repeated
-    for every chunk of that range, and no join key matches more than one chunk of rows.
+    Groups are cut into ranges. Each range sums its own rows and adds what the ranges before it carry over.
     """
-    first = F.col("_first")
-    series = F.struct(F.lit(0).alias("_all"), *columns(by))
-    chunks = F.explode(F.sequence(chunk_of(first), chunk_of(first + F.col("_length") - 1)))
-    per_chunk = facts.withColumn("_series", series).drop(*by).withColumn("_chunk", chunks)
-    keyed = indexed.withColumns({"_series": series, "_chunk": chunk_of(F.col(INDEX))})
-    joined = keyed.join(per_chunk, ["_series", "_chunk"], "left")
-    return joined.withColumn("_position", F.col(INDEX) - first).drop("_series", "_chunk", "_first")
-
-
-def with_row_number(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number the rows of every group from 1, as the window function of that name does, for groups of any size."""
-    indexed = with_index(rows, [*by, *order])
-    placed = with_series_facts(indexed, series_facts(indexed, by), by)
-    return placed.withColumn(name, F.col("_position") + 1).drop(INDEX, "_position", "_length")
-
-
-def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """For each amount add ``<amount>_so_far``, its sum in the group up to this row, and ``<amount>_total``."""
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_piece", F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     group = Window.partitionBy(*by)
-    earlier = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = ranged.groupBy(*by, "_piece").agg(*[F.sum(name).alias(name) for name in amounts])
-    carried = pieces.select(
+    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    range_sums = ranged.groupBy(*by, "_range").agg(*[F.sum(name).alias(name) for name in amounts])
+    carried = range_sums.select(
         *by,
-        "_piece",
-        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_so_far") for name in amounts],
+        "_range",
+        *[F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"{name}_so_far") for name in amounts],
         *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
     )
-    within = Window.partitionBy(*by, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in amounts}
-    return ranged.join(carried, [*by, "_piece"]).withColumns(totals).drop("_piece")
+    own_range = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(own_range) for name in amounts}
+    return ranged.join(carried, [*by, "_range"]).withColumns(totals).drop("_range")
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
@@ -99,59 +64,64 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column],
     return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= count)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: str | None = None):
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: str | None = None
+) -> DataFrame:
     """One whole row per key: the greatest by ``order``, nulls lowest. ``count`` names a column of group sizes.
 
     This is an aggregate rather than a window, so repeats of a key are reduced before the shuffle.
     """
     others = F.struct(*columns(name for name in rows.columns if name not in key))
-    winners = rows.groupBy(*columns(key)).agg(
-        F.max_by(others, F.struct(*columns(order))).alias("_winner"), F.count("*").alias(count or "_count")
-    )
-    return winners.select(*columns(key), "_winner.*", *([count] if count else []))
+    winner = F.max_by(others, F.struct(*columns(order))).alias("_winner")
+    counted = [count] if count else []
+    winners = rows.groupBy(*columns(key)).agg(winner, *[F.count("*").alias(name) for name in counted])
+    return winners.select(*columns(key), "_winner.*", *counted)
 
 
 def key_at_rank(
-    rows: DataFrame,
-    key: Mapping[str, Column],
-    row_id: Column,
-    rank_of: Callable[[int], int],
-    probe_rows: int = 4096,
-) -> tuple | None:
-    """The exact sort key at place ``rank_of(number of rows)``, from 0; None if there is no such place.
-
-    Nothing is shuffled. A small sample suggests two keys on either side of the wanted one, a counting pass finds
-    the stretch that really holds it, and the search goes on there. Each step shrinks the stretch about twentyfold.
-    The parts of ``key`` must be numbers or text, neither null nor NaN.
-    """
-    remaining = rows.select(F.struct(*[part.alias(name) for name, part in key.items()]).alias("key"), row_id.alias("id"))
-    key_type = remaining.schema["key"].dataType
-
-    def literal(values: tuple) -> Column:
-        return F.struct(*[F.lit(value).cast(part.dataType).alias(part.name) for value, part in zip(values, key_type)])
+    rows: DataFrame, key: Sequence[str | Column], row_id: str, rank: int, size: int, probe_rows: int = PROBE_ROWS
+) -> tuple:
+    """The exact sort key at place ``rank``, from 0, among the ``size`` rows. This is selection without sorting.
 
-    size = remaining.count()
-    rank = rank_of(size)
+    A sample suggests two keys on either side of the wanted one, a counting pass finds the stretch that really holds
+    it, and the search goes on in that stretch, which is about thirty times shorter. Nothing is shuffled. The parts
+    of ``key`` must be numbers or text, neither null nor NaN.
+    """
     if not 0 <= rank < size:
-        return None
+        raise ValueError(f"There is no place {rank} among {size} rows")
+    parts = [part.alias(f"part_{number}") for number, part in enumerate(columns(key))]
+    stretch = rows.select(F.struct(*parts), *columns([row_id])).toDF("key", "id")
     attempt = 0
     while size > probe_rows:
+        if attempt:
+            stretch = materialize(stretch)
         attempt += 1
-        drawn = remaining.orderBy(uniform(F.col("id"), F.col("key"), seed=attempt)).select("key.*").take(probe_rows)
-        probe = sorted(map(tuple, drawn))
-        centre, margin = rank * len(probe) // size, math.ceil(1.5 * math.sqrt(len(probe)))
-        low, high = probe[max(centre - margin, 0)], probe[min(centre + margin, len(probe) - 1)]
-        value = F.col("key")
-        edges = [value < literal(low), value <= literal(low), value < literal(high), value <= literal(high)]
-        below, through_low, below_high, through_high = remaining.agg(*map(F.count_if, edges)).first()
-        if rank < below:
-            remaining, size = remaining.where(edges[0]), below
+        low, high = _likely_bounds(stretch, rank / size, probe_rows / size, attempt)
+        value, low_key, high_key = F.col("key"), _key_literal(stretch, low), _key_literal(stretch, high)
+        edges = [value < low_key, value <= low_key, value < high_key, value <= high_key]
+        below_low, through_low, below_high, through_high = stretch.agg(*map(F.count_if, edges)).first()
+        if rank < below_low:
+            inside, start, end = value < low_key, 0, below_low
         elif rank < through_low:
             return low
         elif rank < below_high:
-            remaining, rank, size = remaining.where(~edges[1] & edges[2]), rank - through_low, below_high - through_low
+            inside, start, end = (value > low_key) & (value < high_key), through_low, below_high
         elif rank < through_high:
             return high
         else:
-            remaining, rank, size = remaining.where(~edges[3]), rank - through_high, size - through_high
-    return tuple(remaining.select("key.*").orderBy(*key).offset(rank).first())
+            inside, start, end = value > high_key, through_high, size
+        stretch, rank, size = stretch.where(inside), rank - start, end - start
+    return tuple(stretch.orderBy("key").offset(rank).first().key)
+
+
+def _likely_bounds(stretch: DataFrame, quantile: float, sampled_share: float, seed: int) -> tuple[tuple, tuple]:
+    """Two sampled keys that lie four standard errors below and above the quantile."""
+    drawn = stretch.where(uniform("id", "key", seed=seed) < sampled_share).select("key.*").toArrow()
+    probe = sorted(zip(*drawn.to_pydict().values())) or [tuple(stretch.first().key)]
+    centre, margin = int(quantile * len(probe)), math.ceil(2 * math.sqrt(len(probe)))
+    return probe[max(centre - margin, 0)], probe[min(centre + margin, len(probe) - 1)]
+
+
+def _key_literal(stretch: DataFrame, values: tuple) -> Column:
+    fields = stretch.schema["key"].dataType
+    return F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(values, fields)])

@@ -2,91 +2,89 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from sensorloom.functions.columns import column, columns
+from sensorloom.functions.columns import column, quoted
+from sensorloom.functions.hashing import row_hash
 from sensorloom.session import shuffle_partitions
+from sensorloom.storage import Files
 
 BROADCAST_BYTES = 16 << 20
-HOT_KEY_SHARE = 0.02
+SPREAD_BYTES_PER_CORE = 32 << 20
+LEAST_HOT_ROWS = 2048
+STREAM_SALTS = 16
 
-_HASH_RANGE = 1 << 53
+_SAMPLED_SHARE = 0.01
+_FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType)
 
 
-def uniform(*values: Column, seed: int) -> Column:
-    """A number in [0, 1) that looks random but depends only on the values, so a retried task draws it again."""
-    return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(_HASH_RANGE)) / float(_HASH_RANGE)
+def hot_keys(rows: DataFrame, by: Sequence[str]) -> Column | None:
+    """A condition for the keys with more rows than a shuffle task's fair share; None if there is no such key.
 
-
-def row_hash(rows: DataFrame, exclude: Sequence[str | None] = ()) -> Column:
-    """A 64-bit hash of a row's plain columns."""
-    plain = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, T.AtomicType) and not isinstance(field.dataType, T.VariantType)
-    ]
-    return F.xxhash64(F.lit(0), *columns(name for name in plain if name not in exclude))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give costly per-row work all cores when ``rows`` come from fewer files than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
-        return rows
-    return rows.repartition(max(cores, shuffle_partitions(rows.sparkSession)))
-
-
-def collect_small(rows: DataFrame, most: int, what: str) -> list[Row]:
-    """All rows of a table that is small by nature, such as settings or class labels; an error if it is not."""
-    found = rows.take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"Expected at most {most} {what}")
-    return found
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A table of a few computed rows, such as a model's coefficients. Reading it starts no Python worker."""
-    fields = T.StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def _measure_bytes(rows: DataFrame) -> int:
-    width = F.lit(16 * len(rows.columns))
-    for field in rows.schema:
-        if not isinstance(field.dataType, T.NumericType | T.BooleanType | T.TimestampType | T.DateType):
-            width += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(width)).first()[0] or 0
+    There can be at most one hot key per task. They are estimated from a sample, which is safe because the answer
+    only chooses between two ways to the same result.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    key = F.xxhash64(*[column(name).cast(rows.schema[name].dataType) for name in by])
+    counts = rows.select(key.alias("key")).sample(fraction=_SAMPLED_SHARE, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(tasks + 1))
+    fair_share = max(largest.pop(None, 0) / tasks, LEAST_HOT_ROWS * _SAMPLED_SHARE)
+    hot = [hashed for hashed, count in largest.items() if count > fair_share]
+    return key.isin(hot) if hot else None
 
 
 def lookup(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join ``table`` to ``facts``: broadcast if it measures at most ``broadcast_bytes``, else by a salted shuffle.
+    """Join ``table`` to ``facts``: broadcast if it measures at most ``broadcast_bytes``, else by ``balanced_join``.
 
     ``table`` is read once more to measure it, so it should be stored or materialized.
     """
     if _measure_bytes(table) <= broadcast_bytes:
         return facts.join(F.broadcast(table), list(on), how)
-    return salted_join(facts, table, on, how)
+    return balanced_join(facts, table, on, how)
+
+
+def _measure_bytes(rows: DataFrame) -> int:
+    varying = [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)]
+    widths = [f"{16 * len(rows.columns)}L", *[f"coalesce(octet_length(string({name})), 0)" for name in varying]]
+    return rows.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
 
 
-def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join that deals the rows of frequent ``facts`` keys out over many tasks.
+def balanced_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti join that deals the ``facts`` of a hot key out over all tasks.
 
-    One sketching pass finds the keys that may exceed ``HOT_KEY_SHARE``, of which there are at most 50, and only
-    their ``table`` rows are repeated. A stream cannot be looked at in advance, so there every key gets a few salts.
+    Only the ``table`` rows of hot keys are repeated. A stream cannot be looked at in advance, so there every key
+    gets a few salts.
     """
-    key = F.xxhash64(*[column(name).cast(facts.schema[name].dataType) for name in on])
     if facts.isStreaming:
-        salts = F.lit(16)
-    else:
-        hot = facts.select(key.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        salts = F.when(key.isin(hot), shuffle_partitions(facts.sparkSession)).otherwise(1)
-    salted_facts = facts.withColumn("_salt", F.pmod(row_hash(facts), salts).cast("int"))
+        return salted_join(facts, table, on, F.lit(STREAM_SALTS), how)
+    is_hot = hot_keys(facts, on)
+    if is_hot is None:
+        return facts.join(table, list(on), how)
+    salts = F.when(is_hot, 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    return salted_join(facts, table, on, salts, how)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], salts: Column, how: str) -> DataFrame:
+    """Divide each key's ``facts`` into ``salts`` parts, and repeat its ``table`` rows for each.
+
+    The salt comes from a row's content and input partition. That also parts exact copies, and a retried task draws
+    the same salts again, which a random number would not.
+    """
+    draw = F.xxhash64(row_hash(facts), F.spark_partition_id())
+    salted_facts = facts.withColumn("_salt", F.pmod(draw, salts).cast("int"))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(salted_table, [*on, "_salt"], how).drop("_salt")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give costly per-row work all cores when ``rows`` come from a few small files. Larger input is not shuffled."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    has_few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
+    if has_few_files and Files(spark).input_bytes(rows) < cores * SPREAD_BYTES_PER_CORE:
+        return rows.repartition(cores)
+    return rows

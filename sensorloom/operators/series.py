@@ -1,6 +1,6 @@
 """Row-based time-series operators: lags, moving averages, sampling steps and shifted forecast targets."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom.functions.columns import column, columns, require_columns
-from sensorloom.functions.horizons import parse_horizons
+from sensorloom.functions.horizons import Horizon, parse_horizons
 from sensorloom.functions.numeric import finite
-from sensorloom.functions.times import HOUR, as_time
-from sensorloom.operators.ordering import CHUNK_ROWS, INDEX, chunk_of, series_facts, with_index, with_series_facts
-from sensorloom.storage import materialize
+from sensorloom.functions.times import as_time
+from sensorloom.operators import windows
+from sensorloom.operators.ordering import INDEX
+from sensorloom.operators.windows import LENGTH, POSITION, WindowColumns
+
+_HOUR_MS = 3_600_000
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,10 @@ class Series:
     tie_break: Sequence[str] = ()
     epoch_unit: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.by, self.time, *self.tie_break]
+
     def clock(self, rows: DataFrame) -> Column:
         """A number that sorts rows by time, null for those without one. Epoch numbers sort as they are stored."""
         data_type = rows.schema[self.time].dataType
@@ -34,67 +41,61 @@ class Series:
             return column(self.time) if isinstance(data_type, T.IntegralType) else finite(self.time)
         return F.unix_micros(as_time(rows, self.time))
 
-    def gap_micros(self, rows: DataFrame, window: WindowSpec) -> Column:
-        micros = F.unix_micros(as_time(rows, self.time, self.epoch_unit))
-        return micros - F.lag(micros).over(window)
+    def order(self, rows: DataFrame) -> list[Column]:
+        """What sorts the rows of a series."""
+        require_columns(rows, self.columns, "series columns")
+        return [self.clock(rows), *columns(self.tie_break)]
 
-    def indexed(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a time, with an ``INDEX`` that runs through one series after another."""
-        require_columns(rows, [self.time, *self.by, *self.tie_break], "series columns")
-        clock = self.clock(rows)
-        return with_index(rows.where(clock.isNotNull()), [*self.by, clock, *self.tie_break])
+    def timed(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a time. The others have no place in a series."""
+        require_columns(rows, [self.time], "time column")
+        return rows.where(self.clock(rows).isNotNull())
 
 
-def look_back(
-    indexed: DataFrame, by: Sequence[str], reach: int, features: Callable[[WindowSpec], Mapping[str, Column]]
-) -> DataFrame:
-    """Add window ``features`` that look at most ``reach`` rows back within a series.
+def _look_back(rows: DataFrame, series: Series, reach: int, added: WindowColumns) -> DataFrame:
+    return windows.look_back(series.timed(rows), series.by, series.order(rows), reach, added)
 
-    The window runs over fixed-size chunks of the index. The last ``reach`` rows of a chunk are also lent to the
-    next one, so every row sees the same predecessors as in a window over its whole series.
-    """
-    size = max(CHUNK_ROWS, 8 * reach)
-    home = chunk_of(F.col(INDEX), size)
-    lent = indexed.withColumn("_chunk", F.explode(F.sequence(home, chunk_of(F.col(INDEX) + reach, size))))
-    window = Window.partitionBy("_chunk", *columns(by)).orderBy(INDEX)
-    return lent.withColumns(dict(features(window))).where(F.col("_chunk") == home).drop("_chunk")
+
+def _gap_column(rows: DataFrame, series: Series, name: str) -> WindowColumns:
+    """A column with the milliseconds since the previous row."""
+    micros = F.unix_micros(as_time(rows, series.time, series.epoch_unit))
+    return lambda window: {name: (micros - F.lag(micros).over(window)) / 1000}
 
 
 def with_lags(rows: DataFrame, series: Series, value: str, lags: Sequence[int]) -> DataFrame:
     """Add ``lag_<n>`` for each lag, the ``change`` since the previous row and the whole ``gap_ms`` to it."""
+    if min(lags, default=1) < 1:
+        raise ValueError("Lags must be at least 1")
 
-    def features(window: WindowSpec) -> dict[str, Column]:
+    def added(window: WindowSpec) -> dict[str, Column]:
         return {
             **{f"lag_{lag}": F.lag(column(value), lag).over(window) for lag in lags},
             "change": column(value) - F.lag(column(value)).over(window),
-            "gap_ms": F.call_function("div", series.gap_micros(rows, window), F.lit(1000)),
+            **_gap_column(rows, series, "gap_ms")(window),
         }
 
-    return look_back(series.indexed(rows), series.by, max([1, *lags]), features).drop(INDEX)
+    return _look_back(rows, series, max(lags, default=1), added).withColumn("gap_ms", F.floor("gap_ms"))
 
 
 def with_moving_average(rows: DataFrame, series: Series, value: str, points: int) -> DataFrame:
     """Add the mean (``ma<points>``) and count (``n_values``) of the finite values in each row's trailing frame."""
+    if points < 1:
+        raise ValueError("A moving average needs at least one point")
 
-    def features(window: WindowSpec) -> dict[str, Column]:
+    def added(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(1 - points, 0)
         return {
             "n_values": F.count(finite(value)).over(frame).cast("int"),
             f"ma{points}": F.avg(finite(value)).over(frame),
         }
 
-    return look_back(series.indexed(rows), series.by, points - 1, features).drop(INDEX)
-
-
-def _with_gaps(indexed: DataFrame, series: Series) -> DataFrame:
-    times = indexed.select(*columns([*series.by, series.time]), INDEX)
-    return look_back(times, series.by, 1, lambda window: {"gap_ms": series.gap_micros(times, window) / 1000})
+    return _look_back(rows, series, points - 1, added)
 
 
 def gaps(rows: DataFrame, series: Series) -> DataFrame:
     """The series keys of every timed row and ``gap_ms`` to the row before it, null for the first."""
-    indexed = series.indexed(rows.select(*columns([*series.by, series.time, *series.tie_break])))
-    return _with_gaps(indexed, series).select(*columns(series.by), "gap_ms")
+    times = rows.select(*columns(series.columns))
+    return _look_back(times, series, 1, _gap_column(times, series, "gap_ms")).select(*columns(series.by), "gap_ms")
 
 
 def sampling_steps(rows: DataFrame, series: Series) -> DataFrame:
@@ -103,7 +104,8 @@ def sampling_steps(rows: DataFrame, series: Series) -> DataFrame:
     The median's state is a count per distinct gap. Distinct gaps add up to no more than the series' span, so there
     are at most sqrt(2 * span) of them however many rows it has: 250,000 for a year of millisecond times.
     """
-    return gaps(rows, series).groupBy(*columns(series.by)).agg(
+    per_series = gaps(rows, series).groupBy(*columns(series.by))
+    return per_series.agg(
         F.count("gap_ms").alias("n_gaps"),
         F.median("gap_ms").alias("median_gap_ms"),
         F.max("gap_ms").alias("max_gap_ms"),
@@ -120,18 +122,55 @@ def with_forecast_targets(rows: DataFrame, series: Series, value: str, horizons:
     parsed = parse_horizons(horizons)
     if not parsed:
         raise ValueError("At least one horizon is needed")
-    indexed = series.indexed(rows)
-    median = F.median("gap_ms")
-    step = F.when(median > 0, median).otherwise(HOUR / 1000)
-    shifts = {f"shift_{h.name}": F.greatest(F.floor(h.hours * HOUR / 1000 / step), F.lit(1)) for h in parsed}
-    summary = series_facts(_with_gaps(indexed, series), series.by, **shifts)
-    placed = with_series_facts(indexed, materialize(summary), series.by)
-
-    # Each value is sent back to the rows whose target it is. Indexes are unique, so this shuffle cannot be skewed.
-    by_horizon = F.posexplode(F.array(*shifts)).alias("horizon", "shift")
-    sent = placed.select(INDEX, "_position", column(value).alias("value"), by_horizon).where("_position >= shift")
-    received = [F.expr(f"max(value) FILTER (WHERE horizon = {i}) AS target_{h.name}") for i, h in enumerate(parsed)]
+    timed = series.timed(rows)
+    gap = _gap_column(timed, series, "_gap_ms")
+
+    def ordinary(groups: DataFrame, window: WindowSpec) -> DataFrame:
+        placed = groups.withColumns({**gap(window), **windows.places_in(window)})
+        step = F.median("_gap_ms").over(Window.partitionBy(*columns(series.by)))
+        shifted = _with_shifts(placed.withColumn("_step_ms", step).drop("_gap_ms"), parsed)
+        return _targets_by_window(shifted, series.by, value, parsed)
+
+    def hot(indexed: DataFrame) -> DataFrame:
+        gapped = windows.look_back_in_chunks(indexed, series.by, 1, gap)
+        placed = windows.with_group_facts(indexed, series.by, {"_step_ms": F.median("_gap_ms")}, source=gapped)
+        return _targets_by_join(_with_shifts(placed, parsed), value, parsed)
+
+    targeted = windows.by_group_size(timed, series.by, series.order(timed), ordinary, hot)
+    longest_shift = F.greatest(F.lit(1), *[f"shift_{horizon.name}" for horizon in parsed])
+    n_complete = F.greatest(F.col(LENGTH) - longest_shift, F.lit(0))
+    flagged = targeted.withColumns({"n_complete": n_complete, "is_latest": F.col(POSITION) >= n_complete})
+    return flagged.withColumnRenamed(POSITION, "row_index").drop(LENGTH)
+
+
+def _with_shifts(rows: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
+    step = f"if(_step_ms > 0, _step_ms, {_HOUR_MS})"
+    shifts = {
+        f"shift_{horizon.name}": F.expr(f"greatest(floor({horizon.hours * _HOUR_MS} / {step}), 1)")
+        for horizon in horizons
+    }
+    return rows.withColumns(shifts).drop("_step_ms")
+
+
+def _targets_by_window(rows: DataFrame, by: Sequence[str], value: str, horizons: Sequence[Horizon]) -> DataFrame:
+    """``lead`` takes only a constant offset, but the row k places on is the next one with the same position modulo k.
+
+    The rows are partitioned by series already, so these windows need no further shuffle.
+    """
+    targets = {}
+    for horizon in horizons:
+        every_kth = Window.partitionBy(*columns(by), F.pmod(POSITION, f"shift_{horizon.name}")).orderBy(POSITION)
+        targets[f"target_{horizon.name}"] = F.lead(column(value)).over(every_kth)
+    return rows.withColumns(targets)
+
+
+def _targets_by_join(indexed: DataFrame, value: str, horizons: Sequence[Horizon]) -> DataFrame:
+    """Send each value back to the rows whose target it is. Indexes are unique, so this shuffle cannot be skewed."""
+    shifts = F.posexplode(F.array(*[f"shift_{horizon.name}" for horizon in horizons])).alias("horizon", "shift")
+    sent = indexed.select(INDEX, POSITION, column(value).alias("value"), shifts).where(f"{POSITION} >= shift")
+    received = [
+        F.expr(f"max(value) FILTER (WHERE horizon = {number}) AS target_{horizon.name}")
+        for number, horizon in enumerate(horizons)
+    ]
     targets = sent.groupBy((F.col(INDEX) - F.col("shift")).alias(INDEX)).agg(*received)
-    n_complete = F.greatest(F.col("_length") - F.greatest(F.lit(1), *shifts), F.lit(0))
-    flags = {"row_index": F.col("_position"), "n_complete": n_complete, "is_latest": F.col("_position") >= n_complete}
-    return placed.join(targets, INDEX, "left").withColumns(flags).drop(INDEX, "_position", "_length")
+    return indexed.drop(*[f"target_{horizon.name}" for horizon in horizons]).join(targets, INDEX, "left")

@@ -47,7 +47,8 @@ def save(spark: SparkSession, state: Any, folder: str) -> None:
         if isinstance(value, MLWritable):
             name = f"model-{uuid.uuid4().hex}"
             value.save(f"{folder}/{name}")
-            return {"model": name, "module": type(value).__module__.removeprefix("pyspark.ml."), "class": type(value).__name__}
+            module = type(value).__module__.removeprefix("pyspark.ml.")
+            return {"model": name, "module": module, "class": type(value).__name__}
         if dataclasses.is_dataclass(value):
             if type(value).__name__ not in _CLASSES:
                 raise TypeError(f"Mark {type(value).__name__} as @persistent to save it")

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import as_time, instant
+from sensorloom.functions.times import as_time, epoch_micros, newest_time
 from sensorloom.models.rules import RuleClassifier
 from sensorloom.sources.versioned import VersionedTable
 
@@ -16,23 +16,28 @@ _ARRIVED_BEFORE = "arrived_before_micros"
 
 
 def append_new_alerts(
-    readings: DataFrame, arrival: str, rules: RuleClassifier, table: VersionedTable, until: str | dt.datetime | None = None
+    readings: DataFrame,
+    arrival: str,
+    rules: RuleClassifier,
+    table: VersionedTable,
+    until: str | dt.datetime | None = None,
 ) -> int | None:
     """Label the readings that arrived since the last run and before ``until``, by default all, and append them.
 
     How far the job has got is committed together with the rows, so a repeated or crashed run adds nothing twice.
     Returns the ``run_number`` that the rows were given, or None if there was nothing left to do.
     """
-    arrived = as_time(readings, arrival)
     if until is None:
-        limit = readings.agg(F.unix_micros(F.max(arrived)) + 1).first()[0]
+        newest = newest_time(readings, arrival)
+        limit = None if newest is None else epoch_micros(newest) + 1
     else:
-        limit = (instant(until) - instant("1970-01-01")) // dt.timedelta(microseconds=1)
+        limit = epoch_micros(until)
     version = table.version()
     if limit is None or version.has_seen((_ARRIVED_BEFORE, limit)):
         log.info("All readings up to %s are labelled already", until or "now")
         return None
 
+    arrived = as_time(readings, arrival)
     new = readings.where(arrived < F.timestamp_micros(F.lit(limit)))
     if _ARRIVED_BEFORE in version.progress:
         new = new.where(arrived >= F.timestamp_micros(F.lit(version.progress[_ARRIVED_BEFORE])))

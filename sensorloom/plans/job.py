@@ -1,99 +1,91 @@
 """Runs the steps that a job's settings list, records the run, and lets a stopped job continue."""
 
-import json
 import logging
-from collections.abc import Mapping
 from typing import Any
 
-import yaml
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from sensorloom import persistence
-from sensorloom.plans.steps import STEPS, Job
-from sensorloom.sources.store import required
-from sensorloom.storage import Files
+from sensorloom.plans.settings import Settings
+from sensorloom.plans.steps import STEPS, Job, Outputs
 from sensorloom.tracking import COMPLETED, FAILED, PAUSED, RUNNING, Run, RunHistory
+from sensorloom.validation import one_of, required
 
 log = logging.getLogger(__name__)
 
-Settings = Mapping[str, Any]
-
-
-def load_settings(spark: SparkSession, path: str) -> dict[str, Any]:
-    """A settings file in YAML or JSON, from any file system that Spark can read."""
-    text = Files(spark).read(path)
-    settings = json.loads(text) if path.endswith(".json") else yaml.safe_load(text)
-    if not isinstance(settings, dict):
-        raise ValueError(f"{path} does not hold a mapping of settings")
-    return settings
-
-
-def step_folder(settings: Settings, number: int) -> str:
-    """Where the output of a step, counted from 1, is stored."""
-    return f"{required(settings.get('state'), 'state folder')}/{settings['experiment']}/step-{number}"
-
-
-def load_step(spark: SparkSession, settings: Settings, number: int) -> dict[str, Any]:
-    """The stored outputs of a step by name, and the ``run`` they belong to."""
-    folder = step_folder(settings, number)
-    if not persistence.is_saved(spark, folder):
-        raise ValueError(f"The output of step {number} is missing from {folder}; run that step first")
-    return persistence.load(spark, folder)
-
-
-def _first_unfinished(spark: SparkSession, settings: Settings) -> int:
-    number = 1
-    while settings.get("state") and persistence.is_saved(spark, step_folder(settings, number)):
-        number += 1
-    return number
-
 
 def run_job(
     spark: SparkSession,
     settings: Settings,
-    rows: DataFrame | None = None,
+    inputs: Outputs | None = None,
     start_at: int | None = None,
     stop_after: int | None = None,
 ) -> Job:
     """Run the ``steps`` as one run of the ``experiment``, recorded in the ``history`` folder.
 
-    ``rows`` stand in for an extract step. If the settings name a ``state`` folder, every step's output is stored
-    there, and the next start continues after the last stored step without going back to the source. A start at a
-    later step fails if an earlier one's output is missing.
+    ``inputs`` stand in for the outputs of steps that are not listed: ``{"rows": table}`` replaces an extract step.
+    If the settings name a ``state`` folder, every step's output is stored there, and the next start continues the
+    same run after the last stored step, without going back to the source. A start at a later step fails if an
+    earlier one's output is missing. Steps count from 1.
     """
-    steps = [dict(step) for step in required(settings.get("steps"), "list of steps")]
-    kinds = [step.pop("type", None) for step in steps]
-    unknown = [kind for kind in kinds if kind not in STEPS]
-    if unknown:
-        raise ValueError(f"Unknown step type {unknown[0]!r}; choose from {', '.join(STEPS)}")
-
+    steps = required(settings.get("steps"), "list of steps")
+    progress = [
+        {"step_order": number, "step_type": one_of(step.get("type"), STEPS, "step type")}
+        for number, step in enumerate(steps, 1)
+    ]
     run = Run(required(settings.get("experiment"), "experiment's name"))
-    job = Job(spark, RunHistory(spark, settings.get("history")), run, {} if rows is None else {"rows": rows})
-    progress = [{"step_order": number, "step_type": kind} for number, kind in enumerate(kinds, 1)]
-    first, last = max(start_at or 1, _first_unfinished(spark, settings)), min(stop_after or len(steps), len(steps))
-    for number in range(1, first):
-        _restore(job, settings, number)
-        progress[number - 1]["outcome"] = "ok"
+    job = Job(spark, RunHistory(spark, settings.get("history")), run, dict(inputs or {}))
+    first = max(start_at or 1, _first_unfinished(spark, settings))
+    for entry in progress[: first - 1]:
+        _restore(job, settings, entry["step_order"])
+        entry["outcome"] = "ok"
 
     job.history.record(job.run, RUNNING, progress)
-    for number in range(first, last + 1):
-        log.info("Run %s, step %d: %s", job.run.run_id, number, kinds[number - 1])
+    for entry in progress[first - 1 : stop_after]:
         try:
-            outputs = STEPS[kinds[number - 1]](job, **steps[number - 1])
-            job.outputs |= outputs
-            if settings.get("state"):
-                persistence.save(spark, {"run": job.run, **outputs}, step_folder(settings, number))
-                _restore(job, settings, number)
+            _run_step(job, settings, entry["step_order"])
         except Exception as error:
-            progress[number - 1] |= {"outcome": "failed", "error_text": str(error)}
+            entry.update(outcome="failed", error_text=str(error))
             job.history.record(job.run, FAILED, progress)
             raise
-        progress[number - 1]["outcome"] = "ok"
+        entry["outcome"] = "ok"
     job.history.record(job.run, COMPLETED if "outcome" in progress[-1] else PAUSED, progress)
     return job
 
 
+def load_step(spark: SparkSession, settings: Settings, number: int) -> dict[str, Any]:
+    """The stored outputs of a step by name, and the ``run`` they belong to."""
+    folder = _step_folder(settings, number)
+    if not persistence.is_saved(spark, folder):
+        raise ValueError(f"The output of step {number} is missing from {folder}; run that step first")
+    return persistence.load(spark, folder)
+
+
+def _run_step(job: Job, settings: Settings, number: int) -> None:
+    arguments = dict(settings["steps"][number - 1])
+    kind = arguments.pop("type")
+    log.info("Run %s, step %d: %s", job.run.run_id, number, kind)
+    outputs = STEPS[kind](job, **arguments)
+    if settings.get("state"):
+        # Going on from the stored copy makes an uninterrupted run see exactly what a resumed one would.
+        persistence.save(job.spark, {"run": job.run, **outputs}, _step_folder(settings, number))
+        _restore(job, settings, number)
+    else:
+        job.outputs |= outputs
+
+
 def _restore(job: Job, settings: Settings, number: int) -> None:
     stored = load_step(job.spark, settings, number)
     job.run = stored.pop("run")
     job.outputs |= stored
+
+
+def _step_folder(settings: Settings, number: int) -> str:
+    return f"{required(settings.get('state'), 'state folder')}/{settings['experiment']}/step-{number}"
+
+
+def _first_unfinished(spark: SparkSession, settings: Settings) -> int:
+    number = 1
+    while settings.get("state") and persistence.is_saved(spark, _step_folder(settings, number)):
+        number += 1
+    return number

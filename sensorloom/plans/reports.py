@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import columns
-from sensorloom.functions.times import iso_text
+from sensorloom.functions.times import as_time, iso_text
 from sensorloom.operators.charts import Chart, time_chart_rows
 from sensorloom.operators.explore import Day, TextFilter, explore
 from sensorloom.sources.exports import export_csv
@@ -40,7 +40,7 @@ def export_analysis(
 ) -> DataFrame:
     """Filter and average as ``explore`` does, write the result as CSV, oldest ``bucket`` first, and return it."""
     found = explore(rows, time, measures, filters, start, end, grain)
-    bucket = iso_text(time if grain == "raw" else "bucket_start").alias("bucket")
+    bucket = iso_text(as_time(rows, time) if grain == "raw" else "bucket_start").alias("bucket")
     table = materialize(found.select(bucket, *columns(measures)))
     export_csv(table, folder, ["bucket"])
     return table

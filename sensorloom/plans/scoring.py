@@ -3,6 +3,7 @@
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,20 @@ from sensorloom.functions.columns import column
 from sensorloom.models.predictor import Predictor
 from sensorloom.operators.forecasts import days_later
 from sensorloom.sources.requests import parse_requests, rows_to_score
-from sensorloom.sources.store import Store, required
+from sensorloom.sources.store import Store
 from sensorloom.tracking import RunHistory
+from sensorloom.validation import required
 
 
 @dataclass(frozen=True)
 class Scorer:
+    """A saved model together with the run that it comes from."""
+
     run_id: str
     predictor: Predictor
 
     @classmethod
-    def load(cls, history: RunHistory, experiment: str | None = None, run_id: str | None = None) -> "Scorer":
+    def load(cls, history: RunHistory, experiment: str | None = None, run_id: str | None = None) -> Self:
         """The model of the given run, or else of the experiment's newest run."""
         run_id = run_id or history.newest_run_id(required(experiment, "experiment or run id"))
         return cls(run_id, history.load_predictor(run_id))

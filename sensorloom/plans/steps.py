@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.columns import numeric_columns
+from sensorloom.functions.columns import columns, numeric_columns
 from sensorloom.models import predictor as models
 from sensorloom.models.base import PREDICTION
 from sensorloom.models.evaluation import evaluate
@@ -17,17 +17,20 @@ from sensorloom.models.predictor import Predictor
 from sensorloom.models.rules import RuleClassifier
 from sensorloom.operators.display import lead_with
 from sensorloom.operators.drift import ks_distances
-from sensorloom.operators.forecasts import expand_horizons, with_horizon_columns
+from sensorloom.operators.forecasts import expand_horizons, future_periods, with_horizon_columns
 from sensorloom.operators.freshness import warn_if_stale
 from sensorloom.operators.matrices import moments
-from sensorloom.preparation import FEATURES, SPLIT, WORKING_COLUMNS
-from sensorloom.preparation.recipes import Prepared, preparation
-from sensorloom.preparation.splits import is_test, is_train
+from sensorloom.operators.series import Series
+from sensorloom.plans.scoring import Scorer
+from sensorloom.preparation import FEATURES, ROW_ID, SPLIT, TIME, WORKING_COLUMNS
+from sensorloom.preparation.prepared import Prepared
+from sensorloom.preparation.recipes import preparation
+from sensorloom.preparation.splits import is_test
 from sensorloom.sources.connect import open_store, read_source
 from sensorloom.sources.exports import write_matrix
-from sensorloom.sources.store import required
 from sensorloom.storage import materialize
 from sensorloom.tracking import Run, RunHistory
+from sensorloom.validation import one_of, required
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +54,7 @@ class Job:
         return self.outputs[name]
 
 
-def extract(job: Job, **source) -> Outputs:
+def extract(job: Job, **source: Any) -> Outputs:
     """``rows``: a table or the result of a query; see ``read_source`` for the settings."""
     rows = read_source(job.spark, **source)
     origin = {"source_type": source["store"]["type"], "source_table": source.get("table"), "query": source.get("query")}
@@ -74,7 +77,7 @@ def check_drift(job: Job, time: str, cutoff: str | dt.datetime, measures: Sequen
     return {"drift": drift}
 
 
-def prepare(job: Job, correlations: bool = True, now: str | dt.datetime | None = None, **settings) -> Outputs:
+def prepare(job: Job, correlations: bool = True, now: str | dt.datetime | None = None, **settings: Any) -> Outputs:
     """``prepared``: the rows after a ``preset`` or one's own preparation; see ``Preparation`` for the settings.
 
     Leaves the correlation matrix of the training features with the run, for root-cause analysis.
@@ -86,17 +89,19 @@ def prepare(job: Job, correlations: bool = True, now: str | dt.datetime | None =
         job.history.log_metrics(job.run, {"data_lag_hours": warn_if_stale(prepared.rows, fitted.time, now)})
     if correlations and fitted.encoder.names:
         path = job.history.artifact(job.run.run_id, "correlation_matrix.csv")
-        write_matrix(job.spark, path, fitted.encoder.names, moments(prepared.examples(), FEATURES).correlation())
+        write_matrix(job.spark, path, fitted.encoder.names, moments(prepared.training_rows(), FEATURES).correlation())
     return {"prepared": prepared}
 
 
 def train(job: Job, model: str = "random_forest", task: str | None = None, params: Mapping | None = None) -> Outputs:
-    """``predictor``, saved with the run, and ``held_out``: the rows it did not learn from, predicted and evaluated."""
+    """``predictor``, saved with the run, and ``held_out``: the rows it did not learn from, with its predictions."""
     prepared: Prepared = job["prepared"]
     predictor = models.train(prepared, model, params, task)
-    held_out = materialize(predictor.predict(prepared.rows.where(~is_train())))
-    sizes = prepared.rows.agg(F.count_if(is_train()).alias("n_train"), F.count_if(is_test()).alias("n_test")).first()
-    metrics = {**sizes.asDict(), **(evaluate(predictor, held_out.where(is_test())) if sizes.n_test else {})}
+    held_out = predictor.predict(prepared.held_out_rows())
+    metrics = {"n_train": prepared.n_train, "n_test": prepared.n_test}
+    if prepared.n_test:
+        held_out = materialize(held_out)
+        metrics |= evaluate(predictor, held_out.where(is_test()))
     log.info("Run %s: %s", job.run.run_id, metrics)
     job.history.log_params(job.run, params or {})
     job.history.log_metrics(job.run, metrics)
@@ -112,8 +117,7 @@ def predict(job: Job, on: str = "held_out", future_rows: bool = True) -> Outputs
 
     Forecasts for horizons become ``future_rows``, or else a prediction column and a future time per horizon.
     """
-    if on not in ("held_out", "all"):
-        raise ValueError(f"Predict on 'held_out' or 'all' rows, not on {on!r}")
+    one_of(on, ("held_out", "all"), "choice of rows to predict")
     predictor: Predictor = job["predictor"]
     scored = job["held_out"] if on == "held_out" else predictor.predict(job["prepared"].rows)
     leading = predictor.outputs
@@ -123,6 +127,25 @@ def predict(job: Job, on: str = "held_out", future_rows: bool = True) -> Outputs
     return {"rows": _with_origin(job, lead_with(scored.drop(*WORKING_COLUMNS), leading), predictor.model_name)}
 
 
+def forecast(job: Job, periods: int, grain: str = "hour") -> Outputs:
+    """``rows``: a time-series model's predictions for the ``periods`` that follow each series' last row."""
+    predictor: Predictor = job["predictor"]
+    if predictor.task != "time_series":
+        raise ValueError(f"Only time-series models forecast from time alone, and {predictor.model_name} is none")
+    fitted = predictor.preparation
+    coming = future_periods(job["prepared"].rows, Series(fitted.time, fitted.series_by, [ROW_ID]), periods, grain)
+    keys = columns(fitted.series_by)
+    # Some models count their steps from the end of training, so they must also be shown the times in between.
+    between = job["prepared"].held_out_rows().select(*keys, TIME, F.lit(0))
+    scored = predictor.score(coming.select(*keys, *columns([fitted.time]), "period_ahead").union(between))
+    return {"rows": _with_origin(job, scored.where("period_ahead > 0"), predictor.model_name)}
+
+
+def score(job: Job, experiment: str | None = None, run_id: str | None = None) -> Outputs:
+    """``rows``: every row with its prediction by an earlier run's model, by default the experiment's newest."""
+    return {"rows": Scorer.load(job.history, experiment or job.run.experiment, run_id).score(job["rows"])}
+
+
 def label(job: Job, rules: Mapping | Sequence | None = None, default_label: int | str = 0) -> Outputs:
     """``rows``: every row with the label that threshold rules give it. Rules need neither preparing nor training."""
     labelled = RuleClassifier(required(rules, "set of rules"), default_label).predict(job["rows"])
@@ -130,6 +153,18 @@ def label(job: Job, rules: Mapping | Sequence | None = None, default_label: int
     return {"rows": _with_origin(job, lead_with(labelled, [PREDICTION]), "rules")}
 
 
+def save(job: Job, store: Mapping[str, Any] | None = None, table: str | None = None, mode: str = "append") -> Outputs:
+    """Append the job's newest rows, extracted or predicted, to a table, or 'replace' its content by them."""
+    one_of(mode, ("append", "replace"), "mode of saving")
+    required(table, "output table's name")
+    target = open_store(job.spark, store)
+    if mode == "replace":
+        target.replace(job["rows"], table)
+    else:
+        target.append_once(job["rows"], table, job.run.run_id)
+    return {}
+
+
 def _with_origin(job: Job, rows: DataFrame, model_type: str) -> DataFrame:
     return rows.withColumns({"run_id": F.lit(job.run.run_id), "model_type": F.lit(model_type)})
 
@@ -142,17 +177,4 @@ def _place_in_future(predictor: Predictor, scored: DataFrame, as_rows: bool) ->
     return with_horizon_columns(scored, fitted.time, F.lit(horizons), values, horizons).drop("named")
 
 
-def save(job: Job, store: Mapping[str, Any] | None = None, table: str | None = None, mode: str = "append") -> Outputs:
-    """Append the job's newest rows, extracted or predicted, to a table, or 'replace' its content by them."""
-    if mode not in ("append", "replace"):
-        raise ValueError(f"The mode must be 'append' or 'replace', not {mode!r}")
-    required(table, "output table's name")
-    target = open_store(job.spark, store)
-    if mode == "replace":
-        target.replace(job["rows"], table)
-    else:
-        target.append_once(job["rows"], table, job.run.run_id)
-    return {}
-
-
-STEPS = {step.__name__: step for step in (extract, check_drift, prepare, train, predict, label, save)}
+STEPS = {step.__name__: step for step in (extract, check_drift, prepare, train, predict, forecast, score, label, save)}

@@ -7,64 +7,49 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.operators.history import final_metrics
-from sensorloom.plans import steps
-from sensorloom.plans.job import Settings, run_job
+from sensorloom.plans.job import run_job
+from sensorloom.plans.settings import Settings, section
 from sensorloom.plans.steps import Job
-from sensorloom.preparation.recipes import Prepared
-from sensorloom.sources.store import required
-from sensorloom.tracking import COMPLETED, FAILED, RUNNING, Run, RunHistory
-
-# The sections of a training settings file and the step that each configures, in the order in which they run.
-SECTIONS = {"source": "extract", "drift": "check_drift", "prepare": "prepare", "train": "train", "output": "save"}
+from sensorloom.preparation.prepared import Prepared
+from sensorloom.session import side_by_side
+from sensorloom.tracking import RunHistory
 
 
 def train_from_settings(spark: SparkSession, settings: Settings, check_drift: bool = False) -> Job:
-    """Extract, prepare, train and record a run; with an ``output`` section, also save the held-out predictions.
+    """Extract the ``source``, ``prepare``, ``train`` and record a run, each as the section of that name says.
 
-    ``check_drift`` first compares new data with old as the ``drift`` section says, and logs the verdict.
+    With an ``output`` section, the held-out predictions are saved too. ``check_drift`` first compares new data with
+    old as the ``drift`` section says, and logs the verdict.
     """
-    for section in ("source", "train", *(["drift"] if check_drift else [])):
-        required(settings.get(section), f"{section} section")
-    listed = []
-    for section, kind in SECTIONS.items():
-        if section == "prepare" or (settings.get(section) and (check_drift or section != "drift")):
-            listed += [{"type": "predict"}] * (kind == "save") + [{"type": kind, **(settings.get(section) or {})}]
-    return run_job(spark, {**settings, "steps": listed})
+    steps = [{"type": "extract", **section(settings, "source")}]
+    if check_drift:
+        steps.append({"type": "check_drift", **section(settings, "drift")})
+    steps += [{"type": "prepare", **(settings.get("prepare") or {})}, {"type": "train", **section(settings, "train")}]
+    if settings.get("output"):
+        steps += [{"type": "predict"}, {"type": "save", **settings["output"]}]
+    return run_job(spark, {**settings, "steps": steps})
 
 
-def run_summary(history: RunHistory, run_id: str, params: Mapping[str, str], metrics: Mapping[str, str]) -> DataFrame:
-    """A recorded run as one row, with the wanted parameters and metrics as columns of the given types."""
-    is_run = F.col("run_id") == run_id
-    values = [F.max(F.when(F.col("param_name") == name, F.col("param_value"))).alias(name) for name in params]
-    joined = (
-        history.runs()
-        .where(is_run)
-        .join(history.params().where(is_run).groupBy("run_id").agg(F.count("*"), *values), "run_id", "left")
-        .join(final_metrics(history.metrics().where(is_run), list(metrics)), "run_id", "left")
-    )
-    typed = [F.col(name).try_cast(data_type) for name, data_type in {**params, **metrics}.items()]
-    return joined.select("run_id", "run_status", "task_type", "model_name", *typed)
+def record_model(history: RunHistory, experiment: str, rows: DataFrame, model: str, **prepare: Any) -> Job:
+    """Train on all the rows, holding none out, and save the model as a new run."""
+    steps = [{"type": "prepare", "test_share": 0, "correlations": False, **prepare}, {"type": "train", "model": model}]
+    return run_job(history.spark, {"experiment": experiment, "history": history.path, "steps": steps}, {"rows": rows})
 
 
 def compare_classifiers(
     history: RunHistory, experiment: str, prepared: Prepared, candidates: Mapping[str, Mapping[str, Any]]
 ) -> DataFrame:
     """Train every candidate (parameters by model name) as a run of its own, and rank the runs from the history."""
-    runs = []
-    for model, params in candidates.items():
-        job = Job(history.spark, history, Run(experiment), {"prepared": prepared})
-        history.record(job.run, RUNNING)
-        try:
-            steps.train(job, model, "classification", params)
-        except Exception:
-            history.record(job.run, FAILED)
-            raise
-        history.record(job.run, COMPLETED)
-        runs.append(job.run.run_id)
 
+    def train(model: str) -> str:
+        step = {"type": "train", "task": "classification", "model": model, "params": candidates[model]}
+        settings = {"experiment": experiment, "history": history.path, "steps": [step]}
+        return run_job(history.spark, settings, {"prepared": prepared}).run.run_id
+
+    is_candidate = F.col("run_id").isin(side_by_side(history.spark, train, list(candidates)))
     counts = ["n_train", "n_test", "n_correct"]
-    recorded = history.runs().where(F.col("run_id").isin(runs))
-    results = recorded.join(final_metrics(history.metrics(), [*counts, "test_accuracy"]), "run_id")
+    metrics = final_metrics(history.metrics().where(is_candidate), [*counts, "test_accuracy"])
+    results = history.runs().where(is_candidate).join(metrics, "run_id")
     return results.select(
         "model_name",
         *[F.col(name).cast("bigint") for name in counts],

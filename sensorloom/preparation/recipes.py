@@ -4,85 +4,35 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Protocol
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sensorloom.functions.columns import column, columns, find_time_column, implied_task, numeric_columns
+from sensorloom.functions.columns import (
+    columns,
+    find_time_column,
+    implied_task,
+    numeric_columns,
+    quoted,
+    require_columns,
+)
 from sensorloom.functions.horizons import parse_horizons
-from sensorloom.functions.numeric import finite
-from sensorloom.functions.times import as_time
 from sensorloom.operators.json_fields import JsonField, declare_fields, detect_json_fields, with_json_fields
-from sensorloom.operators.partitioning import row_hash
+from sensorloom.operators.partitioning import spread
 from sensorloom.operators.series import Series, with_forecast_targets
-from sensorloom.persistence import persistent
-from sensorloom.preparation import LABEL, ROW_ID, SERIES, SPLIT, TIME
+from sensorloom.preparation import ROW_ID, SPLIT, splits
 from sensorloom.preparation.cleaning import drop_incomplete, fill_text
-from sensorloom.preparation.scaler import Scaler, centre_and_spread
-from sensorloom.preparation.splits import LATEST, is_train, split_at_random, split_by_place, split_in_order
+from sensorloom.preparation.prepared import FittedPreparation, Prepared, Preparer, with_row_id
+from sensorloom.preparation.scaler import Scaler
 from sensorloom.preparation.targets import ClassTarget, NumberTarget, Target
 from sensorloom.storage import materialize
+from sensorloom.validation import one_of
 
 log = logging.getLogger(__name__)
 
-
-class Encoder(Protocol):
-    """Fitted state that turns raw columns into the ``FEATURES`` vector. It must be a ``@persistent`` dataclass."""
-
-    names: Sequence[str]
-
-    def transform(self, rows: DataFrame) -> DataFrame: ...
-
-
-def with_row_id(rows: DataFrame, key: str | None, exclude: Sequence[str | None] = ()) -> DataFrame:
-    """Add ``ROW_ID``: a whole-number key itself, else a hash of the key or, without one, of the row's content."""
-    if key not in rows.columns:
-        return rows.withColumn(ROW_ID, row_hash(rows, exclude))
-    is_whole = isinstance(rows.schema[key].dataType, T.IntegralType)
-    return rows.withColumn(ROW_ID, column(key).cast("bigint") if is_whole else F.xxhash64(column(key)))
-
-
-@persistent
-@dataclass(frozen=True)
-class FittedPreparation:
-    """All that was learned while preparing. It is saved with the model and prepares new rows in the same way."""
-
-    encoder: Encoder
-    targets: Sequence[Target] = ()
-    target: str | None = None
-    key: str | None = None
-    time: str | None = None
-    series_by: Sequence[str] = ()
-    json_fields: Sequence[JsonField] = ()
-
-    def encode(self, flat: DataFrame) -> DataFrame:
-        """Add the working columns to rows whose JSON is already flattened."""
-        rows = self.encoder.transform(flat)
-        if self.time in flat.columns and set(self.series_by) <= set(flat.columns):
-            series = F.to_json(F.struct(*columns(self.series_by))) if self.series_by else F.lit("{}")
-            rows = rows.withColumns({TIME: as_time(flat, self.time), SERIES: series})
-        return rows
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return self.encode(with_json_fields(with_row_id(rows, self.key, [self.target]), self.json_fields))
-
-
-@persistent
-@dataclass(frozen=True)
-class Prepared:
-    rows: DataFrame
-    fitted: FittedPreparation
-
-    def examples(self, target: Target | None = None) -> DataFrame:
-        """The training rows, with ``LABEL`` if a target is given."""
-        training = self.rows.where(is_train())
-        return training if target is None else training.withColumn(LABEL, target.encode())
-
-
-class Preparer(Protocol):
-    def fit(self, rows: DataFrame) -> Prepared: ...
+# The rows that a scaler is fitted on. One that has seen no rows leaves values in their own units.
+_SCALED_ON = {"all": "true", "train": f"{SPLIT} = '{splits.TRAIN}'", None: "false"}
 
 
 @dataclass(frozen=True)
@@ -95,8 +45,11 @@ class Preparation:
     - ``key``: a unique column. It decides the random split and breaks ties in time.
     - ``split``: 'random', or 'ordered' by ``time`` within each series of ``series_by``.
     - ``horizons``: learn the target this far ahead. The split is then ordered, and rows lacking a target are 'latest'.
+    - ``test_share`` and ``seed``: how many rows are held out, and which in a random split.
     - ``scale_on``: fit the feature scaler on 'all' rows or the 'train' rows; none leaves features unscaled.
     - ``scale_target_on``: the same for a numeric target.
+    - ``complete_rows_only``: drop every row with a gap in any column, instead of filling gaps with 0.
+    - ``fill_text``: replace null text by 'Unknown'.
     - ``json_fields``: leaves to read from JSON columns, as ``{"attrs": {"signal.rssi": "number"}}``.
     - ``detect_json``: also find JSON columns and their leaves from the data.
     """
@@ -122,8 +75,8 @@ class Preparation:
         choices = {
             "task": (None, "classification", "regression"),
             "split": ("random", "ordered"),
-            "scale_on": (None, "all", "train"),
-            "scale_target_on": (None, "all", "train"),
+            "scale_on": tuple(_SCALED_ON),
+            "scale_target_on": tuple(_SCALED_ON),
         }
         for name, allowed in choices.items():
             if getattr(self, name) not in allowed:
@@ -133,20 +86,23 @@ class Preparation:
         target, time = self._target_in(rows), self._time_in(rows)
         if self.key and self.key not in rows.columns:
             raise ValueError(f"There is no key column {self.key!r}")
-        rows = drop_incomplete(rows, None if self.complete_rows_only else [target] if target else [])
-        leaves = [leaf for source, kinds in self.json_fields.items() for leaf in declare_fields(source, kinds)]
-        leaves = detect_json_fields(rows, leaves) if self.detect_json else leaves
-        flat = with_row_id(rows, self.key, [target])
-        if leaves:
-            flat = materialize(with_json_fields(flat, leaves).drop(*{leaf.source for leaf in leaves}))
+        if self.complete_rows_only:
+            rows = drop_incomplete(rows)
+        elif target:
+            rows = drop_incomplete(rows, [target])
+        flat, leaves = self._flatten(with_row_id(rows, self.key, exclude=[target]))
+
         not_features = [ROW_ID, self.key, time, *self.series_by, None if self.horizons else target]
         features = numeric_columns(flat, not_features) if self.features is None else list(self.features)
-
+        require_columns(flat, features, "features")
         split = self._split(fill_text(flat, not_features) if self.fill_text else flat, target, time)
-        scaler = Scaler.fit(_scope(split, self.scale_on), features) if self.scale_on else Scaler.identity(features)
-        needed = [leaf for leaf in leaves if leaf.name in features]
-        fitted = FittedPreparation(scaler, self._targets(split, target), target, self.key, time, self.series_by, needed)
-        return Prepared(fitted.encode(split), fitted)
+
+        n_train, n_test, scaler, targets = self._measure(split, features, target)
+        if self.horizons and not n_train + n_test:
+            raise ValueError(f"No row has a target for all of the horizons {self.horizons}: the series are too short")
+        used_leaves = [leaf for leaf in leaves if leaf.name in features]
+        fitted = FittedPreparation(scaler, targets, target, self.key, time, self.series_by, used_leaves)
+        return Prepared(fitted.encode(split), fitted, n_train, n_test)
 
     @property
     def _in_order(self) -> bool:
@@ -168,38 +124,55 @@ class Preparation:
             raise ValueError(f"No usable time column: there is no {self.time!r}")
         return self.time.strip()
 
+    def _flatten(self, rows: DataFrame) -> tuple[DataFrame, list[JsonField]]:
+        """Replace JSON columns by their leaves. The result is stored, so that later passes need not parse again."""
+        leaves = [leaf for source, kinds in self.json_fields.items() for leaf in declare_fields(source, kinds)]
+        if self.detect_json:
+            leaves = detect_json_fields(rows, leaves)
+        if not leaves:
+            return rows, []
+        return materialize(with_json_fields(spread(rows), leaves).drop(*{leaf.source for leaf in leaves})), leaves
+
     def _split(self, rows: DataFrame, target: str | None, time: str | None) -> DataFrame:
+        """Add ``SPLIT`` and any forecast targets. Splits that take a shuffle are stored for the passes to come."""
         if not self._in_order:
-            return split_at_random(rows, self.test_share, self.seed)
+            return splits.split_at_random(rows, self.test_share, self.seed)
         series = Series(time, self.series_by, [self.key or ROW_ID])
         if not self.horizons:
-            split = split_in_order(rows, series, self.test_share)
+            split = splits.split_in_order(rows, series, self.test_share)
             return materialize(split) if self.series_by else split
         shifted = with_forecast_targets(rows, series, target, self.horizons)
-        part = split_by_place(F.col("row_index"), F.col("n_complete"), self.test_share).alias(SPLIT)
-        split = materialize(shifted.select(*columns([*rows.columns, *self._target_columns(target)]), part))
-        if split.where(F.col(SPLIT) != LATEST).isEmpty():
-            raise ValueError(f"No row has a target for all of the horizons {self.horizons}: the series are too short")
-        return split
+        part = splits.split_by_place(F.col("row_index"), F.col("n_complete"), self.test_share)
+        kept = dict.fromkeys([*rows.columns, *self._learned_columns(target)])
+        return materialize(shifted.select(*columns(kept), part.alias(SPLIT)))
 
-    def _target_columns(self, target: str) -> dict[str, str | None]:
-        """The horizon of each column to learn."""
-        return {f"target_{horizon.name}": horizon.name for horizon in parse_horizons(self.horizons)} or {target: None}
-
-    def _targets(self, rows: DataFrame, target: str | None) -> list[Target]:
-        if target is None:
-            return []
-        learned = self._target_columns(target)
-        if (self.task or implied_task(rows.schema[target].dataType)) == "classification":
-            return [ClassTarget.fit(rows, name, horizon) for name, horizon in learned.items()]
-        if self.scale_target_on is None:
-            return [NumberTarget(name, horizon=horizon) for name, horizon in learned.items()]
-        scales = centre_and_spread(_scope(rows, self.scale_target_on), [finite(name) for name in learned])
-        return [NumberTarget(name, *scale, horizon) for (name, horizon), scale in zip(learned.items(), scales)]
-
-
-def _scope(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(is_train()) if name == "train" else rows
+    def _learned_columns(self, target: str | None) -> dict[str, str | None]:
+        """The columns to learn, each with its horizon."""
+        if self.horizons:
+            return {f"target_{horizon.name}": horizon.name for horizon in parse_horizons(self.horizons)}
+        return {target: None} if target else {}
+
+    def _measure(
+        self, split: DataFrame, features: list[str], target: str | None
+    ) -> tuple[int, int, Scaler, list[Target]]:
+        """Count the training and test rows and fit all scalers in one pass. Class labels take one more."""
+        learned = self._learned_columns(target)
+        has_classes = target and (self.task or implied_task(split.schema[target].dataType)) == "classification"
+        numeric = {} if has_classes else learned
+        target_rows = _SCALED_ON[self.scale_target_on]
+        n_train, n_test, of_features, *of_targets = split.agg(
+            F.count_if(splits.is_train()),
+            F.count_if(splits.is_test()),
+            Scaler.statistics(features, _SCALED_ON[self.scale_on]),
+            *[Scaler.statistics([name], f"{target_rows} AND {quoted(name)} IS NOT NULL") for name in numeric],
+        ).first()
+
+        if has_classes:
+            targets = [ClassTarget.fit(split, name, horizon) for name, horizon in learned.items()]
+        else:
+            scalers = [Scaler.from_statistics([name], found) for name, found in zip(numeric, of_targets)]
+            targets = [NumberTarget.scaled_by(scaler, horizon) for scaler, horizon in zip(scalers, numeric.values())]
+        return n_train, n_test, Scaler.from_statistics(features, of_features), targets
 
 
 _PRESETS: dict[str, Callable[..., Preparer]] = {
@@ -216,7 +189,6 @@ def register_preparation(name: str, factory: Callable[..., Preparer]) -> None:
     _PRESETS[name] = factory
 
 
-def preparation(preset: str = "plain", **settings) -> Preparer:
-    if preset not in _PRESETS:
-        raise ValueError(f"Unknown preparation {preset!r}; choose from {', '.join(_PRESETS)}")
-    return _PRESETS[preset](**settings)
+def preparation(preset: str = "plain", **settings: Any) -> Preparer:
+    """The named preset, with ``settings`` overriding its own."""
+    return _PRESETS[one_of(preset, _PRESETS, "preparation")](**settings)

@@ -1,24 +1,31 @@
 """Standardization of features."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.columns import require_columns
-from sensorloom.functions.numeric import finite_or_zero
+from sensorloom.functions.columns import quoted, require_columns
+from sensorloom.functions.numeric import sql_double
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES
 
+_KEPT_BITS = 38
 
-def centre_and_spread(rows: DataFrame, values: Sequence[Column]) -> list[tuple[float, float]]:
-    """Each value's mean and population deviation, from one pass. A constant is its own mean and has deviation 1."""
-    if not values:
-        return []
-    named = rows.select(*values).toDF(*[f"v{i}" for i in range(len(values))])
-    found = named.selectExpr(*[f"array(avg({v}), stddev_pop({v}), min({v}), max({v}))" for v in named.columns]).first()
-    return [(mean, spread or 1.0) if low != high else (low or 0.0, 1.0) for mean, spread, low, high in found]
+
+def _filled(name: str) -> str:
+    """SQL for a column with its gaps as 0. Text is parsed in one call, which keeps wide tables quick to plan."""
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('inf'), {value}, 0D)"
+
+
+def _steady(value: float, deviation: float) -> float:
+    """Drop the last bits, which depend on the order of summation and would let the row order change a seeded model."""
+    step = math.ldexp(1.0, math.frexp(deviation)[1] - _KEPT_BITS)
+    return value - math.remainder(value, step) if math.isfinite(value) else value
 
 
 @persistent
@@ -34,23 +41,42 @@ class Scaler:
     deviations: Sequence[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str]) -> "Scaler":
+    def fit(cls, rows: DataFrame, names: Sequence[str]) -> Self:
         require_columns(rows, names, "features")
-        fitted = centre_and_spread(rows, [finite_or_zero(name) for name in names])
-        return cls(list(names), [mean for mean, _ in fitted], [deviation for _, deviation in fitted])
+        return cls.from_statistics(names, rows.agg(cls.statistics(names)).first()[0])
+
+    @staticmethod
+    def statistics(names: Sequence[str], where: str = "true") -> Column:
+        """The aggregate behind ``fit``, over the rows that meet a SQL condition. Several can share one pass."""
+        values = [f"if({where}, {_filled(name)}, NULL)" for name in names]
+        per_name = [f"array(avg({value}), stddev_pop({value}), min({value}), max({value}))" for value in values]
+        return F.expr(f"array({', '.join(per_name)}) AS statistics")
+
+    @classmethod
+    def from_statistics(cls, names: Sequence[str], statistics: Sequence[Sequence[float | None]]) -> Self:
+        """A constant is told by its range, because its computed deviation may be rounding noise instead of 0."""
+        means, deviations = [], []
+        for mean, deviation, lowest, highest in statistics:
+            varies = lowest != highest and deviation > 0
+            means.append(_steady(mean, deviation) if varies else lowest or 0.0)
+            deviations.append(_steady(deviation, deviation) if varies else 1.0)
+        return cls(list(names), means, deviations)
 
     @classmethod
-    def identity(cls, names: Sequence[str]) -> "Scaler":
+    def identity(cls, names: Sequence[str]) -> Self:
         """Fills gaps but leaves the values in their own units."""
         return cls(list(names), [0.0] * len(names), [1.0] * len(names))
 
     def scaled(self, rows: DataFrame) -> list[Column]:
         """One column ``z_<name>`` per feature."""
+        return [F.expr(value).alias(f"z_{name}") for name, value in zip(self.names, self._scaled_sql(rows))]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(FEATURES, F.expr(f"CAST(array({', '.join(self._scaled_sql(rows))}) AS array<double>)"))
+
+    def _scaled_sql(self, rows: DataFrame) -> list[str]:
         require_columns(rows, self.names, "fitted features")
         return [
-            ((finite_or_zero(name) - mean) / deviation).alias(f"z_{name}")
+            f"({_filled(name)} - {sql_double(mean)}) / {sql_double(deviation)}"
             for name, mean, deviation in zip(self.names, self.means, self.deviations)
         ]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(FEATURES, F.array(*self.scaled(rows)).cast("array<double>"))

@@ -6,25 +6,25 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.columns import column
-from sensorloom.operators.ordering import INDEX, key_at_rank, series_facts, with_series_facts
-from sensorloom.operators.partitioning import uniform
+from sensorloom.functions.hashing import uniform
+from sensorloom.operators.ordering import key_at_rank
 from sensorloom.operators.series import Series
+from sensorloom.operators.windows import LENGTH, POSITION, with_places
 from sensorloom.preparation import ROW_ID, SPLIT
 
 TRAIN, TEST, LATEST = "train", "test", "latest"
 
 
 def is_train() -> Column:
-    return F.col(SPLIT) == TRAIN
+    return F.expr(f"{SPLIT} = '{TRAIN}'")
 
 
 def is_test() -> Column:
-    return F.col(SPLIT) == TEST
+    return F.expr(f"{SPLIT} = '{TEST}'")
 
 
 def _exact(share: float) -> Fraction:
-    """0.2 as exactly one fifth; in floating point, a fifth of 15 would round up to 4."""
+    """0.2 as exactly one fifth; in floating point, a fifth of 15 would be rounded up to 4."""
     if not 0 <= share < 1:
         raise ValueError(f"The test share must be at least 0 and below 1, not {share}")
     return Fraction(share).limit_denominator(10_000)
@@ -32,33 +32,34 @@ def _exact(share: float) -> Fraction:
 
 def split_at_random(rows: DataFrame, share: float, seed: int) -> DataFrame:
     """Hold out about ``share`` of the rows, chosen by a hash of their ids."""
-    held_out = uniform(F.col(ROW_ID), seed=seed) < float(_exact(share))
+    held_out = uniform(ROW_ID, seed=seed) < float(_exact(share))
     return rows.withColumn(SPLIT, F.when(held_out, TEST).otherwise(TRAIN))
 
 
 def split_by_place(position: Column, usable: Column, share: float) -> Column:
-    """Of a series' first ``usable`` rows the last ``share``, rounded up, are test rows; those after them are latest."""
+    """Of a series' first ``usable`` rows the last ``share``, rounded up, are test rows. Those after them are latest."""
     kept = 1 - _exact(share)
     n_train = F.call_function("div", usable * kept.numerator, F.lit(kept.denominator))
     return F.when(position >= usable, LATEST).when(position >= n_train, TEST).otherwise(TRAIN)
 
 
 def split_in_order(rows: DataFrame, series: Series, share: float) -> DataFrame:
-    """Hold out the last ``share``, rounded up, of each series. Rows without a time are left out.
-
-    A table that is one series needs no sort: the first held-out key is searched for, and the split is a comparison.
-    """
-    if series.by:
-        indexed = series.indexed(rows)
-        placed = with_series_facts(indexed, series_facts(indexed, series.by), series.by)
-        split = split_by_place(F.col("_position"), F.col("_length"), share)
-        return placed.withColumn(SPLIT, split).drop(INDEX, "_position", "_length")
-
-    clock = series.clock(rows)
-    timed = rows.where(clock.isNotNull())
-    key = {"time": clock, **{f"tie_{i}": column(name) for i, name in enumerate(series.tie_break)}}
-    first_held_out = key_at_rank(timed, key, F.col(ROW_ID), lambda size: size - math.ceil(size * _exact(share)))
-    held_out = F.lit(first_held_out is not None)
-    for part, value in reversed(list(zip(key.values(), first_held_out or ()))):
-        held_out = (part > value) | ((part == value) & held_out)
-    return timed.withColumn(SPLIT, F.when(held_out, TEST).otherwise(TRAIN))
+    """Hold out the last ``share``, rounded up, of each series. Rows without a time are left out."""
+    timed, order = series.timed(rows), series.order(rows)
+    if not series.by:
+        return timed.withColumn(SPLIT, F.when(_among_last(timed, order, share), TEST).otherwise(TRAIN))
+    split = split_by_place(F.col(POSITION), F.col(LENGTH), share)
+    return with_places(timed, series.by, order).withColumn(SPLIT, split).drop(POSITION, LENGTH)
+
+
+def _among_last(rows: DataFrame, order: list[Column], share: float) -> Column:
+    """One long series needs no sort: the first held-out key is searched for, and the split is a comparison with it."""
+    size = rows.count()
+    n_test = math.ceil(size * _exact(share))
+    if not n_test:
+        return F.lit(False)
+    first_key = key_at_rank(rows, order, ROW_ID, size - n_test, size)
+    reached = F.lit(True)
+    for part, value in zip(reversed(order), reversed(first_key)):
+        reached = (part > value) | ((part == value) & reached)
+    return reached

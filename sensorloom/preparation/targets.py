@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import column
-from sensorloom.operators.partitioning import collect_small
+from sensorloom.operators.small_tables import collect_small
 from sensorloom.persistence import persistent
+from sensorloom.preparation.scaler import Scaler
 
 MAX_CLASSES = 10_000
 
@@ -24,7 +26,7 @@ class ClassTarget:
     horizon: str | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, name: str, horizon: str | None = None) -> "ClassTarget":
+    def fit(cls, rows: DataFrame, name: str, horizon: str | None = None) -> Self:
         distinct = rows.select(column(name).alias("label")).dropna().distinct()
         labels = collect_small(distinct.selectExpr("label", "string(label)"), MAX_CLASSES, f"classes in {name}")
         return cls(name, [text for _, text in sorted(labels)], rows.schema[name].dataType.simpleString(), horizon)
@@ -42,11 +44,18 @@ class ClassTarget:
 @persistent
 @dataclass(frozen=True)
 class NumberTarget:
+    """A number that is learned on a standardized scale and predicted in its own units."""
+
     name: str
     mean: float = 0.0
     deviation: float = 1.0
     horizon: str | None = None
 
+    @classmethod
+    def scaled_by(cls, scaler: Scaler, horizon: str | None = None) -> Self:
+        """The target of a scaler that was fitted on this one column."""
+        return cls(scaler.names[0], scaler.means[0], scaler.deviations[0], horizon)
+
     def encode(self) -> Column:
         return (column(self.name).cast("double") - self.mean) / self.deviation
 

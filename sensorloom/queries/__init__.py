@@ -6,8 +6,43 @@ or write tables do so in a new folder under ``spark.checkpoint.dir``. They doubl
 Where SQL can state a result, ``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
+import importlib
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "extracts",
+    "exploration",
+    "series",
+    "preparing",
+    "classifiers",
+    "regressors",
+    "forecasting",
+    "clusters",
+    "neighbours",
+    "jobs",
+    "serving",
+    "monitoring",
+    "streams",
+)
+
+
+def ready_made() -> dict[str, Query]:
+    """All queries by name: the public functions of the ``TOPICS`` modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def expected_sql(name: str) -> str:
+    """The SQL that states a query's result."""
     return (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

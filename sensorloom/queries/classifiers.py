@@ -2,12 +2,13 @@
 
 import json
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.models.predictor import train
-from sensorloom.operators.partitioning import small_table
+from sensorloom.operators.small_tables import small_table
 from sensorloom.preparation.splits import is_test
 from sensorloom.queries.tables import prepared_air, prepared_alarms
 from sensorloom.storage import Files, new_folder
@@ -15,13 +16,13 @@ from sensorloom.storage import Files, new_folder
 log = logging.getLogger(__name__)
 
 
-def _predict_alarms(spark: SparkSession, folder: str, model: str, confidence: str, **params) -> DataFrame:
+def _predict_alarms(spark: SparkSession, folder: str, model: str, confidence: str, **params: Any) -> DataFrame:
     prepared = prepared_alarms(spark, folder)
     scored = train(prepared, model, params).predict(prepared.rows)
     return scored.select("serial_number", "fire_alarm", is_test().alias("is_test"), confidence, "prediction")
 
 
-def _predict_levels(spark: SparkSession, folder: str, model: str, **params) -> DataFrame:
+def _predict_levels(spark: SparkSession, folder: str, model: str, **params: Any) -> DataFrame:
     prepared = prepared_air(spark, folder, "aqi_level")
     scored = train(prepared, model, params).predict(prepared.rows)
     return scored.withColumns({"is_test": is_test(), "predicted_level": F.col("prediction")})
@@ -29,14 +30,14 @@ def _predict_levels(spark: SparkSession, folder: str, model: str, **params) -> D
 
 def _predict_newest_levels(spark: SparkSession, folder: str, model: str, detail: str) -> DataFrame:
     prepared = prepared_air(spark, folder, "aqi_level", split="ordered")
-    scored = train(prepared, model).predict(prepared.rows.where(is_test()))
+    scored = train(prepared, model).predict(prepared.test_rows())
     return scored.select("reading_id", "aqi_level", F.col("prediction").alias("predicted_level"), detail)
 
 
 def logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of a fire for the newest fifth of the detector readings, by regularized logistic regression."""
     prepared = prepared_alarms(spark, folder, split="ordered")
-    scored = train(prepared, "logistic").predict(prepared.rows.where(is_test()))
+    scored = train(prepared, "logistic").predict(prepared.test_rows())
     return scored.select("serial_number", "fire_alarm", "probability", "prediction")
 
 
@@ -47,7 +48,8 @@ def randomized_trees_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_trees_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of a fire by gradient-boosted trees."""
-    return _predict_alarms(spark, folder, "boosted_trees", "probability", n_estimators=15, learning_rate=0.1, max_depth=3)
+    boosting = {"n_estimators": 15, "learning_rate": 0.1, "max_depth": 3}
+    return _predict_alarms(spark, folder, "boosted_trees", "probability", **boosting)
 
 
 def max_margin_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +57,11 @@ def max_margin_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _predict_alarms(spark, folder, "linear_svc", "margin", max_iter=30)
 
 
+def kernel_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fire or no fire by a support-vector classifier with a Gaussian kernel, whose boundary may be curved."""
+    return _predict_alarms(spark, folder, "kernel_svc", "margin")
+
+
 def decision_tree_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Air-quality levels by a single tree that is small enough to read, with the leaf that each reading reaches."""
     scored = _predict_levels(spark, folder, "decision_tree", max_depth=5)
@@ -79,8 +86,8 @@ def knn_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The detector channels, ranked by how much a random forest relies on them; also written as JSON."""
-    forest = train(prepared_alarms(spark, folder, scale_on=None), "random_forest", {"n_estimators": 100, "max_depth": 5})
-    shares = forest.importances()
+    prepared = prepared_alarms(spark, folder, scale_on=None)
+    shares = train(prepared, "random_forest", {"n_estimators": 100, "max_depth": 5}).importances()
     log.info("Most important channels: %s", list(shares.items())[:5])
     Files(spark).create(f"{new_folder(spark, 'importances')}/feature_importance.json", json.dumps(shares, indent=2))
     ranked = [(name, share, place, place <= 5) for place, (name, share) in enumerate(shares.items(), 1)]

@@ -11,7 +11,7 @@ from sensorloom.models.dbscan import density_clusters
 from sensorloom.models.predictor import train
 from sensorloom.models.reduction import text_topics
 from sensorloom.operators.cluster_quality import estimate_silhouette, separation, silhouettes
-from sensorloom.operators.partitioning import small_table
+from sensorloom.operators.small_tables import small_table
 from sensorloom.preparation.recipes import Preparation
 from sensorloom.queries import tables
 from sensorloom.storage import materialize
@@ -63,16 +63,17 @@ def mean_shift_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The modes of daily pollution, and the one that each station day is nearest to."""
     days = tables.prepared_station_days(spark, folder)
     modes = train(days, "mean_shift", {"bandwidth": 1.0})
-    cluster = F.col("prediction")
-    centre = F.lit(modes.models[0].centres.tolist())[cluster]
-    return modes.predict(days.rows).select("station_id", "reading_day", cluster.alias("cluster"), centre.alias("centre"))
+    assigned = modes.predict(days.rows).withColumnRenamed("prediction", "cluster")
+    centre = F.get(F.lit(modes.models[0].centres.tolist()), "cluster")
+    return assigned.select("station_id", "reading_day", "cluster", centre.alias("centre"))
 
 
 def gaussian_mixture_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each station day's soft memberships in three pollution patterns."""
     days = tables.prepared_station_days(spark, folder)
     scored = train(days, "gaussian_mixture", {"n_components": 3}).predict(days.rows)
-    return scored.select("station_id", "reading_day", F.col("prediction").alias("cluster"), "memberships", "log_density")
+    cluster = F.col("prediction").alias("cluster")
+    return scored.select("station_id", "reading_day", cluster, "memberships", "log_density")
 
 
 def hierarchical_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +94,22 @@ def summary_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The detector readings on their first two principal components, as for a cluster plot."""
-    readings = Preparation(test_share=0, **tables.DETECTOR_PREPARATION).fit(tables.detector_readings(spark, folder))
+    readings = tables.prepared_detectors(spark, folder)
     components = train(readings, "pca", {"n_components": 2})
     places = [F.col("prediction")[number - 1].alias(f"pc{number}") for number in (1, 2)]
-    shares = [F.lit(float(share)).alias(f"explained_{n}") for n, share in enumerate(components.models[0].explained, 1)]
+    explained = enumerate(components.models[0].explained.tolist(), 1)
+    shares = [F.lit(share).alias(f"explained_{number}") for number, share in explained]
     return components.predict(readings.rows).select("serial_number", *places, *shares)
 
 
+def cluster_plot_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The points of a cluster plot: each station day's k-means pattern and its place on two principal components."""
+    days = tables.prepared_station_days(spark, folder)
+    patterns, components = train(days, "kmeans", {"n_clusters": 3}), train(days, "pca", {"n_components": 2})
+    placed = components.predict(patterns.predict(days.rows).withColumnRenamed("prediction", "cluster"))
+    return placed.selectExpr("station_id", "reading_day", "cluster", "prediction[0] AS pc1", "prediction[1] AS pc2")
+
+
 def topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every text reduced to ten topic weights by latent Dirichlet allocation."""
     return text_topics(tables.read(spark, folder, "documents"), "doc_id", "text", n_topics=10)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.times import GRAINS
 from sensorloom.operators import charts, correlation, display, explore
 from sensorloom.operators.alerts import count_labels, load_rule_sets
-from sensorloom.operators.ordering import first_per_group, last_per_key
+from sensorloom.operators.ordering import last_per_key
 from sensorloom.plans.reports import export_analysis, refresh_dashboards
 from sensorloom.queries.tables import CHANNELS, MEASURED_AT, MEASURES, POLLUTANTS, air_readings, read, with_stations
 from sensorloom.sources.exports import export_correlations, export_csv
@@ -54,6 +54,13 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_dashboards(readings, saved, MEASURED_AT, CHART_MEASURES, CHART_CATEGORIES, snapshots)
 
 
+def dashboard_latest_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The five newest points of each line in every saved time chart, for a short summary of the dashboards."""
+    readings, saved = _sited_readings(spark, folder), _saved_charts(spark, folder)
+    points = charts.time_chart_rows(readings, saved, MEASURED_AT, CHART_MEASURES, CHART_CATEGORIES)
+    return display.last_rows(points, ["chart_id", "measure"], ["bucket_start"])
+
+
 def dashboard_pie_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The slices of every saved pie or donut chart."""
     readings, saved = _sited_readings(spark, folder), _saved_charts(spark, folder)
@@ -112,7 +119,8 @@ def last_reading_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 def step_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 5,000 extracted rows as an editor would show them, with the size of the whole table."""
-    shown = air_readings(spark, folder).select("reading_id", F.col(MEASURED_AT).alias("issued"), *POLLUTANTS, "aqi_level")
+    readings = air_readings(spark, folder).withColumnRenamed(MEASURED_AT, "issued")
+    shown = readings.select("reading_id", "issued", *POLLUTANTS, "aqi_level")
     return display.preview(shown, [F.asc_nulls_last("issued"), "reading_id"])
 
 
@@ -132,10 +140,10 @@ def station_head_tail(spark: SparkSession, folder: str) -> DataFrame:
 def station_report_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The table of each station's printed report, its 50 newest readings, also exported as CSV."""
     timed = air_readings(spark, folder).where(F.col(MEASURED_AT).isNotNull())
-    newest_first = [F.desc(MEASURED_AT), F.desc("reading_id")]
-    newest = first_per_group(timed, ["station_id"], newest_first, display.REPORT_ROWS, "line_number")
+    newest = display.last_rows(timed, ["station_id"], [MEASURED_AT, "reading_id"], display.REPORT_ROWS)
     named = with_stations(newest, folder, "station_name").withColumnRenamed(MEASURED_AT, "issued")
     printed = ["issued", "station_name", "pm10", "pm2_5"]
-    table = materialize(display.report_cells(named, printed).select("station_id", "line_number", "reading_id", *printed))
+    cells = display.report_cells(named, printed)
+    table = materialize(cells.select("station_id", "line_number", "reading_id", *printed))
     export_csv(table, new_folder(spark, "station-reports"), ["station_id", "line_number"])
     return table

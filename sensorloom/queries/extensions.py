@@ -13,7 +13,7 @@ from sensorloom.models.base import PREDICTION, Model
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES, LABEL
 from sensorloom.preparation.cleaning import drop_incomplete
-from sensorloom.preparation.recipes import FittedPreparation, Prepared, with_row_id
+from sensorloom.preparation.prepared import Examples, FittedPreparation, Prepared, with_row_id
 from sensorloom.preparation.splits import is_train, split_at_random
 from sensorloom.preparation.targets import NumberTarget
 
@@ -29,9 +29,9 @@ class Majority(Model):
         return rows.withColumn(PREDICTION, F.lit(self.label))
 
 
-def majority(rows: DataFrame) -> Majority:
+def majority(examples: Examples) -> Majority:
     """The commonest training label, the lowest on a tie."""
-    return Majority(rows.groupBy(LABEL).count().orderBy(F.desc("count"), LABEL).first()[LABEL])
+    return Majority(examples.rows.groupBy(LABEL).count().orderBy(F.desc("count"), LABEL).first()[LABEL])
 
 
 @persistent
@@ -72,4 +72,4 @@ class RobustPreparation:
         limits = [found or [0.0, 0.0, 0.0] for found in split.where(is_train()).agg(*quantiles).first()]
         encoder = RobustEncoder(self.features, limits, self.time)
         fitted = FittedPreparation(encoder, [NumberTarget(self.target)], self.target, self.key)
-        return Prepared(fitted.encode(split), fitted)
+        return Prepared.counted(fitted.encode(split), fitted)

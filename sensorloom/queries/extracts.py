@@ -16,7 +16,7 @@ from sensorloom.storage import new_folder
 STATION_DAYS = """
 WITH readings AS (
     SELECT station_id, dateissuedutc,
-           CAST(convert_timezone('UTC', dateissuedutc) AS DATE) AS reading_day,
+           date_from_unix_date(int(floor(unix_seconds(dateissuedutc) / 86400))) AS reading_day,
            CASE WHEN abs(pm10) < double('inf') THEN pm10 END AS pm10
     FROM air_readings
     WHERE dateissuedutc IS NOT NULL
@@ -86,10 +86,11 @@ def document_field_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_freshness(spark: SparkSession, folder: str, now: str = REPORT_TIME) -> DataFrame:
     """How long ago each sender last measured, from times written as text, epoch seconds or epoch milliseconds."""
-    documents = spread(read(spark, folder, "sensor_documents")).select(json_values.parse("doc_json").alias("document"))
-    sent = documents.select(
-        json_values.string(json_values.member(documents.document, "station")).alias("station"),
-        document_time(json_values.member(documents.document, "TimeInstant")).alias("time"),
+    documents = spread(read(spark, folder, "sensor_documents"))
+    parsed = documents.select(json_values.parse("doc_json").alias("document"))
+    sent = parsed.select(
+        json_values.string(json_values.member(parsed.document, "station")).alias("station"),
+        document_time(json_values.member(parsed.document, "TimeInstant")).alias("time"),
     )
     report = freshness(sent, sent.time, now, ["station"])
     return report.dropna(subset="station").withColumnRenamed("n_rows", "n_docs")

@@ -5,22 +5,31 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import add_hours, hours_between
 from sensorloom.models.predictor import train
+from sensorloom.operators.forecasts import future_periods
+from sensorloom.operators.series import Series
 from sensorloom.plans.job import run_job
 from sensorloom.preparation import SPLIT
-from sensorloom.preparation.recipes import FittedPreparation, Preparation, Prepared
+from sensorloom.preparation.prepared import FittedPreparation, Prepared
+from sensorloom.preparation.recipes import Preparation
 from sensorloom.preparation.scaler import Scaler
-from sensorloom.preparation.splits import TEST, TRAIN, is_test, is_train, split_by_place
+from sensorloom.preparation.splits import TEST, TRAIN, split_by_place
 from sensorloom.preparation.targets import NumberTarget
-from sensorloom.queries.jobs import job_settings
+from sensorloom.queries.job_settings import training_job
 from sensorloom.queries.tables import MEASURED_AT, hourly_dust, station_values
 from sensorloom.storage import materialize
 
+STATION_HOURS = {"time": "hour_start", "series_by": ["station_id"]}
 
-def _forecast_by_arima(hours: DataFrame, split: Column, **orders) -> DataFrame:
-    series = {"time": "hour_start", "series_by": ["station_id"]}
-    fitted = FittedPreparation(Scaler.identity([]), [NumberTarget("actual")], "actual", **series)
-    prepared = Prepared(fitted.transform(materialize(hours.withColumn(SPLIT, split))), fitted)
-    return train(prepared, "arima", orders, "time_series").predict(prepared.rows.where(is_test()))
+
+def _prepared_hours(hours: DataFrame, split: Column) -> Prepared:
+    """Hourly dust as the unscaled target of a model that learns from time alone."""
+    fitted = FittedPreparation(Scaler.identity([]), [NumberTarget("actual")], "actual", **STATION_HOURS)
+    return Prepared.counted(fitted.transform(materialize(hours.withColumn(SPLIT, split))), fitted)
+
+
+def _forecast_by_arima(hours: DataFrame, split: Column, **orders: tuple[int, ...]) -> DataFrame:
+    prepared = _prepared_hours(hours, split)
+    return train(prepared, "arima", orders, "time_series").predict(prepared.test_rows())
 
 
 def boosted_forecast_4h(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,26 +39,27 @@ def boosted_forecast_4h(spark: SparkSession, folder: str) -> DataFrame:
     recipe = Preparation("pm10", features=features, horizons="4h", scale_on=None, scale_target_on=None, **series)
     prepared = recipe.fit(station_values(spark, folder, *features))
     boosting = {"n_estimators": 10, "learning_rate": 0.3, "max_depth": 4}
-    scored = train(prepared, "boosted_trees", boosting).predict(prepared.rows.where(~is_train()))
+    scored = train(prepared, "boosted_trees", boosting).predict(prepared.held_out_rows())
     forecast = F.col("prediction_4h").alias("prediction")
     return scored.select("reading_id", "station_id", F.col(SPLIT).alias("split"), "target_4h", forecast)
 
 
 def trend_season_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last fifth of each station's hourly fine dust, forecast as trend plus season by a recorded job."""
-    prepare = {
-        "target": "actual",
-        "features": [],
-        "split": "ordered",
-        "time": "hour_start",
-        "series_by": ["station_id"],
-        "scale_target_on": None,
-    }
-    settings = job_settings(spark, "trend-and-season", None, prepare, {"task": "time_series", "model": "trend_season"})
-    job = run_job(spark, settings, rows=hourly_dust(spark, folder).drop("n_hours"))
+    prepare = {"target": "actual", "features": [], "split": "ordered", "scale_target_on": None, **STATION_HOURS}
+    settings = training_job(spark, "trend-and-season", None, prepare, {"task": "time_series", "model": "trend_season"})
+    job = run_job(spark, settings, {"rows": materialize(hourly_dust(spark, folder).drop("n_hours"))})
     return job["rows"].select("station_id", "hour_start", "actual", "trend", "season", "prediction")
 
 
+def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine dust for the 24 hours after each station's last one, from the trend and seasons of its whole history."""
+    prepared = _prepared_hours(hourly_dust(spark, folder), F.lit(TRAIN))
+    hours = prepared.rows.select("station_id", "hour_start")
+    coming = future_periods(hours, Series("hour_start", ["station_id"]), periods=24, grain="hour")
+    return train(prepared, "trend_season", task="time_series").score(coming)
+
+
 def arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last fifth of each station's hourly fine dust, forecast by its own ARIMA(1,1,1) model."""
     position = F.row_number().over(Window.partitionBy("station_id").orderBy("hour_start")) - 1

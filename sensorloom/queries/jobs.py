@@ -1,190 +1,125 @@
-"""Whole jobs: extract, prepare, train, evaluate, predict and save, each recorded as a run."""
-
-from typing import Any
+"""Whole training jobs: extract, prepare, train, evaluate, predict and save, each recorded as a run."""
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom import cli
 from sensorloom.models.registry import register_model
-from sensorloom.models.rules import RuleClassifier
-from sensorloom.plans.alerts import append_new_alerts
-from sensorloom.plans.job import Settings, run_job
-from sensorloom.plans.scoring import RequestLayout, Scorer, score_requests, score_table
-from sensorloom.plans.training import compare_classifiers, run_summary
+from sensorloom.operators.small_tables import small_table, with_totals
+from sensorloom.plans.job import run_job
+from sensorloom.plans.scoring import Scorer
+from sensorloom.plans.settings import Settings, load_settings
+from sensorloom.plans.steps import Job
+from sensorloom.plans.training import compare_classifiers, train_from_settings
 from sensorloom.preparation.recipes import register_preparation
 from sensorloom.preparation.splits import is_test
 from sensorloom.queries import tables
 from sensorloom.queries.extensions import RobustPreparation, majority
-from sensorloom.queries.tables import AIR_PREPARATION, CHANNELS, MEASURED_AT, MEASURES
-from sensorloom.sources.connect import read_source
-from sensorloom.sources.versioned import VersionedStore, VersionedTable
+from sensorloom.queries.job_settings import LABELLED_ALARMS, READINGS, saved_rows, sql_source, training_job
+from sensorloom.queries.tables import AIR_PREPARATION, ALARM_PREPARATION, MEASURED_AT, MEASURES
 from sensorloom.storage import Files, new_folder
 from sensorloom.tracking import RunHistory
 
-READINGS = "SELECT * EXCEPT (attrs) FROM air_readings"
-LABELLED_ALARMS = "SELECT DISTINCT * FROM smoke_readings WHERE fire_alarm IN (0, 1)"
-
-
-def _source(folder: str, query: str, **more) -> dict[str, Any]:
-    return {"store": {"type": "parquet", "path": folder}, "query": query, **more}
-
-
-def job_settings(spark: SparkSession, name: str, source: Settings | None, prepare: Settings, train: Settings) -> dict:
-    """The five steps of a job whose run history and prediction table lie in a new folder."""
-    home = new_folder(spark, name)
-    steps = [
-        *([{"type": "extract", **source}] if source else []),
-        {"type": "prepare", **prepare},
-        {"type": "train", **train},
-        {"type": "predict"},
-        {"type": "save", "store": {"type": "versioned", "path": f"{home}/tables"}, "table": "predictions"},
-    ]
-    return {"experiment": name, "history": f"{home}/history", "steps": steps}
-
 
-def record_model(history: RunHistory, experiment: str, rows: DataFrame, model: str, **prepare) -> None:
-    """Train on all the rows, holding none out, and save the model as a new run."""
-    steps = [{"type": "prepare", "test_share": 0, "correlations": False, **prepare}, {"type": "train", "model": model}]
-    run_job(history.spark, {"experiment": experiment, "history": history.path, "steps": steps}, rows)
+def _all_rows_predicted(job: Job) -> DataFrame:
+    """The job's training and test rows, with what its model makes of them."""
+    return job["predictor"].predict(job["prepared"].rows).withColumn("is_test", is_test())
 
 
-def _saved_predictions(spark: SparkSession, settings: Settings) -> DataFrame:
-    save = settings["steps"][-1]
-    return read_source(spark, save["store"], table=save["table"])
-
-
-def _run_and_predict_all(spark: SparkSession, name: str, source: Settings, prepare: Settings, train: Settings):
-    job = run_job(spark, job_settings(spark, name, source, prepare, train))
-    return job, job["predictor"].predict(job["prepared"].rows).withColumn("is_test", is_test())
-
-
-def _run_command(spark: SparkSession, command: str, settings: Settings) -> tuple[RunHistory, str]:
-    """Write a settings file, run a command on it, and return the history and the id of the recorded run."""
+def _through_a_file(spark: SparkSession, settings: Settings) -> Settings:
+    """Keep the settings as a file beside a new run history, and read that file as the command line does."""
     home = new_folder(spark, settings["experiment"])
     Files(spark).create(f"{home}/settings.yaml", yaml.safe_dump({**settings, "history": f"{home}/history"}))
-    if cli.main([command, f"{home}/settings.yaml"], spark):
-        raise RuntimeError(f"The {command} command failed; the log has the cause")
-    history = RunHistory(spark, f"{home}/history")
-    return history, history.newest_run_id(settings["experiment"])
+    return load_settings(spark, f"{home}/settings.yaml")
 
 
 def forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fine dust an hour and a day ahead: each station's held-out and newest readings, each with two future rows."""
+    query = f"SELECT reading_id, station_id, {MEASURED_AT}, {', '.join(MEASURES)} FROM air_readings"
     prepare = {**AIR_PREPARATION, "target": "pm2_5", "horizons": ["1h", "24h"], "series_by": ["station_id"]}
     train = {"model": "decision_tree", "params": {"max_depth": 7, "min_samples_leaf": 20}}
-    source = _source(folder, f"SELECT reading_id, station_id, {MEASURED_AT}, {', '.join(MEASURES)} FROM air_readings")
-    settings = job_settings(spark, "dust-forecast", source, prepare, train)
+    settings = training_job(spark, "dust-forecast", sql_source(folder, query), prepare, train)
     run_job(spark, settings)
     forecast = ["split", "forecast_horizon", "is_forecast", "pm2_5", "prediction"]
-    return _saved_predictions(spark, settings).select("reading_id", MEASURED_AT, "station_id", *forecast)
+    return saved_rows(spark, settings).select("reading_id", MEASURED_AT, "station_id", *forecast)
 
 
 def fire_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fire alarms from the twelve detector channels, by a random forest of ten trees."""
-    source = _source(folder, LABELLED_ALARMS, snapshot=True)
+    source = sql_source(folder, LABELLED_ALARMS, snapshot=True)
     train = {"task": "classification", "model": "random_forest", "params": {"n_estimators": 10, "max_depth": 8}}
-    _, scored = _run_and_predict_all(spark, "fire-alarms", source, tables.ALARM_PREPARATION, train)
-    return scored.select("serial_number", "device_id", "fire_alarm", "is_test", "prediction")
+    job = run_job(spark, training_job(spark, "fire-alarms", source, ALARM_PREPARATION, train))
+    return _all_rows_predicted(job).select("serial_number", "device_id", "fire_alarm", "is_test", "prediction")
 
 
 def air_level_job(spark: SparkSession, folder: str) -> DataFrame:
     """Air-quality levels by a random forest. The target is text, so the job classifies and decodes by itself."""
     prepare = {**AIR_PREPARATION, "target": "aqi_level"}
     train = {"model": "random_forest", "params": {"n_estimators": 10, "max_depth": 7}}
-    job, scored = _run_and_predict_all(spark, "air-levels", _source(folder, READINGS), prepare, train)
+    job = run_job(spark, training_job(spark, "air-levels", sql_source(folder, READINGS), prepare, train))
     index = job["predictor"].targets[0].encode().cast("int").alias("label_index")
     level = F.col("prediction").alias("predicted_level")
-    return scored.select("reading_id", "station_id", "aqi_level", index, "is_test", level)
+    return _all_rows_predicted(job).select("reading_id", "station_id", "aqi_level", index, "is_test", level)
 
 
 def aqi_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     """The air-quality index of the newest fifth of the readings by least squares, in real units."""
     prepare = {**AIR_PREPARATION, "target": "aqi", "split": "ordered"}
-    settings = job_settings(spark, "air-quality-index", _source(folder, READINGS), prepare, {"model": "linear"})
+    settings = training_job(spark, "air-quality-index", sql_source(folder, READINGS), prepare, {"model": "linear"})
     run_job(spark, settings)
-    prediction = F.col("prediction").alias("prediction_aqi")
-    return _saved_predictions(spark, settings).select("reading_id", "station_id", MEASURED_AT, "pm2_5", "aqi", prediction)
+    saved = saved_rows(spark, settings).withColumnRenamed("prediction", "prediction_aqi")
+    return saved.select("reading_id", "station_id", MEASURED_AT, "pm2_5", "aqi", "prediction_aqi")
 
 
 def pollution_cluster_job(spark: SparkSession, folder: str) -> DataFrame:
     """Three pollution patterns by k-means, for root-cause analysis."""
     train = {"task": "clustering", "model": "kmeans", "params": {"n_clusters": 3}}
-    _, scored = _run_and_predict_all(spark, "pollution-patterns", _source(folder, READINGS), AIR_PREPARATION, train)
+    settings = training_job(spark, "pollution-patterns", sql_source(folder, READINGS), AIR_PREPARATION, train)
+    scored = _all_rows_predicted(run_job(spark, settings))
     return scored.select("reading_id", "station_id", "is_test", F.col("prediction").alias("cluster"), "distance")
 
 
 def sensor_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     """The strangest 5% of the readings by an isolation forest, for finding unreliable sensors."""
     train = {"task": "anomaly_detection", "model": "isolation_forest", "params": {"contamination": 0.05}}
-    _, scored = _run_and_predict_all(spark, "sensor-anomalies", _source(folder, READINGS), AIR_PREPARATION, train)
+    settings = training_job(spark, "sensor-anomalies", sql_source(folder, READINGS), AIR_PREPARATION, train)
+    scored = _all_rows_predicted(run_job(spark, settings))
     return scored.select("reading_id", "station_id", "is_test", "score", "prediction")
 
 
-def rule_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reading, labelled by threshold rules on its raw values, as read back from the alert table."""
-    home = new_folder(spark, "rule-alerts")
-    steps = [
-        {"type": "extract", **_source(folder, READINGS)},
-        {"type": "label", "rules": tables.ALERT_RULES},
-        {"type": "save", "store": {"type": "versioned", "path": f"{home}/tables"}, "table": "alerts"},
-    ]
-    settings = {"experiment": "rule-alerts", "history": f"{home}/history", "steps": steps}
-    run_job(spark, settings)
-    original = ["station_id", MEASURED_AT, "pm10", "co2"]
-    return _saved_predictions(spark, settings).select("reading_id", "prediction", *original, "model_type", "run_id")
-
-
-def scheduled_alert_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings and alerts per station for three daily alert runs, of which the second is started twice."""
-    readings = tables.air_readings(spark, folder).select("reading_id", "station_id", "received_at", *tables.ALERT_RULES)
-    alerts = VersionedTable(spark, new_folder(spark, "daily-alerts"))
-    for until in ("2025-03-30 14:30", "2025-03-31 14:30", "2025-03-31 14:30", None):
-        append_new_alerts(readings, "received_at", RuleClassifier(tables.ALERT_RULES), alerts, until)
-    counts = F.count("*").alias("n_readings"), F.sum("prediction").alias("n_alerts")
-    return alerts.read().groupBy("run_number", "station_id").agg(*counts)
-
-
 def train_from_config(spark: SparkSession, folder: str) -> DataFrame:
-    """The recorded run of the ``train`` command, given a settings file for a fire-alarm forest."""
+    """What the ``train`` command records, given a settings file for a fire-alarm forest."""
     forest = {"n_estimators": 100, "max_depth": 5, "seed": 42}
     settings = {
         "experiment": "configured-forest",
-        "source": _source(folder, LABELLED_ALARMS, table="smoke_readings", snapshot=True),
-        "prepare": {**tables.ALARM_PREPARATION, "correlations": False},
+        "source": sql_source(folder, LABELLED_ALARMS, table="smoke_readings", snapshot=True),
+        "prepare": {**ALARM_PREPARATION, "correlations": False},
         "train": {"task": "classification", "model": "random_forest", "params": forest},
     }
+    job = train_from_settings(spark, _through_a_file(spark, settings))
     metrics = {"n_train": "bigint", "n_test": "bigint", "n_correct": "bigint", "test_accuracy": "double"}
-    run = run_summary(*_run_command(spark, "train", settings), {"n_estimators": "int", "max_depth": "int"}, metrics)
+    run = job.history.summary(job.run.run_id, metrics, params={"n_estimators": "int", "max_depth": "int"})
     results = ["n_train + n_test AS n_rows", "n_test", "n_correct", "test_accuracy AS accuracy"]
     return run.selectExpr("run_id", "run_status", "task_type", "n_estimators", "max_depth", *results)
 
 
 def retrain_with_drift_check(spark: SparkSession, folder: str) -> DataFrame:
-    """What the ``retrain`` command records: each measure's drift, its slope in the new model, and the test errors."""
+    """What the ``retrain`` command finds: each measure's drift, its slope in the new model, and the test errors."""
+    in_own_units = {"target": "aqi", "split": "ordered", "scale_target_on": None, "correlations": False}
     settings = {
         "experiment": "index-retraining",
-        "source": _source(folder, f"{READINGS} WHERE abs(aqi) < double('inf')"),
+        "source": sql_source(folder, f"{READINGS} WHERE abs(aqi) < double('inf')"),
         "drift": {"time": MEASURED_AT, "cutoff": tables.NEW_DATA_FROM, "measures": MEASURES},
-        "prepare": {**AIR_PREPARATION, "target": "aqi", "split": "ordered", "scale_target_on": None, "correlations": False},
+        "prepare": {**AIR_PREPARATION, **in_own_units},
         "train": {"model": "linear"},
     }
-    history, run_id = _run_command(spark, "retrain", settings)
-    predictor = history.load_predictor(run_id)
+    job = train_from_settings(spark, _through_a_file(spark, settings), check_drift=True)
+    predictor = job["predictor"]
     slopes = predictor.models[0].weights / predictor.preparation.encoder.deviations
-    logged = [f"{metric}_{name}" for name in MEASURES for metric in ("drift_ks", "drifted")]
-    run = run_summary(history, run_id, {}, dict.fromkeys([*logged, "test_mse", "test_r2_score"], "double"))
-    features = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.col(f"drift_ks_{name}").alias("ks"),
-            (F.col(f"drifted_{name}") == 1).alias("drifted"),
-            F.lit(float(slope)).alias("coefficient"),
-        )
-        for name, slope in zip(MEASURES, slopes)
-    ]
-    return run.select(F.inline(F.array(*features)), "test_mse", F.col("test_r2_score").alias("test_r2"))
+    coefficients = small_table(spark, zip(MEASURES, slopes), "feature string, coefficient double")
+    features = job["drift"].withColumnRenamed("measure", "feature").join(coefficients, "feature")
+    run = job.history.summary(job.run.run_id, {"test_mse": "double", "test_r2_score": "double"})
+    return with_totals(features, run.selectExpr("test_mse", "test_r2_score AS test_r2"))
 
 
 def model_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,46 +132,20 @@ def model_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
         "majority": {},
     }
     history = RunHistory(spark, new_folder(spark, "model-comparison"))
-    return compare_classifiers(history, "alarm-models", tables.prepared_alarms(spark, folder, split="ordered"), candidates)
+    prepared = tables.prepared_alarms(spark, folder, split="ordered")
+    return compare_classifiers(history, "alarm-models", prepared, candidates)
 
 
 def resume_from_saved_step(spark: SparkSession, folder: str) -> DataFrame:
     """Dust mass from particle counts, by a job that stops after preparing and is finished from its stored steps."""
     counts = ["nc0_5", "nc1_0", "nc2_5"]
-    source = _source(folder, f"SELECT DISTINCT serial_number, utc, pm2_5, {', '.join(counts)} FROM smoke_readings")
+    source = sql_source(folder, f"SELECT DISTINCT serial_number, utc, pm2_5, {', '.join(counts)} FROM smoke_readings")
     prepare = {**tables.DETECTOR_PREPARATION, "target": "pm2_5", "features": counts, "split": "ordered"}
-    settings = job_settings(spark, "dust-mass", source, prepare, {"model": "linear"})
+    settings = training_job(spark, "dust-mass", source, prepare, {"model": "linear"}, store_type="versioned")
     settings["state"] = new_folder(spark, "job-state")
     run_job(spark, settings, stop_after=2)
     run_job(spark, settings, start_at=3)
-    return _saved_predictions(spark, settings).select("serial_number", "utc", "pm2_5", "prediction")
-
-
-def _record_alarm_score(history: RunHistory, readings: DataFrame, features: list[str]) -> None:
-    labelled = readings.where("fire_alarm IN (0, 1)")
-    record_model(history, "alarm-score", labelled, "linear", target="fire_alarm", features=features, key="serial_number")
-
-
-def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """All detector readings, scored by the newer of an experiment's two saved models."""
-    readings, home = tables.detector_readings(spark, folder), new_folder(spark, "batch-scoring")
-    history, store = RunHistory(spark, f"{home}/history"), VersionedStore(spark, f"{home}/tables")
-    _record_alarm_score(history, readings, ["temperature_c"])
-    _record_alarm_score(history, readings, CHANNELS)
-    score_table(Scorer.load(history, "alarm-score"), readings.drop("fire_alarm"), store, "predictions")
-    return store.read("predictions").select("serial_number", "device_id", "utc", "prediction", "prediction_time")
-
-
-def score_prediction_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers to all valid scoring requests, from a saved model. Invalid requests are set aside with a reason."""
-    home = new_folder(spark, "request-scoring")
-    history, store = RunHistory(spark, f"{home}/history"), VersionedStore(spark, f"{home}/tables")
-    _record_alarm_score(history, tables.detector_readings(spark, folder), CHANNELS)
-    names = {field: name for name, field in tables.CHANNEL_FIELDS.items()}
-    layout = RequestLayout("request_id", "request_json", tables.RECORD_FIELDS, {**names, "UTC": "utc"}, time="UTC")
-    requests = tables.read(spark, folder, "prediction_requests")
-    score_requests(Scorer.load(history, "alarm-score"), requests, layout, store, "predictions", "rejected")
-    return store.read("predictions").select("request_id", "record_index", "day_ahead", "utc", "prediction")
+    return saved_rows(spark, settings).select("serial_number", "utc", "pm2_5", "prediction")
 
 
 def custom_preprocessor_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,8 +156,8 @@ def custom_preprocessor_job(spark: SparkSession, folder: str) -> DataFrame:
     register_preparation("robust", RobustPreparation)
     is_old = f"{MEASURED_AT} < timestamp '{tables.NEW_DATA_FROM} 00:00:00Z'"
     prepare = {"preset": "robust", "target": "aqi", **AIR_PREPARATION}
-    source = _source(folder, f"{READINGS} WHERE {is_old}")
-    job = run_job(spark, job_settings(spark, "robust-index", source, prepare, {"model": "linear"}))
+    source = sql_source(folder, f"{READINGS} WHERE {is_old}")
+    job = run_job(spark, training_job(spark, "robust-index", source, prepare, {"model": "linear"}))
     new = tables.air_readings(spark, folder).where(f"({is_old}) IS NOT TRUE")
     scored = Scorer.load(job.history, run_id=job.run.run_id).score(new)
     return scored.select("reading_id", "station_id", MEASURED_AT, "aqi", "prediction")

@@ -1,6 +1,6 @@
 """Keeping watch on models: run history, forecast errors, classification scores and drift."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sensorloom.functions.numeric import finite
 from sensorloom.functions.rules import Rule, rule_label
@@ -19,6 +19,10 @@ def _coarse_dust(spark: SparkSession, folder: str) -> DataFrame:
     return air_readings(spark, folder).select("station_id", MEASURED_AT, "received_at", "reading_id", "pm10")
 
 
+def _level_by_limits() -> Column:
+    return rule_label([Rule("pm2_5", ">", limit, level) for level, limit in LEVEL_LIMITS.items()], default="Good")
+
+
 def latest_run_per_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Each experiment's newest run, whose model serves when none is named."""
     runs = read(spark, folder, "training_runs")
@@ -27,9 +31,10 @@ def latest_run_per_experiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Every experiment's runs, newest first, with their final metrics side by side."""
-    runs = read(spark, folder, "training_runs").select("run_id", "experiment_id", "start_time", "run_name", "model_name")
+    identity, names = ["run_id", "experiment_id"], ["run_name", "model_name"]
+    runs = read(spark, folder, "training_runs").select(*identity, "start_time", *names)
     compared = history.compare_runs(runs, read(spark, folder, "run_metrics"), COMPARED_METRICS)
-    return compared.select("run_id", "experiment_id", "recency", "run_name", "model_name", "n_metrics", *COMPARED_METRICS)
+    return compared.select(*identity, "recency", *names, "n_metrics", *COMPARED_METRICS)
 
 
 def run_step_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +67,12 @@ def forecast_error_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """How well plain limits on fine dust reproduce the reported air-quality levels."""
-    rules = [Rule("pm2_5", ">", limit, level) for level, limit in LEVEL_LIMITS.items()]
-    return metrics.classification_report(air_readings(spark, folder), "aqi_level", rule_label(rules, "Good"))
+    return metrics.classification_report(air_readings(spark, folder), "aqi_level", _level_by_limits())
+
+
+def predicted_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many readings, labelled or not, the plain limits on fine dust put into each air-quality level."""
+    return metrics.prediction_distribution(air_readings(spark, folder), _level_by_limits())
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:

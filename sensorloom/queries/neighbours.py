@@ -1,17 +1,16 @@
 """Similar readings, and readings that have nothing similar."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.models.base import as_points
+from sensorloom.models.base import ANOMALY, as_points
 from sensorloom.models.predictor import train
+from sensorloom.operators import explore
 from sensorloom.operators.neighbours import nearest
 from sensorloom.preparation import SPLIT
-from sensorloom.preparation.recipes import Preparation
-from sensorloom.preparation.splits import TEST, TRAIN, is_test
-from sensorloom.queries.tables import DETECTOR_PREPARATION, detector_readings, prepared_air, prepared_station_days
+from sensorloom.preparation.prepared import Prepared
+from sensorloom.preparation.splits import TEST, TRAIN
+from sensorloom.queries.tables import MEASURED_AT, prepared_air, prepared_detectors, prepared_station_days
 
 _PAIR = ["id", "rank", "neighbour_id", "distance"]
 
@@ -19,13 +18,13 @@ _PAIR = ["id", "rank", "neighbour_id", "distance"]
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For each of the newest fifth of the readings, exactly the five most similar earlier ones."""
     prepared = prepared_air(spark, folder, split="ordered")
-    pairs = nearest(as_points(prepared.rows.where(is_test())), as_points(prepared.examples()), 5)
+    pairs = nearest(as_points(prepared.test_rows()), as_points(prepared.training_rows()), 5)
     return pairs.select(_PAIR).toDF("reading_id", "neighbour_rank", "neighbour_id", "distance")
 
 
 def nearest_neighbours_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Five near neighbours of every detector reading in twelve dimensions, by a search that skips unlikely regions."""
-    points = as_points(Preparation(**DETECTOR_PREPARATION).fit(detector_readings(spark, folder)).rows)
+    """Five near neighbours of every detector reading in twelve dimensions, skipping unlikely regions."""
+    points = as_points(prepared_detectors(spark, folder).rows)
     pairs = nearest(points, points, 5, exclude_self=True, slack=1.0)
     return pairs.select(_PAIR).toDF("serial_number", "neighbour_rank", "neighbour_serial", "distance")
 
@@ -34,16 +33,31 @@ def local_outlier_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Station days of the last week that lie in much thinner regions than their 20 nearest earlier days."""
     days, neighbours = prepared_station_days(spark, folder), 20
     split = F.when(F.col("reading_day") < "2025-03-25", TRAIN).otherwise(TEST)
-    days = replace(days, rows=days.rows.withColumn(SPLIT, split))
-    recent = days.rows.where(is_test() & F.lit(days.examples().count() > neighbours))
+    days = Prepared.counted(days.rows.withColumn(SPLIT, split), days.fitted)
+    recent = days.test_rows().where(F.lit(days.n_train > neighbours))
     scored = train(days, "local_outlier_factor", {"n_neighbors": neighbours}).predict(recent)
     return scored.select("station_id", "reading_day", "lof", "prediction")
 
 
-def elliptic_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest fifth of the readings against an ellipse that holds 95% of the earlier ones."""
+def _newest_against_boundary(spark: SparkSession, folder: str, model: str) -> DataFrame:
     prepared = prepared_air(spark, folder, split="ordered", scale_on="train")
-    boundary = train(prepared, "elliptic", {"contamination": 0.05})
+    boundary = train(prepared, model, {"contamination": 0.05})
     threshold = F.lit(boundary.models[0].threshold).alias("threshold")
-    scored = boundary.predict(prepared.rows.where(is_test()))
-    return scored.select("reading_id", "station_id", "score", threshold, "prediction")
+    return boundary.predict(prepared.test_rows()).select("reading_id", "station_id", "score", threshold, "prediction")
+
+
+def elliptic_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest fifth of the readings against an ellipse that holds 95% of the earlier ones."""
+    return _newest_against_boundary(spark, folder, "elliptic")
+
+
+def one_class_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest fifth of the readings against a support-vector boundary around 95% of the earlier ones."""
+    return _newest_against_boundary(spark, folder, "one_class_svm")
+
+
+def anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day, how many readings are normal and how many anomalous, with the mean fine dust of each."""
+    readings = prepared_air(spark, folder, test_share=0)
+    scored = train(readings, "elliptic", {"contamination": 0.05}).predict(readings.rows)
+    return explore.anomaly_timeline(scored, F.col("prediction") == ANOMALY, MEASURED_AT, "pm2_5", "day", ["station_id"])

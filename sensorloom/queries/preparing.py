@@ -1,12 +1,15 @@
 """The preparation presets at work. Each saves what it has fitted."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom import persistence
 from sensorloom.functions.times import instant
 from sensorloom.preparation import FEATURES, SPLIT
-from sensorloom.preparation.recipes import Prepared, preparation
+from sensorloom.preparation.prepared import Prepared
+from sensorloom.preparation.recipes import preparation
 from sensorloom.preparation.scaler import Scaler
 from sensorloom.preparation.splits import is_test
 from sensorloom.queries import tables
@@ -14,7 +17,7 @@ from sensorloom.queries.tables import MEASURED_AT, MEASURES
 from sensorloom.storage import new_folder
 
 
-def _prepare_and_save(rows: DataFrame, preset: str, **settings) -> Prepared:
+def _prepare_and_save(rows: DataFrame, preset: str, **settings: Any) -> Prepared:
     prepared = preparation(preset, **settings).fit(rows)
     persistence.save(rows.sparkSession, prepared.fitted, new_folder(rows.sparkSession, "preparation"))
     return prepared

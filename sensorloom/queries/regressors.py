@@ -1,17 +1,20 @@
 """Predicting numbers: the air-quality index from the five measures, and dust mass from particle counts."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.models.linear import NormalEquations
 from sensorloom.models.predictor import train
-from sensorloom.operators.partitioning import small_table
+from sensorloom.operators.small_tables import small_table
 from sensorloom.preparation.recipes import Preparation
 from sensorloom.preparation.splits import is_test
 from sensorloom.queries.tables import DETECTOR_PREPARATION, MEASURES, detector_readings, prepared_air
+from sensorloom.session import side_by_side
 
 
-def _predict_index(spark: SparkSession, folder: str, model: str, task: str = "regression", **params) -> DataFrame:
+def _predict_index(spark: SparkSession, folder: str, model: str, task: str = "regression", **params: Any) -> DataFrame:
     prepared = prepared_air(spark, folder, "aqi")
     scored = train(prepared, model, params, task).predict(prepared.rows)
     return scored.select("reading_id", "aqi", is_test().alias("is_test"), "prediction")
@@ -21,11 +24,15 @@ def penalized_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients and test errors of ridge, lasso and elastic net, all solved from one pass over the readings."""
     prepared = prepared_air(spark, folder, "aqi", split="ordered", scale_target_on=None)
     equations = NormalEquations.of(prepared.examples(prepared.fitted.targets[0]))
-    models = {"ridge": equations.ridge(), "lasso": equations.elastic_net(l1_ratio=1), "elastic_net": equations.elastic_net()}
+    models = {
+        "ridge": equations.ridge(alpha=1.0),
+        "lasso": equations.elastic_net(alpha=1.0, l1_ratio=1.0),
+        "elastic_net": equations.elastic_net(alpha=1.0, l1_ratio=0.5),
+    }
     errors = [F.sqrt(F.avg((model.fitted_value() - F.col("aqi")) ** 2)) for model in models.values()]
     terms = [
         (name, term, coefficient, rmse)
-        for (name, model), rmse in zip(models.items(), prepared.rows.where(is_test()).agg(*errors).first())
+        for (name, model), rmse in zip(models.items(), prepared.test_rows().agg(*errors).first())
         for term, coefficient in zip([*MEASURES, "intercept"], [*model.weights, model.intercept])
     ]
     return small_table(spark, terms, "model_name string, term string, coefficient double, test_rmse double")
@@ -34,8 +41,8 @@ def penalized_regression(spark: SparkSession, folder: str) -> DataFrame:
 def tree_and_forest_regressors(spark: SparkSession, folder: str) -> DataFrame:
     """The air-quality index by one regression tree and by a forest of ten, on the same split."""
     prepared = prepared_air(spark, folder, "aqi", scale_target_on=None)
-    tree = train(prepared, "decision_tree", {"max_depth": 8})
-    forest = train(prepared, "random_forest", {"n_estimators": 10, "max_depth": 8})
+    models = {"decision_tree": {"max_depth": 8}, "random_forest": {"n_estimators": 10, "max_depth": 8}}
+    tree, forest = side_by_side(spark, lambda name: train(prepared, name, models[name]), list(models))
     scored = forest.predict(tree.predict(prepared.rows).withColumnRenamed("prediction", "tree_prediction"))
     both = ["tree_prediction", F.col("prediction").alias("forest_prediction")]
     return scored.select("reading_id", "aqi", is_test().alias("is_test"), *both)
@@ -46,6 +53,11 @@ def robust_linear_regressor(spark: SparkSession, folder: str) -> DataFrame:
     return _predict_index(spark, folder, "robust_linear")
 
 
+def kernel_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """The air-quality index by support-vector regression with a Gaussian kernel."""
+    return _predict_index(spark, folder, "kernel_svr")
+
+
 def neural_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """The air-quality index by a dense network, trained for ten passes over all training readings."""
     return _predict_index(spark, folder, "dense_network", "deep_learning", layers=(64, 32), epochs=10, batch_size=64)
@@ -64,6 +76,7 @@ def convolutional_regressor(spark: SparkSession, folder: str) -> DataFrame:
 def knn_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Fine-dust mass for the newest fifth of the detector readings, as the mean of the five nearest earlier ones."""
     settings = {**DETECTOR_PREPARATION, "features": ["temperature_c", "humidity_pct", "nc0_5", "nc1_0"]}
-    prepared = Preparation("pm2_5", split="ordered", scale_target_on=None, **settings).fit(detector_readings(spark, folder))
-    scored = train(prepared, "knn").predict(prepared.rows.where(is_test()))
+    recipe = Preparation("pm2_5", split="ordered", scale_target_on=None, **settings)
+    prepared = recipe.fit(detector_readings(spark, folder))
+    scored = train(prepared, "knn").predict(prepared.test_rows())
     return scored.select("serial_number", "pm2_5", "prediction")

@@ -47,7 +47,8 @@ def forecast_targets_single_series(spark: SparkSession, folder: str) -> DataFram
     once = readings.select("serial_number", "utc", "temperature_c").distinct()
     timeline = series.Series("utc", tie_break=["serial_number"], epoch_unit="s")
     shifted = series.with_forecast_targets(once, timeline, "temperature_c", ["1h", "6h"])
-    return shifted.select("serial_number", "row_index", "temperature_c", "shift_1h", "shift_6h", "target_1h", "target_6h")
+    added = ["shift_1h", "shift_6h", "target_1h", "target_6h"]
+    return shifted.select("serial_number", "row_index", "temperature_c", *added)
 
 
 def expand_horizon_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,13 @@
--- The device attributes as typed columns. Patching an empty object makes the last of a repeated key count.
-WITH documents AS (
-    SELECT reading_id, CASE WHEN json_valid(attrs) THEN json_merge_patch('{}', attrs) END AS doc FROM air_readings
+-- The device attributes as typed columns. Of a repeated key, the last counts.
+WITH objects AS (
+    SELECT reading_id, CASE WHEN json_valid(attrs) THEN CASE WHEN json_type(attrs) = 'OBJECT' THEN attrs END END AS text
+    FROM air_readings
+), last_members AS (
+    SELECT reading_id, key, arg_max(value, id) AS value FROM objects, json_each(text) GROUP BY ALL
+), rebuilt AS (
+    SELECT reading_id, json_group_object(key, value) AS members FROM last_members GROUP BY ALL
+), documents AS (
+    SELECT reading_id, coalesce(members, text::JSON) AS doc FROM objects LEFT JOIN rebuilt USING (reading_id)
 )
 SELECT reading_id, coalesce(json_type(doc) = 'OBJECT', false) AS parsed,
        CASE WHEN json_type(doc, '$.battery') IN ('BIGINT', 'UBIGINT', 'DOUBLE')

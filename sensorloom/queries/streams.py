@@ -1,126 +1,127 @@
-"""The streaming jobs, run over a replay of the stored tables in three deliveries with a stop after each."""
+"""The streaming jobs, each working through a stored table in several micro-batches.
+
+A job keeps its checkpoint and tables in the folder ``home``, by default a new one. If it is stopped and started
+again with the same ``home``, it continues where it was.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.numeric import is_finite
 from sensorloom.functions.rules import rules_from_settings
 from sensorloom.functions.times import instant
 from sensorloom.plans.scoring import Scorer
+from sensorloom.plans.training import record_model
 from sensorloom.preparation.cleaning import drop_incomplete
 from sensorloom.queries import tables
-from sensorloom.queries.jobs import record_model
 from sensorloom.queries.tables import MEASURED_AT, STATION_SERIES
+from sensorloom.sources.folders import FolderStore
 from sensorloom.storage import new_folder
 from sensorloom.streaming import alerts, forecast_errors, ingest, summaries
-from sensorloom.streaming.feeds import Replay, replay
+from sensorloom.streaming.feeds import backfill_feed
 from sensorloom.streaming.output import StreamOutput
 from sensorloom.tracking import RunHistory
 
+READING_SCHEMA = "reading_id bigint, station_id bigint, dateissuedutc timestamp, received_at timestamp"
+DETECTOR_SCHEMA = """serial_number bigint, device_id bigint, utc bigint, temperature_c double, humidity_pct double,
+    tvoc_ppb bigint, eco2_ppm bigint, raw_h2 bigint, raw_ethanol bigint, pressure_hpa double, pm1_0 double,
+    pm2_5 double, nc0_5 double, nc1_0 double, nc2_5 double"""
+DOCUMENT_SCHEMA = "doc_key string, collection_name string, stored_at timestamp, doc_json string"
+FORECAST_SCHEMA = """station_id bigint, dateissuedutc timestamp, forecast_horizon string, prediction double,
+    run_id string, prediction_time timestamp"""
+
 
-def _feed(table: DataFrame, arrival: str) -> Replay:
-    return Replay.of(table, arrival, new_folder(table.sparkSession, "feed"))
+def _feed(output: StreamOutput, folder: str, table: str, schema: str, arrival: str) -> DataFrame:
+    path = FolderStore(output.spark, folder).location(table)
+    return backfill_feed(output.spark, path, schema, arrival, f"{output.folder}/feeds/{table}")
 
 
-def _reading_feed(spark: SparkSession, folder: str, *measures: str) -> Replay:
-    readings = tables.air_readings(spark, folder)
-    return _feed(readings.select("reading_id", "station_id", MEASURED_AT, "received_at", *measures), "received_at")
+def _reading_feed(output: StreamOutput, folder: str, *measures: str) -> DataFrame:
+    schema = ", ".join([READING_SCHEMA, *[f"{name} double" for name in measures]])
+    return _feed(output, folder, "air_readings", schema, "received_at")
 
 
-def _forecast_feed(spark: SparkSession, folder: str) -> Replay:
-    return _feed(tables.read(spark, folder, "saved_forecasts").drop("model_type"), "prediction_time")
+def _forecast_feed(output: StreamOutput, folder: str) -> DataFrame:
+    return _feed(output, folder, "saved_forecasts", FORECAST_SCHEMA, "prediction_time")
 
 
-def stream_rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rule_alerts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Threshold alerts on live readings, each with its station's name and district."""
-    output, rules = StreamOutput(spark, new_folder(spark, "live-alerts")), rules_from_settings(tables.ALERT_RULES)
+    output, rules = StreamOutput(spark, home or new_folder(spark, "live-alerts")), tables.ALERT_RULES
     stations = tables.read(spark, folder, "stations").select("station_id", "station_name", "district")
-    feed = _reading_feed(spark, folder, *tables.ALERT_RULES)
-    replay(lambda readings: alerts.raise_rule_alerts(readings, rules, stations, ["station_id"], output), feed)
-    raised = output.table(alerts.ALERTS).read()
-    return raised.select("reading_id", *stations.columns, MEASURED_AT, "fired_by", "fired_value")
+    feed = _reading_feed(output, folder, *rules)
+    alerts.raise_rule_alerts(feed, output, rules_from_settings(rules), stations, ["station_id"]).awaitTermination()
+    return output.read(alerts.ALERTS).select("reading_id", *stations.columns, MEASURED_AT, "fired_by", "fired_value")
 
 
-def stream_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_anomaly_alerts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """One alert for each live detector reading that falls outside a saved model of normal air."""
-    output = StreamOutput(spark, new_folder(spark, "live-anomalies"))
+    output = StreamOutput(spark, home or new_folder(spark, "live-anomalies"))
     history = RunHistory(spark, f"{output.folder}/history")
-    normal = drop_incomplete(tables.detector_readings(spark, folder, "fire_alarm = 0"), tables.CHANNELS)
-    record_model(history, "normal-air", normal, "elliptic", **tables.DETECTOR_PREPARATION)
+    if not history.has_model("normal-air"):
+        normal = drop_incomplete(tables.detector_readings(spark, folder, "fire_alarm = 0"), tables.CHANNELS)
+        record_model(history, "normal-air", normal, "elliptic", **tables.DETECTOR_PREPARATION)
     predictor = Scorer.load(history, "normal-air").predictor
+    feed = _feed(output, folder, "smoke_readings", DETECTOR_SCHEMA, "utc")
+    alerts.raise_anomaly_alerts(feed, output, predictor, "serial_number", ["device_id", "utc"]).awaitTermination()
+    return output.read(alerts.ALERTS)
 
-    def job(readings: DataFrame) -> StreamingQuery:
-        return alerts.raise_anomaly_alerts(readings, predictor, "serial_number", ["device_id", "utc"], output)
-
-    replay(job, _feed(tables.read(spark, folder, "smoke_readings"), "utc"))
-    return output.table(alerts.ALERTS).read()
 
-
-def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_model_scoring(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """The air-quality index of every live reading, by a saved linear model."""
-    output = StreamOutput(spark, new_folder(spark, "live-scoring"))
+    output = StreamOutput(spark, home or new_folder(spark, "live-scoring"))
     history = RunHistory(spark, f"{output.folder}/history")
-    older = tables.air_readings(spark, folder).where(F.col(MEASURED_AT) < instant(tables.NEW_DATA_FROM))
-    record_model(history, "live-index", older, "linear", target="aqi", **tables.AIR_PREPARATION)
-    scorer = Scorer.load(history, "live-index")
-    replay(lambda readings: alerts.score_feed(readings, scorer, output), _reading_feed(spark, folder, *tables.MEASURES))
-    return output.table(alerts.PREDICTIONS).read().select("reading_id", "station_id", "prediction", "prediction_time")
+    if not history.has_model("live-index"):
+        older = tables.air_readings(spark, folder).where(F.col(MEASURED_AT) < instant(tables.NEW_DATA_FROM))
+        record_model(history, "live-index", older, "linear", target="aqi", **tables.AIR_PREPARATION)
+    feed = _reading_feed(output, folder, *tables.MEASURES)
+    alerts.score_feed(feed, output, Scorer.load(history, "live-index")).awaitTermination()
+    return output.read(alerts.PREDICTIONS).select("reading_id", "station_id", "prediction", "prediction_time")
 
 
-def stream_hourly_averages(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_averages(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Hourly dust per station, kept current from live readings. Those that come over two hours late are set aside."""
-    output, dust = StreamOutput(spark, new_folder(spark, "live-averages")), ["pm10", "pm2_5"]
-
-    def job(readings: DataFrame) -> StreamingQuery:
-        return summaries.keep_averages(readings, STATION_SERIES, "received_at", dust, output, part_grain="week")
-
-    replay(job, _reading_feed(spark, folder, *dust))
-    averages = output.table(summaries.AVERAGES).read()
+    output, dust = StreamOutput(spark, home or new_folder(spark, "live-averages")), ["pm10", "pm2_5"]
+    feed = _reading_feed(output, folder, *dust)
+    summaries.keep_averages(feed, output, STATION_SERIES, "received_at", dust, part_grain="month").awaitTermination()
+    averages = output.read(summaries.AVERAGES)
     return averages.select("station_id", F.col("bucket_start").alias("hour_start"), "n_readings", *dust)
 
 
-def stream_station_freshness(spark: SparkSession, folder: str, now: str = tables.REPORT_TIME) -> DataFrame:
+def stream_station_freshness(
+    spark: SparkSession, folder: str, home: str | None = None, now: str = tables.REPORT_TIME
+) -> DataFrame:
     """Each station's newest measurement on the live feed, and whether it has gone stale."""
-    output = StreamOutput(spark, new_folder(spark, "live-freshness"))
-    replay(lambda readings: summaries.keep_freshness(readings, STATION_SERIES, output, now), _reading_feed(spark, folder))
-    return output.table(summaries.FRESHNESS).read()
+    output = StreamOutput(spark, home or new_folder(spark, "live-freshness"))
+    summaries.keep_freshness(_reading_feed(output, folder), output, STATION_SERIES, now).awaitTermination()
+    return output.read(summaries.FRESHNESS)
 
 
-def stream_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_document_ingest(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """What became of every document on the live feed: a typed reading, or the reason for its quarantine."""
-    output = StreamOutput(spark, new_folder(spark, "live-documents"))
+    output = StreamOutput(spark, home or new_folder(spark, "live-documents"))
     layout = ingest.DocumentLayout("doc_json", "station", "TimeInstant", {"pm10": "PM10", "pm2_5": "PM2.5"})
-    feed = _feed(tables.read(spark, folder, "sensor_documents"), "stored_at")
-    replay(lambda documents: ingest.ingest_documents(documents, layout, output), feed)
-    readings = output.table(ingest.READINGS).read().withColumn("outcome", F.lit("ok"))
-    both = readings.unionByName(output.table(ingest.QUARANTINE).read(), allowMissingColumns=True)
+    feed = _feed(output, folder, "sensor_documents", DOCUMENT_SCHEMA, "stored_at")
+    ingest.ingest_documents(feed, output, layout).awaitTermination()
+    readings = output.read(ingest.READINGS).withColumn("outcome", F.lit("ok"))
+    both = readings.unionByName(output.read(ingest.QUARANTINE), allowMissingColumns=True)
     return both.select("doc_key", "outcome", "station", "measured_at", *layout.measures)
 
 
-def stream_forecast_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_forecast_upsert(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """The current forecast per station, time and horizon, kept from the feed of saved ones."""
-    output = StreamOutput(spark, new_folder(spark, "live-forecasts"))
+    output = StreamOutput(spark, home or new_folder(spark, "live-forecasts"))
+    feed = _forecast_feed(output, folder).where(is_finite("prediction"))
     key, precedence = ["station_id", "forecast_horizon"], ["prediction_time", "prediction", "run_id"]
-
-    def job(forecasts: DataFrame) -> StreamingQuery:
-        usable = forecasts.where(is_finite("prediction"))
-        return summaries.keep_newest(usable, key, MEASURED_AT, precedence, output, part_grain="week")
-
-    replay(job, _forecast_feed(spark, folder))
-    current = output.table(summaries.CURRENT).read()
-    return current.select("station_id", MEASURED_AT, "forecast_horizon", "prediction", "run_id", "prediction_time")
+    summaries.keep_newest(feed, output, key, MEASURED_AT, precedence, part_grain="month").awaitTermination()
+    return output.read(summaries.CURRENT).select(feed.columns)
 
 
-def stream_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_forecast_errors(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Every forecast against every timely measurement of its moment, paired live as either arrives."""
-    output = StreamOutput(spark, new_folder(spark, "live-errors"))
-
-    def job(forecasts: DataFrame, readings: DataFrame) -> StreamingQuery:
-        timely = readings.where(summaries.in_time(MEASURED_AT, "received_at")).withColumnRenamed("pm10", "actual")
-        return forecast_errors.pair_forecasts(forecasts, timely.drop("received_at"), ["station_id"], MEASURED_AT, output)
-
-    replay(job, _forecast_feed(spark, folder), _reading_feed(spark, folder, "pm10"))
-    forecast = ["run_id", "forecast_horizon", "prediction"]
-    pairs = output.table(forecast_errors.ERRORS).read()
-    return pairs.select("station_id", MEASURED_AT, "reading_id", *forecast, "actual", "forecast_error")
+    output = StreamOutput(spark, home or new_folder(spark, "live-errors"))
+    timely = _reading_feed(output, folder, "pm10").where(summaries.in_time(MEASURED_AT, "received_at"))
+    measured = timely.withColumnRenamed("pm10", "actual").drop("received_at")
+    forecast_errors.pair_forecasts(_forecast_feed(output, folder), measured, output, STATION_SERIES).awaitTermination()
+    pair = ["reading_id", "run_id", "forecast_horizon", "prediction", "actual", "forecast_error"]
+    return output.read(forecast_errors.ERRORS).select("station_id", MEASURED_AT, *pair)

@@ -1,8 +1,9 @@
 """The network's tables, and the views of them that several analyses share."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.numeric import is_finite, measured
@@ -10,7 +11,8 @@ from sensorloom.functions.times import bucket_start, utc_date
 from sensorloom.operators.ordering import INDEX, with_index
 from sensorloom.operators.partitioning import lookup
 from sensorloom.operators.series import Series
-from sensorloom.preparation.recipes import Preparation, Prepared
+from sensorloom.preparation.prepared import Prepared
+from sensorloom.preparation.recipes import Preparation
 from sensorloom.sources.folders import FolderStore
 from sensorloom.storage import materialize
 
@@ -77,18 +79,23 @@ def detector_readings(spark: SparkSession, folder: str, condition: str = "true")
     return materialize(read(spark, folder, "smoke_readings").where(condition).distinct())
 
 
-def prepared_air(spark: SparkSession, folder: str, target: str | None = None, **settings) -> Prepared:
+def prepared_air(spark: SparkSession, folder: str, target: str | None = None, **settings: Any) -> Prepared:
     """The readings, with the five measures as standardized features."""
     return Preparation(target, **{**AIR_PREPARATION, **settings}).fit(air_readings(spark, folder).drop("attrs"))
 
 
-def prepared_alarms(spark: SparkSession, folder: str, **settings) -> Prepared:
+def prepared_alarms(spark: SparkSession, folder: str, **settings: Any) -> Prepared:
     """The labelled detector readings, with the twelve channels as standardized features."""
     labelled = detector_readings(spark, folder, "fire_alarm IN (0, 1)")
     return Preparation(**{**ALARM_PREPARATION, **settings}).fit(labelled)
 
 
-def pollution_means(rows: DataFrame, by: Sequence) -> DataFrame:
+def prepared_detectors(spark: SparkSession, folder: str) -> Prepared:
+    """All detector readings, none held out, with the twelve channels as standardized features."""
+    return Preparation(test_share=0, **DETECTOR_PREPARATION).fit(detector_readings(spark, folder))
+
+
+def pollution_means(rows: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     """Per group, the mean of each pollutant without dropouts. Groups that lack one are left out."""
     return rows.groupBy(*by).agg(*[F.avg(measured(name)).alias(name) for name in POLLUTANTS]).dropna()
 
@@ -106,6 +113,6 @@ def hourly_dust(spark: SparkSession, folder: str) -> DataFrame:
     A station has at most one row per hour of the calendar, so windows over a whole station are safe from here on.
     """
     hour = bucket_start(MEASURED_AT, "hour").alias("hour_start")
-    hours = air_readings(spark, folder).groupBy("station_id", hour).agg(F.avg(measured("pm2_5")).alias("actual")).dropna()
-    counted = hours.withColumn("n_hours", F.count("*").over(Window.partitionBy("station_id")))
+    hours = air_readings(spark, folder).groupBy("station_id", hour).agg(F.avg(measured("pm2_5")).alias("actual"))
+    counted = hours.dropna().withColumn("n_hours", F.count("*").over(Window.partitionBy("station_id")))
     return counted.where(F.col("n_hours") >= LEAST_SERIES_HOURS)

@@ -1,7 +1,10 @@
-"""The Spark session that the command line and the examples run in."""
+"""The Spark session that the command line runs in, and what the library needs to know about any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -16,6 +19,11 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+CONCURRENT_JOBS = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def get_session(name: str = "sensorloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the cluster's size come from ``spark-submit`` or ``settings``.
@@ -28,3 +36,15 @@ def get_session(name: str = "sensorloom", settings: Mapping[str, str] | None = N
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Do independent pieces of Spark work at the same time, such as fitting several models.
+
+    An iterative fit leaves the cluster idle between its passes; another fit can use those gaps.
+    """
+    if len(items) < 2:
+        return [work(item) for item in items]
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorloom.sources.documents import DocumentStore, MongoStore
 from sensorloom.sources.folders import FILE_FORMATS, CatalogStore, FolderStore
 from sensorloom.sources.jdbc import DIALECTS, JdbcStore
-from sensorloom.sources.store import Store, required
+from sensorloom.sources.store import Store
 from sensorloom.sources.versioned import VersionedStore
 from sensorloom.storage import materialize
+from sensorloom.validation import one_of, required
 
 STORE_TYPES = {
     **{name: partial(FolderStore, file_format=name) for name in FILE_FORMATS},
@@ -27,9 +28,7 @@ STORE_TYPES = {
 def open_store(spark: SparkSession, settings: Mapping[str, Any] | None) -> Store:
     """The store of the settings' ``type``; the other entries are that store's own arguments."""
     arguments = dict(required(settings, "store"))
-    kind = str(arguments.pop("type", None)).lower()
-    if kind not in STORE_TYPES:
-        raise ValueError(f"Unknown store type {kind!r}; choose from {', '.join(STORE_TYPES)}")
+    kind = one_of(str(arguments.pop("type", None)).lower(), STORE_TYPES, "store type")
     try:
         inspect.signature(STORE_TYPES[kind]).bind(spark, **arguments)
     except TypeError as problem:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from sensorloom.functions import json_values
 from sensorloom.functions.times import from_epoch, from_iso
 from sensorloom.operators.json_fields import detect_json_fields
-from sensorloom.sources.store import Store, required
+from sensorloom.sources.store import Store
 from sensorloom.sources.versioned import VersionedStore
+from sensorloom.validation import required
 
 log = logging.getLogger(__name__)
 
@@ -82,10 +83,10 @@ class DocumentStore(VersionedStore):
     def lines(self, collection: str) -> DataFrame:
         """The collection's raw lines in the column ``value``."""
         table = self.table(collection)
-        return table.read() if table.version().schema else self.spark.read.text(table.path)
+        return table.read() if table.exists() else self.spark.read.text(table.path)
 
     def find(self, collection: str, wanted: Filter | None = None, counts: Observation | None = None) -> DataFrame:
-        """The matching documents without the store's id, as JSON lines. ``counts`` observes the ``malformed`` ones."""
+        """The matching documents without the store's id, as JSON lines. ``counts`` observes ``malformed`` lines."""
         document = F.col("document")
         parsed = self.lines(collection).select(json_values.parse("value").alias("document"))
         if counts is not None:

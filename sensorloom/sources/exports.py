@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sensorloom.functions.columns import columns
-from sensorloom.operators.partitioning import collect_small
+from sensorloom.operators.small_tables import collect_small
 from sensorloom.sources.folders import CSV_OPTIONS
 from sensorloom.storage import Files
 

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.functions.columns import quoted
-from sensorloom.sources.store import Store, required
+from sensorloom.sources.store import Store
 from sensorloom.storage import Files
+from sensorloom.validation import required
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 

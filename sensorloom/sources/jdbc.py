@@ -1,24 +1,34 @@
 """Relational databases over JDBC. The database's JDBC jar must be on Spark's class path."""
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom.functions.columns import quoted
 from sensorloom.sources.naming import sanitize_columns
-from sensorloom.sources.store import Store, required
+from sensorloom.sources.store import Store
 from sensorloom.storage import materialize
+from sensorloom.validation import required
 
+READ_BATCH_ROWS = 10_000
 WRITE_BATCH_ROWS = 1000
 
 
 @dataclass(frozen=True)
 class Dialect:
+    """How one kind of database is reached, how it quotes and names columns, and what it needs to show new rows.
+
+    ``text_type`` is for databases in which Spark's own choice for text columns cannot be compared.
+    """
+
     url: str
     jdbc_class: str
     naming_rule: str
@@ -36,7 +46,12 @@ DIALECTS = {
         {"port": 3306},
         quote="`",
     ),
-    "postgres": Dialect("jdbc:postgresql://{host}:{port}/{database}", "org.postgresql.Driver", "unchanged", {"port": 5432}),
+    "postgres": Dialect(
+        "jdbc:postgresql://{host}:{port}/{database}",
+        "org.postgresql.Driver",
+        "unchanged",
+        {"port": 5432},
+    ),
     # CrateDB is reached through its PostgreSQL wire protocol, and shows new rows only after a refresh.
     "cratedb": Dialect(
         "jdbc:postgresql://{host}:{port}/{database}",
@@ -47,7 +62,10 @@ DIALECTS = {
     ),
     # Embedded Derby lives inside one JVM, so it serves local sessions only.
     "derby": Dialect(
-        "jdbc:derby:{database};create=true", "org.apache.derby.jdbc.EmbeddedDriver", "unchanged", text_type="VARCHAR(32672)"
+        "jdbc:derby:{database};create=true",
+        "org.apache.derby.jdbc.EmbeddedDriver",
+        "unchanged",
+        text_type="VARCHAR(32672)",
     ),
 }
 
@@ -57,16 +75,20 @@ class JdbcStore(Store):
 
     With ``partition_column``, a number or time in the query's result, reads use up to ``connections`` connections.
     The other settings are ``host``, ``port``, ``database``, ``user`` and ``password``, or a complete ``url``.
+    ``password_variable`` names an environment variable that holds the password, to keep it out of settings files.
     """
 
     def __init__(
-        self, spark: SparkSession, kind: str, partition_column: str | None = None, connections: int = 8, **settings
+        self, spark: SparkSession, kind: str, partition_column: str | None = None, connections: int = 8, **settings: Any
     ):
         super().__init__(spark)
         self.dialect = DIALECTS[kind]
         self.partition_column = partition_column
         self.connections = connections
-        settings = {"host": "localhost", **self.dialect.defaults, **{k: v for k, v in settings.items() if v}}
+        given = {name: value for name, value in settings.items() if value}
+        settings = {"host": "localhost", **self.dialect.defaults, **given}
+        if variable := settings.get("password_variable"):
+            settings["password"] = required(os.environ.get(variable), f"environment variable {variable}")
         required(settings.get("url") or settings.get("database"), "database")
         self.url = settings.get("url") or self.dialect.url.format(**settings)
         login = {name: str(settings[name]) for name in ("user", "password") if name in settings}
@@ -105,29 +127,41 @@ class JdbcStore(Store):
         staging = self._quoted(f"staging_{uuid.uuid4().hex}")
         rows = sanitize_columns(rows, self.dialect.naming_rule)
         names = ", ".join(self._quoted(name) for name in rows.columns)
-        self._write(rows.limit(0), target)
+        self._create_if_absent(rows, target)
         numbered = materialize(rows.withColumn("staged_row", F.monotonically_increasing_id()))
         self._write(numbered.limit(0), staging)
         try:
             self._write(numbered, staging)
             self._refresh(staging)
-            self._execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) staged")
+            once = f"SELECT DISTINCT {', '.join(map(self._comparable, numbered.schema))} FROM {staging}"
+            self._execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM ({once}) staged")
             self._refresh(target)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _has_own_text_type(self, column: T.StructField) -> bool:
+        return self.dialect.text_type is not None and isinstance(column.dataType, T.StringType)
+
+    def _comparable(self, column: T.StructField) -> str:
+        name = self._quoted(column.name)
+        return f"CAST({name} AS {self.dialect.text_type}) AS {name}" if self._has_own_text_type(column) else name
+
+    def _create_if_absent(self, rows: DataFrame, relation: str) -> None:
+        texts = filter(self._has_own_text_type, rows.schema)
+        types = ", ".join(f"{quoted(column.name)} {self.dialect.text_type}" for column in texts)
+        options = {"createTableColumnTypes": types} if types else {}
+        rows.limit(0).write.options(**options).jdbc(self.url, relation, "append", self.properties)
+
     def _quoted(self, name: str) -> str:
         mark = self.dialect.quote
         return mark + name.replace(mark, mark * 2) + mark
 
-    def _reader(self, relation: str):
-        return self.spark.read.format("jdbc").options(url=self.url, dbtable=relation, fetchsize=10_000, **self.properties)
+    def _reader(self, relation: str) -> DataFrameReader:
+        options = {"url": self.url, "dbtable": relation, "fetchsize": READ_BATCH_ROWS, **self.properties}
+        return self.spark.read.format("jdbc").options(**options)
 
     def _write(self, rows: DataFrame, relation: str) -> None:
         writer = rows.write.options(batchsize=WRITE_BATCH_ROWS, numPartitions=self.connections)
-        texts = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, T.StringType)]
-        if texts and self.dialect.text_type:
-            writer.option("createTableColumnTypes", ", ".join(f"{name} {self.dialect.text_type}" for name in texts))
         writer.jdbc(self.url, relation, "append", self.properties)
 
     def _refresh(self, relation: str) -> None:
@@ -139,7 +173,7 @@ class JdbcStore(Store):
             connection.createStatement().execute(statement)
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _connection(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm
         jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.dialect.jdbc_class)
         login = jvm.java.util.Properties()

@@ -4,6 +4,8 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
+from sensorloom.validation import one_of
+
 # Characters replaced under each naming rule.
 NAMING_RULES = {
     "strict": {" ": "_", "[": "_", "]": "_", "%": "P", ".": "_"},
@@ -14,9 +16,8 @@ NAMING_RULES = {
 
 def sanitize_columns(rows: DataFrame, rule: str = "strict") -> DataFrame:
     """Rename the columns by one of ``NAMING_RULES``. Fails if two would get the same name, whatever its case."""
-    if rule not in NAMING_RULES:
-        raise ValueError(f"Unknown naming rule {rule!r}; choose from {', '.join(NAMING_RULES)}")
-    names = [name.translate(str.maketrans(NAMING_RULES[rule])) for name in rows.columns]
+    replacements = str.maketrans(NAMING_RULES[one_of(rule, NAMING_RULES, "naming rule")])
+    names = [name.translate(replacements) for name in rows.columns]
     sources = defaultdict(list)
     for old, new in zip(rows.columns, names):
         sources[new.lower()].append(old)

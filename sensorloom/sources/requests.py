@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions import json_values
 from sensorloom.operators.partitioning import spread
+from sensorloom.validation import one_of
 
 FIELD_READERS = {"integer": json_values.integer, "number": json_values.number, "string": json_values.string}
 
@@ -20,11 +21,11 @@ def parse_requests(requests: DataFrame, body: str) -> DataFrame:
     """
     document, records, asked = F.col("_document"), F.col("records"), F.col("_asked")
     listed = json_values.elements(json_values.member(document, "data"))
-    parts = spread(requests).withColumn("_document", json_values.parse(body)).withColumns(
-        {
-            "records": F.when(F.forall(listed, json_values.is_object), listed),
-            "_asked": json_values.member(document, "days_to_predict"),
-        }
+    parts = (
+        spread(requests)
+        .withColumn("_document", json_values.parse(body))
+        .withColumn("records", F.when(F.forall(listed, json_values.is_object), listed))
+        .withColumn("_asked", json_values.member(document, "days_to_predict"))
     )
     days = json_values.integer(asked)
     problem = (
@@ -38,7 +39,9 @@ def parse_requests(requests: DataFrame, body: str) -> DataFrame:
 
 
 def _fields(fields: Mapping[str, str]) -> list[Column]:
-    return [FIELD_READERS[kind](json_values.member(F.col("_record"), name)).alias(name) for name, kind in fields.items()]
+    readers = {name: FIELD_READERS[one_of(kind, FIELD_READERS, "field kind")] for name, kind in fields.items()}
+    record = F.col("_record")
+    return [read(json_values.member(record, name)).alias(name) for name, read in readers.items()]
 
 
 def request_records(parsed: DataFrame, keep: Sequence[str], fields: Mapping[str, str]) -> DataFrame:

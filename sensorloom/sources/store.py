@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import implied_task, kind_of, quoted
-
-
-def required(value, what: str):
-    """``value``, unless it is missing or blank."""
-    if not (value.strip() if isinstance(value, str) else value):
-        raise ValueError(f"The {what} is missing")
-    return value
+from sensorloom.validation import required
 
 
 def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:

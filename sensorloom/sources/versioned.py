@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom.functions.columns import columns
-from sensorloom.operators.partitioning import collect_small
-from sensorloom.sources.store import Store, required
+from sensorloom.operators.small_tables import collect_small
+from sensorloom.sources.store import Store
 from sensorloom.storage import Files
+from sensorloom.validation import required
 
 MAX_PARTS = 1_000_000
 
@@ -31,6 +32,8 @@ Progress = tuple[str, int]
 
 @dataclass(frozen=True)
 class Version:
+    """One state of a table: the data folders that belong to it, and each writer's last progress mark."""
+
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
@@ -60,6 +63,9 @@ class VersionedTable:
         names = self._files.names(f"{self.path}/versions")
         return Version(**json.loads(self._files.read(f"{self.path}/versions/{names[-1]}"))) if names else Version()
 
+    def exists(self) -> bool:
+        return self.version().schema is not None
+
     def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The whole table, or only the files of the listed parts."""
         version = self.version()
@@ -113,11 +119,14 @@ class VersionedTable:
         if part is None:
             rows.write.save(path, self.file_format)
             return [folder]
-        rows.withColumn(_PART, part).hint("rebalance", F.col(_PART)).write.save(path, self.file_format, partitionBy=_PART)
+        # Rebalancing gives a small part a single file, and still divides a large one among many tasks.
+        balanced = rows.withColumn(_PART, part).hint("rebalance", F.col(_PART))
+        balanced.write.save(path, self.file_format, partitionBy=_PART)
         return [f"{folder}/{name}" for name in self._files.names(path)]
 
     def _swap(self, version: Version, old: list[str], rows: DataFrame, part: Column, progress: Progress | None) -> None:
-        self._commit(version, rows.schema, sorted(set(version.folders) - set(old)) + self._write(rows, part), progress)
+        kept = sorted(set(version.folders) - set(old))
+        self._commit(version, rows.schema, kept + self._write(rows, part), progress)
 
     def _commit(self, previous: Version, schema: T.StructType, folders: list[str], progress: Progress | None) -> None:
         marks = {**previous.progress, **dict([progress] if progress else [])}

@@ -6,6 +6,7 @@ Everything goes through the Hadoop file system of the path, so HDFS, object stor
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, so that later uses neither repeat the work nor see other rows."""
+    """Compute ``rows`` once into shared storage.
+
+    Later uses neither repeat the work nor see other rows, even after the loss of an executor.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint(eager=True)
 
@@ -43,10 +47,6 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str):
-        location = self._path(path)
-        return location.getFileSystem(self._configuration), location
-
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -59,6 +59,11 @@ class Files:
         found = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def input_bytes(self, rows: DataFrame) -> int:
+        """The size of the files that ``rows`` are read from. Each is looked up, so they should be few."""
+        locations = [self._path(self._jvm.java.net.URI(address)) for address in rows.inputFiles()]
+        return sum(path.getFileSystem(self._configuration).getFileStatus(path).getLen() for path in locations)
+
     def read(self, path: str) -> str:
         system, location = self._locate(path)
         if not system.exists(location):
@@ -80,3 +85,7 @@ class Files:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        location = self._path(path)
+        return location.getFileSystem(self._configuration), location

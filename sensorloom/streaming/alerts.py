@@ -23,15 +23,14 @@ SCORE_MARGIN = 1e-6
 
 
 def raise_rule_alerts(
-    readings: DataFrame, rules: Sequence[Rule], senders: DataFrame, on: Sequence[str], output: StreamOutput
+    readings: DataFrame, output: StreamOutput, rules: Sequence[Rule], senders: DataFrame, sender_key: Sequence[str]
 ) -> StreamingQuery:
     """Append the readings that match a rule to ``ALERTS``, each with what the static table knows of its sender."""
-    alerts = output.table(ALERTS)
-    return output.start(fired_alerts(readings, rules), lambda batch, mark: alerts.append(lookup(batch, senders, on), mark))
+    return output.append(lookup(fired_alerts(readings, rules), senders, sender_key), ALERTS)
 
 
 def raise_anomaly_alerts(
-    readings: DataFrame, predictor: Predictor, key: str, keep: Sequence[str], output: StreamOutput
+    readings: DataFrame, output: StreamOutput, predictor: Predictor, key: str, keep: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append the ``score`` of complete readings outside a model of normal data to ``ALERTS``, once per ``key``.
 
@@ -41,12 +40,15 @@ def raise_anomaly_alerts(
     if not isinstance(model, ThresholdModel):
         raise ValueError(f"{predictor.model_name} gives no score with a threshold; use score_feed instead")
     complete = drop_incomplete(readings, predictor.preparation.encoder.names)
-    scored = predictor.predict(predictor.preparation.transform(complete))
-    strange = scored.where(F.col("score") > model.threshold + SCORE_MARGIN).select(*columns([key, *keep]), "score")
+    scored = predictor.preparation.transform(complete).select(*columns([key, *keep]), model.score().alias("score"))
+    strange = scored.where(F.col("score") > model.threshold + SCORE_MARGIN)
     return output.append(strange.dropDuplicates([key]), ALERTS)
 
 
-def score_feed(readings: DataFrame, scorer: Scorer, output: StreamOutput) -> StreamingQuery:
-    """Append every reading and its prediction to ``PREDICTIONS``. Micro-batches are scored by the batch code."""
+def score_feed(readings: DataFrame, output: StreamOutput, scorer: Scorer) -> StreamingQuery:
+    """Append every reading and its prediction to ``PREDICTIONS``.
+
+    Micro-batches are scored by the batch code, so this also serves models that predict by a join.
+    """
     predictions = output.table(PREDICTIONS)
-    return output.start(readings, lambda batch, mark: predictions.append(scorer.score(batch), mark))
+    return output.each_batch(readings, lambda batch, mark: predictions.append(scorer.score(batch), mark))

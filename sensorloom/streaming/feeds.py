@@ -1,61 +1,35 @@
-"""Feeds of files, and replays of stored tables as feeds, for backfills and for trying a job on history."""
-
-from collections.abc import Callable
-from dataclasses import dataclass
+"""Feeds of files: live ones that grow, and stored tables that are worked through as a feed, as in a backfill."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from sensorloom.functions.times import as_time
+from sensorloom.functions.columns import column
+from sensorloom.functions.hashing import row_hash
+from sensorloom.storage import Files
+
+_CUT_FILE_BYTES = 8 << 20
 
 
 def read_feed(
-    spark: SparkSession,
-    folder: str,
-    schema: str | T.StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the files that appear in a folder. The schema is declared, so an odd file cannot change it."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.format(file_format).schema(schema).options(**limits).load(folder)
 
 
-@dataclass(frozen=True)
-class Replay:
-    """Delivers a stored table into a feed folder in ``deliveries`` equally long periods of its ``arrival`` time."""
-
-    table: DataFrame
-    arrival: str
-    folder: str
-    edges: list[int]
-
-    @classmethod
-    def of(cls, table: DataFrame, arrival: str, folder: str, deliveries: int = 3) -> "Replay":
-        micros = F.unix_micros(as_time(table, arrival))
-        first, last = (edge or 0 for edge in table.agg(F.min(micros), F.max(micros)).first())
-        return cls(table, arrival, folder, [first + (last - first) * step // deliveries for step in range(1, deliveries)])
-
-    def deliver(self, number: int) -> None:
-        """Write the rows of one period, counted from 0. Rows without an arrival time come first."""
-        arrived = as_time(self.table, self.arrival)
-        reached = [F.coalesce(arrived >= F.timestamp_micros(F.lit(edge)), F.lit(False)) for edge in self.edges]
-        starts, ends = [F.lit(True), *reached], [*reached, F.lit(False)]
-        self.table.where(starts[number] & ~ends[number]).write.mode("append").parquet(self.folder)
-
-    def stream(self) -> DataFrame:
-        return read_feed(self.table.sparkSession, self.folder, self.table.schema)
-
-
-def replay(job: Callable[..., StreamingQuery], *feeds: Replay) -> None:
-    """Deliver period after period. After each, start ``job`` on the feeds' streams and wait until it has caught up.
+def backfill_feed(
+    spark: SparkSession, table: str, schema: str, arrival: str, work_folder: str, batches: int = 3
+) -> DataFrame:
+    """The Parquet table at a path as a stream of about ``batches`` micro-batches.
 
-    The job stops in between and continues from its checkpoint, as one started by a scheduler does.
+    A table of many files is streamed where it lies. Spark never divides a file between micro-batches, so a table of
+    too few is first cut by its ``arrival`` time into files in ``work_folder``. A later start finds them there.
     """
-    for number in range(max(len(feed.edges) for feed in feeds) + 1):
-        for feed in feeds:
-            if number <= len(feed.edges):
-                feed.deliver(number)
-        job(*[feed.stream() for feed in feeds]).awaitTermination()
+    stored = spark.read.schema(schema).parquet(table)
+    if len(stored.inputFiles()) < batches:
+        files = Files(spark)
+        if not files.exists(f"{work_folder}/_SUCCESS"):
+            pieces = batches * (1 + files.input_bytes(stored) // (batches * _CUT_FILE_BYTES))
+            stored.repartitionByRange(pieces, column(arrival), row_hash(stored)).write.parquet(work_folder)
+        table, stored = work_folder, spark.read.schema(schema).parquet(work_folder)
+    return read_feed(spark, table, schema, files_per_batch=max(1, len(stored.inputFiles()) // batches))

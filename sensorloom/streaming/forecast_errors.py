@@ -1,12 +1,12 @@
 """Forecasts against measurements, paired live as either side arrives."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.numeric import is_finite
+from sensorloom.operators.partitioning import salted_join
+from sensorloom.operators.series import Series
 from sensorloom.streaming.output import StreamOutput
 
 ERRORS = "errors"
@@ -15,18 +15,19 @@ ERRORS = "errors"
 def pair_forecasts(
     forecasts: DataFrame,
     measurements: DataFrame,
-    by: Sequence[str],
-    time: str,
     output: StreamOutput,
+    series: Series,
     wait: str | None = None,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Append each pair of a finite ``prediction`` and a finite ``actual`` of one series and time to ``ERRORS``.
 
-    Both sides wait for partners in the state store, spread by series and time, so a busy series is no hot spot. They
-    wait for good unless ``wait``, such as '7 days', bounds the state by giving up on partners that come even later.
+    Both sides wait for partners in the state store, for good unless ``wait``, such as '7 days', bounds the state by
+    giving up on partners that come even later. The state is spread by series and time, so a busy series is no hot
+    spot, and over ``salts`` parts per moment, against a sensor whose clock has stalled.
     """
-    sides = [forecasts.where(is_finite("prediction")), measurements.where(is_finite("actual"))]
+    predicted, measured = forecasts.where(is_finite("prediction")), measurements.where(is_finite("actual"))
     if wait:
-        sides = [side.withWatermark(time, wait) for side in sides]
-    pairs = sides[0].join(sides[1], [*by, time])
+        predicted, measured = predicted.withWatermark(series.time, wait), measured.withWatermark(series.time, wait)
+    pairs = salted_join(measured, predicted, [*series.by, series.time], F.lit(salts), "inner")
     return output.append(pairs.withColumn("forecast_error", F.col("prediction") - F.col("actual")), ERRORS)

@@ -19,7 +19,7 @@ READINGS, QUARANTINE = "readings", "quarantine"
 
 @dataclass(frozen=True)
 class DocumentLayout:
-    """The column with the JSON ``text``, the keys of ``sender`` and ``time``, and the key of each measure by column."""
+    """The column with the JSON ``text``, the keys of ``sender`` and ``time``, and each measure's key by column."""
 
     text: str
     sender: str
@@ -46,7 +46,7 @@ def with_typed_fields(documents: DataFrame, layout: DocumentLayout) -> DataFrame
     return parsed.withColumns(fields).withColumn("outcome", outcome).drop("_document")
 
 
-def ingest_documents(documents: DataFrame, layout: DocumentLayout, output: StreamOutput) -> StreamingQuery:
+def ingest_documents(documents: DataFrame, output: StreamOutput, layout: DocumentLayout) -> StreamingQuery:
     """Append usable documents to ``READINGS``, divided by UTC date, and the others, raw, to ``QUARANTINE``."""
 
     def write(batch: DataFrame, mark: Progress) -> None:
@@ -58,4 +58,4 @@ def ingest_documents(documents: DataFrame, layout: DocumentLayout, output: Strea
         finally:
             typed.unpersist()
 
-    return output.start(documents, write)
+    return output.each_batch(documents, write)

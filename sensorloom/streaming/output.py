@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorloom.sources.versioned import Progress, VersionedTable
 
@@ -13,22 +13,39 @@ from sensorloom.sources.versioned import Progress, VersionedTable
 class StreamOutput:
     """A job runs ``every`` so often, such as '1 minute'; without that, it works off what has arrived and stops.
 
-    Checkpoint and tables share one folder because they belong together: each table remembers the last micro-batch
-    it took, and ignores that batch if Spark repeats it after a stop.
+    Checkpoint and tables share one folder because they belong together. Each table remembers the last micro-batch
+    it took, so a job that is started again on the same folder continues without losing or doubling rows.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/tables/{name}")
+    def append(self, stream: DataFrame, name: str) -> StreamingQuery:
+        """Append the stream to a Parquet table through Spark's file sink."""
+        return self._writer(stream).format("parquet").start(self._path(name))
 
-    def start(self, stream: DataFrame, write: Callable[[DataFrame, Progress], None]) -> StreamingQuery:
+    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, Progress], None]) -> StreamingQuery:
         """Hand every micro-batch to ``write``, with the progress mark that it must pass on to its tables."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        return writer.foreachBatch(lambda batch, number: write(batch, ("stream", number))).start()
+        return self._writer(stream).foreachBatch(lambda batch, number: write(batch, ("stream", number))).start()
 
-    def append(self, stream: DataFrame, name: str) -> StreamingQuery:
-        return self.start(stream, self.table(name).append)
+    def keep_whole(self, aggregate: DataFrame, name: str) -> StreamingQuery:
+        """After every micro-batch, make the complete result of a streaming aggregate the table's content."""
+        table = self.table(name)
+        return self._writer(aggregate).outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)).start()
+
+    def table(self, name: str) -> VersionedTable:
+        """A table for ``each_batch`` to write to."""
+        return VersionedTable(self.spark, self._path(name))
+
+    def read(self, name: str) -> DataFrame:
+        """What the job has committed to one of its tables so far."""
+        table = self.table(name)
+        return table.read() if table.exists() else self.spark.read.parquet(table.path)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/tables/{name}"
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)

@@ -1,7 +1,8 @@
 """Tables that a feed keeps current: time-grain averages, each sender's freshness and the newest row per key.
 
-Every micro-batch is reduced and merged into the parts of the stored table that it touches. The table is the only
-state, so a row counts whichever batch brings it, and nothing piles up in executor memory.
+Averages and newest rows have a key for every moment of history, and a row must count whichever batch brings it. No
+watermark could ever expire such state, so each micro-batch is reduced and merged into the parts of the stored table
+that it touches, and nothing piles up in executor memory.
 """
 
 import datetime as dt
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.columns import column, columns
-from sensorloom.functions.times import add_hours, bucket_start
+from sensorloom.functions.times import add_hours, as_time, bucket_start
 from sensorloom.operators.explore import GrainAverage
 from sensorloom.operators.freshness import with_staleness
 from sensorloom.operators.ordering import last_per_key
@@ -36,10 +37,10 @@ def _period(time: str, grain: str) -> Column:
 
 def keep_averages(
     readings: DataFrame,
+    output: StreamOutput,
     series: Series,
     arrival: str,
     measures: Sequence[str],
-    output: StreamOutput,
     grain: str = "hour",
     part_grain: str = "day",
     late_after_hours: int = LATE_AFTER_HOURS,
@@ -58,32 +59,24 @@ def keep_averages(
         sums = average.start(batch.where(counts), series.time, grain, series.by)
         output.table(AVERAGES).merge(sums, _period("bucket_start", part_grain), combine, mark)
 
-    return output.start(readings, write)
+    return output.each_batch(readings, write)
 
 
 def keep_freshness(
-    readings: DataFrame, series: Series, output: StreamOutput, now: str | dt.datetime | None = None
+    readings: DataFrame, output: StreamOutput, series: Series, now: str | dt.datetime | None = None
 ) -> StreamingQuery:
     """Keep ``FRESHNESS`` at one row per series: ``n_readings``, ``latest_time``, ``lag_hours`` and ``stale``.
 
-    ``now`` is the clock time by default. Silent senders age as well, so every batch renews the whole table.
+    ``now`` is the time of each micro-batch by default. Silent senders age as well, so every batch renews all rows.
     """
-    table = output.table(FRESHNESS)
-
-    def write(batch: DataFrame, mark: Progress) -> None:
-        seen = batch.select(*columns(series.by), F.lit(1).alias("n_readings"), column(series.time).alias("latest_time"))
-        if table.version().schema:
-            seen = seen.unionByName(table.read().select(*columns(seen.columns)))
-        latest = seen.groupBy(*columns(series.by)).agg(
-            F.sum("n_readings").alias("n_readings"), F.max("latest_time").alias("latest_time")
-        )
-        table.replace(with_staleness(latest, now or dt.datetime.now(dt.UTC)), mark)
-
-    return output.start(readings, write)
+    latest = readings.groupBy(*columns(series.by)).agg(
+        F.count("*").alias("n_readings"), F.max(as_time(readings, series.time, series.epoch_unit)).alias("latest_time")
+    )
+    return output.keep_whole(with_staleness(latest, now), FRESHNESS)
 
 
 def keep_newest(
-    rows: DataFrame, key: Sequence[str], time: str, order: Sequence[str], output: StreamOutput, part_grain: str = "day"
+    rows: DataFrame, output: StreamOutput, key: Sequence[str], time: str, order: Sequence[str], part_grain: str = "day"
 ) -> StreamingQuery:
     """Keep ``CURRENT`` at one row per ``key`` and ``time``: the greatest by ``order``, whenever it arrives."""
 
@@ -93,4 +86,4 @@ def keep_newest(
     def write(batch: DataFrame, mark: Progress) -> None:
         output.table(CURRENT).merge(newest(batch), _period(time, part_grain), newest, mark)
 
-    return output.start(rows.dropna(subset=[*key, time]), write)
+    return output.each_batch(rows.dropna(subset=[*key, time]), write)

@@ -6,6 +6,7 @@ It is a folder of append-only JSON-lines tables, so any number of jobs can recor
 import datetime as dt
 import json
 import math
+import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -15,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom import persistence
+from sensorloom.functions.columns import column
 from sensorloom.models.predictor import Predictor
-from sensorloom.operators.history import compare_runs, latest_runs
+from sensorloom.operators.history import compare_runs, final_metrics
 from sensorloom.operators.ordering import last_per_key
-from sensorloom.operators.partitioning import small_table
-from sensorloom.sources.store import required
+from sensorloom.operators.small_tables import small_table
 from sensorloom.storage import Files
+from sensorloom.validation import required
 
 RUNNING, PAUSED, COMPLETED, FAILED = "running", "paused", "completed", "failed"
 
@@ -40,7 +42,7 @@ def _now() -> str:
 @persistence.persistent
 @dataclass
 class Run:
-    """``model_name`` is set once the run has saved a model."""
+    """One execution of a job. ``model_name`` is set once the run has saved a model."""
 
     experiment: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -50,6 +52,8 @@ class Run:
 
 
 class RunHistory:
+    """Records runs, their parameters, metrics and files under ``path``, and reads them back as tables."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = required(path, "run history's folder").rstrip("/")
@@ -58,18 +62,26 @@ class RunHistory:
     def record(self, run: Run, status: str, steps: Sequence[Mapping[str, Any]] = ()) -> None:
         """Note the run's present status; the newest note counts."""
         now = _now()
-        ended = now if status in (COMPLETED, FAILED) else None
-        self._append("runs", [{**asdict(run), "run_status": status, "end_time": ended, "recorded_at": now, "steps": steps}])
+        note = {"run_status": status, "end_time": now if status in (COMPLETED, FAILED) else None, "recorded_at": now}
+        self._append("runs", [{**asdict(run), **note, "steps": steps}])
 
     def log_params(self, run: Run, params: Mapping[str, Any]) -> None:
-        texts = {name: value if isinstance(value, str) else json.dumps(value, default=str) for name, value in params.items()}
-        self._append("params", ({"run_id": run.run_id, "param_name": name, "param_value": texts[name]} for name in texts))
+        """Values that are not text are stored as JSON."""
+        records = []
+        for name, value in params.items():
+            text = value if isinstance(value, str) else json.dumps(value, default=str)
+            records.append({"run_id": run.run_id, "param_name": name, "param_value": text})
+        self._append("params", records)
 
     def log_metrics(self, run: Run, metrics: Mapping[str, float | None], step: int = 0) -> None:
         """Values that are missing, NaN or infinite are skipped."""
-        stamp = {"run_id": run.run_id, "logged_ms": int(dt.datetime.now(dt.UTC).timestamp() * 1000), "metric_step": step}
-        finite = {name: value for name, value in metrics.items() if value is not None and math.isfinite(value)}
-        self._append("metrics", ({**stamp, "metric_name": name, "metric_value": float(finite[name])} for name in finite))
+        stamp = {"run_id": run.run_id, "logged_ms": time.time_ns() // 1_000_000, "metric_step": step}
+        records = [
+            {**stamp, "metric_name": name, "metric_value": float(value)}
+            for name, value in metrics.items()
+            if value is not None and math.isfinite(value)
+        ]
+        self._append("metrics", records)
 
     def artifact(self, run_id: str, name: str) -> str:
         """The path of one of a run's files."""
@@ -89,10 +101,12 @@ class RunHistory:
             raise ValueError(f"Run {run_id} has no saved model")
         return persistence.load(self.spark, folder)
 
+    def has_model(self, experiment: str) -> bool:
+        return not self._trained_runs(experiment).isEmpty()
+
     def newest_run_id(self, experiment: str) -> str:
         """Of the experiment's runs that saved a model, the one that started last."""
-        trained = self.runs().where((F.col("experiment") == experiment) & F.col("model_name").isNotNull())
-        newest = latest_runs(trained.select("experiment", "run_id", "start_time"), "experiment").first()
+        newest = self._trained_runs(experiment).orderBy(F.desc("start_time"), "run_id").select("run_id").first()
         if newest is None:
             raise ValueError(f"Experiment {experiment!r} does not exist or has no run with a model")
         return newest.run_id
@@ -109,7 +123,22 @@ class RunHistory:
 
     def compare(self, experiment: str, metrics: Sequence[str]) -> DataFrame:
         """The experiment's runs with their ``recency`` and the named metrics side by side."""
-        return compare_runs(self.runs().where(F.col("experiment") == experiment), self.metrics(), metrics, "experiment")
+        runs = self.runs().where(F.col("experiment") == experiment)
+        return compare_runs(runs, self.metrics(), metrics, "experiment")
+
+    def summary(self, run_id: str, metrics: Mapping[str, str], params: Mapping[str, str] | None = None) -> DataFrame:
+        """One run as one row, with the named metrics and parameters as columns of the given types."""
+        is_run, params = F.col("run_id") == run_id, params or {}
+        final = final_metrics(self.metrics().where(is_run), list(metrics))
+        run = self.runs().where(is_run).join(final, "run_id", "left")
+        if params:
+            values = [F.max(F.when(F.col("param_name") == name, F.col("param_value"))).alias(name) for name in params]
+            run = run.join(self.params().where(is_run).groupBy("run_id").agg(*values), "run_id", "left")
+        typed = [column(name).try_cast(data_type).alias(name) for name, data_type in {**params, **metrics}.items()]
+        return run.select("run_id", "run_status", "task_type", "model_name", *typed)
+
+    def _trained_runs(self, experiment: str) -> DataFrame:
+        return self._read("runs").where((F.col("experiment") == experiment) & F.col("model_name").isNotNull())
 
     def _append(self, table: str, records: Iterable[Mapping[str, Any]]) -> None:
         lines = "".join(json.dumps(record) + "\n" for record in records)

@@ -6,7 +6,18 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-from sensorloom.queries import classifiers, clusters, jobs, monitoring, neighbours, preparing, regressors, series, streams
+from sensorloom.queries import (
+    classifiers,
+    clusters,
+    jobs,
+    monitoring,
+    neighbours,
+    preparing,
+    regressors,
+    series,
+    serving,
+    streams,
+)
 from sensorloom.queries.tables import CHANNEL_FIELDS, CHANNELS, MEASURES, POLLUTANTS
 from tests import brute_force
 from tests.brute_force import air, detectors, least_squares, with_newest_fifth
@@ -73,7 +84,7 @@ def test_sketched_drift(spark, folder):
 
 
 def test_rule_alert_job(spark, folder):
-    found, readings = frame_of(jobs.rule_alert_job(spark, folder)), air(folder)
+    found, readings = frame_of(serving.rule_alert_job(spark, folder)), air(folder)
     assert found.prediction.tolist() == ((readings.pm10 > 100) | (readings.co2 > 1000)).tolist()
     assert_close(found[["pm10", "co2"]], readings[["pm10", "co2"]])
     assert set(found.model_type) == {"rules"} and found.run_id.nunique() == 1
@@ -109,7 +120,7 @@ def test_resumed_job(spark, folder):
 
 def test_scoring_with_the_newest_saved_model(spark, folder):
     weights, intercept = alarm_score(folder)
-    found = frame_of(jobs.score_with_saved_model(spark, folder))
+    found = frame_of(serving.score_with_saved_model(spark, folder))
     assert_close(found.prediction, filled(detectors(folder), CHANNELS) @ weights + intercept)
     assert found.prediction_time.nunique() == 1
 
@@ -136,7 +147,7 @@ def test_scoring_requests(spark, folder):
             values = [record[name] if type(record.get(name)) in (int, float) else 0 for name in CHANNEL_FIELDS.values()]
             utc = record["UTC"] + 86400 * day if type(record.get("UTC")) is int else None
             expected.append((request.request_id, index, day, utc, values @ weights + intercept))
-    assert_rows(jobs.score_prediction_requests(spark, folder), expected)
+    assert_rows(serving.score_prediction_requests(spark, folder), expected)
 
 
 def test_scoring_a_feed(spark, folder):
@@ -168,6 +179,17 @@ def test_elliptic_outliers(spark, folder):
     assert found.prediction.tolist() == np.where(scores > threshold, -1, 1).tolist()
 
 
+def test_anomaly_timeline(spark, folder):
+    readings = air(folder)
+    scores, threshold = brute_force.mahalanobis(filled(readings, MEASURES), filled(readings, MEASURES))
+    dust, is_strange = readings.pm2_5.where(np.isfinite(readings.pm2_5)), scores > threshold
+    kinds = pd.DataFrame({"normal": ~is_strange, "strange": is_strange})
+    days = [readings.station_id, readings.dateissuedutc.dt.floor("D")]
+    found = frame_of(neighbours.anomaly_timeline(spark, folder), "station_id", "bucket_start")
+    assert_close(found[["n_normal", "n_anomalous"]], kinds.groupby(days).sum())
+    assert_close(found[["mean_normal", "mean_anomalous"]], kinds.apply(dust.where).groupby(days).mean())
+
+
 def test_penalized_regression_is_at_its_minimum(spark, folder):
     rows = indexed_readings(folder)
     features, training = standardized(rows, MEASURES), ~rows.is_test

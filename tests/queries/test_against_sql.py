@@ -1,7 +1,5 @@
 """Every ready-made query that SQL can state gives the same rows as DuckDB, with a plan that scales."""
 
-import importlib
-import pkgutil
 from importlib import resources
 
 import pytest
@@ -12,17 +10,9 @@ from tests.support import assert_rows, plan_of, run_duckdb
 NAMES = sorted(path.name.removesuffix(".sql") for path in (resources.files(queries) / "sql").iterdir())
 
 
-def find_query(name: str):
-    for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        found = getattr(importlib.import_module(listed.name), name, None)
-        if getattr(found, "__module__", None) == listed.name:
-            return found
-    raise LookupError(name)
-
-
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_its_sql(spark, folder, name):
-    result = find_query(name)(spark, folder)
+    result = queries.ready_made()[name](spark, folder)
     expected = run_duckdb(queries.expected_sql(name), folder)
     assert result.columns == expected.column_names
     assert_rows(result, expected)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 import regex
 
-from sensorloom.queries import classifiers, clusters, forecasting, jobs, regressors
+from sensorloom.queries import classifiers, clusters, forecasting, jobs, neighbours, regressors
 from sensorloom.queries.tables import CHANNELS, MEASURES, POLLUTANTS
 from tests import brute_force
 from tests.brute_force import air, detectors, within_share
@@ -29,6 +29,7 @@ def error_against_the_mean(found: pd.DataFrame) -> float:
         (classifiers.randomized_trees_classifier, 0.9),
         (classifiers.boosted_trees_classifier, 0.9),
         (classifiers.max_margin_classifier, 0.87),
+        (classifiers.kernel_classifier, 0.9),
     ],
 )
 def test_fire_alarms_are_recognized(spark, stored, query, least):
@@ -74,8 +75,16 @@ def test_pressure_is_unimportant_for_fires(spark, stored):
     assert found.importance["pressure_hpa"] < 0.05 and not found.in_top_five["pressure_hpa"]
 
 
-@pytest.mark.parametrize("query", [regressors.neural_regressor, regressors.lstm_regressor, regressors.convolutional_regressor])
-def test_networks_learn_the_index(spark, stored, query):
+@pytest.mark.parametrize(
+    "query",
+    [
+        regressors.neural_regressor,
+        regressors.lstm_regressor,
+        regressors.convolutional_regressor,
+        regressors.kernel_regressor,
+    ],
+)
+def test_networks_and_kernels_learn_the_index(spark, stored, query):
     assert error_against_the_mean(frame_of(query(spark, stored))) <= 0.4
 
 
@@ -134,6 +143,15 @@ def test_trend_and_season_beat_the_mean(spark, stored):
     assert (found.prediction - found.actual).abs().mean() / (means - found.actual).abs().mean() < 0.9
 
 
+def test_the_next_day_follows_each_stations_last_hour_and_its_usual_day(spark, stored):
+    found = frame_of(forecasting.next_day_forecast(spark, stored), "station_id", "period_ahead")
+    series = brute_force.hourly_dust(stored)
+    coming = [(station, hours.index[-1] + pd.Timedelta(hours=n)) for station, hours in series.items() for n in range(1, 25)]
+    assert list(zip(found.station_id, found.hour_start)) == coming
+    usual = [series[station][series[station].index.hour == hour.hour].median() for station, hour in coming]
+    assert np.isfinite(found.prediction).all() and found.prediction.corr(pd.Series(usual)) > 0.9
+
+
 def test_arima_changes_shrink_by_the_ar_coefficient(spark, stored):
     found = frame_of(forecasting.arima_forecast(spark, stored), "station_id", "step_ahead")
     last = found.station_id.map({station: hours.iloc[-1] for station, hours in training_hours(stored).items()})
@@ -166,6 +184,21 @@ def test_isolation_forest_job(spark, stored):
     assert lengths[strange].mean() / lengths[~strange].mean() >= 3
 
 
+def test_the_one_class_boundary_flags_few_and_far_off_readings(spark, stored):
+    rows = brute_force.with_newest_fifth(air(stored), "dateissuedutc")
+    lengths = (standardized(rows, MEASURES)[rows.is_test] ** 2).sum(axis=1)
+    found = frame_of(neighbours.one_class_outliers(spark, stored))
+    strange = found.prediction == -1
+    assert (strange == (found.score > found.threshold)).all() and 0.01 < strange.mean() < 0.2
+    assert lengths[strange].mean() / lengths[~strange].mean() >= 3
+
+
+def test_the_cluster_plot_shows_separate_clusters(spark, stored):
+    found = frame_of(clusters.cluster_plot_points(spark, stored))
+    assert len(found) == len(brute_force.station_days(stored)) and set(found.cluster) == {0, 1, 2}
+    assert within_share(found[["pc1", "pc2"]].to_numpy(), found.cluster) < 0.5
+
+
 def test_hierarchy_is_nested_and_tight(spark, stored):
     found = frame_of(clusters.hierarchical_clusters(spark, stored))
     assert [sorted(set(found[f"cluster_{size}"])) for size in (2, 3, 4)] == [[0, 1], [0, 1, 2], [0, 1, 2, 3]]

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.operators.partitioning import small_table
+from sensorloom.operators.small_tables import small_table
 from sensorloom.session import get_session
 
 NAN, INF = math.nan, math.inf
@@ -30,6 +30,8 @@ def start_session(scratch: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny jobs, on which the JVM's optimizing compiler costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),

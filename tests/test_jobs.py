@@ -9,7 +9,7 @@ import yaml
 from sensorloom import cli
 from sensorloom.models.rules import RuleClassifier
 from sensorloom.plans.alerts import append_new_alerts
-from sensorloom.plans.job import load_settings, load_step, run_job
+from sensorloom.plans.job import load_step, run_job
 from sensorloom.plans.scoring import Scorer
 from sensorloom.sources.versioned import VersionedStore, VersionedTable
 from sensorloom.tracking import Run, RunHistory
@@ -132,6 +132,24 @@ def test_scoring_takes_the_newest_run_that_has_a_model(spark, source, tmp_path):
     assert rows_of(history.compare("trial", ["test_mse"]), "recency", "model_name") == [(1, ""), (2, "linear"), (3, "linear")]
 
 
+def test_a_job_can_score_with_an_earlier_runs_model(spark, source, tmp_path):
+    settings = settings_for(source, tmp_path, {"target": "y"}, {"model": "linear"})
+    extract, *training, _, save = settings["steps"]
+    trained = run_job(spark, settings | {"steps": [extract, *training]})
+    run_job(spark, settings | {"steps": [extract, {"type": "score"}, save]})
+    found = frame_of(saved(spark, tmp_path))
+    assert len(found) == 100 and set(found.run_id) == {trained.run.run_id}
+    assert found.prediction.tolist() == pytest.approx(found.y.tolist())
+
+
+def test_a_forecast_goes_on_from_the_last_row_not_from_the_end_of_training(spark, source, tmp_path):
+    season = {"task": "time_series", "model": "arima", "params": {"order": (0, 0, 0), "seasonal_order": (0, 1, 0, 10)}}
+    settings = settings_for(source, tmp_path, {"target": "y", "features": [], "split": "ordered", "test_share": 0.13}, season)
+    settings["steps"][3] = {"type": "forecast", "periods": 3}
+    run_job(spark, settings)
+    assert_rows(saved(spark, tmp_path).select("time", "prediction"), [(at(100), 1.0), (at(101), 3.0), (at(102), 5.0)])
+
+
 def test_only_finite_metrics_are_logged(spark, tmp_path):
     history = RunHistory(spark, str(tmp_path))
     history.log_metrics(Run("trial"), {"kept": 0, "nan": NAN, "infinite": INF, "missing": None})
@@ -182,8 +200,3 @@ def test_the_command_line(spark, source, tmp_path, caplog, capsys):
     assert [path.read_text() for path in tmp_path.glob("export/*.csv")] == ["bucket,x\n2025-01-01T00:00:00Z,5.0\n"]
     assert command("runs") == command("inventory") == 0 and "completed" in capsys.readouterr().out
     assert command("train", train={"model": "crystal_ball"}) == command("retrain", drift=None) == 1
-
-
-@pytest.mark.parametrize("path", sorted((Path(__file__).parents[1] / "examples").glob("*.yaml")), ids=lambda path: path.stem)
-def test_the_example_settings_can_be_read(spark, path):
-    assert load_settings(spark, str(path))

@@ -91,6 +91,31 @@ def test_least_squares_shares_weight_between_copies_and_ignores_constants():
     assert_close([*model.weights, model.intercept], [2, 2, 0, 1])
 
 
+def ring(size: int = 900):
+    """Points in a disc, labelled by whether they lie in its outer ring. No straight line separates the two."""
+    random = np.random.default_rng(5)
+    radius, angle = 2 * np.sqrt(random.uniform(size=size)), random.uniform(0, 2 * np.pi, size)
+    rows = zip(range(size), radius * np.cos(angle), radius * np.sin(angle), radius, (radius > 1.4).tolist())
+    return table("id long, x double, y double, radius double, is_outer boolean", rows)
+
+
+def test_kernel_machines_learn_curved_boundaries_and_functions():
+    def held_out(target: str, model: str):
+        prepared = Preparation(target, features=["x", "y"], key="id").fit(ring())
+        return frame_of(train(prepared, model).predict(prepared.test_rows()))
+
+    classes, numbers = held_out("is_outer", "kernel_svc"), held_out("radius", "kernel_svr")
+    assert (classes.prediction == classes.is_outer).mean() > 0.95
+    assert (numbers.prediction - numbers.radius).abs().mean() < 0.05
+
+
+def test_the_one_class_boundary_also_flags_a_hole_in_the_middle():
+    outer = Preparation(features=["x", "y"], key="id", test_share=0).fit(ring().where("is_outer"))
+    found = frame_of(train(outer, "OneClassSVM", {"nu": 0.1, "gamma": 2.0}).score(ring()))
+    assert (found.prediction[found.is_outer] == -1).mean() == pytest.approx(0.1, abs=0.005)
+    assert set(found.prediction[found.radius < 0.8]) == {-1}
+
+
 def test_explaining_columns_never_overwrite_the_inputs(blobs):
     rows = blobs.withColumn("distance", F.lit("to the road"))
     scored = train(Preparation(features=FEATURES).fit(rows), "kmeans", {"n_clusters": 3}).score(rows)
@@ -156,7 +181,8 @@ def test_customary_names_and_parameters_are_understood(caplog):
     choice = choose_model("Classification", "RandomForestClassifier", {"random_state": 1, "n_jobs": -1})
     assert (choice.name, choice.params) == ("random_forest", {"seed": 1}) and "n_jobs" in caplog.text
     assert choose_model("unsupervised", "KMeans").task == "clustering"
-    assert choose_model("regression", "SVR").name == "robust_linear" and "different method" in caplog.text
+    assert choose_model("regression", "SVR").name == "kernel_svr" and "different method" not in caplog.text
+    assert choose_model("clustering", "OPTICS").name == "dbscan" and "different method" in caplog.text
 
 
 @pytest.mark.parametrize(

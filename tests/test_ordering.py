@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sensorloom.operators import ordering, partitioning
+from sensorloom.operators import ordering, partitioning, windows
 from sensorloom.operators.ordering import INDEX
+from sensorloom.operators.small_tables import collect_small
 from tests.support import assert_rows, plan_of, table
 
 
@@ -18,16 +19,33 @@ def skewed(spark):
     return spark.range(15_000, numPartitions=5).select("id", key, (F.hash("id") % 40).alias("value"))
 
 
+def largest_partition(rows, computed: str) -> int:
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.hash(computed) != 0)).collect())
+
+
 def test_index_follows_the_order(skewed):
     order = [F.desc_nulls_last("key"), "value", "id"]
     assert_rows(ordering.with_index(skewed, order), skewed.withColumn(INDEX, F.row_number().over(Window.orderBy(*order)) - 1))
     assert ordering.with_index(skewed.limit(0), order).count() == 0
 
 
-def test_row_numbers_and_running_totals_cross_partitions(skewed, many_partitions):
+def test_only_keys_beyond_a_tasks_share_are_hot(skewed):
+    assert_rows(skewed.where(partitioning.hot_keys(skewed, ["key"])).select("key").distinct(), [(0,)])
+    assert partitioning.hot_keys(skewed, ["id"]) is None
+    assert partitioning.hot_keys(skewed.limit(0), ["key"]) is None
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_places_are_the_same_in_hot_and_ordinary_groups(skewed, many_partitions, hot_key):
+    rows, group = skewed.replace({0: hot_key}, subset="key"), Window.partitionBy("key")
+    expected = rows.select("*", F.row_number().over(group.orderBy("value", "id")) - 1, F.count("*").over(group))
+    placed = windows.with_places(rows, ["key"], ["value", "id"])
+    assert_rows(placed, expected)
+    assert largest_partition(placed, windows.POSITION) < 15_000 / 4
+
+
+def test_running_totals_cross_partitions(skewed, many_partitions):
     group = Window.partitionBy("key")
-    numbered = skewed.withColumn("n", F.row_number().over(group.orderBy("value", "id")))
-    assert_rows(ordering.with_row_number(skewed, ["key"], ["value", "id"], "n"), numbered)
     known = skewed.dropna()
     totals = ordering.running_totals(known, ["key"], ["id"], ["value"]).select("id", "value_so_far", "value_total")
     assert_rows(totals, known.select("id", F.sum("value").over(group.orderBy("id")), F.sum("value").over(group)))
@@ -48,19 +66,20 @@ def test_the_last_row_is_taken_whole():
 @given(st.lists(st.tuples(st.integers(-2, 2), st.integers(0, 40)), min_size=30, max_size=200), st.floats(0, 0.999))
 def test_selection_finds_the_exact_key_even_among_repeats(keys, share):
     rows = table("id int, a long, b long", [(number, *key) for number, key in enumerate(keys)])
-    key = {"a": F.col("a"), "b": F.col("b")}
-    found = ordering.key_at_rank(rows, key, F.col("id"), lambda size: int(size * share), probe_rows=16)
-    assert found == sorted(keys)[int(len(keys) * share)]
+    rank = int(len(keys) * share)
+    assert ordering.key_at_rank(rows, ["a", "b"], "id", rank, len(keys), probe_rows=16) == sorted(keys)[rank]
 
 
-def test_selection_beyond_the_end_finds_nothing(skewed):
-    assert ordering.key_at_rank(skewed, {"id": F.col("id")}, F.col("id"), lambda size: size) is None
+def test_selection_narrows_a_large_table_step_by_step(skewed):
+    assert ordering.key_at_rank(skewed, [-F.col("id")], "id", 12_000, 15_000, probe_rows=400) == (-2999,)
+    with pytest.raises(ValueError, match="no place 15000"):
+        ordering.key_at_rank(skewed, ["id"], "id", 15_000, 15_000)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_joins(skewed, how):
     names = table("key int, name string", [(0, "hot"), (0, "twice"), (5, "cold"), (None, "none"), (99, "unused")])
-    assert_rows(partitioning.salted_join(skewed, names, ["key"], how), skewed.join(names, "key", how))
+    assert_rows(partitioning.balanced_join(skewed, names, ["key"], how), skewed.join(names, "key", how))
 
 
 def test_a_lookup_broadcasts_only_small_tables_and_else_spreads_the_hot_key(spark, skewed, many_partitions):
@@ -68,9 +87,9 @@ def test_a_lookup_broadcasts_only_small_tables_and_else_spreads_the_hot_key(spar
     assert "BroadcastHashJoin" in plan_of(partitioning.lookup(skewed, names, ["key"], broadcast_bytes=10_000))
     shuffled = partitioning.lookup(skewed, names, ["key"], broadcast_bytes=5_000)
     assert "Broadcast" not in plan_of(shuffled)
-    assert max(size for _, size in shuffled.groupBy(F.spark_partition_id()).count().collect()) < 15_000 / 4
+    assert largest_partition(shuffled, "name") < 15_000 / 4
 
 
 def test_collecting_refuses_more_than_was_promised(skewed):
     with pytest.raises(ValueError, match="at most 10 rules"):
-        partitioning.collect_small(skewed, 10, "rules")
+        collect_small(skewed, 10, "rules")

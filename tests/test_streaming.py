@@ -1,4 +1,7 @@
-"""Streaming jobs give the same tables however the feed is cut, also after a crash between a write and its checkpoint."""
+"""Streaming jobs give the same tables however the feed is cut, even after a crash between a write and its commit."""
+
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,11 +9,14 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.rules import Rule
 from sensorloom.models.predictor import train
+from sensorloom.operators.partitioning import lookup
 from sensorloom.operators.series import Series
+from sensorloom.plans.scoring import Scorer
 from sensorloom.preparation.recipes import Preparation
+from sensorloom.queries.streams import stream_rule_alerts
 from sensorloom.sources.versioned import VersionedTable
 from sensorloom.streaming import alerts, forecast_errors, ingest, summaries
-from sensorloom.streaming.feeds import Replay, read_feed
+from sensorloom.streaming.feeds import backfill_feed, read_feed
 from sensorloom.streaming.output import StreamOutput
 from tests.support import NAN, assert_rows, at, rows_of, table
 
@@ -29,49 +35,75 @@ def output(spark, tmp_path):
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, monkeypatch):
-    """Feeds batches to a job one at a time. The job crashes just after storing the second batch, and is restarted."""
-    commit = VersionedTable._commit
+def deliver(spark, output, tmp_path):
+    """Feeds batches to a job one at a time, with a restart after each.
 
-    def commit_and_crash(*arguments) -> None:
-        commit(*arguments)
-        raise RuntimeError("power cut")
+    The second batch reaches the tables, but its commit is lost as in a crash, so Spark runs that batch again.
+    """
 
-    def run(job, schema: str, batches: list) -> None:
+    def run(job, schema: str, batches: list, *arguments, **named) -> None:
         for number, rows in enumerate(batches):
-            table(schema, rows).write.mode("append").parquet(str(tmp_path / "feed"))
+            table(schema, rows).write.mode("append").parquet(f"{tmp_path}/feed")
+            job(read_feed(spark, f"{tmp_path}/feed", schema), output, *arguments, **named).awaitTermination()
             if number == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-                    patch.setattr(VersionedTable, "_commit", commit_and_crash)
-                    job(read_feed(spark, str(tmp_path / "feed"), schema)).awaitTermination()
-            job(read_feed(spark, str(tmp_path / "feed"), schema)).awaitTermination()
+                for name in ("1", ".1.crc"):
+                    Path(output.folder, "checkpoint", "commits", name).unlink()
+                job(read_feed(spark, f"{tmp_path}/feed", schema), output, *arguments, **named).awaitTermination()
 
     return run
 
 
 def test_rule_alerts(deliver, output):
     stations = table("station int, name string", [(1, "Harbour")])
-    deliver(lambda feed: alerts.raise_rule_alerts(feed, [Rule("x", ">", 5)], stations, ["station"], output), READING, BATCHES)
-    assert rows_of(output.table(alerts.ALERTS).read(), "id", "name", "fired_value") == [(2, None, 9), (3, "Harbour", 8)]
+    deliver(alerts.raise_rule_alerts, READING, BATCHES, [Rule("x", ">", 5)], stations, ["station"])
+    assert rows_of(output.read(alerts.ALERTS), "id", "name", "fired_value") == [(2, None, 9), (3, "Harbour", 8)]
+
+
+def test_a_feed_is_joined_by_salts_to_a_table_too_large_to_broadcast(deliver, output):
+    def job(feed, target):
+        stations = table("station int, name string", [(1, "Harbour")])
+        return target.append(lookup(feed, stations, ["station"], broadcast_bytes=0), "named")
+
+    deliver(job, READING, BATCHES[:1])
+    assert rows_of(output.read("named"), "id", "name") == [(1, "Harbour"), (2, None)]
+
+
+def test_predictions_are_appended_once(spark, deliver, output):
+    line = spark.range(10).selectExpr("id AS x", "2 * id + 1 AS y")
+    deliver(alerts.score_feed, READING, BATCHES, Scorer("run", train(Preparation("y").fit(line), "linear")))
+    expected = [(1, 3.0), (2, 19.0), (3, 17.0), (4, 9.0), (5, 1.0), (6, 1.0)]
+    assert_rows(output.read(alerts.PREDICTIONS).select("id", "prediction"), expected)
 
 
 def test_a_repeated_reading_alerts_once_however_late(spark, deliver, output):
     normal = spark.range(100).select((F.col("id") % 10).alias("x"))
     predictor = train(Preparation(test_share=0).fit(normal), "elliptic")
     batches = [[(1, 50.0), (1, 50.0), (2, 5.0)], [(3, -50.0), (4, NAN), (5, 9.0)], [(1, 50.0), (3, -50.0)]]
-    deliver(lambda feed: alerts.raise_anomaly_alerts(feed, predictor, "id", [], output), "id int, x double", batches)
-    assert rows_of(output.table(alerts.ALERTS).read(), "id") == [(1,), (3,)]
+    deliver(alerts.raise_anomaly_alerts, "id int, x double", batches, predictor, "id")
+    assert rows_of(output.read(alerts.ALERTS), "id") == [(1,), (3,)]
 
 
 def test_averages_count_timely_readings_in_any_batch(deliver, output):
-    deliver(lambda feed: summaries.keep_averages(feed, STATIONS, "arrived", ["x"], output), READING, BATCHES)
+    deliver(summaries.keep_averages, READING, BATCHES, STATIONS, "arrived", ["x"])
     averages = output.table(summaries.AVERAGES).read().select("station", "bucket_start", "n_readings", "x")
     assert_rows(averages, [(1, at(0), 2, 8.0), (1, at(50), 2, 2.5)])
     assert rows_of(output.table(summaries.SET_ASIDE).read(), "id") == [(2,), (5,)]
 
 
+def test_a_crash_between_two_tables_of_one_batch_loses_and_doubles_nothing(deliver, output, monkeypatch):
+    def power_cut(*arguments) -> None:
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(VersionedTable, "merge", power_cut)
+        deliver(summaries.keep_averages, READING, BATCHES[:1], STATIONS, "arrived", ["x"])
+    deliver(summaries.keep_averages, READING, BATCHES[2:], STATIONS, "arrived", ["x"])
+    assert rows_of(output.read(summaries.SET_ASIDE), "id") == [(2,)]
+    assert rows_of(output.read(summaries.AVERAGES), "bucket_start", "n_readings") == [(at(0), 1), (at(50), 1)]
+
+
 def test_freshness_never_moves_back(deliver, output):
-    deliver(lambda feed: summaries.keep_freshness(feed, STATIONS, output, now=at(52)), READING, BATCHES)
+    deliver(summaries.keep_freshness, READING, BATCHES, STATIONS, now=at(52))
     expected = [(1, 4, at(50.5), 1.5, False), (2, 1, None, None, None), (3, 1, at(1), 51.0, True)]
     assert_rows(output.table(summaries.FRESHNESS).read(), expected)
 
@@ -79,7 +111,7 @@ def test_freshness_never_moves_back(deliver, output):
 def test_an_older_row_that_arrives_later_does_not_win(deliver, output):
     batches = [[(1, at(0), 2), (1, at(30), 1)], [(1, at(0), 1), (1, at(30), 3), (1, None, 9)], [(2, at(0), None)] * 2]
     schema = "station int, time timestamp, made int"
-    deliver(lambda feed: summaries.keep_newest(feed, ["station"], "time", ["made"], output), schema, batches)
+    deliver(summaries.keep_newest, schema, batches, ["station"], "time", ["made"])
     assert_rows(output.table(summaries.CURRENT).read(), [(1, at(0), 2), (1, at(30), 3), (2, at(0), None)])
 
 
@@ -88,7 +120,7 @@ def test_documents_are_typed_by_date_or_quarantined(deliver, output):
     first = [(1, '{"s": "a", "t": "2025-01-01T23:00:00-02:00", "x": "1.5"}'), (2, '{"s": "a"')]
     second = [(3, '{"s": "a", "t": 1735689600000, "x": "n/a"}'), (4, '{"s": 1, "t": 1}'), (5, '{"s": "a", "t": 0}')]
     layout = ingest.DocumentLayout("text", "s", "t", {"x": "x"})
-    deliver(lambda feed: ingest.ingest_documents(feed, layout, output), "id int, text string", [first, second])
+    deliver(ingest.ingest_documents, "id int, text string", [first, second], layout)
     readings = output.table(ingest.READINGS)
     assert_rows(readings.read(), [(1, "a", at(25), 1.5), (3, "a", at(0), None)])
     assert rows_of(readings.read(parts=[at(25).date()]), "id") == [(1,)]
@@ -98,20 +130,33 @@ def test_documents_are_typed_by_date_or_quarantined(deliver, output):
 
 @pytest.mark.parametrize("wait", [None, "30 days"])
 def test_pairs_form_whichever_side_comes_first(deliver, output, wait):
-    def job(feed):
-        return forecast_errors.pair_forecasts(feed.drop("actual"), feed.drop("prediction"), ["station"], "time", output, wait)
+    def job(feed, target):
+        return forecast_errors.pair_forecasts(feed.drop("actual"), feed.drop("prediction"), target, STATIONS, wait)
 
     batches = [[(1, at(0), 5.0, None), (1, at(99), None, 2.0)], [(1, at(0), None, 4.0), (1, at(99), 1.0, None)]]
     batches += [[(1, at(0), 5.0, None), (2, at(0), 7.0, None), (1, at(0), NAN, None)]]
     deliver(job, "station int, time timestamp, prediction double, actual double", batches)
-    errors = output.table(forecast_errors.ERRORS).read().select("time", "forecast_error")
+    errors = output.read(forecast_errors.ERRORS).select("time", "forecast_error")
     assert_rows(errors, [(at(0), 1.0), (at(0), 1.0), (at(99), -1.0)])
 
 
-def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, tmp_path):
-    rows = table("id int, arrived timestamp", [(1, at(9)), (2, None), (3, at(0)), (4, at(3))])
-    feed, seen = Replay.of(rows, "arrived", str(tmp_path)), []
-    for number in range(3):
-        feed.deliver(number)
-        seen.append([key for (key,) in rows_of(spark.read.parquet(str(tmp_path)), "id")])
-    assert seen == [[2, 3], [2, 3, 4], [1, 2, 3, 4]]
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_a_stored_table_is_streamed_in_several_batches_and_copied_only_if_need_be(spark, output, tmp_path, n_files):
+    rows = spark.range(70, numPartitions=n_files).selectExpr("id", "timestamp_seconds(nullif(id % 9, 0)) AS arrived")
+    rows.write.parquet(f"{tmp_path}/stored")
+    feed = backfill_feed(spark, f"{tmp_path}/stored", "id long, arrived timestamp", "arrived", f"{tmp_path}/cut")
+    query = output.append(feed, "copy")
+    query.awaitTermination()
+    assert_rows(output.read("copy"), rows)
+    assert len(query.recentProgress) >= 3 and (tmp_path / "cut").exists() == (n_files == 1)
+
+
+def test_a_ready_made_stream_continues_in_its_home(spark, stored, tmp_path):
+    (tmp_path / "air_readings.parquet").mkdir()
+    shutil.copyfile(f"{stored}/stations.parquet", tmp_path / "stations.parquet")
+    counts = []
+    for deliveries in ("abc", "d"):
+        for name in deliveries:
+            shutil.copyfile(f"{stored}/air_readings.parquet", tmp_path / "air_readings.parquet" / f"{name}.parquet")
+        counts.append(stream_rule_alerts(spark, str(tmp_path), home=f"{tmp_path}/home").count())
+    assert counts[0] > 0 and counts[1] * 3 == counts[0] * 4
