@@ -3,30 +3,29 @@
 A leaf of the wrong type gives null and leaves its neighbours alone: the text "12" is not a number.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import column
 
 _END_MARK = "end-of-document-7c1e52d9"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
-def parse(text: str | Column) -> Column:
-    """The variant of well-formed JSON text, else null. If a key repeats in an object, the last one counts.
+def with_parsed(rows: DataFrame, text: str | Column, name: str) -> DataFrame:
+    """Add the column ``name``: the variant of well-formed JSON text, else null.
 
     Spark's parser stops after the first complete value and ignores the rest. The text is therefore parsed as the
-    first element of a list, and accepted only if an end mark follows it directly. Repeated keys can be allowed only
-    for a whole session, so this switches that setting on.
+    first element of a list, and accepted only if an end mark follows it directly. If a key repeats in an object, the
+    last one counts; Spark can allow that only for a whole session, so this switches the setting on.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')))
-
-    def unwrap(pair: Column) -> Column:
-        ends_here = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(ends_here, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(wrapped), unwrap)[0]
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.from_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')), "array<variant>", _STRICT)
+    # Filters are not pushed below a generator. Below a plain column they are, and each would parse the text again.
+    parsed = rows.withColumn("_pair", F.explode(F.array(pair)))
+    ends_there = f"try_variant_get(get(_pair, 1), '$', 'string') = '{_END_MARK}'"
+    return parsed.withColumn(name, F.expr(f"if({ends_there}, _pair[0], NULL)")).drop("_pair")
 
 
 def member(value: Column, *path: str | int) -> Column:

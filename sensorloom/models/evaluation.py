@@ -33,7 +33,7 @@ def evaluate(predictor: Predictor, scored: DataFrame) -> Metrics:
         return per_target[0]
     metrics = {}
     for name in per_target[0]:
-        values = [scores[name] for scores in per_target]
+        values = [scores.get(name) for scores in per_target]
         metrics[name] = None if None in values else sum(values) / len(values)
         metrics |= {f"{name}_{horizon}": value for horizon, value in zip(predictor.horizons, values)}
     return metrics
@@ -42,8 +42,8 @@ def evaluate(predictor: Predictor, scored: DataFrame) -> Metrics:
 def _classification(rows: DataFrame, truth: str, predicted: str) -> Metrics:
     report = classification_report(rows, truth, column(predicted).try_cast(rows.schema[truth].dataType))
     classes = collect_small(report, 2 * MAX_CLASSES, "classes")
-    log.info("Test rows per predicted label: %s", {row.class_label: row.n_predicted for row in classes})
     return {
+        **{f"n_predicted_{row.class_label}": row.n_predicted for row in classes},
         "n_correct": sum(row.n_correct for row in classes),
         "test_accuracy": classes[0].accuracy,
         "test_precision_weighted": classes[0].weighted_precision,

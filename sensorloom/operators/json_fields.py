@@ -73,8 +73,8 @@ def discover_fields(
     Only well-formed objects count. ``ignore`` names top-level keys to leave out.
     """
     shapes = (
-        spread(rows)
-        .groupBy(*columns(by), F.schema_of_variant(json_values.parse(text)).alias("_shape"))
+        json_values.with_parsed(spread(rows), text, "_document")
+        .groupBy(*columns(by), F.schema_of_variant("_document").alias("_shape"))
         .agg(F.count("*").alias("_count"), F.min(column(seen_at)).alias("_seen"))
     )
     objects = shapes.withColumn("_shape", F.when(F.col("_shape").startswith("OBJECT"), F.col("_shape")).otherwise(""))
@@ -131,7 +131,7 @@ def _count_leaves(rows: DataFrame, texts: Sequence[str]) -> list[Row]:
     """How often each ``path`` holds each ``kind``, in those text columns whose commonest ``opener`` starts JSON."""
     cells = spread(rows.select(*columns(texts))).select(F.posexplode(F.array(*columns(texts))).alias("source", "text"))
     opened = cells.dropna().withColumn("opener", F.regexp_extract("text", r"\A\s*([{\[])", 1))
-    parsed = opened.withColumn("document", F.when(F.col("opener") != "", json_values.parse("text")))
+    parsed = json_values.with_parsed(opened, F.when(F.col("opener") != "", F.col("text")), "document")
     shapes = materialize(
         parsed.groupBy("source", "opener", _shape_with_positions(F.col("document")).alias("shape")).count()
     )
@@ -173,8 +173,9 @@ def with_json_fields(rows: DataFrame, fields: Sequence[JsonField], flag_objects:
     leaves = {field.name: field.read(column(documents[field.source])) for field in fields}
     if flag_objects:
         leaves |= {f"{source}_parsed": json_values.is_object(column(name)) for source, name in documents.items()}
-    parsed = rows.withColumns({name: json_values.parse(source) for source, name in documents.items()})
-    return parsed.withColumns(leaves).drop(*documents.values())
+    for source, name in documents.items():
+        rows = json_values.with_parsed(rows, source, name)
+    return rows.withColumns(leaves).drop(*documents.values())
 
 
 def flatten_json(rows: DataFrame, declared: Sequence[JsonField] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ TIE_DECIMALS = 9
 # Searches reach this much further than their bound, so that they also find the points that tie with it.
 TIE_SLACK = 2 * 10.0**-TIE_DECIMALS
 
-_LEAF_POINTS = 192
+_LEAF_POINTS = 320
 _QUERY_CHUNK = 32_768
 
 

@@ -86,8 +86,7 @@ def document_field_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_freshness(spark: SparkSession, folder: str, now: str = REPORT_TIME) -> DataFrame:
     """How long ago each sender last measured, from times written as text, epoch seconds or epoch milliseconds."""
-    documents = spread(read(spark, folder, "sensor_documents"))
-    parsed = documents.select(json_values.parse("doc_json").alias("document"))
+    parsed = json_values.with_parsed(spread(read(spark, folder, "sensor_documents")), "doc_json", "document")
     sent = parsed.select(
         json_values.string(json_values.member(parsed.document, "station")).alias("station"),
         document_time(json_values.member(parsed.document, "TimeInstant")).alias("time"),

@@ -88,7 +88,7 @@ class DocumentStore(VersionedStore):
     def find(self, collection: str, wanted: Filter | None = None, counts: Observation | None = None) -> DataFrame:
         """The matching documents without the store's id, as JSON lines. ``counts`` observes ``malformed`` lines."""
         document = F.col("document")
-        parsed = self.lines(collection).select(json_values.parse("value").alias("document"))
+        parsed = json_values.with_parsed(self.lines(collection), "value", "document")
         if counts is not None:
             parsed = parsed.observe(counts, F.count_if(~json_values.is_object(document)).alias("malformed"))
         fields = F.map_filter(json_values.members(document), lambda key, _: key != STORE_ID)
@@ -108,7 +108,7 @@ class DocumentStore(VersionedStore):
         found = self.find(*_request(query))
         fields = detect_json_fields(found)
         leaves = [field.read(F.col("document")).alias(field.name.removeprefix("value_")) for field in fields]
-        return found.select(json_values.parse("value").alias("document")).select(*leaves)
+        return json_values.with_parsed(found, "value", "document").select(*leaves)
 
     def read(self, table: str) -> DataFrame:
         return self.query(table)

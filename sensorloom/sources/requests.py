@@ -22,8 +22,7 @@ def parse_requests(requests: DataFrame, body: str) -> DataFrame:
     document, records, asked = F.col("_document"), F.col("records"), F.col("_asked")
     listed = json_values.elements(json_values.member(document, "data"))
     parts = (
-        spread(requests)
-        .withColumn("_document", json_values.parse(body))
+        json_values.with_parsed(spread(requests), body, "_document")
         .withColumn("records", F.when(F.forall(listed, json_values.is_object), listed))
         .withColumn("_asked", json_values.member(document, "days_to_predict"))
     )

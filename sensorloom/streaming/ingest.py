@@ -42,7 +42,7 @@ def with_typed_fields(documents: DataFrame, layout: DocumentLayout) -> DataFrame
         .when(F.col("measured_at").isNull(), "bad_time")
         .otherwise("ok")
     )
-    parsed = documents.withColumn("_document", json_values.parse(layout.text))
+    parsed = json_values.with_parsed(documents, layout.text, "_document")
     return parsed.withColumns(fields).withColumn("outcome", outcome).drop("_document")
 
 

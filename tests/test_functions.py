@@ -11,7 +11,7 @@ from sensorloom.functions.horizons import Horizon, horizon_hours, parse_horizons
 from sensorloom.functions.numeric import finite, finite_or_zero, measured, round_half_up
 from sensorloom.functions.rules import rule_label, rules_from_settings, usable_rules
 from sensorloom.functions.text import contains_text, shortened, words
-from tests.support import INF, NAN, assert_rows, at, rows_of, table
+from tests.support import INF, NAN, assert_rows, at, plan_of, rows_of, table
 
 
 def apply(expression, data_type: str, values: list) -> list:
@@ -96,20 +96,27 @@ def test_text_helpers():
     assert apply(words, "string", ["Ça va? 3x ΔΥΟ_drei", "12"]) == [("ça", "va", "x", "δυο", "drei"), ()]
 
 
+def read_leaf(reader, path: list, texts: list[str]) -> list:
+    parsed = json_values.with_parsed(table("id int, `the.text` string", enumerate(texts)), "the.text", "document")
+    return [value for _, value in rows_of(parsed.select("id", reader(json_values.member(parsed.document, *path))))]
+
+
 def test_json_leaves_are_strictly_typed():
     # The broken documents are made up for the test.
     texts = ['{"a": 1}', '{"a": 1.0}', '{"a": "1"}', '{"a": true}', '{"A": 1}', '{"a": 1, "a": 2}', '{"a": 1}]', '{"a"']
-
-    def leaf(reader):
-        return apply(lambda name: reader(json_values.member(json_values.parse(name), "a")), "string", texts)
-
-    assert leaf(json_values.number) == [1, 1, None, None, None, 2, None, None]
-    assert leaf(json_values.integer) == [1, None, None, None, None, 2, None, None]
-    assert leaf(json_values.string) == [None, None, "1", None, None, None, None, None]
-    assert leaf(json_values.number_or_numeric_text) == [1, 1, 1, None, None, 2, None, None]
+    assert read_leaf(json_values.number, ["a"], texts) == [1, 1, None, None, None, 2, None, None]
+    assert read_leaf(json_values.integer, ["a"], texts) == [1, None, None, None, None, 2, None, None]
+    assert read_leaf(json_values.string, ["a"], texts) == [None, None, "1", None, None, None, None, None]
+    assert read_leaf(json_values.number_or_numeric_text, ["a"], texts) == [1, 1, 1, None, None, 2, None, None]
 
 
 def test_any_text_can_be_a_json_key():
     path = ["", 'say "why?"', "it's", "a.b[0]", 1]
     text = '{"": {"say \\"why?\\"": {"it\'s": {"a.b[0]": [4, 5]}}}}'
-    assert apply(lambda name: json_values.number(json_values.member(json_values.parse(name), *path)), "string", [text]) == [5]
+    assert read_leaf(json_values.number, path, [text]) == [5]
+
+
+def test_filters_do_not_parse_json_again(spark, stored):
+    parsed = json_values.with_parsed(spark.read.parquet(f"{stored}/air_readings.parquet"), "attrs", "document")
+    battery = parsed.select(json_values.number(json_values.member(parsed.document, "battery")).alias("battery"))
+    assert plan_of(battery.where("battery < 10 OR battery > 90")).count("from_json") == 1
