@@ -14,6 +14,7 @@ from sensorloom.functions.text import words
 from sensorloom.functions.vectors import position_of_largest, weighted_sum
 from sensorloom.models.base import PREDICTION, Model
 from sensorloom.operators.matrices import moments
+from sensorloom.operators.partitioning import spread
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES
 from sensorloom.preparation.prepared import Examples
@@ -89,13 +90,13 @@ def text_topics(
 ) -> DataFrame:
     """``n_words``, ``top_topic`` and ``topic_weights`` of every document that has a word.
 
-    Whole texts are read; the model knows the ``vocabulary`` commonest words.
+    Whole texts are read; the model knows the ``vocabulary`` commonest words. Only the compact word counts are dealt
+    out by key, which makes the fit independent of how the texts are stored.
     """
-    name = column(key)
-    dealt = documents.repartition(shuffle_partitions(documents.sparkSession), name).sortWithinPartitions(name)
-    worded = dealt.where(column(text).rlike(r"\p{L}")).select(name, words(text).alias("_words"))
+    name, tasks = column(key), shuffle_partitions(documents.sparkSession)
+    worded = spread(documents).where(column(text).rlike(r"\p{L}")).select(name, words(text).alias("_words"))
     counter = CountVectorizer(inputCol="_words", outputCol=_COUNTS, vocabSize=vocabulary).fit(worded)
-    sizes = F.size("_words").cast("bigint").alias("n_words")
-    counted = materialize(counter.transform(worded).select(name, sizes, _COUNTS))
+    vectors = counter.transform(worded).select(name, F.size("_words").cast("bigint").alias("n_words"), _COUNTS)
+    counted = materialize(vectors.repartition(tasks, name).sortWithinPartitions(name))
     topics = _fit_topics(counted, n_topics, max_iter, batch_share, seed).predict(counted)
     return topics.select(name, "n_words", "top_topic", F.col(PREDICTION).alias("topic_weights"))

@@ -1,4 +1,9 @@
-"""Connected components of a graph."""
+"""Connected components of a graph, by repeated local contraction.
+
+Each task joins up the edges that it holds, and every node then merges into the best of the leaders that it was
+given. Leaders are ranked by a fresh hash in every step, which removes a fixed share of the nodes however long the
+chains are.
+"""
 
 from collections.abc import Iterator
 
@@ -10,56 +15,54 @@ from pyspark.sql import functions as F
 from sensorloom.operators.partitioning import balanced_join
 from sensorloom.storage import materialize
 
-ONE_TASK_EDGES = 1_000_000
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for edges ``a``-``b`` between different nodes. A component is named after a node."""
+    merges = []
+    while True:
+        step = len(merges)
+        ranked = _distinct_edges(edges).select("a", "b", _rank("a", step), _rank("b", step))
+        local = materialize(ranked.mapInArrow(_local_leaders, "node bigint, leader bigint"))
+        best = F.min_by("leader", _rank("leader", step)).alias("component")
+        merged = materialize(local.groupBy("node").agg(best, F.expr("min(leader) < max(leader) AS is_contested")))
+        merges.append(merged.select("node", "component"))
+        if merged.where("is_contested").isEmpty():
+            break
+        edges = _relabel(_relabel(local.toDF("a", "b"), "b", merges[-1]), "a", merges[-1])
+
+    components = merges.pop()
+    for earlier in reversed(merges):
+        components = materialize(_relabel(earlier, "component", components))
+    return components
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _rank(node: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), node).alias(f"rank_{node}")
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the higher root of every edge onto the lower one and shorten the chains, until all edges agree."""
-    ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a partition's edges, with the node of lowest rank that these edges connect it to."""
+    batches = list(filter(len, batches))
+    if not batches:
         return
-    nodes, edges = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-    a, b, root = edges[0::2], edges[1::2], np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+    a, b, rank_a, rank_b = (values.to_numpy() for values in pa.Table.from_batches(batches).columns)
+    _, first_seen, places = np.unique(np.append(rank_a, rank_b), return_index=True, return_inverse=True)
+    nodes, (one_end, other_end) = np.append(a, b)[first_seen], np.split(places, 2)
+    root = np.arange(len(nodes))
+    while (root[one_end] != root[other_end]).any():
+        # Hook the higher root of every edge onto the lower one, then shorten the chains that this makes.
+        lower, higher = np.sort([root[one_end], root[other_end]], axis=0)
+        np.minimum.at(root, higher, lower)
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "leader": nodes[root]})
 
 
 def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by their components. Nodes that are not listed stand for themselves."""
     joined = balanced_join(rows, components.toDF(name, "_component"), [name])
     return joined.withColumn(name, F.coalesce("_component", name)).select(rows.columns)
-
-
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _merge_by_coin(edges: DataFrame, toss: int) -> DataFrame:
-    """Each ``node`` with its new ``component``: for tails its lowest neighbour with heads, otherwise itself."""
-
-    def heads(end: str) -> Column:
-        return F.xxhash64(end, F.lit(toss)) % 2 == 0
-
-    leader = F.coalesce(F.min(F.when(~heads("a") & heads("b"), F.col("b"))), F.col("a"))
-    both_ways = edges.union(edges.select("b", "a"))
-    return materialize(both_ways.groupBy("a").agg(leader).toDF("node", "component"))
-
-
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
-    """``node`` and ``component`` for edges ``a``-``b``. A component is named after one of its nodes.
-
-    While the graph is too large for one task it is contracted: every node tosses a coin, and each tails node merges
-    into a neighbour with heads. That removes a fixed share of the nodes per step, however long the chains are.
-    """
-    merges, edges = [], _distinct_edges(edges)
-    while edges.count() > one_task_edges:
-        merges.append(_merge_by_coin(edges, toss=len(merges)))
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
-
-    components = materialize(edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint"))
-    for merged in reversed(merges):
-        components = materialize(_relabel(merged, "component", components))
-    return components

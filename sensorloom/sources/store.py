@@ -1,8 +1,10 @@
 """The interface that all table stores share."""
 
 import re
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +13,25 @@ from pyspark.sql import functions as F
 from sensorloom.functions.columns import implied_task, kind_of, quoted
 from sensorloom.validation import required
 
+# Temporary views belong to the whole session, so concurrent jobs must take turns with them.
+_VIEWS_IN_USE = threading.Lock()
+
 
 def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run SQL text over tables given by name. The session's own temporary views are as before afterwards."""
     required(query, "query")
+    with _VIEWS_IN_USE, _temporary_views(spark, tables):
+        return spark.sql(query)
+
+
+@contextmanager
+def _temporary_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
     views = {view.viewName.lower() for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary}
     hidden = {name: spark.table(quoted(name)) for name in tables if name.lower() in views}
     try:
         for name, table in tables.items():
             table.createOrReplaceTempView(quoted(name))
-        return spark.sql(query)
+        yield
     finally:
         for name in tables:
             if name in hidden:

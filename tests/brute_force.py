@@ -134,7 +134,8 @@ def mean_shift_modes(points: np.ndarray) -> np.ndarray:
 def ks_distance(old, new) -> float:
     old, new = np.sort(old), np.sort(new)
     values = np.concatenate([old, new])
-    return np.abs(np.searchsorted(old, values, "right") / len(old) - np.searchsorted(new, values, "right") / len(new)).max()
+    old_shares, new_shares = (np.searchsorted(side, values, "right") / len(side) for side in (old, new))
+    return np.abs(old_shares - new_shares).max()
 
 
 def within_share(points: np.ndarray, labels) -> float:

@@ -21,7 +21,8 @@ ATTRIBUTES = [
     '{"battery": 1} trailing',
     '{"battery": 1}, {"battery": 2}',
     '{"Battery": 3, "signal": 4, "firmware": 2.4, "flags": ["a", 1], "diag": {"code": 1}}',
-    '{"battery": true, "signal": {"rssi": "-70", "band": ""}, "flags": ["a", null], "calibration": {"pm": {"gain": 1e2}}}',
+    '{"battery": true, "signal": {"rssi": "-70", "band": ""}, "flags": ["a", null]}',
+    '{"calibration": {"pm": {"gain": 1e2}}}',
     '{"battery": 123456789012345678901234567890, "flags": [], "diag": "caf\\u00e9 \\"x\\"", "other": {}}',
     "{'battery': 1}",
     '{"flags": "fan", "signal": [{"rssi": 1}]}',
@@ -32,7 +33,8 @@ ATTRIBUTES = [
 
 DOCUMENTS = [
     '{"_id": {"$oid": "1"}, "station": "X", "TimeInstant": 1740000000.5, "PM10": "12.5", "PM2.5": " 3"}',
-    '{"station": "X", "TimeInstant": 30000000000, "PM10": "1e3", "PM2.5": true, "a": {"_id": 1, "b": {"c": {"d": null}}}}',
+    '{"station": "X", "TimeInstant": 30000000000, "PM10": "1e3", "PM2.5": true}',
+    '{"a": {"_id": 1, "b": {"c": {"d": null}}}}',
     '{"station": "x", "TimeInstant": 30000000001, "a.b": 1, "a": {"b": 2}, "empty": {}, "list": [{"hidden": [1]}]}',
     '{"station": "Y", "TimeInstant": 253402300800000, "odd `key`, <b>: x": 1, "": 2, "7": 3, "größe": 4}',
     '{"station": "Y", "TimeInstant": -5, "PM10": 150}',
@@ -79,7 +81,11 @@ def _air_readings(stored: int) -> list[dict]:
         {"pm10": -3.0, "pm2_5": INF, "co2": INF, "humidity": -INF, "aqi_level": ""},
         {"station_id": -1, "dateissuedutc": None, "aqi_level": "Übel"},
         {"station_id": 7, "dateissuedutc": _time("2025-03-03 00:00"), "received_at": _time("2025-03-03 02:00")},
-        {"station_id": 8, "dateissuedutc": _time("2025-03-15 23:59:59.999999"), "received_at": _time("2025-03-30 14:30")},
+        {
+            "station_id": 8,
+            "dateissuedutc": _time("2025-03-15 23:59:59.999999"),
+            "received_at": _time("2025-03-30 14:30"),
+        },
         {"station_id": 8, "dateissuedutc": _time("2025-03-15 23:59:59.999001"), "pm10": 100.0, "co2": 1000.0},
         {"station_id": 9, "dateissuedutc": _time("2024-12-29 23:30"), **dict.fromkeys(["pm10", "pm2_5", "co2"], 0.0)},
         *[{"station_id": 10, "attrs": text} for text in ATTRIBUTES],
@@ -100,7 +106,8 @@ def _added_rows(name: str, stored: pa.Table) -> list[dict]:
     if name == "stations":
         return [{"station_id": 8, "station_name": '🌫, "x"' * 10, "district": "null", "site_type": "Unknown"}]
     if name == "sensor_documents":
-        return [{**first, "doc_key": f"odd-{i}", "collection_name": "air", "doc_json": d} for i, d in enumerate(DOCUMENTS)]
+        air = {**first, "collection_name": "air"}
+        return [{**air, "doc_key": f"odd-{i}", "doc_json": text} for i, text in enumerate(DOCUMENTS)]
     if name == "prediction_requests":
         return [{**first, "request_id": -i, "request_json": json.dumps(body)} for i, body in enumerate(REQUESTS, 1)]
     if name == "horizon_outputs":
@@ -110,13 +117,17 @@ def _added_rows(name: str, stored: pa.Table) -> list[dict]:
         odd = [moment, {**moment, "run_id": None, "prediction": INF}, {"station_id": 1000, "dateissuedutc": STALLED}]
         return [{**first, **changes} for changes in odd] + [first] * 300
     if name == "training_runs":
-        return [{**first, "run_id": "Ä", "steps": [None, {"outcome": "FAILED"}]}, {**first, "run_id": "", "steps": None}]
+        odd = [{"run_id": "Ä", "steps": [None, {"outcome": "FAILED"}]}, {"run_id": "", "steps": None}]
+        return [{**first, **changes} for changes in odd]
     if name == "run_metrics":
         return [{**first, "metric_value": value, "metric_step": 99} for value in (INF, NAN, None)]
     if name == "alert_rules":
         rule = {"rule_set": "ties", "rule_order": 0, "feature": "pm10", "comparison": ">="}
         limits = [(-INF, 5), (INF, None), (NAN, 7), (50.0, 0)]
-        return [{**rule, "rule_id": 100 + i, "threshold": t, "rule_label": label} for i, (t, label) in enumerate(limits)]
+        return [
+            {**rule, "rule_id": number, "threshold": threshold, "rule_label": label}
+            for number, (threshold, label) in enumerate(limits, 100)
+        ]
     if name == "dashboard_charts":
         filters = [None, {"col": "notes", "val": "x"}, {"col": "aqi_level", "val": " "}]
         line = {"chart_id": -1, "y_axis_cols": [None, "PM10", "station_id", "aqi"], "text_filters": filters}

@@ -1,0 +1,18 @@
+"""Tests of the ready-made queries. A test names its query with one of these decorators and receives its ``result``."""
+
+import pytest
+
+
+def on_odd_tables(*queries):
+    """For exact checks, on the tables of the ``folder`` fixture."""
+    return _results_of(queries, with_odd_rows=True)
+
+
+def on_stored_tables(*queries):
+    """For checks of a model's quality, on the tables of the ``stored`` fixture."""
+    return _results_of(queries, with_odd_rows=False)
+
+
+def _results_of(queries, with_odd_rows: bool):
+    choices = [pytest.param((query, with_odd_rows), id=query.__name__) for query in queries]
+    return pytest.mark.parametrize("result", choices, indirect=True)

@@ -21,6 +21,7 @@ from sensorloom.queries import (
 from sensorloom.queries.tables import CHANNEL_FIELDS, CHANNELS, MEASURES, POLLUTANTS
 from tests import brute_force
 from tests.brute_force import air, detectors, least_squares, with_newest_fifth
+from tests.queries import on_odd_tables
 from tests.support import assert_close, assert_rows, distances, filled, frame_of, read_pandas, standardized
 
 NEW_FROM = pd.Timestamp("2025-03-16", tz="UTC")
@@ -40,8 +41,9 @@ def alarm_score(folder: str) -> tuple[np.ndarray, float]:
     return least_squares(filled(labelled, CHANNELS), labelled.fire_alarm)
 
 
-def test_default_preparation(spark, folder):
-    found, readings = frame_of(preparing.prepare_default(spark, folder)), levelled_readings(folder)
+@on_odd_tables(preparing.prepare_default)
+def test_default_preparation(result, folder):
+    found, readings = frame_of(result), levelled_readings(folder)
     districts = readings.station_id.map(read_pandas(folder, "stations").set_index("station_id").district)
     assert_close(found[[f"z_{name}" for name in MEASURES]], standardized(readings, MEASURES))
     assert found.label_index.tolist() == np.unique(readings.aqi_level, return_inverse=True)[1].tolist()
@@ -49,8 +51,9 @@ def test_default_preparation(spark, folder):
     assert 0.14 <= found.is_test.mean() <= 0.26
 
 
-def test_minimal_preparation(spark, folder):
-    found, readings = frame_of(preparing.prepare_minimal(spark, folder)), detectors(folder)
+@on_odd_tables(preparing.prepare_minimal)
+def test_minimal_preparation(result, folder):
+    found, readings = frame_of(result), detectors(folder)
     complete = readings[np.isfinite(readings.to_numpy(float)).all(axis=1)]
     values = filled(complete, CHANNELS)
     training = values[~found.is_test]
@@ -59,46 +62,51 @@ def test_minimal_preparation(spark, folder):
     assert 0.14 <= found.is_test.mean() <= 0.26
 
 
-def test_sketched_sampling_step(spark, folder):
+@on_odd_tables(series.sampling_step_approx)
+def test_sketched_sampling_step(result, folder):
     readings = air(folder).dropna(subset="dateissuedutc").sort_values("dateissuedutc")
     types = readings.station_id.map(read_pandas(folder, "stations").set_index("station_id").site_type)
     gaps = (readings.groupby("station_id").dateissuedutc.diff() / pd.Timedelta(milliseconds=1)).dropna()
     pooled = dict(list(gaps.groupby(types.fillna("Unknown"))))
-    found = frame_of(series.sampling_step_approx(spark, folder))
+    found = frame_of(result)
     assert found.site_type.tolist() == list(pooled)
     for site_type, count, median in found.itertuples(index=False):
         assert count == len(pooled[site_type]) and (pooled[site_type] == median).any()
         assert max((pooled[site_type] < median).mean(), (pooled[site_type] > median).mean()) <= 0.51
 
 
-def test_sketched_drift(spark, folder):
+@on_odd_tables(monitoring.drift_by_station_approx)
+def test_sketched_drift(result, folder):
     values = air(folder).dropna(subset="dateissuedutc").melt(["station_id", "dateissuedutc"], MEASURES)
     expected = []
     for key, group in values[np.isfinite(values.value)].groupby(["station_id", "variable"]):
         old, new = group.value[group.dateissuedutc < NEW_FROM], group.value[group.dateissuedutc >= NEW_FROM]
         if len(old) and len(new):
             expected.append([*key, len(old), len(new), brute_force.ks_distance(old, new)])
-    found = frame_of(monitoring.drift_by_station_approx(spark, folder), "station_id", "measure")
+    found = frame_of(result, "station_id", "measure")
     assert found.iloc[:, :4].to_numpy().tolist() == [row[:4] for row in expected]
     assert np.abs(found.ks - [row[4] for row in expected]).max() <= 0.012
 
 
-def test_rule_alert_job(spark, folder):
-    found, readings = frame_of(serving.rule_alert_job(spark, folder)), air(folder)
+@on_odd_tables(serving.rule_alert_job)
+def test_rule_alert_job(result, folder):
+    found, readings = frame_of(result), air(folder)
     assert found.prediction.tolist() == ((readings.pm10 > 100) | (readings.co2 > 1000)).tolist()
     assert_close(found[["pm10", "co2"]], readings[["pm10", "co2"]])
     assert set(found.model_type) == {"rules"} and found.run_id.nunique() == 1
 
 
-def test_regression_job(spark, folder):
+@on_odd_tables(jobs.aqi_regression_job)
+def test_regression_job(result, folder):
     rows = indexed_readings(folder)
     weights, intercept = least_squares(filled(rows[~rows.is_test], MEASURES), rows.aqi[~rows.is_test])
-    found = frame_of(jobs.aqi_regression_job(spark, folder))
+    found = frame_of(result)
     assert found.reading_id.tolist() == rows.reading_id[rows.is_test].tolist()
     assert_close(found.prediction_aqi, filled(rows[rows.is_test], MEASURES) @ weights + intercept)
 
 
-def test_retraining(spark, folder):
+@on_odd_tables(jobs.retrain_with_drift_check)
+def test_retraining(result, folder):
     rows = indexed_readings(folder)
     weights, intercept = least_squares(filled(rows[~rows.is_test], MEASURES), rows.aqi[~rows.is_test])
     mse = ((filled(rows[rows.is_test], MEASURES) @ weights + intercept - rows.aqi[rows.is_test]) ** 2).mean()
@@ -107,20 +115,22 @@ def test_retraining(spark, folder):
         values, is_old = rows[name][np.isfinite(rows[name])], rows.dateissuedutc < NEW_FROM
         ks = brute_force.ks_distance(values[is_old], values[~is_old])
         expected.append((name, ks, ks > 0.1, weight, mse, 1 - mse / rows.aqi[rows.is_test].var(ddof=0)))
-    assert_rows(jobs.retrain_with_drift_check(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_resumed_job(spark, folder):
+@on_odd_tables(jobs.resume_from_saved_step)
+def test_resumed_job(result, folder):
     readings, counts = detectors(folder), ["nc0_5", "nc1_0", "nc2_5"]
     rows = with_newest_fifth(readings[np.isfinite(readings.pm2_5)], "utc")
     weights, intercept = least_squares(filled(rows[~rows.is_test], counts), rows.pm2_5[~rows.is_test])
-    found = frame_of(jobs.resume_from_saved_step(spark, folder))
+    found = frame_of(result)
     assert_close(found.prediction, filled(rows[rows.is_test], counts) @ weights + intercept)
 
 
-def test_scoring_with_the_newest_saved_model(spark, folder):
+@on_odd_tables(serving.score_with_saved_model)
+def test_scoring_with_the_newest_saved_model(result, folder):
     weights, intercept = alarm_score(folder)
-    found = frame_of(serving.score_with_saved_model(spark, folder))
+    found = frame_of(result)
     assert_close(found.prediction, filled(detectors(folder), CHANNELS) @ weights + intercept)
     assert found.prediction_time.nunique() == 1
 
@@ -132,14 +142,16 @@ def answers(text: str | None) -> list[tuple[int, int, dict]]:
         records, days = body["data"], body.get("days_to_predict")
     except (TypeError, ValueError, KeyError):
         return []
-    if type(records) is not list or {type(record) for record in records} != {dict} or type(days) not in (int, type(None)):
+    holds_records = type(records) is list and {type(record) for record in records} == {dict}
+    if not holds_records or type(days) not in (int, type(None)):
         return []
     if days and days > 0:
         return [(len(records) - 1, day, records[-1]) for day in range(1, days + 1)]
     return [(index, 0, record) for index, record in enumerate(records)]
 
 
-def test_scoring_requests(spark, folder):
+@on_odd_tables(serving.score_prediction_requests)
+def test_scoring_requests(result, folder):
     weights, intercept = alarm_score(folder)
     expected = []
     for request in read_pandas(folder, "prediction_requests").itertuples():
@@ -147,53 +159,58 @@ def test_scoring_requests(spark, folder):
             values = [record[name] if type(record.get(name)) in (int, float) else 0 for name in CHANNEL_FIELDS.values()]
             utc = record["UTC"] + 86400 * day if type(record.get("UTC")) is int else None
             expected.append((request.request_id, index, day, utc, values @ weights + intercept))
-    assert_rows(serving.score_prediction_requests(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_scoring_a_feed(spark, folder):
+@on_odd_tables(streams.stream_model_scoring)
+def test_scoring_a_feed(result, folder):
     readings = air(folder)
     older = readings[np.isfinite(readings.aqi) & (readings.dateissuedutc < NEW_FROM)]
     weights, intercept = least_squares(filled(older, MEASURES), older.aqi)
-    found = frame_of(streams.stream_model_scoring(spark, folder))
+    found = frame_of(result)
     assert_close(found.prediction, filled(readings, MEASURES) @ weights + intercept)
     assert found.prediction_time.notna().all()
 
 
-def test_anomaly_alerts_on_a_feed(spark, folder):
+@on_odd_tables(streams.stream_anomaly_alerts)
+def test_anomaly_alerts_on_a_feed(result, folder):
     readings = detectors(folder)
     complete = readings[np.isfinite(readings[CHANNELS].to_numpy(float)).all(axis=1)]
     values = filled(complete, CHANNELS)
     scores, threshold = brute_force.mahalanobis(values[complete.fire_alarm == 0], values)
-    found = frame_of(streams.stream_anomaly_alerts(spark, folder))
+    found = frame_of(result)
     assert found.serial_number.tolist() == complete.serial_number[scores > threshold + 1e-6].tolist()
     assert_close(found.score, scores[scores > threshold + 1e-6])
 
 
-def test_elliptic_outliers(spark, folder):
+@on_odd_tables(neighbours.elliptic_outliers)
+def test_elliptic_outliers(result, folder):
     rows = with_newest_fifth(air(folder), "dateissuedutc")
     values = filled(rows, MEASURES)
     scores, threshold = brute_force.mahalanobis(values[~rows.is_test], values[rows.is_test])
-    found = frame_of(neighbours.elliptic_outliers(spark, folder))
+    found = frame_of(result)
     assert_close(found.score, scores)
     assert_close(found.threshold, threshold)
     assert found.prediction.tolist() == np.where(scores > threshold, -1, 1).tolist()
 
 
-def test_anomaly_timeline(spark, folder):
+@on_odd_tables(neighbours.anomaly_timeline)
+def test_anomaly_timeline(result, folder):
     readings = air(folder)
     scores, threshold = brute_force.mahalanobis(filled(readings, MEASURES), filled(readings, MEASURES))
     dust, is_strange = readings.pm2_5.where(np.isfinite(readings.pm2_5)), scores > threshold
     kinds = pd.DataFrame({"normal": ~is_strange, "strange": is_strange})
     days = [readings.station_id, readings.dateissuedutc.dt.floor("D")]
-    found = frame_of(neighbours.anomaly_timeline(spark, folder), "station_id", "bucket_start")
+    found = frame_of(result, "station_id", "bucket_start")
     assert_close(found[["n_normal", "n_anomalous"]], kinds.groupby(days).sum())
     assert_close(found[["mean_normal", "mean_anomalous"]], kinds.apply(dust.where).groupby(days).mean())
 
 
-def test_penalized_regression_is_at_its_minimum(spark, folder):
+@on_odd_tables(regressors.penalized_regression)
+def test_penalized_regression_is_at_its_minimum(result, folder):
     rows = indexed_readings(folder)
     features, training = standardized(rows, MEASURES), ~rows.is_test
-    found = frame_of(regressors.penalized_regression(spark, folder)).set_index(["model_name", "term"])
+    found = frame_of(result).set_index(["model_name", "term"])
     for name, l1, l2 in [("ridge", 0, 1 / training.sum()), ("lasso", 1, 0), ("elastic_net", 0.5, 0.5)]:
         weights = found.coefficient[name][MEASURES].to_numpy()
         errors = rows.aqi - features @ weights - found.coefficient[name]["intercept"]
@@ -204,16 +221,19 @@ def test_penalized_regression_is_at_its_minimum(spark, folder):
         assert_close(found.test_rmse[name], np.sqrt((errors[rows.is_test] ** 2).mean()))
 
 
-def test_logistic_probabilities(spark, folder):
+@on_odd_tables(classifiers.logistic_classifier)
+def test_logistic_probabilities(result, folder):
     rows = with_newest_fifth(detectors(folder).query("fire_alarm in (0, 1)"), "utc")
     features = standardized(rows, CHANNELS)
-    *weights, intercept = brute_force.logistic_weights(features[~rows.is_test], rows.fire_alarm[~rows.is_test].to_numpy())
-    found = frame_of(classifiers.logistic_classifier(spark, folder))
+    labels = rows.fire_alarm[~rows.is_test].to_numpy()
+    *weights, intercept = brute_force.logistic_weights(features[~rows.is_test], labels)
+    found = frame_of(result)
     assert np.abs(found.probability - 1 / (1 + np.exp(-features[rows.is_test] @ weights - intercept))).max() < 0.003
     assert (found.prediction == (found.probability > 0.5)).all()
 
 
-def test_naive_bayes(spark, folder):
+@on_odd_tables(classifiers.naive_bayes_classifier)
+def test_naive_bayes(result, folder):
     rows = with_newest_fifth(levelled_readings(folder), "dateissuedutc")
     features = standardized(rows, MEASURES)
     training, labels = features[~rows.is_test], rows.aqi_level[~rows.is_test]
@@ -223,50 +243,55 @@ def test_naive_bayes(spark, folder):
         variance = own.var(axis=0) + 1e-9 * training.var(axis=0).max()
         terms = np.log(2 * np.pi * variance) + (features[rows.is_test] - own.mean(axis=0)) ** 2 / variance
         joints[label] = np.log(len(own) / len(training)) - terms.sum(axis=1) / 2
-    found = frame_of(classifiers.naive_bayes_classifier(spark, folder))
+    found = frame_of(result)
     assert found.predicted_level.tolist() == pd.DataFrame(joints).idxmax(axis=1).tolist()
     assert_close(found.log_joint, pd.DataFrame(joints).max(axis=1))
 
 
-def test_nearest_neighbours(spark, folder):
+@on_odd_tables(neighbours.nearest_neighbours)
+def test_nearest_neighbours(result, folder):
     rows = with_newest_fifth(air(folder), "dateissuedutc")
     features = standardized(rows, MEASURES)
     positions, lengths = brute_force.neighbours(features[rows.is_test], features[~rows.is_test], 5)
-    found = frame_of(neighbours.nearest_neighbours(spark, folder), "reading_id", "neighbour_rank")
+    found = frame_of(result, "reading_id", "neighbour_rank")
     assert_close(found.distance, lengths.ravel())
     assert found.neighbour_id.tolist() == rows.reading_id[~rows.is_test].to_numpy()[positions.ravel()].tolist()
 
 
-def test_approximate_neighbours(spark, folder):
+@on_odd_tables(neighbours.nearest_neighbours_approx)
+def test_approximate_neighbours(result, folder):
     rows = detectors(folder)
     features = standardized(rows, CHANNELS)
     _, lengths = brute_force.neighbours(features, features, 5, exclude_self=True)
-    found = frame_of(neighbours.nearest_neighbours_approx(spark, folder), "serial_number", "neighbour_rank")
+    found = frame_of(result, "serial_number", "neighbour_rank")
     own, other = (features[np.searchsorted(rows.serial_number, found[end])] for end in found.columns[[0, 2]])
     assert_close(found.distance, np.linalg.norm(own - other, axis=1))
     assert (found.serial_number != found.neighbour_serial).all()
     assert (found.distance <= lengths[:, -1].repeat(5) + 1e-9).mean() >= 0.93
 
 
-def test_neighbour_vote(spark, folder):
+@on_odd_tables(classifiers.knn_classifier)
+def test_neighbour_vote(result, folder):
     rows = with_newest_fifth(levelled_readings(folder), "dateissuedutc")
     features = standardized(rows, MEASURES)
     positions, _ = brute_force.neighbours(features[rows.is_test], features[~rows.is_test], 5)
     labels = rows.aqi_level[~rows.is_test].to_numpy()[positions]
-    found = frame_of(classifiers.knn_classifier(spark, folder))
+    found = frame_of(result)
     assert list(zip(found.predicted_level, found.votes)) == [Counter(sorted(near)).most_common(1)[0] for near in labels]
 
 
-def test_neighbour_mean(spark, folder):
+@on_odd_tables(regressors.knn_regressor)
+def test_neighbour_mean(result, folder):
     readings = detectors(folder)
     rows = with_newest_fifth(readings[np.isfinite(readings.pm2_5)], "utc")
     features = standardized(rows, ["temperature_c", "humidity_pct", "nc0_5", "nc1_0"])
     positions, _ = brute_force.neighbours(features[rows.is_test], features[~rows.is_test], 5)
-    found = frame_of(regressors.knn_regressor(spark, folder))
+    found = frame_of(result)
     assert_close(found.prediction, rows.pm2_5[~rows.is_test].to_numpy()[positions].mean(axis=1))
 
 
-def test_local_outlier_factor(spark, folder):
+@on_odd_tables(neighbours.local_outlier_factor)
+def test_local_outlier_factor(result, folder):
     days = brute_force.station_days(folder)
     points, earlier = standardized(days, POLLUTANTS), days.day < pd.Timestamp("2025-03-25", tz="UTC")
     own_positions, own_lengths = brute_force.neighbours(points[earlier], points[earlier], 20, exclude_self=True)
@@ -276,35 +301,39 @@ def test_local_outlier_factor(spark, folder):
         return 1 / (np.maximum(apart, own_lengths[near, -1]).mean(axis=1) + 1e-10)
 
     factors = density(own_positions, own_lengths)[positions].mean(axis=1) / density(positions, lengths)
-    found = frame_of(neighbours.local_outlier_factor(spark, folder), "station_id", "reading_day")
+    found = frame_of(result, "station_id", "reading_day")
     assert_close(found.lof, factors)
     assert found.prediction.tolist() == np.where(factors > 1.5, -1, 1).tolist()
 
 
-def test_dbscan(spark, folder):
+@on_odd_tables(clusters.dbscan_clusters)
+def test_dbscan(result, folder):
     roles, numbers = brute_force.dbscan(standardized(brute_force.station_days(folder), POLLUTANTS), 0.5, 5)
-    found = frame_of(clusters.dbscan_clusters(spark, folder), "station_id", "reading_day")
+    found = frame_of(result, "station_id", "reading_day")
     assert (found.point_role.tolist(), found.cluster.tolist()) == (roles, numbers)
 
 
-def test_mean_shift(spark, folder):
+@on_odd_tables(clusters.mean_shift_clusters)
+def test_mean_shift(result, folder):
     points = standardized(brute_force.station_days(folder), POLLUTANTS)
     modes = brute_force.mean_shift_modes(points)
-    found = frame_of(clusters.mean_shift_clusters(spark, folder), "station_id", "reading_day")
+    found = frame_of(result, "station_id", "reading_day")
     assert found.cluster.tolist() == distances(points, modes).argmin(axis=1).tolist()
     assert_close(np.stack(found.centre), modes[found.cluster])
 
 
-def test_principal_components(spark, folder):
+@on_odd_tables(clusters.pca_projection)
+def test_principal_components(result, folder):
     features = standardized(detectors(folder), CHANNELS)
     _, singular, axes = np.linalg.svd(features, full_matrices=False)
-    found = frame_of(clusters.pca_projection(spark, folder))
+    found = frame_of(result)
     for number, axis in enumerate(axes[:2]):
         assert_close(found[f"pc{number + 1}"], features @ axis * np.sign(axis[np.abs(axis).argmax()]))
         assert_close(found[f"explained_{number + 1}"], singular[number] ** 2 / (singular**2).sum())
 
 
-def test_cluster_quality_scores(spark, folder):
+@on_odd_tables(clusters.cluster_quality_scores)
+def test_cluster_quality_scores(result, folder):
     rows = levelled_readings(folder)
     features = standardized(rows, MEASURES)
     groups = [features[rows.aqi_level == label] for label in set(rows.aqi_level)]
@@ -313,20 +342,22 @@ def test_cluster_quality_scores(spark, folder):
     ratios = (spreads[:, None] + spreads) / (distances(centres, centres) + np.diag(np.full(len(groups), np.inf)))
     n, k, within = len(rows), len(groups), brute_force.within_share(features, rows.aqi_level)
     expected = (n, k, ratios.max(axis=1).mean(), (1 - within) / (k - 1) / (within / (n - k)))
-    assert_rows(clusters.cluster_quality_scores(spark, folder), [expected])
+    assert_rows(result, [expected])
 
 
-def test_station_silhouettes(spark, folder):
+@on_odd_tables(clusters.station_silhouette)
+def test_station_silhouettes(result, folder):
     readings, stations = air(folder), read_pandas(folder, "stations").dropna(subset="site_type")
     points = brute_force.pollution_means(readings, [readings.station_id]).merge(stations, on="station_id")
     expected = brute_force.silhouettes(standardized(points, POLLUTANTS), points.site_type)
-    found = frame_of(clusters.station_silhouette(spark, folder))
+    found = frame_of(result)
     assert_close(found.silhouette, expected)
     assert_close(found.overall, expected.mean())
 
 
-def test_estimated_silhouette(spark, folder):
+@on_odd_tables(clusters.silhouette_estimate)
+def test_estimated_silhouette(result, folder):
     rows = levelled_readings(folder)
-    found = clusters.silhouette_estimate(spark, folder).first()
+    found = frame_of(result).iloc[0]
     assert (found.n_points, found.n_clusters) == (len(rows), rows.aqi_level.nunique())
     assert abs(found.silhouette - brute_force.silhouettes(standardized(rows, MEASURES), rows.aqi_level).mean()) < 0.015

@@ -2,13 +2,13 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 import regex
 
 from sensorloom.queries import classifiers, clusters, forecasting, jobs, neighbours, regressors
 from sensorloom.queries.tables import CHANNELS, MEASURES, POLLUTANTS
 from tests import brute_force
 from tests.brute_force import air, detectors, within_share
+from tests.queries import on_stored_tables
 from tests.support import assert_close, distances, filled, frame_of, read_pandas, standardized
 
 
@@ -19,31 +19,32 @@ def accuracy(found: pd.DataFrame, truth: str, predicted: str) -> float:
 
 def error_against_the_mean(found: pd.DataFrame) -> float:
     held_out = found[found.is_test]
-    return (held_out.prediction - held_out.aqi).abs().mean() / (found.aqi[~found.is_test].mean() - held_out.aqi).abs().mean()
-
-
-@pytest.mark.parametrize(
-    ("query", "least"),
-    [
-        (jobs.fire_alarm_job, 0.92),
-        (classifiers.randomized_trees_classifier, 0.9),
-        (classifiers.boosted_trees_classifier, 0.9),
-        (classifiers.max_margin_classifier, 0.87),
-        (classifiers.kernel_classifier, 0.9),
-    ],
-)
-def test_fire_alarms_are_recognized(spark, stored, query, least):
-    found = frame_of(query(spark, stored))
+    usual = found.aqi[~found.is_test].mean()
+    return (held_out.prediction - held_out.aqi).abs().mean() / (usual - held_out.aqi).abs().mean()
+
+
+LEAST_ALARM_ACCURACY = {
+    jobs.fire_alarm_job: 0.92,
+    classifiers.randomized_trees_classifier: 0.9,
+    classifiers.boosted_trees_classifier: 0.9,
+    classifiers.max_margin_classifier: 0.87,
+    classifiers.kernel_classifier: 0.9,
+}
+
+
+@on_stored_tables(*LEAST_ALARM_ACCURACY)
+def test_fire_alarms_are_recognized(result, stored, query):
+    found = frame_of(result)
     assert found.serial_number.tolist() == detectors(stored).query("fire_alarm in (0, 1)").serial_number.tolist()
-    assert accuracy(found, "fire_alarm", "prediction") >= least
+    assert accuracy(found, "fire_alarm", "prediction") >= LEAST_ALARM_ACCURACY[query]
     for confidence, undecided in [("probability", 0.5), ("margin", 0)]:
         if confidence in found:
             assert (found.prediction == (found[confidence] > undecided)).all()
 
 
-@pytest.mark.parametrize("query", [jobs.air_level_job, classifiers.decision_tree_classifier, classifiers.neural_classifier])
-def test_air_levels_are_recognized(spark, stored, query):
-    found = frame_of(query(spark, stored))
+@on_stored_tables(jobs.air_level_job, classifiers.decision_tree_classifier, classifiers.neural_classifier)
+def test_air_levels_are_recognized(result, stored):
+    found = frame_of(result)
     assert found.reading_id.tolist() == air(stored).dropna(subset="aqi_level").reading_id.tolist()
     assert accuracy(found, "aqi_level", "predicted_level") >= 0.8
     if "leaf" in found:
@@ -52,44 +53,46 @@ def test_air_levels_are_recognized(spark, stored, query):
             assert (leaf.aqi_level == leaf.predicted_level).sum() == leaf.aqi_level.value_counts().max()
 
 
-def test_training_from_a_settings_file(spark, stored):
-    run = jobs.train_from_config(spark, stored).first()
+@on_stored_tables(jobs.train_from_config)
+def test_training_from_a_settings_file(result, stored):
+    run = frame_of(result).iloc[0]
     assert (run.run_status, run.task_type, run.n_estimators, run.max_depth) == ("completed", "classification", 100, 5)
     assert run.n_rows == len(detectors(stored).query("fire_alarm in (0, 1)"))
     assert run.accuracy == run.n_correct / run.n_test >= 0.92
 
 
-def test_models_are_ranked_on_one_split(spark, stored):
+@on_stored_tables(jobs.model_comparison_job)
+def test_models_are_ranked_on_one_split(result, stored):
     rows = brute_force.with_newest_fifth(detectors(stored).query("fire_alarm in (0, 1)"), "utc")
-    found = frame_of(jobs.model_comparison_job(spark, stored)).set_index("model_name")
+    found = frame_of(result).set_index("model_name")
     assert set(zip(found.n_train, found.n_test)) == {((~rows.is_test).sum(), rows.is_test.sum())}
-    assert found.n_correct["majority"] == (rows.fire_alarm[rows.is_test] == rows.fire_alarm[~rows.is_test].mode()[0]).sum()
+    commonest = rows.fire_alarm[~rows.is_test].mode()[0]
+    assert found.n_correct["majority"] == (rows.fire_alarm[rows.is_test] == commonest).sum()
     assert found.accuracy.drop("majority").min() >= 0.85
     assert (found.place == found.n_correct.rank(method="min", ascending=False)).all()
 
 
-def test_pressure_is_unimportant_for_fires(spark, stored):
-    found = frame_of(classifiers.feature_importance(spark, stored), "place").set_index("feature")
+@on_stored_tables(classifiers.feature_importance)
+def test_pressure_is_unimportant_for_fires(result):
+    found = frame_of(result, "place").set_index("feature")
     assert sorted(found.index) == sorted(CHANNELS) and found.importance.is_monotonic_decreasing
     assert_close(found.importance.sum(), 1)
     assert found.importance["pressure_hpa"] < 0.05 and not found.in_top_five["pressure_hpa"]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        regressors.neural_regressor,
-        regressors.lstm_regressor,
-        regressors.convolutional_regressor,
-        regressors.kernel_regressor,
-    ],
+@on_stored_tables(
+    regressors.neural_regressor,
+    regressors.lstm_regressor,
+    regressors.convolutional_regressor,
+    regressors.kernel_regressor,
 )
-def test_networks_and_kernels_learn_the_index(spark, stored, query):
-    assert error_against_the_mean(frame_of(query(spark, stored))) <= 0.4
+def test_networks_and_kernels_learn_the_index(result):
+    assert error_against_the_mean(frame_of(result)) <= 0.4
 
 
-def test_robust_regression_beats_least_squares(spark, stored):
-    found, readings = frame_of(regressors.robust_linear_regressor(spark, stored)), air(stored)
+@on_stored_tables(regressors.robust_linear_regressor)
+def test_robust_regression_beats_least_squares(result, stored):
+    found, readings = frame_of(result), air(stored)
     features, training = filled(readings[np.isfinite(readings.aqi)], MEASURES), ~found.is_test
     weights, intercept = brute_force.least_squares(features[training], found.aqi[training])
     plain_error = (features @ weights + intercept - found.aqi)[training].abs().mean()
@@ -97,21 +100,24 @@ def test_robust_regression_beats_least_squares(spark, stored):
     assert error_against_the_mean(found) <= 0.35
 
 
-def test_trees_learn_the_index(spark, stored):
-    held_out = frame_of(regressors.tree_and_forest_regressors(spark, stored)).query("is_test")
+@on_stored_tables(regressors.tree_and_forest_regressors)
+def test_trees_learn_the_index(result):
+    held_out = frame_of(result).query("is_test")
     for name in ("tree_prediction", "forest_prediction"):
         assert ((held_out[name] - held_out.aqi) ** 2).mean() / held_out.aqi.var(ddof=0) <= 0.15
 
 
-def test_a_preparation_of_ones_own_serves_new_readings(spark, stored):
-    found = frame_of(jobs.custom_preprocessor_job(spark, stored))
+@on_stored_tables(jobs.custom_preprocessor_job)
+def test_a_preparation_of_ones_own_serves_new_readings(result, stored):
+    found = frame_of(result)
     assert len(found) == (~(air(stored).dateissuedutc < "2025-03-16")).sum() and np.isfinite(found.prediction).all()
     assert (found.prediction - found.aqi).abs().mean() / (found.aqi - found.aqi.mean()).abs().mean() <= 0.35
 
 
-def test_forecast_job(spark, stored):
+@on_stored_tables(jobs.forecast_job)
+def test_forecast_job(result, stored):
     rows = brute_force.with_targets(air(stored), "pm2_5", [1, 24])
-    found, scored = frame_of(jobs.forecast_job(spark, stored)).set_index("reading_id"), rows[rows.split != "train"]
+    found, scored = frame_of(result).set_index("reading_id"), rows[rows.split != "train"]
     originals = found[found.forecast_horizon.isna()]
     assert len(found) == 3 * len(scored) and originals.prediction.isna().all()
     assert originals[["split", "pm2_5"]].equals(scored[["split", "pm2_5"]])
@@ -123,9 +129,10 @@ def test_forecast_job(spark, stored):
         assert (future.prediction - truth).abs().mean() / (usual - truth).abs().mean() < 0.7
 
 
-def test_boosted_forecast(spark, stored):
+@on_stored_tables(forecasting.boosted_forecast_4h)
+def test_boosted_forecast(result, stored):
     rows = brute_force.with_targets(air(stored), "pm10", [4])
-    found = frame_of(forecasting.boosted_forecast_4h(spark, stored)).set_index("reading_id")
+    found = frame_of(result).set_index("reading_id")
     assert_close(found.target_4h, rows.target_4[rows.split != "train"])
     truth, usual = rows.target_4[rows.split == "test"], rows.target_4[rows.split == "train"].mean()
     assert (found.prediction - truth).abs().mean() / (usual - truth).abs().mean() < 0.75
@@ -135,25 +142,30 @@ def training_hours(stored: str) -> dict[int, pd.Series]:
     return {station: hours[: len(hours) * 4 // 5] for station, hours in brute_force.hourly_dust(stored).items()}
 
 
-def test_trend_and_season_beat_the_mean(spark, stored):
-    found = frame_of(forecasting.trend_season_forecast(spark, stored), "station_id", "hour_start")
+@on_stored_tables(forecasting.trend_season_forecast)
+def test_trend_and_season_beat_the_mean(result, stored):
+    found = frame_of(result, "station_id", "hour_start")
     means = found.station_id.map({station: hours.mean() for station, hours in training_hours(stored).items()})
-    assert_close(found.actual, pd.concat(hours[len(hours) * 4 // 5 :] for hours in brute_force.hourly_dust(stored).values()))
+    series = brute_force.hourly_dust(stored).values()
+    assert_close(found.actual, pd.concat(hours[len(hours) * 4 // 5 :] for hours in series))
     assert_close(found.prediction, found.trend + found.season)
     assert (found.prediction - found.actual).abs().mean() / (means - found.actual).abs().mean() < 0.9
 
 
-def test_the_next_day_follows_each_stations_last_hour_and_its_usual_day(spark, stored):
-    found = frame_of(forecasting.next_day_forecast(spark, stored), "station_id", "period_ahead")
+@on_stored_tables(forecasting.next_day_forecast)
+def test_the_next_day_follows_each_stations_last_hour_and_its_usual_day(result, stored):
+    found = frame_of(result, "station_id", "period_ahead")
     series = brute_force.hourly_dust(stored)
-    coming = [(station, hours.index[-1] + pd.Timedelta(hours=n)) for station, hours in series.items() for n in range(1, 25)]
+    ahead = pd.to_timedelta(range(1, 25), "h")
+    coming = [(station, hour) for station, hours in series.items() for hour in hours.index[-1] + ahead]
     assert list(zip(found.station_id, found.hour_start)) == coming
     usual = [series[station][series[station].index.hour == hour.hour].median() for station, hour in coming]
     assert np.isfinite(found.prediction).all() and found.prediction.corr(pd.Series(usual)) > 0.9
 
 
-def test_arima_changes_shrink_by_the_ar_coefficient(spark, stored):
-    found = frame_of(forecasting.arima_forecast(spark, stored), "station_id", "step_ahead")
+@on_stored_tables(forecasting.arima_forecast)
+def test_arima_changes_shrink_by_the_ar_coefficient(result, stored):
+    found = frame_of(result, "station_id", "step_ahead")
     last = found.station_id.map({station: hours.iloc[-1] for station, hours in training_hours(stored).items()})
     change = found.prediction - found.prediction.shift().where(found.step_ahead > 1, last)
     assert_close(change[found.step_ahead > 1], (found.ar * change.shift())[found.step_ahead > 1])
@@ -161,53 +173,60 @@ def test_arima_changes_shrink_by_the_ar_coefficient(spark, stored):
     assert (found.prediction - found.actual).abs().mean() / (last - found.actual).abs().mean() < 1.5
 
 
-def test_seasonal_arima_beats_the_last_value(spark, stored):
+@on_stored_tables(forecasting.seasonal_arima_forecast)
+def test_seasonal_arima_beats_the_last_value(result, stored):
     series = {station: hours.asfreq("h").ffill() for station, hours in brute_force.hourly_dust(stored).items()}
-    found = frame_of(forecasting.seasonal_arima_forecast(spark, stored), "station_id", "step_ahead")
+    found = frame_of(result, "station_id", "step_ahead")
     last = found.station_id.map({station: hours.iloc[-25] for station, hours in series.items()})
     assert_close(found.actual, pd.concat(hours[-24:] for hours in series.values()))
     assert (found.prediction - found.actual).abs().mean() / (last - found.actual).abs().mean() < 1
 
 
-def test_kmeans_job(spark, stored):
-    found, points = frame_of(jobs.pollution_cluster_job(spark, stored)), standardized(air(stored), MEASURES)
+@on_stored_tables(jobs.pollution_cluster_job)
+def test_kmeans_job(result, stored):
+    found, points = frame_of(result), standardized(air(stored), MEASURES)
     means = np.array([points[found.cluster == number].mean(axis=0) for number in range(3)])
     assert (distances(points, means).argmin(axis=1) == found.cluster).mean() >= 0.95
     assert (found.distance**2).sum() / (points**2).sum() <= 0.75
 
 
-def test_isolation_forest_job(spark, stored):
-    found, points = frame_of(jobs.sensor_anomaly_job(spark, stored)), standardized(air(stored), MEASURES)
+@on_stored_tables(jobs.sensor_anomaly_job)
+def test_isolation_forest_job(result, stored):
+    found, points = frame_of(result), standardized(air(stored), MEASURES)
     strange, lengths = found.prediction == -1, (points**2).sum(axis=1)
     assert 0.04 <= strange[~found.is_test].mean() <= 0.06
     assert 0 < found.score[~strange].max() < found.score[strange].min() <= 1
     assert lengths[strange].mean() / lengths[~strange].mean() >= 3
 
 
-def test_the_one_class_boundary_flags_few_and_far_off_readings(spark, stored):
+@on_stored_tables(neighbours.one_class_outliers)
+def test_the_one_class_boundary_flags_few_and_far_off_readings(result, stored):
     rows = brute_force.with_newest_fifth(air(stored), "dateissuedutc")
     lengths = (standardized(rows, MEASURES)[rows.is_test] ** 2).sum(axis=1)
-    found = frame_of(neighbours.one_class_outliers(spark, stored))
+    found = frame_of(result)
     strange = found.prediction == -1
     assert (strange == (found.score > found.threshold)).all() and 0.01 < strange.mean() < 0.2
     assert lengths[strange].mean() / lengths[~strange].mean() >= 3
 
 
-def test_the_cluster_plot_shows_separate_clusters(spark, stored):
-    found = frame_of(clusters.cluster_plot_points(spark, stored))
+@on_stored_tables(clusters.cluster_plot_points)
+def test_the_cluster_plot_shows_separate_clusters(result, stored):
+    found = frame_of(result)
     assert len(found) == len(brute_force.station_days(stored)) and set(found.cluster) == {0, 1, 2}
     assert within_share(found[["pc1", "pc2"]].to_numpy(), found.cluster) < 0.5
 
 
-def test_hierarchy_is_nested_and_tight(spark, stored):
-    found = frame_of(clusters.hierarchical_clusters(spark, stored))
+@on_stored_tables(clusters.hierarchical_clusters)
+def test_hierarchy_is_nested_and_tight(result, stored):
+    found = frame_of(result)
     assert [sorted(set(found[f"cluster_{size}"])) for size in (2, 3, 4)] == [[0, 1], [0, 1, 2], [0, 1, 2, 3]]
     assert len(found.groupby(["cluster_2", "cluster_3"])) == 3 and len(found.groupby(["cluster_3", "cluster_4"])) == 4
     assert within_share(standardized(air(stored), MEASURES), found.cluster_4) <= 0.7
 
 
-def test_subclusters_are_small_and_grouped_whole(spark, stored):
-    found, points = frame_of(clusters.summary_clusters(spark, stored)), standardized(air(stored), MEASURES)
+@on_stored_tables(clusters.summary_clusters)
+def test_subclusters_are_small_and_grouped_whole(result, stored):
+    found, points = frame_of(result), standardized(air(stored), MEASURES)
     groups = found.groupby("subcluster")
     assert pd.DataFrame(points).groupby(found.subcluster).var(ddof=0).sum(axis=1).max() <= 0.25
     assert (groups.cluster.transform("size") == found.subcluster_size).all() and groups.cluster.nunique().max() == 1
@@ -216,8 +235,9 @@ def test_subclusters_are_small_and_grouped_whole(spark, stored):
     assert within_share(points, found.cluster) <= 0.8
 
 
-def test_mixture_beats_a_single_gaussian(spark, stored):
-    found = frame_of(clusters.gaussian_mixture_clusters(spark, stored))
+@on_stored_tables(clusters.gaussian_mixture_clusters)
+def test_mixture_beats_a_single_gaussian(result, stored):
+    found = frame_of(result)
     covariance = np.cov(standardized(brute_force.station_days(stored), POLLUTANTS).T, bias=True)
     memberships = np.stack(found.memberships)
     assert_close(memberships.sum(axis=1), 1)
@@ -225,10 +245,11 @@ def test_mixture_beats_a_single_gaussian(spark, stored):
     assert found.log_density.mean() + np.linalg.slogdet(2 * np.pi * np.e * covariance)[1] / 2 >= 0.5
 
 
-def test_topics_reveal_languages(spark, stored):
+@on_stored_tables(clusters.topic_model)
+def test_topics_reveal_languages(result, stored):
     documents = read_pandas(stored, "documents").dropna(subset="text").set_index("doc_id").sort_index()
     words = documents.text.map(lambda text: len(regex.findall(r"\p{L}+", text)))
-    found = frame_of(clusters.topic_model(spark, stored)).set_index("doc_id").join(documents.lang)
+    found = frame_of(result).set_index("doc_id").join(documents.lang)
     assert found.n_words.equals(words[words > 0])
     assert_close(np.stack(found.topic_weights).sum(axis=1), 1)
     assert pd.crosstab(found.top_topic, found.lang).max(axis=1).sum() / found.lang.value_counts().max() > 1

@@ -121,9 +121,10 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def frame_of(result: DataFrame, *order: str) -> pd.DataFrame:
+def frame_of(result: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
     """The result in pandas, sorted by the named columns or else by its first."""
-    return result.toArrow().to_pandas().sort_values(list(order or result.columns[:1]), ignore_index=True)
+    frame = (result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
+    return frame.sort_values(list(order or frame.columns[:1]), ignore_index=True)
 
 
 def assert_close(found, expected, tolerance: float = 1e-7) -> None:

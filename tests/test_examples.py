@@ -70,7 +70,8 @@ def test_streams_take_up_the_files_that_have_landed_since(spark, run_example, st
         shutil.copyfile(f"{stored}/air_readings.parquet", landing / f"{delivery}.parquet")
         run_example("live_alerts")
         run_example("live_averages")
-        alerts, averages = (StreamOutput(spark, f"{tmp_path}/streams/{job}").read(job) for job in ("alerts", "averages"))
+        alerts = StreamOutput(spark, f"{tmp_path}/streams/alerts").read("alerts")
+        averages = StreamOutput(spark, f"{tmp_path}/streams/averages").read("averages")
         counts.append((alerts.count(), averages.groupBy().sum("n_readings").first()[0], averages.count()))
     n_alerts, n_readings, n_hours = counts[0]
     assert n_alerts > 0 and counts[1] == (2 * n_alerts, 2 * n_readings, n_hours)

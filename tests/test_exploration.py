@@ -33,13 +33,16 @@ def test_every_reading_weighs_the_same_and_dropouts_not_at_all(readings):
 
 def test_date_ranges_and_columns_reach_the_scan(spark, stored):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = plan_of(explore.explore(air_readings(spark, stored), "dateissuedutc", ["co2"], start="2025-03-01", grain="day"))
-    assert "GreaterThanOrEqual(dateissuedutc" in plan and "ReadSchema: struct<dateissuedutc:timestamp,co2:double>" in plan
+    days = explore.explore(air_readings(spark, stored), "dateissuedutc", ["co2"], start="2025-03-01", grain="day")
+    plan = plan_of(days)
+    assert "GreaterThanOrEqual(dateissuedutc" in plan
+    assert "ReadSchema: struct<dateissuedutc:timestamp,co2:double>" in plan
     assert plan.count("Exchange") == 1
 
 
 def test_category_totals(readings):
-    assert_rows(explore.category_totals(readings, "district", "PM2.5"), [("North", 6, 21.0), ("north", 1, 2.0), ("null", 1, 4.0)])
+    totals = explore.category_totals(readings, "district", "PM2.5")
+    assert_rows(totals, [("North", 6, 21.0), ("north", 1, 2.0), ("null", 1, 4.0)])
     assert {total for _, _, total in rows_of(explore.category_totals(readings, "district"))} == {None}
 
 
@@ -61,12 +64,14 @@ def test_no_charts_and_no_rules_give_no_rows(readings):
 def test_a_refresh_replaces_only_its_own_charts_snapshots(spark, readings, tmp_path):
     def refresh(*saved: Chart):
         snapshots = VersionedTable(spark, str(tmp_path))
-        return refresh_dashboards(readings, saved, "time", ["PM2.5"], ["district"], snapshots).select("chart_id", "mean_value")
+        refreshed = refresh_dashboards(readings, saved, "time", ["PM2.5"], ["district"], snapshots)
+        return refreshed.select("chart_id", "mean_value")
 
     def chart(chart_id: int, text: str, grain: str = "month") -> Chart:
         return Chart(chart_id, 1, "line", "time", ["PM2.5"], [("district", text)], grain=grain)
 
-    assert_rows(refresh(chart(1, ""), chart(2, ""), chart(3, ""), chart(4, "", "fortnight")), [(1, 4.4), (2, 4.4), (3, 4.4)])
+    three_usable = refresh(chart(1, ""), chart(2, ""), chart(3, ""), chart(4, "", "fortnight"))
+    assert_rows(three_usable, [(1, 4.4), (2, 4.4), (3, 4.4)])
     assert_rows(refresh(chart(1, "null"), chart(2, "nowhere")), [(1, 4.0), (3, 4.4)])
 
 
@@ -81,7 +86,8 @@ def test_correlation_matrix_skips_gaps_pair_by_pair():
 
 
 def test_chart_correlations_count_gaps_as_zero():
-    rows = table("kind string, x double, y double", [("", 1.0, None), (None, 2.0, 4.0), ("b", 0.1, 1.0), ("b", 0.1, 2.0)])
+    values = [("", 1.0, None), (None, 2.0, 4.0), ("b", 0.1, 1.0), ("b", 0.1, 2.0)]
+    rows = table("kind string, x double, y double", values)
     assert_rows(correlation.correlate_by(rows, "x", ["y"], "kind"), [("Unknown", 2, 1.0), ("b", 2, 0.0)])
 
 
@@ -94,25 +100,30 @@ def test_early_and_deep_pages(spark, number):
 
 @pytest.mark.parametrize(("size", "kept"), [(20, list(range(20))), (21, [0, 1, 2, 3, 4, 16, 17, 18, 19, 20])])
 def test_short_tables_are_their_own_snippet(spark, size, kept):
-    assert rows_of(display.head_and_tail(spark.range(size), [], ["id"]), "id", "line_number") == [(i, i + 1) for i in kept]
+    snippet = display.head_and_tail(spark.range(size), [], ["id"])
+    assert rows_of(snippet, "id", "line_number") == [(i, i + 1) for i in kept]
 
 
 def test_classes_that_occur_on_one_side_only_score_zero():
     rows = table("truth string, guess string", [("a", "a"), ("a", "c"), ("b", "a"), (None, "a")])
-    report = metrics.classification_report(rows, "truth", "guess").select("class_label", "class_f1", "accuracy", "weighted_f1")
+    shown = ["class_label", "class_f1", "accuracy", "weighted_f1"]
+    report = metrics.classification_report(rows, "truth", "guess").select(shown)
     assert_rows(report, [("a", 0.5, 1 / 3, 1 / 3), ("b", 0.0, 1 / 3, 1 / 3), ("c", 0.0, 1 / 3, 1 / 3)])
 
 
 def test_r2_is_undefined_for_a_constant_truth():
-    rows = table("g int, y double, p double", [(1, 1.0, 4.0), (1, 3.0, 2.0), (1, NAN, 1.0), (2, 0.1, 0.1), (2, 0.1, 0.1)])
-    assert_rows(metrics.regression_errors(rows, "y", "p", ["g"]), [(1, 2, 5.0, 5**0.5, 2.0, -4.0), (2, 2, 0.0, 0.0, 0.0, None)])
+    values = [(1, 1.0, 4.0), (1, 3.0, 2.0), (1, NAN, 1.0), (2, 0.1, 0.1), (2, 0.1, 0.1)]
+    errors = metrics.regression_errors(table("g int, y double, p double", values), "y", "p", ["g"])
+    assert_rows(errors, [(1, 2, 5.0, 5**0.5, 2.0, -4.0), (2, 2, 0.0, 0.0, 0.0, None)])
 
 
 def test_drift_is_zero_for_equal_data_and_large_for_shifted_data():
     old = [(at(), float(i), float(i), 1.0) for i in range(100)]
-    rows = table("time timestamp, same double, moved double, gone double", old + [(at(200), v, v + 50, None) for _, v, _, _ in old])
+    new = [(at(200), value, value + 50, None) for _, value, _, _ in old]
+    rows = table("time timestamp, same double, moved double, gone double", old + new)
     names = ["same", "moved", "gone"]
-    assert_rows(drift.ks_distances(rows, "time", names, at(1)), [("same", 0.0, False), ("moved", 0.5, True), ("gone", None, False)])
+    distances = drift.ks_distances(rows, "time", names, at(1))
+    assert_rows(distances, [("same", 0.0, False), ("moved", 0.5, True), ("gone", None, False)])
     weekly = drift.weekly_stability(rows, "time", names, at(1))
     assert_rows(weekly.selectExpr("measure", "psi = 0", "drifted"), [("same", True, False), ("moved", False, True)])
     assert drift.weekly_stability(rows, "time", names, at(-1)).count() == 0

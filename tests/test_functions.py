@@ -56,7 +56,8 @@ def test_times_are_printed_in_utc_even_where_the_local_clock_jumps():
 
 def test_any_kind_of_time_column_can_be_read_and_advanced():
     schema = "seconds long, millis double, text string, day date, wall timestamp_ntz"
-    rows = table(schema, [(1735689600, 1735689600e3, "2025-01-01 05:30:00+05:30", at().date(), dt.datetime(2025, 1, 1))])
+    new_year = (1735689600, 1735689600e3, "2025-01-01 05:30:00+05:30", at().date(), dt.datetime(2025, 1, 1))
+    rows = table(schema, [new_year])
     assert_rows(rows.select([times.as_time(rows, name).alias(name) for name in rows.columns]), [[at()] * 5])
     later = rows.select([times.advanced(rows, name, 2).alias(name) for name in rows.columns])
     assert_rows(later, [(1735696800, 1735696800e3, at(2), at(2), at(2))])

@@ -37,7 +37,8 @@ def test_nearest_is_exact(width, k, tile_points):
 def test_a_point_is_not_its_own_neighbour_but_its_copies_are():
     vectors = awkward(4500, 2, 3)
     found = frame_of(nearest(points_of(vectors), points_of(vectors), 2, exclude_self=True), "id", "rank")
-    assert found.neighbour_id.tolist() == brute_force.neighbours(vectors, vectors, 2, exclude_self=True)[0].ravel().tolist()
+    positions, _ = brute_force.neighbours(vectors, vectors, 2, exclude_self=True)
+    assert found.neighbour_id.tolist() == positions.ravel().tolist()
 
 
 def test_slack_bounds_the_error():
@@ -50,20 +51,24 @@ def test_slack_bounds_the_error():
 def test_few_or_no_points():
     two, none = points_of([[0.0], [3.0]]), points_of([])
     assert rows_of(nearest(two, two, 5, radius=2), "id", "neighbour_id") == [(0, 0), (1, 1)]
-    assert [nearest(queries, stored, 5).count() for queries, stored in [(two, two), (two, none), (none, two)]] == [4, 0, 0]
+    counts = [nearest(queries, stored, 5).count() for queries, stored in [(two, two), (two, none), (none, two)]]
+    assert counts == [4, 0, 0]
 
 
 def test_within_lists_all_close_pairs():
     vectors = np.random.default_rng(5).integers(0, 400, (3000, 2)) / 4
     expected = [tuple(pair) for pair in np.argwhere(distances(vectors, vectors) <= 1.25).tolist()]
-    assert rows_of(within(points_of(vectors), points_of(vectors), 1.25, tile_points=700), "id", "neighbour_id") == expected
+    pairs = within(points_of(vectors), points_of(vectors), 1.25, tile_points=700)
+    assert rows_of(pairs, "id", "neighbour_id") == expected
 
 
-@pytest.mark.parametrize("one_task_edges", [10**6, 150])
-def test_components_follow_long_chains_and_stars(one_task_edges):
+@pytest.mark.parametrize("is_divided", [False, True])
+def test_components_follow_long_chains_and_stars(request, is_divided):
+    if is_divided:
+        request.getfixturevalue("many_partitions")
     chain = np.random.default_rng(6).permutation(300).tolist()
     edges = [*zip(chain, chain[1:]), *[(500, leaf) for leaf in range(400, 500)], (-1, -2), (-2, -1), (700, 700)]
-    found = frame_of(connected_components(table("a long, b long", edges), one_task_edges))
+    found = frame_of(connected_components(table("a long, b long", edges)))
     assert sorted(found.groupby("component").node.agg(list)) == [[-2, -1], list(range(300)), list(range(400, 501))]
 
 
@@ -110,4 +115,5 @@ def test_degenerate_labellings():
     alike, twins = points_of([[1.0], [2.0]]), points_of([[0.1], [0.1], [0.1], [0.1]], "aabb")
     assert separation(alike, 1) == Separation(2, 1) and estimate_silhouette(alike) is None
     assert rows_of(silhouettes(alike), "silhouette") == [(None,)] * 2
-    assert separation(twins, 1) == Separation(4, 2, 0.0, 1.0) and rows_of(silhouettes(twins), "silhouette") == [(0,)] * 4
+    assert separation(twins, 1) == Separation(4, 2, 0.0, 1.0)
+    assert rows_of(silhouettes(twins), "silhouette") == [(0,)] * 4

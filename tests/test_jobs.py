@@ -46,7 +46,8 @@ def metrics_of(job) -> dict[str, float]:
 def test_a_job_records_its_run_and_saves_original_values(spark, source, tmp_path):
     job = run_job(spark, settings_for(source, tmp_path, {"target": "level"}, {"params": {"n_estimators": 3}}))
     found, metrics = frame_of(saved(spark, tmp_path), "id"), metrics_of(job)
-    assert found.columns[0] == "prediction" and (found.prediction == found.level).all() and (found.x == found.id % 10).all()
+    assert found.columns[0] == "prediction"
+    assert (found.prediction == found.level).all() and (found.x == found.id % 10).all()
     assert set(zip(found.run_id, found.model_type)) == {(job.run.run_id, "random_forest")}
     assert (metrics["n_test"], metrics["test_accuracy"], metrics["test_f1_weighted"]) == (len(found), 1, 1)
     assert rows_of(job.history.runs(), "run_status", "task_type") == [("completed", "classification")]
@@ -74,7 +75,8 @@ def test_forecasts_become_future_rows_or_columns(spark, source, tmp_path, caplog
     job = run_job(spark, settings_for(source, tmp_path, prepare, {"model": "decision_tree"}, future_rows=future_rows))
     newest = saved(spark, tmp_path).where("id = 99")
     if future_rows:
-        assert_rows(newest.select("time", "y", "prediction"), [(at(99), 19.0, None), (at(100), None, 1.0), (at(102), None, 5.0)])
+        timeline = [(at(99), 19.0, None), (at(100), None, 1.0), (at(102), None, 5.0)]
+        assert_rows(newest.select("time", "y", "prediction"), timeline)
     else:
         assert_rows(newest.select("split", "prediction_3h", "timestamp_3h"), [("latest", 5.0, at(102))])
     assert "6.0 hours old" in caplog.text and metrics_of(job)["test_r2_score_3h"] == pytest.approx(1)
@@ -123,13 +125,15 @@ def test_scoring_takes_the_newest_run_that_has_a_model(spark, source, tmp_path):
     history = RunHistory(spark, f"{tmp_path}/history")
     with pytest.raises(ValueError, match="does not exist"):
         Scorer.load(history, "trial")
-    older = run_job(spark, settings_for(source, tmp_path / "older", {"target": "x"}, {"model": "linear"}) | {"history": history.path})
+    older = run_job(spark, settings_for(source, tmp_path, {"target": "x"}, {"model": "linear"}))
     run_job(spark, settings_for(source, tmp_path, {"target": "y"}, {"model": "linear"}))
     history.record(Run("trial"), "failed")
     new = table("other string, x int", [("a", 20)])
     assert_rows(Scorer.load(history, "trial").score(new).select("other", "x", "prediction"), [("a", 20, 41.0)])
-    assert_rows(Scorer.load(history, run_id=f"runs:/{older.run.run_id}/model").score(new).select("prediction"), [(20.0,)])
-    assert rows_of(history.compare("trial", ["test_mse"]), "recency", "model_name") == [(1, ""), (2, "linear"), (3, "linear")]
+    chosen = Scorer.load(history, run_id=f"runs:/{older.run.run_id}/model")
+    assert_rows(chosen.score(new).select("prediction"), [(20.0,)])
+    compared = history.compare("trial", ["test_mse"])
+    assert rows_of(compared, "recency", "model_name") == [(1, ""), (2, "linear"), (3, "linear")]
 
 
 def test_a_job_can_score_with_an_earlier_runs_model(spark, source, tmp_path):
@@ -144,7 +148,8 @@ def test_a_job_can_score_with_an_earlier_runs_model(spark, source, tmp_path):
 
 def test_a_forecast_goes_on_from_the_last_row_not_from_the_end_of_training(spark, source, tmp_path):
     season = {"task": "time_series", "model": "arima", "params": {"order": (0, 0, 0), "seasonal_order": (0, 1, 0, 10)}}
-    settings = settings_for(source, tmp_path, {"target": "y", "features": [], "split": "ordered", "test_share": 0.13}, season)
+    prepare = {"target": "y", "features": [], "split": "ordered", "test_share": 0.13}
+    settings = settings_for(source, tmp_path, prepare, season)
     settings["steps"][3] = {"type": "forecast", "periods": 3}
     run_job(spark, settings)
     assert_rows(saved(spark, tmp_path).select("time", "prediction"), [(at(100), 1.0), (at(101), 3.0), (at(102), 5.0)])
@@ -160,7 +165,8 @@ def test_alert_runs_take_each_reading_once(spark, tmp_path):
     alerts, rules = VersionedTable(spark, str(tmp_path)), RuleClassifier({"x": {">": 1}})
     readings = table("arrived timestamp, x double", [(at(0), 1.0), (at(1), 2.0), (at(2), NAN), (at(3), 5.0)])
     so_far = readings.where("x != 5")
-    assert [append_new_alerts(so_far, "arrived", rules, alerts, until) for until in (at(1), at(1), at(0))] == [1, None, None]
+    numbers = [append_new_alerts(so_far, "arrived", rules, alerts, until) for until in (at(1), at(1), at(0))]
+    assert numbers == [1, None, None]
     assert [append_new_alerts(rows, "arrived", rules, alerts) for rows in (so_far, so_far, readings)] == [2, None, 3]
     assert_rows(alerts.read().drop("x"), [(at(0), 0, 1), (at(1), 1, 2), (at(2), 0, 2), (at(3), 1, 3)])
 
@@ -189,7 +195,8 @@ def test_the_command_line(spark, source, tmp_path, caplog, capsys):
     assert saved(spark, tmp_path, "scored").where("abs(prediction - y) < 1e-9").count() == 100
 
     # The request bodies are made up for the test.
-    VersionedStore(spark, tables["path"]).append(table("id int, body string", [(1, '{"data": [{"X": 4}]}'), (2, "{")]), "asked")
+    bodies = table("id int, body string", [(1, '{"data": [{"X": 4}]}'), (2, "{")])
+    VersionedStore(spark, tables["path"]).append(bodies, "asked")
     output = {"store": tables, "table": "answers", "rejected_table": "rejected"}
     assert command("score-requests", source={"store": tables, "table": "asked"}, output=output) == 0
     assert_rows(saved(spark, tmp_path, "answers").select("id", "x", "prediction"), [(1, 4.0, 9.0)])

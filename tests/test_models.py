@@ -71,7 +71,8 @@ def test_reductions_give_short_vectors(blobs, tmp_path):
     assert_close([*projected.mean(axis=0), np.corrcoef(projected.T)[0, 1], projected.var(axis=0).sum()], [0, 0, 0, 2])
     counts = table("id long, a int, b int, c int", [(i, 9 * (i % 2), 9 * (i % 2), 9 - 9 * (i % 2)) for i in range(60)])
     settings = {"features": ["a", "b", "c"], "scale_on": None}
-    topics = np.stack(fit_and_reload(counts, tmp_path / "lda", None, None, "lda", {"n_components": 2}, **settings).prediction)
+    found = fit_and_reload(counts, tmp_path / "lda", None, None, "lda", {"n_components": 2}, **settings)
+    topics = np.stack(found.prediction)
     assert topics[0].argmax() != topics[1].argmax() and topics.max(axis=1).min() > 0.8
     with pytest.raises(ValueError, match="need counts"):
         train(Preparation().fit(counts), "lda")
@@ -144,7 +145,7 @@ def test_network_gradients_match_finite_differences(layers):
 
 
 def forecast(tmp_path, values_by_station: dict, name: str, params: dict):
-    rows = [(station, at(hour), float(y)) for station, values in values_by_station.items() for hour, y in enumerate(values)]
+    rows = [(key, at(hour), float(y)) for key, values in values_by_station.items() for hour, y in enumerate(values)]
     recipe = Preparation("y", features=[], split="ordered", series_by=["station"], scale_target_on=None)
     prepared = recipe.fit(table("station int, ds timestamp, y double", rows))
     persistence.save(prepared.rows.sparkSession, train(prepared, name, params, "time_series"), str(tmp_path))

@@ -20,12 +20,15 @@ def skewed(spark):
 
 
 def largest_partition(rows, computed: str) -> int:
-    return max(size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.hash(computed) != 0)).collect())
+    """The most rows that one task gives. Using the ``computed`` column keeps Spark from skipping its work."""
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(computed))
+    return max(size for _, size, _ in sizes.collect())
 
 
 def test_index_follows_the_order(skewed):
     order = [F.desc_nulls_last("key"), "value", "id"]
-    assert_rows(ordering.with_index(skewed, order), skewed.withColumn(INDEX, F.row_number().over(Window.orderBy(*order)) - 1))
+    expected = skewed.withColumn(INDEX, F.row_number().over(Window.orderBy(*order)) - 1)
+    assert_rows(ordering.with_index(skewed, order), expected)
     assert ordering.with_index(skewed.limit(0), order).count() == 0
 
 

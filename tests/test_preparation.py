@@ -23,7 +23,8 @@ def test_a_saved_scaler_matches_features_by_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("data_type", "ascending"), [("string", ["", "Fair", "Fair ", "good", "é"]), ("int", [-1, 2, 10]), ("boolean", [False, True])]
+    ("data_type", "ascending"),
+    [("string", ["", "Fair", "Fair ", "good", "é"]), ("int", [-1, 2, 10]), ("boolean", [False, True])],
 )
 def test_labels_are_numbered_in_order_and_decoded_to_their_own_type(data_type, ascending):
     rows = table(f"`the label` {data_type}", [(label,) for label in ascending[::-1]])
@@ -40,7 +41,8 @@ def test_the_random_split_ignores_row_order_and_labels(spark):
     for key in ("key", None):
         chosen = held_out(rows, key=key)
         assert 340 < len(chosen) < 460
-        assert chosen == held_out(rows.withColumn("y", F.lit(1)).repartition(5), key=key) != held_out(rows, key=key, seed=1)
+        assert chosen == held_out(rows.withColumn("y", F.lit(1)).repartition(5), key=key)
+        assert chosen != held_out(rows, key=key, seed=1)
 
 
 @pytest.mark.parametrize(("size", "held_out"), [(1, 1), (15, 3), (16, 4)])
@@ -52,7 +54,8 @@ def test_the_ordered_split_holds_out_the_last_fifth_rounded_up(size, held_out, s
 
 
 def test_the_target_decides_the_task_and_is_no_feature(caplog):
-    rows = table("id int, x double, y double, level string, note string", [(1, 1.0, 2.0, "a", None), (2, 3.0, INF, "b", "")])
+    values = [(1, 1.0, 2.0, "a", None), (2, 3.0, INF, "b", "")]
+    rows = table("id int, x double, y double, level string, note string", values)
     numeric, text = (preparation("default", target=name, key="id").fit(rows) for name in ("y", "level"))
     assert isinstance(numeric.fitted.targets[0], NumberTarget) and numeric.fitted.encoder.names == ["x"]
     assert isinstance(text.fitted.targets[0], ClassTarget) and text.fitted.encoder.names == ["x", "y"]

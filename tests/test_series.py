@@ -59,10 +59,12 @@ def test_shifts_are_at_least_one_and_hourly_without_a_positive_step():
 
 
 def test_future_rows_keep_the_unit_of_an_epoch_time():
-    rows = table("time long, y double, p array<double>", [(1_700_000_000_000, 1.0, [2.0, 3.0]), (1_700_000_000, 4.0, [NAN])])
+    outputs = [(1_700_000_000_000, 1.0, [2.0, 3.0]), (1_700_000_000, 4.0, [NAN])]
+    rows = table("time long, y double, p array<double>", outputs)
     expanded = forecasts.expand_horizons(rows, "time", "y", F.lit("1h,1d"), "p").select("time", "y", "prediction")
     millis = [(1_700_000_000_000, 1.0, None), (1_700_003_600_000, None, 2.0), (1_700_086_400_000, None, 3.0)]
-    assert_rows(expanded, [*millis, (1_700_000_000, 4.0, None), (1_700_003_600, None, None), (1_700_086_400, None, None)])
+    seconds = [(1_700_000_000, 4.0, None), (1_700_003_600, None, None), (1_700_086_400, None, None)]
+    assert_rows(expanded, millis + seconds)
 
 
 def test_future_days_of_one_series():
@@ -83,6 +85,7 @@ def test_timeline_keeps_all_forecasts_and_unmatched_repeats(many_partitions):
 def test_data_is_stale_after_two_hours(caplog):
     rows = table("sender string, time timestamp", [("a", at(0)), ("a", None), ("b", at(1)), ("c", None), ("d", at(4))])
     found = freshness(rows, F.col("time"), at(3), ["sender"]).drop("latest_time")
-    assert_rows(found, [("a", 2, 1, 3.0, True), ("b", 1, 1, 2.0, False), ("c", 1, 0, None, None), ("d", 1, 1, -1.0, False)])
+    timed = [("a", 2, 1, 3.0, True), ("b", 1, 1, 2.0, False), ("d", 1, 1, -1.0, False)]
+    assert_rows(found, [*timed, ("c", 1, 0, None, None)])
     assert warn_if_stale(rows, "time", at(6)) == 2 and not caplog.text
     assert warn_if_stale(rows, "time", at(7)) == 3 and "3.0 hours old" in caplog.text

@@ -59,7 +59,8 @@ def test_incomplete_sources_are_rejected(spark, source, message):
 
 def test_sql_leaves_the_sessions_views_as_they_were(spark):
     spark.range(3).createOrReplaceTempView("mine")
-    result = run_sql(spark, "SELECT count(*) FROM mine JOIN other USING (id)", {"mine": spark.range(9), "other": spark.range(5)})
+    tables = {"mine": spark.range(9), "other": spark.range(5)}
+    result = run_sql(spark, "SELECT count(*) FROM mine JOIN other USING (id)", tables)
     assert (result.first()[0], spark.table("mine").count(), spark.catalog.tableExists("other")) == (5, 3, False)
     spark.catalog.dropTempView("mine")
 
@@ -88,7 +89,8 @@ def test_connections_follow_the_settings(spark):
     assert mysql.url.startswith("jdbc:mysql://db.example:3306/air") and mysql.properties["password"] == "p"
     crate = open_store(spark, {"type": "cratedb"})
     assert (crate.url, crate.properties["user"]) == ("jdbc:postgresql://localhost:5432/doc", "crate")
-    options = open_store(spark, {"type": "mongodb", "database": "air"}).read_options({"collection": "c", "filter": {"a": 1}})
+    mongo = open_store(spark, {"type": "mongodb", "database": "air"})
+    options = mongo.read_options({"collection": "c", "filter": {"a": 1}})
     assert options["collection"] == "c" and '[{"$match": {"a": 1}}]' in options.values()
 
 
@@ -104,7 +106,8 @@ def test_naming_rules():
 @pytest.fixture
 def documents(spark, tmp_path):
     # The last two lines are broken on purpose, and all are made up for the test.
-    lines = ['{"_id": 1, "n": 1, "PM2.5": 120, "at": {"zone": "a", "_id": null}, "tags": [1, "x"]}', '{"n": 2, "PM2.5": "130"}']
+    lines = ['{"_id": 1, "n": 1, "PM2.5": 120, "at": {"zone": "a", "_id": null}, "tags": [1, "x"]}']
+    lines += ['{"n": 2, "PM2.5": "130"}']
     lines += ['{"n": 3, "PM2.5": 5, "ok": true}', '{"n": 4, "PM2.5": null}', '{"n": 5, "PM2.5": 1', '[{"n": 6}]']
     (tmp_path / "air").mkdir()
     (tmp_path / "air" / "export.json").write_text("\n".join(lines))
@@ -148,7 +151,7 @@ def test_versioned_appends_happen_once_and_failures_leave_no_trace(spark, tmp_pa
     for number in (0, 1, 1, 0):
         stored.append(spark.range(number, number + 1), ("job", number))
     with pytest.raises(Exception, match="interrupted"):
-        stored.append(spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("interrupted")).alias("id")))
+        stored.append(spark.range(8).selectExpr("if(id < 7, id, raise_error('interrupted')) AS id"))
     with pytest.raises(ValueError, match="stored as bigint"):
         stored.append(table("id string", [("x",)]))
     stored.append(table("note string, id long", [("new", 2)]))
@@ -159,7 +162,8 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
 
     def merge(*rows) -> None:
-        stored.merge(table("key int, version int", rows), F.col("key") % 2, lambda both: last_per_key(both, ["key"], ["version"]))
+        new = table("key int, version int", rows)
+        stored.merge(new, F.col("key") % 2, lambda both: last_per_key(both, ["key"], ["version"]))
 
     merge()
     assert stored.read().count() == 0
