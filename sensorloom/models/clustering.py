@@ -55,10 +55,25 @@ def _cluster_sums(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.
     return sums[:, 0], sums[:, 1:]
 
 
+def _few_distinct(points: DataFrame, most: int) -> np.ndarray | None:
+    """The distinct points if there are at most ``most``. As a rule, the first few rows show that there are more."""
+    features = points.select(FEATURES)
+    for candidates in (features.limit(20 * most), features.distinct().limit(most + 1)):
+        found = np.unique([vector for (vector,) in candidates.collect()], axis=0)
+        if len(found) > most:
+            return None
+    return found
+
+
 def best_centres(
     points: DataFrame, n_clusters: int, max_iter: int, tol: float, seed: int, n_init: int = 1
 ) -> np.ndarray:
-    """The cheapest of ``n_init`` k-means fits. Rows count as often as a ``size`` column says, if there is one."""
+    """The cheapest of ``n_init`` k-means fits. Rows count as often as a ``size`` column says, if there is one.
+
+    If there are no more distinct points than clusters, each is its own centre.
+    """
+    if (few := _few_distinct(points, n_clusters)) is not None:
+        return few
     vectors = points.withColumn(FEATURES, array_to_vector(FEATURES))
     estimator = KMeans(featuresCol=FEATURES, k=n_clusters, maxIter=max_iter, tol=math.sqrt(tol))
     if "size" in points.columns:

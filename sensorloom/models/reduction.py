@@ -94,7 +94,10 @@ def text_topics(
     out by key, which makes the fit independent of how the texts are stored.
     """
     name, tasks = column(key), shuffle_partitions(documents.sparkSession)
-    worded = spread(documents).where(column(text).rlike(r"\p{L}")).select(name, words(text).alias("_words"))
+    has_words = column(text).rlike(r"\p{L}")
+    if documents.where(has_words).isEmpty():
+        raise ValueError("There are no words to fit")
+    worded = spread(documents).where(has_words).select(name, words(text).alias("_words"))
     counter = CountVectorizer(inputCol="_words", outputCol=_COUNTS, vocabSize=vocabulary).fit(worded)
     vectors = counter.transform(worded).select(name, F.size("_words").cast("bigint").alias("n_words"), _COUNTS)
     counted = materialize(vectors.repartition(tasks, name).sortWithinPartitions(name))

@@ -42,7 +42,8 @@ class TreeModel(Model):
     @classmethod
     def fit(cls, estimator: ml.Estimator, vectors: DataFrame) -> Self:
         names = {estimator.getParam(name): value for name, value in _COLUMNS.items() if estimator.hasParam(name)}
-        return cls(estimator.fit(vectors, names))
+        # A copy has no training summary. That holds the session, which cannot always be sent to tasks with the model.
+        return cls(estimator.fit(vectors, names).copy())
 
     def predict(self, rows: DataFrame) -> DataFrame:
         scored = self.fitted.transform(rows.drop(PREDICTION, "leaf").withColumn(_VECTOR, array_to_vector(FEATURES)))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sensorloom import persistence
@@ -92,6 +93,21 @@ def test_least_squares_shares_weight_between_copies_and_ignores_constants():
     assert_close([*model.weights, model.intercept], [2, 2, 0, 1])
 
 
+def test_a_forest_predicts_in_a_session_that_has_observed_metrics(blobs):
+    blobs.observe(Observation(), F.count("*")).count()
+    prepared = Preparation("label", features=FEATURES).fit(blobs)
+    assert len(frame_of(train(prepared, "random_forest", {"n_estimators": 2}).score(blobs))) == 453
+
+
+@pytest.mark.parametrize("name", ["kmeans", "hierarchical", "summary_clusters", "gaussian_mixture"])
+@pytest.mark.parametrize("values", [[1.0], [1.0, 9.0]])
+def test_fewer_distinct_points_than_clusters_are_each_their_own(name, values):
+    rows = table("x double", [(value,) for value in values] * 40)
+    predictor = train(Preparation(test_share=0).fit(rows), name, {"n_clusters": 3, "n_components": 3})
+    found = frame_of(predictor.score(rows).distinct())
+    assert len(found) == found.prediction.nunique() == len(values)
+
+
 def ring(size: int = 900):
     """Points in a disc, labelled by whether they lie in its outer ring. No straight line separates the two."""
     random = np.random.default_rng(5)
