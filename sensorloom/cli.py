@@ -22,6 +22,7 @@ from sensorloom.preparation.prepared import Prepared
 from sensorloom.session import get_session
 from sensorloom.sources.connect import open_store, read_source
 from sensorloom.sources.versioned import VersionedTable
+from sensorloom.streaming.output import await_all
 from sensorloom.tracking import RunHistory
 from sensorloom.validation import one_of, required
 
@@ -85,7 +86,7 @@ def _alerts(spark: SparkSession, settings: Settings, until: str | None) -> None:
 
 def _stream(spark: SparkSession, settings: Settings) -> None:
     """Run a streaming job, or continue it from its checkpoint."""
-    start_stream(spark, settings).awaitTermination()
+    await_all(start_stream(spark, settings))
 
 
 def _explore(spark: SparkSession, settings: Settings) -> None:

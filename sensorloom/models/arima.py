@@ -101,6 +101,8 @@ class Arima(Model):
     fits: DataFrame
     grain: str
 
+    works_on_streams = False
+
     def predict(self, rows: DataFrame) -> DataFrame:
         bucketed = rows.drop(PREDICTION, "step_ahead", "ar", "ma")
         bucketed = bucketed.withColumn("_bucket", F.unix_micros(bucket_start(TIME, self.grain)))

@@ -16,9 +16,13 @@ ANOMALY, NORMAL = -1, 1
 
 
 class Model(ABC):
-    """A fitted model. Subclasses are ``@persistent`` dataclasses, so that they can be saved with a run."""
+    """A fitted model. Subclasses are ``@persistent`` dataclasses, so that they can be saved with a run.
+
+    One that ``predicts_raw_labels`` needs no decoding, and one that ``works_on_streams`` predicts row by row.
+    """
 
     predicts_raw_labels: ClassVar[bool] = False
+    works_on_streams: ClassVar[bool] = True
 
     @abstractmethod
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -137,6 +137,8 @@ class DensityClusters(Model):
     core: DataFrame
     radius: float
 
+    works_on_streams = False
+
     def predict(self, rows: DataFrame) -> DataFrame:
         numbered, queries = as_queries(rows)
         found = nearest(queries, self.core, 1, radius=self.radius)

@@ -40,6 +40,8 @@ class NeighbourVote(Model):
     points: DataFrame
     k: int
 
+    works_on_streams = False
+
     def predict(self, rows: DataFrame) -> DataFrame:
         numbered, queries = as_queries(rows)
         tally = nearest(queries, self.points, self.k).groupBy("id", "payload").count()
@@ -55,6 +57,8 @@ class NeighbourMean(Model):
     points: DataFrame
     k: int
 
+    works_on_streams = False
+
     def predict(self, rows: DataFrame) -> DataFrame:
         numbered, queries = as_queries(rows)
         means = nearest(queries, self.points, self.k).groupBy("id").agg(F.avg("payload").alias(PREDICTION))
@@ -92,6 +96,8 @@ class LocalOutlierFactor(Model):
     k: int
     threshold: float
 
+    works_on_streams = False
+
     def predict(self, rows: DataFrame) -> DataFrame:
         numbered, queries = as_queries(rows)
         factors = _factors(nearest(queries, self.points, self.k), self.densities)

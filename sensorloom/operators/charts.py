@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from sensorloom.functions.columns import column, columns
 from sensorloom.functions.numeric import finite_or_zero
 from sensorloom.functions.text import cell_text
-from sensorloom.functions.times import GRAINS, bucket_start, instant, newest_time
+from sensorloom.functions.times import GRAINS, as_time, bucket_start, instant, newest_time
 from sensorloom.operators.explore import GrainAverage, TextFilter, passes_filters, within_dates
 from sensorloom.operators.small_tables import collect_small
+from sensorloom.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -93,9 +94,11 @@ def _per_chart(entries: Sequence[Column], fields: str) -> Column:
 
 def chart_ranges(readings: DataFrame, charts: Sequence[Chart], time: str) -> DataFrame:
     """For every chart over ``time``: its live date range, where that came from, and the readings inside it."""
-    newest = newest_time(readings, time)
+    moment = as_time(readings, time)
+    per_day = readings.groupBy(bucket_start(moment, "day").alias("day"))
+    days = materialize(per_day.agg(F.count("*").alias("count"), F.max(moment).alias("newest")))
+    newest = newest_time(days, "newest")
     ranges = {chart.chart_id: chart.live_range(newest) for chart in charts if chart.x_axis == time}
-    days = readings.groupBy(bucket_start(time, "day").alias("day")).count()
 
     def entry(chart_id: int, dates: DateRange) -> Column:
         inside = F.sum(F.when(within_dates(F.col("day"), dates.start, dates.end), F.col("count")))
@@ -121,7 +124,8 @@ def time_chart_rows(
     """One ``mean_value`` per chart, bucket and measure. Dashboards follow new data, so a range's end never cuts."""
     charts = time_charts(charts, time)
     average = GrainAverage([name for name in measures if any(name in chart.y_axes for chart in charts)])
-    newest = newest_time(readings, time)
+    hours = materialize(average.start(readings, time, "hour", filter_columns))
+    newest = newest_time(hours, "bucket_start")
 
     def entry(chart: Chart) -> Column:
         shown = chart.passes(filter_columns) & within_dates(F.col("bucket_start"), chart.live_range(newest).start)
@@ -130,7 +134,6 @@ def time_chart_rows(
         return F.when(shown, F.struct(*ids, wanted, bucket_start("bucket_start", chart.grain)))
 
     fields = "chart_id bigint, dashboard_id bigint, wanted array<string>, bucket_start timestamp"
-    hours = average.start(readings, time, "hour", filter_columns)
     cut = hours.select(*columns(average.amounts), _per_chart([entry(chart) for chart in charts], fields))
     means = average.finish(average.merge(cut, ["chart_id", "dashboard_id", "wanted", "bucket_start"]))
     by_name = F.create_map(*[part for name in average.measures for part in (F.lit(name), column(name))])

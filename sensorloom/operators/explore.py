@@ -47,10 +47,13 @@ class GrainAverage:
     def start(self, rows: DataFrame, time: str, grain: str, by: Sequence[str] = ()) -> DataFrame:
         """Sums and counts per group and ``bucket_start``. Rows without a time are left out."""
         moment = as_time(rows, time)
-        amounts = [F.count("*"), *[add(measured(name)) for name in self.measures for add in (F.sum, F.count)]]
-        bucket = bucket_start(moment, grain).alias("bucket_start")
-        buckets = rows.where(moment.isNotNull()).groupBy(*columns(by), bucket)
-        return buckets.agg(*[amount.alias(name) for amount, name in zip(amounts, self.amounts)])
+        return self.add_up(rows.where(moment.isNotNull()), [*by, bucket_start(moment, grain).alias("bucket_start")])
+
+    def add_up(self, rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+        """The sums and counts of the readings that share their ``keys``."""
+        values = [measured(name) for name in self.measures]
+        amounts = [F.count("*"), *[add(value) for value in values for add in (F.sum, F.count)]]
+        return rows.groupBy(*columns(keys)).agg(*[amount.alias(name) for amount, name in zip(amounts, self.amounts)])
 
     def merge(self, buckets: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
         """Add up the sums and counts of the buckets that share their ``keys``."""
@@ -77,12 +80,12 @@ def grain_averages(
 def averages_at_grains(
     rows: DataFrame, time: str, measures: Sequence[str], grains: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``grain_averages`` for several grains from one scan: the coarser ones are merged from hourly sums."""
-    average = GrainAverage(measures)
-    coarser = [F.struct(F.lit(g).alias("grain"), bucket_start("bucket_start", g).alias("bucket_start")) for g in grains]
-    hours = average.start(rows, time, "hour", by)
-    repeated = hours.select(*columns([*by, *average.amounts]), F.inline(F.array(*coarser)))
-    return average.finish(average.merge(repeated, ["grain", *by, "bucket_start"]))
+    """``grain_averages`` with a ``grain`` column, for several grains in one scan and one shuffle."""
+    average, moment = GrainAverage(measures), as_time(rows, time)
+    starts = F.posexplode(F.array(*[bucket_start(moment, grain) for grain in grains])).alias("grain", "bucket_start")
+    repeated = rows.where(moment.isNotNull()).select(*columns([*by, *average.measures]), starts)
+    buckets = average.finish(average.add_up(repeated, ["grain", *by, "bucket_start"]))
+    return buckets.withColumn("grain", F.get(F.lit(list(grains)), "grain"))
 
 
 def explore(

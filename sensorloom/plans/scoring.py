@@ -13,6 +13,7 @@ from sensorloom.models.predictor import Predictor
 from sensorloom.operators.forecasts import days_later
 from sensorloom.sources.requests import parse_requests, rows_to_score
 from sensorloom.sources.store import Store
+from sensorloom.storage import materialize
 from sensorloom.tracking import RunHistory
 from sensorloom.validation import required
 
@@ -32,8 +33,8 @@ class Scorer:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows with their prediction, the ``run_id`` that made it and the ``prediction_time``, which is now."""
-        stamps = {"run_id": F.lit(self.run_id), "prediction_time": F.lit(dt.datetime.now(dt.UTC))}
-        return self.predictor.score(rows).withColumns(stamps)
+        now = F.current_timestamp() if rows.isStreaming else F.lit(dt.datetime.now(dt.UTC))
+        return self.predictor.score(rows).withColumns({"run_id": F.lit(self.run_id), "prediction_time": now})
 
 
 def score_table(scorer: Scorer, rows: DataFrame, store: Store, table: str) -> None:
@@ -60,7 +61,7 @@ def score_requests(
     scorer: Scorer, requests: DataFrame, layout: RequestLayout, store: Store, table: str, rejected_table: str
 ) -> None:
     """Append a prediction for every row that valid requests ask for, and set the others aside with their problem."""
-    parsed = parse_requests(requests, layout.body)
+    parsed = materialize(parse_requests(requests, layout.body))
     rejected = parsed.where(F.col("problem").isNotNull()).drop("records", "days")
     store.append(rejected, required(rejected_table, "name of the table for rejected requests"))
     rows = rows_to_score(parsed, [layout.key], layout.fields)

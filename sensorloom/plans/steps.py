@@ -112,14 +112,14 @@ def train(job: Job, model: str = "random_forest", task: str | None = None, param
     return {"predictor": predictor, "held_out": held_out}
 
 
-def predict(job: Job, on: str = "held_out", future_rows: bool = True) -> Outputs:
+def predict(job: Job, scope: str = "held_out", future_rows: bool = True) -> Outputs:
     """``rows``: original values with prediction, run id and model type, for the 'held_out' rows or 'all' of them.
 
     Forecasts for horizons become ``future_rows``, or else a prediction column and a future time per horizon.
     """
-    one_of(on, ("held_out", "all"), "choice of rows to predict")
+    one_of(scope, ("held_out", "all"), "scope of prediction")
     predictor: Predictor = job["predictor"]
-    scored = job["held_out"] if on == "held_out" else predictor.predict(job["prepared"].rows)
+    scored = job["held_out"] if scope == "held_out" else predictor.predict(job["prepared"].rows)
     leading = predictor.outputs
     if predictor.horizons:
         scored = _place_in_future(predictor, scored.withColumn("split", F.col(SPLIT)), future_rows)

@@ -18,7 +18,7 @@ from sensorloom.tracking import RunHistory
 from sensorloom.validation import one_of
 
 
-def start_stream(spark: SparkSession, settings: Settings) -> StreamingQuery:
+def start_stream(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """Start the job that the ``stream`` section names by its ``type``, or continue it from its checkpoint."""
     arguments = dict(section(settings, "stream"))
     start = STREAM_TYPES[one_of(arguments.pop("type", None), STREAM_TYPES, "stream type")]
@@ -32,34 +32,34 @@ def _saved_model(spark: SparkSession, history: str, experiment: str | None = Non
 
 def _rule_alerts(
     feed: DataFrame, output: StreamOutput, rules: Settings, senders: Settings, sender_key: Sequence[str]
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     known = read_source(output.spark, **senders)
     return alerts.raise_rule_alerts(feed, output, rules_from_settings(rules), known, sender_key)
 
 
-def _anomaly_alerts(feed: DataFrame, output: StreamOutput, model: Settings, **more: Any) -> StreamingQuery:
+def _anomaly_alerts(feed: DataFrame, output: StreamOutput, model: Settings, **more: Any) -> list[StreamingQuery]:
     return alerts.raise_anomaly_alerts(feed, output, _saved_model(output.spark, **model).predictor, **more)
 
 
-def _predictions(feed: DataFrame, output: StreamOutput, model: Settings) -> StreamingQuery:
+def _predictions(feed: DataFrame, output: StreamOutput, model: Settings) -> list[StreamingQuery]:
     return alerts.score_feed(feed, output, _saved_model(output.spark, **model))
 
 
-def _averages(feed: DataFrame, output: StreamOutput, series: Settings, **more: Any) -> StreamingQuery:
+def _averages(feed: DataFrame, output: StreamOutput, series: Settings, **more: Any) -> list[StreamingQuery]:
     return summaries.keep_averages(feed, output, Series(**series), **more)
 
 
-def _freshness(feed: DataFrame, output: StreamOutput, series: Settings, **more: Any) -> StreamingQuery:
+def _freshness(feed: DataFrame, output: StreamOutput, series: Settings, **more: Any) -> list[StreamingQuery]:
     return summaries.keep_freshness(feed, output, Series(**series), **more)
 
 
-def _documents(feed: DataFrame, output: StreamOutput, **layout: Any) -> StreamingQuery:
+def _documents(feed: DataFrame, output: StreamOutput, **layout: Any) -> list[StreamingQuery]:
     return ingest.ingest_documents(feed, output, ingest.DocumentLayout(**layout))
 
 
 def _forecast_errors(
     feed: DataFrame, output: StreamOutput, measurements: Settings, value: str, series: Settings, **more: Any
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     measured = read_feed(output.spark, **measurements).withColumnRenamed(value, "actual")
     return forecast_errors.pair_forecasts(feed, measured, output, Series(**series), **more)
 

@@ -19,7 +19,7 @@ from sensorloom.sources.folders import FolderStore
 from sensorloom.storage import new_folder
 from sensorloom.streaming import alerts, forecast_errors, ingest, summaries
 from sensorloom.streaming.feeds import backfill_feed
-from sensorloom.streaming.output import StreamOutput
+from sensorloom.streaming.output import StreamOutput, await_all
 from sensorloom.tracking import RunHistory
 
 READING_SCHEMA = "reading_id bigint, station_id bigint, dateissuedutc timestamp, received_at timestamp"
@@ -50,7 +50,7 @@ def stream_rule_alerts(spark: SparkSession, folder: str, home: str | None = None
     output, rules = StreamOutput(spark, home or new_folder(spark, "live-alerts")), tables.ALERT_RULES
     stations = tables.read(spark, folder, "stations").select("station_id", "station_name", "district")
     feed = _reading_feed(output, folder, *rules)
-    alerts.raise_rule_alerts(feed, output, rules_from_settings(rules), stations, ["station_id"]).awaitTermination()
+    await_all(alerts.raise_rule_alerts(feed, output, rules_from_settings(rules), stations, ["station_id"]))
     return output.read(alerts.ALERTS).select("reading_id", *stations.columns, MEASURED_AT, "fired_by", "fired_value")
 
 
@@ -63,7 +63,7 @@ def stream_anomaly_alerts(spark: SparkSession, folder: str, home: str | None = N
         record_model(history, "normal-air", normal, "elliptic", **tables.DETECTOR_PREPARATION)
     predictor = Scorer.load(history, "normal-air").predictor
     feed = _feed(output, folder, "smoke_readings", DETECTOR_SCHEMA, "utc")
-    alerts.raise_anomaly_alerts(feed, output, predictor, "serial_number", ["device_id", "utc"]).awaitTermination()
+    await_all(alerts.raise_anomaly_alerts(feed, output, predictor, "serial_number", ["device_id", "utc"]))
     return output.read(alerts.ALERTS)
 
 
@@ -75,7 +75,7 @@ def stream_model_scoring(spark: SparkSession, folder: str, home: str | None = No
         older = tables.air_readings(spark, folder).where(F.col(MEASURED_AT) < instant(tables.NEW_DATA_FROM))
         record_model(history, "live-index", older, "linear", target="aqi", **tables.AIR_PREPARATION)
     feed = _reading_feed(output, folder, *tables.MEASURES)
-    alerts.score_feed(feed, output, Scorer.load(history, "live-index")).awaitTermination()
+    await_all(alerts.score_feed(feed, output, Scorer.load(history, "live-index")))
     return output.read(alerts.PREDICTIONS).select("reading_id", "station_id", "prediction", "prediction_time")
 
 
@@ -83,7 +83,7 @@ def stream_hourly_averages(spark: SparkSession, folder: str, home: str | None =
     """Hourly dust per station, kept current from live readings. Those that come over two hours late are set aside."""
     output, dust = StreamOutput(spark, home or new_folder(spark, "live-averages")), ["pm10", "pm2_5"]
     feed = _reading_feed(output, folder, *dust)
-    summaries.keep_averages(feed, output, STATION_SERIES, "received_at", dust, part_grain="month").awaitTermination()
+    await_all(summaries.keep_averages(feed, output, STATION_SERIES, "received_at", dust, part_grain="month"))
     averages = output.read(summaries.AVERAGES)
     return averages.select("station_id", F.col("bucket_start").alias("hour_start"), "n_readings", *dust)
 
@@ -93,7 +93,7 @@ def stream_station_freshness(
 ) -> DataFrame:
     """Each station's newest measurement on the live feed, and whether it has gone stale."""
     output = StreamOutput(spark, home or new_folder(spark, "live-freshness"))
-    summaries.keep_freshness(_reading_feed(output, folder), output, STATION_SERIES, now).awaitTermination()
+    await_all(summaries.keep_freshness(_reading_feed(output, folder), output, STATION_SERIES, now))
     return output.read(summaries.FRESHNESS)
 
 
@@ -102,7 +102,7 @@ def stream_document_ingest(spark: SparkSession, folder: str, home: str | None =
     output = StreamOutput(spark, home or new_folder(spark, "live-documents"))
     layout = ingest.DocumentLayout("doc_json", "station", "TimeInstant", {"pm10": "PM10", "pm2_5": "PM2.5"})
     feed = _feed(output, folder, "sensor_documents", DOCUMENT_SCHEMA, "stored_at")
-    ingest.ingest_documents(feed, output, layout).awaitTermination()
+    await_all(ingest.ingest_documents(feed, output, layout))
     readings = output.read(ingest.READINGS).withColumn("outcome", F.lit("ok"))
     both = readings.unionByName(output.read(ingest.QUARANTINE), allowMissingColumns=True)
     return both.select("doc_key", "outcome", "station", "measured_at", *layout.measures)
@@ -113,7 +113,7 @@ def stream_forecast_upsert(spark: SparkSession, folder: str, home: str | None =
     output = StreamOutput(spark, home or new_folder(spark, "live-forecasts"))
     feed = _forecast_feed(output, folder).where(is_finite("prediction"))
     key, precedence = ["station_id", "forecast_horizon"], ["prediction_time", "prediction", "run_id"]
-    summaries.keep_newest(feed, output, key, MEASURED_AT, precedence, part_grain="month").awaitTermination()
+    await_all(summaries.keep_newest(feed, output, key, MEASURED_AT, precedence, part_grain="month"))
     return output.read(summaries.CURRENT).select(feed.columns)
 
 
@@ -122,6 +122,6 @@ def stream_forecast_errors(spark: SparkSession, folder: str, home: str | None =
     output = StreamOutput(spark, home or new_folder(spark, "live-errors"))
     timely = _reading_feed(output, folder, "pm10").where(summaries.in_time(MEASURED_AT, "received_at"))
     measured = timely.withColumnRenamed("pm10", "actual").drop("received_at")
-    forecast_errors.pair_forecasts(_forecast_feed(output, folder), measured, output, STATION_SERIES).awaitTermination()
+    await_all(forecast_errors.pair_forecasts(_forecast_feed(output, folder), measured, output, STATION_SERIES))
     pair = ["reading_id", "run_id", "forecast_horizon", "prediction", "actual", "forecast_error"]
     return output.read(forecast_errors.ERRORS).select("station_id", MEASURED_AT, *pair)

@@ -15,6 +15,7 @@ from sensorloom.functions.times import from_epoch, from_iso
 from sensorloom.operators.json_fields import detect_json_fields
 from sensorloom.sources.store import Store
 from sensorloom.sources.versioned import VersionedStore
+from sensorloom.storage import materialize
 from sensorloom.validation import required
 
 log = logging.getLogger(__name__)
@@ -105,7 +106,7 @@ class DocumentStore(VersionedStore):
 
     def query(self, query: str | Filter) -> DataFrame:
         """The matching documents as a table with one typed column per leaf, named by its keys joined with '_'."""
-        found = self.find(*_request(query))
+        found = materialize(self.find(*_request(query)))
         fields = detect_json_fields(found)
         leaves = [field.read(F.col("document")).alias(field.name.removeprefix("value_")) for field in fields]
         return json_values.with_parsed(found, "value", "document").select(*leaves)

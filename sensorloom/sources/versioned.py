@@ -6,9 +6,9 @@ version intact, and readers of an older version are not disturbed. One job at a
 one fails when it commits.
 """
 
-import datetime as dt
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -26,7 +26,6 @@ MAX_PARTS = 1_000_000
 
 _PART = "table_part"
 
-Part = int | dt.date
 Progress = tuple[str, int]
 
 
@@ -42,13 +41,13 @@ class Version:
     def has_seen(self, progress: Progress | None) -> bool:
         return progress is not None and progress[0] in self.progress and self.progress[progress[0]] >= progress[1]
 
-    def folders_of(self, parts: Iterable[Part]) -> list[str]:
+    def folders_of(self, parts: Iterable[int]) -> list[str]:
         names = {f"{_PART}={part}" for part in parts}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
 
 class VersionedTable:
-    """A table may be divided by a ``part``, a whole number or date that is computed from each row and never null.
+    """A table may be divided by a ``part``, a whole number that is computed from each row and never null.
 
     Writes may carry ``progress``, a writer's name and a rising number; one that was seen before is skipped.
     """
@@ -60,31 +59,39 @@ class VersionedTable:
         self._files = Files(spark)
 
     def version(self) -> Version:
-        names = self._files.names(f"{self.path}/versions")
-        return Version(**json.loads(self._files.read(f"{self.path}/versions/{names[-1]}"))) if names else Version()
+        """The newest version. Their numbers have no gaps, so it is found without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=is_missing)
+        return Version(**json.loads(self._files.read(self._version_path(newest)))) if newest else Version()
 
     def exists(self) -> bool:
-        return self.version().schema is not None
+        return self._files.exists(self._version_path(1))
 
-    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The whole table, or only the files of the listed parts."""
-        version = self.version()
-        if version.schema is None:
+        if not self.exists():
             raise ValueError(f"There is no table at {self.path}")
+        version = self.version()
         return self._load(version, version.folders if parts is None else version.folders_of(parts))
 
-    def append(self, rows: DataFrame, progress: Progress | None = None, part: Column | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows. They may bring new columns, which are null in the earlier rows."""
         version = self.version()
         if not version.has_seen(progress):
             schema = _widened(version.schema, rows.schema)
-            self._commit(version, schema, version.folders + self._write(rows, part), progress)
+            self._commit(version, schema, [*version.folders, self._write(rows)], progress)
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        version = self.version()
-        if not version.has_seen(progress):
-            self._commit(version, rows.schema, self._write(rows, None), progress)
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's only content."""
+        self._commit(self.version(), rows.schema, [self._write(rows)], None)
 
-    def replace_parts(self, rows: DataFrame, part: Column, parts: Iterable[Part]) -> None:
+    def replace_parts(self, rows: DataFrame, part: Column, parts: Iterable[int]) -> None:
         """Make ``rows`` the content of the listed parts, even of those for which there are none. Other parts stay."""
         version = self.version()
         self._swap(version, version.folders_of(parts), rows, part, None)
@@ -113,12 +120,14 @@ class VersionedTable:
         reader = self.spark.read.format(self.file_format).schema(T.StructType.fromJson(version.schema))
         return reader.option("recursiveFileLookup", True).load([f"{self.path}/data/{name}" for name in folders])
 
-    def _write(self, rows: DataFrame, part: Column | None) -> list[str]:
+    def _write(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        rows.write.save(f"{self.path}/data/{folder}", self.file_format)
+        return folder
+
+    def _write_parts(self, rows: DataFrame, part: Column) -> list[str]:
         folder = uuid.uuid4().hex
         path = f"{self.path}/data/{folder}"
-        if part is None:
-            rows.write.save(path, self.file_format)
-            return [folder]
         # Rebalancing gives a small part a single file, and still divides a large one among many tasks.
         balanced = rows.withColumn(_PART, part).hint("rebalance", F.col(_PART))
         balanced.write.save(path, self.file_format, partitionBy=_PART)
@@ -126,12 +135,15 @@ class VersionedTable:
 
     def _swap(self, version: Version, old: list[str], rows: DataFrame, part: Column, progress: Progress | None) -> None:
         kept = sorted(set(version.folders) - set(old))
-        self._commit(version, rows.schema, kept + self._write(rows, part), progress)
+        self._commit(version, rows.schema, kept + self._write_parts(rows, part), progress)
 
     def _commit(self, previous: Version, schema: T.StructType, folders: list[str], progress: Progress | None) -> None:
         marks = {**previous.progress, **dict([progress] if progress else [])}
         version = Version(previous.number + 1, schema.jsonValue(), folders, marks)
-        self._files.create(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._files.create(self._version_path(version.number), json.dumps(asdict(version)))
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
 
 def _widened(stored: dict | None, new: T.StructType) -> T.StructType:

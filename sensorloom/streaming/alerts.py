@@ -24,14 +24,14 @@ SCORE_MARGIN = 1e-6
 
 def raise_rule_alerts(
     readings: DataFrame, output: StreamOutput, rules: Sequence[Rule], senders: DataFrame, sender_key: Sequence[str]
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append the readings that match a rule to ``ALERTS``, each with what the static table knows of its sender."""
-    return output.append(lookup(fired_alerts(readings, rules), senders, sender_key), ALERTS)
+    return [output.append(lookup(fired_alerts(readings, rules), senders, sender_key), ALERTS)]
 
 
 def raise_anomaly_alerts(
     readings: DataFrame, output: StreamOutput, predictor: Predictor, key: str, keep: Sequence[str] = ()
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append the ``score`` of complete readings outside a model of normal data to ``ALERTS``, once per ``key``.
 
     A repeat may come at any time, so keys are remembered for good, but only those of the alerts.
@@ -42,13 +42,11 @@ def raise_anomaly_alerts(
     complete = drop_incomplete(readings, predictor.preparation.encoder.names)
     scored = predictor.preparation.transform(complete).select(*columns([key, *keep]), model.score().alias("score"))
     strange = scored.where(F.col("score") > model.threshold + SCORE_MARGIN)
-    return output.append(strange.dropDuplicates([key]), ALERTS)
+    return [output.append(strange.dropDuplicates([key]), ALERTS)]
 
 
-def score_feed(readings: DataFrame, output: StreamOutput, scorer: Scorer) -> StreamingQuery:
-    """Append every reading and its prediction to ``PREDICTIONS``.
-
-    Micro-batches are scored by the batch code, so this also serves models that predict by a join.
-    """
-    predictions = output.table(PREDICTIONS)
-    return output.each_batch(readings, lambda batch, mark: predictions.append(scorer.score(batch), mark))
+def score_feed(readings: DataFrame, output: StreamOutput, scorer: Scorer) -> list[StreamingQuery]:
+    """Append every reading to ``PREDICTIONS``, with the same prediction that batch scoring would give it."""
+    if not all(model.works_on_streams for model in scorer.predictor.models):
+        raise ValueError(f"{scorer.predictor.model_name} needs several passes to predict; score it in batches instead")
+    return [output.append(scorer.score(readings), PREDICTIONS)]

@@ -19,7 +19,7 @@ def pair_forecasts(
     series: Series,
     wait: str | None = None,
     salts: int = 4,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append each pair of a finite ``prediction`` and a finite ``actual`` of one series and time to ``ERRORS``.
 
     Both sides wait for partners in the state store, for good unless ``wait``, such as '7 days', bounds the state by
@@ -30,4 +30,4 @@ def pair_forecasts(
     if wait:
         predicted, measured = predicted.withWatermark(series.time, wait), measured.withWatermark(series.time, wait)
     pairs = salted_join(measured, predicted, [*series.by, series.time], F.lit(salts), "inner")
-    return output.append(pairs.withColumn("forecast_error", F.col("prediction") - F.col("actual")), ERRORS)
+    return [output.append(pairs.withColumn("forecast_error", F.col("prediction") - F.col("actual")), ERRORS)]

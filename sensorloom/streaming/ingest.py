@@ -11,7 +11,6 @@ from sensorloom.functions import json_values
 from sensorloom.functions.columns import columns
 from sensorloom.functions.times import utc_date
 from sensorloom.sources.documents import document_time
-from sensorloom.sources.versioned import Progress
 from sensorloom.streaming.output import StreamOutput
 
 READINGS, QUARANTINE = "readings", "quarantine"
@@ -46,16 +45,11 @@ def with_typed_fields(documents: DataFrame, layout: DocumentLayout) -> DataFrame
     return parsed.withColumns(fields).withColumn("outcome", outcome).drop("_document")
 
 
-def ingest_documents(documents: DataFrame, output: StreamOutput, layout: DocumentLayout) -> StreamingQuery:
-    """Append usable documents to ``READINGS``, divided by UTC date, and the others, raw, to ``QUARANTINE``."""
-
-    def write(batch: DataFrame, mark: Progress) -> None:
-        typed, usable = with_typed_fields(batch, layout).persist(), F.col("outcome") == "ok"
-        try:
-            readings = typed.where(usable).drop(layout.text, "outcome")
-            output.table(READINGS).append(readings, mark, part=utc_date("measured_at"))
-            output.table(QUARANTINE).append(typed.where(~usable).select(*columns(batch.columns), "outcome"), mark)
-        finally:
-            typed.unpersist()
-
-    return output.each_batch(documents, write)
+def ingest_documents(documents: DataFrame, output: StreamOutput, layout: DocumentLayout) -> list[StreamingQuery]:
+    """Append usable documents to ``READINGS``, divided by their UTC date, and the others, raw, to ``QUARANTINE``."""
+    typed, is_usable = with_typed_fields(documents, layout), F.col("outcome") == "ok"
+    readings = typed.where(is_usable).drop(layout.text, "outcome").withColumn("measured_on", utc_date("measured_at"))
+    return [
+        output.append(readings, READINGS, partition_by=["measured_on"]),
+        output.append(typed.where(~is_usable).select(*columns(documents.columns), "outcome"), QUARANTINE),
+    ]

@@ -1,19 +1,23 @@
-"""Where a streaming job keeps its checkpoint and tables, and when it runs."""
+"""Where a streaming job keeps its checkpoints and tables, and when it runs.
 
-from collections.abc import Callable
+A job starts one Spark query per table that it writes, and returns them for ``await_all``.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorloom.sources.versioned import Progress, VersionedTable
+from sensorloom.storage import Files
 
 
 @dataclass(frozen=True)
 class StreamOutput:
     """A job runs ``every`` so often, such as '1 minute'; without that, it works off what has arrived and stops.
 
-    Checkpoint and tables share one folder because they belong together. Each table remembers the last micro-batch
+    Checkpoints and tables share one folder because they belong together. Each table remembers the last micro-batch
     it took, so a job that is started again on the same folder continues without losing or doubling rows.
     """
 
@@ -21,31 +25,51 @@ class StreamOutput:
     folder: str
     every: str | None = None
 
-    def append(self, stream: DataFrame, name: str) -> StreamingQuery:
+    def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet table through Spark's file sink."""
-        return self._writer(stream).format("parquet").start(self._path(name))
+        files = Files(self.spark)
+        if not files.exists(self._schema_path(name)):
+            files.create(self._schema_path(name), stream.schema.toDDL())
+        return self._writer(stream, name).partitionBy(*partition_by).format("parquet").start(self.path(name))
 
-    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, Progress], None]) -> StreamingQuery:
-        """Hand every micro-batch to ``write``, with the progress mark that it must pass on to its tables."""
-        return self._writer(stream).foreachBatch(lambda batch, number: write(batch, ("stream", number))).start()
+    def update(
+        self, stream: DataFrame, name: str, write: Callable[[DataFrame, VersionedTable, Progress], None]
+    ) -> StreamingQuery:
+        """Let ``write`` change a versioned table by each micro-batch, passing the progress mark on to the table."""
+        table = VersionedTable(self.spark, self.path(name))
+        writer = self._writer(stream, name).foreachBatch(lambda batch, number: write(batch, table, ("stream", number)))
+        return writer.start()
 
     def keep_whole(self, aggregate: DataFrame, name: str) -> StreamingQuery:
-        """After every micro-batch, make the complete result of a streaming aggregate the table's content."""
-        table = self.table(name)
-        return self._writer(aggregate).outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)).start()
-
-    def table(self, name: str) -> VersionedTable:
-        """A table for ``each_batch`` to write to."""
-        return VersionedTable(self.spark, self._path(name))
+        """After every micro-batch, make the complete result of a streaming aggregate a versioned table's content."""
+        table = VersionedTable(self.spark, self.path(name))
+        writer = self._writer(aggregate, name).outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+        return writer.start()
 
     def read(self, name: str) -> DataFrame:
-        """What the job has committed to one of its tables so far."""
-        table = self.table(name)
-        return table.read() if table.exists() else self.spark.read.parquet(table.path)
+        """What the job has committed to one of its tables so far, which may be no rows at all."""
+        files = Files(self.spark)
+        if files.exists(self._schema_path(name)):
+            return self.spark.read.schema(files.read(self._schema_path(name))).parquet(self.path(name))
+        return VersionedTable(self.spark, self.path(name)).read()
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.folder}/tables/{name}"
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _schema_path(self, name: str) -> str:
+        return f"{self.path(name)}/_schema.ddl"
+
+    def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all of a job's queries have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

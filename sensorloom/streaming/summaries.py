@@ -18,7 +18,8 @@ from sensorloom.operators.explore import GrainAverage
 from sensorloom.operators.freshness import with_staleness
 from sensorloom.operators.ordering import last_per_key
 from sensorloom.operators.series import Series
-from sensorloom.sources.versioned import Progress
+from sensorloom.preparation.cleaning import drop_incomplete
+from sensorloom.sources.versioned import Progress, VersionedTable
 from sensorloom.streaming.output import StreamOutput
 
 AVERAGES, SET_ASIDE, FRESHNESS, CURRENT = "averages", "set_aside", "freshness", "current"
@@ -44,27 +45,29 @@ def keep_averages(
     grain: str = "hour",
     part_grain: str = "day",
     late_after_hours: int = LATE_AFTER_HOURS,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep ``AVERAGES`` at one row per series and bucket, and append late or untimed readings to ``SET_ASIDE``.
 
     The table is divided by ``part_grain``, which should be about as long as the period that one batch covers.
     """
-    average, counts = GrainAverage(measures), in_time(series.time, arrival, late_after_hours)
+    average, is_timely = GrainAverage(measures), in_time(series.time, arrival, late_after_hours)
 
     def combine(buckets: DataFrame) -> DataFrame:
         return average.with_means(average.merge(buckets, [*series.by, "bucket_start"]))
 
-    def write(batch: DataFrame, mark: Progress) -> None:
-        output.table(SET_ASIDE).append(batch.where(~counts), mark)
-        sums = average.start(batch.where(counts), series.time, grain, series.by)
-        output.table(AVERAGES).merge(sums, _period("bucket_start", part_grain), combine, mark)
+    def write(batch: DataFrame, table: VersionedTable, mark: Progress) -> None:
+        sums = average.start(batch, series.time, grain, series.by)
+        table.merge(sums, _period("bucket_start", part_grain), combine, mark)
 
-    return output.each_batch(readings, write)
+    return [
+        output.update(readings.where(is_timely), AVERAGES, write),
+        output.append(readings.where(~is_timely), SET_ASIDE),
+    ]
 
 
 def keep_freshness(
     readings: DataFrame, output: StreamOutput, series: Series, now: str | dt.datetime | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep ``FRESHNESS`` at one row per series: ``n_readings``, ``latest_time``, ``lag_hours`` and ``stale``.
 
     ``now`` is the time of each micro-batch by default. Silent senders age as well, so every batch renews all rows.
@@ -72,18 +75,18 @@ def keep_freshness(
     latest = readings.groupBy(*columns(series.by)).agg(
         F.count("*").alias("n_readings"), F.max(as_time(readings, series.time, series.epoch_unit)).alias("latest_time")
     )
-    return output.keep_whole(with_staleness(latest, now), FRESHNESS)
+    return [output.keep_whole(with_staleness(latest, now), FRESHNESS)]
 
 
 def keep_newest(
     rows: DataFrame, output: StreamOutput, key: Sequence[str], time: str, order: Sequence[str], part_grain: str = "day"
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep ``CURRENT`` at one row per ``key`` and ``time``: the greatest by ``order``, whenever it arrives."""
 
     def newest(candidates: DataFrame) -> DataFrame:
         return last_per_key(candidates, [*key, time], order)
 
-    def write(batch: DataFrame, mark: Progress) -> None:
-        output.table(CURRENT).merge(newest(batch), _period(time, part_grain), newest, mark)
+    def write(batch: DataFrame, table: VersionedTable, mark: Progress) -> None:
+        table.merge(batch, _period(time, part_grain), newest, mark)
 
-    return output.each_batch(rows.dropna(subset=[*key, time]), write)
+    return [output.update(drop_incomplete(rows, [*key, time]), CURRENT, write)]

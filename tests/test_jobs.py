@@ -65,7 +65,7 @@ def test_a_job_records_its_run_and_saves_original_values(spark, source, tmp_path
     ],
 )
 def test_jobs_run_without_a_target(spark, source, tmp_path, train, logged):
-    job = run_job(spark, settings_for(source, tmp_path, {}, train, on="all"))
+    job = run_job(spark, settings_for(source, tmp_path, {}, train, scope="all"))
     assert logged < set(metrics_of(job)) and saved(spark, tmp_path).count() == 100
 
 

@@ -158,6 +158,14 @@ def test_versioned_appends_happen_once_and_failures_leave_no_trace(spark, tmp_pa
     assert_rows(VersionedTable(spark, str(tmp_path)).read(), [(0, None), (1, None), (2, "new")])
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path))
+    for number in range(1, 7):
+        stored.replace(table("number int", [(number,)]))
+        assert stored.version().number == number
+    assert rows_of(stored.read()) == [(6,)]
+
+
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
 

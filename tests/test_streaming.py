@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.rules import Rule
 from sensorloom.models.predictor import train
+from sensorloom.models.registry import available_models
 from sensorloom.operators.partitioning import lookup
 from sensorloom.operators.series import Series
 from sensorloom.plans.scoring import Scorer
@@ -17,7 +18,7 @@ from sensorloom.queries.streams import stream_rule_alerts
 from sensorloom.sources.versioned import VersionedTable
 from sensorloom.streaming import alerts, forecast_errors, ingest, summaries
 from sensorloom.streaming.feeds import backfill_feed, read_feed
-from sensorloom.streaming.output import StreamOutput
+from sensorloom.streaming.output import StreamOutput, await_all
 from tests.support import NAN, assert_rows, at, rows_of, table
 
 READING = "id int, station int, time timestamp, arrived timestamp, x double"
@@ -44,11 +45,12 @@ def deliver(spark, output, tmp_path):
     def run(job, schema: str, batches: list, *arguments, **named) -> None:
         for number, rows in enumerate(batches):
             table(schema, rows).write.mode("append").parquet(f"{tmp_path}/feed")
-            job(read_feed(spark, f"{tmp_path}/feed", schema), output, *arguments, **named).awaitTermination()
+            await_all(job(read_feed(spark, f"{tmp_path}/feed", schema), output, *arguments, **named))
             if number == 1:
-                for name in ("1", ".1.crc"):
-                    Path(output.folder, "checkpoint", "commits", name).unlink()
-                job(read_feed(spark, f"{tmp_path}/feed", schema), output, *arguments, **named).awaitTermination()
+                for commit in list(Path(output.folder).glob("checkpoints/*/commits/1")):
+                    commit.unlink()
+                    commit.with_name(".1.crc").unlink()
+                await_all(job(read_feed(spark, f"{tmp_path}/feed", schema), output, *arguments, **named))
 
     return run
 
@@ -62,7 +64,7 @@ def test_rule_alerts(deliver, output):
 def test_a_feed_is_joined_by_salts_to_a_table_too_large_to_broadcast(deliver, output):
     def job(feed, target):
         stations = table("station int, name string", [(1, "Harbour")])
-        return target.append(lookup(feed, stations, ["station"], broadcast_bytes=0), "named")
+        return [target.append(lookup(feed, stations, ["station"], broadcast_bytes=0), "named")]
 
     deliver(job, READING, BATCHES[:1])
     assert rows_of(output.read("named"), "id", "name") == [(1, "Harbour"), (2, None)]
@@ -73,6 +75,18 @@ def test_predictions_are_appended_once(spark, deliver, output):
     deliver(alerts.score_feed, READING, BATCHES, Scorer("run", train(Preparation("y").fit(line), "linear")))
     expected = [(1, 3.0), (2, 19.0), (3, 17.0), (4, 9.0), (5, 1.0), (6, 1.0)]
     assert_rows(output.read(alerts.PREDICTIONS).select("id", "prediction"), expected)
+    with pytest.raises(ValueError, match="in batches instead"):
+        deliver(alerts.score_feed, READING, BATCHES, Scorer("run", train(Preparation("y").fit(line), "knn")))
+
+
+@pytest.mark.parametrize("name", ["random_forest", "dense_network", "isolation_forest", "summary_clusters"])
+def test_models_of_all_families_give_a_feed_their_batch_predictions(spark, deliver, output, name):
+    target = "y" if name in available_models()["regression"] else None
+    prepared = Preparation(target, features=["x"]).fit(spark.range(20).selectExpr("id AS x", "id % 3 AS y"))
+    scorer = Scorer("run", train(prepared, name, {"n_estimators": 2, "epochs": 1}))
+    deliver(alerts.score_feed, READING, BATCHES[:1], scorer)
+    in_batch = scorer.score(table(READING, BATCHES[0]))
+    assert_rows(output.read(alerts.PREDICTIONS).drop("prediction_time"), in_batch.drop("prediction_time"))
 
 
 def test_a_repeated_reading_alerts_once_however_late(spark, deliver, output):
@@ -85,12 +99,12 @@ def test_a_repeated_reading_alerts_once_however_late(spark, deliver, output):
 
 def test_averages_count_timely_readings_in_any_batch(deliver, output):
     deliver(summaries.keep_averages, READING, BATCHES, STATIONS, "arrived", ["x"])
-    averages = output.table(summaries.AVERAGES).read().select("station", "bucket_start", "n_readings", "x")
+    averages = output.read(summaries.AVERAGES).select("station", "bucket_start", "n_readings", "x")
     assert_rows(averages, [(1, at(0), 2, 8.0), (1, at(50), 2, 2.5)])
-    assert rows_of(output.table(summaries.SET_ASIDE).read(), "id") == [(2,), (5,)]
+    assert rows_of(output.read(summaries.SET_ASIDE), "id") == [(2,), (5,)]
 
 
-def test_a_crash_between_two_tables_of_one_batch_loses_and_doubles_nothing(deliver, output, monkeypatch):
+def test_a_crash_in_one_of_a_jobs_two_tables_loses_and_doubles_nothing(deliver, output, monkeypatch):
     def power_cut(*arguments) -> None:
         raise RuntimeError("power cut")
 
@@ -105,14 +119,14 @@ def test_a_crash_between_two_tables_of_one_batch_loses_and_doubles_nothing(deliv
 def test_freshness_never_moves_back(deliver, output):
     deliver(summaries.keep_freshness, READING, BATCHES, STATIONS, now=at(52))
     expected = [(1, 4, at(50.5), 1.5, False), (2, 1, None, None, None), (3, 1, at(1), 51.0, True)]
-    assert_rows(output.table(summaries.FRESHNESS).read(), expected)
+    assert_rows(output.read(summaries.FRESHNESS), expected)
 
 
 def test_an_older_row_that_arrives_later_does_not_win(deliver, output):
     batches = [[(1, at(0), 2), (1, at(30), 1)], [(1, at(0), 1), (1, at(30), 3), (1, None, 9)], [(2, at(0), None)] * 2]
     schema = "station int, time timestamp, made int"
     deliver(summaries.keep_newest, schema, batches, ["station"], "time", ["made"])
-    assert_rows(output.table(summaries.CURRENT).read(), [(1, at(0), 2), (1, at(30), 3), (2, at(0), None)])
+    assert_rows(output.read(summaries.CURRENT), [(1, at(0), 2), (1, at(30), 3), (2, at(0), None)])
 
 
 def test_documents_are_typed_by_date_or_quarantined(deliver, output):
@@ -121,11 +135,16 @@ def test_documents_are_typed_by_date_or_quarantined(deliver, output):
     second = [(3, '{"s": "a", "t": 1735689600000, "x": "n/a"}'), (4, '{"s": 1, "t": 1}'), (5, '{"s": "a", "t": 0}')]
     layout = ingest.DocumentLayout("text", "s", "t", {"x": "x"})
     deliver(ingest.ingest_documents, "id int, text string", [first, second], layout)
-    readings = output.table(ingest.READINGS)
-    assert_rows(readings.read(), [(1, "a", at(25), 1.5), (3, "a", at(0), None)])
-    assert rows_of(readings.read(parts=[at(25).date()]), "id") == [(1,)]
+    typed = [(1, "a", at(25), 1.5, at(25).date()), (3, "a", at(0), None, at(0).date())]
+    assert_rows(output.read(ingest.READINGS), typed)
+    assert Path(output.path(ingest.READINGS), "measured_on=2025-01-02").is_dir()
     reasons = [(*first[1], "malformed"), (*second[1], "no_station"), (*second[2], "bad_time")]
-    assert_rows(output.table(ingest.QUARANTINE).read(), reasons)
+    assert_rows(output.read(ingest.QUARANTINE), reasons)
+
+
+def test_a_table_that_has_received_no_rows_can_be_read(deliver, output):
+    deliver(ingest.ingest_documents, "id int, text string", [[(1, "")]], ingest.DocumentLayout("text", "s", "t", {}))
+    assert output.read(ingest.READINGS).select("station", "measured_on").count() == 0
 
 
 @pytest.mark.parametrize("wait", [None, "30 days"])
