@@ -1,6 +1,6 @@
 """Column names and types. Sensor exports use names such as ``PM2.5`` and ``Humidity[%]``, which need quoting."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,16 @@ def columns(names: Iterable[str | Column]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def with_costly_columns(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, however they are used later.
+
+    Spark pushes a filter below the columns that it refers to, by repeating their expressions in it. It cannot push
+    one below a generator, so the columns are passed through a generator of exactly one row.
+    """
+    packed = rows.withColumn("_costly", F.struct(*[value.alias(name) for name, value in added.items()]))
+    return packed.drop(*added).select("*", F.inline(F.array("_costly"))).drop("_costly")
+
+
 def kind_of(data_type: T.DataType) -> str:
     """'numeric', 'time' or 'other', by declared type alone. Booleans are not numbers and epoch numbers not times."""
     if isinstance(data_type, T.NumericType):

@@ -6,7 +6,7 @@ A leaf of the wrong type gives null and leaves its neighbours alone: the text "1
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.columns import column
+from sensorloom.functions.columns import column, with_costly_columns
 
 _END_MARK = "end-of-document-7c1e52d9"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,8 +22,7 @@ def with_parsed(rows: DataFrame, text: str | Column, name: str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.from_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')), "array<variant>", _STRICT)
-    # Filters are not pushed below a generator. Below a plain column they are, and each would parse the text again.
-    parsed = rows.withColumn("_pair", F.explode(F.array(pair)))
+    parsed = with_costly_columns(rows, {"_pair": pair})
     ends_there = f"try_variant_get(get(_pair, 1), '$', 'string') = '{_END_MARK}'"
     return parsed.withColumn(name, F.expr(f"if({ends_there}, _pair[0], NULL)")).drop("_pair")
 

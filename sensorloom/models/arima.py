@@ -4,7 +4,7 @@ Coefficients minimize the conditional sum of squares rather than maximize the ex
 long series. Time buckets that have a value count as consecutive steps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import bucket_start
 from sensorloom.models.base import PREDICTION, Model
-from sensorloom.models.seasonal import bucket_means
+from sensorloom.models.seasonal import bucket_means, by_series
 from sensorloom.operators.partitioning import lookup
 from sensorloom.persistence import persistent
 from sensorloom.preparation import SERIES, TIME
@@ -36,12 +36,24 @@ def _stable_polynomial(partials: np.ndarray, period: int) -> np.ndarray:
     return polynomial
 
 
-def _shocks(values: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Solve ma(B) shocks = ar(B) values from a standing start, as a division of damped Fourier transforms."""
-    size = 1 << (2 * max(len(values), len(ar), len(ma))).bit_length()
-    damping = 1e-10 ** (np.arange(size) / size)
-    top, factor, divisor = (np.fft.rfft(part * damping[: len(part)], size) for part in (values, ar, ma))
-    return np.fft.irfft(top * factor / divisor, size)[: len(values)] / damping[: len(values)]
+def _shock_finder(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that solves ma(B) shocks = ar(B) values from a standing start.
+
+    The recursion would be a Python loop over the series, so it is done as a division of Fourier transforms. Damping
+    keeps the series' end from wrapping around to its start.
+    """
+    size = 1 << (2 * len(values) + 1).bit_length()
+    damping = 1e-10 ** (np.arange(len(values)) / size)
+
+    def spectrum(terms: np.ndarray) -> np.ndarray:
+        used = terms[: len(values)]
+        return np.fft.rfft(used * damping[: len(used)], size)
+
+    def shocks(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+        return np.fft.irfft(of_values * spectrum(ar) / spectrum(ma), size)[: len(values)] / damping
+
+    of_values = spectrum(values)
+    return shocks if len(values) else lambda ar, ma: values
 
 
 def _estimate(values: np.ndarray, counts: Sequence[int], period: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,8 +63,10 @@ def _estimate(values: np.ndarray, counts: Sequence[int], period: int) -> tuple[n
         factors = list(map(_stable_polynomial, np.split(partials, np.cumsum(counts)), [1, period, 1, period]))
         return np.convolve(*factors[:2]), np.convolve(*factors[2:])
 
+    shocks = _shock_finder(values)
+
     def errors_at(partials: np.ndarray) -> np.ndarray:
-        return _shocks(values, *polynomials(partials))
+        return shocks(*polynomials(partials))
 
     partials, caution = np.repeat([0.1, 0.1, 0.5, 0.5], counts), 1e-3
     if len(values) <= len(partials) or not values.any() or not len(partials):
@@ -110,7 +124,7 @@ class Arima(Model):
         ahead = bucketed.select(SERIES, "_bucket").distinct().join(facts, SERIES).where(F.col("_bucket") > F.col("end"))
         wanted = ahead.select(F.col(SERIES).alias(SERIES), "_bucket")
         schema = f"{SERIES} string, _bucket bigint, step_ahead int, {PREDICTION} double"
-        forecasts = self.fits.groupBy(SERIES).cogroup(wanted.groupBy(SERIES)).applyInArrow(_forecast, schema)
+        forecasts = by_series(self.fits).cogroup(by_series(wanted)).applyInArrow(_forecast, schema)
         described = materialize(forecasts.join(facts.drop("end"), SERIES))
         return lookup(bucketed, described, [SERIES, "_bucket"]).drop("_bucket")
 
@@ -138,10 +152,10 @@ def arima(
             "ma": [0.0 + ma[1:]],
             "carry": [carry],
             "history": [_last(values, len(carry), values[0])],
-            "shocks": [_last(_shocks(changes, ar, ma), len(ma) - 1, 0.0)],
+            "shocks": [_last(_shock_finder(changes)(ar, ma), len(ma) - 1, 0.0)],
         }
         return pa.table({SERIES: [key[0]], "end": [series["bucket"][-1]], **state})
 
     lists = ", ".join(f"{name} array<double>" for name in ("ar", "ma", "carry", "history", "shocks"))
-    fits = bucket_means(examples.rows, grain).groupBy(SERIES).applyInArrow(fit, f"{SERIES} string, end bigint, {lists}")
+    fits = bucket_means(examples.rows, grain).applyInArrow(fit, f"{SERIES} string, end bigint, {lists}")
     return Arima(materialize(fits), grain)

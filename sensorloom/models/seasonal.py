@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import HOUR, bucket_start
@@ -20,8 +20,8 @@ from sensorloom.storage import materialize
 DAY_HOURS, WEEK_HOURS = 24, 168
 
 
-def bucket_means(rows: DataFrame, grain: str) -> DataFrame:
-    """Per ``SERIES`` and time ``bucket``, the mean label as ``value``, divided among tasks by series.
+def bucket_means(rows: DataFrame, grain: str) -> GroupedData:
+    """Per ``SERIES`` and time ``bucket``, the mean label as ``value``, grouped by series.
 
     This is what a per-series fit receives. Its size is bounded by the calendar, 8,760 rows for a year of hours,
     however many readings a series has.
@@ -30,7 +30,12 @@ def bucket_means(rows: DataFrame, grain: str) -> DataFrame:
         raise ValueError("No usable time column: time-series models need rows prepared with a time")
     bucket = F.unix_micros(bucket_start(TIME, grain)).alias("bucket")
     means = rows.where(F.col(TIME).isNotNull()).groupBy(SERIES, bucket).agg(F.avg(LABEL).alias("value"))
-    return means.repartition(shuffle_partitions(rows.sparkSession), SERIES)
+    return by_series(means)
+
+
+def by_series(rows: DataFrame) -> GroupedData:
+    """Work on a series costs far more than its bytes suggest, so Spark must not merge these tasks by size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), SERIES).groupBy(SERIES)
 
 
 @persistent
@@ -98,5 +103,5 @@ def trend_season(
 
     lists = ", ".join(f"{name} array<double>" for name in ("knots", "bends", "waves"))
     schema = f"{SERIES} string, end double, level double, slope double, {lists}"
-    fits = bucket_means(examples.rows, grain).groupBy(SERIES).applyInArrow(fit, schema)
+    fits = bucket_means(examples.rows, grain).applyInArrow(fit, schema)
     return TrendAndSeason(materialize(fits), cycles.tolist())

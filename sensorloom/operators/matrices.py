@@ -85,8 +85,8 @@ class Moments:
     def correlation(self) -> np.ndarray:
         """Pearson correlations, NaN in the row and column of a constant."""
         variance = np.diag(self.covariance)
-        deviation = np.sqrt(np.where(variance > 0, variance, np.nan))
-        return np.clip(self.covariance / np.outer(deviation, deviation), -1.0, 1.0)
+        variance = np.where(variance > 0, variance, np.nan)
+        return np.clip(self.covariance / np.sqrt(np.outer(variance, variance)), -1.0, 1.0)
 
     def principal_axes(self) -> tuple[np.ndarray, np.ndarray]:
         """The directions in which the vectors vary, widest first: their variances, and their unit vectors as rows."""

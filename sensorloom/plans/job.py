@@ -28,11 +28,7 @@ def run_job(
     same run after the last stored step, without going back to the source. A start at a later step fails if an
     earlier one's output is missing. Steps count from 1.
     """
-    steps = required(settings.get("steps"), "list of steps")
-    progress = [
-        {"step_order": number, "step_type": one_of(step.get("type"), STEPS, "step type")}
-        for number, step in enumerate(steps, 1)
-    ]
+    progress = [{"step_order": number, "step_type": kind} for number, kind in enumerate(_step_types(settings), 1)]
     run = Run(required(settings.get("experiment"), "experiment's name"))
     job = Job(spark, RunHistory(spark, settings.get("history")), run, dict(inputs or {}))
     first = max(start_at or 1, _first_unfinished(spark, settings))
@@ -61,6 +57,13 @@ def load_step(spark: SparkSession, settings: Settings, number: int) -> dict[str,
     return persistence.load(spark, folder)
 
 
+def _step_types(settings: Settings) -> list[str]:
+    kinds = [one_of(step.get("type"), STEPS, "step type") for step in required(settings.get("steps"), "list of steps")]
+    if kinds.count("train") > 1:
+        raise ValueError("A run has one model, so a job can have only one train step")
+    return kinds
+
+
 def _run_step(job: Job, settings: Settings, number: int) -> None:
     arguments = dict(settings["steps"][number - 1])
     kind = arguments.pop("type")

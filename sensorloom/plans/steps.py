@@ -1,6 +1,7 @@
 """The steps of a job. Each takes the job so far and its own settings, and returns what it adds to the job."""
 
 import datetime as dt
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -27,7 +28,7 @@ from sensorloom.preparation.prepared import Prepared
 from sensorloom.preparation.recipes import preparation
 from sensorloom.preparation.splits import is_test
 from sensorloom.sources.connect import open_store, read_source
-from sensorloom.sources.exports import write_matrix
+from sensorloom.sources.exports import matrix_as_csv
 from sensorloom.storage import materialize
 from sensorloom.tracking import Run, RunHistory
 from sensorloom.validation import one_of, required
@@ -88,27 +89,26 @@ def prepare(job: Job, correlations: bool = True, now: str | dt.datetime | None =
     if any(target.horizon for target in fitted.targets):
         job.history.log_metrics(job.run, {"data_lag_hours": warn_if_stale(prepared.rows, fitted.time, now)})
     if correlations and fitted.encoder.names:
-        path = job.history.artifact(job.run.run_id, "correlation_matrix.csv")
-        write_matrix(job.spark, path, fitted.encoder.names, moments(prepared.training_rows(), FEATURES).correlation())
+        matrix = moments(prepared.training_rows(), FEATURES).correlation()
+        job.history.write_text(job.run, "correlation_matrix.csv", matrix_as_csv(fitted.encoder.names, matrix))
     return {"prepared": prepared}
 
 
 def train(job: Job, model: str = "random_forest", task: str | None = None, params: Mapping | None = None) -> Outputs:
     """``predictor``, saved with the run, and ``held_out``: the rows it did not learn from, with its predictions."""
     prepared: Prepared = job["prepared"]
-    predictor = models.train(prepared, model, params, task)
+    predictor = job.history.train_once(job.run, lambda: models.train(prepared, model, params, task))
     held_out = predictor.predict(prepared.held_out_rows())
     metrics = {"n_train": prepared.n_train, "n_test": prepared.n_test}
     if prepared.n_test:
         held_out = materialize(held_out)
         metrics |= evaluate(predictor, held_out.where(is_test()))
     log.info("Run %s: %s", job.run.run_id, metrics)
-    job.history.log_params(job.run, params or {})
+    job.history.log_params(job.run, {"task": predictor.task, "model": predictor.model_name, **(params or {})})
     job.history.log_metrics(job.run, metrics)
     if importances := predictor.importances():
         log.info("Most important features: %s", list(importances.items())[:5])
-        job.history.write_json(job.run, "feature_importance.json", importances)
-    job.history.save_predictor(job.run, predictor)
+        job.history.write_text(job.run, "feature_importance.json", json.dumps(importances, indent=2))
     return {"predictor": predictor, "held_out": held_out}
 
 

@@ -7,7 +7,7 @@ from sensorloom.operators.freshness import freshness
 from sensorloom.operators.json_fields import declare_fields, discover_fields, flatten_json
 from sensorloom.operators.partitioning import spread
 from sensorloom.queries.tables import RECORD_FIELDS, REPORT_TIME, air_readings, read
-from sensorloom.sources.documents import STORE_ID, document_time
+from sensorloom.sources.documents import STORE_ID, with_sender_and_time
 from sensorloom.sources.folders import FolderStore
 from sensorloom.sources.naming import sanitize_columns
 from sensorloom.sources.requests import parse_requests, request_records
@@ -87,12 +87,8 @@ def document_field_discovery(spark: SparkSession, folder: str) -> DataFrame:
 def document_freshness(spark: SparkSession, folder: str, now: str = REPORT_TIME) -> DataFrame:
     """How long ago each sender last measured, from times written as text, epoch seconds or epoch milliseconds."""
     parsed = json_values.with_parsed(spread(read(spark, folder, "sensor_documents")), "doc_json", "document")
-    sent = parsed.select(
-        json_values.string(json_values.member(parsed.document, "station")).alias("station"),
-        document_time(json_values.member(parsed.document, "TimeInstant")).alias("time"),
-    )
-    report = freshness(sent, sent.time, now, ["station"])
-    return report.dropna(subset="station").withColumnRenamed("n_rows", "n_docs")
+    sent = with_sender_and_time(parsed, parsed.document, "station", "TimeInstant").dropna(subset="station")
+    return freshness(sent, sent.measured_at, now, ["station"]).withColumnRenamed("n_rows", "n_docs")
 
 
 def request_records_sanitized(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions import json_values
+from sensorloom.functions.columns import with_costly_columns
 from sensorloom.functions.times import from_epoch, from_iso
 from sensorloom.operators.json_fields import detect_json_fields
 from sensorloom.sources.store import Store
@@ -27,10 +28,16 @@ Filter = Mapping[str, Any]
 _ORDERINGS = {"$gt": operator.gt, "$gte": operator.ge, "$lt": operator.lt, "$lte": operator.le, "$eq": operator.eq}
 
 
-def document_time(value: Column) -> Column:
-    """The time in a JSON value that is a positive epoch number or ISO text, else null."""
-    epoch = json_values.number(value)
-    return F.when(epoch > 0, from_epoch(epoch)).otherwise(from_iso(json_values.string(value)))
+def with_sender_and_time(parsed: DataFrame, document: Column, sender: str, time: str) -> DataFrame:
+    """Add a document's ``station``, if that is text, and ``measured_at``, from a positive epoch number or ISO text."""
+    stated = json_values.member(document, time)
+    leaves = parsed.withColumns({"_epoch": json_values.number(stated), "_iso": json_values.string(stated)})
+    epoch = F.col("_epoch")
+    fields = {
+        "station": json_values.string(json_values.member(document, sender)),
+        "measured_at": F.when(epoch > 0, from_epoch(epoch)).otherwise(from_iso(F.col("_iso"))),
+    }
+    return with_costly_columns(leaves, fields).drop("_epoch", "_iso")
 
 
 def _compare(value: Column, comparison: str, wanted: Any) -> Column:
@@ -129,11 +136,20 @@ def _as_lines(rows: DataFrame) -> DataFrame:
 
 
 class MongoStore(Store):
-    """A MongoDB database. The MongoDB Spark connector must be on Spark's class path; filters run in the database."""
+    """A MongoDB database. The MongoDB Spark connector must be on Spark's class path; filters run in the database.
 
-    def __init__(self, spark: SparkSession, uri: str = "mongodb://localhost:27017", database: str | None = None):
+    The connector finds the fields from a sample of documents. Its own ``options``, such as ``sampleSize``, change that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        uri: str = "mongodb://localhost:27017",
+        database: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
         super().__init__(spark)
-        self.options = {"connection.uri": uri, "database": required(database, "database")}
+        self.options = {**(options or {}), "connection.uri": uri, "database": required(database, "database")}
 
     def tables(self) -> list[str]:
         client = self.spark._jvm.com.mongodb.client.MongoClients.create(self.options["connection.uri"])

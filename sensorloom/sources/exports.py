@@ -5,7 +5,7 @@ import io
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from sensorloom.functions.columns import columns
 from sensorloom.operators.small_tables import collect_small
@@ -18,18 +18,18 @@ def export_csv(rows: DataFrame, folder: str, order: Sequence[str | Column]) -> N
     rows.orderBy(*columns(order)).write.options(timeZone="UTC", **CSV_OPTIONS).csv(folder)
 
 
-def write_matrix(spark: SparkSession, path: str, names: Sequence[str], cells: Sequence[Sequence[float | None]]) -> None:
-    """Write a square matrix as one CSV file with row and column names. Undefined cells are left empty."""
+def matrix_as_csv(names: Sequence[str], cells: Sequence[Sequence[float | None]]) -> str:
+    """A square matrix with row and column names. Undefined cells are left empty."""
     text = io.StringIO()
     writer = csv.writer(text, lineterminator="\n")
     writer.writerow(["", *names])
     for name, line in zip(names, cells):
         writer.writerow([name, *["" if cell is None or math.isnan(cell) else float(cell) for cell in line]])
-    Files(spark).create(path, text.getvalue())
+    return text.getvalue()
 
 
 def export_correlations(pairs: DataFrame, names: Sequence[str], path: str) -> None:
-    """Write the rows of ``correlation_matrix`` as a square matrix."""
+    """Write the rows of ``correlation_matrix`` as a square matrix into one CSV file."""
     found = collect_small(pairs.select("col_x", "col_y", "r"), len(names) ** 2, "pairs of columns")
     r = {(x, y): value for x, y, value in found}
-    write_matrix(pairs.sparkSession, path, names, [[r[x, y] for y in names] for x in names])
+    Files(pairs.sparkSession).create(path, matrix_as_csv(names, [[r[x, y] for y in names] for x in names]))

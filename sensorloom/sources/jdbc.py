@@ -73,7 +73,7 @@ DIALECTS = {
 class JdbcStore(Store):
     """A database that runs the caller's SQL itself.
 
-    With ``partition_column``, a number or time in the query's result, reads use up to ``connections`` connections.
+    With ``partition_column``, a number or time, results that have it are read over ``connections`` connections.
     The other settings are ``host``, ``port``, ``database``, ``user`` and ``password``, or a complete ``url``.
     ``password_variable`` names an environment variable that holds the password, to keep it out of settings files.
     """
@@ -106,10 +106,15 @@ class JdbcStore(Store):
     def read(self, table: str) -> DataFrame:
         return self.query(f"SELECT * FROM {self._quoted(required(table, 'table name'))}")
 
+    def count(self, table: str) -> DataFrame:
+        """The database counts, so no rows are fetched."""
+        counted = self._reader(f"(SELECT COUNT(*) AS n FROM {self._quoted(table)}) counted").load()
+        return counted.select(counted[0].cast("bigint").alias("row_count"))
+
     def query(self, query: str) -> DataFrame:
         result = f"({required(query, 'query').strip().rstrip(';')}\n) extracted"
         reader = self._reader(result)
-        if self.partition_column:
+        if self.partition_column in reader.load().columns:
             key = self._quoted(self.partition_column)
             bounds = self._reader(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {result}) bounds").load()
             low, high = bounds.select(*[F.col(name).cast("string") for name in bounds.columns]).first()

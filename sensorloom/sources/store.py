@@ -72,24 +72,27 @@ class Store(ABC):
         named = [name for name in self.tables() if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", query, re.IGNORECASE)]
         return run_sql(self.spark, query, {name: self.read(name) for name in named})
 
+    def count(self, table: str) -> DataFrame:
+        """One row with the table's ``row_count``."""
+        return self.read(table).agg(F.count("*").alias("row_count"))
+
     def inventory(self, tables: Sequence[str] | None = None) -> DataFrame:
         """One row per table and column: its position, kind, the task it implies as a target, and the row count."""
         known = self.tables()
         unknown = [name for name in tables or () if name not in known]
         if unknown:
             raise ValueError(f"Unknown tables: {', '.join(unknown)}")
-        described = [_describe(name, self.read(name)) for name in required(tables or known, "list of tables")]
+        described = [self._describe(name) for name in required(tables or known, "list of tables")]
         return reduce(DataFrame.unionByName, described)
 
-
-def _describe(name: str, table: DataFrame) -> DataFrame:
-    types = [field.dataType for field in table.schema]
-    listed = table.agg(F.count("*").alias("row_count")).select("*", F.posexplode(F.lit(table.columns)))
-    return listed.select(
-        F.lit(name).alias("table_name"),
-        F.col("col").alias("column_name"),
-        F.col("pos").alias("column_index"),
-        F.lit([kind_of(data_type) for data_type in types])[F.col("pos")].alias("kind"),
-        F.lit([implied_task(data_type) for data_type in types])[F.col("pos")].alias("implied_task"),
-        "row_count",
-    )
+    def _describe(self, table: str) -> DataFrame:
+        schema, index = self.read(table).schema, F.col("column_index")
+        listed = self.count(table).select("*", F.posexplode(F.lit(schema.names)).alias("column_index", "column_name"))
+        return listed.select(
+            F.lit(table).alias("table_name"),
+            "column_name",
+            "column_index",
+            F.lit([kind_of(field.dataType) for field in schema])[index].alias("kind"),
+            F.lit([implied_task(field.dataType) for field in schema])[index].alias("implied_task"),
+            "row_count",
+        )

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom.functions.columns import columns
@@ -128,9 +127,7 @@ class VersionedTable:
     def _write_parts(self, rows: DataFrame, part: Column) -> list[str]:
         folder = uuid.uuid4().hex
         path = f"{self.path}/data/{folder}"
-        # Rebalancing gives a small part a single file, and still divides a large one among many tasks.
-        balanced = rows.withColumn(_PART, part).hint("rebalance", F.col(_PART))
-        balanced.write.save(path, self.file_format, partitionBy=_PART)
+        rows.withColumn(_PART, part).write.save(path, self.file_format, partitionBy=_PART)
         return [f"{folder}/{name}" for name in self._files.names(path)]
 
     def _swap(self, version: Version, old: list[str], rows: DataFrame, part: Column, progress: Progress | None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorloom.functions import json_values
 from sensorloom.functions.columns import columns
 from sensorloom.functions.times import utc_date
-from sensorloom.sources.documents import document_time
+from sensorloom.sources.documents import with_sender_and_time
 from sensorloom.streaming.output import StreamOutput
 
 READINGS, QUARANTINE = "readings", "quarantine"
@@ -29,20 +29,19 @@ class DocumentLayout:
 def with_typed_fields(documents: DataFrame, layout: DocumentLayout) -> DataFrame:
     """Add ``station``, ``measured_at``, the measures, and the ``outcome``: 'ok' or why the document is unusable."""
     document = F.col("_document")
-    fields = {
-        "station": json_values.string(json_values.member(document, layout.sender)),
-        "measured_at": document_time(json_values.member(document, layout.time)),
+    parsed = json_values.with_parsed(documents, layout.text, "_document")
+    measures = {
+        name: json_values.number_or_numeric_text(json_values.member(document, key))
+        for name, key in layout.measures.items()
     }
-    for name, key in layout.measures.items():
-        fields[name] = json_values.number_or_numeric_text(json_values.member(document, key))
     outcome = (
         F.when(~json_values.is_object(document), "malformed")
         .when(F.col("station").isNull(), "no_station")
         .when(F.col("measured_at").isNull(), "bad_time")
         .otherwise("ok")
     )
-    parsed = json_values.with_parsed(documents, layout.text, "_document")
-    return parsed.withColumns(fields).withColumn("outcome", outcome).drop("_document")
+    identified = with_sender_and_time(parsed, document, layout.sender, layout.time)
+    return identified.withColumns({**measures, "outcome": outcome}).drop("_document")
 
 
 def ingest_documents(documents: DataFrame, output: StreamOutput, layout: DocumentLayout) -> list[StreamingQuery]:

@@ -8,7 +8,7 @@ import json
 import math
 import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -87,12 +87,21 @@ class RunHistory:
         """The path of one of a run's files."""
         return f"{self.path}/artifacts/{run_id}/{name}"
 
-    def write_json(self, run: Run, name: str, content: Any) -> None:
-        self._files.create(self.artifact(run.run_id, name), json.dumps(content, indent=2, ensure_ascii=False))
-
-    def save_predictor(self, run: Run, predictor: Predictor) -> None:
-        persistence.save(self.spark, predictor, self.artifact(run.run_id, "model"))
+    def write_text(self, run: Run, name: str, text: str) -> None:
+        """Leave a file with the run. If a step is repeated after a crash, the file of its first attempt stays."""
+        if not self._files.exists(self.artifact(run.run_id, name)):
+            self._files.create(self.artifact(run.run_id, name), text)
+
+    def train_once(self, run: Run, train: Callable[[], Predictor]) -> Predictor:
+        """Train the run's model and save it, unless an attempt that crashed later on has saved it already."""
+        folder = self.artifact(run.run_id, "model")
+        if persistence.is_saved(self.spark, folder):
+            predictor = persistence.load(self.spark, folder)
+        else:
+            predictor = train()
+            persistence.save(self.spark, predictor, folder)
         run.task_type, run.model_name = predictor.task, predictor.model_name
+        return predictor
 
     def load_predictor(self, run_id: str) -> Predictor:
         """The saved model of a run, given by its id or as 'runs:/<id>/model'."""

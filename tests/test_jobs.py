@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 import yaml
 
-from sensorloom import cli
+from sensorloom import cli, persistence
 from sensorloom.models.rules import RuleClassifier
 from sensorloom.plans.alerts import append_new_alerts
 from sensorloom.plans.job import load_step, run_job
@@ -98,6 +98,7 @@ def test_a_failure_is_recorded_with_its_step(spark, source, tmp_path):
         ([{"type": "save", "store": {"type": "catalog"}}], "table's name is missing"),
         ([{"type": "label"}], "rules is missing"),
         ([], "steps is missing"),
+        ([{"type": "train"}] * 2, "only one train step"),
     ],
 )
 def test_incomplete_jobs_are_rejected(spark, tmp_path, steps, message):
@@ -121,6 +122,25 @@ def test_a_stopped_job_continues_without_its_source_and_saves_once(spark, source
     assert rows_of(first.history.runs(), "run_status", "model_name") == [("completed", "linear")]
 
 
+@pytest.mark.parametrize("step", [2, 3])
+def test_a_step_that_crashed_after_writing_the_runs_files_can_be_repeated(spark, source, tmp_path, monkeypatch, step):
+    settings = settings_for(source, tmp_path, {"target": "y", "split": "ordered"}, {"model": "decision_tree"})
+    settings["state"] = f"{tmp_path}/state"
+    save = persistence.save
+
+    def crash_before_storing(session, state, folder: str) -> None:
+        if folder.endswith(f"step-{step}"):
+            raise RuntimeError("power cut")
+        save(session, state, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(persistence, "save", crash_before_storing)
+        run_job(spark, settings)
+    job = run_job(spark, settings)
+    assert rows_of(job.history.runs(), "run_status", "model_name") == [("completed", "decision_tree")]
+    assert saved(spark, tmp_path).count() == 20
+
+
 def test_scoring_takes_the_newest_run_that_has_a_model(spark, source, tmp_path):
     history = RunHistory(spark, f"{tmp_path}/history")
     with pytest.raises(ValueError, match="does not exist"):

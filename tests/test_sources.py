@@ -72,6 +72,8 @@ def test_a_database_runs_the_query_and_keeps_nulls_repeats_and_large_numbers(dat
     assert_rows(database.read("readings"), ROWS)
     assert_rows(database.query('SELECT "id" FROM "readings" WHERE "PM2.5" IS NULL;'), [(1,), (1,)])
     assert database.query('SELECT "id" FROM "readings" WHERE 1 = 0').count() == 0
+    assert_rows(database.query('SELECT COUNT(*) AS n FROM "readings" WHERE "name" IS NULL'), [(1,)])
+    assert rows_of(database.inventory(), "column_name", "row_count") == [("PM2.5", 4), ("id", 4), ("name", 4)]
     with pytest.raises(ValueError, match="table name is missing"):
         database.append(table(SCHEMA, ROWS), "")
 
