@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable[..., None], has_settings: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action, plugins=[])
+        added.add_argument("--conf", action="append", default=[], help="a Spark setting, as name=value")
         if has_settings:
             added.add_argument("settings", help="a YAML or JSON settings file")
             added.add_argument("--plugins", nargs="+", help="modules that register models or preparations")
@@ -162,11 +163,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Returns the exit status: 0 on success and 1 on failure."""
     arguments = vars(_parser().parse_args(argv))
-    name, action, plugins = (arguments.pop(key) for key in ("command", "action", "plugins"))
+    name, action, plugins, conf = (arguments.pop(key) for key in ("command", "action", "plugins", "conf"))
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("sensorloom").setLevel(logging.INFO)
-        spark = get_session(f"sensorloom {name}")
+        spark = get_session(f"sensorloom {name}", dict(setting.split("=", 1) for setting in conf))
     try:
         for module in plugins:
             importlib.import_module(module)

@@ -7,6 +7,7 @@ long series. Time buckets that have a value count as consecutive steps.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,16 @@ from sensorloom.storage import materialize
 
 # Partial correlations stay inside this bound, which keeps every fit stationary and invertible.
 _BOUND = 0.999
+_MAX_STEPS = 50
 
 
-def _stable_polynomial(partials: np.ndarray, period: int) -> np.ndarray:
+def _stable_polynomial(partials: Sequence[float], period: int) -> np.ndarray:
     """The lag polynomial with the given partial autocorrelations, in powers of the lag ``period``."""
-    coefficients = np.empty(0)
+    terms = []
     for partial in partials:
-        coefficients = np.append(coefficients - partial * coefficients[::-1], partial)
-    polynomial = np.zeros(len(partials) * period + 1)
-    polynomial[0], polynomial[period::period] = 1.0, -coefficients
+        terms = [*(term - partial * mirrored for term, mirrored in zip(terms, terms[::-1])), -partial]
+    polynomial = np.zeros(len(terms) * period + 1)
+    polynomial[::period] = [1.0, *terms]
     return polynomial
 
 
@@ -57,33 +59,36 @@ def _shock_finder(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.n
 
 
 def _estimate(values: np.ndarray, counts: Sequence[int], period: int) -> tuple[np.ndarray, np.ndarray]:
-    """The AR and MA polynomials of a differenced series, by damped Gauss-Newton steps on partial correlations."""
+    """The AR and MA polynomials of a differenced series. ``counts`` are the orders p, P, q and Q."""
+    shocks, stretches = _shock_finder(values), list(pairwise(accumulate(counts, initial=0)))
 
     def polynomials(partials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        factors = list(map(_stable_polynomial, np.split(partials, np.cumsum(counts)), [1, period, 1, period]))
-        return np.convolve(*factors[:2]), np.convolve(*factors[2:])
-
-    shocks = _shock_finder(values)
-
-    def errors_at(partials: np.ndarray) -> np.ndarray:
-        return shocks(*polynomials(partials))
-
-    partials, caution = np.repeat([0.1, 0.1, 0.5, 0.5], counts), 1e-3
-    if len(values) <= len(partials) or not values.any() or not len(partials):
-        return polynomials(np.zeros(len(partials)))
-    errors = errors_at(partials)
-    for _ in range(50):
-        slopes = np.array([(errors_at(partials + 1e-5 * unit) - errors) / 1e-5 for unit in np.eye(len(partials))])
-        curvature = slopes @ slopes.T + caution * (errors @ errors) * np.eye(len(partials))
-        trial = np.clip(partials - np.linalg.solve(curvature, slopes @ errors), -_BOUND, _BOUND)
-        if np.abs(trial - partials).max() < 1e-4:
+        per_factor = [partials[start:end].tolist() for start, end in stretches]
+        ar, seasonal_ar, ma, seasonal_ma = map(_stable_polynomial, per_factor, [1, period, 1, period])
+        return np.convolve(ar, seasonal_ar), np.convolve(ma, seasonal_ma)
+
+    if not 0 < sum(counts) < len(values) or not values.any():
+        return polynomials(np.zeros(sum(counts)))
+    start = np.repeat([0.1, 0.1, 0.5, 0.5], counts)
+    return polynomials(_least_squares(lambda partials: shocks(*polynomials(partials)), start))
+
+
+def _least_squares(errors_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """Gauss-Newton steps within the bounds, which become more cautious whenever one fails."""
+    best, errors, slopes, caution = start, errors_at(start), None, 1e-3
+    for _ in range(_MAX_STEPS):
+        if slopes is None:
+            slopes = np.array([(errors_at(best + 1e-5 * unit) - errors) / 1e-5 for unit in np.eye(len(best))])
+        curvature = slopes @ slopes.T + caution * (errors @ errors) * np.eye(len(best))
+        trial = np.clip(best - np.linalg.solve(curvature, slopes @ errors), -_BOUND, _BOUND)
+        if np.abs(trial - best).max() < 1e-4:
             break
         trial_errors = errors_at(trial)
         if trial_errors @ trial_errors < errors @ errors:
-            partials, errors, caution = trial, trial_errors, max(caution / 4, 1e-9)
+            best, errors, slopes, caution = trial, trial_errors, None, max(caution / 4, 1e-9)
         else:
             caution = max(caution * 10, 0.1)
-    return polynomials(partials)
+    return best
 
 
 def _last(values: np.ndarray, count: int, padding: float) -> np.ndarray:
@@ -138,7 +143,7 @@ def arima(
     """``order`` is (p, d, q) and ``seasonal_order`` is (P, D, Q, period)."""
     (p, d, q), (seasonal_p, seasonal_d, seasonal_q, period) = order, seasonal_order or (0, 0, 0, 1)
     period = max(period, 1)
-    differences = [_stable_polynomial(np.ones(1), lag) for lag in [1] * d + [period] * seasonal_d]
+    differences = [_stable_polynomial([1.0], lag) for lag in [1] * d + [period] * seasonal_d]
     differencing = reduce(np.convolve, differences, np.ones(1))
 
     def fit(key: tuple, series: pa.Table) -> pa.Table:

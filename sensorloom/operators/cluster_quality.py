@@ -129,4 +129,4 @@ def estimate_silhouette(points: DataFrame, compared: int = 8192, scored: int = 8
     scores = _silhouettes(sample.where(draw < F.greatest(F.lit(scored / total), 64 / size)), sample, TILE_POINTS)
     per_cluster = scores.groupBy("cluster").agg(F.avg("silhouette").alias("mean"))
     weighted = per_cluster.join(sizes.withColumn("cluster", F.col("cluster").cast("string")), "cluster")
-    return weighted.agg(F.sum(F.col("mean") * size) / F.sum(size)).first()[0]
+    return weighted.agg(F.round(F.sum(F.col("mean") * size) / F.sum(size), 9)).first()[0]
