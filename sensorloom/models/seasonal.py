@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import HOUR, bucket_start
@@ -19,6 +19,8 @@ from sensorloom.storage import materialize
 
 DAY_HOURS, WEEK_HOURS = 24, 168
 
+_FIT_SCHEMA = "end double, level double, slope double, knots array<double>, bends array<double>, waves array<double>"
+
 
 def bucket_means(rows: DataFrame, grain: str) -> GroupedData:
     """Per ``SERIES`` and time ``bucket``, the mean label as ``value``, grouped by series.
@@ -47,21 +49,48 @@ class TrendAndSeason(Model):
     cycles_per_week: list[int]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        micros, fit, week = F.unix_micros(TIME), F.col("_fit"), WEEK_HOURS * HOUR
-        hours, phase = micros / HOUR, F.pmod(micros, F.lit(week)) * (2 * math.pi / week)
-        bends = F.zip_with(fit["knots"], fit["bends"], lambda knot, bend: bend * F.greatest(hours - knot, F.lit(0.0)))
-        line = fit["level"] + fit["slope"] * (hours - fit["end"])
-        waves = [wave(phase * cycles) for wave in (F.sin, F.cos) for cycles in self.cycles_per_week]
-        parts = {
-            "trend": F.aggregate(bends, line, lambda total, bend: total + bend),
-            "season": sum((wave * fit["waves"][i] for i, wave in enumerate(waves)), F.lit(0.0)),
-        }
         fits = self.fits.select(SERIES, F.struct(*self.fits.drop(SERIES).columns).alias("_fit"))
+        fit, micros = F.col("_fit"), F.unix_micros(TIME)
+        parts = {"trend": self._trend(fit, micros / HOUR), "season": self._season(fit, micros)}
         described = lookup(rows, fits, [SERIES]).withColumns(parts).drop("_fit")
         return described.withColumn(PREDICTION, F.col("trend") + F.col("season"))
 
+    @staticmethod
+    def _trend(fit: Column, hours: Column) -> Column:
+        line = fit["level"] + fit["slope"] * (hours - fit["end"])
+        bends = F.zip_with(fit["knots"], fit["bends"], lambda knot, bend: bend * F.greatest(hours - knot, F.lit(0.0)))
+        return F.aggregate(bends, line, lambda total, bend: total + bend)
+
+    def _season(self, fit: Column, micros: Column) -> Column:
+        week = WEEK_HOURS * HOUR
+        phase = F.pmod(micros, F.lit(week)) * (2 * math.pi / week)
+        waves = [wave(phase * cycles) for wave in (F.sin, F.cos) for cycles in self.cycles_per_week]
+        return sum((wave * fit["waves"][i] for i, wave in enumerate(waves)), F.lit(0.0))
+
+
+def _season_terms(hours: np.ndarray, cycles_per_week: np.ndarray) -> np.ndarray:
+    """Sines, then cosines. Those of a season that the series has not been through twice are zero."""
+    angles = np.outer(hours % WEEK_HOURS * (2 * math.pi / WEEK_HOURS), cycles_per_week)
+    seen_twice = np.ptp(hours) >= 2 * np.where(cycles_per_week % 7, WEEK_HOURS, DAY_HOURS)
+    return np.hstack([np.sin(angles) * seen_twice, np.cos(angles) * seen_twice])
+
 
-def _robust_ridge(design: np.ndarray, values: np.ndarray, penalties: list[float]) -> np.ndarray:
+def _fit_series(
+    hours: np.ndarray, values: np.ndarray, cycles_per_week: np.ndarray, n_changepoints: int, stiffness: float
+) -> dict[str, float | np.ndarray]:
+    """One row of ``_FIT_SCHEMA``: a line, the changes of its slope at the knots, and the weights of the waves."""
+    span = max(np.ptp(hours), 1.0)
+    knots = hours[0] + span * np.linspace(0, 0.8, n_changepoints + 1)[1:]
+    slopes = np.column_stack([hours - hours[-1], np.maximum(hours[:, None] - knots, 0)]) / span
+    seasons = _season_terms(hours, cycles_per_week)
+    design = np.column_stack([np.ones(len(hours)), slopes, seasons])
+    penalties = np.repeat([0.0, stiffness * len(hours) + 1e-9, 0.5], [1, slopes.shape[1], seasons.shape[1]])
+    (level,), (slope,), bends, waves = np.split(_robust_ridge(design, values, penalties), [1, 2, 2 + n_changepoints])
+    trend = {"end": hours[-1], "level": level, "slope": slope / span, "knots": knots, "bends": bends / span}
+    return {**trend, "waves": waves}
+
+
+def _robust_ridge(design: np.ndarray, values: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Penalized least squares, reweighted a few times so that spikes barely count."""
     weights = np.ones(len(values))
     for _ in range(4):
@@ -89,19 +118,8 @@ def trend_season(
     def fit(key: tuple, series: pa.Table) -> pa.Table:
         series = series.sort_by("bucket")
         hours, values = series["bucket"].to_numpy() / HOUR, series["value"].to_numpy()
-        span = max(hours[-1] - hours[0], 1.0)
-        knots = hours[0] + span * np.linspace(0, 0.8, n_changepoints + 1)[1:]
-        slopes = np.column_stack([hours - hours[-1], np.maximum(hours[:, None] - knots, 0)]) / span
-        angles = np.outer(hours % WEEK_HOURS * (2 * math.pi / WEEK_HOURS), cycles)
-        seen_twice = span >= 2 * np.where(cycles % 7, WEEK_HOURS, DAY_HOURS)
-        seasons = [wave(angles) * seen_twice for wave in (np.sin, np.cos)]
-        design = np.column_stack([np.ones(len(hours)), slopes, *seasons])
-        penalties = [0.0, *[trend_stiffness * len(hours) + 1e-9] * slopes.shape[1], *[0.5] * 2 * len(cycles)]
-        level, slope, bends, waves = np.split(_robust_ridge(design, values, penalties), [1, 2, 2 + n_changepoints])
-        trend = {"end": hours[-1:], "level": level, "slope": slope / span, "knots": [knots], "bends": [bends / span]}
-        return pa.table({SERIES: [key[0]], **trend, "waves": [waves]})
-
-    lists = ", ".join(f"{name} array<double>" for name in ("knots", "bends", "waves"))
-    schema = f"{SERIES} string, end double, level double, slope double, {lists}"
-    fits = bucket_means(examples.rows, grain).applyInArrow(fit, schema)
+        fitted = _fit_series(hours, values, cycles, n_changepoints, trend_stiffness)
+        return pa.Table.from_pylist([{SERIES: key[0], **fitted}])
+
+    fits = bucket_means(examples.rows, grain).applyInArrow(fit, f"{SERIES} string, {_FIT_SCHEMA}")
     return TrendAndSeason(materialize(fits), cycles.tolist())

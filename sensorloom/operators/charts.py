@@ -27,6 +27,8 @@ MAX_CHARTS = 5000
 PIE_TYPES = ("pie", "donut")
 EXTEND_AFTER = dt.timedelta(seconds=60)
 
+_RANGE_FIELDS = "chart_id bigint, origin string, start_date date, end_date date, n_readings bigint"
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -102,11 +104,12 @@ def chart_ranges(readings: DataFrame, charts: Sequence[Chart], time: str) -> Dat
 
     def entry(chart_id: int, dates: DateRange) -> Column:
         inside = F.sum(F.when(within_dates(F.col("day"), dates.start, dates.end), F.col("count")))
-        return F.struct(*map(F.lit, (chart_id, dates.origin, dates.start, dates.end)), F.coalesce(inside, F.lit(0)))
+        described = map(F.lit, (chart_id, dates.origin, dates.start, dates.end))
+        return F.struct(*described, F.coalesce(inside, F.lit(0))).cast(f"struct<{_RANGE_FIELDS}>")
 
-    counted = days.agg(F.count("*"), *[entry(*item).alias(f"chart_{i}") for i, item in enumerate(ranges.items())])
-    fields = "chart_id bigint, origin string, start_date date, end_date date, n_readings bigint"
-    return counted.select(_per_chart([F.col(name).cast(f"struct<{fields}>") for name in counted.columns[1:]], fields))
+    entries = F.array(*[entry(chart_id, dates) for chart_id, dates in ranges.items()])
+    counted = days.agg(entries.cast(f"array<struct<{_RANGE_FIELDS}>>").alias("charts"))
+    return counted.select(F.inline("charts"))
 
 
 def time_charts(charts: Sequence[Chart], time: str) -> list[Chart]:

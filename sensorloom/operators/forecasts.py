@@ -26,7 +26,8 @@ def expand_horizons(
     entry's position from 1, and 0 for the original.
     """
     original_and_copies = F.array_prepend(F.coalesce(horizon_entries(horizons), F.array()), F.lit(None))
-    repeated = rows.select("*", F.posexplode(original_and_copies).alias("horizon_index", "forecast_horizon"))
+    marks = ["horizon_index", "forecast_horizon"]
+    repeated = rows.drop(*marks).select("*", F.posexplode(original_and_copies).alias(*marks))
     is_copy, hours = F.col("horizon_index") > 0, F.col("_hours")
     changes = {
         time: advanced(rows, time, F.when(is_copy, hours).otherwise(0)),

@@ -84,7 +84,7 @@ def key_at_rank(
     """The exact sort key at place ``rank``, from 0, among the ``size`` rows. This is selection without sorting.
 
     A sample suggests two keys on either side of the wanted one, a counting pass finds the stretch that really holds
-    it, and the search goes on in that stretch, which is about thirty times shorter. Nothing is shuffled. The parts
+    it, and the search goes on in that stretch, which is up to thirty times shorter. Nothing is shuffled. The parts
     of ``key`` must be numbers or text, neither null nor NaN.
     """
     if not 0 <= rank < size:
@@ -96,7 +96,9 @@ def key_at_rank(
         if attempt:
             stretch = materialize(stretch)
         attempt += 1
-        low, high = _likely_bounds(stretch, rank / size, probe_rows / size, attempt)
+        # The bounds from n sampled keys enclose 4 / sqrt(n) of the rows, so a short stretch needs only a few.
+        sample_rows = min(probe_rows, (6 * size / probe_rows) ** 2)
+        low, high = _likely_bounds(stretch, rank / size, sample_rows / size, attempt)
         value, low_key, high_key = F.col("key"), _key_literal(stretch, low), _key_literal(stretch, high)
         edges = [value < low_key, value <= low_key, value < high_key, value <= high_key]
         below_low, through_low, below_high, through_high = stretch.agg(*map(F.count_if, edges)).first()

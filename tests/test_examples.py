@@ -1,16 +1,19 @@
-"""The example settings work as their first lines say."""
+"""The example settings and the documents do what they say."""
 
+import re
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from sensorloom import cli
+from sensorloom import cli, queries
 from sensorloom.sources.versioned import VersionedTable
 from sensorloom.streaming.output import StreamOutput
 from tests.support import read_pandas, rows_of
 
-EXAMPLES = Path(__file__).parents[1] / "examples"
+ROOT = Path(__file__).parents[1]
+EXAMPLES = ROOT / "examples"
 
 
 @pytest.fixture
@@ -77,6 +80,18 @@ def test_streams_take_up_the_files_that_have_landed_since(spark, run_example, st
     assert n_alerts > 0 and counts[1] == (2 * n_alerts, 2 * n_readings, n_hours)
 
 
+def test_the_readme_code_runs(stored, capsys):
+    (code,) = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
+    in_this_session = code.replace("get_session()", "session").replace('"data/', f'"{stored}/')
+    exec(in_this_session, {"session": SparkSession.active()})
+    assert "|prediction|" in capsys.readouterr().out
+
+
+def test_all_ready_made_queries_are_documented():
+    listed = re.findall(r"^- `(\w+)`", (ROOT / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert listed == list(queries.ready_made())
+
+
 def test_ready_made_queries_run_by_name(spark, stored, tmp_path):
     assert cli.main(["query", "trend_lines", stored, "--output", f"{tmp_path}/lines.parquet"], spark) == 0
     assert len(read_pandas(str(tmp_path), "lines")) == read_pandas(stored, "air_readings").station_id.nunique()

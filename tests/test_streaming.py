@@ -13,12 +13,15 @@ from sensorloom.models.registry import available_models
 from sensorloom.operators.partitioning import lookup
 from sensorloom.operators.series import Series
 from sensorloom.plans.scoring import Scorer
+from sensorloom.plans.streams import start_stream
+from sensorloom.plans.training import record_model
 from sensorloom.preparation.recipes import Preparation
 from sensorloom.queries.streams import stream_rule_alerts
 from sensorloom.sources.versioned import VersionedTable
 from sensorloom.streaming import alerts, forecast_errors, ingest, summaries
 from sensorloom.streaming.feeds import backfill_feed, read_feed
 from sensorloom.streaming.output import StreamOutput, await_all
+from sensorloom.tracking import RunHistory
 from tests.support import NAN, assert_rows, at, rows_of, table
 
 READING = "id int, station int, time timestamp, arrived timestamp, x double"
@@ -159,6 +162,26 @@ def test_pairs_form_whichever_side_comes_first(deliver, output, wait):
     assert_rows(errors, [(at(0), 1.0), (at(0), 1.0), (at(99), -1.0)])
 
 
+def test_every_kind_of_stream_starts_from_settings(spark, tmp_path):
+    # The document is made up for the test.
+    schema = f"{READING}, text string, prediction double"
+    table(schema, [(1, 1, at(0), at(0), 99.0, '{"s": "a", "t": 1}', 5.0)]).write.parquet(f"{tmp_path}/feed")
+    record_model(RunHistory(spark, f"{tmp_path}/history"), "normal", spark.range(20).toDF("x"), "elliptic")
+    model, series = {"history": f"{tmp_path}/history", "experiment": "normal"}, {"time": "time", "by": ["station"]}
+    measurements = {"folder": f"{tmp_path}/feed", "schema": "station int, time timestamp, x double"}
+    streams = {
+        alerts.ALERTS: {"type": "anomaly_alerts", "model": model, "key": "id"},
+        alerts.PREDICTIONS: {"type": "predictions", "model": model},
+        summaries.FRESHNESS: {"type": "freshness", "series": series},
+        summaries.CURRENT: {"type": "newest", "key": ["station"], "time": "time", "order": ["id"]},
+        ingest.READINGS: {"type": "documents", "text": "text", "sender": "s", "time": "t", "measures": {}},
+        "errors": {"type": "forecast_errors", "measurements": measurements, "value": "x", "series": series},
+    }
+    shared = {"feed": {"folder": f"{tmp_path}/feed", "schema": schema}, "output": {"folder": f"{tmp_path}/job"}}
+    await_all([query for stream in streams.values() for query in start_stream(spark, {**shared, "stream": stream})])
+    assert [StreamOutput(spark, f"{tmp_path}/job").read(name).count() for name in streams] == [1] * len(streams)
+
+
 @pytest.mark.parametrize("n_files", [1, 7])
 def test_a_stored_table_is_streamed_in_several_batches_and_copied_only_if_need_be(spark, output, tmp_path, n_files):
     rows = spark.range(70, numPartitions=n_files).selectExpr("id", "timestamp_seconds(nullif(id % 9, 0)) AS arrived")
