@@ -119,6 +119,7 @@ class Arima(Model):
 
     fits: DataFrame
     grain: str
+    n_fitted_rows: int
 
     works_on_streams = False
 
@@ -129,7 +130,8 @@ class Arima(Model):
         ahead = bucketed.select(SERIES, "_bucket").distinct().join(facts, SERIES).where(F.col("_bucket") > F.col("end"))
         wanted = ahead.select(F.col(SERIES).alias(SERIES), "_bucket")
         schema = f"{SERIES} string, _bucket bigint, step_ahead int, {PREDICTION} double"
-        forecasts = by_series(self.fits).cogroup(by_series(wanted)).applyInArrow(_forecast, schema)
+        paired = by_series(self.fits, self.n_fitted_rows).cogroup(by_series(wanted, self.n_fitted_rows))
+        forecasts = paired.applyInArrow(_forecast, schema)
         described = materialize(forecasts.join(facts.drop("end"), SERIES))
         return lookup(bucketed, described, [SERIES, "_bucket"]).drop("_bucket")
 
@@ -162,5 +164,5 @@ def arima(
         return pa.table({SERIES: [key[0]], "end": [series["bucket"][-1]], **state})
 
     lists = ", ".join(f"{name} array<double>" for name in ("ar", "ma", "carry", "history", "shocks"))
-    fits = bucket_means(examples.rows, grain).applyInArrow(fit, f"{SERIES} string, end bigint, {lists}")
-    return Arima(materialize(fits), grain)
+    fits = bucket_means(examples, grain).applyInArrow(fit, f"{SERIES} string, end bigint, {lists}")
+    return Arima(materialize(fits), grain, examples.size)

@@ -18,10 +18,11 @@ from sensorloom.operators.partitioning import spread
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES
 from sensorloom.preparation.prepared import Examples
-from sensorloom.session import shuffle_partitions
+from sensorloom.session import tasks_for
 from sensorloom.storage import materialize
 
 _COUNTS = "_counts"
+_TASK_DOCUMENTS = 5000
 
 
 @persistent
@@ -93,7 +94,7 @@ def text_topics(
     Whole texts are read; the model knows the ``vocabulary`` commonest words. Only the compact word counts are dealt
     out by key, which makes the fit independent of how the texts are stored.
     """
-    name, tasks = column(key), shuffle_partitions(documents.sparkSession)
+    name, tasks = column(key), tasks_for(documents.sparkSession, documents.count(), _TASK_DOCUMENTS)
     has_words = column(text).rlike(r"\p{L}")
     if documents.where(has_words).isEmpty():
         raise ValueError("There are no words to fit")

@@ -14,30 +14,32 @@ from sensorloom.operators.partitioning import lookup
 from sensorloom.persistence import persistent
 from sensorloom.preparation import LABEL, SERIES, TIME
 from sensorloom.preparation.prepared import Examples
-from sensorloom.session import shuffle_partitions
+from sensorloom.session import tasks_for
 from sensorloom.storage import materialize
 
 DAY_HOURS, WEEK_HOURS = 24, 168
 
+_TASK_ROWS = 50_000
 _FIT_SCHEMA = "end double, level double, slope double, knots array<double>, bends array<double>, waves array<double>"
 
 
-def bucket_means(rows: DataFrame, grain: str) -> GroupedData:
+def bucket_means(examples: Examples, grain: str) -> GroupedData:
     """Per ``SERIES`` and time ``bucket``, the mean label as ``value``, grouped by series.
 
     This is what a per-series fit receives. Its size is bounded by the calendar, 8,760 rows for a year of hours,
     however many readings a series has.
     """
+    rows = examples.rows
     if TIME not in rows.columns:
         raise ValueError("No usable time column: time-series models need rows prepared with a time")
     bucket = F.unix_micros(bucket_start(TIME, grain)).alias("bucket")
     means = rows.where(F.col(TIME).isNotNull()).groupBy(SERIES, bucket).agg(F.avg(LABEL).alias("value"))
-    return by_series(means)
+    return by_series(means, examples.size)
 
 
-def by_series(rows: DataFrame) -> GroupedData:
+def by_series(rows: DataFrame, n_rows: int) -> GroupedData:
     """Work on a series costs far more than its bytes suggest, so Spark must not merge these tasks by size."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), SERIES).groupBy(SERIES)
+    return rows.repartition(tasks_for(rows.sparkSession, n_rows, _TASK_ROWS), SERIES).groupBy(SERIES)
 
 
 @persistent
@@ -121,5 +123,5 @@ def trend_season(
         fitted = _fit_series(hours, values, cycles, n_changepoints, trend_stiffness)
         return pa.Table.from_pylist([{SERIES: key[0], **fitted}])
 
-    fits = bucket_means(examples.rows, grain).applyInArrow(fit, f"{SERIES} string, {_FIT_SCHEMA}")
+    fits = bucket_means(examples, grain).applyInArrow(fit, f"{SERIES} string, {_FIT_SCHEMA}")
     return TrendAndSeason(materialize(fits), cycles.tolist())

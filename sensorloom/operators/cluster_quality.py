@@ -81,6 +81,7 @@ def _silhouettes(scored: DataFrame, others: DataFrame, tile_points: int) -> Data
     """The silhouette of each scored point against ``others``, which must include the scored points themselves."""
     sides = {"row": scored, "column": others}
     strips = {name: max(1, math.ceil(side.count() / tile_points)) for name, side in sides.items()}
+    tasks = min(2 * math.prod(strips.values()), shuffle_partitions(scored.sparkSession))
 
     def tiled(own: str, across: str) -> GroupedData:
         """Each point of one side lies in one strip of the distance matrix, and is sent to all tiles of that strip."""
@@ -91,7 +92,7 @@ def _silhouettes(scored: DataFrame, others: DataFrame, tile_points: int) -> Data
             f"pmod(hash(id), {strips[own]}) AS {own}",
             f"explode(sequence(0, {strips[across] - 1})) AS {across}",
         )
-        return placed.repartition(shuffle_partitions(placed.sparkSession), *strips).groupBy(*strips)
+        return placed.repartition(tasks, *strips).groupBy(*strips)
 
     tiles = tiled("row", across="column").cogroup(tiled("column", across="row"))
     partial = tiles.applyInArrow(_sum_distances, "id bigint, cluster string, other string, total double, size bigint")

@@ -89,24 +89,26 @@ class _Blocks:
         self, requests: DataFrame, stored: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Bring the requests and points of each block together. A block in great demand is served by several copies."""
-        copies = self._copies_needed(requests)
+        busy = self._busy_blocks(requests)
+        listed = ", ".join(f"{block}L, {count}" for block, count in busy.items())
+        copies = F.expr(f"coalesce(try_element_at(map({listed}), block), 1)") if busy else F.lit(1)
+        n_tiles = self.cells.n_leaves * self.parts + sum(busy.values()) - len(busy)
+        tasks = min(2 * n_tiles, shuffle_partitions(requests.sparkSession))
 
         def tiles(rows: DataFrame, copy: Column) -> GroupedData:
             # Tiles cost far more than their bytes suggest, so Spark must not merge their tasks by size.
-            dealt = rows.withColumn("copy", copy).repartition(shuffle_partitions(rows.sparkSession), "block", "copy")
-            return dealt.groupBy("block", "copy")
+            return rows.withColumn("copy", copy).repartition(tasks, "block", "copy").groupBy("block", "copy")
 
         asking = tiles(requests, F.pmod(F.xxhash64("id"), copies).cast("int"))
         serving = tiles(stored, F.explode(F.sequence(F.lit(0), copies - 1)))
         return asking.cogroup(serving).applyInArrow(answer, schema)
 
-    def _copies_needed(self, requests: DataFrame) -> Column:
-        """Per ``block``, enough copies that none has to serve more than twice the average number of requests."""
+    def _busy_blocks(self, requests: DataFrame) -> dict[int, int]:
+        """The blocks with more than twice the average number of requests, and how many copies each of them needs."""
         demand = dict(requests.groupBy("block").count().collect())
         average = sum(demand.values()) // (self.cells.n_leaves * self.parts)
         most = min(self.tile_points, max(_LEAST_TILE_REQUESTS, 2 * average))
-        busy = ", ".join(f"{block}L, {math.ceil(count / most)}" for block, count in demand.items() if count > most)
-        return F.expr(f"coalesce(try_element_at(map({busy}), block), 1)") if busy else F.lit(1)
+        return {block: math.ceil(count / most) for block, count in demand.items() if count > most}
 
 
 def nearest(

@@ -15,6 +15,7 @@ from sensorloom.plans.training import record_model
 from sensorloom.preparation.cleaning import drop_incomplete
 from sensorloom.queries import tables
 from sensorloom.queries.tables import MEASURED_AT, STATION_SERIES
+from sensorloom.session import tasks_for
 from sensorloom.sources.folders import FolderStore
 from sensorloom.storage import new_folder
 from sensorloom.streaming import alerts, forecast_errors, ingest, summaries
@@ -30,6 +31,14 @@ DOCUMENT_SCHEMA = "doc_key string, collection_name string, stored_at timestamp,
 FORECAST_SCHEMA = """station_id bigint, dateissuedutc timestamp, forecast_horizon string, prediction double,
     run_id string, prediction_time timestamp"""
 
+STATE_PARTITION_ROWS = 500_000
+
+
+def _output_with_state(spark: SparkSession, folder: str, table: str, home: str) -> StreamOutput:
+    """An output with as many state partitions as the streamed table calls for."""
+    n_rows = tables.read(spark, folder, table).count()
+    return StreamOutput(spark, home, state_partitions=tasks_for(spark, n_rows, STATE_PARTITION_ROWS))
+
 
 def _feed(output: StreamOutput, folder: str, table: str, schema: str, arrival: str) -> DataFrame:
     path = FolderStore(output.spark, folder).location(table)
@@ -56,7 +65,7 @@ def stream_rule_alerts(spark: SparkSession, folder: str, home: str | None = None
 
 def stream_anomaly_alerts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """One alert for each live detector reading that falls outside a saved model of normal air."""
-    output = StreamOutput(spark, home or new_folder(spark, "live-anomalies"))
+    output = _output_with_state(spark, folder, "smoke_readings", home or new_folder(spark, "live-anomalies"))
     history = RunHistory(spark, f"{output.folder}/history")
     if not history.has_model("normal-air"):
         normal = drop_incomplete(tables.detector_readings(spark, folder, "fire_alarm = 0"), tables.CHANNELS)
@@ -92,7 +101,7 @@ def stream_station_freshness(
     spark: SparkSession, folder: str, home: str | None = None, now: str = tables.REPORT_TIME
 ) -> DataFrame:
     """Each station's newest measurement on the live feed, and whether it has gone stale."""
-    output = StreamOutput(spark, home or new_folder(spark, "live-freshness"))
+    output = _output_with_state(spark, folder, "air_readings", home or new_folder(spark, "live-freshness"))
     await_all(summaries.keep_freshness(_reading_feed(output, folder), output, STATION_SERIES, now))
     return output.read(summaries.FRESHNESS)
 
@@ -119,7 +128,7 @@ def stream_forecast_upsert(spark: SparkSession, folder: str, home: str | None =
 
 def stream_forecast_errors(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Every forecast against every timely measurement of its moment, paired live as either arrives."""
-    output = StreamOutput(spark, home or new_folder(spark, "live-errors"))
+    output = _output_with_state(spark, folder, "air_readings", home or new_folder(spark, "live-errors"))
     timely = _reading_feed(output, folder, "pm10").where(summaries.in_time(MEASURED_AT, "received_at"))
     measured = timely.withColumnRenamed("pm10", "actual").drop("received_at")
     await_all(forecast_errors.pair_forecasts(_forecast_feed(output, folder), measured, output, STATION_SERIES))

@@ -1,5 +1,6 @@
 """The Spark session that the command line runs in, and what the library needs to know about any session."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -38,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """A task count for shuffles that Spark does not adapt: enough for all cores, and at most the session's own."""
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+    return min(wanted, shuffle_partitions(spark))
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Do independent pieces of Spark work at the same time, such as fitting several models.
 

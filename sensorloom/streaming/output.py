@@ -3,6 +3,7 @@
 A job starts one Spark query per table that it writes, and returns them for ``await_all``.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from sensorloom.sources.versioned import Progress, VersionedTable
 from sensorloom.storage import Files
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOutput:
@@ -19,32 +23,37 @@ class StreamOutput:
 
     Checkpoints and tables share one folder because they belong together. Each table remembers the last micro-batch
     it took, so a job that is started again on the same folder continues without losing or doubling rows.
+
+    A job with state divides it into ``state_partitions``, by default as many as the session gives a shuffle. Each
+    costs a task and some files per micro-batch, and Spark keeps the number of the first start for good.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet table through Spark's file sink."""
         files = Files(self.spark)
         if not files.exists(self._schema_path(name)):
             files.create(self._schema_path(name), stream.schema.toDDL())
-        return self._writer(stream, name).partitionBy(*partition_by).format("parquet").start(self.path(name))
+        writer = stream.writeStream.format("parquet").option("path", self.path(name)).partitionBy(*partition_by)
+        return self._start(writer, name)
 
     def update(
         self, stream: DataFrame, name: str, write: Callable[[DataFrame, VersionedTable, Progress], None]
     ) -> StreamingQuery:
         """Let ``write`` change a versioned table by each micro-batch, passing the progress mark on to the table."""
         table = VersionedTable(self.spark, self.path(name))
-        writer = self._writer(stream, name).foreachBatch(lambda batch, number: write(batch, table, ("stream", number)))
-        return writer.start()
+        writer = stream.writeStream.foreachBatch(lambda batch, number: write(batch, table, ("stream", number)))
+        return self._start(writer, name)
 
     def keep_whole(self, aggregate: DataFrame, name: str) -> StreamingQuery:
         """After every micro-batch, make the complete result of a streaming aggregate a versioned table's content."""
         table = VersionedTable(self.spark, self.path(name))
-        writer = self._writer(aggregate, name).outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
-        return writer.start()
+        writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+        return self._start(writer, name)
 
     def read(self, name: str) -> DataFrame:
         """What the job has committed to one of its tables so far, which may be no rows at all."""
@@ -59,9 +68,17 @@ class StreamOutput:
     def _schema_path(self, name: str) -> str:
         return f"{self.path(name)}/_schema.ddl"
 
-    def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
+        # A query copies the session's settings when it starts, so this one is changed only for that moment.
+        with _STARTING:
+            usual = self.spark.conf.get(_SHUFFLE_SETTING)
+            self.spark.conf.set(_SHUFFLE_SETTING, self.state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_SHUFFLE_SETTING, usual)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

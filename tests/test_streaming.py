@@ -125,6 +125,15 @@ def test_freshness_never_moves_back(deliver, output):
     assert_rows(output.read(summaries.FRESHNESS), expected)
 
 
+def test_the_number_of_state_partitions_leaves_the_session_alone(spark, tmp_path):
+    table(READING, BATCHES[0]).write.parquet(f"{tmp_path}/feed")
+    output = StreamOutput(spark, f"{tmp_path}/job", state_partitions=2)
+    (query,) = summaries.keep_freshness(read_feed(spark, f"{tmp_path}/feed", READING), output, STATIONS)
+    await_all([query])
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_an_older_row_that_arrives_later_does_not_win(deliver, output):
     batches = [[(1, at(0), 2), (1, at(30), 1)], [(1, at(0), 1), (1, at(30), 3), (1, None, 9)], [(2, at(0), None)] * 2]
     schema = "station int, time timestamp, made int"
