@@ -1,5 +1,7 @@
 """Every registered model learns a planted pattern, and predicts the same after being saved and loaded."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.sql import Observation
@@ -38,31 +40,50 @@ def fit_and_reload(rows, tmp_path, target, task, name, params, **settings):
     return scored.sort_by("id").to_pandas()
 
 
-@pytest.mark.parametrize("name", available_models()["classification"])
-def test_classifiers_separate_three_classes(blobs, tmp_path, name):
+@pytest.fixture(scope="module")
+def predictions(blobs, tmp_path_factory):
+    """Gives what a reloaded model makes of the blobs. All models are fitted side by side, which saves waiting."""
     rules = {"PM2.5": {">": 3, "label": "b"}, "Temperature[C]": {">": 3, "label": "c"}}
-    params = {"rules": rules, "default_label": "a"} if name == "rules" else QUICK
-    found = fit_and_reload(blobs, tmp_path, "label", "classification", name, params)
+    setups = {
+        "classification": ("label", {**QUICK, "rules": rules, "default_label": "a"}),
+        "regression": ("y", QUICK),
+        "deep_learning": ("y", QUICK),
+        "clustering": (None, {"n_clusters": 3, "n_components": 3}),
+        "anomaly_detection": (None, {"contamination": 0.02}),
+    }
+    threads = ThreadPoolExecutor(4)
+    started = {
+        (task, name): threads.submit(fit_and_reload, blobs, tmp_path_factory.mktemp(name), target, task, name, params)
+        for task, (target, params) in setups.items()
+        for name in available_models()[task]
+    }
+    yield lambda task, name: started[task, name].result()
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", available_models()["classification"])
+def test_classifiers_separate_three_classes(predictions, name):
+    found = predictions("classification", name)
     assert (found.prediction == found.label).mean() > 0.98
 
 
 @pytest.mark.parametrize(
     ("task", "name"), [(task, name) for task in ("regression", "deep_learning") for name in available_models()[task]]
 )
-def test_regressors_predict_in_real_units(blobs, tmp_path, task, name):
-    found = fit_and_reload(blobs, tmp_path, "y", task, name, QUICK)
+def test_regressors_predict_in_real_units(predictions, task, name):
+    found = predictions(task, name)
     assert ((found.prediction - found.y) ** 2).mean() < 0.02 * found.y.var()
 
 
 @pytest.mark.parametrize("name", available_models()["clustering"])
-def test_clusterings_find_the_blobs(blobs, tmp_path, name):
-    found = fit_and_reload(blobs, tmp_path, None, "unsupervised", name, {"n_clusters": 3, "n_components": 3})[:-1]
+def test_clusterings_find_the_blobs(predictions, name):
+    found = predictions("clustering", name)[:-1]
     assert found.prediction.nunique() == len(found.groupby(["label", "prediction"])) == 3
 
 
 @pytest.mark.parametrize("name", available_models()["anomaly_detection"])
-def test_detectors_flag_the_far_row_and_few_others(blobs, tmp_path, name):
-    found = fit_and_reload(blobs, tmp_path, None, "anomaly detection", name, {"contamination": 0.02})
+def test_detectors_flag_the_far_row_and_few_others(predictions, name):
+    found = predictions("anomaly_detection", name)
     assert found.prediction.iloc[-1] == -1 and set(found.prediction) == {-1, 1}
     assert (found.prediction == -1).mean() < 0.05
 
@@ -198,6 +219,7 @@ def test_customary_names_and_parameters_are_understood(caplog):
     choice = choose_model("Classification", "RandomForestClassifier", {"random_state": 1, "n_jobs": -1})
     assert (choice.name, choice.params) == ("random_forest", {"seed": 1}) and "n_jobs" in caplog.text
     assert choose_model("unsupervised", "KMeans").task == "clustering"
+    assert choose_model("anomaly detection", "IsolationForest").name == "isolation_forest"
     assert choose_model("regression", "SVR").name == "kernel_svr" and "different method" not in caplog.text
     assert choose_model("clustering", "OPTICS").name == "dbscan" and "different method" in caplog.text
 
