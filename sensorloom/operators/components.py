@@ -5,6 +5,7 @@ given. Leaders are ranked by a fresh hash in every step, which removes a fixed s
 chains are.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,14 +16,21 @@ from pyspark.sql import functions as F
 from sensorloom.operators.partitioning import balanced_join
 from sensorloom.storage import materialize
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for edges ``a``-``b`` between different nodes. A component is named after a node."""
     merges = []
     while True:
         step = len(merges)
-        ranked = _distinct_edges(edges).select("a", "b", _rank("a", step), _rank("b", step))
+        edges = materialize(_distinct_edges(edges))
+        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+        ranked = edges.coalesce(tasks).select("a", "b", _rank("a", step), _rank("b", step))
         local = materialize(ranked.mapInArrow(_local_leaders, "node bigint, leader bigint"))
+        if tasks == 1:
+            merges.append(local.toDF("node", "component"))
+            break
         best = F.min_by("leader", _rank("leader", step)).alias("component")
         merged = materialize(local.groupBy("node").agg(best, F.expr("min(leader) < max(leader) AS is_contested")))
         merges.append(merged.select("node", "component"))
@@ -52,14 +60,18 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     a, b, rank_a, rank_b = (values.to_numpy() for values in pa.Table.from_batches(batches).columns)
     _, first_seen, places = np.unique(np.append(rank_a, rank_b), return_index=True, return_inverse=True)
     nodes, (one_end, other_end) = np.append(a, b)[first_seen], np.split(places, 2)
-    root = np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes, "leader": nodes[unite(np.arange(len(nodes)), one_end, other_end)]})
+
+
+def unite(root: np.ndarray, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """``root`` gives each position the lowest one connected to it. Returns the same after adding some edges."""
     while (root[one_end] != root[other_end]).any():
         # Hook the higher root of every edge onto the lower one, then shorten the chains that this makes.
         lower, higher = np.sort([root[one_end], root[other_end]], axis=0)
         np.minimum.at(root, higher, lower)
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+    return root
 
 
 def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:

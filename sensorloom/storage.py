@@ -39,6 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compressed, and later passes read only the columns they need."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 class Files:
     """Reads and writes the small text files that describe runs, models and table versions."""
 

@@ -68,7 +68,7 @@ def test_components_follow_long_chains_and_stars(request, is_divided):
         request.getfixturevalue("many_partitions")
     chain = np.random.default_rng(6).permutation(300).tolist()
     edges = [*zip(chain, chain[1:]), *[(500, leaf) for leaf in range(400, 500)], (-1, -2), (-2, -1), (700, 700)]
-    found = frame_of(connected_components(table("a long, b long", edges)))
+    found = frame_of(connected_components(table("a long, b long", edges), edges_per_task=20 if is_divided else 1000))
     assert sorted(found.groupby("component").node.agg(list)) == [[-2, -1], list(range(300)), list(range(400, 501))]
 
 
