@@ -55,6 +55,11 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def address(self, path: str) -> str:
+        """The full URI of ``path``, which means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
