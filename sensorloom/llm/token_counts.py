@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -73,15 +74,15 @@ def _splice(marks: DataFrame) -> DataFrame:
 def _count_single_chunks(file: TokenizerFile, chunk_chars: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The count of each text that fits into one chunk, and the text itself of the others."""
     for batch in slices(batches):
-        texts = batch["text"]
-        is_huge = pc.greater(pc.utf8_length(texts), chunk_chars)
-        n_tokens = file.load(Encoder).encode(pc.if_else(is_huge, "", texts)).value_lengths()
+        texts, every_row = batch["text"], np.arange(len(batch))
+        is_huge = pc.utf8_length(texts).to_numpy() > chunk_chars
+        n_tokens = file.load(Encoder).encode(texts.take(pa.array(every_row, mask=is_huge))).value_lengths()
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-                "n_tokens": pc.if_else(is_huge, None, n_tokens.cast(pa.int64())),
-                "text": pc.if_else(is_huge, texts, None),
+                "n_tokens": pa.array(n_tokens.to_numpy(), pa.int64(), mask=is_huge),
+                "text": texts.take(pa.array(every_row, mask=~is_huge)),
             }
         )
 

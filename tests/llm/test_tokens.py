@@ -86,6 +86,14 @@ def test_spliced_counts_are_exact_also_where_overlaps_must_widen(path, overlap):
     assert_rows(count_tokens(documents(rows), path, chunk_chars=157, overlap_chars=overlap), expected)
 
 
+def test_a_batch_of_several_slices_is_counted_and_encoded_like_its_texts_alone():
+    texts = [prose(2, 4000), prose(3, 7000), None]
+    rows = [(number, texts[number % 3]) for number in range(240)]
+    docs, counts = documents(rows).coalesce(1), [len(library_ids(WORDS, text)) for text in texts]
+    assert_rows(count_tokens(docs, WORDS).drop("n_bytes"), [(number, counts[number % 3]) for number, _ in rows])
+    assert_rows(bpe.decode(bpe.encode(docs, BYTES), BYTES).drop("ids"), [(number, text or "") for number, text in rows])
+
+
 @given(st.lists(st.integers(1, 20), max_size=80))
 @settings(deadline=None, database=None)
 def test_the_plan_equals_placing_pieces_one_by_one(lengths):
