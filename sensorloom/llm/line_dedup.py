@@ -103,7 +103,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     keyed = spread(docs.select(document_key().alias("key"), whole_text().alias("text")))
     lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
-    return lines.selectExpr("struct(key, number) AS place", f"substr(unhex(md5(line)), 1, {_DIGEST_BYTES}) AS digest", "line")
+    digest = f"substr(unhex(md5(line)), 1, {_DIGEST_BYTES}) AS digest"
+    return lines.selectExpr("struct(key, number) AS place", digest, "line")
 
 
 def _sign_lines(tolerance: Tolerance, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -111,8 +112,10 @@ def _sign_lines(tolerance: Tolerance, batches: Batches) -> Iterator[pa.RecordBat
     for batch in slices(batches, "line"):
         lines = python_values(batch["line"])
         n_segments, plans = zip(*map(substrings, map(len, lines)))
-        keys = [xxhash.xxh64_digest(line[span].encode(), index) for line, plan in zip(lines, plans) for index, span in plan]
-        keys = pa.ListArray.from_arrays(bounds_of(list(map(len, plans))), np.frombuffer(b"".join(keys), np.int64))
+        hashes = b"".join(
+            xxhash.xxh64_digest(line[span].encode(), index) for line, plan in zip(lines, plans) for index, span in plan
+        )
+        keys = pa.ListArray.from_arrays(bounds_of(list(map(len, plans))), np.frombuffer(hashes, np.int64))
         signed = batch.drop_columns("line").append_column("n_segments", pa.array(n_segments, pa.int32()))
         yield signed.append_column("keys", keys)
 
@@ -128,7 +131,8 @@ def _edited_lines(lines: DataFrame, signed: DataFrame, tolerance: Tolerance, blo
 
     fetched = lookup(lines, materialize(hits.select("digest").distinct()), ["digest"], "left_semi")
     fetched = fetched.groupBy("digest").agg(F.any_value("line").alias("line"), F.min("place").alias("place"))
-    candidates = numbered(fetched.withColumn("n_chars", F.length("line")), "similar-lines").withColumnRenamed("row", "node")
+    candidates = numbered(fetched.withColumn("n_chars", F.length("line")), "similar-lines")
+    candidates = candidates.withColumnRenamed("row", "node")
     entries = hits.join(candidates, "digest").select("bucket", "node", "is_indexed", "n_chars", "line")
     weight = 1 + F.col("n_chars") / _CHARS_PER_WEIGHT
     links = link_within_buckets(entries, partial(_matcher, tolerance), block_rows, weight)

@@ -32,7 +32,8 @@ def link_within_buckets(
     load = F.sum(F.lit(1) if weight is None else weight)
     crowded = entries.groupBy("bucket").agg(F.ceil(load / block_rows).alias("n_blocks")).where("n_blocks > 1")
     salted = lookup(entries, materialize(crowded), ["bucket"]).fillna({"n_blocks": 1})
-    salted = salted.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other")
+    salted = salted.withColumn("own", F.expr("pmod(xxhash64(node), n_blocks)"))
+    salted = salted.withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
     tiled = salted.selectExpr(
         "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
         "tinyint(sign(own - other)) AS side",

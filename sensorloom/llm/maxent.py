@@ -123,14 +123,14 @@ def learn_in_parallel(
     start = shares.sparkSession.sparkContext.broadcast(vars(model))
 
     def learn(batches: Batches) -> Iterator[pa.RecordBatch]:
-        before = Softmax(**start.value)
+        before, learner = Softmax(**start.value), TaskContext.get().partitionId()
         own = Softmax(before.priors, before.weights.copy(), before.visits.copy())
         for examples in examples_of(batches):
             own.learn(examples)
         for shard, rows in enumerate(np.array_split(np.arange(len(own.visits)), _SHARDS)):
             pull = (own.weights[rows] - before.weights[rows]) * own.visits[rows, None]
             sums = np.column_stack([pull, own.visits[rows] - before.visits[rows]]).astype(np.float32)
-            yield pa.record_batch({"shard": [shard], "team": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
+            yield pa.record_batch({"shard": [shard], "team": [learner], "sums": [sums.tobytes()]})
 
     schema = "shard bigint, team bigint, sums binary"
     changes = shares.mapInArrow(learn, schema)

@@ -84,7 +84,8 @@ def measure(text: bytes) -> Statistics:
         return Statistics(0, 0, 0, 0, 0, [0.0] * len(RESOLUTIONS))
     letters = b"".join(words)
     n_continuations, n_symbols, n_capitals, n_digits = (
-        len(letters) - len(letters.translate(None, kind)) for kind in (_CONTINUATION_BYTES, _SYMBOLS, _CAPITALS, _DIGITS)
+        len(letters) - len(letters.translate(None, kind))
+        for kind in (_CONTINUATION_BYTES, _SYMBOLS, _CAPITALS, _DIGITS)
     )
     word_chars = max(len(letters) - n_continuations, 1)
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]

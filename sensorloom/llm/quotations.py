@@ -47,9 +47,8 @@ def link_quotations(messages: DataFrame, scope: str | None = None) -> DataFrame:
     ordered = ordered.withColumnRenamed(INDEX, "place")
     replies = ordered.select("place", "row", "message_id").join(_originals(ordered), "place", "left")
     threads = running_totals(_with_roots(replies).withColumn("turns", F.lit(1)), ["thread"], ["place"], ["turns"])
-    return threads.join(parsed, "row").selectExpr(
-        "conversation_id", "thread", "turns_so_far - 1 AS turn", "depth", "message_id", "reply_to", "role", "content.text"
-    )
+    turns = threads.join(parsed, "row").withColumn("turn", F.col("turns_so_far") - 1)
+    return turns.select("conversation_id", "thread", "turn", "depth", "message_id", "reply_to", "role", "content.text")
 
 
 def chat_transcripts(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -111,7 +110,8 @@ def _passages(lines: Column, salt: Column) -> Column:
         return F.transform(F.array_sort(F.array_distinct(found.depth)), level)
 
     def hashed(level: Column, below: Column) -> Column:
-        paragraphs = F.transform(F.split(F.array_join(level.lines, " "), "  "), lambda text: F.replace(text, F.lit(" ")))
+        spaced = F.split(F.array_join(level.lines, " "), "  ")
+        paragraphs = F.transform(spaced, lambda text: F.replace(text, F.lit(" ")))
         parts = F.filter(F.concat(level.lines, paragraphs), lambda text: F.length(text) >= LEAST_PASSAGE_CHARS)
         whole = F.nullif(F.array_join(level.lines, ""), F.lit(""))
         in_context = F.concat(whole, F.lit(" "), F.array_join(below.lines, ""))
@@ -166,6 +166,12 @@ def _with_roots(replies: DataFrame) -> DataFrame:
     while not (climbed := snapshot(climbed, "threads")).where("NOT is_rooted").isEmpty():
         above = climbed.selectExpr("place AS thread", "struct(thread, conversation_id, depth, is_rooted) AS above")
         climbed = balanced_join(climbed, above, ["thread"], "inner").selectExpr(
-            "place", "row", "reply_to", "above.thread", "above.conversation_id", "depth + above.depth AS depth", "above.is_rooted"
+            "place",
+            "row",
+            "reply_to",
+            "above.thread",
+            "above.conversation_id",
+            "depth + above.depth AS depth",
+            "above.is_rooted",
         )
     return climbed

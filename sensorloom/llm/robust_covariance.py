@@ -171,7 +171,8 @@ def _advance_large_groups(blocks: DataFrame, fits: DataFrame, width: int) -> Dat
         advanced = fit.advanced(bins["slot"].to_numpy(), to_matrix(bins["sums"]))
         return pa.table({"group": state["name"], "fit": [advanced.flat()]})
 
-    binned = lookup(blocks, fits, ["group"], "inner").mapInArrow(summarize, "group string, slot long, sums array<double>")
+    unfinished = lookup(blocks, fits, ["group"], "inner")
+    binned = unfinished.mapInArrow(summarize, "group string, slot bigint, sums array<double>")
     sums = F.array(*[F.sum(F.col("sums")[term]) for term in range((width + 1) * (width + 2) // 2)])
     totals = binned.groupBy("group", "slot").agg(sums.alias("sums"))
     return totals.groupBy("group").cogroup(fits.toDF("name", "fit").groupBy("name")).applyInArrow(advance, _FITS)

@@ -93,7 +93,8 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE, block_
     points = materialize(nodes.select("node").distinct()).withColumn("point", _segment_counts(F.col("node")))
     masks = grid_masks(points.count(), max_distance)
     cells = F.array(*[F.xxhash64(F.lit(mask), F.col("point").bitwiseAND(mask)) for mask in masks])
-    return link_within_buckets(points.withColumn("bucket", F.explode(cells)), partial(_matcher, max_distance), block_rows)
+    entries = points.withColumn("bucket", F.explode(cells))
+    return link_within_buckets(entries, partial(_matcher, max_distance), block_rows)
 
 
 def grid_masks(n_points: int, max_distance: int) -> list[int]:

@@ -114,10 +114,9 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
     """
     records = snapshot(chunks.where("is_last").drop("url", "data"), "archive-records")
     revisited = records.select(F.col("refers_to_record").alias("record_id")).dropna().distinct()
-    responses = records.join(revisited, "record_id", "left_semi").select(
-        F.col("record_id").alias("refers_to_record"), F.struct("page_id", "bytes_so_far", "digest_so_far").alias("response")
-    )
-    responses = materialize(responses.distinct())
+    response = F.struct("page_id", "bytes_so_far", "digest_so_far")
+    responses = records.join(revisited, "record_id", "left_semi").select("record_id", response).distinct()
+    responses = materialize(responses.toDF("refers_to_record", "response"))
     revisits = lookup(records.where("record_type <=> 'revisit'"), responses, ["refers_to_record"])
     revisits = revisits.withColumns({name: F.col("response")[name] for name in ("bytes_so_far", "digest_so_far")})
     return revisits.unionByName(records.where("NOT record_type <=> 'revisit'"), allowMissingColumns=True).selectExpr(

@@ -38,7 +38,8 @@ def echoing(seed: int) -> str:
 def test_base_scores_of_odd_rows_with_most_tokens_joined(many_partitions):
     rows = odd_rows(["x" * 500, "ONE two", prose(1, 30_000), prose(2, 300)])
     training = rows[::2]
-    scores = train_language_model(documents(training), hash_bits=8, broadcast_tokens=10).score(documents(rows)).toArrow()
+    model = train_language_model(documents(training), hash_bits=8, broadcast_tokens=10)
+    scores = model.score(documents(rows)).toArrow()
     assert_rows(scores.drop_columns("score"), plain_scores(rows, training))
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 

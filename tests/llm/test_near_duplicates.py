@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -53,10 +54,11 @@ def test_simhash_groups_and_their_survivors():
     rows = odd_rows([prose(1, 900) + f" {prose(seed, 2)}" for seed in range(20)] + ["ONE", "a b c d", prose(2, 50)])
     expected = plain_simhash_groups(rows)
     found = rows_of(simhash_groups(documents(rows)))
-    assert sorted(((doc_id, bits % 2**64, group) for doc_id, bits, group in found), key=str) == sorted(expected, key=str)
+    assert Counter((doc_id, bits % 2**64, group) for doc_id, bits, group in found) == Counter(expected)
     kept = drop_near_duplicates(documents(rows))
     assert kept.columns == documents(rows).columns
-    assert_rows(kept.select("doc_id", "text"), {row for row, (doc_id, _, group) in zip(rows, expected) if doc_id == group})
+    leaders = {row for row, (doc_id, _, group) in zip(rows, expected) if doc_id == group}
+    assert_rows(kept.select("doc_id", "text"), leaders)
 
 
 def test_simhash_query(spark):
@@ -184,7 +186,8 @@ def plain_embedding_groups(rows: list[tuple], threshold: float = 0.93) -> list[t
         is_linked = np.triu(matrix @ matrix.T / np.outer(norms, norms) >= threshold, 1)
         links += np.array(positions)[np.argwhere(is_linked)].tolist()
     ids, degrees = [row[0] for row in rows], np.bincount(np.array(links, int).ravel(), minlength=len(rows)).tolist()
-    return [(own, degree, group, own == group) for own, degree, group in zip(ids, degrees, smallest_reachable(ids, links))]
+    groups = smallest_reachable(ids, links)
+    return [(own, degree, group, own == group) for own, degree, group in zip(ids, degrees, groups)]
 
 
 @pytest.mark.parametrize("block_rows", [None, 40])

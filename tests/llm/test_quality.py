@@ -27,7 +27,8 @@ def plain_counts(text: str | None) -> tuple:
 
 
 def test_counts_of_odd_texts():
-    texts = ["a " * 8, "a " * 9, "#é|\n \n#é|\n \n#é| ", f"{prose(1, 9)} x {prose(1, 12)} {prose(2, 38)}", prose(3, 50_000)]
+    partly_repeated = f"{prose(1, 9)} x {prose(1, 12)} {prose(2, 38)}"
+    texts = ["a " * 8, "a " * 9, "#é|\n \n#é|\n \n#é| ", partly_repeated, prose(3, 50_000)]
     rows = odd_rows(texts)
     judged = judge_quality(with_clashes(table(DOCUMENTS, [(*row, None, None) for row in rows])))
     expected = [(doc_id, *plain_counts(text), not plain_counts(text)[-1], None) for doc_id, text in rows]
@@ -40,7 +41,8 @@ def test_each_source_is_judged_by_its_own_bulk():
 
     rows = [(number, prose(number, 80), "xx", "stories") for number in range(60)]
     rows += [(number, tabular(number), "xx", None) for number in range(100, 160)]
-    misfits = [(200, prose(200, 80), "xx", None), *((number, tabular(0), "xx", "stories") for number in range(300, 500))]
+    misfits = [(200, prose(200, 80), "xx", None)]
+    misfits += [(number, tabular(0), "xx", "stories") for number in range(300, 500)]
     docs = with_clashes(table(DOCUMENTS, [*rows, rows[0], *misfits, (None, None, None, None)]))
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns

@@ -5,6 +5,8 @@ from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_rows, rows_of, table
 
 QUESTION = "How do I calibrate the sensor?\nIt drifts every single night.\n\nAnd where is the manual kept?"
+REWRAPPED = "> how do I calibrate\r\n> the SENSOR? It drifts every\r\n>single night."
+INTERLEAVED = "> And where is the manual kept?\nUpstairs.\n> It drifts every single night.\nOdd."
 CODE = "Try this:\n```\n>>> calibrate()\n```"
 
 
@@ -15,8 +17,8 @@ def messages(rows):
 def test_replies_find_their_originals():
     cases = [
         ("a", 1, QUESTION, None, QUESTION),
-        ("b", 2, f"A wrote:\r\n\r\n> how do I calibrate\r\n> the SENSOR? It drifts every\r\n>single night.\r\n{CODE}", "a", CODE),
-        ("c", 3, "> And where is the manual kept?\nUpstairs.\n> It drifts every single night.\nOdd.", "a", "Upstairs.\nOdd."),
+        ("b", 2, f"A wrote:\r\n\r\n{REWRAPPED}\r\n{CODE}", "a", CODE),
+        ("c", 3, INTERLEAVED, "a", "Upstairs.\nOdd."),
         ("d", 4, "Thanks!\n\n> Upstairs.\n> Odd.", "c", "Thanks!"),
         ("e", 5, "Thanks!", None, "Thanks!"),
         ("f", 6, "Welcome.\n> Thanks!\n> C wrote:\n>> Upstairs.\n > > Odd.", "d", "Welcome."),

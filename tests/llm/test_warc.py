@@ -24,7 +24,9 @@ PAGES = [
     (7, "http://e.example/", "x" * 1000),
     (7, "http://e.example/", "x" * 1000),
 ]
-FOREIGN = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:WRONG\r\ncontent-length: 5\r\n\r\nhello\r\n\r\n"
+FOREIGN = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:WRONG\r\ncontent-length: 5\r\n\r\nhello\r\n\r\n"
+)
 
 
 def pages(rows):
@@ -51,7 +53,8 @@ def test_records_come_back_as_written(tmp_path, least_bytes):
     assert_rows(warc.summarize_records(read), plain_records(PAGES, least_bytes))
 
     so_far = b""
-    for _, data, n_bytes, running in rows_of(read.where("page_id = 2"), "chunk_number", "data", "bytes_so_far", "digest_so_far"):
+    large = rows_of(read.where("page_id = 2"), "chunk_number", "data", "bytes_so_far", "digest_so_far")
+    for _, data, n_bytes, running in large:
         so_far += data
         assert len(data) <= 777 and (n_bytes, running) == (len(so_far), digest(so_far))
     assert so_far == LARGE.encode()
