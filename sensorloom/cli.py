@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorloom import queries
 from sensorloom.models.rules import RuleClassifier
 from sensorloom.operators.charts import load_charts
-from sensorloom.operators.display import preview
 from sensorloom.plans.alerts import append_new_alerts
-from sensorloom.plans.job import load_step, run_job
-from sensorloom.plans.reports import export_analysis, refresh_dashboards
+from sensorloom.plans.job import preview_step, run_job
+from sensorloom.plans.reports import export_analysis, refresh_dashboards, refresh_raw_charts
 from sensorloom.plans.scoring import RequestLayout, Scorer, score_requests, score_table
 from sensorloom.plans.settings import Settings, load_settings, section
 from sensorloom.plans.streams import start_stream
 from sensorloom.plans.training import train_from_settings
-from sensorloom.preparation.prepared import Prepared
 from sensorloom.session import get_session
 from sensorloom.sources.connect import open_store, read_source
 from sensorloom.sources.versioned import VersionedTable
@@ -28,8 +26,6 @@ from sensorloom.validation import one_of, required
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 200
-
 
 def _source(spark: SparkSession, settings: Settings) -> DataFrame:
     return read_source(spark, **section(settings, "source"))
@@ -39,17 +35,30 @@ def _scorer(spark: SparkSession, settings: Settings, run_id: str | None) -> Scor
     return Scorer.load(RunHistory(spark, settings.get("history")), settings.get("experiment"), run_id)
 
 
-def _run(spark: SparkSession, settings: Settings, start_at: int | None, stop_after: int | None) -> None:
-    """Run the listed steps, or continue after the last stored one."""
-    log.info("Recorded run %s", run_job(spark, settings, start_at=start_at, stop_after=stop_after).run.run_id)
+def _deliver(result: DataFrame, rows: int | None, output: str | None) -> None:
+    """Write the whole result to the folder ``output``, or else show it, by default whole."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(result.count() if rows is None else rows, truncate=False)
+
 
+def _run(spark: SparkSession, settings: Settings, **how: int | str | None) -> None:
+    """Run the listed steps, continue after the last stored one, or redo one."""
+    log.info("Recorded run %s", run_job(spark, settings, **how).run.run_id)
 
-def _preview(spark: SparkSession, settings: Settings, step: int, order: Sequence[str]) -> None:
+
+def _preview(
+    spark: SparkSession,
+    settings: Settings,
+    step: int,
+    order: Sequence[str] | None,
+    run_time: str | None,
+    rows: int | None,
+    output: str | None,
+) -> None:
     """Show the first rows that a step has stored."""
-    outputs = load_step(spark, settings, step).values()
-    tables = [output.rows if isinstance(output, Prepared) else output for output in outputs]
-    rows = required([table for table in tables if isinstance(table, DataFrame)], f"table of step {step}")[0]
-    preview(rows, order or rows.columns[:1], SHOWN_ROWS).show(SHOWN_ROWS)
+    _deliver(preview_step(spark, settings, step, order, rows, run_time), rows, output)
 
 
 def _train(spark: SparkSession, settings: Settings) -> None:
@@ -98,30 +107,32 @@ def _dashboards(spark: SparkSession, settings: Settings) -> None:
     """Refresh the snapshots of all saved time charts."""
     arguments = dict(section(settings, "dashboards"))
     charts = load_charts(read_source(spark, **section(settings, "charts")))
-    snapshots = VersionedTable(spark, arguments.pop("path", None))
-    refresh_dashboards(_source(spark, settings), charts, snapshots=snapshots, **arguments)
+    path, raw_path, key = (arguments.pop(name, None) for name in ("path", "raw_path", "key"))
+    readings = _source(spark, settings)
+    refresh_dashboards(readings, charts, snapshots=VersionedTable(spark, path), **arguments)
+    if raw_path:
+        arguments["key"] = required(key, "key of the readings")
+        refresh_raw_charts(readings, charts, snapshots=VersionedTable(spark, raw_path), **arguments)
 
 
-def _inventory(spark: SparkSession, settings: Settings) -> None:
+def _inventory(spark: SparkSession, settings: Settings, rows: int | None, output: str | None) -> None:
     """Show the source's tables, columns and row counts."""
-    open_store(spark, section(settings, "source").get("store")).inventory().show(SHOWN_ROWS, truncate=False)
+    _deliver(open_store(spark, section(settings, "source").get("store")).inventory(), rows, output)
 
 
-def _runs(spark: SparkSession, settings: Settings, metrics: Sequence[str]) -> None:
+def _runs(
+    spark: SparkSession, settings: Settings, metrics: Sequence[str], rows: int | None, output: str | None
+) -> None:
     """Show the experiment's runs, newest first, with their metrics."""
     history = RunHistory(spark, settings.get("history"))
     compared = history.compare(required(settings.get("experiment"), "experiment's name"), metrics)
-    compared.drop("steps").orderBy("recency").show(SHOWN_ROWS, truncate=False)
+    _deliver(compared.drop("steps").orderBy("recency"), rows, output)
 
 
-def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> None:
+def _query(spark: SparkSession, name: str, folder: str, rows: int, output: str | None) -> None:
     """Run a ready-made query over a folder of the network's tables."""
     known = queries.ready_made()
-    result = known[one_of(name, known, "query")](spark, folder)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    _deliver(known[one_of(name, known, "query")](spark, folder), rows, output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -138,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = command("run", _run)
-    run.add_argument("--start-at", type=int, help="the step to start at; earlier outputs must be stored")
+    run.add_argument("--start-at", type=int, help="the step to start at or redo; earlier outputs must be stored")
     run.add_argument("--stop-after", type=int, help="the last step to run")
     shown = command("preview", _preview)
     shown.add_argument("--step", type=int, default=1, help="the step's number, from 1")
@@ -151,12 +162,16 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream)
     command("explore", _explore)
     command("dashboards", _dashboards)
-    command("inventory", _inventory)
-    command("runs", _runs).add_argument("--metrics", nargs="+", default=["test_accuracy", "test_rmse", "test_r2_score"])
+    inventory, runs = command("inventory", _inventory), command("runs", _runs)
+    runs.add_argument("--metrics", nargs="+", default=["test_accuracy", "test_rmse", "test_r2_score"])
     query = command("query", _query, has_settings=False)
     query.add_argument("name", help="such as time_grain_averages")
     query.add_argument("folder", help="the folder with the Parquet tables")
-    query.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
+    for scheduled in (run, shown):
+        scheduled.add_argument("--run-time", help="the ISO time of a scheduled run; each time has one run")
+    for listing, usual in ((shown, None), (inventory, None), (runs, None), (query, 20)):
+        listing.add_argument("--rows", type=int, default=usual, help="how many rows to show")
+        listing.add_argument("--output", help="a new folder for the result as Parquet, instead of showing it")
     return parser
 
 

@@ -18,9 +18,8 @@ def with_parsed(rows: DataFrame, text: str | Column, name: str) -> DataFrame:
 
     Spark's parser stops after the first complete value and ignores the rest. The text is therefore parsed as the
     first element of a list, and accepted only if an end mark follows it directly. If a key repeats in an object, the
-    last one counts; Spark can allow that only for a whole session, so this switches the setting on.
+    last one counts; Spark can allow that only for a whole session; see ``session.allow_repeated_json_keys``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.from_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')), "array<variant>", _STRICT)
     parsed = with_costly_columns(rows, {"_pair": pair})
     ends_there = f"try_variant_get(get(_pair, 1), '$', 'string') = '{_END_MARK}'"

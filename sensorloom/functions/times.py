@@ -26,6 +26,9 @@ _YEAR_10000 = 253_402_300_800 * SECOND
 _FIRST_MONDAY = 4 * DAY
 _ISO_CLOCK = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 
+# A point in time, or its ISO text.
+Moment = str | dt.datetime
+
 
 def instant(moment: str | dt.datetime) -> dt.datetime:
     """An aware datetime from ISO text or a datetime; without a zone it is taken as UTC."""

@@ -1,5 +1,6 @@
 """What all models have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -11,6 +12,8 @@ from sensorloom.operators.small_tables import collect_small
 from sensorloom.preparation import FEATURES, LABEL, ROW_ID
 from sensorloom.preparation.targets import MAX_CLASSES
 
+log = logging.getLogger(__name__)
+
 PREDICTION = "prediction"
 ANOMALY, NORMAL = -1, 1
 
@@ -33,6 +36,11 @@ class Model(ABC):
         return None
 
 
+def warn_if_cut_short(model: str, n_iterations: int, max_iter: int) -> None:
+    if n_iterations >= max_iter:
+        log.warning("The %s fit reached its limit of %d iterations before its tolerance", model, max_iter)
+
+
 def flag_above(score: Column, threshold: float) -> Column:
     return F.when(score > threshold, ANOMALY).otherwise(NORMAL)
 

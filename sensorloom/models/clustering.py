@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.vectors import grid_cell
-from sensorloom.models.base import PREDICTION, Model
+from sensorloom.functions.vectors import grid_cell, squared_distance
+from sensorloom.models.base import PREDICTION, Model, warn_if_cut_short
 from sensorloom.operators.matrices import map_vectors, sum_over_batches
 from sensorloom.operators.partitioning import lookup
 from sensorloom.persistence import persistent
@@ -18,6 +18,9 @@ from sensorloom.preparation import FEATURES, ROW_ID
 from sensorloom.preparation.prepared import Examples
 from sensorloom.storage import materialize
 
+# With more coordinates than this, the code that Spark generates grows too long for the JVM to compile.
+_MOST_SPELLED_OUT = 96
+
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each point the position of its nearest centre and the distance to it. Equal points get equal answers."""
@@ -39,6 +42,11 @@ class Centres(Model):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         centres = self.centres
+        if centres.size <= _MOST_SPELLED_OUT:
+            measured = rows.withColumn("_squares", F.array(*[squared_distance(FEATURES, centre) for centre in centres]))
+            least = F.array_min("_squares")
+            answers = {PREDICTION: (F.array_position("_squares", least) - 1).cast("int"), "distance": F.sqrt(least)}
+            return measured.withColumns(answers).drop("_squares")
         found = map_vectors(FEATURES, lambda points: nearest_centre(points, centres), "array<double>")
         answers = {PREDICTION: F.col("_nearest")[0].cast("int"), "distance": F.col("_nearest")[1]}
         return rows.withColumn("_nearest", found).withColumns(answers).drop("_nearest")
@@ -79,7 +87,9 @@ def best_centres(
     if "size" in points.columns:
         estimator.setWeightCol("size")
     fits = [estimator.setSeed(seed + attempt).fit(vectors) for attempt in range(n_init)]
-    return np.array(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters())
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    warn_if_cut_short("k-means", best.summary.numIter, max_iter)
+    return np.array(best.clusterCenters())
 
 
 def kmeans(
@@ -128,11 +138,11 @@ class Hierarchy(Model):
 
 
 def hierarchical(
-    examples: Examples, n_clusters: int = 2, n_twigs: int = 48, max_iter: int = 10, seed: int = 42
+    examples: Examples, n_clusters: int = 2, n_twigs: int = 48, max_iter: int = 300, tol: float = 1e-3, seed: int = 42
 ) -> Hierarchy:
     """Ward's method, started from ``n_twigs`` small k-means clusters instead of single rows, which needs all pairs."""
     with examples.cached(FEATURES) as points:
-        twigs = best_centres(points, max(n_twigs, n_clusters), max_iter, tol=1e-4, seed=seed)
+        twigs = best_centres(points, max(n_twigs, n_clusters), max_iter, tol, seed)
         sizes, sums = _cluster_sums(points, twigs)
     used = sizes > 0
     return Hierarchy(Centres(twigs[used]), _ward_levels(sizes[used], sums[used] / sizes[used, None]), n_clusters)

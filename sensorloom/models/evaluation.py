@@ -1,6 +1,7 @@
 """The metrics that are logged for a run, by task."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +9,41 @@ from pyspark.sql import functions as F
 from sensorloom.functions.columns import column
 from sensorloom.models.base import ANOMALY, PREDICTION, as_points
 from sensorloom.models.predictor import Predictor
-from sensorloom.operators.cluster_quality import estimate_silhouette, separation
+from sensorloom.operators.cluster_quality import centroids_of, estimate_silhouette, separation, silhouettes
 from sensorloom.operators.metrics import classification_report, regression_errors
 from sensorloom.operators.small_tables import collect_small
 from sensorloom.preparation.targets import MAX_CLASSES
+from sensorloom.validation import one_of
 
 log = logging.getLogger(__name__)
 
-# Separation scores compare every cluster with every other, so a run with more clusters goes without them.
-MAX_SCORED_CLUSTERS = 1000
-
 Metrics = dict[str, float | None]
 
 
-def evaluate(predictor: Predictor, scored: DataFrame) -> Metrics:
+@dataclass(frozen=True)
+class Silhouette:
+    """How a run computes its silhouette. The 'exact' method takes time in the square of the number of test rows.
+
+    The 'sampled' one compares about ``scored`` rows with about ``compared`` of each cluster, or with all there are.
+    """
+
+    method: str = "sampled"
+    scored: int = 8192
+    compared: int = 8192
+
+    def __post_init__(self):
+        one_of(self.method, ("sampled", "exact"), "silhouette method")
+
+    def of(self, points: DataFrame, centroids: DataFrame) -> float | None:
+        if self.method == "exact":
+            return silhouettes(points).agg(F.avg("silhouette")).first()[0]
+        return estimate_silhouette(points, self.compared, self.scored, sizes=centroids)
+
+
+def evaluate(predictor: Predictor, scored: DataFrame, silhouette: Silhouette = Silhouette()) -> Metrics:
     """Metrics of predicted test rows. Several horizons each have their own, and the plain names hold their means."""
     if predictor.task in ("clustering", "anomaly_detection"):
-        return _grouping(scored, predictor.task, len(predictor.preparation.encoder.names))
+        return _grouping(scored, predictor.task, len(predictor.preparation.encoder.names), silhouette)
     if predictor.targets[0] is None:
         return {}
     measure = _classification if predictor.task == "classification" else _regression
@@ -57,23 +76,23 @@ def _regression(rows: DataFrame, truth: str, predicted: str) -> Metrics:
     return {"test_mse": errors.mse, "test_rmse": errors.rmse, "test_mae": errors.mae, "test_r2_score": errors.r2}
 
 
-def _grouping(rows: DataFrame, task: str, width: int) -> Metrics:
+def _grouping(rows: DataFrame, task: str, width: int, silhouette: Silhouette) -> Metrics:
     """Counts and separation scores. The label -1 marks an anomaly, or noise, which is no cluster."""
-    is_outside = F.col(PREDICTION) == ANOMALY
-    n_rows, n_labels, n_outside = rows.agg(F.count("*"), F.count_distinct(PREDICTION), F.count_if(is_outside)).first()
+    points = as_points(rows, F.col(PREDICTION).alias("cluster"))
+    centroids, outside = centroids_of(points, width), F.expr(f"if(cluster = {ANOMALY}, size, 0)")
+    n_rows, n_labels, n_outside = centroids.agg(F.sum("size"), F.count("*"), F.sum(outside)).first()
     if task == "anomaly_detection":
         counts = {"n_anomalous": n_outside, "n_normal": n_rows - n_outside}
     else:
         counts = {"n_clusters": n_labels - bool(n_outside)}
-    if not 1 < n_labels <= MAX_SCORED_CLUSTERS:
-        log.warning("The test rows fall into %d groups, so their separation is not scored", n_labels)
+    if n_labels < 2:
+        log.warning("The test rows all fall into one group, so there is no separation to score")
         return counts
 
-    points = as_points(rows, F.col(PREDICTION).alias("cluster"))
-    scores = separation(points, width)
+    scores = separation(points, width, centroids)
     return {
         **counts,
-        "silhouette_score": estimate_silhouette(points),
+        "silhouette_score": silhouette.of(points, centroids),
         "davies_bouldin_score": scores.davies_bouldin,
         "calinski_harabasz_score": scores.calinski_harabasz,
     }

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.vectors import position_of_largest, weighted_sum
-from sensorloom.models.base import PREDICTION, Model, class_label
+from sensorloom.models.base import PREDICTION, Model, class_label, warn_if_cut_short
 from sensorloom.operators.matrices import map_vectors, moments
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES, LABEL
@@ -63,10 +63,11 @@ def logistic(examples: Examples, C: float = 1.0, max_iter: int = 200, tol: float
     with _on_principal_axes(examples) as (vectors, axes):
         solver = LogisticRegression(regParam=1 / (C * examples.size), maxIter=max_iter, tol=tol, **_SOLVER)
         fitted = solver.fit(vectors)
+    warn_if_cut_short("logistic", fitted.summary.totalIterations, max_iter)
     return LinearClassifier(fitted.coefficientMatrix.toArray() @ axes, fitted.interceptVector.toArray(), True)
 
 
-def linear_svc(examples: Examples, C: float = 1.0, max_iter: int = 100, tol: float = 1e-4) -> LinearClassifier:
+def linear_svc(examples: Examples, C: float = 1.0, max_iter: int = 1000, tol: float = 1e-4) -> LinearClassifier:
     """Minimizes ``C`` times the summed hinge loss plus half the squared length of the weights.
 
     More than two classes are learned as each class against the rest.
@@ -79,5 +80,6 @@ def linear_svc(examples: Examples, C: float = 1.0, max_iter: int = 100, tol: flo
 
         classes = range(examples.n_classes) if examples.n_classes > 2 else [1]
         fits = side_by_side(vectors.sparkSession, fit_class, classes)
+    warn_if_cut_short("support-vector", max(fit.summary().totalIterations for fit in fits), max_iter)
     weights = np.array([fit.coefficients.toArray() for fit in fits]) @ axes
     return LinearClassifier(weights, np.array([fit.intercept for fit in fits]), False)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.models.clustering import Centres
+from sensorloom.operators.kd_tree import KdTree
 from sensorloom.operators.matrices import squared_distances, sum_over_batches
 from sensorloom.operators.small_tables import collect_small
 from sensorloom.preparation import FEATURES
@@ -12,6 +13,8 @@ from sensorloom.preparation.prepared import Examples
 
 MAX_SEEDS = 200_000
 
+_CELL_POINTS = 128
+
 
 def mean_shift(examples: Examples, bandwidth: float = 1.0, max_iter: int = 300) -> Centres:
     """Seeds on a grid of the bandwidth climb to the mean of the points around them; one pass moves all of them."""
@@ -44,12 +47,19 @@ def _climb(points: DataFrame, seeds: np.ndarray, bandwidth: float, max_iter: int
 
 
 def _window_sums(points: DataFrame, positions: np.ndarray, bandwidth: float) -> np.ndarray:
-    """For each position, the number of points within the bandwidth followed by the sum of their coordinates."""
+    """For each position, the number of points within the bandwidth followed by the sum of their coordinates.
+
+    Each batch of points is divided into cells, and a position visits only the cells that its window touches.
+    """
 
     def add_up(batch: np.ndarray) -> np.ndarray:
         extended = np.column_stack([np.ones(len(batch)), batch])
-        chunks = np.array_split(positions, len(positions) // 64 + 1)
-        return np.vstack([(squared_distances(chunk, batch) <= bandwidth**2) @ extended for chunk in chunks])
+        cells, sums = KdTree.build(batch, _CELL_POINTS), np.zeros((len(positions), extended.shape[1]))
+        home = cells.home(batch)
+        for cell, visitors in cells.reach(positions, np.full(len(positions), float(bandwidth))):
+            members = extended[home == cell]
+            sums[visitors] += (squared_distances(positions[visitors], members[:, 1:]) <= bandwidth**2) @ members
+        return sums
 
     return sum_over_batches(points, FEATURES, add_up).reshape(len(positions), -1)
 

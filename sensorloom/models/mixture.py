@@ -75,7 +75,7 @@ def gaussian_mixture(
     """Expectation-maximization. Starting from k-means, not from random rows, takes fewer passes to a better fit."""
     ridge = reg_covar * np.eye(examples.width)
     with examples.cached(FEATURES) as points:
-        centres = best_centres(points, max(n_components, 2), max_iter=20, tol=1e-3, seed=seed)[:n_components]
+        centres = best_centres(points, max(n_components, 2), max_iter=100, tol=1e-3, seed=seed)[:n_components]
 
         def hard_memberships(batch: np.ndarray) -> np.ndarray:
             nearest = nearest_centre(batch, centres)[:, :1]

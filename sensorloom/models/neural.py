@@ -1,7 +1,7 @@
 """Small neural networks, trained by local descent with averaging.
 
-In every epoch each partition runs Adam over its own rows, starting from the shared weights, and Spark averages the
-results by row count. All rows are seen once per epoch, and only weights travel between tasks.
+In every epoch each partition runs the optimizer over its own rows, starting from the shared weights, and Spark
+averages the results by row count. All rows are seen once per epoch, and only weights travel between tasks.
 """
 
 import math
@@ -62,6 +62,69 @@ DENSE_ACTIVATIONS = {"linear": _linear, "relu": _rectified, "tanh": _tanh, "sigm
 ACTIVATIONS = {**DENSE_ACTIVATIONS, "lstm": _memory_cell}
 
 
+# A loss gives, for the errors of some rows, their losses and the slopes to descend by. Half the squared error has
+# the same minimum as the whole, and a slope on the scale of the others.
+LOSSES = {
+    "mse": lambda error: (error**2, error),
+    "mae": lambda error: (np.abs(error), np.sign(error)),
+    "huber": lambda error: (np.where(np.abs(error) < 1, error**2 / 2, np.abs(error) - 0.5), error.clip(-1, 1)),
+}
+
+
+class _Adam:
+    usual_rate = 0.005
+
+    def __init__(self):
+        self.momentum, self.energy, self.steps = 0.0, 0.0, 0
+
+    def direction(self, gradient: np.ndarray) -> np.ndarray:
+        self.momentum, self.energy = 0.9 * self.momentum + 0.1 * gradient, 0.999 * self.energy + 0.001 * gradient**2
+        self.steps += 1
+        return self.momentum / (1 - 0.9**self.steps) / (np.sqrt(self.energy / (1 - 0.999**self.steps)) + 1e-7)
+
+
+class _RmsProp:
+    usual_rate = 0.002
+
+    def __init__(self):
+        self.energy = 0.0
+
+    def direction(self, gradient: np.ndarray) -> np.ndarray:
+        self.energy = 0.9 * self.energy + 0.1 * gradient**2
+        return gradient / (np.sqrt(self.energy) + 1e-7)
+
+
+class _PlainDescent:
+    usual_rate = 0.05
+
+    def direction(self, gradient: np.ndarray) -> np.ndarray:
+        """At most of length 1, so that a sensor's spike cannot throw the weights off."""
+        return gradient / max(np.linalg.norm(gradient), 1.0)
+
+
+OPTIMIZERS = {"adam": _Adam, "rmsprop": _RmsProp, "sgd": _PlainDescent}
+
+
+@dataclass(frozen=True)
+class Training:
+    """How a network learns. A classifier's loss is always the cross-entropy, and each optimizer has its usual rate."""
+
+    loss: str
+    optimizer: str
+    epochs: int
+    batch_size: int
+    learning_rate: float | None
+    seed: int
+
+    def __post_init__(self):
+        one_of(self.loss, LOSSES, "loss")
+        one_of(self.optimizer, OPTIMIZERS, "optimizer")
+
+    def rate(self, epoch: int) -> float:
+        """It falls from epoch to epoch, so that the partitions' weights end up close together."""
+        return (self.learning_rate or OPTIMIZERS[self.optimizer].usual_rate) * (1 - epoch / self.epochs)
+
+
 def _softmax(sums: np.ndarray) -> np.ndarray:
     powers = np.exp(sums - sums.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
@@ -98,29 +161,40 @@ class Network(Model):
             trace.append((received, values.shape, backward))
         return values, trace
 
-    def gradient(self, matrices: Sequence[np.ndarray], points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Of the mean cross-entropy for a classifier, else of half the mean squared error."""
+    def gradient(
+        self, matrices: Sequence[np.ndarray], points: np.ndarray, labels: np.ndarray, loss: str = "mse"
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The mean gradient over some rows, and their summed loss and summed absolute error."""
         output, trace = self.forward(matrices, points)
-        error = _softmax(output) - (labels[:, None] == self.classes) if self.classes else output - labels[:, None]
-        slope, parts = error / len(points), []
+        if self.classes:
+            is_true = labels[:, None] == self.classes
+            error = slope = _softmax(output) - is_true
+            losses = -np.log(np.maximum(1 + error[is_true], 1e-15))
+        else:
+            error = output - labels[:, None]
+            losses, slope = LOSSES[loss](error)
+        slope, parts = slope / len(points), []
         for matrix, (received, shape, backward) in zip(matrices[::-1], trace[::-1]):
             slope = backward(slope.reshape(shape))
             parts += [slope.sum(axis=0), (received.T @ slope).ravel()]
             slope = slope @ matrix[:-1].T
-        return np.concatenate(parts[::-1])
+        return np.concatenate(parts[::-1]), np.array([losses.sum(), np.abs(error).sum()])
+
+    def descend(self, training: Training, epoch: int, batches: Iterator[np.ndarray]) -> np.ndarray:
+        """One partition's epoch over rows of features and label.
 
-    def descend(self, batches: Iterator[np.ndarray], batch_size: int, rate: float, seed: Sequence[int]) -> np.ndarray:
-        """One partition's epoch over rows of features and label: its new weights and 1, both times its row count."""
-        weights, random = self.weights.copy(), np.random.default_rng(seed)
-        matrices, momentum, energy, steps, seen = self.matrices(weights), 0.0, 0.0, 0, 0
+        Returns its row count, its summed loss and absolute error, and then its new weights times the row count.
+        """
+        weights, random = self.weights.copy(), np.random.default_rng([training.seed, epoch])
+        matrices, optimizer, rate = self.matrices(weights), OPTIMIZERS[training.optimizer](), training.rate(epoch)
+        seen, errors = 0, np.zeros(2)
         for examples in batches:
-            for batch in np.array_split(random.permutation(examples), math.ceil(len(examples) / batch_size)):
-                gradient = self.gradient(matrices, batch[:, :-1], batch[:, -1])
-                momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
-                steps += 1
-                weights -= rate / (1 - 0.9**steps) * momentum / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-7)
+            for batch in np.array_split(random.permutation(examples), math.ceil(len(examples) / training.batch_size)):
+                gradient, batch_errors = self.gradient(matrices, batch[:, :-1], batch[:, -1], training.loss)
+                weights -= rate * optimizer.direction(gradient)
+                errors += batch_errors
             seen += len(examples)
-        return np.append(weights, 1.0) * seen
+        return np.concatenate([[seen], errors, weights * seen])
 
     def _answer(self, points: np.ndarray) -> np.ndarray:
         # BLAS may treat a row differently by its place in the batch; einsum gives equal rows equal answers.
@@ -145,13 +219,16 @@ def _untrained(layers: Sequence[Layer], seed: int, classes: Sequence[float] = ()
     return Network(layers, np.concatenate(parts), classes)
 
 
-def _train(network: Network, examples: Examples, epochs: int, batch_size: int, rate: float, seed: int) -> Network:
-    """The learning rate falls from epoch to epoch, so that the partitions' weights end up close together."""
+def _train(layers: Sequence[Layer], examples: Examples, training: Training, classes: Sequence[float] = ()) -> Network:
+    network = _untrained(layers, training.seed, classes)
     with examples.cached(F.concat(FEATURES, F.array(LABEL)).alias("example")) as batches:
-        for epoch in range(epochs):
-            pace = {"batch_size": batch_size, "rate": rate * (1 - epoch / epochs), "seed": [seed, epoch]}
-            total = sum_over_partitions(batches, "example", partial(network.descend, **pace))
-            network = replace(network, weights=total[:-1] / total[-1])
+        for epoch in range(training.epochs):
+            sums = sum_over_partitions(batches, "example", partial(network.descend, training, epoch))
+            means = sums[1:] / sums[0]
+            network = replace(network, weights=means[2:])
+            if examples.report:
+                figures = {"epoch_rows": sums[0], "train_loss": means[0]}
+                examples.report(figures if classes else {**figures, "train_mae": means[1]}, epoch + 1)
     return network
 
 
@@ -167,13 +244,15 @@ def dense_network(
     activation: str = "relu",
     epochs: int = 10,
     batch_size: int = 32,
-    learning_rate: float = 0.005,
+    loss: str = "mse",
+    optimizer: str = "adam",
+    learning_rate: float | None = None,
     seed: int = 42,
 ) -> Network:
     """Fully connected hidden ``layers``, then one output per class seen in training, or one for a number."""
     classes = seen_classes(examples.rows) if examples.n_classes else []
     stack = _dense_layers(examples.width, layers, activation, outputs=len(classes) or 1)
-    return _train(_untrained(stack, seed, classes), examples, epochs, batch_size, learning_rate, seed)
+    return _train(stack, examples, Training(loss, optimizer, epochs, batch_size, learning_rate, seed), classes)
 
 
 def lstm_network(
@@ -181,12 +260,14 @@ def lstm_network(
     units: int = 50,
     epochs: int = 10,
     batch_size: int = 32,
-    learning_rate: float = 0.005,
+    loss: str = "mse",
+    optimizer: str = "adam",
+    learning_rate: float | None = None,
     seed: int = 42,
 ) -> Network:
     """Each row is a sequence of one step; give it history through lag features."""
     stack = [(examples.width, 3 * units, "lstm"), (units, 1, "linear")]
-    return _train(_untrained(stack, seed), examples, epochs, batch_size, learning_rate, seed)
+    return _train(stack, examples, Training(loss, optimizer, epochs, batch_size, learning_rate, seed))
 
 
 def convolutional_network(
@@ -195,11 +276,13 @@ def convolutional_network(
     kernel_size: int = 3,
     epochs: int = 10,
     batch_size: int = 32,
-    learning_rate: float = 0.005,
+    loss: str = "mse",
+    optimizer: str = "adam",
+    learning_rate: float | None = None,
     seed: int = 42,
 ) -> Network:
     """Filters slide along neighbouring features, followed by a dense layer of 64 units."""
     kernel = min(kernel_size, examples.width)
     n_filtered = (examples.width - kernel + 1) * filters
     stack = [(kernel, filters, "relu"), *_dense_layers(n_filtered, [64], "relu", outputs=1)]
-    return _train(_untrained(stack, seed), examples, epochs, batch_size, learning_rate, seed)
+    return _train(stack, examples, Training(loss, optimizer, epochs, batch_size, learning_rate, seed))

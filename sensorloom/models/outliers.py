@@ -70,10 +70,19 @@ class EllipticBoundary(ThresholdModel):
 
 
 def elliptic_boundary(examples: Examples, contamination: float = 0.05) -> EllipticBoundary:
-    """An ellipse around the training rows. Directions in which they do not vary at all are ignored."""
+    """An ellipse around the training rows, under the pseudo-inverse of their covariance in raw units.
+
+    Directions in which they do not vary at all are ignored. Which directions are square to the others depends on
+    the units, so a row is projected in raw units before it is whitened.
+    """
     fitted = moments(examples.rows, FEATURES)
     variances, axes = fitted.principal_axes()
-    return EllipticBoundary(fitted.mean, axes / np.sqrt(variances)[:, None]).calibrated(examples, contamination)
+    whitening = axes / np.sqrt(variances)[:, None]
+    if examples.units and len(axes) < examples.width:
+        units = np.array(examples.units)
+        span, _ = np.linalg.qr((axes * units).T)
+        whitening = (whitening / units) @ span @ span.T * units
+    return EllipticBoundary(fitted.mean, whitening).calibrated(examples, contamination)
 
 
 def _expected_depth(size: int) -> float:

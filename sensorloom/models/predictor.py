@@ -11,7 +11,7 @@ from sensorloom.functions.columns import columns
 from sensorloom.models.base import PREDICTION, Model
 from sensorloom.models.registry import UNSUPERVISED_TASKS, ModelChoice, choose_model
 from sensorloom.persistence import persistent
-from sensorloom.preparation.prepared import FittedPreparation, Prepared
+from sensorloom.preparation.prepared import FittedPreparation, Prepared, Report
 from sensorloom.preparation.targets import ClassTarget, Target
 from sensorloom.session import side_by_side
 
@@ -63,15 +63,30 @@ class Predictor:
 
 
 def train(
-    prepared: Prepared, model: str, params: Mapping[str, Any] | None = None, task: str | None = None
+    prepared: Prepared,
+    model: str,
+    params: Mapping[str, Any] | None = None,
+    task: str | None = None,
+    report: Report | None = None,
 ) -> Predictor:
-    """Fit the named model to the training rows. Without a ``task``, the prepared target decides it."""
+    """Fit the named model to the training rows. Without a ``task``, the prepared target decides it.
+
+    Models that learn in epochs ``report`` each one as it ends.
+    """
     choice = choose_model(task or _implied_task(prepared), model, params)
     targets = _targets_for(choice, prepared)
-    models = side_by_side(prepared.rows.sparkSession, choice.fit, [prepared.examples(target) for target in targets])
+    examples = [prepared.examples(target, _report_for(target, report)) for target in targets]
+    models = side_by_side(prepared.rows.sparkSession, choice.fit, examples)
     return Predictor(prepared.fitted, choice.task, choice.name, models, targets)
 
 
+def _report_for(target: Target | None, report: Report | None) -> Report | None:
+    """The model of a horizon reports under names that end in that horizon."""
+    if not (report and target and target.horizon):
+        return report
+    return lambda metrics, epoch: report({f"{name}_{target.horizon}": value for name, value in metrics.items()}, epoch)
+
+
 def _implied_task(prepared: Prepared) -> str:
     if not prepared.fitted.targets:
         return "unsupervised"

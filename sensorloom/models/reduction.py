@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from sensorloom.operators.matrices import moments
 from sensorloom.operators.partitioning import spread
 from sensorloom.persistence import persistent
 from sensorloom.preparation import FEATURES
-from sensorloom.preparation.prepared import Examples
-from sensorloom.session import tasks_for
+from sensorloom.preparation.prepared import Examples, fitting_partitions
 from sensorloom.storage import materialize
 
 _COUNTS = "_counts"
-_TASK_DOCUMENTS = 5000
+# A text costs a fit about as much as this many rows of sensor values.
+_ROWS_PER_TEXT = 25
 
 
 @persistent
@@ -84,22 +84,22 @@ def text_topics(
     key: str,
     text: str,
     n_topics: int = 10,
-    vocabulary: int = 5000,
+    word_slots: int = 1 << 16,
     max_iter: int = 10,
     batch_share: float = 1.0,
     seed: int = 42,
 ) -> DataFrame:
     """``n_words``, ``top_topic`` and ``topic_weights`` of every document that has a word.
 
-    Whole texts are read; the model knows the ``vocabulary`` commonest words. Only the compact word counts are dealt
-    out by key, which makes the fit independent of how the texts are stored.
+    Every word counts. Words are hashed to ``word_slots``, which bounds the model however large the vocabulary. Only
+    the compact word counts are dealt out by key, which makes the fit independent of how the texts are stored.
     """
-    name, tasks = column(key), tasks_for(documents.sparkSession, documents.count(), _TASK_DOCUMENTS)
+    name, tasks = column(key), fitting_partitions(documents.count() * _ROWS_PER_TEXT)
     has_words = column(text).rlike(r"\p{L}")
     if documents.where(has_words).isEmpty():
         raise ValueError("There are no words to fit")
     worded = spread(documents).where(has_words).select(name, words(text).alias("_words"))
-    counter = CountVectorizer(inputCol="_words", outputCol=_COUNTS, vocabSize=vocabulary).fit(worded)
+    counter = HashingTF(inputCol="_words", outputCol=_COUNTS, numFeatures=word_slots)
     vectors = counter.transform(worded).select(name, F.size("_words").cast("bigint").alias("n_words"), _COUNTS)
     counted = materialize(vectors.repartition(tasks, name).sortWithinPartitions(name))
     topics = _fit_topics(counted, n_topics, max_iter, batch_share, seed).predict(counted)

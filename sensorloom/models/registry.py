@@ -93,7 +93,6 @@ _MODELS: dict[str, dict[str, Trainer]] = {
 # Customary class names of the same methods in single-machine libraries, so that existing settings keep working.
 SYNONYMS = {
     "logistic": ["LogisticRegression"],
-    "kernel_svc": ["SVC"],
     "decision_tree": ["DecisionTreeClassifier", "DecisionTreeRegressor"],
     "random_forest": ["RandomForestClassifier", "RandomForestRegressor"],
     "boosted_trees": ["GradientBoostingClassifier", "GradientBoostingRegressor"],
@@ -101,12 +100,14 @@ SYNONYMS = {
     "dense_network": ["MLPClassifier", "MLPRegressor", "DNN (MLP)"],
     "rules": ["SimpleRuleClassifier"],
     "linear": ["LinearRegression"],
-    "kernel_svr": ["SVR"],
     "arima": ["SARIMA"],
 }
 
 # Methods that are served by a different one with the same purpose. Choosing them logs a warning.
 STAND_INS = {
+    "kernel_svc": ["SVC"],
+    "kernel_svr": ["SVR"],
+    "one_class_svm": ["OneClassSVM"],
     "randomized_trees": ["ExtraTreesClassifier"],
     "boosted_trees": [
         "XGBClassifier",
@@ -183,13 +184,12 @@ def _own_name(name: str, offered: list[str]) -> str | None:
 
     if name in offered:
         return name
-    for own_name in offered:
-        if is_among([own_name, *SYNONYMS.get(own_name, [])]):
-            return own_name
     for own_name in offered:
         if is_among(STAND_INS.get(own_name, [])):
             log.warning("%s is served by %s, a different method with the same purpose", name, own_name)
             return own_name
+        if is_among([own_name, *SYNONYMS.get(own_name, [])]):
+            return own_name
     return None
 
 

@@ -1,7 +1,7 @@
 """Saved dashboard charts, refreshed over the full data.
 
 However many charts there are, the readings are scanned once and reduced to sums per hour and filter column. Every
-chart is then cut from that small summary.
+chart is then cut from that small summary. Charts of single readings share one scan as well.
 """
 
 import calendar
@@ -17,7 +17,9 @@ from sensorloom.functions.columns import column, columns
 from sensorloom.functions.numeric import finite_or_zero
 from sensorloom.functions.text import cell_text
 from sensorloom.functions.times import GRAINS, as_time, bucket_start, instant, newest_time
+from sensorloom.operators.display import shown_number
 from sensorloom.operators.explore import GrainAverage, TextFilter, passes_filters, within_dates
+from sensorloom.operators.ordering import running_totals
 from sensorloom.operators.small_tables import collect_small
 from sensorloom.storage import materialize
 
@@ -28,6 +30,7 @@ PIE_TYPES = ("pie", "donut")
 EXTEND_AFTER = dt.timedelta(seconds=60)
 
 _RANGE_FIELDS = "chart_id bigint, origin string, start_date date, end_date date, n_readings bigint"
+_POINT_FIELDS = "measure string, point_value double"
 
 
 @dataclass(frozen=True)
@@ -149,6 +152,36 @@ def time_chart_rows(
     )
 
 
+def raw_chart_rows(
+    readings: DataFrame,
+    charts: Sequence[Chart],
+    time: str,
+    key: str,
+    measures: Sequence[str],
+    filter_columns: Sequence[str],
+) -> DataFrame:
+    """One ``point_value`` per reading and measure of each time chart whose grain is 'raw' or missing.
+
+    A chart's readings get a ``point_number`` from 1, by time and then by their unique ``key``. They are numbered in
+    ranges, so a chart of all readings needs no single task. As in ``time_chart_rows``, a range's end never cuts.
+    """
+    charts = [chart for chart in charts if chart.x_axis == time and chart.chart_type not in PIE_TYPES]
+    charts = [chart for chart in charts if chart.grain in ("raw", None) and set(measures) & set(chart.y_axes)]
+    newest = newest_time(readings, time)
+
+    def entry(chart: Chart) -> Column:
+        shown = chart.passes(filter_columns) & within_dates(as_time(readings, time), chart.live_range(newest).start)
+        points = [F.struct(F.lit(name), shown_number(name)) for name in measures if name in chart.y_axes]
+        typed = F.array(*[point.cast(f"struct<{_POINT_FIELDS}>") for point in points])
+        return F.when(shown, F.struct(F.lit(chart.chart_id).cast("bigint"), typed))
+
+    shown = _per_chart([entry(chart) for chart in charts], f"chart_id bigint, points array<struct<{_POINT_FIELDS}>>")
+    kept = readings.where(column(time).isNotNull()).select(*columns([key, time]), F.lit(1).alias("_readings"), shown)
+    numbered = running_totals(kept, ["chart_id"], [time, key], ["_readings"]).select("*", F.inline("points"))
+    number = F.col("_readings_so_far").alias("point_number")
+    return numbered.select("chart_id", column(key), "measure", column(time), number, "point_value")
+
+
 def pie_chart_rows(
     readings: DataFrame, charts: Sequence[Chart], measures: Sequence[str], categories: Sequence[str]
 ) -> DataFrame:

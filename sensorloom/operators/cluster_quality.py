@@ -1,6 +1,7 @@
 """How well a labelling separates points. Points are rows of ``id``, ``cluster`` and ``vector``."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,13 +10,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sensorloom.functions.hashing import uniform
+from sensorloom.functions.vectors import squared_distance
 from sensorloom.operators.matrices import squared_distances, to_matrix
 from sensorloom.operators.partitioning import lookup
-from sensorloom.operators.small_tables import collect_small
 from sensorloom.session import shuffle_partitions
 from sensorloom.storage import materialize
 
-MAX_CLUSTERS = 50_000
 TILE_POINTS = 4096
 
 
@@ -27,37 +27,58 @@ class Separation:
     calinski_harabasz: float | None = None
 
 
-def separation(points: DataFrame, width: int) -> Separation:
-    """The Davies-Bouldin and Calinski-Harabasz scores of vectors with ``width`` entries; none for one cluster."""
+def centroids_of(points: DataFrame, width: int) -> DataFrame:
+    """The ``size`` and ``centroid`` of each ``cluster`` of vectors with ``width`` entries."""
     means = ", ".join(f"avg(vector[{axis}])" for axis in range(width))
-    square = F.expr(" + ".join(f"pow(vector[{axis}] - centroid[{axis}], 2)" for axis in range(width)))
-    centroids = materialize(points.groupBy("cluster").agg(F.expr(f"array({means}) AS centroid")))
-    members = lookup(points, centroids, ["cluster"], "inner").groupBy("cluster")
-    scatter = members.agg(F.count("*").alias("size"), F.avg(F.sqrt(square)).alias("spread"), F.sum(square))
-    clusters = collect_small(scatter.join(centroids, "cluster").drop("cluster"), MAX_CLUSTERS, "clusters")
-    if len(clusters) < 2:
-        return Separation(sum(cluster.size for cluster in clusters), len(clusters))
-
-    sizes, spreads, squares, centres = map(np.array, zip(*clusters))
-    scores = _davies_bouldin(centres, spreads), _calinski_harabasz(centres, sizes, squares.sum())
-    return Separation(int(sizes.sum()), len(sizes), *scores)
-
+    return materialize(points.groupBy("cluster").agg(F.count("*").alias("size"), F.expr(f"array({means}) AS centroid")))
 
-def _davies_bouldin(centres: np.ndarray, spreads: np.ndarray) -> float:
-    """The mean of each cluster's worst ratio of spreads to distance. Coinciding centres have the ratio 0."""
-    worst = []
-    for centre, spread in zip(centres, spreads):
-        distances = np.linalg.norm(centres - centre, axis=1)
-        worst.append(((spreads + spread) / np.where(distances > 1e-12, distances, np.inf)).max())
-    return float(np.mean(worst))
 
+def separation(
+    points: DataFrame, width: int, centroids: DataFrame | None = None, tile_points: int = TILE_POINTS
+) -> Separation:
+    """The Davies-Bouldin and Calinski-Harabasz scores for any number of clusters; none for a single one.
 
-def _calinski_harabasz(centres: np.ndarray, sizes: np.ndarray, within: float) -> float:
-    n_points, n_clusters = sizes.sum(), len(sizes)
-    if within <= 1e-24 * n_points:
-        return 1.0
-    between = sizes @ ((centres - sizes @ centres / n_points) ** 2).sum(axis=1)
-    return float((between / (n_clusters - 1)) / (within / (n_points - n_clusters)))
+    Clusters that fit into one tile are compared at once, and more are compared tile by tile in tasks.
+    """
+    centroids = centroids_of(points, width) if centroids is None else centroids
+    square = F.expr(" + ".join(f"pow(vector[{axis}] - centroid[{axis}], 2)" for axis in range(width)))
+    members = lookup(points, centroids, ["cluster"], "inner").groupBy("cluster", "size", "centroid")
+    scatter = members.agg(F.avg(F.sqrt(square)).alias("spread"), F.sum(square).alias("squares"))
+    clusters = scatter.selectExpr("string(cluster) AS id", "centroid AS vector", "size", "spread", "squares")
+    few = clusters.limit(tile_points + 1).toArrow()
+    if few.num_rows > tile_points:
+        return _separation_in_tiles(materialize(clusters), width, tile_points)
+    sizes, centres = few["size"].to_numpy(), to_matrix(few["vector"])
+    if len(sizes) < 2:
+        return Separation(int(sizes.sum()), len(sizes))
+    between = sizes @ ((centres - sizes @ centres / sizes.sum()) ** 2).sum(axis=1)
+    worst = _worst_ratios(few, few)["ratio"].to_numpy().mean()
+    return _scores(int(sizes.sum()), len(sizes), worst, between, few["squares"].to_numpy().sum())
+
+
+def _separation_in_tiles(clusters: DataFrame, width: int, tile_points: int) -> Separation:
+    mean = [F.expr(f"sum(size * vector[{axis}]) / sum(size)") for axis in range(width)]
+    n_points, n_clusters, within, *centre = clusters.agg(F.sum("size"), F.count("*"), F.sum("squares"), *mean).first()
+    between = clusters.agg(F.sum(F.col("size") * squared_distance("vector", centre))).first()[0]
+    ratios = _over_tiles(clusters, clusters, tile_points, _worst_ratios, "id string, ratio double")
+    worst = ratios.groupBy("id").agg(F.max("ratio").alias("ratio")).agg(F.avg("ratio")).first()[0]
+    return _scores(n_points, n_clusters, worst, between, within)
+
+
+def _scores(n_points: int, n_clusters: int, mean_worst_ratio: float, between: float, within: float) -> Separation:
+    is_scattered = within > 1e-24 * n_points
+    variance_ratio = (between / (n_clusters - 1)) / (within / (n_points - n_clusters)) if is_scattered else 1.0
+    return Separation(n_points, n_clusters, float(mean_worst_ratio), float(variance_ratio))
+
+
+def _worst_ratios(scored: pa.Table, others: pa.Table) -> pa.Table:
+    """Each scored cluster's worst ratio of spreads to distance. Coinciding centres have the ratio 0."""
+    centres, spreads, worst = to_matrix(others["vector"]), others["spread"].to_numpy(), np.zeros(scored.num_rows)
+    if others.num_rows:
+        for place, (centre, spread) in enumerate(zip(to_matrix(scored["vector"]), scored["spread"].to_numpy())):
+            distances = np.linalg.norm(centres - centre, axis=1)
+            worst[place] = ((spreads + spread) / np.where(distances > 1e-12, distances, np.inf)).max()
+    return pa.table({"id": scored["id"], "ratio": worst})
 
 
 def _sum_distances(scored: pa.Table, others: pa.Table) -> pa.Table:
@@ -77,25 +98,35 @@ def _sum_distances(scored: pa.Table, others: pa.Table) -> pa.Table:
     return pa.table({"id": scored["id"].take(point), "cluster": scored["cluster"].take(point), **found})
 
 
-def _silhouettes(scored: DataFrame, others: DataFrame, tile_points: int) -> DataFrame:
-    """The silhouette of each scored point against ``others``, which must include the scored points themselves."""
+def _over_tiles(
+    scored: DataFrame,
+    others: DataFrame,
+    tile_points: int,
+    reduce: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``reduce`` makes of each tile of the matrix that has a row per scored point and a column per other."""
     sides = {"row": scored, "column": others}
     strips = {name: max(1, math.ceil(side.count() / tile_points)) for name, side in sides.items()}
     tasks = min(2 * math.prod(strips.values()), shuffle_partitions(scored.sparkSession))
 
     def tiled(own: str, across: str) -> GroupedData:
-        """Each point of one side lies in one strip of the distance matrix, and is sent to all tiles of that strip."""
+        """Each point of one side lies in one strip of the matrix, and is sent to all tiles of that strip."""
         placed = sides[own].selectExpr(
-            "id AS id",
-            "vector AS vector",
-            "string(cluster) AS cluster",
+            *[f"{name} AS {name}" for name in sides[own].columns],
             f"pmod(hash(id), {strips[own]}) AS {own}",
             f"explode(sequence(0, {strips[across] - 1})) AS {across}",
         )
         return placed.repartition(tasks, *strips).groupBy(*strips)
 
-    tiles = tiled("row", across="column").cogroup(tiled("column", across="row"))
-    partial = tiles.applyInArrow(_sum_distances, "id bigint, cluster string, other string, total double, size bigint")
+    return tiled("row", across="column").cogroup(tiled("column", across="row")).applyInArrow(reduce, schema)
+
+
+def _silhouettes(scored: DataFrame, others: DataFrame, tile_points: int) -> DataFrame:
+    """The silhouette of each scored point against ``others``, which must include the scored points themselves."""
+    sides = [side.selectExpr("id", "vector", "string(cluster) AS cluster") for side in (scored, others)]
+    schema = "id bigint, cluster string, other string, total double, size bigint"
+    partial = _over_tiles(*sides, tile_points, _sum_distances, schema)
     sums = partial.groupBy("id", "cluster", "other").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
     means = sums.groupBy("id", "cluster").agg(
         F.expr("max(CASE WHEN other = cluster THEN try_divide(total, size - 1) END) AS a"),
@@ -114,13 +145,16 @@ def silhouettes(points: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame:
     return _silhouettes(points, points, tile_points).drop("cluster")
 
 
-def estimate_silhouette(points: DataFrame, compared: int = 8192, scored: int = 8192, seed: int = 42) -> float | None:
+def estimate_silhouette(
+    points: DataFrame, compared: int = 8192, scored: int = 8192, seed: int = 42, sizes: DataFrame | None = None
+) -> float | None:
     """The mean silhouette, estimated from a number of distances that does not grow with the number of points.
 
     About ``scored`` points, drawn from all clusters, are compared with about ``compared`` points of each cluster;
-    small clusters take part whole. With the defaults the standard error is near 0.005.
+    small clusters take part whole. With the defaults the standard error is near 0.005. Known ``sizes`` of the
+    clusters save a pass.
     """
-    sizes = materialize(points.groupBy("cluster").agg(F.count("*").alias("size")))
+    sizes = (centroids_of(points, width=0) if sizes is None else sizes).select("cluster", "size")
     total = sizes.agg(F.sum("size")).first()[0]
     if not total:
         return None

@@ -25,12 +25,18 @@ def lead_with(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*columns([*names, *(name for name in rows.columns if name not in names)]))
 
 
+def shown_number(name: str) -> Column:
+    """A number as JSON can carry it: null and NaN become 0, and an infinity becomes null."""
+    value = column(name)
+    return F.when(value.isNull() | F.isnan(value), 0.0).otherwise(finite(value))
+
+
 def _preview_cell(rows: DataFrame, field: T.StructField) -> Column:
     value = column(field.name)
     if kind_of(field.dataType) == "time":
         return F.coalesce(iso_text(as_time(rows, field.name), milliseconds=True), F.lit("0"))
     if isinstance(field.dataType, T.DoubleType | T.FloatType):
-        return F.when(value.isNull() | F.isnan(value), 0.0).otherwise(finite(value))
+        return shown_number(field.name)
     if isinstance(field.dataType, T.NumericType | T.StringType):
         return F.coalesce(value, F.lit(0).cast(field.dataType))
     return value

@@ -12,6 +12,7 @@ from sensorloom.functions.times import advanced, as_time, buckets_later
 from sensorloom.operators.ordering import last_per_key
 from sensorloom.operators.partitioning import balanced_join
 from sensorloom.operators.series import Series
+from sensorloom.storage import materialize
 
 SECONDS_PER_DAY = 86_400
 
@@ -89,6 +90,7 @@ def comparison_timeline(
 
     Every forecast stays and takes the last measurement of its moment by ``series.tie_break``, if there is one.
     Every measurement of a moment without forecasts stays too. Gaps in either value count as 0.
+    The history is joined once and stored, so give it only the columns that are needed.
     """
     key = [*series.by, "_millis"]
 
@@ -98,7 +100,7 @@ def comparison_timeline(
 
     predicted, measured = timed(forecasts, prediction, "predicted"), timed(history, value, "actual")
     moments = predicted.select(*columns(key)).distinct().withColumn("_has_forecast", F.lit(True))
-    marked = balanced_join(measured, moments, key)
+    marked = materialize(balanced_join(measured, moments, key))
     awaited = marked.where("_has_forecast").drop("_has_forecast", series.time)
     matched = balanced_join(predicted, last_per_key(awaited, key, series.tie_break or ["actual"]), key)
     unmatched = marked.where("_has_forecast IS NULL").drop("_has_forecast")

@@ -22,6 +22,7 @@ from sensorloom.persistence import persistent
 from sensorloom.storage import materialize
 from sensorloom.validation import one_of
 
+# The most columns to make of JSON fields. Fields that are not wanted as columns do not count.
 MAX_FIELDS = 10_000
 
 READERS = {
@@ -91,6 +92,13 @@ def discover_fields(
     )
 
 
+def numeric_paths(parsed: DataFrame, document: str, ignore: Sequence[str] = ()) -> list[list[str]]:
+    """The paths outside lists at which some parsed object holds a number. ``ignore`` names top-level keys."""
+    shapes = parsed.select(F.schema_of_variant(document).alias("shape")).distinct().select(_each_leaf("shape"))
+    numeric = shapes.where((F.col("kind") == "number") & ~F.col("path")[0].isin(list(ignore))).select("path").distinct()
+    return sorted(path for (path,) in collect_small(numeric, MAX_FIELDS, "numeric JSON fields"))
+
+
 @persistent
 @dataclass(frozen=True)
 class JsonField:
@@ -182,3 +190,16 @@ def flatten_json(rows: DataFrame, declared: Sequence[JsonField] = ()) -> DataFra
     """Replace every JSON column by its leaves and a ``<column>_parsed`` flag. Plain text columns are left alone."""
     fields = detect_json_fields(rows, declared)
     return with_json_fields(spread(rows), fields, flag_objects=True).drop(*{field.source for field in fields})
+
+
+def object_columns(rows: DataFrame) -> list[str]:
+    """The text columns in which some cell opens a JSON object. One aggregate finds them, and nothing is parsed."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
+    _, *found = rows.agg(F.count("*"), *[F.bool_or(column(name).rlike(r'\A\s*\{\s*["}]')) for name in texts]).first()
+    return [name for name, holds_objects in zip(texts, found) if holds_objects]
+
+
+def flatten_wanted(rows: DataFrame, sources: Sequence[str], kinds: Mapping[str, str]) -> DataFrame:
+    """Like ``flatten_json``, but only for the dotted paths in ``kinds``. However many other keys there are, they go."""
+    fields = [field for source in sources for field in declare_fields(source, kinds)]
+    return with_json_fields(spread(rows), fields, flag_objects=True).drop(*sources)

@@ -3,22 +3,26 @@
 Space is divided into cells that hold equally many stored points. A query first searches its own cell, which bounds
 how far away its neighbours can be, and is then sent only to the other cells within that bound.
 
+One tree of cells is sent to every task, so its size is bounded. Where that leaves cells too full, each is divided
+again by a tree of its own, which only the tasks of that cell build.
+
 Points are rows of ``id`` (bigint), ``vector`` (array<double>) and optionally a ``payload`` (double).
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorloom.functions.hashing import uniform
 from sensorloom.operators.kd_tree import KdTree
-from sensorloom.operators.matrices import map_vectors, to_lists, to_matrix
+from sensorloom.operators.matrices import map_vectors, to_matrix
 from sensorloom.operators.ordering import first_per_group
 from sensorloom.operators.tile_search import TIE_DECIMALS, TIE_SLACK, match_tile, without_surplus_copies
 from sensorloom.session import shuffle_partitions
@@ -29,22 +33,26 @@ MAX_CELLS = 16_384
 
 _SAMPLE_PER_CELL = 48
 _LEAST_TILE_REQUESTS = 1024
+_PART_BITS = 32
 _STORED = "id bigint, vector array<double>, payload double, block bigint"
 _MATCH = "id bigint, neighbour_id bigint, distance double, payload double"
 _ROUTE = "vector array<double>, bound double, block bigint"
 
+Answer = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class _Blocks:
-    """How stored points are divided: by the cells of a tree, and each cell into ``parts`` if it is too large."""
+    """How stored points are divided: by the cells of a tree, and full cells by trees of their own ``samples``."""
 
     cells: KdTree
-    parts: int
+    tiles_per_cell: int
     tile_points: int
+    samples: DataFrame | None = None
 
     @classmethod
-    def plan(cls, points: DataFrame, tile_points: int) -> Self:
-        """Cells come from a sample of bounded size. It affects only the balance of the tasks, never the result."""
+    def plan(cls, points: DataFrame, k: int | None, tile_points: int) -> tuple[Self, DataFrame]:
+        """The division, and the points with their ``block``. Samples affect only the balance, never the result."""
         size = points.count()
         n_cells = min(MAX_CELLS, 2 ** round(math.log2(max(math.sqrt(size) / 24, 1))))
         sample = np.empty((0, 0))
@@ -52,65 +60,102 @@ class _Blocks:
             drawn = points.where(uniform("id", seed=0) < n_cells * _SAMPLE_PER_CELL / size)
             sample = to_matrix(drawn.select("id", "vector").toArrow().sort_by("id")["vector"])
         cells = KdTree.build(sample, leaf_points=max(1, 3 * len(sample) // (2 * n_cells)))
-        return cls(cells, max(1, math.ceil(size / n_cells / tile_points)), tile_points)
+        blocks = cls(cells, max(1, math.ceil(size / n_cells / tile_points)), tile_points)
+        stored = blocks._in_cells(points, k)
+        if blocks.tiles_per_cell > 1:
+            samples = materialize(stored.where(uniform("id", seed=1) < _SAMPLE_PER_CELL / tile_points))
+            blocks = replace(blocks, samples=samples)
+        return blocks, blocks.settle(stored, k)
 
-    def store(self, points: DataFrame, k: int | None) -> DataFrame:
-        """The points with their ``block``. Surplus copies are dropped before the shuffle, so they crowd no block."""
+    def settle(self, rows: DataFrame, k: int | None = None) -> DataFrame:
+        """Move rows whose ``block`` is a cell on to the part of that cell in which they lie."""
 
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                kept = without_surplus_copies(pa.table(batch), k)
-                block = self.first_block(to_matrix(kept["vector"])) + kept["part"].to_numpy()
-                yield from kept.drop_columns("part").append_column("block", [block]).to_batches()
+        def descend(parts: KdTree, tile: pa.Table) -> tuple[pa.Table, np.ndarray]:
+            kept = without_surplus_copies(tile, k)
+            return kept, parts.home(to_matrix(kept["vector"]))
 
-        payload = "payload" if "payload" in points.columns else "NULL"
-        parted = points.selectExpr("id", "vector", f"double({payload}) payload", f"pmod(hash(id), {self.parts}) part")
-        return materialize(parted.mapInArrow(place, _STORED))
-
-    def first_block(self, vectors: np.ndarray) -> np.ndarray:
-        """The first block of the cell that holds each vector."""
-        return self.cells.home(vectors) * self.parts
-
-    def route(self, asking: pa.Table, bounds: np.ndarray, shrink: float) -> pa.Table:
-        """A request for every block within each query's bound."""
-        queries = to_matrix(asking["vector"])
-        reached = list(self.cells.reach(queries, (bounds + TIE_SLACK) * shrink))
-        query = np.concatenate([visitors for _, visitors in reached]).repeat(self.parts)
-        cell = np.concatenate([np.full(len(visitors), cell) for cell, visitors in reached])
-        requests = {
-            "id": asking["id"].take(query),
-            "vector": to_lists(queries[query]),
-            "bound": bounds[query],
-            "block": (cell[:, None] * self.parts + np.arange(self.parts)).ravel(),
-        }
-        return pa.table(requests)
-
-    def serve(
-        self, requests: DataFrame, stored: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+        return self._into_parts(rows, descend)
+
+    def fan_out(self, requests: DataFrame, shrink: float) -> DataFrame:
+        """Move requests to a cell on to those of its parts that lie within their bound."""
+        return self._into_parts(requests, lambda parts, tile: _reach(parts, tile, tile["bound"].to_numpy(), shrink))
+
+    def serve(self, requests: DataFrame, stored: DataFrame, answer: Answer, schema: str) -> DataFrame:
         """Bring the requests and points of each block together. A block in great demand is served by several copies."""
         busy = self._busy_blocks(requests)
         listed = ", ".join(f"{block}L, {count}" for block, count in busy.items())
         copies = F.expr(f"coalesce(try_element_at(map({listed}), block), 1)") if busy else F.lit(1)
-        n_tiles = self.cells.n_leaves * self.parts + sum(busy.values()) - len(busy)
-        tasks = min(2 * n_tiles, shuffle_partitions(requests.sparkSession))
+        n_tiles = self.cells.n_leaves * self.tiles_per_cell + sum(busy.values()) - len(busy)
+        return _meet(requests, stored, copies, n_tiles, answer, schema)
 
-        def tiles(rows: DataFrame, copy: Column) -> GroupedData:
-            # Tiles cost far more than their bytes suggest, so Spark must not merge their tasks by size.
-            return rows.withColumn("copy", copy).repartition(tasks, "block", "copy").groupBy("block", "copy")
+    def _in_cells(self, points: DataFrame, k: int | None) -> DataFrame:
+        """Surplus copies are dropped before any shuffle, so they crowd no block."""
+        cells = self.cells
 
-        asking = tiles(requests, F.pmod(F.xxhash64("id"), copies).cast("int"))
-        serving = tiles(stored, F.explode(F.sequence(F.lit(0), copies - 1)))
-        return asking.cogroup(serving).applyInArrow(answer, schema)
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                kept = without_surplus_copies(pa.table(batch), k)
+                yield from kept.append_column("block", [cells.home(to_matrix(kept["vector"]))]).to_batches()
+
+        payload = "payload" if "payload" in points.columns else "NULL"
+        return materialize(points.selectExpr("id", "vector", f"double({payload}) payload").mapInArrow(place, _STORED))
+
+    def _into_parts(
+        self, rows: DataFrame, place: Callable[[KdTree, pa.Table], tuple[pa.Table, np.ndarray]]
+    ) -> DataFrame:
+        if self.samples is None:
+            return rows
+        leaf_points = min(_SAMPLE_PER_CELL, self.tile_points)
+
+        def divide(tile: pa.Table, sample: pa.Table) -> pa.Table:
+            tile = tile.drop_columns("copy")
+            if not tile.num_rows:
+                return tile
+            placed, parts = place(KdTree.build(to_matrix(sample.sort_by("id")["vector"]), leaf_points), tile)
+            block = placed["block"].to_numpy() << _PART_BITS | parts
+            return placed.drop_columns("block").append_column("block", [block])
+
+        samples = self.samples.selectExpr("id AS id", "vector AS vector", "block AS block")
+        n_tiles = self.cells.n_leaves * self.tiles_per_cell
+        return materialize(_meet(rows, samples, F.lit(self.tiles_per_cell), n_tiles, divide, rows.schema.toNullable()))
 
     def _busy_blocks(self, requests: DataFrame) -> dict[int, int]:
         """The blocks with more than twice the average number of requests, and how many copies each of them needs."""
-        demand = dict(requests.groupBy("block").count().collect())
-        average = sum(demand.values()) // (self.cells.n_leaves * self.parts)
-        most = min(self.tile_points, max(_LEAST_TILE_REQUESTS, 2 * average))
+        least = min(self.tile_points, _LEAST_TILE_REQUESTS) if self.samples is None else self.tile_points
+        demand = dict(requests.rollup("block").count().where(F.col("count") > least).collect())
+        average = demand.pop(None, 0) // (self.cells.n_leaves * self.tiles_per_cell)
+        most = min(2 * self.tile_points, max(least, 2 * average))
         return {block: math.ceil(count / most) for block, count in demand.items() if count > most}
 
 
+def _reach(tree: KdTree, asking: pa.Table, bounds: np.ndarray, shrink: float) -> tuple[pa.Table, np.ndarray]:
+    """Each row once for every leaf within its bound, and those leaves."""
+    reached = list(tree.reach(to_matrix(asking["vector"]), (bounds + TIE_SLACK) * shrink))
+    leaves = np.concatenate([np.full(len(visitors), leaf) for leaf, visitors in reached])
+    return asking.take(np.concatenate([visitors for _, visitors in reached])), leaves
+
+
+def _route(cells: KdTree, asking: pa.Table, bounds: np.ndarray, shrink: float) -> pa.Table:
+    """A request for every cell within each query's bound."""
+    requests, blocks = _reach(cells, asking.select(["id", "vector"]).append_column("bound", [bounds]), bounds, shrink)
+    return requests.append_column("block", [blocks])
+
+
+def _meet(
+    requests: DataFrame, stored: DataFrame, copies: Column, n_tiles: int, answer: Answer, schema: str | StructType
+) -> DataFrame:
+    """What ``answer`` makes of each block's requests, dealt to its ``copies``, and all its stored rows."""
+    tasks = min(2 * n_tiles, shuffle_partitions(requests.sparkSession))
+
+    def tiles(rows: DataFrame, copy: Column) -> GroupedData:
+        # Tiles cost far more than their bytes suggest, so Spark must not merge their tasks by size.
+        return rows.withColumn("copy", copy).repartition(tasks, "block", "copy").groupBy("block", "copy")
+
+    asking = tiles(requests, F.pmod(F.xxhash64("id"), copies).cast("int"))
+    serving = tiles(stored, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return asking.cogroup(serving).applyInArrow(answer, schema)
+
+
 def nearest(
     queries: DataFrame,
     points: DataFrame,
@@ -129,26 +174,28 @@ def nearest(
     if k < 1:
         raise ValueError("At least one neighbour is needed")
     wanted, shrink = k + exclude_self, 1 / (1 + slack)
-    blocks = _Blocks.plan(points, tile_points)
-    stored = blocks.store(points, wanted)
+    blocks, stored = _Blocks.plan(points, wanted, tile_points)
+    cells, has_parts = blocks.cells, blocks.samples is not None
 
     def answer_at_home(requests: pa.Table, tile: pa.Table) -> pa.Table:
-        """The matches in the queries' own block, followed by their requests to other blocks."""
+        """The matches in the queries' own block, followed by their requests to the cells that may hold better ones."""
         matches, bounds = match_tile(requests, tile, wanted, shrink)
-        onward = requests.drop_columns("copy")
+        onward, home = requests.drop_columns("copy"), 0
         if requests.num_rows:
-            onward = blocks.route(requests, bounds, shrink)
-            onward = onward.filter(onward["block"].to_numpy() != requests["block"][0].as_py())
+            onward, home = _route(cells, requests, bounds, shrink), requests["block"][0].as_py()
+            onward = onward.filter(has_parts | (onward["block"].to_numpy() != home))
+        onward = onward.append_column("home", [np.full(onward.num_rows, home)])
         return pa.concat_tables([matches, onward], promote_options="default")
 
     def answer_elsewhere(requests: pa.Table, tile: pa.Table) -> pa.Table:
         return match_tile(requests, tile, wanted, shrink)[0]
 
-    home = map_vectors("vector", blocks.first_block, "bigint").alias("block")
-    asked = materialize(queries.select("id", "vector", F.lit(float(radius)).alias("bound"), home))
-    at_home = materialize(blocks.serve(asked, stored, answer_at_home, f"{_MATCH}, {_ROUTE}"))
+    cell = map_vectors("vector", cells.home, "bigint").alias("block")
+    asked = blocks.settle(materialize(queries.select("id", "vector", F.lit(float(radius)).alias("bound"), cell)))
+    at_home = materialize(blocks.serve(asked, stored, answer_at_home, f"{_MATCH}, {_ROUTE}, home bigint"))
     is_request = F.col("block").isNotNull()
-    elsewhere = blocks.serve(at_home.where(is_request).select(asked.columns), stored, answer_elsewhere, _MATCH)
+    onward = blocks.fan_out(at_home.where(is_request).select("home", *asked.columns), shrink)
+    elsewhere = blocks.serve(onward.where("block != home").drop("home"), stored, answer_elsewhere, _MATCH)
 
     candidates = at_home.where(~is_request).select(elsewhere.columns).union(elsewhere)
     if exclude_self:
@@ -159,14 +206,15 @@ def nearest(
 
 def within(queries: DataFrame, points: DataFrame, radius: float, tile_points: int = TILE_POINTS) -> DataFrame:
     """Every query with every point at most ``radius`` away. Meant for thinned-out points, such as one per grid cell."""
-    blocks = _Blocks.plan(points, tile_points)
+    blocks, stored = _Blocks.plan(points, None, tile_points)
+    cells = blocks.cells
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield from blocks.route(pa.table(batch), np.full(len(batch), float(radius)), shrink=1.0).to_batches()
+            yield from _route(cells, pa.table(batch), np.full(len(batch), float(radius)), shrink=1.0).to_batches()
 
     def answer(requests: pa.Table, tile: pa.Table) -> pa.Table:
         return match_tile(requests, tile, k=None, shrink=1.0)[0]
 
     asked = materialize(queries.select("id", "vector").mapInArrow(route, f"id bigint, {_ROUTE}"))
-    return blocks.serve(asked, blocks.store(points, k=None), answer, _MATCH).where(F.col("distance") <= radius)
+    return blocks.serve(blocks.fan_out(asked, shrink=1.0), stored, answer, _MATCH).where(F.col("distance") <= radius)

@@ -1,13 +1,17 @@
 """Runs the steps that a job's settings list, records the run, and lets a stopped job continue."""
 
 import logging
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from sensorloom import persistence
+from sensorloom.functions.times import Moment
+from sensorloom.operators.display import PREDICTION_PREVIEW_ROWS, PREVIEW_ROWS, preview
 from sensorloom.plans.settings import Settings
-from sensorloom.plans.steps import STEPS, Job, Outputs
+from sensorloom.plans.state import JobState
+from sensorloom.plans.steps import PREDICTING_STEPS, STEPS, Job, Outputs, output_store
+from sensorloom.preparation.prepared import Prepared
 from sensorloom.tracking import COMPLETED, FAILED, PAUSED, RUNNING, Run, RunHistory
 from sensorloom.validation import one_of, required
 
@@ -20,41 +24,66 @@ def run_job(
     inputs: Outputs | None = None,
     start_at: int | None = None,
     stop_after: int | None = None,
+    run_time: Moment | None = None,
+    after_step: Callable[[str], None] | None = None,
 ) -> Job:
-    """Run the ``steps`` as one run of the ``experiment``, recorded in the ``history`` folder.
+    """Run the ``steps``, counted from 1, as one run of the ``experiment``, recorded in the ``history`` folder.
 
     ``inputs`` stand in for the outputs of steps that are not listed: ``{"rows": table}`` replaces an extract step.
-    If the settings name a ``state`` folder, every step's output is stored there, and the next start continues the
-    same run after the last stored step, without going back to the source. A start at a later step fails if an
-    earlier one's output is missing. Steps count from 1.
+    ``after_step`` is told each step's type as soon as its work is done.
+
+    If the settings name a ``state`` folder, every step's output is stored there. A stopped run then continues after
+    its last stored step, and a finished job starts over as a new run. A stored step is redone, with all later ones
+    and as a new run, if its settings have changed or ``start_at`` names it.
+
+    A scheduler passes the ``run_time``. Each such time has one run, however often it is started.
     """
     progress = [{"step_order": number, "step_type": kind} for number, kind in enumerate(_step_types(settings), 1)]
     run = Run(required(settings.get("experiment"), "experiment's name"))
-    job = Job(spark, RunHistory(spark, settings.get("history")), run, dict(inputs or {}))
-    first = max(start_at or 1, _first_unfinished(spark, settings))
+    job = Job(spark, RunHistory(spark, settings.get("history")), run, dict(inputs or {}), run_time)
+    _check_outputs(spark, settings)
+    first, state = one_of(start_at or 1, range(1, len(progress) + 1), "step"), None
+    if settings.get("state") or first > 1:
+        state = JobState(spark, settings, run_time)
+        first = _resume(job, state, start_at)
     for entry in progress[: first - 1]:
-        _restore(job, settings, entry["step_order"])
         entry["outcome"] = "ok"
 
     job.history.record(job.run, RUNNING, progress)
     for entry in progress[first - 1 : stop_after]:
         try:
-            _run_step(job, settings, entry["step_order"])
+            _run_step(job, settings, entry["step_order"], state, after_step)
         except Exception as error:
             entry.update(outcome="failed", error_text=str(error))
             job.history.record(job.run, FAILED, progress)
             raise
         entry["outcome"] = "ok"
-    job.history.record(job.run, COMPLETED if "outcome" in progress[-1] else PAUSED, progress)
+    is_complete = "outcome" in progress[-1]
+    job.history.record(job.run, COMPLETED if is_complete else PAUSED, progress)
+    if state and is_complete:
+        state.finish()
     return job
 
 
-def load_step(spark: SparkSession, settings: Settings, number: int) -> dict[str, Any]:
-    """The stored outputs of a step by name, and the ``run`` they belong to."""
-    folder = _step_folder(settings, number)
-    if not persistence.is_saved(spark, folder):
-        raise ValueError(f"The output of step {number} is missing from {folder}; run that step first")
-    return persistence.load(spark, folder)
+def load_step(spark: SparkSession, settings: Settings, number: int, run_time: Moment | None = None) -> dict[str, Any]:
+    """The stored outputs of a step by name."""
+    return JobState(spark, settings, run_time).load(number)
+
+
+def preview_step(
+    spark: SparkSession,
+    settings: Settings,
+    number: int,
+    order: Sequence[str | Column] | None = None,
+    count: int | None = None,
+    run_time: Moment | None = None,
+) -> DataFrame:
+    """A ``preview`` of the table that a step has stored: by default 20,000 predicted rows, or 5,000 of other steps."""
+    outputs = load_step(spark, settings, number, run_time).values()
+    tables = [output.rows if isinstance(output, Prepared) else output for output in outputs]
+    rows = required([table for table in tables if isinstance(table, DataFrame)], f"table of step {number}")[0]
+    usual = PREDICTION_PREVIEW_ROWS if _step_types(settings)[number - 1] in PREDICTING_STEPS else PREVIEW_ROWS
+    return preview(rows, order or rows.columns[:1], count or usual)
 
 
 def _step_types(settings: Settings) -> list[str]:
@@ -64,31 +93,38 @@ def _step_types(settings: Settings) -> list[str]:
     return kinds
 
 
-def _run_step(job: Job, settings: Settings, number: int) -> None:
+def _check_outputs(spark: SparkSession, settings: Settings) -> None:
+    """Find out before any work is done whether its result could be saved."""
+    for step in settings["steps"]:
+        if step["type"] == "save":
+            mode = step.get("mode", "append")
+            store = output_store(spark, step.get("store"), step.get("table"), mode)
+            if settings.get("state") and mode == "append" and not store.remembers_writers:
+                raise ValueError(f"A resumed run could append twice to a {step['store']['type']} store; use another")
+
+
+def _resume(job: Job, state: JobState, start_at: int | None) -> int:
+    """Give the job its run and the stored outputs that it builds on. Returns the first step to run."""
+    first = state.begin(start_at)
+    job.run = state.attempt.run
+    for number in range(1, first):
+        job.outputs |= (stored := state.load(number))
+        if "predictor" in stored:
+            job.history.train_once(job.run, lambda: job["predictor"])
+    return first
+
+
+def _run_step(
+    job: Job, settings: Settings, number: int, state: JobState | None, after_step: Callable[[str], None] | None
+) -> None:
     arguments = dict(settings["steps"][number - 1])
     kind = arguments.pop("type")
     log.info("Run %s, step %d: %s", job.run.run_id, number, kind)
     outputs = STEPS[kind](job, **arguments)
-    if settings.get("state"):
+    if after_step:
+        after_step(kind)
+    if state:
         # Going on from the stored copy makes an uninterrupted run see exactly what a resumed one would.
-        persistence.save(job.spark, {"run": job.run, **outputs}, _step_folder(settings, number))
-        _restore(job, settings, number)
-    else:
-        job.outputs |= outputs
-
-
-def _restore(job: Job, settings: Settings, number: int) -> None:
-    stored = load_step(job.spark, settings, number)
-    job.run = stored.pop("run")
-    job.outputs |= stored
-
-
-def _step_folder(settings: Settings, number: int) -> str:
-    return f"{required(settings.get('state'), 'state folder')}/{settings['experiment']}/step-{number}"
-
-
-def _first_unfinished(spark: SparkSession, settings: Settings) -> int:
-    number = 1
-    while settings.get("state") and persistence.is_saved(spark, _step_folder(settings, number)):
-        number += 1
-    return number
+        state.save(number, outputs)
+        outputs = state.load(number)
+    job.outputs |= outputs

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import columns
 from sensorloom.functions.times import as_time, iso_text
-from sensorloom.operators.charts import Chart, time_chart_rows
+from sensorloom.operators.charts import Chart, raw_chart_rows, time_chart_rows
 from sensorloom.operators.explore import Day, TextFilter, explore
 from sensorloom.sources.exports import export_csv
 from sensorloom.sources.versioned import VersionedTable
@@ -28,6 +28,21 @@ def refresh_dashboards(
     return snapshots.read()
 
 
+def refresh_raw_charts(
+    readings: DataFrame,
+    charts: Sequence[Chart],
+    time: str,
+    key: str,
+    measures: Sequence[str],
+    filter_columns: Sequence[str],
+    snapshots: VersionedTable,
+) -> DataFrame:
+    """Like ``refresh_dashboards``, for the charts that show single readings."""
+    rows = raw_chart_rows(readings, charts, time, key, measures, filter_columns)
+    snapshots.replace_parts(rows, F.col("chart_id"), [chart.chart_id for chart in charts])
+    return snapshots.read()
+
+
 def export_analysis(
     rows: DataFrame,
     folder: str,

@@ -1,22 +1,27 @@
-"""Scoring of tables and of JSON requests with a saved model."""
+"""Scoring of tables, JSON documents and JSON requests with a saved model."""
 
 import datetime as dt
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sensorloom.functions import json_values
 from sensorloom.functions.columns import column
 from sensorloom.models.predictor import Predictor
 from sensorloom.operators.forecasts import days_later
+from sensorloom.sources.documents import DocumentStore, as_line
 from sensorloom.sources.requests import parse_requests, rows_to_score
 from sensorloom.sources.store import Store
 from sensorloom.storage import materialize
 from sensorloom.tracking import RunHistory
 from sensorloom.validation import required
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -42,6 +47,20 @@ def score_table(scorer: Scorer, rows: DataFrame, store: Store, table: str) -> No
     store.append(scorer.score(rows), required(table, "prediction table's name"))
 
 
+def score_documents(scorer: Scorer, rows: DataFrame, key: str, text: str, store: DocumentStore, collection: str) -> int:
+    """Append each JSON object in column ``text`` to a collection, with its ``key``, prediction and run id as fields.
+
+    Returns how many documents were skipped as malformed.
+    """
+    counts, is_object = Observation(), json_values.is_object(F.col("_scored"))
+    parsed = json_values.with_parsed(rows, text, "_scored").observe(counts, F.count_if(~is_object).alias("malformed"))
+    added = {name: column(name) for name in (key, *scorer.predictor.outputs, "run_id")}
+    store.raw.append(scorer.score(parsed.where(is_object)).select(as_line(F.col("_scored"), added)), collection)
+    if malformed := counts.get.get("malformed", 0):
+        log.warning("Skipped %d malformed documents in scoring", malformed)
+    return malformed
+
+
 @dataclass(frozen=True)
 class RequestLayout:
     """Where requests keep their ``key`` and JSON ``body``, and how their records are read.

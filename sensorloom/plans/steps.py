@@ -1,19 +1,20 @@
 """The steps of a job. Each takes the job so far and its own settings, and returns what it adds to the job."""
 
-import datetime as dt
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import columns, numeric_columns
+from sensorloom.functions.times import Moment, as_time, instant
 from sensorloom.models import predictor as models
 from sensorloom.models.base import PREDICTION
-from sensorloom.models.evaluation import evaluate
+from sensorloom.models.evaluation import Silhouette, evaluate
 from sensorloom.models.predictor import Predictor
 from sensorloom.models.rules import RuleClassifier
 from sensorloom.operators.display import lead_with
@@ -25,10 +26,11 @@ from sensorloom.operators.series import Series
 from sensorloom.plans.scoring import Scorer
 from sensorloom.preparation import FEATURES, ROW_ID, SPLIT, TIME, WORKING_COLUMNS
 from sensorloom.preparation.prepared import Prepared
-from sensorloom.preparation.recipes import preparation
+from sensorloom.preparation.presets import preparation
 from sensorloom.preparation.splits import is_test
 from sensorloom.sources.connect import open_store, read_source
 from sensorloom.sources.exports import matrix_as_csv
+from sensorloom.sources.store import Store
 from sensorloom.storage import materialize
 from sensorloom.tracking import Run, RunHistory
 from sensorloom.validation import one_of, required
@@ -37,6 +39,8 @@ log = logging.getLogger(__name__)
 
 Outputs = dict[str, Any]
 
+PREDICTING_STEPS = ("predict", "forecast", "score", "label")
+
 _MADE_BY = {"rows": "extract", "prepared": "prepare", "predictor": "train", "held_out": "train", "drift": "check_drift"}
 
 
@@ -48,6 +52,7 @@ class Job:
     history: RunHistory
     run: Run
     outputs: Outputs = field(default_factory=dict)
+    run_time: Moment | None = None
 
     def __getitem__(self, name: str) -> Any:
         if name not in self.outputs:
@@ -55,15 +60,20 @@ class Job:
         return self.outputs[name]
 
 
-def extract(job: Job, **source: Any) -> Outputs:
-    """``rows``: a table or the result of a query; see ``read_source`` for the settings."""
+def extract(job: Job, arrival: str | None = None, **source: Any) -> Outputs:
+    """``rows``: a table or the result of a query; see ``read_source`` for the settings.
+
+    With an ``arrival`` column, a scheduled run takes only the rows that arrived before its time.
+    """
     rows = read_source(job.spark, **source)
+    if arrival and job.run_time:
+        rows = rows.where(as_time(rows, arrival) < instant(job.run_time))
     origin = {"source_type": source["store"]["type"], "source_table": source.get("table"), "query": source.get("query")}
     job.history.log_params(job.run, origin)
     return {"rows": rows}
 
 
-def check_drift(job: Job, time: str, cutoff: str | dt.datetime, measures: Sequence[str] | None = None) -> Outputs:
+def check_drift(job: Job, time: str, cutoff: Moment, measures: Sequence[str] | None = None) -> Outputs:
     """``drift``: per measure, how far the rows from ``cutoff`` on differ from earlier ones. The job goes on anyway."""
     measures = measures or numeric_columns(job["rows"], [time])
     drift = materialize(ks_distances(job["rows"], time, measures, cutoff))
@@ -78,7 +88,7 @@ def check_drift(job: Job, time: str, cutoff: str | dt.datetime, measures: Sequen
     return {"drift": drift}
 
 
-def prepare(job: Job, correlations: bool = True, now: str | dt.datetime | None = None, **settings: Any) -> Outputs:
+def prepare(job: Job, correlations: bool = True, now: Moment | None = None, **settings: Any) -> Outputs:
     """``prepared``: the rows after a ``preset`` or one's own preparation; see ``Preparation`` for the settings.
 
     Leaves the correlation matrix of the training features with the run, for root-cause analysis.
@@ -87,22 +97,35 @@ def prepare(job: Job, correlations: bool = True, now: str | dt.datetime | None =
     fitted = prepared.fitted
     job.history.log_params(job.run, {"target": fitted.target, "features": list(fitted.encoder.names)})
     if any(target.horizon for target in fitted.targets):
-        job.history.log_metrics(job.run, {"data_lag_hours": warn_if_stale(prepared.rows, fitted.time, now)})
+        lag_hours = warn_if_stale(prepared.rows, fitted.time, now or job.run_time)
+        job.history.log_metrics(job.run, {"data_lag_hours": lag_hours})
     if correlations and fitted.encoder.names:
         matrix = moments(prepared.training_rows(), FEATURES).correlation()
         job.history.write_text(job.run, "correlation_matrix.csv", matrix_as_csv(fitted.encoder.names, matrix))
     return {"prepared": prepared}
 
 
-def train(job: Job, model: str = "random_forest", task: str | None = None, params: Mapping | None = None) -> Outputs:
-    """``predictor``, saved with the run, and ``held_out``: the rows it did not learn from, with its predictions."""
+def train(
+    job: Job,
+    model: str = "random_forest",
+    task: str | None = None,
+    params: Mapping | None = None,
+    silhouette: Mapping | None = None,
+) -> Outputs:
+    """``predictor``, saved with the run, and ``held_out``: the rows it did not learn from, with its predictions.
+
+    A network logs its loss as each epoch ends. See ``Silhouette`` for how that score is computed.
+    """
     prepared: Prepared = job["prepared"]
-    predictor = job.history.train_once(job.run, lambda: models.train(prepared, model, params, task))
+    scoring, report = Silhouette(**(silhouette or {})), partial(job.history.log_metrics, job.run)
+    predictor = job.history.train_once(job.run, lambda: models.train(prepared, model, params, task, report))
     held_out = predictor.predict(prepared.held_out_rows())
     metrics = {"n_train": prepared.n_train, "n_test": prepared.n_test}
     if prepared.n_test:
         held_out = materialize(held_out)
-        metrics |= evaluate(predictor, held_out.where(is_test()))
+        metrics |= evaluate(predictor, held_out.where(is_test()), scoring)
+    if "silhouette_score" in metrics:
+        job.history.log_params(job.run, {f"silhouette_{name}": value for name, value in asdict(scoring).items()})
     log.info("Run %s: %s", job.run.run_id, metrics)
     job.history.log_params(job.run, {"task": predictor.task, "model": predictor.model_name, **(params or {})})
     job.history.log_metrics(job.run, metrics)
@@ -141,9 +164,24 @@ def forecast(job: Job, periods: int, grain: str = "hour") -> Outputs:
     return {"rows": _with_origin(job, scored.where("period_ahead > 0"), predictor.model_name)}
 
 
-def score(job: Job, experiment: str | None = None, run_id: str | None = None) -> Outputs:
-    """``rows``: every row with its prediction by an earlier run's model, by default the experiment's newest."""
-    return {"rows": Scorer.load(job.history, experiment or job.run.experiment, run_id).score(job["rows"])}
+def score(
+    job: Job,
+    experiment: str | None = None,
+    run_id: str | None = None,
+    drop_target: bool = False,
+    trial_rows: int | None = None,
+) -> Outputs:
+    """``rows``: every row with its prediction by an earlier run's model, by default the experiment's newest.
+
+    ``trial_rows`` tries the model out on just so many rows, and ``drop_target`` hides the answers from it.
+    """
+    rows, scorer = job["rows"], Scorer.load(job.history, experiment or job.run.experiment, run_id)
+    fitted = scorer.predictor.preparation
+    if drop_target and fitted.target not in (None, *fitted.encoder.names):
+        rows = rows.drop(fitted.target)
+    if trial_rows is not None:
+        rows = materialize(rows.limit(trial_rows))
+    return {"rows": lead_with(scorer.score(rows), scorer.predictor.outputs)}
 
 
 def label(job: Job, rules: Mapping | Sequence | None = None, default_label: int | str = 0) -> Outputs:
@@ -155,16 +193,28 @@ def label(job: Job, rules: Mapping | Sequence | None = None, default_label: int
 
 def save(job: Job, store: Mapping[str, Any] | None = None, table: str | None = None, mode: str = "append") -> Outputs:
     """Append the job's newest rows, extracted or predicted, to a table, or 'replace' its content by them."""
-    one_of(mode, ("append", "replace"), "mode of saving")
-    required(table, "output table's name")
-    target = open_store(job.spark, store)
+    target, counted = output_store(job.spark, store, table, mode), Observation()
+    rows = job["rows"].observe(counted, F.count("*").alias("rows"))
     if mode == "replace":
-        target.replace(job["rows"], table)
-    else:
-        target.append_once(job["rows"], table, job.run.run_id)
+        target.replace(rows, table)
+    elif not target.remembers_writers:
+        target.append(rows, table)
+    elif not target.append_once(rows, table, job.run.run_id):
+        log.info("An earlier start of this run had written its rows for %s", table)
+        return {}
+    n_saved = counted.get.get("rows", 0)
+    log.info("Saved %d rows to %s", n_saved, table)
+    job.history.log_metrics(job.run, {"n_saved": n_saved})
     return {}
 
 
+def output_store(spark: SparkSession, store: Mapping[str, Any] | None, table: str | None, mode: str) -> Store:
+    """The store of a save step, if the step's settings are complete."""
+    one_of(mode, ("append", "replace"), "mode of saving")
+    required(table, "output table's name")
+    return open_store(spark, store)
+
+
 def _with_origin(job: Job, rows: DataFrame, model_type: str) -> DataFrame:
     return rows.withColumns({"run_id": F.lit(job.run.run_id), "model_type": F.lit(model_type)})
 

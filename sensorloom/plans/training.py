@@ -1,6 +1,6 @@
 """Training from a settings file, retraining after a drift check, and comparing models on one split."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,17 +36,24 @@ def record_model(history: RunHistory, experiment: str, rows: DataFrame, model: s
     return run_job(history.spark, {"experiment": experiment, "history": history.path, "steps": steps}, {"rows": rows})
 
 
+def train_side_by_side(
+    history: RunHistory, experiment: str, prepared: Prepared, trainings: Sequence[Settings]
+) -> list[str]:
+    """Record a run for each of the settings of a train step, all on one split, and return the runs' ids."""
+
+    def train(training: Settings) -> str:
+        settings = {"experiment": experiment, "history": history.path, "steps": [{"type": "train", **training}]}
+        return run_job(history.spark, settings, {"prepared": prepared}).run.run_id
+
+    return side_by_side(history.spark, train, trainings)
+
+
 def compare_classifiers(
     history: RunHistory, experiment: str, prepared: Prepared, candidates: Mapping[str, Mapping[str, Any]]
 ) -> DataFrame:
     """Train every candidate (parameters by model name) as a run of its own, and rank the runs from the history."""
-
-    def train(model: str) -> str:
-        step = {"type": "train", "task": "classification", "model": model, "params": candidates[model]}
-        settings = {"experiment": experiment, "history": history.path, "steps": [step]}
-        return run_job(history.spark, settings, {"prepared": prepared}).run.run_id
-
-    is_candidate = F.col("run_id").isin(side_by_side(history.spark, train, list(candidates)))
+    trainings = [{"task": "classification", "model": model, "params": params} for model, params in candidates.items()]
+    is_candidate = F.col("run_id").isin(train_side_by_side(history, experiment, prepared, trainings))
     counts = ["n_train", "n_test", "n_correct"]
     metrics = final_metrics(history.metrics().where(is_candidate), [*counts, "test_accuracy"])
     results = history.runs().where(is_candidate).join(metrics, "run_id")

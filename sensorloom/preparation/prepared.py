@@ -1,7 +1,7 @@
 """What a preparation hands on: the prepared rows, the state that was fitted on them, and the training examples."""
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol, Self
@@ -16,12 +16,22 @@ from sensorloom.functions.times import as_time
 from sensorloom.operators.json_fields import JsonField, with_json_fields
 from sensorloom.persistence import persistent
 from sensorloom.preparation import LABEL, ROW_ID, SERIES, TIME
+from sensorloom.preparation.scaler import Scaler
 from sensorloom.preparation.splits import is_test, is_train
 from sensorloom.preparation.targets import ClassTarget, Target
 
 _LEAST_PARTITION_ROWS = 8192
 _MOST_PARTITION_ROWS = 2_000_000
 
+# Takes the metrics of a fit that is still going on, and the number of the epoch that they describe.
+Report = Callable[[Mapping[str, float], int], None]
+
+
+def fitting_partitions(n_rows: int) -> int:
+    """Seeded fits depend on their partitions, so the count follows the data alone and never the cluster."""
+    worthwhile = min(n_rows / _LEAST_PARTITION_ROWS, math.sqrt(n_rows) / 64)
+    return math.ceil(max(worthwhile, n_rows / _MOST_PARTITION_ROWS, 1))
+
 
 class Encoder(Protocol):
     """Fitted state that turns raw columns into the ``FEATURES`` vector. It must be a ``@persistent`` dataclass."""
@@ -70,13 +80,16 @@ class FittedPreparation:
 class Examples:
     """What a model is fitted on: ``size`` training rows with ``width`` features and, given a target, a ``LABEL``.
 
-    Class labels are the numbers from 0 to below ``n_classes``, which is 0 for other targets.
+    Class labels are the numbers from 0 to below ``n_classes``, which is 0 for other targets. ``units`` are the
+    raw sizes of one unit of each feature, where those are known.
     """
 
     rows: DataFrame
     size: int
     width: int
     n_classes: int = 0
+    units: Sequence[float] | None = None
+    report: Report | None = None
 
     def require_rows(self) -> None:
         if not self.size:
@@ -86,13 +99,11 @@ class Examples:
     def cached(self, *selected: str | Column) -> Iterator[DataFrame]:
         """The selected columns, cached for many passes, in even partitions and an order that depends only on row ids.
 
-        Seeded algorithms therefore give the same model however the input files are laid out, also when a lost
-        partition has to be computed again.
+        Seeded algorithms therefore give the same model on any cluster and layout of the input files, also when a
+        lost partition has to be computed again.
         """
         self.require_rows()
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.size / _LEAST_PARTITION_ROWS))
-        partitions = max(worthwhile, math.ceil(self.size / _MOST_PARTITION_ROWS))
+        partitions = fitting_partitions(self.size)
         dealt = self.rows.repartition(partitions, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID), ROW_ID)
         kept = dealt.select(*selected).persist()
         try:
@@ -126,10 +137,12 @@ class Prepared:
         """The test rows and, with forecast horizons, the latest rows, whose future is not known yet."""
         return self.rows.where(~is_train())
 
-    def examples(self, target: Target | None = None) -> Examples:
+    def examples(self, target: Target | None = None, report: Report | None = None) -> Examples:
         rows = self.training_rows() if target is None else self.training_rows().withColumn(LABEL, target.encode())
         n_classes = len(target.labels) if isinstance(target, ClassTarget) else 0
-        return Examples(rows, self.n_train, len(self.fitted.encoder.names), n_classes)
+        encoder = self.fitted.encoder
+        units = encoder.deviations if isinstance(encoder, Scaler) else None
+        return Examples(rows, self.n_train, len(encoder.names), n_classes, units, report)
 
 
 class Preparer(Protocol):

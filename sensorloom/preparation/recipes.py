@@ -1,10 +1,8 @@
-"""The built-in preparation, its presets, and the way to plug in one's own."""
+"""The built-in preparation of a table."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +21,10 @@ from sensorloom.operators.partitioning import spread
 from sensorloom.operators.series import Series, with_forecast_targets
 from sensorloom.preparation import ROW_ID, SPLIT, splits
 from sensorloom.preparation.cleaning import drop_incomplete, fill_text
-from sensorloom.preparation.prepared import FittedPreparation, Prepared, Preparer, with_row_id
+from sensorloom.preparation.prepared import FittedPreparation, Prepared, with_row_id
 from sensorloom.preparation.scaler import Scaler
 from sensorloom.preparation.targets import ClassTarget, NumberTarget, Target
 from sensorloom.storage import materialize
-from sensorloom.validation import one_of
 
 log = logging.getLogger(__name__)
 
@@ -173,22 +170,3 @@ class Preparation:
             scalers = [Scaler.from_statistics([name], found) for name, found in zip(numeric, of_targets)]
             targets = [NumberTarget.scaled_by(scaler, horizon) for scaler, horizon in zip(scalers, numeric.values())]
         return n_train, n_test, Scaler.from_statistics(features, of_features), targets
-
-
-_PRESETS: dict[str, Callable[..., Preparer]] = {
-    "plain": Preparation,
-    "default": partial(Preparation, fill_text=True),
-    "full": partial(Preparation, fill_text=True, detect_json=True, scale_target_on="all"),
-    "minimal": partial(Preparation, complete_rows_only=True, scale_on="train", scale_target_on=None),
-    "classes": partial(Preparation, task="classification"),
-}
-
-
-def register_preparation(name: str, factory: Callable[..., Preparer]) -> None:
-    """Make a preparation of one's own available to job settings under ``preset: <name>``."""
-    _PRESETS[name] = factory
-
-
-def preparation(preset: str = "plain", **settings: Any) -> Preparer:
-    """The named preset, with ``settings`` overriding its own."""
-    return _PRESETS[one_of(preset, _PRESETS, "preparation")](**settings)

@@ -26,6 +26,7 @@ TOPICS = (
     "clusters",
     "neighbours",
     "jobs",
+    "reruns",
     "serving",
     "monitoring",
     "streams",

@@ -54,7 +54,7 @@ def boosted_trees_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_margin_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fire or no fire by a linear support-vector classifier, with each reading's margin."""
-    return _predict_alarms(spark, folder, "linear_svc", "margin", max_iter=30)
+    return _predict_alarms(spark, folder, "linear_svc", "margin")
 
 
 def kernel_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from sensorloom.functions.times import GRAINS
 from sensorloom.operators import charts, correlation, display, explore
 from sensorloom.operators.alerts import count_labels, load_rule_sets
 from sensorloom.operators.ordering import last_per_key
-from sensorloom.plans.reports import export_analysis, refresh_dashboards
+from sensorloom.plans.reports import export_analysis, refresh_dashboards, refresh_raw_charts
 from sensorloom.queries.tables import CHANNELS, MEASURED_AT, MEASURES, POLLUTANTS, air_readings, read, with_stations
 from sensorloom.sources.exports import export_correlations, export_csv
 from sensorloom.sources.versioned import VersionedTable
@@ -54,6 +54,13 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_dashboards(readings, saved, MEASURED_AT, CHART_MEASURES, CHART_CATEGORIES, snapshots)
 
 
+def raw_chart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored snapshot of every saved time chart that shows single readings, after a refresh."""
+    snapshots = VersionedTable(spark, new_folder(spark, "raw-chart-snapshots"))
+    readings, saved = _sited_readings(spark, folder), _saved_charts(spark, folder)
+    return refresh_raw_charts(readings, saved, MEASURED_AT, "reading_id", CHART_MEASURES, CHART_CATEGORIES, snapshots)
+
+
 def dashboard_latest_points(spark: SparkSession, folder: str) -> DataFrame:
     """The five newest points of each line in every saved time chart, for a short summary of the dashboards."""
     readings, saved = _sited_readings(spark, folder), _saved_charts(spark, folder)

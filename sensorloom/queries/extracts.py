@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.functions import json_values
 from sensorloom.operators.freshness import freshness
-from sensorloom.operators.json_fields import declare_fields, discover_fields, flatten_json
+from sensorloom.operators.json_fields import (
+    declare_fields,
+    discover_fields,
+    flatten_wanted,
+    object_columns,
+    with_json_fields,
+)
 from sensorloom.operators.partitioning import spread
-from sensorloom.queries.tables import RECORD_FIELDS, REPORT_TIME, air_readings, read
+from sensorloom.queries.tables import RECORD_FIELDS, REPORT_TIME, read_json_table
 from sensorloom.sources.documents import STORE_ID, with_sender_and_time
 from sensorloom.sources.folders import FolderStore
 from sensorloom.sources.naming import sanitize_columns
@@ -80,20 +86,21 @@ def catalog_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_field_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Every field that any stored document has, how often it holds a number, and when it first appeared."""
-    documents = read(spark, folder, "sensor_documents")
+    documents = read_json_table(spark, folder, "sensor_documents")
     return discover_fields(documents, "doc_json", ["collection_name"], "stored_at", ignore=[STORE_ID])
 
 
 def document_freshness(spark: SparkSession, folder: str, now: str = REPORT_TIME) -> DataFrame:
     """How long ago each sender last measured, from times written as text, epoch seconds or epoch milliseconds."""
-    parsed = json_values.with_parsed(spread(read(spark, folder, "sensor_documents")), "doc_json", "document")
+    documents = spread(read_json_table(spark, folder, "sensor_documents"))
+    parsed = json_values.with_parsed(documents, "doc_json", "document")
     sent = with_sender_and_time(parsed, parsed.document, "station", "TimeInstant").dropna(subset="station")
     return freshness(sent, sent.measured_at, now, ["station"]).withColumnRenamed("n_rows", "n_docs")
 
 
 def request_records_sanitized(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all requests as a typed table, saved under column names that any database accepts."""
-    requests = parse_requests(read(spark, folder, "prediction_requests"), "request_json")
+    requests = parse_requests(read_json_table(spark, folder, "prediction_requests"), "request_json")
     store = FolderStore(spark, new_folder(spark, "request-records"))
     store.append(sanitize_columns(request_records(requests, ["request_id"], RECORD_FIELDS), "strict"), "records")
     return store.read("records")
@@ -101,6 +108,8 @@ def request_records_sanitized(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_json_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The device attributes of every reading as typed columns."""
-    fields = declare_fields("attrs", DEVICE_ATTRIBUTES)
-    flat = flatten_json(air_readings(spark, folder), fields).withColumnRenamed("attrs_parsed", "parsed")
-    return flat.select("reading_id", "parsed", *[field.name for field in fields])
+    readings, usual = read_json_table(spark, folder, "air_readings"), declare_fields("attrs", DEVICE_ATTRIBUTES)
+    flat = flatten_wanted(readings, object_columns(readings), DEVICE_ATTRIBUTES)
+    # The table keeps its columns even if no reading has any attributes.
+    flat = flat.unionByName(with_json_fields(readings.limit(0), usual, flag_objects=True), allowMissingColumns=True)
+    return flat.selectExpr("reading_id", "attrs_parsed IS TRUE AS parsed", *[field.name for field in usual])

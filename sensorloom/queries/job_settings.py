@@ -31,10 +31,11 @@ def training_job(
     prepare: Settings,
     train: Settings,
     store_type: str = "parquet",
+    **predict: Any,
 ) -> dict[str, Any]:
     """Extract, prepare, train, predict and save. Without a ``source``, the rows must be given when the job is run."""
     steps = [{"type": "extract", **source}] if source else []
-    steps += [{"type": "prepare", **prepare}, {"type": "train", **train}, {"type": "predict"}]
+    steps += [{"type": "prepare", **prepare}, {"type": "train", **train}, {"type": "predict", **predict}]
     return saving_job(spark, name, steps, "predictions", store_type)
 
 

@@ -4,19 +4,23 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.functions.numeric import finite
+from sensorloom.functions.times import instant
 from sensorloom.models.registry import register_model
+from sensorloom.operators.json_fields import declare_fields, with_json_fields
 from sensorloom.operators.small_tables import small_table, with_totals
 from sensorloom.plans.job import run_job
-from sensorloom.plans.scoring import Scorer
+from sensorloom.plans.scoring import Scorer, score_documents
 from sensorloom.plans.settings import Settings, load_settings
 from sensorloom.plans.steps import Job
-from sensorloom.plans.training import compare_classifiers, train_from_settings
-from sensorloom.preparation.recipes import register_preparation
+from sensorloom.plans.training import compare_classifiers, record_model, train_from_settings, train_side_by_side
+from sensorloom.preparation.presets import register_preparation
 from sensorloom.preparation.splits import is_test
 from sensorloom.queries import tables
 from sensorloom.queries.extensions import RobustPreparation, majority
 from sensorloom.queries.job_settings import LABELLED_ALARMS, READINGS, saved_rows, sql_source, training_job
 from sensorloom.queries.tables import AIR_PREPARATION, ALARM_PREPARATION, MEASURED_AT, MEASURES
+from sensorloom.sources.documents import STORE_ID, DocumentStore
 from sensorloom.storage import Files, new_folder
 from sensorloom.tracking import RunHistory
 
@@ -141,7 +145,7 @@ def resume_from_saved_step(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["nc0_5", "nc1_0", "nc2_5"]
     source = sql_source(folder, f"SELECT DISTINCT serial_number, utc, pm2_5, {', '.join(counts)} FROM smoke_readings")
     prepare = {**tables.DETECTOR_PREPARATION, "target": "pm2_5", "features": counts, "split": "ordered"}
-    settings = training_job(spark, "dust-mass", source, prepare, {"model": "linear"}, store_type="versioned")
+    settings = training_job(spark, "dust-mass", source, prepare, {"model": "linear"})
     settings["state"] = new_folder(spark, "job-state")
     run_job(spark, settings, stop_after=2)
     run_job(spark, settings, start_at=3)
@@ -161,3 +165,31 @@ def custom_preprocessor_job(spark: SparkSession, folder: str) -> DataFrame:
     new = tables.air_readings(spark, folder).where(f"({is_old}) IS NOT TRUE")
     scored = Scorer.load(job.history, run_id=job.run.run_id).score(new)
     return scored.select("reading_id", "station_id", MEASURED_AT, "aqi", "prediction")
+
+
+def network_training_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The loss in every epoch of three dense networks for the index, each with another loss or optimizer."""
+    history = RunHistory(spark, new_folder(spark, "network-history"))
+    prepared = tables.prepared_air(spark, folder, "aqi", split="ordered", scale_target_on="all")
+    choices = [("mse", "adam"), ("mae", "adam"), ("mse", "sgd")]
+    trainings = [{"model": "dense_network", "params": {"loss": loss, "optimizer": name}} for loss, name in choices]
+    train_side_by_side(history, "index-networks", prepared, trainings)
+    epochs = history.epochs(["epoch_rows", "train_loss", "train_mae"], ["loss", "optimizer"])
+    return epochs.selectExpr("loss", "optimizer", "epoch", "bigint(epoch_rows) AS n_train", "train_loss", "train_mae")
+
+
+def document_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Coarse dust of new air documents, from all the numeric fields of the older ones, as appended to a collection."""
+    home = new_folder(spark, "document-model")
+    history, store = RunHistory(spark, f"{home}/history"), DocumentStore(spark, f"{home}/collections")
+    air = tables.read_json_table(spark, folder, "sensor_documents").where("collection_name = 'air'")
+    is_old = F.col("stored_at") < instant(tables.NEW_DATA_FROM)
+    prepare = {"preset": "documents", "text": "doc_json", "target": "PM10", "leave_out": [STORE_ID, "TimeInstant"]}
+    job = record_model(history, "document-dust", air.where(is_old), "linear", key="doc_key", **prepare)
+    scorer = Scorer.load(history, run_id=job.run.run_id)
+    score_documents(scorer, air.where(~is_old), "doc_key", "doc_json", store, "scored")
+
+    fields = declare_fields("value", {"doc_key": "string", "PM10": "number", "prediction": "number"})
+    saved = with_json_fields(store.lines("scored"), fields).drop("value").toDF("doc_key", "pm10", "prediction")
+    features = F.lit(scorer.predictor.preparation.encoder.names).cast("array<string>")
+    return saved.withColumns({"pm10": finite("pm10"), "features": features})

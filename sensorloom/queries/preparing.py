@@ -9,7 +9,7 @@ from sensorloom import persistence
 from sensorloom.functions.times import instant
 from sensorloom.preparation import FEATURES, SPLIT
 from sensorloom.preparation.prepared import Prepared
-from sensorloom.preparation.recipes import preparation
+from sensorloom.preparation.presets import preparation
 from sensorloom.preparation.scaler import Scaler
 from sensorloom.preparation.splits import is_test
 from sensorloom.queries import tables

@@ -63,6 +63,6 @@ def score_prediction_requests(spark: SparkSession, folder: str) -> DataFrame:
     _record_alarm_score(history, tables.detector_readings(spark, folder), CHANNELS)
     names = {field: name for name, field in tables.CHANNEL_FIELDS.items()}
     layout = RequestLayout("request_id", "request_json", tables.RECORD_FIELDS, {**names, "UTC": "utc"}, time="UTC")
-    requests = tables.read(spark, folder, "prediction_requests")
+    requests = tables.read_json_table(spark, folder, "prediction_requests")
     score_requests(Scorer.load(history, ALARM_SCORE), requests, layout, store, "predictions", "rejected")
     return store.read("predictions").select("request_id", "record_index", "day_ahead", "utc", "prediction")

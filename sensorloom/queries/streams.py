@@ -15,7 +15,7 @@ from sensorloom.plans.training import record_model
 from sensorloom.preparation.cleaning import drop_incomplete
 from sensorloom.queries import tables
 from sensorloom.queries.tables import MEASURED_AT, STATION_SERIES
-from sensorloom.session import tasks_for
+from sensorloom.session import allow_repeated_json_keys, tasks_for
 from sensorloom.sources.folders import FolderStore
 from sensorloom.storage import new_folder
 from sensorloom.streaming import alerts, forecast_errors, ingest, summaries
@@ -32,6 +32,7 @@ FORECAST_SCHEMA = """station_id bigint, dateissuedutc timestamp, forecast_horizo
     run_id string, prediction_time timestamp"""
 
 STATE_PARTITION_ROWS = 500_000
+STATIONS_PER_PART = 100_000
 
 
 def _output_with_state(spark: SparkSession, folder: str, table: str, home: str) -> StreamOutput:
@@ -40,6 +41,11 @@ def _output_with_state(spark: SparkSession, folder: str, table: str, home: str)
     return StreamOutput(spark, home, state_partitions=tasks_for(spark, n_rows, STATE_PARTITION_ROWS))
 
 
+def _station_buckets(spark: SparkSession, folder: str) -> int:
+    """Into how many parts to divide each day of a table that has a row per station and hour."""
+    return 1 + tables.read(spark, folder, "stations").count() // STATIONS_PER_PART
+
+
 def _feed(output: StreamOutput, folder: str, table: str, schema: str, arrival: str) -> DataFrame:
     path = FolderStore(output.spark, folder).location(table)
     return backfill_feed(output.spark, path, schema, arrival, f"{output.folder}/feeds/{table}")
@@ -91,8 +97,8 @@ def stream_model_scoring(spark: SparkSession, folder: str, home: str | None = No
 def stream_hourly_averages(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Hourly dust per station, kept current from live readings. Those that come over two hours late are set aside."""
     output, dust = StreamOutput(spark, home or new_folder(spark, "live-averages")), ["pm10", "pm2_5"]
-    feed = _reading_feed(output, folder, *dust)
-    await_all(summaries.keep_averages(feed, output, STATION_SERIES, "received_at", dust, part_grain="month"))
+    feed, buckets = _reading_feed(output, folder, *dust), _station_buckets(spark, folder)
+    await_all(summaries.keep_averages(feed, output, STATION_SERIES, "received_at", dust, key_buckets=buckets))
     averages = output.read(summaries.AVERAGES)
     return averages.select("station_id", F.col("bucket_start").alias("hour_start"), "n_readings", *dust)
 
@@ -108,6 +114,7 @@ def stream_station_freshness(
 
 def stream_document_ingest(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """What became of every document on the live feed: a typed reading, or the reason for its quarantine."""
+    allow_repeated_json_keys(spark)
     output = StreamOutput(spark, home or new_folder(spark, "live-documents"))
     layout = ingest.DocumentLayout("doc_json", "station", "TimeInstant", {"pm10": "PM10", "pm2_5": "PM2.5"})
     feed = _feed(output, folder, "sensor_documents", DOCUMENT_SCHEMA, "stored_at")
@@ -120,9 +127,9 @@ def stream_document_ingest(spark: SparkSession, folder: str, home: str | None =
 def stream_forecast_upsert(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """The current forecast per station, time and horizon, kept from the feed of saved ones."""
     output = StreamOutput(spark, home or new_folder(spark, "live-forecasts"))
-    feed = _forecast_feed(output, folder).where(is_finite("prediction"))
+    feed, buckets = _forecast_feed(output, folder).where(is_finite("prediction")), _station_buckets(spark, folder)
     key, precedence = ["station_id", "forecast_horizon"], ["prediction_time", "prediction", "run_id"]
-    await_all(summaries.keep_newest(feed, output, key, MEASURED_AT, precedence, part_grain="month"))
+    await_all(summaries.keep_newest(feed, output, key, MEASURED_AT, precedence, key_buckets=buckets))
     return output.read(summaries.CURRENT).select(feed.columns)
 
 

@@ -13,6 +13,7 @@ from sensorloom.operators.partitioning import lookup
 from sensorloom.operators.series import Series
 from sensorloom.preparation.prepared import Prepared
 from sensorloom.preparation.recipes import Preparation
+from sensorloom.session import allow_repeated_json_keys
 from sensorloom.sources.folders import FolderStore
 from sensorloom.storage import materialize
 
@@ -59,6 +60,12 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return FolderStore(spark, folder).read(table)
 
 
+def read_json_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table whose JSON is going to be parsed, in a session that is set up for that."""
+    allow_repeated_json_keys(spark)
+    return read(spark, folder, table)
+
+
 def air_readings(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "air_readings")
 

@@ -8,7 +8,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULTS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,6 +37,15 @@ def get_session(name: str = "sensorloom", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Set up a session of one's own as ``get_session`` would, unless it has made its own choice.
+
+    Without this, Spark takes a JSON object in which a key repeats for malformed.
+    """
+    if spark.conf.get(REPEATED_JSON_KEYS, None) is None:
+        spark.conf.set(REPEATED_JSON_KEYS, "true")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

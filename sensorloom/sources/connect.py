@@ -7,12 +7,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom import storage
 from sensorloom.sources.documents import DocumentStore, MongoStore
 from sensorloom.sources.folders import FILE_FORMATS, CatalogStore, FolderStore
 from sensorloom.sources.jdbc import DIALECTS, JdbcStore
 from sensorloom.sources.store import Store
 from sensorloom.sources.versioned import VersionedStore
-from sensorloom.storage import materialize
 from sensorloom.validation import one_of, required
 
 STORE_TYPES = {
@@ -50,4 +50,4 @@ def read_source(
     """
     source = open_store(spark, required(store, "source"))
     rows = source.read(table) if table and not query else source.query(required(query, "query"))
-    return materialize(rows) if snapshot else rows
+    return storage.snapshot(rows, "source") if snapshot else rows

@@ -14,9 +14,9 @@ from sensorloom.functions import json_values
 from sensorloom.functions.columns import with_costly_columns
 from sensorloom.functions.times import from_epoch, from_iso
 from sensorloom.operators.json_fields import detect_json_fields
+from sensorloom.sources.folders import FolderStore
 from sensorloom.sources.store import Store
-from sensorloom.sources.versioned import VersionedStore
-from sensorloom.storage import materialize
+from sensorloom.storage import Files, materialize
 from sensorloom.validation import required
 
 log = logging.getLogger(__name__)
@@ -79,19 +79,44 @@ def _request(query: str | Filter) -> tuple[str, Filter]:
     return required(query.get("collection"), "collection"), query.get("filter") or {}
 
 
-class DocumentStore(VersionedStore):
-    """A folder with one subfolder of JSON-lines files per collection.
+def as_line(document: Column, added: Mapping[str, Column] | None = None) -> Column:
+    """A parsed document as one line of JSON, without the store's id and with some ``added`` fields."""
+    added = added or {}
+    fields = F.map_filter(json_values.members(document), lambda key, _: ~key.isin(STORE_ID, *added))
+    more = [F.create_map(F.lit(name), value.cast("variant")) for name, value in added.items()]
+    return F.to_json(F.map_concat(fields, *more)).alias("value")
+
+
+def _as_table(lines: DataFrame) -> DataFrame:
+    """One typed column for each leaf that any of the documents has, named by its keys joined with '_'."""
+    found = materialize(lines)
+    fields = detect_json_fields(found)
+    leaves = [field.read(F.col("document")).alias(field.name.removeprefix("value_")) for field in fields]
+    return json_values.with_parsed(found, "value", "document").select(*leaves)
+
+
+class _LineFolders(FolderStore):
+    """Folders of text files, whose lines are the column ``value``."""
+
+    def location(self, table: str) -> str:
+        return f"{self.path}/{required(table, 'collection')}"
 
-    Exports from elsewhere are read as they lie. Collections written here are versioned, so they can be replaced
-    in one step, and a reader never sees old and new documents mixed.
-    """
 
-    file_format = "text"
+class DocumentStore(Store):
+    """A folder with one subfolder of ordinary JSON-lines files per collection. ``raw`` holds them as lines of text."""
+
+    remembers_writers = True
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark)
+        self.raw = _LineFolders(spark, path, "text")
+
+    def tables(self) -> list[str]:
+        return Files(self.spark).names(self.raw.path)
 
     def lines(self, collection: str) -> DataFrame:
         """The collection's raw lines in the column ``value``."""
-        table = self.table(collection)
-        return table.read() if table.exists() else self.spark.read.text(table.path)
+        return self.raw.read(collection)
 
     def find(self, collection: str, wanted: Filter | None = None, counts: Observation | None = None) -> DataFrame:
         """The matching documents without the store's id, as JSON lines. ``counts`` observes ``malformed`` lines."""
@@ -99,36 +124,31 @@ class DocumentStore(VersionedStore):
         parsed = json_values.with_parsed(self.lines(collection), "value", "document")
         if counts is not None:
             parsed = parsed.observe(counts, F.count_if(~json_values.is_object(document)).alias("malformed"))
-        fields = F.map_filter(json_values.members(document), lambda key, _: key != STORE_ID)
-        return parsed.where(matches(document, wanted)).select(F.to_json(fields).alias("value"))
+        return parsed.where(matches(document, wanted)).select(as_line(document))
 
     def copy(self, collection: str, wanted: Filter | None, output: str) -> int:
         """Replace ``output`` by the matching documents. Returns how many lines were skipped as malformed."""
         counts = Observation()
-        self.table(output).replace(self.find(collection, wanted, counts))
+        self.raw.replace(self.find(collection, wanted, counts), output)
         malformed = counts.get.get("malformed", 0)
         if malformed:
             log.warning("Skipped %d malformed lines of collection %s", malformed, collection)
         return malformed
 
     def query(self, query: str | Filter) -> DataFrame:
-        """The matching documents as a table with one typed column per leaf, named by its keys joined with '_'."""
-        found = materialize(self.find(*_request(query)))
-        fields = detect_json_fields(found)
-        leaves = [field.read(F.col("document")).alias(field.name.removeprefix("value_")) for field in fields]
-        return json_values.with_parsed(found, "value", "document").select(*leaves)
+        return _as_table(self.find(*_request(query)))
 
     def read(self, table: str) -> DataFrame:
         return self.query(table)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        super().append(_as_lines(rows), table)
+        self.raw.append(_as_lines(rows), table)
 
-    def append_once(self, rows: DataFrame, table: str, writer: str) -> None:
-        super().append_once(_as_lines(rows), table, writer)
+    def append_once(self, rows: DataFrame, table: str, writer: str) -> bool:
+        return self.raw.append_once(_as_lines(rows), table, writer)
 
     def replace(self, rows: DataFrame, table: str) -> None:
-        super().replace(_as_lines(rows), table)
+        self.raw.replace(_as_lines(rows), table)
 
 
 def _as_lines(rows: DataFrame) -> DataFrame:
@@ -138,7 +158,7 @@ def _as_lines(rows: DataFrame) -> DataFrame:
 class MongoStore(Store):
     """A MongoDB database. The MongoDB Spark connector must be on Spark's class path; filters run in the database.
 
-    The connector finds the fields from a sample of documents. Its own ``options``, such as ``sampleSize``, change that.
+    Documents are fetched whole, as JSON, since the connector would take its fields from a sample and miss rare ones.
     """
 
     def __init__(
@@ -160,10 +180,11 @@ class MongoStore(Store):
 
     def read_options(self, query: str | Filter) -> dict[str, str]:
         collection, wanted = _request(query)
-        return {**self.options, "collection": collection, "aggregation.pipeline": json.dumps([{"$match": wanted}])}
+        pipeline = [{"$match": wanted}, {"$unset": STORE_ID}, {"$replaceWith": {"value": "$$ROOT"}}]
+        return {**self.options, "collection": collection, "aggregation.pipeline": json.dumps(pipeline)}
 
     def query(self, query: str | Filter) -> DataFrame:
-        return self.spark.read.format("mongodb").options(**self.read_options(query)).load().drop(STORE_ID)
+        return _as_table(self.spark.read.load(format="mongodb", schema="value string", **self.read_options(query)))
 
     def read(self, table: str) -> DataFrame:
         return self.query(table)
@@ -172,4 +193,5 @@ class MongoStore(Store):
         rows.write.save(format="mongodb", mode="append", collection=required(table, "table name"), **self.options)
 
     def replace(self, rows: DataFrame, table: str) -> None:
-        rows.write.save(format="mongodb", mode="overwrite", collection=required(table, "table name"), **self.options)
+        options = {**self.options, "collection": required(table, "table name")}
+        materialize(rows).write.save(format="mongodb", mode="overwrite", **options)

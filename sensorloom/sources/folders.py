@@ -1,6 +1,8 @@
 """Tables as files in a folder, and tables of the session's catalog."""
 
+import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,7 @@ from sensorloom.storage import Files
 from sensorloom.validation import required
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
+INCOMING, REPLACED = "_incoming", "_replaced"
 
 # CSV as spreadsheets read it: doubled quotes, and text kept exactly as it is.
 CSV_OPTIONS = {
@@ -25,8 +28,11 @@ class FolderStore(Store):
     """Table ``name`` is the file or folder ``<path>/<name>.<format>``.
 
     CSV and JSON tables without an entry in ``schemas`` (DDL text by table name) cost an extra pass to infer one.
+    Nothing is ever deleted: what a table held before it was replaced is kept under ``<path>/_replaced``.
     """
 
+    remembers_writers = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -53,24 +59,61 @@ class FolderStore(Store):
         return reader.load(self.location(table), schema=self.schemas.get(table))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        rows.write.format(self.file_format).options(**self.options).mode("append").save(self.location(table))
+        self._write(rows, self.location(table))
+
+    def append_once(self, rows: DataFrame, table: str, writer: str) -> bool:
+        """The rows are written beside the table first. Each file then moves in, which it can do only once."""
+        files, location = Files(self.spark), self.location(table)
+        written, is_new = files.write_once(f"{self.path}/{INCOMING}/{table}/{writer}", partial(self._write, rows))
+        for name in files.names(written):
+            files.move(f"{written}/{name}", f"{location}/{name}")
+        self.spark.catalog.refreshByPath(location)
+        return is_new
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """The rows are written beside the table, and only then do the two folders change places."""
+        files, location, change = Files(self.spark), self.location(table), f"{table}/{uuid.uuid4().hex}"
+        self._write(rows, f"{self.path}/{INCOMING}/{change}")
+        if files.exists(location):
+            files.move(location, f"{self.path}/{REPLACED}/{change}")
+        files.move(f"{self.path}/{INCOMING}/{change}", location)
+        self.spark.catalog.refreshByPath(location)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.format(self.file_format).options(**self.options).mode("append").save(folder)
 
 
 class CatalogStore(Store):
-    """The tables of one database in the session's catalog."""
+    """The tables of one database in the session's catalog. With a ``path``, new tables keep their files there.
+
+    Dropping a table would delete its files, so one that is replaced is kept under a name that starts with 'replaced__'.
+    """
 
-    def __init__(self, spark: SparkSession, database: str = "default"):
+    def __init__(self, spark: SparkSession, database: str = "default", path: str | None = None):
         super().__init__(spark)
         self.database = required(database, "database")
+        self.path = path
 
     def _qualified(self, table: str) -> str:
         return f"{self.database}.{quoted(required(table, 'table name'))}"
 
     def tables(self) -> list[str]:
-        return sorted(table.name for table in self.spark.catalog.listTables(self.database) if not table.isTemporary)
+        stored = [table.name for table in self.spark.catalog.listTables(self.database) if not table.isTemporary]
+        return sorted(name for name in stored if not name.startswith(("incoming__", "replaced__")))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        rows.write.mode("append").saveAsTable(self._qualified(table))
+        writer = rows.write.mode("append")
+        if self.path and not self.spark.catalog.tableExists(self._qualified(table)):
+            writer = writer.option("path", f"{self.path}/{uuid.uuid4().hex}")
+        writer.saveAsTable(self._qualified(table))
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """The rows are saved as a new table, and only then do the two tables change names."""
+        target, change = self._qualified(table), f"{table}_{uuid.uuid4().hex}"
+        self.append(rows, f"incoming__{change}")
+        if self.spark.catalog.tableExists(target):
+            self.spark.sql(f"ALTER TABLE {target} RENAME TO {self._qualified(f'replaced__{change}')}")
+        self.spark.sql(f"ALTER TABLE {self._qualified(f'incoming__{change}')} RENAME TO {target}")

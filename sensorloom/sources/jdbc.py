@@ -1,5 +1,6 @@
 """Relational databases over JDBC. The database's JDBC jar must be on Spark's class path."""
 
+import hashlib
 import os
 import uuid
 from collections.abc import Iterator, Mapping
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom.functions.columns import quoted
+from sensorloom.operators.small_tables import collect_small
+from sensorloom.session import side_by_side
 from sensorloom.sources.naming import sanitize_columns
 from sensorloom.sources.store import Store
 from sensorloom.storage import materialize
@@ -20,6 +23,13 @@ from sensorloom.validation import required
 
 READ_BATCH_ROWS = 10_000
 WRITE_BATCH_ROWS = 1000
+RANGE_ROWS = 1 << 20
+MAX_RANGES = 1_000_000
+
+# Lists the ranges of staged rows that belong to each delivery, and which of them have reached their table.
+LEDGER = "sensorloom_deliveries"
+_LEDGER_COLUMNS = """delivery VARCHAR(64) NOT NULL, first_row BIGINT NOT NULL, last_row BIGINT, staging VARCHAR(64),
+    is_copied INT, PRIMARY KEY (delivery, first_row)"""
 
 
 @dataclass(frozen=True)
@@ -36,6 +46,8 @@ class Dialect:
     quote: str = '"'
     text_type: str | None = None
     refresh: str | None = None
+    rename: str = "ALTER TABLE {old} RENAME TO {new}"
+    index: str | None = "CREATE INDEX {name} ON {table} ({column})"
 
 
 DIALECTS = {
@@ -52,13 +64,15 @@ DIALECTS = {
         "unchanged",
         {"port": 5432},
     ),
-    # CrateDB is reached through its PostgreSQL wire protocol, and shows new rows only after a refresh.
+    # CrateDB is reached through its PostgreSQL wire protocol, shows new rows only after a refresh, and indexes
+    # every column by itself.
     "cratedb": Dialect(
         "jdbc:postgresql://{host}:{port}/{database}",
         "org.postgresql.Driver",
         "strict",
         {"port": 5432, "user": "crate", "database": "doc"},
         refresh="REFRESH TABLE {table}",
+        index=None,
     ),
     # Embedded Derby lives inside one JVM, so it serves local sessions only.
     "derby": Dialect(
@@ -66,6 +80,7 @@ DIALECTS = {
         "org.apache.derby.jdbc.EmbeddedDriver",
         "unchanged",
         text_type="VARCHAR(32672)",
+        rename="RENAME TABLE {old} TO {new}",
     ),
 }
 
@@ -73,11 +88,14 @@ DIALECTS = {
 class JdbcStore(Store):
     """A database that runs the caller's SQL itself.
 
-    With ``partition_column``, a number or time, results that have it are read over ``connections`` connections.
+    Results are read over ``connections`` connections, divided by ``partition_column``, a number or time, or else by
+    their first whole-number column. A query whose rows change from one execution to the next needs one connection.
     The other settings are ``host``, ``port``, ``database``, ``user`` and ``password``, or a complete ``url``.
     ``password_variable`` names an environment variable that holds the password, to keep it out of settings files.
     """
 
+    remembers_writers = True
+
     def __init__(
         self, spark: SparkSession, kind: str, partition_column: str | None = None, connections: int = 8, **settings: Any
     ):
@@ -95,6 +113,9 @@ class JdbcStore(Store):
         self.properties = {"driver": self.dialect.jdbc_class, **login}
 
     def tables(self) -> list[str]:
+        return [name for name in self._relations() if name != LEDGER]
+
+    def _relations(self) -> list[str]:
         with self._connection() as connection:
             listing = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
             names = []
@@ -114,8 +135,11 @@ class JdbcStore(Store):
     def query(self, query: str) -> DataFrame:
         result = f"({required(query, 'query').strip().rstrip(';')}\n) extracted"
         reader = self._reader(result)
-        if self.partition_column in reader.load().columns:
-            key = self._quoted(self.partition_column)
+        schema = reader.load().schema
+        whole_numbers = [column.name for column in schema if isinstance(column.dataType, T.IntegralType)]
+        keys = [name for name in (self.partition_column, *whole_numbers) if name in schema.names]
+        if keys and self.connections > 1:
+            key = self._quoted(keys[0])
             bounds = self._reader(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {result}) bounds").load()
             low, high = bounds.select(*[F.col(name).cast("string") for name in bounds.columns]).first()
             if low is not None:
@@ -123,26 +147,70 @@ class JdbcStore(Store):
         return reader.load()
 
     def append(self, rows: DataFrame, table: str) -> None:
+        self.append_once(rows, table, uuid.uuid4().hex)
+
+    def append_once(self, rows: DataFrame, table: str, writer: str) -> bool:
         """Add every row exactly once.
 
         A task that is lost just after its commit runs again and inserts its rows twice. So numbered rows go to a
-        staging table first, from where one statement copies each number once.
+        staging table first. From there each range of numbers is copied in a transaction of its own, which also ticks
+        the range off in the ``LEDGER``. A later call by the same writer copies only the ranges that are left.
         """
-        target = self._quoted(required(table, "table name"))
-        staging = self._quoted(f"staging_{uuid.uuid4().hex}")
+        target, ledger = self._quoted(required(table, "table name")), self._quoted(LEDGER)
+        delivery = hashlib.sha256(f"{writer}/{table}".encode()).hexdigest()
         rows = sanitize_columns(rows, self.dialect.naming_rule)
-        names = ", ".join(self._quoted(name) for name in rows.columns)
         self._create_if_absent(rows, target)
+        if LEDGER not in self._relations():
+            self._execute(f"CREATE TABLE {ledger} ({_LEDGER_COLUMNS})")
+        listing = f"(SELECT staging, first_row, last_row, is_copied FROM {ledger} WHERE delivery = '{delivery}') listed"
+        known = collect_small(self._reader(listing).load(), MAX_RANGES, "ranges of rows")
+        ranges = known or self._stage(rows, delivery)
+        staging, number = ranges[0][0], self._quoted("staged_row")
+        names, values = ", ".join(map(self._quoted, rows.columns)), ", ".join(map(self._comparable, rows.schema))
+
+        def copy(bounds: tuple[int, int]) -> None:
+            first, last = bounds
+            staged = f"{self._quoted(staging)} WHERE {number} BETWEEN {first} AND {last}"
+            once = f"SELECT DISTINCT {number}, {values} FROM {staged}"
+            self._execute(
+                f"INSERT INTO {target} ({names}) SELECT {names} FROM ({once}) staged",
+                f"UPDATE {ledger} SET is_copied = 1 WHERE delivery = '{delivery}' AND first_row = {first}",
+            )
+
+        side_by_side(self.spark, copy, [(first, last) for _, first, last, is_copied in ranges if not is_copied])
+        self._refresh(target)
+        if staging in self._relations():
+            self._execute(f"DROP TABLE {self._quoted(staging)}")
+        return not known
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """The rows are saved as a new table, which then takes the old one's name."""
+        target, incoming = self._quoted(required(table, "table name")), f"incoming_{uuid.uuid4().hex}"
+        self.append(rows, incoming)
+        drop = [f"DROP TABLE {target}"] if table in self._relations() else []
+        self._execute(*drop, self.dialect.rename.format(old=self._quoted(incoming), new=target))
+
+    def _stage(self, rows: DataFrame, delivery: str) -> list[tuple[str, int, int, int]]:
+        """Write the numbered rows to a new table, then enter all their ranges in the ledger and return them."""
+        name = f"staging_{uuid.uuid4().hex}"
+        staging = self._quoted(name)
         numbered = materialize(rows.withColumn("staged_row", F.monotonically_increasing_id()))
         self._write(numbered.limit(0), staging)
         try:
             self._write(numbered, staging)
-            self._refresh(staging)
-            once = f"SELECT DISTINCT {', '.join(map(self._comparable, numbered.schema))} FROM {staging}"
-            self._execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM ({once}) staged")
-            self._refresh(target)
-        finally:
+        except Exception:
             self._execute(f"DROP TABLE {staging}")
+            raise
+        self._refresh(staging)
+        if self.dialect.index:
+            index = {"name": f"{name}_rows", "table": staging, "column": self._quoted("staged_row")}
+            self._execute(self.dialect.index.format(**index))
+        starts = numbered.selectExpr(f"staged_row - staged_row % {RANGE_ROWS}").distinct()
+        starts = [first for (first,) in collect_small(starts, MAX_RANGES, "ranges of rows")] or [0]
+        ranges = [(name, first, first + RANGE_ROWS - 1, 0) for first in starts]
+        enter = f"INSERT INTO {self._quoted(LEDGER)} (delivery, staging, first_row, last_row, is_copied) VALUES"
+        self._execute(*[f"{enter} {(delivery, *entry)}" for entry in ranges])
+        return ranges
 
     def _has_own_text_type(self, column: T.StructField) -> bool:
         return self.dialect.text_type is not None and isinstance(column.dataType, T.StringType)
@@ -173,9 +241,17 @@ class JdbcStore(Store):
         if self.dialect.refresh:
             self._execute(self.dialect.refresh.format(table=relation))
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """In one transaction, as far as the database has them."""
         with self._connection() as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+            except Exception:
+                connection.rollback()
+                raise
+            connection.commit()
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:

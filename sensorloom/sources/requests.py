@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions import json_values
 from sensorloom.operators.partitioning import spread
+from sensorloom.session import shuffle_partitions
 from sensorloom.validation import one_of
 
 FIELD_READERS = {"integer": json_values.integer, "number": json_values.number, "string": json_values.string}
@@ -52,7 +53,7 @@ def request_records(parsed: DataFrame, keep: Sequence[str], fields: Mapping[str,
 def rows_to_score(parsed: DataFrame, keep: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
     """The records of valid requests with ``day_ahead`` 0, or, if days are asked for, the last record once per day.
 
-    Days are counted out in blocks, so a request for very many of them never builds one huge list.
+    Days are counted out in blocks, so a request for very many of them builds no huge list and is shared by all tasks.
     """
     days = F.greatest(F.col("days"), F.lit(0))
     valid = parsed.where(F.col("problem").isNull()).withColumns({"days": days, "_last": F.size("records") - 1})
@@ -60,4 +61,6 @@ def rows_to_score(parsed: DataFrame, keep: Sequence[str], fields: Mapping[str, s
     wanted = records.where((F.col("days") == 0) | (F.col("record_index") == F.col("_last")))
     block = F.explode(F.sequence(F.least("days", F.lit(1)), "days", F.lit(_DAYS_PER_BLOCK)))
     ahead = F.sequence("_block", F.least("days", F.col("_block") + _DAYS_PER_BLOCK - 1)).cast("array<int>")
-    return wanted.withColumn("_block", block).withColumn("day_ahead", F.explode(ahead)).drop("days", "_last", "_block")
+    blocks, is_long = wanted.withColumn("_block", block), F.col("days") > _DAYS_PER_BLOCK
+    dealt = blocks.where(is_long).repartition(shuffle_partitions(parsed.sparkSession), *keep, "_block")
+    return blocks.where(~is_long).union(dealt).withColumn("day_ahead", F.explode(ahead)).drop("days", "_last", "_block")

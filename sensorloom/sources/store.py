@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ def _temporary_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> It
 class Store(ABC):
     """A named set of tables. Errors are raised, never reported as an empty table or a count of 0."""
 
+    remembers_writers: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
@@ -58,13 +61,16 @@ class Store(ABC):
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if it is absent."""
 
-    def append_once(self, rows: DataFrame, table: str, writer: str) -> None:
-        """Append on behalf of ``writer``. Stores that remember their writers ignore a second call by the same one."""
-        self.append(rows, table)
+    def append_once(self, rows: DataFrame, table: str, writer: str) -> bool:
+        """Append on behalf of ``writer``. Calling again, also after a crash, completes the rows and doubles none.
+
+        Returns whether ``rows`` were read, which they are not if an earlier call has already written them.
+        """
+        raise ValueError(f"A {type(self).__name__} does not remember its writers")
 
+    @abstractmethod
     def replace(self, rows: DataFrame, table: str) -> None:
-        """Make ``rows`` the table's only content."""
-        raise ValueError(f"{type(self).__name__} only appends; use a 'versioned' or 'documents' store to replace")
+        """Make ``rows``, which may be read from the table itself, its only rows and columns."""
 
     def query(self, query: str) -> DataFrame:
         """The result of SQL text over the store's tables."""

@@ -51,10 +51,9 @@ class VersionedTable:
     Writes may carry ``progress``, a writer's name and a rising number; one that was seen before is skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = required(path, "table's path").rstrip("/")
-        self.file_format = file_format
         self._files = Files(spark)
 
     def version(self) -> Version:
@@ -105,10 +104,14 @@ class VersionedTable:
         version = self.version()
         if version.has_seen(progress):
             return
-        touched = collect_small(rows.select(part).distinct(), MAX_PARTS, "table parts")
-        stored = version.folders_of(value for (value,) in touched)
-        both = rows.unionByName(self._load(version, stored).select(*columns(rows.columns))) if stored else rows
-        self._swap(version, stored, combine(both), part, progress)
+        rows.persist()
+        try:
+            touched = collect_small(rows.select(part).distinct(), MAX_PARTS, "table parts")
+            stored = version.folders_of(value for (value,) in touched)
+            both = rows.unionByName(self._load(version, stored).select(*columns(rows.columns))) if stored else rows
+            self._swap(version, stored, combine(both), part, progress)
+        finally:
+            rows.unpersist()
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version no longer uses, for a retention job to clear away."""
@@ -116,18 +119,18 @@ class VersionedTable:
         return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in used]
 
     def _load(self, version: Version, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(T.StructType.fromJson(version.schema))
+        reader = self.spark.read.format("parquet").schema(T.StructType.fromJson(version.schema))
         return reader.option("recursiveFileLookup", True).load([f"{self.path}/data/{name}" for name in folders])
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        rows.write.save(f"{self.path}/data/{folder}", self.file_format)
+        rows.write.parquet(f"{self.path}/data/{folder}")
         return folder
 
     def _write_parts(self, rows: DataFrame, part: Column) -> list[str]:
         folder = uuid.uuid4().hex
         path = f"{self.path}/data/{folder}"
-        rows.withColumn(_PART, part).write.save(path, self.file_format, partitionBy=_PART)
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
         return [f"{folder}/{name}" for name in self._files.names(path)]
 
     def _swap(self, version: Version, old: list[str], rows: DataFrame, part: Column, progress: Progress | None) -> None:
@@ -156,14 +159,14 @@ def _widened(stored: dict | None, new: T.StructType) -> T.StructType:
 class VersionedStore(Store):
     """A folder of versioned Parquet tables."""
 
-    file_format = "parquet"
+    remembers_writers = True
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
         self.path = required(path, "store's path").rstrip("/")
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{required(name, 'table name')}", self.file_format)
+        return VersionedTable(self.spark, f"{self.path}/{required(name, 'table name')}")
 
     def tables(self) -> list[str]:
         return Files(self.spark).names(self.path)
@@ -174,8 +177,10 @@ class VersionedStore(Store):
     def append(self, rows: DataFrame, table: str) -> None:
         self.table(table).append(rows)
 
-    def append_once(self, rows: DataFrame, table: str, writer: str) -> None:
-        self.table(table).append(rows, (writer, 0))
+    def append_once(self, rows: DataFrame, table: str, writer: str) -> bool:
+        if is_new := not self.table(table).version().has_seen((writer, 0)):
+            self.table(table).append(rows, (writer, 0))
+        return is_new
 
     def replace(self, rows: DataFrame, table: str) -> None:
         self.table(table).replace(rows)

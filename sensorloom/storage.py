@@ -5,6 +5,7 @@ Everything goes through the Hadoop file system of the path, so HDFS, object stor
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,11 @@ class Files:
         found = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def input_bytes(self, rows: DataFrame) -> int:
         """The size of the files that ``rows`` are read from. Each is looked up, so they should be few."""
         locations = [self._path(self._jvm.java.net.URI(address)) for address in rows.inputFiles()]
@@ -99,6 +105,22 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def move(self, path: str, destination: str) -> None:
+        """Rename a file or folder. Nothing that lies at ``destination`` is ever replaced."""
+        (system, location), target = self._locate(path), self._path(destination)
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(location, target):
+            raise OSError(f"Cannot move {path} to {destination}")
+
+    def write_once(self, folder: str, write: Callable[[str], None]) -> tuple[str, bool]:
+        """The subfolder that ``write`` has filled, and whether it did so now. An interrupted attempt does not count."""
+        record = f"{folder}/finished"
+        if is_new := not self.exists(record):
+            attempt = uuid.uuid4().hex
+            write(f"{folder}/{attempt}")
+            self.create(record, attempt)
+        return f"{folder}/{self.read(record)}", is_new
+
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location

@@ -6,30 +6,45 @@ from sensorloom.functions.columns import column
 from sensorloom.functions.hashing import row_hash
 from sensorloom.storage import Files
 
+BATCH_BYTES = 16 << 30
+
 _CUT_FILE_BYTES = 8 << 20
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """A stream of the files that appear in a folder. The schema is declared, so an odd file cannot change it."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.format(file_format).schema(schema).options(**limits).load(folder)
+    """A stream of the files that appear in a folder. The schema is declared, so an odd file cannot change it.
+
+    A micro-batch takes files up to ``batch_bytes``, which bounds the work that a stop undoes, or else so many files.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.format(file_format).schema(schema).options(**limit).load(folder)
 
 
 def backfill_feed(
-    spark: SparkSession, table: str, schema: str, arrival: str, work_folder: str, batches: int = 3
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    arrival: str,
+    work_folder: str,
+    batches: int = 3,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The Parquet table at a path as a stream of about ``batches`` micro-batches.
+    """The Parquet table at a path as a stream of at least ``batches`` micro-batches of at most ``batch_bytes``.
 
     A table of many files is streamed where it lies. Spark never divides a file between micro-batches, so a table of
-    too few is first cut by its ``arrival`` time into files in ``work_folder``. A later start finds them there.
+    too few is first cut by its ``arrival`` time into files under ``work_folder``. A later start finds them there, or
+    cuts them anew if that was interrupted.
     """
-    stored = spark.read.schema(schema).parquet(table)
-    if len(stored.inputFiles()) < batches:
-        files = Files(spark)
-        if not files.exists(f"{work_folder}/_SUCCESS"):
-            pieces = batches * (1 + files.input_bytes(stored) // (batches * _CUT_FILE_BYTES))
-            stored.repartitionByRange(pieces, column(arrival), row_hash(stored)).write.parquet(work_folder)
-        table, stored = work_folder, spark.read.schema(schema).parquet(work_folder)
-    return read_feed(spark, table, schema, files_per_batch=max(1, len(stored.inputFiles()) // batches))
+    files, stored = Files(spark), spark.read.schema(schema).parquet(table)
+    if files.exists(work_folder) or len(stored.inputFiles()) < batches:
+        pieces = batches * (1 + files.size(table) // (batches * _CUT_FILE_BYTES))
+        cut = stored.repartitionByRange(pieces, column(arrival), row_hash(stored))
+        table, _ = files.write_once(work_folder, cut.write.parquet)
+    return read_feed(spark, table, schema, batch_bytes=max(1, min(batch_bytes, files.size(table) // batches)))

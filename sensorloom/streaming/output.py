@@ -4,16 +4,25 @@ A job starts one Spark query per table that it writes, and returns them for ``aw
 """
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorloom.sources.versioned import Progress, VersionedTable
 from sensorloom.storage import Files
 
 _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+# State lives on the executors' disks instead of their heaps, unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 _STARTING = threading.Lock()
 
 
@@ -62,6 +71,13 @@ class StreamOutput:
             return self.spark.read.schema(files.read(self._schema_path(name))).parquet(self.path(name))
         return VersionedTable(self.spark, self.path(name)).read()
 
+    def first_choice(self, name: str, value: str) -> str:
+        """A choice that must not change during a job's life: ``value`` at its first start, and the same ever after."""
+        files, path = Files(self.spark), f"{self.folder}/choices/{name}"
+        if not files.exists(path):
+            files.create(path, value)
+        return files.read(path)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/tables/{name}"
 
@@ -71,14 +87,26 @@ class StreamOutput:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
-        # A query copies the session's settings when it starts, so this one is changed only for that moment.
+        # A query copies the session's settings when it starts, so they are changed only for that moment.
         with _STARTING:
-            usual = self.spark.conf.get(_SHUFFLE_SETTING)
-            self.spark.conf.set(_SHUFFLE_SETTING, self.state_partitions or usual)
+            conf = self.spark.conf
+            changes = {name: conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+            if self.state_partitions:
+                changes[_SHUFFLE_SETTING] = self.state_partitions
+            usual = {name: conf.get(name, None) for name in changes}
             try:
+                _apply(conf, changes)
                 return writer.start()
             finally:
-                self.spark.conf.set(_SHUFFLE_SETTING, usual)
+                _apply(conf, usual)
+
+
+def _apply(conf: RuntimeConfig, settings: Mapping[str, str | int | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            conf.unset(name)
+        else:
+            conf.set(name, value)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

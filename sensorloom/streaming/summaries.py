@@ -32,8 +32,11 @@ def in_time(time: str, arrival: str, late_after_hours: int = LATE_AFTER_HOURS) -
     return F.coalesce(column(arrival) <= add_hours(time, late_after_hours), F.lit(False))
 
 
-def _period(time: str, grain: str) -> Column:
-    return F.unix_seconds(bucket_start(time, grain))
+def _part(output: StreamOutput, table: str, time: str, key: Sequence[str], grain: str, key_buckets: int) -> Column:
+    """A table's parts: one per period and bucket of keys. Stored rows must stay findable, so the first layout holds."""
+    grain, buckets = output.first_choice(f"{table}-parts", f"{grain} {key_buckets}").split()
+    bucket = F.pmod(F.xxhash64(F.lit(0), *columns(key)), F.lit(int(buckets)))
+    return F.unix_seconds(bucket_start(time, grain)) * int(buckets) + bucket
 
 
 def keep_averages(
@@ -44,20 +47,23 @@ def keep_averages(
     measures: Sequence[str],
     grain: str = "hour",
     part_grain: str = "day",
+    key_buckets: int = 1,
     late_after_hours: int = LATE_AFTER_HOURS,
 ) -> list[StreamingQuery]:
     """Keep ``AVERAGES`` at one row per series and bucket, and append late or untimed readings to ``SET_ASIDE``.
 
-    The table is divided by ``part_grain``, which should be about as long as the period that one batch covers.
+    The table is divided by ``part_grain``, which should be about as long as the period that one batch covers, and
+    each period into ``key_buckets`` of series. A late row rewrites only its own part.
     """
     average, is_timely = GrainAverage(measures), in_time(series.time, arrival, late_after_hours)
+    part = _part(output, AVERAGES, "bucket_start", series.by, part_grain, key_buckets)
 
     def combine(buckets: DataFrame) -> DataFrame:
         return average.with_means(average.merge(buckets, [*series.by, "bucket_start"]))
 
     def write(batch: DataFrame, table: VersionedTable, mark: Progress) -> None:
         sums = average.start(batch, series.time, grain, series.by)
-        table.merge(sums, _period("bucket_start", part_grain), combine, mark)
+        table.merge(sums, part, combine, mark)
 
     return [
         output.update(readings.where(is_timely), AVERAGES, write),
@@ -79,14 +85,21 @@ def keep_freshness(
 
 
 def keep_newest(
-    rows: DataFrame, output: StreamOutput, key: Sequence[str], time: str, order: Sequence[str], part_grain: str = "day"
+    rows: DataFrame,
+    output: StreamOutput,
+    key: Sequence[str],
+    time: str,
+    order: Sequence[str],
+    part_grain: str = "day",
+    key_buckets: int = 1,
 ) -> list[StreamingQuery]:
     """Keep ``CURRENT`` at one row per ``key`` and ``time``: the greatest by ``order``, whenever it arrives."""
+    part = _part(output, CURRENT, time, key, part_grain, key_buckets)
 
     def newest(candidates: DataFrame) -> DataFrame:
         return last_per_key(candidates, [*key, time], order)
 
     def write(batch: DataFrame, table: VersionedTable, mark: Progress) -> None:
-        table.merge(batch, _period(time, part_grain), newest, mark)
+        table.merge(batch, part, newest, mark)
 
     return [output.update(drop_incomplete(rows, [*key, time]), CURRENT, write)]

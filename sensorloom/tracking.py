@@ -135,6 +135,15 @@ class RunHistory:
         runs = self.runs().where(F.col("experiment") == experiment)
         return compare_runs(runs, self.metrics(), metrics, "experiment")
 
+    def epochs(self, metrics: Sequence[str], params: Sequence[str] = ()) -> DataFrame:
+        """Learning curves: one row per ``run_id`` and ``epoch``, with the named metrics and parameters of the run."""
+        logged = self.metrics().where("metric_step > 0").groupBy("run_id", F.expr("int(metric_step) AS epoch"))
+        curves = logged.pivot("metric_name", list(metrics)).agg(F.max_by("metric_value", "logged_ms"))
+        if not params:
+            return curves
+        chosen = self.params().groupBy("run_id").pivot("param_name", list(params)).agg(F.max("param_value"))
+        return curves.join(chosen, "run_id", "left")
+
     def summary(self, run_id: str, metrics: Mapping[str, str], params: Mapping[str, str] | None = None) -> DataFrame:
         """One run as one row, with the named metrics and parameters as columns of the given types."""
         is_run, params = F.col("run_id") == run_id, params or {}

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import suppress
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from sensorloom.queries import (
     neighbours,
     preparing,
     regressors,
+    reruns,
     series,
     serving,
     streams,
@@ -361,3 +363,73 @@ def test_estimated_silhouette(result, folder):
     found = frame_of(result).iloc[0]
     assert (found.n_points, found.n_clusters) == (len(rows), rows.aqi_level.nunique())
     assert abs(found.silhouette - brute_force.silhouettes(standardized(rows, MEASURES), rows.aqi_level).mean()) < 0.015
+
+
+@on_odd_tables(reruns.redo_changed_step)
+def test_each_attempt_predicts_like_a_fresh_job(result, folder):
+    readings = air(folder)
+    rows = with_newest_fifth(readings[np.isfinite(readings.aqi)], "dateissuedutc")
+    found = frame_of(result, "reading_id")
+    for attempt, alpha, features in [(1, 1, MEASURES), (2, 1000, MEASURES), (3, 1000, ["pm10", "co2"])]:
+        values, labels = standardized(rows, features), rows.aqi[~rows.is_test]
+        values -= values[~rows.is_test].mean(axis=0)
+        training = values[~rows.is_test]
+        weights = np.linalg.solve(training.T @ training + alpha * np.eye(len(features)), training.T @ labels)
+        assert_close(found.prediction[found.attempt == attempt], values[rows.is_test] @ weights + labels.mean())
+
+
+@on_odd_tables(reruns.scheduled_retraining_job)
+def test_each_scheduled_run_learns_from_what_had_arrived(result, folder):
+    readings, found = air(folder), frame_of(result, "reading_id")
+    for number, run_time in enumerate(reruns.RUN_TIMES, 1):
+        rows = brute_force.with_targets(readings[readings.received_at < pd.Timestamp(run_time)], "pm10", [1])
+        training, held_out, own = rows[rows.split == "train"], rows[rows.split != "train"], found.run_number == number
+        weights, intercept = least_squares(filled(training, MEASURES), training.target_1)
+        assert list(zip(found.reading_id[own], found.split[own])) == list(held_out.split.items())
+        assert_close(found.prediction[own], filled(held_out, MEASURES) @ weights + intercept)
+
+
+@on_odd_tables(reruns.prediction_preview_job)
+def test_prediction_preview(result, folder):
+    readings, found = air(folder), frame_of(result)
+    labelled = readings[np.isfinite(readings.aqi)]
+    weights, intercept = least_squares(filled(labelled, MEASURES), labelled.aqi)
+    assert_close(found.prediction, filled(readings, MEASURES) @ weights + intercept)
+    lines = readings.dateissuedutc.rank(method="first", ascending=False, na_option="bottom")
+    assert_close(found.preview_line, lines.where(lines <= 20_000))
+    assert_close(found.preview_pm10, readings.pm10.fillna(0).where(~np.isinf(readings.pm10) & (lines <= 20_000)))
+    assert set(found.total_rows) == {len(readings)}
+
+
+@on_odd_tables(jobs.document_model_job)
+def test_document_model(result, folder):
+    def numbers(fields: dict, prefix: str = ""):
+        for key, value in fields.items():
+            if isinstance(value, dict):
+                yield from numbers(value, f"{prefix}{key}.")
+            elif type(value) in (int, float) and np.isfinite(float(value)):
+                yield prefix + key, float(value)
+
+    stored, parsed = read_pandas(folder, "sensor_documents").query("collection_name == 'air'").set_index("doc_key"), {}
+    for key, text in stored.doc_json.sort_index().items():
+        with suppress(ValueError):
+            if isinstance(fields := json.loads(text, parse_constant=int), dict):
+                parsed[key] = dict(numbers(fields))
+    rows = pd.DataFrame(list(parsed.values()), list(parsed))
+    is_new = stored.stored_at[rows.index] >= NEW_FROM
+    training, found = rows[~is_new & rows.PM10.notna()].dropna(axis=1, how="all"), frame_of(result)
+    features = sorted(set(training.columns) - {"_id", "TimeInstant", "PM10"})
+    weights, intercept = least_squares(filled(training, features), training.PM10)
+    assert found.doc_key.tolist() == rows.index[is_new].tolist() and found.features[0].tolist() == features
+    assert_close(found.pm10, rows.PM10[is_new])
+    assert_close(found.prediction, filled(rows[is_new], features) @ weights + intercept)
+
+
+@on_odd_tables(jobs.network_training_history)
+def test_every_epoch_of_every_network_is_logged(result, folder):
+    readings, found = air(folder), frame_of(result, "loss", "optimizer", "epoch")
+    rows = with_newest_fifth(readings[np.isfinite(readings.aqi)], "dateissuedutc")
+    assert found.epoch.tolist() == list(range(1, 11)) * 3 and set(found.n_train) == {(~rows.is_test).sum()}
+    losses, errors = (found[name].to_numpy().reshape(3, 10) for name in ("train_loss", "train_mae"))
+    assert (losses[0] == errors[0]).all() and (losses[1:] >= errors[1:] ** 2).all()
+    assert (losses[:, -1] < losses[:, 0]).all() and (errors[:, -1] < 0.3).all() and len(set(errors[:, -1])) == 3

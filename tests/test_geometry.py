@@ -1,9 +1,13 @@
 """Neighbour joins, components, density clusters and silhouettes against brute force, on awkward point sets."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sensorloom.models.dbscan import density_clusters
+from sensorloom.operators import neighbours
 from sensorloom.operators.cluster_quality import Separation, estimate_silhouette, separation, silhouettes
 from sensorloom.operators.components import connected_components
 from sensorloom.operators.neighbours import nearest, within
@@ -34,6 +38,22 @@ def test_nearest_is_exact(width, k, tile_points):
     assert_close(found.distance, lengths.ravel(), 1e-12)
 
 
+def test_a_query_reaches_only_the_nearby_parts_of_a_full_cell(monkeypatch):
+    serve, n_requests = neighbours._Blocks.serve, []
+
+    def counting(blocks, requests, stored, *more):
+        n_requests.append(requests.count())
+        assert stored.groupBy("block").count().agg(F.max("count")).first()[0] < 250
+        return serve(blocks, requests, stored, *more)
+
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 2)
+    monkeypatch.setattr(neighbours._Blocks, "serve", counting)
+    vectors = np.random.default_rng(0).uniform(size=(6000, 2))
+    found = frame_of(nearest(points_of(vectors[:500]), points_of(vectors), 3, tile_points=100), "id", "rank")
+    assert found.neighbour_id.tolist() == brute_force.neighbours(vectors[:500], vectors, 3)[0].ravel().tolist()
+    assert sum(n_requests) < 2 * 500
+
+
 def test_a_point_is_not_its_own_neighbour_but_its_copies_are():
     vectors = awkward(4500, 2, 3)
     found = frame_of(nearest(points_of(vectors), points_of(vectors), 2, exclude_self=True), "id", "rank")
@@ -101,6 +121,11 @@ def test_silhouettes_do_not_depend_on_tiling():
     assert_close(found.silhouette, brute_force.silhouettes(vectors, labels))
 
 
+def test_separation_does_not_depend_on_tiling():
+    points = points_of(np.random.default_rng(13).normal(size=(900, 2)), np.arange(900) % 300)
+    assert astuple(separation(points, 2, tile_points=70)) == pytest.approx(astuple(separation(points, 2)))
+
+
 def test_the_estimate_sees_small_clusters_and_is_repeatable():
     random = np.random.default_rng(12)
     labels = random.choice(3, 6000, p=[0.7, 0.299, 0.001])

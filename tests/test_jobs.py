@@ -9,8 +9,9 @@ import yaml
 from sensorloom import cli, persistence
 from sensorloom.models.rules import RuleClassifier
 from sensorloom.plans.alerts import append_new_alerts
-from sensorloom.plans.job import load_step, run_job
+from sensorloom.plans.job import load_step, preview_step, run_job
 from sensorloom.plans.scoring import Scorer
+from sensorloom.plans.steps import STEPS
 from sensorloom.sources.versioned import VersionedStore, VersionedTable
 from sensorloom.tracking import Run, RunHistory
 from tests.support import INF, NAN, assert_rows, at, frame_of, rows_of, table
@@ -106,7 +107,7 @@ def test_incomplete_jobs_are_rejected(spark, tmp_path, steps, message):
         run_job(spark, {"experiment": "trial", "history": str(tmp_path), "steps": steps})
 
 
-def test_a_stopped_job_continues_without_its_source_and_saves_once(spark, source, tmp_path):
+def test_a_stopped_job_continues_without_its_source_and_saves_once(spark, source, tmp_path, monkeypatch):
     settings = settings_for(source, tmp_path, {"target": "y", "split": "ordered"}, {"model": "linear"})
     settings["state"] = f"{tmp_path}/state"
     with pytest.raises(ValueError, match="output of step 1 is missing"):
@@ -115,13 +116,77 @@ def test_a_stopped_job_continues_without_its_source_and_saves_once(spark, source
     assert rows_of(first.history.runs(), "run_status") == [("paused",)]
     assert load_step(spark, settings, 1)["rows"].count() == 100
 
-    settings["steps"][0] = {"type": "extract", "store": {"type": "parquet", "path": f"{tmp_path}/gone"}, "table": "t"}
-    settings["steps"][1]["preset"] = "must not run again"
-    assert run_job(spark, settings).run.run_id == run_job(spark, settings).run.run_id == first.run.run_id
+    for finished in ("extract", "prepare"):
+        monkeypatch.setitem(STEPS, finished, lambda *_, **__: pytest.fail("A finished step was repeated"))
+    assert run_job(spark, settings).run.run_id == first.run.run_id
     assert_rows(saved(spark, tmp_path).select("id", "prediction"), [(i, 2.0 * (i % 10) + 1) for i in range(80, 100)])
     assert rows_of(first.history.runs(), "run_status", "model_name") == [("completed", "linear")]
 
 
+def alert_settings(source, home: Path) -> dict:
+    steps = [
+        {"type": "extract", "arrival": "time", **source},
+        {"type": "label", "rules": {"x": {">": 8}}},
+        {"type": "save", "store": {"type": "parquet", "path": str(home)}, "table": "alerts"},
+    ]
+    return {"experiment": "trial", "history": f"{home}/history", "state": f"{home}/state", "steps": steps}
+
+
+def rows_and_alerts(spark, home: Path, job) -> tuple[int, int]:
+    own = spark.read.parquet(f"{home}/alerts.parquet").where(f"run_id = '{job.run.run_id}'")
+    return tuple(own.selectExpr("count(*)", "sum(prediction)").first())
+
+
+def test_changed_steps_are_redone_and_a_finished_job_starts_over(spark, source, tmp_path):
+    readings = spark.read.parquet(f"{source['store']['path']}/readings.parquet")
+    readings.write.parquet(f"{tmp_path}/readings.parquet")
+    settings = alert_settings(source | {"store": {"type": "parquet", "path": str(tmp_path)}}, tmp_path)
+    run_job(spark, settings, stop_after=2)
+    readings.write.mode("append").parquet(f"{tmp_path}/readings.parquet")
+
+    settings["steps"][1]["rules"] = {"x": {">": 1}}
+    with pytest.raises(ValueError, match="settings of step 2 have changed"):
+        run_job(spark, settings, start_at=3)
+    assert rows_and_alerts(spark, tmp_path, run_job(spark, settings)) == (100, 80)
+    settings["steps"][1]["rules"] = {"x": {">": 6}}
+    assert rows_and_alerts(spark, tmp_path, run_job(spark, settings, start_at=2)) == (100, 30)
+    assert rows_and_alerts(spark, tmp_path, run_job(spark, settings)) == (200, 60)
+    assert rows_of(preview_step(spark, settings, 2, ["id"], 1), "id", "total_rows") == [(0, 200)]
+
+
+def test_a_scheduled_run_that_crashes_after_saving_doubles_no_row(spark, source, tmp_path):
+    def crash(step_type: str) -> None:
+        if step_type == "save":
+            raise RuntimeError("power cut")
+
+    settings = alert_settings(source, tmp_path)
+    with pytest.raises(RuntimeError, match="power cut"):
+        run_job(spark, settings, run_time=at(20), after_step=crash)
+    jobs = [run_job(spark, settings, run_time=at(hour)) for hour in (20, 50, 20, -1)]
+    assert [rows_and_alerts(spark, tmp_path, job) for job in jobs] == [(20, 2), (50, 5), (20, 2), (0, None)]
+    assert spark.read.parquet(f"{tmp_path}/alerts.parquet").count() == 70
+    assert rows_of(jobs[0].history.metrics(), "metric_name", "metric_value") == [("n_saved", n) for n in (0, 20, 50)]
+
+
+@pytest.mark.parametrize(
+    ("change", "message"), [({"mode": "merge"}, "Unknown mode"), ({"store": {"type": "catalog"}}, "append twice")]
+)
+def test_an_unusable_output_is_rejected_before_any_work(spark, source, tmp_path, change, message):
+    settings = alert_settings(source, tmp_path)
+    settings["steps"][-1] |= change
+    with pytest.raises(ValueError, match=message):
+        run_job(spark, settings)
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("method", ["sampled", "exact"])
+def test_a_run_records_how_its_silhouette_was_computed(spark, source, tmp_path, method):
+    train = {"model": "kmeans", "params": {"n_clusters": 2}, "silhouette": {"method": method, "scored": 500}}
+    job = run_job(spark, settings_for(source, tmp_path, {}, train))
+    recorded = set(rows_of(job.history.params().drop("run_id")))
+    assert {("silhouette_method", method), ("silhouette_scored", "500")} < recorded
+
+
 @pytest.mark.parametrize("step", [2, 3])
 def test_a_step_that_crashed_after_writing_the_runs_files_can_be_repeated(spark, source, tmp_path, monkeypatch, step):
     settings = settings_for(source, tmp_path, {"target": "y", "split": "ordered"}, {"model": "decision_tree"})
@@ -164,6 +229,8 @@ def test_a_job_can_score_with_an_earlier_runs_model(spark, source, tmp_path):
     found = frame_of(saved(spark, tmp_path))
     assert len(found) == 100 and set(found.run_id) == {trained.run.run_id}
     assert found.prediction.tolist() == pytest.approx(found.y.tolist())
+    trial = run_job(spark, settings | {"steps": [extract, {"type": "score", "trial_rows": 7, "drop_target": True}]})
+    assert trial["rows"].count() == 7 and "y" not in trial["rows"].columns
 
 
 def test_a_forecast_goes_on_from_the_last_row_not_from_the_end_of_training(spark, source, tmp_path):
@@ -226,4 +293,6 @@ def test_the_command_line(spark, source, tmp_path, caplog, capsys):
     assert command("explore") == 0
     assert [path.read_text() for path in tmp_path.glob("export/*.csv")] == ["bucket,x\n2025-01-01T00:00:00Z,5.0\n"]
     assert command("runs") == command("inventory") == 0 and "completed" in capsys.readouterr().out
+    assert cli.main(["inventory", f"{tmp_path}/0.yaml", "--output", f"{tmp_path}/listed"], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/listed").count() == 5
     assert command("train", train={"model": "crystal_ball"}) == command("retrain", drift=None) == 1

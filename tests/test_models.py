@@ -4,16 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sensorloom import persistence
+from sensorloom.models.evaluation import evaluate
 from sensorloom.models.neural import Network
 from sensorloom.models.predictor import train
+from sensorloom.models.reduction import text_topics
 from sensorloom.models.registry import STAND_INS, SYNONYMS, available_models, choose_model
 from sensorloom.preparation.recipes import Preparation
 from sensorloom.preparation.splits import is_test
-from tests.support import INF, NAN, assert_close, assert_rows, at, frame_of, table
+from tests.support import INF, NAN, assert_close, assert_rows, at, frame_of, plan_of, rows_of, table
 
 FEATURES = ["PM2.5", "Temperature[C]", "flat"]
 QUICK = {"n_estimators": 5, "max_iter": 15, "epochs": 5, "batch_size": 8, "learning_rate": 0.02, "alpha": 0.01}
@@ -178,7 +181,7 @@ def test_network_gradients_match_finite_differences(layers):
 
     steps = 1e-6 * np.eye(len(network.weights))
     expected = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps]
-    assert_close(network.gradient(network.matrices(network.weights), points, labels), expected, 1e-6)
+    assert_close(network.gradient(network.matrices(network.weights), points, labels)[0], expected, 1e-6)
 
 
 def forecast(tmp_path, values_by_station: dict, name: str, params: dict):
@@ -236,3 +239,51 @@ def test_customary_names_and_parameters_are_understood(caplog):
 def test_impossible_choices_are_rejected(blobs, target, task, name, message):
     with pytest.raises(ValueError, match=message):
         train(Preparation(target, features=FEATURES).fit(blobs), name, task=task)
+
+
+@pytest.mark.parametrize(("target", "name"), [(None, "hierarchical"), ("y", "random_forest")])
+def test_a_fit_over_several_partitions_does_not_depend_on_the_cores(spark, monkeypatch, target, name):
+    rows = spark.range(20_000).selectExpr("id", "sin(id) AS a", "cos(id * id) AS b", "sin(id) * cos(id * id) AS y")
+    prepared, found = Preparation(target, features=["a", "b"], key="id", test_share=0).fit(rows), []
+    for cores in (1, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predictor = train(prepared, name, {"n_estimators": 3, "max_depth": 3, "n_twigs": 6, "n_clusters": 4})
+        found.append(predictor.score(rows.where("id < 2000")).toArrow())
+    assert_rows(*found)
+
+
+def test_a_fit_that_is_cut_short_says_so(blobs, caplog):
+    prepared = Preparation(features=FEATURES, key="id").fit(blobs)
+    predictor = train(prepared, "kmeans", {"n_clusters": 9, "max_iter": 1})
+    assert "limit of 1 iterations" in caplog.text
+    assert "Python" not in plan_of(predictor.score(blobs))
+
+
+def test_a_singular_covariance_is_inverted_in_raw_units(spark):
+    fitted = spark.range(200).selectExpr("sin(id) AS a", "4 * sin(id) AS b", "30 * cos(id) + sin(id) AS c", "5 AS d")
+    new = spark.range(20).selectExpr("id", "id / 7 AS a", "cos(id) AS b", "double(id) AS c", "id AS d")
+    predictor, training = train(Preparation(test_share=0).fit(fitted), "elliptic"), frame_of(fitted).to_numpy()
+    away = frame_of(new).to_numpy()[:, 1:] - training.mean(axis=0)
+    expected = (away @ np.linalg.pinv(np.cov(training.T, bias=True), 1e-12) * away).sum(axis=1)
+    assert_close(frame_of(predictor.predict(predictor.preparation.transform(new))).score, expected)
+
+
+def test_more_than_a_thousand_clusters_are_scored(spark):
+    prepared = Preparation(key="id").fit(spark.range(2200).selectExpr("id", "id DIV 2 * 10 + id % 2 AS x"))
+    paired = prepared.rows.withColumn("prediction", F.expr("id DIV 2"))
+    metrics = evaluate(train(prepared, "kmeans", {"n_clusters": 2}), paired)
+    assert (metrics["n_clusters"], metrics["davies_bouldin_score"]) == (1100, pytest.approx(0.1))
+    assert metrics["silhouette_score"] == pytest.approx(1 - 1 / 9.5, abs=1e-3)
+
+
+def test_a_text_of_rare_words_has_topics_too():
+    # The words are made up for the test.
+    words = ["".join(chr(97 + int(digit)) for digit in str(number)) for number in range(6030)]
+    texts = table("id int, text string", [(0, " ".join(words[:6000] * 2)), (1, " ".join(words[6000:]))])
+    assert all(max(weights) > 0.51 for (weights,) in rows_of(text_topics(texts, "id", "text", 2), "topic_weights"))
+
+
+@pytest.mark.parametrize("setting", ["loss", "optimizer"])
+def test_an_unknown_loss_or_optimizer_is_rejected(blobs, setting):
+    with pytest.raises(ValueError, match=f"Unknown {setting}"):
+        train(Preparation("y", features=FEATURES).fit(blobs), "dense_network", {setting: "luck"})

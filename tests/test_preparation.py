@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sensorloom import persistence
 from sensorloom.preparation import FEATURES, SPLIT
-from sensorloom.preparation.recipes import Preparation, preparation
+from sensorloom.preparation.presets import preparation
+from sensorloom.preparation.recipes import Preparation
 from sensorloom.preparation.scaler import Scaler
 from sensorloom.preparation.splits import is_test
 from sensorloom.preparation.targets import ClassTarget, NumberTarget

@@ -78,6 +78,38 @@ def test_a_database_runs_the_query_and_keeps_nulls_repeats_and_large_numbers(dat
         database.append(table(SCHEMA, ROWS), "")
 
 
+@pytest.mark.parametrize("kind", ["parquet", "versioned", "catalog", "derby"])
+def test_a_table_is_replaced_by_its_own_rows_and_then_by_none(spark, database, tmp_path, kind):
+    spark.sql("CREATE DATABASE IF NOT EXISTS replacing")
+    settings = {"type": kind, "database": "replacing"} if kind == "catalog" else {"type": kind, "path": str(tmp_path)}
+    store = database if kind == "derby" else open_store(spark, settings)
+    store.replace(table(SCHEMA, ROWS), "readings")
+    store.replace(store.read("readings").where("id = 1").selectExpr("id + 1 AS next"), "readings")
+    store.append(table("next long", [(7,)]), "readings")
+    assert rows_of(store.read("readings")) == [(2,), (2,), (7,)] and store.tables() == ["readings"]
+    store.replace(table("other int", []), "readings")
+    assert store.read("readings").columns == ["other"] and store.read("readings").isEmpty()
+
+
+@pytest.mark.parametrize("kind", ["parquet", "derby"])
+def test_an_append_that_broke_off_halfway_is_completed_once(spark, database, tmp_path, monkeypatch, kind):
+    store = database if kind == "derby" else open_store(spark, {"type": kind, "path": str(tmp_path)})
+    owner, name, sign = (type(store), "_execute", "BETWEEN 0 ") if kind == "derby" else (Files, "move", "part-00002")
+    deliver, rows = getattr(owner, name), spark.range(40, numPartitions=4)
+
+    def break_off(self, *arguments) -> None:
+        if sign in arguments[0]:
+            raise RuntimeError("power cut")
+        deliver(self, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(owner, name, break_off)
+        store.append_once(rows, "readings", "run")
+    assert 0 < store.read("readings").count() < 40
+    assert [store.append_once(rows, "readings", "run") for _ in range(2)] == [False, False]
+    assert_rows(store.read("readings"), rows)
+
+
 def test_rows_of_a_repeated_task_reach_the_database_once(database, monkeypatch):
     write = database._write
     monkeypatch.setattr(database, "_write", lambda rows, relation: [write(rows, relation) for _ in range(2)])
@@ -93,7 +125,7 @@ def test_connections_follow_the_settings(spark):
     assert (crate.url, crate.properties["user"]) == ("jdbc:postgresql://localhost:5432/doc", "crate")
     mongo = open_store(spark, {"type": "mongodb", "database": "air"})
     options = mongo.read_options({"collection": "c", "filter": {"a": 1}})
-    assert options["collection"] == "c" and '[{"$match": {"a": 1}}]' in options.values()
+    assert options["collection"] == "c" and json.loads(options["aggregation.pipeline"])[0] == {"$match": {"a": 1}}
 
 
 def test_naming_rules():
@@ -130,11 +162,12 @@ def test_document_filters(documents, wanted, numbers):
     assert sorted(json.loads(line)["n"] for (line,) in rows_of(documents.find("air", wanted))) == numbers
 
 
-def test_replacing_a_collection_keeps_all_fields_but_the_id(documents):
+def test_replacing_a_collection_keeps_all_fields_but_the_id(documents, tmp_path):
     documents.replace(table("old int", [(1,)]), "dusty")
     assert documents.copy("air", {"PM2.5": {"$gt": 100}}, "dusty") == 2
     kept = {"n": 1, "PM2.5": 120, "at": {"zone": "a", "_id": None}, "tags": [1, "x"]}
     assert [json.loads(line) for (line,) in rows_of(documents.lines("dusty"))] == [kept]
+    assert [json.loads(path.read_text()) for path in (tmp_path / "dusty").rglob("part-*")] == [kept]
     assert documents.read("dusty").first().asDict() == {"PM2.5": 120, "at_zone": "a", "n": 1, "tags": '[1,"x"]'}
 
 
@@ -148,6 +181,13 @@ def test_invalid_requests_get_a_reason():
     assert_rows(rows_to_score(parsed, ["id"], {"x": "number"}), [(4, 1, 2.0, day) for day in range(1, 10_003)])
 
 
+def test_a_request_for_very_many_days_is_shared_by_several_tasks():
+    # The request is made up for the test.
+    parsed = parse_requests(table("id int, body string", [(1, '{"data": [{}], "days_to_predict": 400000}')]), "body")
+    shares = rows_of(rows_to_score(parsed, ["id"], {}).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in shares) == 400_000 and len(shares) > 4
+
+
 def test_versioned_appends_happen_once_and_failures_leave_no_trace(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     for number in (0, 1, 1, 0):

@@ -131,7 +131,19 @@ def test_the_number_of_state_partitions_leaves_the_session_alone(spark, tmp_path
     (query,) = summaries.keep_freshness(read_feed(spark, f"{tmp_path}/feed", READING), output, STATIONS)
     await_all([query])
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_late_row_rewrites_one_small_part_even_if_the_settings_change(deliver, output):
+    schema, arguments = "station int, time timestamp, made int", (["station"], "time", ["made"])
+    rows = [(station, at(hour), 1) for station in range(40) for hour in (0, 24)]
+    deliver(summaries.keep_newest, schema, [rows], *arguments, key_buckets=4)
+    before = set(output.read(summaries.CURRENT).inputFiles())
+    deliver(summaries.keep_newest, schema, [[(0, at(0), 2)]], *arguments, key_buckets=9)
+    assert len(before) == 8 and len(before - set(output.read(summaries.CURRENT).inputFiles())) == 1
+    assert_rows(output.read(summaries.CURRENT), [(0, at(0), 2), *rows[1:]])
 
 
 def test_an_older_row_that_arrives_later_does_not_win(deliver, output):
@@ -202,6 +214,20 @@ def test_a_stored_table_is_streamed_in_several_batches_and_copied_only_if_need_b
     assert len(query.recentProgress) >= 3 and (tmp_path / "cut").exists() == (n_files == 1)
 
 
+def test_a_backfill_restarts_over_a_half_written_feed_in_batches_of_bounded_bytes(spark, output, tmp_path):
+    rows = spark.range(70, numPartitions=1).selectExpr("id", "timestamp_seconds(id) AS arrived")
+    rows.write.parquet(f"{tmp_path}/stored")
+    rows.limit(5).write.parquet(f"{tmp_path}/cut/interrupted")
+    arguments = "id long, arrived timestamp", "arrived"
+    await_all([output.append(backfill_feed(spark, f"{tmp_path}/stored", *arguments, f"{tmp_path}/cut"), "copy")])
+    assert_rows(output.read("copy"), rows)
+
+    rows.repartition(9).write.parquet(f"{tmp_path}/many")
+    query = output.append(backfill_feed(spark, f"{tmp_path}/many", *arguments, f"{tmp_path}/no", batch_bytes=9), "slow")
+    await_all([query])
+    assert len(query.recentProgress) == 9
+
+
 def test_a_ready_made_stream_continues_in_its_home(spark, stored, tmp_path):
     (tmp_path / "air_readings.parquet").mkdir()
     shutil.copyfile(f"{stored}/stations.parquet", tmp_path / "stations.parquet")
