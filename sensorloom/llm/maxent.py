@@ -50,11 +50,15 @@ class Examples:
                 contexts[number] = contexts[number] * (N_LEAVES + 1) + earlier
         return cls(leaves, contexts)
 
-    def batches(self, order: np.ndarray) -> Iterator["Examples"]:
-        for start in range(0, len(order), _BATCH_TOKENS):
-            chosen = order[start : start + _BATCH_TOKENS]
+    def batches(self) -> Iterator["Examples"]:
+        for start in range(0, len(self.leaves), _BATCH_TOKENS):
+            chosen = slice(start, start + _BATCH_TOKENS)
             yield Examples(self.leaves[chosen], self.contexts[:, chosen])
 
+    def shuffled(self) -> "Examples":
+        order = np.random.default_rng(0).permutation(len(self.leaves))
+        return Examples(self.leaves.take(order), self.contexts.take(order, axis=1))
+
 
 @dataclass
 class Softmax:
@@ -64,6 +68,10 @@ class Softmax:
     weights: np.ndarray
     visits: np.ndarray
 
+    def __post_init__(self):
+        # An array that was pickled has its own copy of its type, with which np.add.at is many times slower.
+        self.visits = self.visits.view(np.float64)
+
     @classmethod
     def untrained(cls, leaf_masses: np.ndarray, hash_bits: int) -> "Softmax":
         """The model that gives every leaf its share of ``leaf_masses``, whatever the history."""
@@ -76,7 +84,7 @@ class Softmax:
     def log_probabilities(self, examples: Examples) -> np.ndarray:
         """The natural log of each leaf's probability in its context."""
         found = []
-        for batch in examples.batches(np.arange(len(examples.leaves))):
+        for batch in examples.batches():
             _, chosen, logits = self._logits(batch)
             steps = logits.ravel()[chosen] - np.log(np.einsum("ij->i", np.exp(logits)))
             found.append(steps.reshape(LEVELS, -1).sum(axis=0, dtype=np.float64))
@@ -84,18 +92,15 @@ class Softmax:
 
     def learn(self, examples: Examples) -> None:
         """One pass of gradient ascent on the log-likelihood, in small batches of shuffled tokens."""
-        # Viewed as complex numbers, two weights are updated at the price of one.
-        pairs = np.arange(CHILDREN // 2)
-        for batch in examples.batches(np.random.default_rng(0).permutation(len(examples.leaves))):
+        for batch in examples.shuffled().batches():
             rows, chosen, logits = self._logits(batch)
             gradient = np.exp(logits)
             gradient /= -np.einsum("ij->i", gradient)[:, None]
             gradient.ravel()[chosen] += 1
             for touched in rows:
                 np.add.at(self.visits, touched, 1.0)
-                steps = gradient * (_RATE / self.visits[touched]).astype(np.float32)[:, None]
-                cells = (touched[:, None] * len(pairs) + pairs).ravel()
-                np.add.at(self.weights.view(np.complex64).ravel(), cells, steps.view(np.complex64).ravel())
+                rates = (_RATE / self.visits[touched]).astype(np.float32)
+                _add_rows(self.weights, touched, np.einsum("ij,i->ij", gradient, rates))
 
     def _logits(self, batch: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For all steps of all tokens: each feature's rows, the flat place of the true child, and the logits."""
@@ -112,6 +117,19 @@ class Softmax:
         return rows, chosen, np.minimum(logits, _LARGEST_LOGIT, out=logits)
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """``np.add.at(table, rows, steps)``, in which only the repeats of a row take that slow way."""
+    order, last_use = np.arange(len(rows), dtype=np.int32), np.empty(len(table), np.int32)
+    last_use.put(rows, order)
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, (table.take(rows, axis=0) + steps).view(whole_row))
+    # Viewed as complex numbers, two weights are added at the price of one.
+    repeats, n_pairs = np.flatnonzero(last_use.take(rows) != order), table.shape[1] // 2
+    cells = np.add.outer(np.arange(n_pairs), rows.take(repeats) * n_pairs)
+    pairs = steps.take(repeats, axis=0).view(np.complex64).T
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), pairs.ravel())
+
+
 def learn_in_parallel(
     model: Softmax, shares: DataFrame, n_learners: int, examples_of: Callable[[Batches], Iterator[Examples]]
 ) -> Softmax:
