@@ -1,6 +1,10 @@
 """Every stage of the corpus pipeline acts on what the stage before it kept."""
 
+import re
+from importlib import resources
+
 import corpus_pipeline
+from sensorloom import llm
 from sensorloom.storage import snapshot
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_rows, rows_of, table
@@ -35,3 +39,9 @@ def test_each_stage_takes_effect(spark):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     table(DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_readme_code_runs(spark, stored):
+    (code,) = re.findall(r"```python\n(.*?)```", (resources.files(llm) / "README.md").read_text(), re.DOTALL)
+    exec(code.replace('"data/', f'"{stored}/'), names := {"spark": spark})
+    assert rows_of(names["sequences"].selectExpr("length(ids)").distinct()) == [(4 * 2048,)]
