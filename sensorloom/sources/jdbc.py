@@ -223,7 +223,8 @@ class JdbcStore(Store):
         texts = filter(self._has_own_text_type, rows.schema)
         types = ", ".join(f"{quoted(column.name)} {self.dialect.text_type}" for column in texts)
         options = {"createTableColumnTypes": types} if types else {}
-        rows.limit(0).write.options(**options).jdbc(self.url, relation, "append", self.properties)
+        nothing = self.spark.range(0).select([F.lit(None).cast(each.dataType).alias(each.name) for each in rows.schema])
+        nothing.write.options(**options).jdbc(self.url, relation, "append", self.properties)
 
     def _quoted(self, name: str) -> str:
         mark = self.dialect.quote
