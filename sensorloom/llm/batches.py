@@ -19,6 +19,14 @@ def slices(batches: Batches, column: str = "text", size: int = SLICE_SIZE) -> It
             yield batch.slice(start, stop - start)
 
 
+def even_slices(batches: Batches, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold ``size`` bytes on average."""
+    for batch in filter(len, batches):
+        n_rows = max(len(batch) * size // batch.nbytes, 1)
+        for start in range(0, len(batch), n_rows):
+            yield batch.slice(start, n_rows)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all ``texts`` in a row, without a copy, and the bounds between the texts."""
     offsets = _offsets(texts)

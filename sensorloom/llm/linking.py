@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.batches import Batches
+from sensorloom.llm.batches import Batches, even_slices
 from sensorloom.operators.components import connected_components, unite
 from sensorloom.operators.partitioning import lookup
 from sensorloom.storage import materialize
@@ -73,7 +73,7 @@ def _link_tiles(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBatch]:
 def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by tile, cut again so that no tile lies in two of them."""
     held = None
-    for batch in filter(len, batches):
+    for batch in even_slices(batches):
         held = batch if held is None else pa.concat_batches([held, batch])
         tile = held["tile"].to_numpy()
         if last_start := int(np.searchsorted(tile, tile[-1])):

@@ -1,16 +1,17 @@
 """Reject documents whose statistics are robust multivariate outliers for their language and source.
 
-Documents that are too short or mostly repeat themselves fail at once. The others are described by eight transformed
-statistics, and rejected if their Mahalanobis distance under the minimum-covariance-determinant estimate of their
-language and source is improbably large. The estimate follows the bulk of a source, so junk does not widen it.
+Documents with fewer than 20 words, or with over 30% of them in repeated 8-word windows, fail at once. The others are
+described by eight transformed statistics, and rejected if their Mahalanobis distance under the
+minimum-covariance-determinant estimate of their language and source is improbably large. The estimate follows the
+bulk of a source, so junk does not widen it.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from sensorloom.storage import materialize, snapshot
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-WINDOW_WORDS = 8
 OUTLIER_CHANCE = 1e-6
 LEAST_SOURCE_TEXTS = 50
 
@@ -99,13 +99,19 @@ def measure(text: bytes) -> Statistics:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a window that occurs more than once."""
-    windows = list(zip(*(islice(words, skipped, None) for skipped in range(WINDOW_WORDS))))
-    occurrences = Counter(windows)
-    if len(occurrences) == len(windows):
-        return 0
-    starts = [start for start, window in enumerate(windows) if occurrences[window] > 1]
-    return WINDOW_WORDS + sum(min(later - start, WINDOW_WORDS) for start, later in zip(starts, starts[1:]))
+    """How many words lie in an 8-word window that occurs more than once.
+
+    Equal windows get equal numbers, each window's from the numbers of its two halves, so none is ever built as text.
+    """
+    windows = np.fromiter(map(dict(zip(words, range(len(words)))).get, words), np.int64, len(words))
+    for half in (1, 2, 4):
+        pairs = windows[:-half] * len(words) + windows[half:]
+        ordered = np.sort(pairs)
+        if (ordered[:-1] != ordered[1:]).all():
+            return 0
+        windows = ordered.searchsorted(pairs)
+    starts = np.flatnonzero(np.bincount(windows)[windows] > 1)
+    return int(np.minimum(np.diff(starts, append=len(words)), 2 * half).sum())
 
 
 def _key() -> Column:

@@ -29,7 +29,7 @@ BLOCK_ROWS = 65_536
 _INLIER_SHARE = 0.975
 _TOLERANCE = 1e-3
 # The second start takes this many steps by plain Euclidean distance, which a tight cluster of outliers cannot bend.
-_ROUND_STEPS = 3
+_EUCLIDEAN_STEPS = 3
 _BINS_PER_DOUBLING = 16
 _BINS = 1024
 _SEARCHING, _REWEIGHTING, _FINISHED = range(3)
@@ -116,9 +116,10 @@ class Fit:
         ]
         centres, precisions = map(np.array, zip(*refitted))
         tightness = np.linalg.slogdet(precisions)[1]
-        if self.steps < _ROUND_STEPS:
+        gain = (tightness - np.linalg.slogdet(self.precisions)[1]).max()
+        if self.steps < _EUCLIDEAN_STEPS:
             precisions[1] = np.eye(centres.shape[1])
-        elif self.steps > _ROUND_STEPS and (tightness - np.linalg.slogdet(self.precisions)[1]).max() < _TOLERANCE:
+        elif self.steps > _EUCLIDEAN_STEPS and gain < _TOLERANCE:
             best = [tightness.argmax()]
             return Fit(_REWEIGHTING, self.steps + 1, centres[best], precisions[best])
         return Fit(_SEARCHING, self.steps + 1, centres, precisions)

@@ -16,6 +16,7 @@ from sensorloom.llm.batches import bounds_of, cut_bytes, list_values, python_val
 
 REMEMBERED_WORDS = 500_000
 
+_LONGEST_REMEMBERED_WORD = 48
 _WORDS_PER_CALL = 4096
 # The split patterns decide on a boundary from at most four characters around it, of up to four bytes each.
 _PATTERN_REACH = 16
@@ -89,7 +90,8 @@ class Encoder:
             for place, answer in zip(places, self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
                 packed[place] = array("i", answer.ids).tobytes()
             if len(self._remembered) < REMEMBERED_WORDS:
-                self._remembered.update((words[place], packed[place]) for place in places)
+                short = (place for place in places if len(words[place]) <= _LONGEST_REMEMBERED_WORD)
+                self._remembered.update((words[place], packed[place]) for place in short)
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return pa.ListArray.from_arrays(bounds_of(lengths), np.frombuffer(b"".join(packed), np.int32))
 

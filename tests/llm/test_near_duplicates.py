@@ -15,6 +15,7 @@ from sensorloom.llm import queries
 from sensorloom.llm.edit_distance import within_edits
 from sensorloom.llm.embedding_dedup import GRID_AXES, embedding_groups, near_block_pairs
 from sensorloom.llm.line_dedup import Tolerance, dedup_lines
+from sensorloom.llm.linking import link_within_buckets, with_leaders
 from sensorloom.llm.simhash import drop_near_duplicates, grid_masks, link_fingerprints, simhash_groups
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, with_clashes
 from tests.support import INF, NAN, assert_rows, data_folder, rows_of, table
@@ -67,7 +68,7 @@ def test_simhash_query(spark):
 
 
 @pytest.mark.parametrize("limit", [0, 3, 6])
-def test_crowded_cells_lose_no_link_and_list_few_pairs(many_partitions, limit):
+def test_crowded_cells_lose_no_link(many_partitions, limit):
     draw = random.Random(limit)
     prints = [draw.getrandbits(64) - 2**63 for _ in range(5)]
     while len(prints) < 500:
@@ -79,6 +80,13 @@ def test_crowded_cells_lose_no_link_and_list_few_pairs(many_partitions, limit):
     assert found == smallest_reachable(prints, near_bits(prints, limit))
 
 
+def test_a_bucket_in_which_all_match_is_linked_without_listing_its_pairs(spark):
+    entries = spark.range(2000).selectExpr("0L AS bucket", "id AS node")
+    links = link_within_buckets(entries, lambda _: lambda first, second: first < second, block_rows=500)
+    assert links.count() < 4 * 2000
+    assert rows_of(with_leaders(entries, links, "node").select("leader").distinct()) == [(0,)]
+
+
 @pytest.mark.parametrize("n_points", [10, 10**6, 10**8, 10**11])
 def test_three_flipped_bits_leave_one_grid_untouched_at_any_size(n_points):
     masks = grid_masks(n_points, 3)

@@ -4,9 +4,11 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sensorloom.llm import queries
-from sensorloom.llm.quality import COUNTS, judge_quality, keep_good_documents
+from sensorloom.llm.quality import COUNTS, judge_quality, keep_good_documents, measure
 from sensorloom.llm.robust_covariance import chi_squared_quantile, robust_estimates
 from tests.llm.corpus import odd_rows, prose, stored_rows, with_clashes
 from tests.support import assert_close, assert_rows, data_folder, frame_of, read_pandas, rows_of, table
@@ -26,6 +28,12 @@ def plain_counts(text: str | None) -> tuple:
     return *counts, len(words) < 20 or 100 * len(covered) > 30 * len(words)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(["a ", "a ", "b ", "a b a a ", "é#\n", "\n", "\v", "\x1c"]), max_size=60).map("".join))
+def test_counts_follow_their_definitions(text):
+    assert measure(text.encode())[:-1] == plain_counts(text)[:-1]
+
+
 def test_counts_of_odd_texts():
     partly_repeated = f"{prose(1, 9)} x {prose(1, 12)} {prose(2, 38)}"
     texts = ["a " * 8, "a " * 9, "#é|\n \n#é|\n \n#é| ", partly_repeated, prose(3, 50_000)]
