@@ -8,6 +8,7 @@ own text, and a message replies to the original of its shallowest quote that has
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,8 +154,11 @@ def _originals(ordered: DataFrame) -> DataFrame:
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:
-    """Follow the replies up to the first message of each thread, doubling the distance covered in every pass."""
-    climbed = replies.selectExpr(
+    """Follow the replies up to the first message of each thread, doubling the distance covered in every pass.
+
+    A message that has reached it is set aside, so a few deep threads do not keep all the others climbing.
+    """
+    climbing = replies.selectExpr(
         "place",
         "row",
         "original.message_id AS reply_to",
@@ -163,15 +167,13 @@ def _with_roots(replies: DataFrame) -> DataFrame:
         "bigint(original IS NOT NULL) AS depth",
         "original IS NULL AS is_rooted",
     )
-    while not (climbed := snapshot(climbed, "threads")).where("NOT is_rooted").isEmpty():
-        above = climbed.selectExpr("place AS thread", "struct(thread, conversation_id, depth, is_rooted) AS above")
-        climbed = balanced_join(climbed, above, ["thread"], "inner").selectExpr(
-            "place",
-            "row",
-            "reply_to",
-            "above.thread",
-            "above.conversation_id",
-            "depth + above.depth AS depth",
-            "above.is_rooted",
-        )
-    return climbed
+    rooted = []
+    while True:
+        reached = snapshot(climbing, "threads")
+        above = reduce(DataFrame.union, rooted, reached)
+        above = above.selectExpr("place AS thread", "struct(thread, conversation_id, depth, is_rooted) AS above")
+        rooted.append(reached.where("is_rooted"))
+        if (climbing := reached.where("NOT is_rooted")).isEmpty():
+            return reduce(DataFrame.union, rooted)
+        onward = ["above.thread", "above.conversation_id", "depth + above.depth AS depth", "above.is_rooted"]
+        climbing = balanced_join(climbing, above, ["thread"], "inner").selectExpr("place", "row", "reply_to", *onward)
