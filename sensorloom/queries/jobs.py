@@ -172,7 +172,8 @@ def network_training_history(spark: SparkSession, folder: str) -> DataFrame:
     history = RunHistory(spark, new_folder(spark, "network-history"))
     prepared = tables.prepared_air(spark, folder, "aqi", split="ordered", scale_target_on="all")
     choices = [("mse", "adam"), ("mae", "adam"), ("mse", "sgd")]
-    trainings = [{"model": "dense_network", "params": {"loss": loss, "optimizer": name}} for loss, name in choices]
+    settings = [{"loss": loss, "optimizer": name, "epochs": 10, "batch_size": 32} for loss, name in choices]
+    trainings = [{"model": "dense_network", "params": params} for params in settings]
     train_side_by_side(history, "index-networks", prepared, trainings)
     epochs = history.epochs(["epoch_rows", "train_loss", "train_mae"], ["loss", "optimizer"])
     return epochs.selectExpr("loss", "optimizer", "epoch", "bigint(epoch_rows) AS n_train", "train_loss", "train_mae")

@@ -223,8 +223,10 @@ def test_customary_names_and_parameters_are_understood(caplog):
     assert (choice.name, choice.params) == ("random_forest", {"seed": 1}) and "n_jobs" in caplog.text
     assert choose_model("unsupervised", "KMeans").task == "clustering"
     assert choose_model("anomaly detection", "IsolationForest").name == "isolation_forest"
-    assert choose_model("regression", "SVR").name == "kernel_svr" and "different method" not in caplog.text
-    assert choose_model("clustering", "OPTICS").name == "dbscan" and "different method" in caplog.text
+    assert "different method" not in caplog.text
+    stand_ins = [("clustering", "OPTICS"), ("regression", "SVR"), ("anomaly_detection", "OneClassSVM")]
+    assert [choose_model(*asked).name for asked in stand_ins] == ["dbscan", "kernel_svr", "one_class_svm"]
+    assert caplog.text.count("different method") == 3
 
 
 @pytest.mark.parametrize(
