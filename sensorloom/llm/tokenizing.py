@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from array import array
 from collections.abc import Callable
 from pathlib import Path
@@ -25,8 +26,9 @@ _PROBE = "It's  2 o'clock,\n\nÉté à 東京 \t isn't it?  "
 _BYTES = np.arange(256)
 _IS_BLANK = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 _IS_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 # ASCII letters, and the UTF-8 lead bytes with which no white-space character starts.
-_STARTS_WORD = np.array([bytes([byte]).isalpha() or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)])
+_STARTS_WORD = _IS_LETTER | (_BYTES >= 0xC3) & (_BYTES <= 0xE0) | (_BYTES >= 0xE4)
 
 Tool = TypeVar("Tool")
 
@@ -53,8 +55,8 @@ class TokenizerFile:
 class Encoder:
     """Gives the library's ids, without added special tokens, but asks the library only once for a frequent word.
 
-    Texts are cut where white space begins or ends a word. No token crosses such a cut in a tokenizer that splits
-    by the usual word patterns; other tokenizers are refused.
+    Texts are cut where white space begins or ends a word, or punctuation ends it. No token crosses such a cut in a
+    tokenizer that splits by the usual word patterns; other tokenizers are refused.
 
     ``reach`` is how many bytes away a cut elsewhere in a text can still change how the text is split into words.
     """
@@ -65,8 +67,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = self.tokenizer.get_added_tokens_decoder().values()
-        self.reach = _PATTERN_REACH + max((len(token.content.encode()) for token in special), default=0)
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.reach = _PATTERN_REACH + max((len(token.encode()) for token in special), default=0)
+        self._ends_word = np.isin(_BYTES, list(map(ord, set(string.punctuation).difference("'", *special))))
         self._remembered: dict[bytes, bytes] = {}
         if self.encode(pa.array([_PROBE]))[0].as_py() != self.encode_whole(_PROBE):
             raise ValueError("The tokenizer must split texts into words at white space")
@@ -76,7 +79,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = text_bytes(texts)
-        cuts = _word_cuts(data, text_bounds)
+        cuts = self._word_cuts(data, text_bounds)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids, word_bounds = list_values(self._encode_words(python_values(words.dictionary)).take(words.indices))
         return pa.ListArray.from_arrays(word_bounds[np.searchsorted(cuts, text_bounds)], ids)
@@ -95,15 +98,16 @@ class Encoder:
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return pa.ListArray.from_arrays(bounds_of(lengths), np.frombuffer(b"".join(packed), np.int32))
 
-
-def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Byte positions between texts, after a word that ends in ASCII, and before the space that leads a word."""
-    starts_word = np.append(_STARTS_WORD[data], False)
-    starts_word[text_bounds] = False
-    is_cut = np.append((data == ord(" ")) & starts_word[1:], True)
-    is_cut[1:-1] |= _IS_VISIBLE[data[:-1]] & _IS_BLANK[data[1:]]
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    def _word_cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Byte positions between texts, after a word that ends in ASCII, and before the space that leads a word."""
+        starts_word = np.append(_STARTS_WORD[data], False)
+        starts_word[text_bounds] = False
+        is_cut = np.append((data == ord(" ")) & starts_word[1:], True)
+        is_cut[1:-1] |= _IS_VISIBLE[data[:-1]] & _IS_BLANK[data[1:]]
+        marks = np.flatnonzero(self._ends_word[data[1:]])
+        is_cut[marks[_IS_LETTER[data[marks]]] + 1] = True
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
 
 
 class ByteDecoder:

@@ -22,7 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, stored_rows
 from tests.support import assert_rows, data_folder, rows_of, table
 
 BYTES, WORDS = tokenizer_path(queries.BYTE_TOKENIZER), tokenizer_path(queries.WORD_TOKENIZER)
-FRAGMENTS = [*" \n\t'sa1.é東😀̣́ 　하İ", "  ", "ll", "the", "<|endoftext|>", "a" * 40]
+FRAGMENTS = [*" \n\t'sa1.|é東😀̣́ 　하İ", "  ", "ll", "the", "<|endoftext|>", "a" * 40]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=150).map("".join)
 HARD_TO_CUT = [
     "a" * 3001,
