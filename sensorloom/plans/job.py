@@ -118,7 +118,7 @@ def _run_step(
     job: Job, settings: Settings, number: int, state: JobState | None, after_step: Callable[[str], None] | None
 ) -> None:
     arguments = dict(settings["steps"][number - 1])
-    kind = arguments.pop("type")
+    kind, job.step = arguments.pop("type"), number
     log.info("Run %s, step %d: %s", job.run.run_id, number, kind)
     outputs = STEPS[kind](job, **arguments)
     if after_step:

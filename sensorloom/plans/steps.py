@@ -46,13 +46,14 @@ _MADE_BY = {"rows": "extract", "prepared": "prepare", "predictor": "train", "hel
 
 @dataclass
 class Job:
-    """One run of a job: where it is recorded, and the outputs of its steps so far, by name."""
+    """One run of a job: where it is recorded, the ``step`` that it is at, and the outputs so far, by name."""
 
     spark: SparkSession
     history: RunHistory
     run: Run
     outputs: Outputs = field(default_factory=dict)
     run_time: Moment | None = None
+    step: int = 0
 
     def __getitem__(self, name: str) -> Any:
         if name not in self.outputs:
@@ -199,7 +200,7 @@ def save(job: Job, store: Mapping[str, Any] | None = None, table: str | None = N
         target.replace(rows, table)
     elif not target.remembers_writers:
         target.append(rows, table)
-    elif not target.append_once(rows, table, job.run.run_id):
+    elif not target.append_once(rows, table, f"{job.run.run_id}-{job.step}"):
         log.info("An earlier start of this run had written its rows for %s", table)
         return {}
     n_saved = counted.get.get("rows", 0)

@@ -179,6 +179,15 @@ def test_an_unusable_output_is_rejected_before_any_work(spark, source, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("kind", ["catalog", "documents", "versioned"])
+def test_saving_logs_the_number_of_rows(spark, tmp_path, kind):
+    spark.sql("CREATE DATABASE IF NOT EXISTS saving")
+    store = {"type": kind, "path": f"{tmp_path}/tables"} | ({"database": "saving"} if kind == "catalog" else {})
+    steps = [{"type": "save", "store": store, "table": "t", "mode": mode} for mode in ("append", "append", "replace")]
+    job = run_job(spark, {"experiment": "trial", "history": str(tmp_path), "steps": steps}, {"rows": spark.range(7)})
+    assert rows_of(job.history.metrics(), "metric_name", "metric_value") == [("n_saved", 7)] * 3
+
+
 @pytest.mark.parametrize("method", ["sampled", "exact"])
 def test_a_run_records_how_its_silhouette_was_computed(spark, source, tmp_path, method):
     train = {"model": "kmeans", "params": {"n_clusters": 2}, "silhouette": {"method": method, "scored": 500}}

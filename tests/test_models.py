@@ -254,6 +254,16 @@ def test_a_fit_over_several_partitions_does_not_depend_on_the_cores(spark, monke
     assert_rows(*found)
 
 
+@pytest.mark.parametrize(("loss", "optimizer"), [("huber", "rmsprop"), ("mse", "sgd")])
+def test_weights_averaged_over_several_partitions_learn_and_report_each_epoch(spark, loss, optimizer):
+    rows = spark.range(20_000).selectExpr("id", "sin(id) AS a", "cos(id * id) AS b", "abs(sin(id)) + cos(id * id) AS y")
+    prepared, epochs = Preparation("y", key="id", test_share=0).fit(rows), {}
+    params = {"epochs": 2, "layers": [16], "loss": loss, "optimizer": optimizer, "learning_rate": 0.02}
+    train(prepared, "dense_network", params, report=lambda metrics, epoch: epochs.update({epoch: metrics}))
+    assert {epoch: metrics["epoch_rows"] for epoch, metrics in epochs.items()} == {1: 20_000, 2: 20_000}
+    assert epochs[2]["train_mae"] < min(epochs[1]["train_mae"], 0.3)
+
+
 def test_a_fit_that_is_cut_short_says_so(blobs, caplog):
     prepared = Preparation(features=FEATURES, key="id").fit(blobs)
     predictor = train(prepared, "kmeans", {"n_clusters": 9, "max_iter": 1})
