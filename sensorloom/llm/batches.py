@@ -4,12 +4,25 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_SIZE = 2 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Set a session up for text, unless it has made its own choice. No result depends on this.
+
+    A task holds each batch several times over outside the JVM's heap, so batches of Spark's usual 64 MB cost a small
+    executor a tenth of its memory.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
+
+
 def slices(batches: Batches, column: str = "text", size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about ``size`` bytes or elements of a text or list column. No row is split."""
     for batch in filter(len, batches):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm import bpe, warc
+from sensorloom.llm.batches import use_small_batches
 from sensorloom.llm.embedding_dedup import embedding_groups
 from sensorloom.llm.language_model import train_language_model
 from sensorloom.llm.line_dedup import dedup_lines
@@ -12,7 +13,7 @@ from sensorloom.llm.quality import judge_quality
 from sensorloom.llm.simhash import simhash_groups
 from sensorloom.llm.token_counts import count_tokens
 from sensorloom.llm.tokenizing import tokenizer_path
-from sensorloom.queries.tables import read
+from sensorloom.sources.folders import FolderStore
 from sensorloom.storage import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -20,21 +21,27 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
+def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of texts, pages or embeddings, in a session that is set up for such large rows."""
+    use_small_batches(spark)
+    return FolderStore(spark, folder).read(table)
+
+
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.93 or more within its label, and its group."""
-    return embedding_groups(read(spark, folder, "embeddings"))
+    return embedding_groups(read_corpus(spark, folder, "embeddings"))
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint over 3-word shingles, in hex, and its group at up to 3 differing bits."""
-    groups = simhash_groups(read(spark, folder, "documents"))
+    groups = simhash_groups(read_corpus(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and report the count and digest of its ids and the digest of its text."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(read(spark, folder, "documents"), tokenizer), tokenizer).select(
+    return bpe.decode(bpe.encode(read_corpus(spark, folder, "documents"), tokenizer), tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -44,18 +51,18 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one within three edits, and how many those were."""
-    return dedup_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return dedup_lines(read_corpus(spark, folder, "documents").select("doc_id", "text"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than a training sequence."""
-    counts = count_tokens(read(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER))
+    counts = count_tokens(read_corpus(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model of the four fifths that are not held out."""
-    docs = read(spark, folder, "documents")
+    docs = read_corpus(spark, folder, "documents")
     is_held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 1")
     model = train_language_model(docs.where(~is_held_out))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
@@ -66,18 +73,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics, and whether the base rules and its source's robust estimate keep it."""
-    return judge_quality(read(spark, folder, "documents"))
+    return judge_quality(read_corpus(spark, folder, "documents"))
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, with revisits for repeated payloads, and describe the records as they are read back."""
-    archives = warc.write_archives(warc.chunk_records(read(spark, folder, "pages")), new_folder(spark, "warc"))
+    chunks = warc.chunk_records(read_corpus(spark, folder, "pages"))
+    archives = warc.write_archives(chunks, new_folder(spark, "warc"))
     return warc.summarize_records(warc.read_archives(archives))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return packing_manifest(read(spark, folder, "documents"))
+    return packing_manifest(read_corpus(spark, folder, "documents"))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
