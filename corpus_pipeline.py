@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import columns
+from sensorloom.llm.batches import use_small_batches
 from sensorloom.llm.line_dedup import dedup_lines
 from sensorloom.llm.quality import keep_good_documents
-from sensorloom.llm.queries import packing_manifest
+from sensorloom.llm.queries import packing_manifest, read_corpus
 from sensorloom.llm.simhash import drop_near_duplicates
-from sensorloom.queries.tables import read
 from sensorloom.storage import snapshot
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive, or outliers for their language and source."""
+    use_small_batches(spark)
     return keep_good_documents(docs)
 
 
@@ -25,6 +26,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``n_chars`` is counted anew. A document without any line stays as it is, and so do all other columns.
     """
+    use_small_batches(spark)
     cleaned = dedup_lines(docs.select("doc_id", "text", F.struct(*columns(docs.drop("text").columns)).alias("before")))
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     kept = cleaned.where("n_removed = 0 OR n_removed < n_lines")
@@ -33,11 +35,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of fingerprints over 3-word shingles within 3 bits."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces and place those in sequences of 2,048 tokens."""
+    use_small_batches(spark)
     return packing_manifest(docs)
 
 
@@ -51,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each one's result is stored as Parquet on shared storage."""
-    rows = read(spark, sf_dir, "documents")
+    rows = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         rows = snapshot(stage(spark, rows, sf_dir), name)
     return rows
