@@ -55,7 +55,8 @@ def test_many_learners_find_a_skip_pattern_whatever_the_partitions():
     assert best_possible - 100 * math.log10(8) < model.score(held_out).first().score < best_possible
 
     history = Examples.from_texts(np.array([3, 40, 5, 0]), np.array([0, 4])).contexts[:, [3]]
-    every_leaf = Examples(np.flatnonzero(model.leaf_masses), history.repeat(N_LEAVES, axis=1))
+    leaves = np.flatnonzero(model.leaf_masses)
+    every_leaf = Examples(leaves, history.repeat(len(leaves), axis=1))
     assert_close(np.exp(model.softmax.log_probabilities(every_leaf)).sum(), 1, 1e-5)
     assert_close(model.leaf_masses.sum(), model.n_tokens + 0.5 * (model.n_distinct + N_LEAVES // 2))
 
