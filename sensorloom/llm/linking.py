@@ -25,22 +25,27 @@ def link_within_buckets(
 ) -> DataFrame:
     """Links ``a``-``b`` that connect the same ``node`` values as all matching pairs within a ``bucket`` would.
 
-    A bucket that weighs more than ``block_rows`` is salted into blocks, and every two blocks meet in a tile of
-    their own, so no task holds a whole crowded bucket. A tile passes over pairs that it has already connected and
-    returns at most one link per entry.
+    A bucket that weighs more than ``block_rows`` is salted into blocks, so no task holds a whole crowded bucket. It is
+    dealt out twice and each block is linked within itself, which connects a flood of near copies in linear work.
+    Only the members that this leaves outside the bucket's largest group then meet all the others. A tile passes over
+    pairs that it has already connected and returns at most one link per entry.
     """
-    load = F.sum(F.lit(1) if weight is None else weight)
-    crowded = entries.groupBy("bucket").agg(F.ceil(load / block_rows).alias("n_blocks")).where("n_blocks > 1")
-    salted = lookup(entries, materialize(crowded), ["bucket"]).fillna({"n_blocks": 1})
-    salted = salted.withColumn("own", F.expr("pmod(xxhash64(node), n_blocks)"))
-    salted = salted.withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
-    tiled = salted.selectExpr(
-        "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-        "tinyint(sign(own - other)) AS side",
-        *entries.drop("bucket").columns,
-    )
-    ordered = tiled.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(partial(_link_tiles, matcher), "a bigint, b bigint")
+
+    def link(rows: DataFrame, tile: str, side: str = "0") -> DataFrame:
+        tiled = rows.selectExpr(f"{tile} AS tile", f"tinyint({side}) AS side", *entries.drop("bucket").columns)
+        ordered = tiled.repartition("tile").sortWithinPartitions("tile")
+        return ordered.mapInArrow(partial(_link_tiles, matcher), "a bigint, b bigint")
+
+    load = F.sum(F.lit(1) if weight is None else weight) / block_rows
+    crowded = materialize(entries.groupBy("bucket").agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1"))
+    if crowded.isEmpty():
+        return link(entries, "bucket")
+    sized = lookup(entries, crowded, ["bucket"])
+    dealt = sized.withColumn("deal", F.expr("explode(if(n_blocks IS NULL, array(0), array(0, 1)))"))
+    links = materialize(link(dealt, "xxhash64(bucket, deal, pmod(xxhash64(bucket, deal, node), n_blocks))"))
+    members = lookup(sized.where("n_blocks IS NOT NULL"), connected_components(links), ["node"])
+    unsettled = _unsettled_blocks(materialize(members.withColumn("component", F.coalesce("component", "node"))), load)
+    return links.union(link(unsettled, "xxhash64(bucket, sort_array(array(own, other)))", "sign(own - other)"))
 
 
 def with_leaders(members: DataFrame, links: DataFrame, order: str) -> DataFrame:
@@ -55,6 +60,23 @@ def with_leaders(members: DataFrame, links: DataFrame, order: str) -> DataFrame:
     return lookup(grouped, leaders, ["component"]).withColumn("leader", F.coalesce("leader", order)).drop("component")
 
 
+def _unsettled_blocks(members: DataFrame, load: Column) -> DataFrame:
+    """Each member with its ``own`` block, once for every ``other`` block of its bucket that it must still meet.
+
+    The bucket's largest ``component`` is its core. It gets the last blocks, and those need not meet each other.
+    """
+    groups = members.groupBy("bucket", "component").agg(load.alias("load"))
+    buckets = groups.groupBy("bucket").agg(
+        F.max_by("component", F.struct("load", "component")).alias("core"),
+        F.ceil(F.max("load")).alias("n_core"),
+        F.ceil(F.sum("load") - F.max("load")).alias("n_loose"),
+    )
+    unsettled = lookup(members, materialize(buckets.where("n_loose > 0")), ["bucket"], "inner")
+    own = "if(component = core, n_loose + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_loose))"
+    others = "explode(sequence(0, if(component = core, n_loose, n_loose + n_core) - 1))"
+    return unsettled.withColumn("own", F.expr(own)).withColumn("other", F.expr(others))
+
+
 def _link_tiles(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBatch]:
     for entries in _whole_tiles(batches):
         tile, side, node = (entries[name].to_numpy() for name in ("tile", "side", "node"))

@@ -87,6 +87,25 @@ def test_a_bucket_in_which_all_match_is_linked_without_listing_its_pairs(spark):
     assert rows_of(with_leaders(entries, links, "node").select("leader").distinct()) == [(0,)]
 
 
+def test_the_work_on_a_flood_of_near_copies_is_linear(spark):
+    entries = spark.range(10_000).selectExpr("0L AS bucket", "id AS node")
+    links = link_within_buckets(entries, lambda _: lambda first, second: first < second, block_rows=50)
+    assert links.count() < 2 * 10_000
+    assert rows_of(with_leaders(entries, links, "node").select("leader").distinct()) == [(0,)]
+
+
+def test_stragglers_of_a_flood_find_their_only_partners(spark, many_partitions):
+    def matcher(entries):
+        node, partner = (entries[name].to_numpy() for name in ("node", "partner"))
+        return lambda a, b: (np.maximum(node[a], node[b]) < 1000) | (partner[a] == node[b]) | (partner[b] == node[a])
+
+    # Beside the flood, 20 nodes match one of its members each, and 20 more match each other in pairs.
+    partner = "CASE WHEN id < 1000 THEN id WHEN id < 1020 THEN id - 500 ELSE id - id % 2 END AS partner"
+    entries = spark.range(1040).selectExpr("0L AS bucket", "id AS node", partner)
+    found = with_leaders(entries, link_within_buckets(entries, matcher, block_rows=16), "node")
+    assert_rows(found.select("node", "leader"), [(node, 0 if node < 1020 else node // 2 * 2) for node in range(1040)])
+
+
 @pytest.mark.parametrize("n_points", [10, 10**6, 10**8, 10**11])
 def test_three_flipped_bits_leave_one_grid_untouched_at_any_size(n_points):
     masks = grid_masks(n_points, 3)
