@@ -12,7 +12,6 @@ from sensorloom.functions.numeric import finite, finite_or_zero, pearson, zero_i
 from sensorloom.functions.text import or_unknown
 from sensorloom.functions.times import as_time, bucket_start, minute_text
 from sensorloom.operators.matrices import to_matrix
-from sensorloom.operators.ordering import last_per_key
 from sensorloom.validation import required
 
 # What is gathered for each pair of columns: the count and sums of centred values, and each side's range.
@@ -100,11 +99,11 @@ def correlate_by(rows: DataFrame, base: str, targets: Sequence[str], by: str) ->
 
 def heatmap(rows: DataFrame, base: str, targets: Sequence[str], by: str) -> DataFrame:
     """In one scan, the rows of ``correlate_by``, whose ``scope`` is the column, and a 'Global' row of scope 'all'."""
+    if rows.isEmpty():
+        # A rollup of no rows has no total.
+        return correlate(rows, base, targets).selectExpr("'all' AS scope", "'Global' AS group_name", "*")
     grouped, name = _grouped(rows, by)
     groups = grouped.rollup("_group").agg((F.grouping_id() == 1).alias("_overall"), *_against_base(base, targets))
-    # A rollup of no rows has no total, so the total of no rows stands by.
-    nothing = correlate(rows.limit(0), base, targets).withColumn("_overall", F.lit(True))
-    groups = last_per_key(groups.unionByName(nothing, allowMissingColumns=True), ["_group", "_overall"], ["n_readings"])
     scope = F.when(F.col("_overall"), "all").otherwise(by).alias("scope")
     group_name = F.when(F.col("_overall"), "Global").otherwise(name).alias("group_name")
     return groups.select(scope, group_name, "*").drop("_group", "_overall")

@@ -129,5 +129,9 @@ def test_a_heatmap_of_no_readings_has_its_global_row(ask):
     assert rows_of(found) == [("all", "Global", 0, 0, 0, 0, 0)]
 
 
+def test_the_heatmap_shuffles_once(spark, stored):
+    assert plan_of(exploration.correlation_heatmap(spark, stored)).count("Exchange hashpartitioning") == 1
+
+
 def test_the_comparison_timeline_does_not_go_back_to_the_readings(spark, stored):
     assert "pm10" not in plan_of(monitoring.actual_vs_predicted(spark, stored))
