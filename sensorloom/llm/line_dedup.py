@@ -23,7 +23,7 @@ from sensorloom.llm.batches import Batches, bounds_of, python_values, slices
 from sensorloom.llm.documents import document_key, numbered, unused_name, whole_text
 from sensorloom.llm.edit_distance import within_edits
 from sensorloom.llm.linking import BLOCK_ROWS, PairTest, link_within_buckets, with_leaders
-from sensorloom.operators.partitioning import lookup, spread
+from sensorloom.operators.partitioning import lookup, sparse_lookup, spread
 from sensorloom.storage import materialize, snapshot
 
 _BLANKS = " \t\v\f\r"
@@ -91,7 +91,7 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance(), block_rows:
     verdicts = repeated.select("digest", "leader", F.lit(False).alias("is_edited"))
     verdicts = verdicts.union(_edited_lines(lines, signed, tolerance, block_rows).withColumn("is_edited", F.lit(True)))
     verdicts = verdicts.groupBy("digest").agg(F.min("leader").alias("leader"), F.max("is_edited").alias("is_edited"))
-    surplus = lookup(signed.select("digest", "place"), materialize(verdicts), ["digest"], "inner")
+    surplus = sparse_lookup(signed.select("digest", "place"), materialize(verdicts), ["digest"], "inner")
     return _without(docs, surplus.where("place != leader"))
 
 
@@ -126,10 +126,10 @@ def _edited_lines(lines: DataFrame, signed: DataFrame, tolerance: Tolerance, blo
     postings = postings.selectExpr("bucket", "digest", "number < n_segments AS is_indexed")
     is_shared = F.expr("bool_or(is_indexed) AND min(xxhash64(digest)) < max(xxhash64(digest))").alias("is_shared")
     shared = materialize(postings.groupBy("bucket").agg(is_shared).where("is_shared").select("bucket"))
-    hits = lookup(postings, shared, ["bucket"], "left_semi").groupBy("bucket", "digest")
+    hits = sparse_lookup(postings, shared, ["bucket"], "left_semi").groupBy("bucket", "digest")
     hits = materialize(hits.agg(F.bool_or("is_indexed").alias("is_indexed")))
 
-    fetched = lookup(lines, materialize(hits.select("digest").distinct()), ["digest"], "left_semi")
+    fetched = sparse_lookup(lines, materialize(hits.select("digest").distinct()), ["digest"], "left_semi")
     fetched = fetched.groupBy("digest").agg(F.any_value("line").alias("line"), F.min("place").alias("place"))
     candidates = numbered(fetched.withColumn("n_chars", F.length("line")), "similar-lines")
     candidates = candidates.withColumnRenamed("row", "node")

@@ -47,6 +47,21 @@ def test_places_are_the_same_in_hot_and_ordinary_groups(skewed, many_partitions,
     assert largest_partition(placed, windows.POSITION) < 15_000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_sparse_lookup_shuffles_little_more_than_its_matches(skewed, monkeypatch, how):
+    join, n_shuffled = partitioning.balanced_join, []
+
+    def counting(facts, *more):
+        n_shuffled.append(facts.count())
+        return join(facts, *more)
+
+    monkeypatch.setattr(partitioning, "balanced_join", counting)
+    wanted = table("id int, note string", [(number, "x") for number in [None, 0, *range(0, 15_000, 30)]])
+    found = partitioning.sparse_lookup(skewed, wanted, ["id"], how, broadcast_bytes=8192)
+    assert_rows(found, skewed.join(wanted, "id", how))
+    assert 500 <= sum(n_shuffled) < 600
+
+
 def test_running_totals_cross_partitions(skewed, many_partitions):
     group = Window.partitionBy("key")
     known = skewed.dropna()
