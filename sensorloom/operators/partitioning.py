@@ -1,5 +1,6 @@
 """Joins and partitioning that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,13 +29,19 @@ def hot_keys(rows: DataFrame, by: Sequence[str]) -> Column | None:
     There can be at most one hot key per task. They are estimated from a sample, which is safe because the answer
     only chooses between two ways to the same result.
     """
+    return size_and_hot_keys(rows, by)[1]
+
+
+def size_and_hot_keys(rows: DataFrame, by: Sequence[str], task_rows: float = math.inf) -> tuple[int, Column | None]:
+    """The estimated number of rows, and their ``hot_keys`` if a task's share is at most ``task_rows``."""
     tasks = shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*[column(name).cast(rows.schema[name].dataType) for name in by])
     counts = rows.select(key.alias("key")).sample(fraction=_SAMPLED_SHARE, seed=0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), "key").take(tasks + 1))
-    fair_share = max(largest.pop(None, 0) / tasks, LEAST_HOT_ROWS * _SAMPLED_SHARE)
+    n_sampled = largest.pop(None, 0)
+    fair_share = max(min(n_sampled / tasks, task_rows * _SAMPLED_SHARE), LEAST_HOT_ROWS * _SAMPLED_SHARE)
     hot = [hashed for hashed, count in largest.items() if count > fair_share]
-    return key.isin(hot) if hot else None
+    return round(n_sampled / _SAMPLED_SHARE), key.isin(hot) if hot else None
 
 
 def lookup(

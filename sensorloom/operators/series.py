@@ -134,7 +134,7 @@ def with_forecast_targets(rows: DataFrame, series: Series, value: str, horizons:
     def hot(indexed: DataFrame) -> DataFrame:
         gapped = windows.look_back_in_chunks(indexed, series.by, 1, gap)
         placed = windows.with_group_facts(indexed, series.by, {"_step_ms": F.median("_gap_ms")}, source=gapped)
-        return _targets_by_join(_with_shifts(placed, parsed), value, parsed)
+        return _targets_by_join(_with_shifts(placed, parsed), value, parsed, windows.index_tasks(indexed))
 
     targeted = windows.by_group_size(timed, series.by, series.order(timed), ordinary, hot)
     longest_shift = F.greatest(F.lit(1), *[f"shift_{horizon.name}" for horizon in parsed])
@@ -164,7 +164,7 @@ def _targets_by_window(rows: DataFrame, by: Sequence[str], value: str, horizons:
     return rows.withColumns(targets)
 
 
-def _targets_by_join(indexed: DataFrame, value: str, horizons: Sequence[Horizon]) -> DataFrame:
+def _targets_by_join(indexed: DataFrame, value: str, horizons: Sequence[Horizon], tasks: int) -> DataFrame:
     """Send each value back to the rows whose target it is. Indexes are unique, so this shuffle cannot be skewed."""
     shifts = F.posexplode(F.array(*[f"shift_{horizon.name}" for horizon in horizons])).alias("horizon", "shift")
     sent = indexed.select(INDEX, POSITION, column(value).alias("value"), shifts).where(f"{POSITION} >= shift")
@@ -172,5 +172,7 @@ def _targets_by_join(indexed: DataFrame, value: str, horizons: Sequence[Horizon]
         F.expr(f"max(value) FILTER (WHERE horizon = {number}) AS target_{horizon.name}")
         for number, horizon in enumerate(horizons)
     ]
-    targets = sent.groupBy((F.col(INDEX) - F.col("shift")).alias(INDEX)).agg(*received)
-    return indexed.drop(*[f"target_{horizon.name}" for horizon in horizons]).join(targets, INDEX, "left")
+    addressed = sent.select((F.col(INDEX) - F.col("shift")).alias(INDEX), "horizon", "value")
+    targets = addressed.repartition(tasks, INDEX).groupBy(INDEX).agg(*received)
+    waiting = indexed.drop(*[f"target_{horizon.name}" for horizon in horizons]).repartition(tasks, INDEX)
+    return waiting.join(targets, INDEX, "left")

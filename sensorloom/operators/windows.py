@@ -5,6 +5,7 @@ and of a table that is one single group, take another way to the same result: th
 one group after another, and are then worked on in chunks of that index.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import columns
 from sensorloom.operators.ordering import INDEX, with_index
-from sensorloom.operators.partitioning import hot_keys, lookup
+from sensorloom.operators.partitioning import lookup, size_and_hot_keys
 from sensorloom.operators.small_tables import with_totals
 from sensorloom.storage import materialize
 
 POSITION, LENGTH = "_position", "_length"
 CHUNK_ROWS = 2048
+TASK_ROWS = 250_000
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -29,15 +31,28 @@ def by_group_size(
     ordinary: Callable[[DataFrame, WindowSpec], DataFrame],
     hot: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Unite what ``ordinary`` makes of ordinary groups and their window, and ``hot`` of hot groups' indexed rows."""
+    """Unite what ``ordinary`` makes of ordinary groups and their window, and ``hot`` of hot groups' indexed rows.
+
+    A task holds its rows once for every order that they are sorted in, which is many times their shuffled size. So
+    the number of tasks follows the number of rows, and is not left to Spark.
+    """
     if not by:
         return hot(with_index(rows, order)).drop(INDEX)
     window = Window.partitionBy(*columns(by)).orderBy(*columns(order))
-    is_hot = hot_keys(rows, by)
+    size, is_hot = size_and_hot_keys(rows, by, TASK_ROWS)
+    groups = rows if is_hot is None else rows.where(~is_hot)
+    if size > TASK_ROWS:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        groups = groups.repartition(max(math.ceil(size / TASK_ROWS), cores), *columns(by))
     if is_hot is None:
-        return ordinary(rows, window)
+        return ordinary(groups, window)
     indexed = with_index(rows.where(is_hot), [*by, *order])
-    return ordinary(rows.where(~is_hot), window).unionByName(hot(indexed).drop(INDEX))
+    return ordinary(groups, window).unionByName(hot(indexed).drop(INDEX))
+
+
+def index_tasks(indexed: DataFrame) -> int:
+    """How many tasks keep a shuffle of indexed rows within ``TASK_ROWS`` each."""
+    return max(math.ceil(indexed.count() / TASK_ROWS), 1)
 
 
 def look_back(

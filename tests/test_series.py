@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sensorloom.operators import forecasts, series
+from sensorloom.operators import forecasts, series, windows
 from sensorloom.operators.freshness import freshness, warn_if_stale
 from sensorloom.operators.series import Series
 from tests.support import NAN, assert_rows, at, rows_of, table
@@ -89,3 +89,15 @@ def test_data_is_stale_after_two_hours(caplog):
     assert_rows(found, [*timed, ("c", 1, 0, None, None)])
     assert warn_if_stale(rows, "time", at(6)) == 2 and not caplog.text
     assert warn_if_stale(rows, "time", at(7)) == 3 and "3.0 hours old" in caplog.text
+
+
+def test_forecast_targets_keep_tasks_small_however_many_rows_there_are(spark, monkeypatch):
+    station, hour = "if(id < 8000, -1, id div 100) AS station", "timestamp_seconds(id * 3600) AS time"
+    readings = spark.range(40_000).selectExpr("id", station, hour, "double(id) AS value")
+    monkeypatch.setattr(windows, "TASK_ROWS", 1000)
+    shifted = series.with_forecast_targets(readings, Series("time", ["station"], ["id"]), "value", "1h,6h")
+    in_order = Window.partitionBy("station").orderBy("id")
+    expected = readings.select("id", *[F.lead("value", hours).over(in_order) for hours in (1, 6)])
+    assert_rows(shifted.select("id", "target_1h", "target_6h"), expected)
+    tasks = shifted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("target_6h"))
+    assert max(size for _, size, _ in tasks.collect()) <= 2000
