@@ -8,7 +8,7 @@ that touches it at the present fit, which leaves a small weighted least-squares
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -32,6 +32,9 @@ Hinges = Callable[[np.ndarray], list[tuple[np.ndarray | float, np.ndarray]]]
 
 _SMOOTHING = 1e-4
 _NEGLIGIBLE_SIMILARITY = 1e-8
+_BLOCK_ROWS = 512
+# Smaller similarities change no sum, but their products are subnormal numbers, on which processors are very slow.
+_LEAST_EXPONENT = -150.0
 
 
 @persistent
@@ -57,6 +60,20 @@ class KernelSum:
         similarities = np.exp(-self.gamma * squared_distances(points, self.landmarks))
         return np.column_stack([similarities, np.ones(len(points))])
 
+    def design_blocks(self, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """``design``, transposed, for one stretch of the points after another that fits the processor's cache."""
+        points, landmarks = points - self.landmarks[0], self.landmarks - self.landmarks[0]
+        extended = np.column_stack([points, np.einsum("ij,ij->i", points, points), np.ones(len(points))])
+        factors = np.column_stack([-2 * landmarks, np.ones(len(landmarks)), (landmarks**2).sum(axis=1)])
+        # A last exponent of 0 gives the constant 1.
+        factors = np.vstack([-self.gamma * factors, np.zeros(factors.shape[1])])
+        space = np.empty(len(factors) * _BLOCK_ROWS)
+        for start in range(0, len(points), _BLOCK_ROWS):
+            rows = slice(start, start + _BLOCK_ROWS)
+            block = space[: len(factors) * len(extended[rows])].reshape(len(factors), -1)
+            np.dot(factors, extended[rows].T, out=block)
+            yield rows, np.exp(block.clip(_LEAST_EXPONENT, 0.0, out=block), out=block)
+
     def values(self) -> Column:
         """The array of a row's sums."""
         return map_vectors(FEATURES, self._evaluate, "array<double>")
@@ -79,17 +96,23 @@ def _kernel_width(examples: Examples, gamma: float | str) -> float:
 
 def _parabola_sums(function: KernelSum, hinges: Hinges, batch: np.ndarray) -> np.ndarray:
     """Per fitted function, one batch's hinge loss, followed by both sides of its normal equations."""
-    design = function.design(batch[:, :-1])
-    values = design @ function.weights
-    loss = weight = pull = 0.0
-    for sign, knee in hinges(batch[:, -1:]):
-        excess = sign * (values - knee)
-        reach = np.maximum(np.abs(excess), _SMOOTHING)
-        loss += np.maximum(excess, 0.0).sum(axis=0)
-        weight += 1 / (2 * reach)
-        pull += (knee - sign * reach) / (2 * reach)
-    grams = [((design.T * own) @ design).ravel() for own in weight.T]
-    return np.column_stack([loss, pull.T @ design, grams])
+    n_terms, n_sums = function.weights.shape
+    losses, pulls, grams = np.zeros(n_sums), np.zeros((n_terms, n_sums)), np.zeros((n_sums, n_terms, n_terms))
+    for rows, design in function.design_blocks(batch[:, :-1]):
+        values = design.T @ function.weights
+        weight = pull = 0.0
+        for sign, knee in hinges(batch[rows, -1:]):
+            excess = sign * (values - knee)
+            reach = np.maximum(np.abs(excess), _SMOOTHING)
+            losses += np.maximum(excess, 0.0).sum(axis=0)
+            weight += 1 / (2 * reach)
+            pull += (knee - sign * reach) / (2 * reach)
+        pulls += design @ pull
+        for gram, own in zip(grams, np.sqrt(weight.T)):
+            # The product of a matrix with its own transpose takes half the work of any other.
+            scaled = np.multiply(design, own, out=design if n_sums == 1 else None)
+            gram += scaled @ scaled.T
+    return np.column_stack([losses, pulls.T, grams.reshape(n_sums, -1)])
 
 
 def _minimize(
@@ -166,7 +189,7 @@ def kernel_svc(
         return [(-side, side)]
 
     function = KernelSum.start(examples, len(favoured), gamma, n_landmarks, seed)
-    with examples.cached(_example(LABEL)) as batches:
+    with examples.cached(_example(LABEL), packed=True) as batches:
         return KernelClassifier(_minimize(function, batches, hinges, C, max_iter, tol), classes)
 
 
@@ -195,7 +218,7 @@ def kernel_svr(
         return [(1.0, labels + epsilon), (-1.0, labels - epsilon)]
 
     function = KernelSum.start(examples, 1, gamma, n_landmarks, seed)
-    with examples.cached(_example(LABEL)) as batches:
+    with examples.cached(_example(LABEL), packed=True) as batches:
         return KernelRegressor(_minimize(function, batches, hinges, C, max_iter, tol))
 
 
@@ -227,7 +250,7 @@ def one_class_svm(
     if not 0 < nu < 1:
         raise ValueError(f"nu must lie between 0 and 1, not {nu}")
     function = KernelSum.start(examples, 1, gamma, n_landmarks, seed)
-    with examples.cached(_example(F.lit(0.0))) as batches:
+    with examples.cached(_example(F.lit(0.0)), packed=True) as batches:
         cost = 1 / (nu * examples.size)
         fitted = _minimize(function, batches, lambda zeros: [(-1.0, zeros)], cost, max_iter, tol, lift=1.0)
     return KernelBoundary(fitted).calibrated(examples, nu)

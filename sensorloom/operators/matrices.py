@@ -37,6 +37,29 @@ def map_vectors(vector: str | Column, function: Callable[[np.ndarray], np.ndarra
     return F.arrow_udf(apply, result_type)(vector)
 
 
+def pack_batches(vectors: DataFrame) -> DataFrame:
+    """A table of one vector column with each batch as a single value, for ``sum_over_partitions`` to read many times.
+
+    Spark hands such a value to Python as one block of bytes instead of converting it number by number.
+    """
+    (name,) = vectors.columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            numbers = to_matrix(batch.column(0)).astype(float, copy=False).tobytes()
+            yield pa.record_batch({"packed": [{"n_rows": len(batch), "numbers": numbers}]})
+
+    return vectors.mapInArrow(pack, "packed struct<n_rows bigint, numbers binary>").toDF(name)
+
+
+def _matrices(values: pa.Array) -> Iterator[np.ndarray]:
+    if pa.types.is_struct(values.type):
+        for packed in values:
+            yield np.frombuffer(packed["numbers"].as_buffer()).reshape(packed["n_rows"].as_py(), -1)
+    elif len(values):
+        yield to_matrix(values)
+
+
 def sum_over_partitions(
     rows: DataFrame, vector: str | Column, function: Callable[[Iterator[np.ndarray]], np.ndarray]
 ) -> np.ndarray:
@@ -46,7 +69,7 @@ def sum_over_partitions(
     """
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (to_matrix(batch.column(0)) for batch in batches if batch.num_rows)
+        matrices = (matrix for batch in batches for matrix in _matrices(batch.column(0)))
         first = next(matrices, None)
         if first is not None:
             total = function(chain([first], matrices)).ravel()

@@ -14,6 +14,7 @@ from sensorloom.functions.columns import column, columns
 from sensorloom.functions.hashing import row_hash
 from sensorloom.functions.times import as_time
 from sensorloom.operators.json_fields import JsonField, with_json_fields
+from sensorloom.operators.matrices import pack_batches
 from sensorloom.persistence import persistent
 from sensorloom.preparation import LABEL, ROW_ID, SERIES, TIME
 from sensorloom.preparation.scaler import Scaler
@@ -96,16 +97,17 @@ class Examples:
             raise ValueError("There are no rows to fit")
 
     @contextmanager
-    def cached(self, *selected: str | Column) -> Iterator[DataFrame]:
+    def cached(self, *selected: str | Column, packed: bool = False) -> Iterator[DataFrame]:
         """The selected columns, cached for many passes, in even partitions and an order that depends only on row ids.
 
         Seeded algorithms therefore give the same model on any cluster and layout of the input files, also when a
-        lost partition has to be computed again.
+        lost partition has to be computed again. A single vector column can be kept ``packed``; see ``pack_batches``.
         """
         self.require_rows()
         partitions = fitting_partitions(self.size)
         dealt = self.rows.repartition(partitions, ROW_ID).sortWithinPartitions(F.xxhash64(ROW_ID), ROW_ID)
-        kept = dealt.select(*selected).persist()
+        chosen = dealt.select(*selected)
+        kept = (pack_batches(chosen) if packed else chosen).persist()
         try:
             yield kept
         finally:
