@@ -7,7 +7,7 @@ averages the results by row count. All rows are seen once per epoch, and only we
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,6 +25,11 @@ from sensorloom.validation import one_of
 # An activation gives its output and the function that carries a slope back from that output to its input.
 Backward = Callable[[np.ndarray], np.ndarray]
 Layer = tuple[int, int, str]
+# From some rows' features and labels, their mean gradient and the network's outputs for them.
+Gradient = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+_FADED_MOMENTUM = 1e-200
+_STEPS_PER_CLEARING = 512
 
 
 def _linear(sums: np.ndarray) -> tuple[np.ndarray, Backward]:
@@ -78,9 +83,21 @@ class _Adam:
         self.momentum, self.energy, self.steps = 0.0, 0.0, 0
 
     def direction(self, gradient: np.ndarray) -> np.ndarray:
-        self.momentum, self.energy = 0.9 * self.momentum + 0.1 * gradient, 0.999 * self.energy + 0.001 * gradient**2
+        """Momentum and energy are kept as fading sums, so all the factors that make them means are plain numbers."""
+        self.momentum *= 0.9
+        self.momentum += gradient
+        self.energy *= 0.999
+        self.energy += (step := np.square(gradient))
         self.steps += 1
-        return self.momentum / (1 - 0.9**self.steps) / (np.sqrt(self.energy / (1 - 0.999**self.steps)) + 1e-7)
+        if self.steps % _STEPS_PER_CLEARING == 0:
+            # The momentum of a silent unit would fade into subnormal numbers, on which processors are very slow.
+            self.momentum[np.abs(self.momentum) < _FADED_MOMENTUM] = 0.0
+        scale = math.sqrt(0.001 / (1 - 0.999**self.steps))
+        np.sqrt(self.energy, out=step)
+        step += 1e-7 / scale
+        np.divide(self.momentum, step, out=step)
+        step *= 0.1 / (1 - 0.9**self.steps) / scale
+        return step
 
 
 class _RmsProp:
@@ -164,21 +181,54 @@ class Network(Model):
     def gradient(
         self, matrices: Sequence[np.ndarray], points: np.ndarray, labels: np.ndarray, loss: str = "mse"
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The mean gradient over some rows, and their summed loss and summed absolute error."""
+        """The mean gradient over some rows, and the outputs for them."""
         output, trace = self.forward(matrices, points)
-        if self.classes:
-            is_true = labels[:, None] == self.classes
-            error = slope = _softmax(output) - is_true
-            losses = -np.log(np.maximum(1 + error[is_true], 1e-15))
-        else:
-            error = output - labels[:, None]
-            losses, slope = LOSSES[loss](error)
+        *_, slope = self._judge(output, labels, loss)
         slope, parts = slope / len(points), []
         for matrix, (received, shape, backward) in zip(matrices[::-1], trace[::-1]):
             slope = backward(slope.reshape(shape))
             parts += [slope.sum(axis=0), (received.T @ slope).ravel()]
             slope = slope @ matrix[:-1].T
-        return np.concatenate(parts[::-1]), np.array([losses.sum(), np.abs(error).sum()])
+        return np.concatenate(parts[::-1]), output
+
+    def _judge(self, output: np.ndarray, labels: np.ndarray, loss: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The errors of some outputs, their losses and the slopes to descend by."""
+        if self.classes:
+            is_true = labels[:, None] == self.classes
+            error = _softmax(output) - is_true
+            return error, -np.log(np.maximum(1 + error[is_true], 1e-15)), error
+        error = output - labels[:, None]
+        return error, *LOSSES[loss](error)
+
+    def _gradient_for(self, matrices: Sequence[np.ndarray], loss: str, width: int, n_rows: int) -> Gradient:
+        """``gradient`` for batches of one size. Each result is valid until the next call.
+
+        A small batch costs more in calls than in arithmetic. So rectified dense layers work in arrays that are set up
+        once, with a column per row and a last row of ones that takes care of the biases.
+        """
+        activations = [activation for *_, activation in self.layers]
+        if self.layers[0][0] < width or activations != ["relu"] * (len(activations) - 1) + ["linear"]:
+            return partial(self.gradient, matrices, loss=loss)
+        gradient, received = np.empty(len(self.weights)), [np.ones((len(matrix), n_rows)) for matrix in matrices]
+        parts, units = self.matrices(gradient), [values[:-1] for values in received]
+        zeros, to_output = [np.zeros_like(values) for values in units], matrices[-1].T
+        rising = list(zip([matrix.T for matrix in matrices], received, units[1:], zeros[1:]))
+        falling = list(zip([matrix[:-1] for matrix in matrices], received, units, parts))[:0:-1]
+
+        def compute(points: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            units[0][...] = points.T
+            for matrix, values, sums, zero in rising:
+                np.maximum(matrix.dot(values, sums), zero, out=sums)
+            output = to_output.dot(received[-1]).T
+            slope = self._judge(output, labels, loss)[-1].T / n_rows
+            for matrix, values, active, part in falling:
+                values.dot(slope.T, part)
+                slope = matrix.dot(slope)
+                slope *= active > 0.0
+            received[0].dot(slope.T, parts[0])
+            return gradient, output
+
+        return compute
 
     def descend(self, training: Training, epoch: int, batches: Iterator[np.ndarray]) -> np.ndarray:
         """One partition's epoch over rows of features and label.
@@ -187,12 +237,16 @@ class Network(Model):
         """
         weights, random = self.weights.copy(), np.random.default_rng([training.seed, epoch])
         matrices, optimizer, rate = self.matrices(weights), OPTIMIZERS[training.optimizer](), training.rate(epoch)
+        gradient_for = cache(partial(self._gradient_for, matrices, training.loss))
         seen, errors = 0, np.zeros(2)
         for examples in batches:
-            for batch in np.array_split(random.permutation(examples), math.ceil(len(examples) / training.batch_size)):
-                gradient, batch_errors = self.gradient(matrices, batch[:, :-1], batch[:, -1], training.loss)
+            shuffled, width, outputs = random.permutation(examples), examples.shape[1] - 1, []
+            for batch in np.array_split(shuffled, math.ceil(len(examples) / training.batch_size)):
+                gradient, output = gradient_for(width, len(batch))(batch[:, :-1], batch[:, -1])
                 weights -= rate * optimizer.direction(gradient)
-                errors += batch_errors
+                outputs.append(output)
+            error, losses, _ = self._judge(np.concatenate(outputs), shuffled[:, -1], training.loss)
+            errors += losses.sum(), np.abs(error).sum()
             seen += len(examples)
         return np.concatenate([[seen], errors, weights * seen])
 
@@ -221,7 +275,7 @@ def _untrained(layers: Sequence[Layer], seed: int, classes: Sequence[float] = ()
 
 def _train(layers: Sequence[Layer], examples: Examples, training: Training, classes: Sequence[float] = ()) -> Network:
     network = _untrained(layers, training.seed, classes)
-    with examples.cached(F.concat(FEATURES, F.array(LABEL)).alias("example")) as batches:
+    with examples.cached(F.concat(FEATURES, F.array(LABEL)).alias("example"), packed=True) as batches:
         for epoch in range(training.epochs):
             sums = sum_over_partitions(batches, "example", partial(network.descend, training, epoch))
             means = sums[1:] / sums[0]
