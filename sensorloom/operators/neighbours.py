@@ -4,7 +4,8 @@ Space is divided into cells that hold equally many stored points. A query first
 how far away its neighbours can be, and is then sent only to the other cells within that bound.
 
 One tree of cells is sent to every task, so its size is bounded. Where that leaves cells too full, each is divided
-again by a tree of its own, which only the tasks of that cell build.
+again by a tree of its own, which only the tasks of that cell build. A task holds the points of one block at a time,
+and answers its requests in slices of a fixed size.
 
 Points are rows of ``id`` (bigint), ``vector`` (array<double>) and optionally a ``payload`` (double).
 """
@@ -12,24 +13,27 @@ Points are rows of ``id`` (bigint), ``vector`` (array<double>) and optionally a
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorloom.functions.hashing import uniform
 from sensorloom.operators.kd_tree import KdTree
 from sensorloom.operators.matrices import map_vectors, to_matrix
 from sensorloom.operators.ordering import first_per_group
-from sensorloom.operators.tile_search import TIE_DECIMALS, TIE_SLACK, match_tile, without_surplus_copies
+from sensorloom.operators.tile_search import TIE_DECIMALS, TIE_SLACK, Tile, without_surplus_copies
 from sensorloom.session import shuffle_partitions
 from sensorloom.storage import materialize
 
 TILE_POINTS = 1_000_000
 MAX_CELLS = 16_384
+REQUEST_SLICE = 32_768
 
 _SAMPLE_PER_CELL = 48
 _LEAST_TILE_REQUESTS = 1024
@@ -37,8 +41,11 @@ _PART_BITS = 32
 _STORED = "id bigint, vector array<double>, payload double, block bigint"
 _MATCH = "id bigint, neighbour_id bigint, distance double, payload double"
 _ROUTE = "vector array<double>, bound double, block bigint"
+_RUN = ("block", "copy", "is_request")
 
-Answer = Callable[[pa.Table, pa.Table], pa.Table]
+# Given the stored rows of a block, an answer returns the function that replies to each slice of its requests.
+Reply = Callable[[pa.Table], list[pa.Table]]
+Answer = Callable[[pa.Table], Reply]
 
 
 @dataclass(frozen=True)
@@ -107,13 +114,15 @@ class _Blocks:
             return rows
         leaf_points = min(_SAMPLE_PER_CELL, self.tile_points)
 
-        def divide(tile: pa.Table, sample: pa.Table) -> pa.Table:
-            tile = tile.drop_columns("copy")
-            if not tile.num_rows:
-                return tile
-            placed, parts = place(KdTree.build(to_matrix(sample.sort_by("id")["vector"]), leaf_points), tile)
-            block = placed["block"].to_numpy() << _PART_BITS | parts
-            return placed.drop_columns("block").append_column("block", [block])
+        def divide(sample: pa.Table) -> Reply:
+            tree = KdTree.build(to_matrix(sample.sort_by("id")["vector"]), leaf_points)
+
+            def reply(tile: pa.Table) -> list[pa.Table]:
+                placed, parts = place(tree, tile)
+                block = placed["block"].to_numpy() << _PART_BITS | parts
+                return [placed.drop_columns("block").append_column("block", [block])]
+
+            return reply
 
         samples = self.samples.selectExpr("id AS id", "vector AS vector", "block AS block")
         n_tiles = self.cells.n_leaves * self.tiles_per_cell
@@ -144,16 +153,68 @@ def _route(cells: KdTree, asking: pa.Table, bounds: np.ndarray, shrink: float) -
 def _meet(
     requests: DataFrame, stored: DataFrame, copies: Column, n_tiles: int, answer: Answer, schema: str | StructType
 ) -> DataFrame:
-    """What ``answer`` makes of each block's requests, dealt to its ``copies``, and all its stored rows."""
+    """What ``answer`` makes of each block's requests, dealt to its ``copies``, and all its stored rows.
+
+    Columns of the ``schema`` that a reply lacks are null.
+    """
     tasks = min(2 * n_tiles, shuffle_partitions(requests.sparkSession))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted, asked, held, slice_rows = to_arrow_schema(fields), requests.columns, stored.columns, REQUEST_SLICE
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), lambda run: (run["block"][0].as_py(), run["copy"][0].as_py())):
+            points, reply = [], None
+            for is_request, side in groupby(runs, lambda run: run["is_request"][0].as_py()):
+                if not is_request:
+                    points = list(side)
+                    continue
+                for part in _in_slices(side, slice_rows):
+                    reply = reply or answer(pa.Table.from_batches(points, part.schema).select(held))
+                    for found in reply(part.select(asked)):
+                        yield from _conformed(found, wanted)
+
+    asking = requests.withColumns({"copy": F.pmod(F.xxhash64("id"), copies).cast("int"), "is_request": F.lit(1)})
+    serving = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).withColumn("is_request", F.lit(0))
+    # Tiles cost far more than their bytes suggest, so Spark must not merge their tasks by size.
+    tiles = serving.unionByName(asking, allowMissingColumns=True).repartition(tasks, "block", "copy")
+    return tiles.sortWithinPartitions(*_RUN).mapInArrow(serve, fields)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches, cut wherever another tile begins or a tile's requests follow its stored rows."""
+    for batch in filter(len, batches):
+        changes = np.any([np.diff(batch[name].to_numpy()) for name in _RUN], axis=0)
+        for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield batch.slice(start, stop - start)
 
-    def tiles(rows: DataFrame, copy: Column) -> GroupedData:
-        # Tiles cost far more than their bytes suggest, so Spark must not merge their tasks by size.
-        return rows.withColumn("copy", copy).repartition(tasks, "block", "copy").groupBy("block", "copy")
 
-    asking = tiles(requests, F.pmod(F.xxhash64("id"), copies).cast("int"))
-    serving = tiles(stored, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return asking.cogroup(serving).applyInArrow(answer, schema)
+def _in_slices(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``n_rows``, but for the last."""
+    left = None
+    for batch in batches:
+        left = pa.concat_tables([left, pa.table(batch)]) if left else pa.table(batch)
+        while len(left) >= n_rows:
+            yield left.slice(0, n_rows)
+            left = left.slice(n_rows)
+    if left:
+        yield left
+
+
+def _conformed(rows: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, rows.to_batches(REQUEST_SLICE)):
+        given = dict(zip(batch.column_names, batch.columns))
+        values = [given[field.name] if field.name in given else pa.nulls(len(batch), field.type) for field in schema]
+        yield pa.record_batch(values, schema.names)
+
+
+def _matches(k: int | None, shrink: float) -> Answer:
+    """The answer that consists of the requests' matches alone."""
+
+    def answer(stored: pa.Table) -> Reply:
+        tile = Tile(stored, k, shrink)
+        return lambda requests: [tile.match(requests)[0]]
+
+    return answer
 
 
 def nearest(
@@ -177,25 +238,24 @@ def nearest(
     blocks, stored = _Blocks.plan(points, wanted, tile_points)
     cells, has_parts = blocks.cells, blocks.samples is not None
 
-    def answer_at_home(requests: pa.Table, tile: pa.Table) -> pa.Table:
+    def answer_at_home(residents: pa.Table) -> Reply:
         """The matches in the queries' own block, followed by their requests to the cells that may hold better ones."""
-        matches, bounds = match_tile(requests, tile, wanted, shrink)
-        onward, home = requests.drop_columns("copy"), 0
-        if requests.num_rows:
+        tile = Tile(residents, wanted, shrink)
+
+        def reply(requests: pa.Table) -> list[pa.Table]:
+            matches, bounds = tile.match(requests)
             onward, home = _route(cells, requests, bounds, shrink), requests["block"][0].as_py()
             onward = onward.filter(has_parts | (onward["block"].to_numpy() != home))
-        onward = onward.append_column("home", [np.full(onward.num_rows, home)])
-        return pa.concat_tables([matches, onward], promote_options="default")
+            return [matches, onward.append_column("home", [np.full(onward.num_rows, home)])]
 
-    def answer_elsewhere(requests: pa.Table, tile: pa.Table) -> pa.Table:
-        return match_tile(requests, tile, wanted, shrink)[0]
+        return reply
 
     cell = map_vectors("vector", cells.home, "bigint").alias("block")
     asked = blocks.settle(materialize(queries.select("id", "vector", F.lit(float(radius)).alias("bound"), cell)))
     at_home = materialize(blocks.serve(asked, stored, answer_at_home, f"{_MATCH}, {_ROUTE}, home bigint"))
     is_request = F.col("block").isNotNull()
     onward = blocks.fan_out(at_home.where(is_request).select("home", *asked.columns), shrink)
-    elsewhere = blocks.serve(onward.where("block != home").drop("home"), stored, answer_elsewhere, _MATCH)
+    elsewhere = blocks.serve(onward.where("block != home").drop("home"), stored, _matches(wanted, shrink), _MATCH)
 
     candidates = at_home.where(~is_request).select(elsewhere.columns).union(elsewhere)
     if exclude_self:
@@ -213,8 +273,6 @@ def within(queries: DataFrame, points: DataFrame, radius: float, tile_points: in
         for batch in filter(len, batches):
             yield from _route(cells, pa.table(batch), np.full(len(batch), float(radius)), shrink=1.0).to_batches()
 
-    def answer(requests: pa.Table, tile: pa.Table) -> pa.Table:
-        return match_tile(requests, tile, k=None, shrink=1.0)[0]
-
     asked = materialize(queries.select("id", "vector").mapInArrow(route, f"id bigint, {_ROUTE}"))
-    return blocks.serve(blocks.fan_out(asked, shrink=1.0), stored, answer, _MATCH).where(F.col("distance") <= radius)
+    pairs = blocks.serve(blocks.fan_out(asked, shrink=1.0), stored, _matches(k=None, shrink=1.0), _MATCH)
+    return pairs.where(F.col("distance") <= radius)

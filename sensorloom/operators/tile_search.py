@@ -1,6 +1,5 @@
 """What one task of a neighbour join does: match the queries and the stored points that Spark has brought together."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ TIE_DECIMALS = 9
 TIE_SLACK = 2 * 10.0**-TIE_DECIMALS
 
 _LEAF_POINTS = 320
-_QUERY_CHUNK = 32_768
+_LEAF_VISITORS = 1024
 
 
 def without_surplus_copies(points: pa.Table, k: int | None) -> pa.Table:
@@ -28,57 +27,60 @@ def without_surplus_copies(points: pa.Table, k: int | None) -> pa.Table:
     return points.take(np.append(order[:k], order[k:][~is_surplus]))
 
 
-def match_tile(requests: pa.Table, stored: pa.Table, k: int | None, shrink: float) -> tuple[pa.Table, np.ndarray]:
-    """Each request's ``k`` nearest stored points within its bound, or all of them if ``k`` is None.
-
-    Also returns the requests' bounds, lowered to the k-th distance where ``k`` points were found.
-    """
-    bounds = requests["bound"].to_numpy().copy()
-    stored = without_surplus_copies(stored, k).sort_by("id")
-    query = point = np.empty(0, dtype=np.int64)
-    distance = np.empty(0)
-    if requests.num_rows and stored.num_rows:
-        queries, points = to_matrix(requests["vector"]), to_matrix(stored["vector"])
-        query, point = map(np.concatenate, zip(*_candidates(points, queries, bounds, k, shrink)))
-        distance = np.sqrt(((queries[query] - points[point]) ** 2).sum(axis=1))
-    if k is not None:
-        order = np.lexsort((point, distance.round(TIE_DECIMALS), query))
-        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kth, kept = order[rank == k - 1], order[rank < k]
-        bounds[query[kth]] = distance[kth]
-        query, point, distance = query[kept], point[kept], distance[kept]
-    matches = {
-        "id": requests["id"].take(query),
-        "neighbour_id": stored["id"].take(point),
-        "distance": distance,
-        "payload": stored["payload"].take(point),
-    }
-    return pa.table(matches), bounds
-
-
-def _candidates(
-    points: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int | None, shrink: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions (query, point) of the pairs that may be matches.
-
-    A query visits its own leaf first, which lowers its limit, and then only the leaves within that limit.
-    """
-    tree = KdTree.build(points, max(_LEAF_POINTS, 4 * (k or 0)), least=k or 1)
-    members = _positions_by_group(tree.home(points), tree.n_leaves)
-    home, limits = tree.home(queries), bounds + TIE_SLACK
-
-    def visit(leaf: int, visitors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        close, limits[visitors] = _close_pairs(queries[visitors], points[members[leaf]], limits[visitors], k)
-        query, point = np.divmod(np.flatnonzero(close), close.shape[1])
-        return visitors[query], members[leaf][point]
-
-    for chunk in np.array_split(np.argsort(home, kind="stable"), math.ceil(len(home) / _QUERY_CHUNK)):
-        for leaf, residents in enumerate(_positions_by_group(home[chunk], tree.n_leaves)):
-            if len(residents):
-                yield visit(leaf, chunk[residents])
-        for leaf, reaching in tree.reach(queries[chunk], limits[chunk] * shrink):
-            visitors = chunk[reaching]
-            yield visit(leaf, visitors[home[visitors] != leaf])
+class Tile:
+    """A block's stored points, indexed once for any number of requests."""
+
+    def __init__(self, stored: pa.Table, k: int | None, shrink: float):
+        self.stored, self.k, self.shrink = without_surplus_copies(stored, k).sort_by("id"), k, shrink
+        self.points = to_matrix(self.stored["vector"])
+        self.tree = KdTree.build(self.points, max(_LEAF_POINTS, 4 * (k or 0)), least=k or 1)
+        self.members = _positions_by_group(self.tree.home(self.points), self.tree.n_leaves)
+
+    def match(self, requests: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """Each request's ``k`` nearest stored points within its bound, or all of them if ``k`` is None.
+
+        Also returns the requests' bounds, lowered to the k-th distance where ``k`` points were found.
+        """
+        bounds = requests["bound"].to_numpy().copy()
+        query = point = np.empty(0, dtype=np.int64)
+        distance = np.empty(0)
+        if requests.num_rows and self.stored.num_rows:
+            query, point, distance = map(np.concatenate, zip(*self._candidates(to_matrix(requests["vector"]), bounds)))
+        if self.k is not None:
+            order = np.lexsort((point, distance.round(TIE_DECIMALS), query))
+            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            kth, kept = order[rank == self.k - 1], order[rank < self.k]
+            bounds[query[kth]] = distance[kth]
+            query, point, distance = query[kept], point[kept], distance[kept]
+        matches = {
+            "id": requests["id"].take(query),
+            "neighbour_id": self.stored["id"].take(point),
+            "distance": distance,
+            "payload": self.stored["payload"].take(point),
+        }
+        return pa.table(matches), bounds
+
+    def _candidates(self, queries: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Positions (query, point) and distances of the pairs that may be matches.
+
+        A query visits its own leaf first, which lowers its limit, and then only the leaves within that limit.
+        """
+        home, limits = self.tree.home(queries), bounds + TIE_SLACK
+
+        def visit(leaf: int, waiting: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+            points = self.points[self.members[leaf]]
+            for start in range(0, len(waiting), _LEAF_VISITORS):
+                visitors = waiting[start : start + _LEAF_VISITORS]
+                asking = queries[visitors]
+                close, limits[visitors] = _close_pairs(asking, points, limits[visitors], self.k)
+                query, point = np.divmod(np.flatnonzero(close), close.shape[1])
+                distance = np.sqrt(((asking[query] - points[point]) ** 2).sum(axis=1))
+                yield visitors[query], self.members[leaf][point], distance
+
+        for leaf, residents in enumerate(_positions_by_group(home, self.tree.n_leaves)):
+            yield from visit(leaf, residents)
+        for leaf, reaching in self.tree.reach(queries, limits * self.shrink):
+            yield from visit(leaf, reaching[home[reaching] != leaf])
 
 
 def _close_pairs(

@@ -54,6 +54,30 @@ def test_a_query_reaches_only_the_nearby_parts_of_a_full_cell(monkeypatch):
     assert sum(n_requests) < 2 * 500
 
 
+def test_a_block_answers_its_requests_in_slices(monkeypatch):
+    serve = neighbours._Blocks.serve
+
+    def watching(blocks, requests, stored, answer, schema):
+        def watched(points):
+            reply = answer(points)
+
+            def limited(part):
+                if len(part) > 50:
+                    raise MemoryError(f"{len(part)} requests at once")
+                return reply(part)
+
+            return limited
+
+        return serve(blocks, requests, stored, watched, schema)
+
+    monkeypatch.setattr(neighbours, "REQUEST_SLICE", 50)
+    monkeypatch.setattr(neighbours._Blocks, "serve", watching)
+    vectors = awkward(3000, 4, 5)
+    found = frame_of(nearest(points_of(vectors), points_of(vectors), 3, exclude_self=True), "id", "rank")
+    positions, _ = brute_force.neighbours(vectors, vectors, 3, exclude_self=True)
+    assert found.neighbour_id.tolist() == positions.ravel().tolist()
+
+
 def test_a_point_is_not_its_own_neighbour_but_its_copies_are():
     vectors = awkward(4500, 2, 3)
     found = frame_of(nearest(points_of(vectors), points_of(vectors), 2, exclude_self=True), "id", "rank")
