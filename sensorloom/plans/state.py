@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from sensorloom import persistence
 from sensorloom.functions.times import Moment, instant
 from sensorloom.plans.settings import Settings
+from sensorloom.preparation.prepared import Prepared, Unencoded
 from sensorloom.storage import Files
 from sensorloom.tracking import Run
 from sensorloom.validation import required
@@ -72,11 +73,13 @@ class JobState:
             self._files.create(self._finish_mark, "")
 
     def save(self, step: int, outputs: dict[str, Any]) -> None:
-        persistence.save(self._spark, outputs, self._folder(step))
+        stored = {name: value.compact() if isinstance(value, Prepared) else value for name, value in outputs.items()}
+        persistence.save(self._spark, stored, self._folder(step))
 
     def load(self, step: int) -> dict[str, Any]:
         self._require(step)
-        return persistence.load(self._spark, self._folder(step))
+        stored = persistence.load(self._spark, self._folder(step)).items()
+        return {name: Prepared.encoding(value) if isinstance(value, Unencoded) else value for name, value in stored}
 
     @property
     def _finish_mark(self) -> str:

@@ -21,7 +21,7 @@ from sensorloom.operators.partitioning import spread
 from sensorloom.operators.series import Series, with_forecast_targets
 from sensorloom.preparation import ROW_ID, SPLIT, splits
 from sensorloom.preparation.cleaning import drop_incomplete, fill_text
-from sensorloom.preparation.prepared import FittedPreparation, Prepared, with_row_id
+from sensorloom.preparation.prepared import FittedPreparation, Prepared, Unencoded, with_row_id
 from sensorloom.preparation.scaler import Scaler
 from sensorloom.preparation.targets import ClassTarget, NumberTarget, Target
 from sensorloom.storage import materialize
@@ -99,7 +99,7 @@ class Preparation:
             raise ValueError(f"No row has a target for all of the horizons {self.horizons}: the series are too short")
         used_leaves = [leaf for leaf in leaves if leaf.name in features]
         fitted = FittedPreparation(scaler, targets, target, self.key, time, self.series_by, used_leaves)
-        return Prepared(fitted.encode(split), fitted, n_train, n_test)
+        return Prepared.encoding(Unencoded(split, fitted, n_train, n_test))
 
     @property
     def _in_order(self) -> bool:
