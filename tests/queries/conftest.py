@@ -12,7 +12,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 @pytest.fixture(scope="package")
 def started(request, spark, folder, stored):
-    """The coming result of every query that a selected test asks for."""
+    """The coming result of every query that a selected test asks for. Catalog tables that they save go afterwards."""
 
     def run(chosen, with_odd_rows: bool) -> pa.Table:
         rows = chosen(spark, folder if with_odd_rows else stored)
@@ -20,9 +20,12 @@ def started(request, spark, folder, stored):
         return rows.toArrow()
 
     wanted = [item.callspec.params["result"] for item in request.session.items if "result" in item.fixturenames]
-    threads = ThreadPoolExecutor(4)
+    threads, tables_before = ThreadPoolExecutor(4), {table.name for table in spark.catalog.listTables()}
     yield {choice: threads.submit(run, *choice) for choice in dict.fromkeys(wanted)}
     threads.shutdown(cancel_futures=True)
+    for table in spark.catalog.listTables():
+        if not table.isTemporary and table.name not in tables_before:
+            spark.sql(f"DROP TABLE `{table.name}`")
 
 
 @pytest.fixture
