@@ -30,22 +30,32 @@ _NEVER_ZERO = 1e-100
 _PIECES = 64
 _NO_ROWS = np.empty(0, np.intp)
 _ENTRY = np.dtype([("slot", "<i4"), ("count", "<i4")])
+_LOW_HALVES = 0x0F0F0F0F0F0F0F0F
 _BERNOULLI = np.array([1 / 6, -1 / 30, 1 / 42, -1 / 30, 5 / 66])
-_DIGAMMA_TERMS = (_BERNOULLI / np.arange(2, 12, 2))[::-1].tolist()
 _SHIFTS = np.arange(8.0)
 
 
+def _digamma_fractions() -> tuple[np.ndarray, np.ndarray]:
+    """Factors and offsets such that digamma(x) is log(x + 8) less the sum of factor / (x + offset), within 1e-12.
+
+    Eight fractions shift x to where the asymptotic series is accurate. The others add up to that series.
+    """
+    nodes, series = np.linspace(-1, 1, 11), np.zeros(11)
+    series[0], series[1::2] = 0.5, _BERNOULLI / np.arange(2, 12, 2)
+    factors = np.linalg.solve(np.vander(-nodes, increasing=True).T, series)
+    return np.r_[np.ones(len(_SHIFTS)), factors], np.r_[_SHIFTS, len(_SHIFTS) + nodes][:, None]
+
+
+_FACTORS, _OFFSETS = _digamma_fractions()
+
+
 def _digamma(x: np.ndarray) -> np.ndarray:
-    """Of positive numbers, which are first shifted to where the asymptotic series is accurate."""
-    far = x + len(_SHIFTS)
-    step = 1 / (far * far)
-    series = _DIGAMMA_TERMS[0] * step
-    for term in _DIGAMMA_TERMS[1:]:
-        series += term
-        series *= step
+    """Of positive numbers. Every step asks for only a few, so what counts is the number of array operations."""
+    fractions = x.ravel() + _OFFSETS
+    total = np.dot(_FACTORS, np.reciprocal(fractions, out=fractions)).reshape(x.shape)
     # Spark ML's digamma is lower by up to 3e-9. That can decide at which step a text stops, so it is matched here.
-    offset = 1 / 60 / np.square(np.square(np.maximum(x, x - np.floor(x) + 49)))
-    return np.log(far) - 0.5 / far - series - (1 / np.add.outer(_SHIFTS, x)).sum(axis=0) - offset
+    total += np.maximum(x, x - np.floor(x) + 49.0) ** -4.0 / 60.0
+    return np.log(x + len(_SHIFTS)) - total
 
 
 def _trigamma(x: np.ndarray) -> np.ndarray:
@@ -63,13 +73,14 @@ def _expected_logs(weights: np.ndarray) -> np.ndarray:
 def packed_counts(vector: str | Column) -> Column:
     """A sparse vector of whole counts as bytes, which Spark hands to Python without converting every number."""
 
-    def pack(slots: pa.Array, counts: pa.Array) -> pa.Array:
-        entries = np.rec.fromarrays([slots.flatten(), counts.flatten()], _ENTRY).view(np.ndarray)
-        texts = np.split(entries, np.cumsum(slots.value_lengths()))[:-1]
-        return pa.array((text.tobytes() for text in texts), pa.binary(), size=len(texts))
+    def little_endian_hex(entry: Column) -> Column:
+        # Reversing the digits also swaps the two halves of each byte, so those are swapped beforehand.
+        low, high = entry.bitwiseAND(_LOW_HALVES), F.shiftright(entry, 4).bitwiseAND(_LOW_HALVES)
+        return F.rpad(F.reverse(F.hex(F.shiftleft(low, 4).bitwiseOR(high))), 2 * _ENTRY.itemsize, "0")
 
     parts = F.unwrap_udt(vector)
-    return F.arrow_udf(pack, "binary")(parts["indices"], parts["values"].cast("array<int>"))
+    entries = F.zip_with(parts["indices"], parts["values"], lambda slot, n: F.shiftleft(n.cast("bigint"), 32) + slot)
+    return F.unhex(F.array_join(F.transform(entries, little_endian_hex), ""))
 
 
 @dataclass(frozen=True)
@@ -94,7 +105,7 @@ class TopicInference:
             few = len(rows) // 2
             while len(rows) > few:
                 weights[rows], is_open = self._step(affinities, counts, weights[rows])
-                rows, counts, affinities = rows[is_open], counts[is_open], affinities[is_open]
+                rows, counts, affinities = _close_gaps(is_open, rows, counts, affinities)
         return weights
 
     def add_evidence(self, evidence: np.ndarray, drawn: Sequence[bytes], guess: np.ndarray) -> None:
@@ -123,17 +134,26 @@ class TopicInference:
 
     def _step(self, affinities: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Improve the weights until an eighth of the texts have settled; also tell which are still open."""
-        is_open = np.ones(len(weights), bool)
+        is_open, ones = np.ones(len(weights), bool), np.ones(len(self.prior))
         while np.count_nonzero(is_open) > 7 / 8 * len(weights):
             leanings = np.exp(_digamma(weights)) + _NEVER_ZERO
             ratios = _count_ratios(affinities, counts, leanings)
             improved = leanings * (affinities @ ratios[:, :, None])[:, :, 0] + self.prior
-            change = np.abs(improved - weights).sum(axis=1)
+            change = np.abs(improved - weights).dot(ones)
             np.copyto(weights, improved, where=is_open[:, None])
             is_open &= change > _TOLERANCE * len(self.prior)
         return weights, is_open
 
 
+def _close_gaps(is_kept: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    """The kept rows of each array. The last ones move into the gaps, so that the others need not be copied."""
+    n_kept = np.count_nonzero(is_kept)
+    gaps, last = np.flatnonzero(~is_kept[:n_kept]), n_kept + np.flatnonzero(is_kept[n_kept:])
+    for array in arrays:
+        array[gaps] = array[last]
+    return [array[:n_kept] for array in arrays]
+
+
 class _Queue:
     """Hands out the positions of packed texts, shortest first, so that a block needs little padding."""
 
@@ -151,7 +171,7 @@ class _Queue:
 
 def _count_ratios(affinities: np.ndarray, counts: np.ndarray, leanings: np.ndarray) -> np.ndarray:
     """Each word's count, divided by how well its text's topics explain the word."""
-    explained = np.einsum("tk,tkw->tw", leanings, affinities)
+    explained = (leanings[:, None] @ affinities)[:, 0]
     return np.divide(counts, explained, out=explained)
 
 

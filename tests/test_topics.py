@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 
 from sensorloom.functions.text import words
 from sensorloom.models import online_lda
-from sensorloom.models.online_lda import TopicInference
+from sensorloom.models.online_lda import TopicInference, packed_counts
 from sensorloom.models.reduction import text_topics
 from tests.support import assert_close, frame_of, plan_of, table
 
@@ -83,3 +84,30 @@ def test_a_text_larger_than_a_block_keeps_all_its_words(inference, monkeypatch):
     texts = packed_texts([500, 1, 40, 2])
     n_words = [np.frombuffer(text, "<i4")[1::2].sum() for text in texts]
     assert_close(inference.weights(texts, GUESS).sum(axis=1) - inference.prior.sum(), n_words)
+
+
+def test_a_block_is_not_copied_when_some_of_its_texts_settle(inference, monkeypatch):
+    blocks, is_in_place, block, step = [], [], TopicInference._block, TopicInference._step
+
+    def watched_block(*arguments):
+        blocks.append(block(*arguments))
+        return blocks[-1]
+
+    def watched_step(self, affinities, counts, weights):
+        is_in_place.append(np.shares_memory(affinities, blocks[-1][2]))
+        return step(self, affinities, counts, weights)
+
+    texts = packed_texts(range(1, 61))
+    alone = np.vstack([inference.weights([text], GUESS) for text in texts])
+    monkeypatch.setattr(TopicInference, "_block", watched_block)
+    monkeypatch.setattr(TopicInference, "_step", watched_step)
+    assert_close(inference.weights(texts, GUESS), alone, 1e-10)
+    assert len(is_in_place) > len(blocks) and all(is_in_place)
+
+
+def test_counts_are_packed_without_a_trip_through_python(spark):
+    entries = [(0, 1), (255, 256), (65_535, 0x12345678), (2**31 - 2, 2**31 - 1)]
+    vectors = spark.createDataFrame([(Vectors.sparse(2**31 - 1, entries),)], ["counts"])
+    packed = vectors.select(packed_counts("counts"))
+    assert "EvalPython" not in plan_of(packed)
+    assert packed.first()[0] == np.array(entries, "<i4").tobytes()
